@@ -1,0 +1,53 @@
+"""Textbook searches that finish a graph once :mod:`codestrata.operators.graphs` knows it fits in a task.
+
+Each takes ``[source, target]`` edges and returns ``[node, label]`` pairs.
+"""
+
+from collections import defaultdict
+
+
+def _successors(edges):
+    successors = defaultdict(list)
+    for source, target in edges:
+        successors[source].append(target)
+    return successors
+
+
+def _flood(successors, seeds):
+    """Give each node the label of the first ``(node, label)`` seed that reaches it."""
+    labels = {}
+    for seed, label in seeds:
+        waiting = [seed]
+        while waiting:
+            node = waiting.pop()
+            if node not in labels:
+                labels[node] = label
+                waiting += successors.get(node, ())
+    return [[node, label] for node, label in labels.items()]
+
+
+def connected(edges):
+    """Label nodes with one node of their connected component."""
+    neighbours = _successors([*edges, *((target, source) for source, target in edges)])
+    return _flood(neighbours, ((node, node) for node in neighbours))
+
+
+def strongly_connected(edges):
+    """Label nodes with one node of their strongly connected component, by Kosaraju's two searches."""
+    successors = _successors(edges)
+    seen, finished = set(), []
+    waiting = [(node, False) for node in successors]
+    while waiting:
+        node, leaving = waiting.pop()
+        if leaving:
+            finished.append(node)
+        elif node not in seen:
+            seen.add(node)
+            waiting += [(node, True), *((target, False) for target in successors.get(node, ()))]
+    predecessors = _successors((target, source) for source, target in edges)
+    return _flood(predecessors, ((node, node) for node in reversed(finished)))
+
+
+def first_to_reach(edges, seeds):
+    """Label nodes like the first of the ordered ``[node, label]`` seeds that reaches them."""
+    return _flood(_successors(edges), seeds)
