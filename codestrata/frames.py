@@ -29,8 +29,8 @@ def empty(spark: SparkSession, schema: Schema) -> DataFrame:
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames, matched by column name."""
-    return reduce(DataFrame.unionByName, frames)
+    """All rows of all frames, matched by column name, with nulls for the columns that a frame lacks."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
 def compute_once(rows: DataFrame, name: str, expression: Column) -> DataFrame:
@@ -51,6 +51,13 @@ def first_by(rows: DataFrame, key: Sequence[str], *order: Column | str) -> DataF
     return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
+def in_parts(rows: DataFrame, group: Sequence[str], rows_per_part: int) -> DataFrame:
+    """Add a ``part`` that splits each group into parts of about ``rows_per_part``, small enough to collect."""
+    sizes = rows.groupBy(*group).agg(F.expr(f"ceil(count(*) / {rows_per_part:d}) AS _n_parts"))
+    part = F.pmod(F.xxhash64(*rows.columns), "_n_parts").cast("int")
+    return rows.join(sizes, list(group)).withColumn("part", part).drop("_n_parts")
+
+
 def for_projects(rows: DataFrame, projects: Projects) -> DataFrame:
     """Keep the rows of some projects, given as names or as a frame with ``project_name``. None keeps all."""
     if projects is None:

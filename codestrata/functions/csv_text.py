@@ -26,7 +26,7 @@ def split_fields(record: Column | str) -> Column:
     return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})")), unquote)
 
 
-def join_fields(fields: list[Column]) -> Column:
+def join_fields(fields: list[Column | str]) -> Column:
     """One record from string fields, quoted where needed. Null becomes an empty field."""
 
     def quote(field: Column) -> Column:

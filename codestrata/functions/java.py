@@ -13,6 +13,8 @@ WORD = rf"{WORD_CHARACTER}++"
 # The JVM looks behind by whole code points only if the pattern itself holds a letter beyond 16 bits.
 WORD_START = "(?<![\\p{L}\\p{N}_$\U00010000])"
 WORD_END = rf"(?!{WORD_CHARACTER})"
+ANNOTATION = rf"@{WORD}(?:\.{WORD})*+(?:\s?\([^()]*+\))?"
+TYPE_ARGUMENTS = r"<(?:[^<>]++|<(?:[^<>]++|<[^<>]*+>)*+>)*+>"
 
 _STRING = r'(")(?:[^"\\\n]++|\\[^\n])*+"'
 _CHARACTER = r"(')(?:[^'\\\n]++|\\[^\n])*+'"

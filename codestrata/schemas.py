@@ -50,7 +50,7 @@ EXPORTS: dict[str, Schema] = {
     "issue_pages": declare("page_id bigint, project_name string, fetched_at timestamp, html string"),
     "refactoring_reports": declare("report_id bigint, project_name string, report string"),
     "smell_reports": declare(
-        "project_name string, version string, source_root string, file_name string, content string"
+        "project_name string, version string, source_root string, file_name string, content string, part int"
     ),
     "file_measures": declare(
         "project_name string, version string, path string, nloc bigint, ccn bigint, token_count bigint"

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from codestrata.frames import compute_once
+from codestrata.frames import compute_once, in_parts
 from codestrata.functions.json_text import parse_object
 from codestrata.functions.paths import folder
 from codestrata.schemas import COMMIT, PROJECT
@@ -12,6 +12,11 @@ _LAYOUT = """commits array<struct<
     sha1 string,
     refactorings array<struct<
         type string, description string, leftSideLocations array<struct<filePath string>>>>>>"""
+_AS_FINDING = """named_struct(
+    'type', refactoring_type,
+    'description', refactoring_detail,
+    'leftSideLocations', array(named_struct('filePath', refactoring_path)))"""
+_ROWS_PER_REPORT = 500
 
 
 def parse(reports: DataFrame) -> DataFrame:
@@ -93,11 +98,21 @@ def coverage(parsed: DataFrame) -> DataFrame:
 
 def as_report() -> Column:
     """A row of the refactoring table as a complete one-line report."""
-    return F.expr(
-        """to_json(named_struct('commits', array(named_struct(
-            'sha1', commit_hash,
-            'refactorings', array(named_struct(
-                'type', refactoring_type,
-                'description', refactoring_detail,
-                'leftSideLocations', array(named_struct('filePath', refactoring_path))))))))"""
+    entry = f"named_struct('sha1', commit_hash, 'refactorings', array({_AS_FINDING}))"
+    return F.expr(f"to_json(named_struct('commits', array({entry})))")
+
+
+def as_reports(analysed: DataFrame, report_id: int) -> DataFrame:
+    """Write rows of the refactoring table as reports of bounded size, which share one ``report_id``.
+
+    A row without a type stands for an analysed commit without findings. Pass materialised rows.
+    """
+    return (
+        in_parts(analysed, PROJECT, _ROWS_PER_REPORT)
+        .repartition(*PROJECT, "part")
+        .groupBy(*COMMIT, "part")
+        .agg(F.expr(f"sort_array(collect_list({_AS_FINDING}) FILTER (WHERE refactoring_type IS NOT NULL)) AS refactorings"))
+        .groupBy(*PROJECT, "part")
+        .agg(F.expr("sort_array(collect_list(struct(commit_hash AS sha1, refactorings))) AS commits"))
+        .selectExpr(f"{report_id:d}L AS report_id", *PROJECT, "to_json(struct(commits)) AS report")
     )

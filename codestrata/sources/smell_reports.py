@@ -1,18 +1,23 @@
-"""Smell reports: three CSV files per version and source root, with one finding per record."""
+"""Smell reports: three CSV files per version and source root, with one finding per record.
+
+A long report may come as several rows, each with a header and its own ``part``. Exports can leave that out.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from codestrata.frames import compute_once
-from codestrata.functions.csv_text import split_fields, split_records
+from codestrata.frames import compute_once, in_parts
+from codestrata.functions.csv_text import join_fields, split_fields, split_records
 from codestrata.functions.paths import package_folder
 from codestrata.schemas import VERSION
 
-# The files that hold findings, and their columns that the smell table does without.
-REPORT_FILES = ["ArchitectureSmells.csv", "DesignSmells.csv", "ImplementationSmells.csv"]
+# The levels that have a file of findings, and the columns that the smell table does without.
+LEVELS = ("Architecture", "Design", "Implementation")
+REPORT_FILES = [f"{level}Smells.csv" for level in LEVELS]
 UNUSED_HEADINGS = ["Project Name", "Type Name", "Method Name"]
 
 _REPORT = [*VERSION, "source_root", "file_name"]
+_FINDINGS_PER_PART = 10_000
 
 
 def parse(reports: DataFrame) -> DataFrame:
@@ -21,7 +26,7 @@ def parse(reports: DataFrame) -> DataFrame:
     The layouts differ by file, so the header decides: the first three columns in use are the dotted package,
     the smell and its cause.
     """
-    distinct = reports.where(F.col("file_name").isin(REPORT_FILES)).dropDuplicates(_REPORT)
+    distinct = reports.where(F.col("file_name").isin(REPORT_FILES)).dropDuplicates([*_REPORT, "part"])
     split = compute_once(distinct, "records", split_records("content"))
     header = split_fields(F.get("records", 0))
     in_use = F.array_compact(F.transform(header, lambda name, at: F.when(~name.isin(UNUSED_HEADINGS), at)))
@@ -47,3 +52,30 @@ def findings(parsed: DataFrame) -> DataFrame:
 def rejected(parsed: DataFrame) -> DataFrame:
     """The records that hold no finding, each with the report it stood in."""
     return parsed.where("cause IS NULL").select(*_REPORT, "record")
+
+
+def as_reports(found: DataFrame) -> DataFrame:
+    """Write findings as reports, the reverse of :func:`parse`. Pass materialised rows.
+
+    A finding has a ``source_root``, ``level``, ``java_package``, ``type_name``, ``method_name``, ``smell`` and
+    ``cause``. A row without a smell stands for a report that is to exist even if it lists nothing.
+    """
+    places = {
+        "project_name": "Project Name",
+        "java_package": "Package Name",
+        "type_name": "Type Name",
+        "method_name": "Method Name",
+    }
+    header, record = F.lit(None), F.lit(None)
+    for n_places, level in enumerate(LEVELS, start=2):
+        layout = dict(list(places.items())[:n_places]) | {"smell": f"{level} Smell", "cause": "Cause of the Smell"}
+        header = F.when(F.col("level") == level, ",".join(layout.values())).otherwise(header)
+        record = F.when(F.col("level") == level, join_fields(list(layout))).otherwise(record)
+    report = [*VERSION, "source_root", "level"]
+    records = found.select(*report, F.when(F.col("smell").isNotNull(), record).alias("record"))
+    return (
+        in_parts(records, report, _FINDINGS_PER_PART)
+        .groupBy(*report, "part")
+        .agg(F.concat_ws("\n", header, F.sort_array(F.collect_list("record")), F.lit("")).alias("content"))
+        .selectExpr(*VERSION, "source_root", "level || 'Smells.csv' AS file_name", "content", "part")
+    )

@@ -48,6 +48,11 @@ class Warehouse:
         """Where extracts go unless a job is given a staging folder of its own."""
         return f"{self.path}/staging"
 
+    @property
+    def model_path(self) -> str:
+        """Where effort classifiers go unless a job is given a model folder of its own."""
+        return f"{self.path}/models/effort_classifier"
+
     def exists(self) -> bool:
         """Whether the warehouse has been created, explicitly or by loading one of its ten tables."""
         return not {_MARKER, *WAREHOUSE}.isdisjoint(files.children(self.spark, self.path))
