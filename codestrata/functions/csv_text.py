@@ -8,8 +8,9 @@ The patterns never backtrack, so fields can be of any length.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FIELD = r'(?:"(?:[^"]++|"")*+"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_QUOTED = r'"[^"]*(?:""[^"]*)*+"?'
+_FIELD = rf"(?:{_QUOTED})?+[^,]*"
+_RECORD = rf'(?:[^"\r\n]+|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
 
 
 def split_records(content: Column | str) -> Column:
@@ -17,13 +18,19 @@ def split_records(content: Column | str) -> Column:
     return F.regexp_extract_all(content, F.lit(_RECORD), 0)
 
 
-def split_fields(record: Column | str) -> Column:
-    """The unquoted fields of one record."""
+def raw_fields(record: Column | str) -> Column:
+    """The fields of one record, still in their quotes."""
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
+
 
-    def unquote(field: Column) -> Column:
-        return F.when(field.startswith('"'), F.regexp_replace(field, r'\A"|"("?)', "$1")).otherwise(field)
+def unquote(field: Column) -> Column:
+    """The text of one of :func:`raw_fields`."""
+    return F.when(field.startswith('"'), F.regexp_replace(F.substr(field, F.lit(2)), '"("?)', "$1")).otherwise(field)
 
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})")), unquote)
+
+def split_fields(record: Column | str) -> Column:
+    """The texts of all fields of one record."""
+    return F.transform(raw_fields(record), unquote)
 
 
 def join_fields(fields: list[Column | str]) -> Column:

@@ -21,7 +21,7 @@ def folder(path: Column | str) -> Column:
 
 def has_java_extension(path: Column | str) -> Column:
     """Whether the path ends in ``.java``, in any case."""
-    return F.ilike(F.right(path, F.lit(5)), F.lit(".java"))
+    return F.ilike(path, F.lit("%.java"))
 
 
 def is_named_java(path: Column | str) -> Column:
@@ -29,7 +29,7 @@ def is_named_java(path: Column | str) -> Column:
 
     This looser test decides which folders count as packages and source roots.
     """
-    return F.ilike(F.right(path, F.lit(4)), F.lit("java"))
+    return F.ilike(path, F.lit("%java"))
 
 
 def repository_relative(path: Column | str, project: Column | str) -> Column:

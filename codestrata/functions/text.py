@@ -47,10 +47,10 @@ def cited_keys(message: Column | str) -> Column:
     return F.array_distinct(F.transform(F.regexp_extract_all(message, F.lit(mention)), F.upper))
 
 
-def count_diff_lines(diff: Column | str, sign: str) -> Column:
-    """How many lines of a unified diff start with ``sign`` (``+`` or ``-``), file headers aside."""
-    lines = F.concat(F.lit("\n"), F.coalesce(diff, F.lit("")))
-    return F.regexp_count(lines, F.lit(rf"\n\{sign}(?!\{sign}\{sign})")).cast("bigint")
+def count_diff_lines(lines: str, sign: str) -> Column:
+    """How many in a list of unified diff lines start with ``sign`` (``+`` or ``-``), file headers aside."""
+    changed = f"startswith(line, '{sign}') AND NOT startswith(line, '{sign * 3}')"
+    return F.expr(f"bigint(coalesce(array_size(filter({lines}, line -> {changed})), 0))")
 
 
 def format_list(entries: Column | str) -> Column:

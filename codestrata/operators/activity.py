@@ -1,10 +1,11 @@
-"""Summaries of development activity: per release, per file and per year."""
+"""Summaries of development activity: per release, per file and per year. Repeated rows count once."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from codestrata.frames import union_all
 from codestrata.functions.times import local_date
-from codestrata.operators.features import java_changes
+from codestrata.operators.changes import each_once, java_changes, lines_per_commit
 from codestrata.schemas import COMMIT, PROJECT, VERSION
 
 # 2^14 registers per sketch give a standard error below 1%.
@@ -26,13 +27,14 @@ def release_summary(
     """
     amounts = ["n_commits", "lines_added", "lines_removed", "n_refactorings"]
     sums = [F.expr(f"sum({name}) AS {name}") for name in amounts]
-    facts = commits.selectExpr(*COMMIT, "author", "1L AS n_commits")
-    for more in (
-        links,
-        changes.groupBy(*COMMIT).agg(*sums[1:3]),
-        refactorings.groupBy(*COMMIT).agg(F.expr("count(*) AS n_refactorings")),
-    ):
-        facts = facts.unionByName(more, allowMissingColumns=True)
+    facts = union_all(
+        [
+            commits.selectExpr(*COMMIT, "author", "1L AS n_commits").distinct(),
+            links,
+            lines_per_commit(changes),
+            refactorings.groupBy(*COMMIT).agg(F.expr("count(*) AS n_refactorings")),
+        ]
+    )
     totals = (
         facts.join(releases, COMMIT)
         .groupBy(*VERSION, "author", "issue_key")
@@ -48,7 +50,7 @@ def file_hotspots(commits: DataFrame, changes: DataFrame, top: int = 10) -> Data
     """Each project's ``top`` Java files by number of commits times their latest complexity."""
     per_file = (
         java_changes(changes)
-        .join(commits.select(*COMMIT, "commit_seq"), COMMIT)
+        .join(commits.select(*COMMIT, "commit_seq").distinct(), COMMIT)
         .groupBy(*COMMIT, "commit_seq", "new_path")
         .agg(F.expr("max_by(complexity, coalesce(file_no, 0)) AS complexity"))
         .groupBy(*PROJECT, F.expr("new_path AS path"))
@@ -72,18 +74,18 @@ def distinct_activity(commits: DataFrame, changes: DataFrame) -> DataFrame:
     The changes are sketched once, at the finest level; the totals only merge sketches.
     """
 
-    def sketch(value: str, *scope: str) -> str:
-        return f"hll_sketch_agg(IF({value} IS NULL, NULL, xxhash64({', '.join([*scope, value])})), {_SKETCH_BITS})"
+    def hashed(value: str, *scope: str) -> str:
+        return f"nvl2({value}, xxhash64({', '.join([*scope, value])}), NULL)"
 
-    dated = commits.select(*COMMIT, "author", F.year(local_date("author_date")).alias("year"))
+    dated = commits.withColumn("year", F.year(local_date("author_date")))
     finest = (
-        changes.selectExpr(*COMMIT, "coalesce(new_path, old_path) AS path")
-        .join(dated, COMMIT)
+        each_once(changes, f"{hashed('coalesce(new_path, old_path)', *PROJECT)} AS file")
+        .join(dated.selectExpr(*COMMIT, "year", f"{hashed('author')} AS author").distinct(), COMMIT)
         .groupBy(*PROJECT, "year")
         .agg(
             F.expr("count(*) AS n_changes"),
-            F.expr(f"{sketch('path', 'project_name')} AS files"),
-            F.expr(f"{sketch('author')} AS authors"),
+            F.expr(f"hll_sketch_agg(file, {_SKETCH_BITS}) AS files"),
+            F.expr(f"hll_sketch_agg(author, {_SKETCH_BITS}) AS authors"),
         )
     )
     return (

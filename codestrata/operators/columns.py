@@ -5,39 +5,38 @@ vocabulary order. That keeps plans small and inside generated code. The *wide* f
 entry, for storage and for people.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from codestrata.frames import compute_once, quoted, string_array
+from codestrata.frames import quoted, string_array
 from codestrata.functions.text import label_name
 from codestrata.vocabulary import FEATURES, REFACTORING_TYPES, SMELL_TYPES
 
 COUNT_LISTS = {"refactoring_counts": REFACTORING_TYPES, "smell_counts": SMELL_TYPES}
-MAX_EXTRA_COLUMNS = 10_000
+MAX_EXTRA_COLUMNS = 2_000
 
 
-def slot_counts(rows: DataFrame, key: Sequence[str], label: str, vocabulary: Sequence[str]) -> DataFrame:
-    """The number ``n`` of rows per key and ``slot``: the label's position in the vocabulary from 1, else 0."""
-    slot = F.coalesce(F.array_position(string_array(vocabulary), label_name(label)), F.lit(0))
-    return rows.withColumn("slot", slot).groupBy(*key, "slot").agg(F.expr("count(*) AS n"))
+def label_slot(label: str, vocabulary: Sequence[str]) -> Column:
+    """The position from 1 of the vocabulary entry that a label spells; 0 or null if it spells none."""
+    return F.array_position(string_array(vocabulary), label_name(label))
 
 
-def count_lists(slots: DataFrame, key: Sequence[str], size: int, into: str) -> DataFrame:
-    """Sum ``n`` per key into a list of ``size`` floats, one per slot. Other slots only give the key a row.
+def count_list(name: str, weight: str = "1") -> Column:
+    """The aggregate that sums ``weight`` by the column ``slot`` into one of :data:`COUNT_LISTS`."""
+    return _list_of(name, (f"sum(IF(slot = {slot}, {weight}, 0))" for slot in range(1, len(COUNT_LISTS[name]) + 1)))
 
-    Counts stay sparse until this last step, which gathers at most one entry per slot.
-    """
-    gathered = (
-        slots.groupBy(*key, "slot")
-        .agg(F.expr("double(sum(n)) AS n"))
-        .groupBy(*key)
-        .agg(F.expr("collect_list(struct(slot, n)) FILTER (WHERE slot > 0) AS entries"))
-    )
-    return compute_once(gathered, "by_slot", F.map_from_entries("entries")).selectExpr(
-        *key, f"transform(sequence(1L, {size:d}L), slot -> coalesce(by_slot[slot], 0D)) AS {into}"
-    )
+
+def feature_sum(name: str) -> Column:
+    """The aggregate that sums a feature column, or a list of counts entry by entry, taking null as zeros."""
+    if name not in COUNT_LISTS:
+        return F.expr(f"coalesce(sum(double({name})), 0D) AS {name}")
+    return _list_of(name, (f"sum(coalesce({name}[{index}], 0D))" for index in range(len(COUNT_LISTS[name]))))
+
+
+def _list_of(name: str, entries: Iterable[str]) -> Column:
+    return F.expr(f"CAST(array({', '.join(entries)}) AS array<double>) AS {name}")
 
 
 def fill_with_zeros(rows: DataFrame) -> DataFrame:
@@ -117,5 +116,6 @@ def pivot_labels(rows: DataFrame, key: Sequence[str], label: str, vocabulary: Se
 
     identities = [*spelling, *vocabulary]
     names = [f"{name}_count" if identity in key else name for identity, name in spelling.items()]
-    slots = named.withColumns({"slot": F.array_position(string_array(identities), F.col("identity")), "n": F.lit(1)})
-    return widen(count_lists(slots, key, len(identities), "counts"), {"counts": [*names, *vocabulary]})
+    slots = named.withColumn("slot", F.array_position(string_array(identities), F.col("identity")))
+    counts = _list_of("counts", (f"count_if(slot = {slot})" for slot in range(1, len(identities) + 1)))
+    return widen(slots.groupBy(*key).agg(counts), {"counts": [*names, *vocabulary]})

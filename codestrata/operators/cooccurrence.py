@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from codestrata.frames import empty
 from codestrata.functions.paths import folder
 from codestrata.functions.text import label_name
-from codestrata.operators.features import java_changes
+from codestrata.operators.changes import java_edits
 from codestrata.runtime import materialize
 from codestrata.schemas import COMMIT, PROJECT, declare
 
@@ -25,7 +25,7 @@ def change_coupling(changes: DataFrame, min_together: int = 3) -> DataFrame:
     """
     if min_together < 2:
         raise ValueError("files that changed together only once are not coupled; min_together must be at least 2")
-    edits = java_changes(changes).where("old_path IS NOT NULL").selectExpr(*COMMIT, "new_path AS path").distinct()
+    edits = java_edits(changes).selectExpr(*COMMIT, "new_path AS path").distinct()
     sizes = edits.groupBy(*COMMIT).agg(F.expr("count(*) AS commit_size"))
     touches = materialize(edits.join(sizes, COMMIT))
     files = materialize(_files_with_largest_commits(touches, min_together - 1))
@@ -86,11 +86,13 @@ def _candidate_pairs(touches: DataFrame, files: DataFrame) -> DataFrame:
 
     What remains of a large commit is cut into tiles, so that its pairs are produced by many tasks.
     """
-    remaining = touches.join(files, _FILE).where("struct(commit_size, commit_hash) < array_min(held_back)")
-    tiles = remaining.groupBy(*COMMIT).agg(F.expr(f"ceil(count(file_id) / {_FILES_PER_TILE}) AS n_tiles"))
-    tiled = materialize(remaining.join(tiles, COMMIT).select(*COMMIT, "file_id", "n_tiles"))
-    tile = [*COMMIT, "tile"]
     tasks = int(touches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tiled = materialize(
+        touches.join(files, _FILE)
+        .where("struct(commit_size, commit_hash) < array_min(held_back)")
+        .selectExpr(*COMMIT, "file_id", f"least(ceil(commit_size / {_FILES_PER_TILE}), {tasks}) AS n_tiles")
+    )
+    tile = [*COMMIT, "tile"]
     in_one_tile = tiled.selectExpr(*COMMIT, "pmod(xxhash64(file_id), n_tiles) AS tile", "file_id AS id_a")
     in_all_tiles = tiled.selectExpr(*COMMIT, "explode(sequence(0, n_tiles - 1)) AS tile", "file_id AS id_b")
     return (

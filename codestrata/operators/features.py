@@ -7,10 +7,11 @@ each, so whatever belongs to a commit is summed before it meets the links.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from codestrata.functions.paths import folder, has_java_extension
-from codestrata.operators.columns import COUNT_LISTS, count_lists, fill_with_zeros, slot_counts
-from codestrata.schemas import COMMIT, ISSUE, PACKAGE_VERSION
-from codestrata.vocabulary import PACKAGE_METRICS, REFACTORING_TYPES, SMELL_TYPES
+from codestrata.functions.paths import folder
+from codestrata.operators.changes import java_changes, java_edits, lines_per_commit
+from codestrata.operators.columns import COUNT_LISTS, count_list, feature_sum, fill_with_zeros, label_slot
+from codestrata.schemas import COMMIT, ISSUE, PACKAGE_VERSION, VERSION
+from codestrata.vocabulary import REFACTORING_TYPES, SMELL_TYPES
 
 
 def released_links(links: DataFrame, releases: DataFrame) -> DataFrame:
@@ -18,32 +19,26 @@ def released_links(links: DataFrame, releases: DataFrame) -> DataFrame:
     return links.join(releases.select(*COMMIT, "version"), COMMIT)
 
 
-def java_changes(changes: DataFrame) -> DataFrame:
-    """The changes that leave a ``.java`` file behind: additions count and deletions do not."""
-    return changes.where(has_java_extension("new_path"))
+def java_churn(changes: DataFrame) -> DataFrame:
+    """What each commit did to Java files: ``lines_added``, ``lines_removed`` and ``n_changes``."""
+    return lines_per_commit(java_changes(changes))
 
 
-def churn_per_issue(linked_changes: DataFrame) -> DataFrame:
-    """Total ``lines_added``, ``lines_removed`` and ``n_changes`` into the commit metrics. Works on streams too.
+def issue_commit_metrics(released: DataFrame, churn: DataFrame) -> DataFrame:
+    """How much Java code the released commits of each issue changed, from :func:`java_churn` or a stream of it.
 
     Churn is the net growth, added minus removed, and ``n_commits`` counts file changes rather than commits.
     """
-    return linked_changes.groupBy(*ISSUE).agg(
-        F.expr("coalesce(sum(lines_added), 0) AS commits_loc_added"),
-        F.expr("coalesce(sum(lines_removed), 0) AS commits_loc_removed"),
-        F.expr("coalesce(sum(lines_added), 0) - coalesce(sum(lines_removed), 0) AS commits_code_churn"),
-        F.expr("sum(n_changes) AS n_commits"),
-    )
-
-
-def issue_commit_metrics(released: DataFrame, changes: DataFrame) -> DataFrame:
-    """How much Java code the released commits of each issue changed."""
-    per_commit = java_changes(changes).groupBy(*COMMIT).agg(
-        F.expr("sum(lines_added) AS lines_added"),
-        F.expr("sum(lines_removed) AS lines_removed"),
-        F.expr("count(*) AS n_changes"),
+    return (
+        churn.join(released, COMMIT)
+        .groupBy(*ISSUE)
+        .agg(
+            F.expr("coalesce(sum(lines_added), 0) AS commits_loc_added"),
+            F.expr("coalesce(sum(lines_removed), 0) AS commits_loc_removed"),
+            F.expr("coalesce(sum(lines_added), 0) - coalesce(sum(lines_removed), 0) AS commits_code_churn"),
+            F.expr("sum(n_changes) AS n_commits"),
+        )
     )
-    return churn_per_issue(released.join(per_commit, COMMIT))
 
 
 def issue_packages(released: DataFrame, changes: DataFrame) -> DataFrame:
@@ -51,59 +46,54 @@ def issue_packages(released: DataFrame, changes: DataFrame) -> DataFrame:
 
     If the issue's commits moved the file to several places, the smallest path decides.
     """
-    edits = java_changes(changes).where("old_path IS NOT NULL").select(*COMMIT, "old_path", "new_path")
     return (
-        released.join(edits, COMMIT)
+        released.join(java_edits(changes), COMMIT)
         .groupBy(*ISSUE, "old_path", "version", "time_spent")
         .agg(folder(F.min("new_path")).alias("package"))
     )
 
 
-def issue_package_metrics(packages: DataFrame, static_metrics: DataFrame) -> DataFrame:
-    """Per issue, the package metrics summed over :func:`issue_packages`: once per touched file.
+def sum_over_packages(packages: DataFrame, *figures: DataFrame) -> DataFrame:
+    """Per issue, every feature of some package version tables, summed over its :func:`issue_packages`.
 
-    A package that no longer exists at the version counts as zeros.
+    A package thus counts once per touched file, and as zeros if it no longer exists at the version.
     """
-    sums = [F.expr(f"coalesce(sum(double({name})), 0D) AS {name}") for name in PACKAGE_METRICS]
-    return packages.join(static_metrics, PACKAGE_VERSION, "left").groupBy(*ISSUE).agg(*sums)
+    touched = packages.select(*ISSUE, "package", "version")
+    for table in figures:
+        touched = touched.join(table, PACKAGE_VERSION, "left")
+    names = (name for table in figures for name in table.columns if name not in PACKAGE_VERSION)
+    return touched.groupBy(*ISSUE).agg(*map(feature_sum, names))
 
 
 def package_smells(smells: DataFrame) -> DataFrame:
     """The ``smell_counts`` of each package version."""
-    key = ["project_name", "version", "package"]
-    return count_lists(slot_counts(smells, key, "smell", SMELL_TYPES), key, len(SMELL_TYPES), "smell_counts")
-
-
-def issue_smells(packages: DataFrame, smells: DataFrame) -> DataFrame:
-    """Per issue, the ``smell_counts`` summed over :func:`issue_packages`: once per touched file."""
-    touched = packages.join(slot_counts(smells, PACKAGE_VERSION, "smell", SMELL_TYPES), PACKAGE_VERSION, "left")
-    return count_lists(touched, ISSUE, len(SMELL_TYPES), "smell_counts")
+    slots = smells.withColumn("slot", label_slot("smell", SMELL_TYPES))
+    return slots.groupBy(*VERSION, "package").agg(count_list("smell_counts"))
 
 
 def issue_refactorings(links: DataFrame, refactorings: DataFrame, *issue_columns: str) -> DataFrame:
     """The ``refactoring_counts`` of each issue whose commits hold any. ``issue_columns`` come along."""
-    per_commit = slot_counts(refactorings, COMMIT, "refactoring_type", REFACTORING_TYPES)
-    linked = links.join(per_commit, COMMIT)
-    return count_lists(linked, [*ISSUE, *issue_columns], len(REFACTORING_TYPES), "refactoring_counts")
+    linked = links.join(_refactoring_slots(refactorings, COMMIT), COMMIT)
+    return linked.groupBy(*ISSUE, *issue_columns).agg(count_list("refactoring_counts", "n"))
 
 
 def package_refactorings(released: DataFrame, refactorings: DataFrame) -> DataFrame:
     """The ``refactoring_counts`` of each package version, a refactoring counting once per linked issue."""
     weights = released.groupBy(*COMMIT, "version").agg(F.expr("count(*) AS n_issues"))
-    located = refactorings.where("package IS NOT NULL")
-    per_commit = slot_counts(located, [*COMMIT, "package"], "refactoring_type", REFACTORING_TYPES)
-    weighted = per_commit.join(weights, COMMIT).withColumn("n", F.expr("n * n_issues"))
-    return count_lists(weighted, PACKAGE_VERSION, len(REFACTORING_TYPES), "refactoring_counts")
-
-
-def issue_features(
-    refactored: DataFrame, commit_metrics: DataFrame, package_metrics: DataFrame, smells: DataFrame
-) -> DataFrame:
-    """Complete the rows of :func:`issue_refactorings` to all 124 features, with zeros where there are none."""
-    joined = refactored
-    for family in (commit_metrics, package_metrics, smells):
-        joined = joined.join(family, ISSUE, "left")
-    return fill_with_zeros(joined.select(*(name for name in joined.columns if name not in COUNT_LISTS), *COUNT_LISTS))
+    located = _refactoring_slots(refactorings.where("package IS NOT NULL"), [*COMMIT, "package"])
+    return located.join(weights, COMMIT).groupBy(*PACKAGE_VERSION).agg(count_list("refactoring_counts", "n * n_issues"))
+
+
+def _refactoring_slots(refactorings: DataFrame, key: list[str]) -> DataFrame:
+    slot = label_slot("refactoring_type", REFACTORING_TYPES).alias("slot")
+    return refactorings.groupBy(*key, slot).agg(F.expr("count(*) AS n"))
+
+
+def issue_features(issues: DataFrame, *families: DataFrame) -> DataFrame:
+    """``issues`` with the features of further issue tables, zeros where those have no row, and lists last."""
+    for family in families:
+        issues = issues.join(family, ISSUE, "left")
+    return fill_with_zeros(issues.select(*sorted(issues.columns, key=lambda name: name in COUNT_LISTS)))
 
 
 def package_features(static_metrics: DataFrame, refactorings: DataFrame, smells: DataFrame) -> DataFrame:

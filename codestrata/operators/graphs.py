@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from codestrata.operators import small_graphs
 from codestrata.runtime import materialize, task_function
 
-TASK_LIMIT = 100_000
+TASK_LIMIT = 500_000
 _PAIRS = "array<array<string>>"
 
 

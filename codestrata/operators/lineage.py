@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from codestrata.functions import java
 from codestrata.operators import graphs
+from codestrata.operators.changes import each_once
 from codestrata.operators.snapshots import java_code
 from codestrata.runtime import materialize
 from codestrata.schemas import COMMIT, ISSUE, PROJECT, VERSION
@@ -43,9 +44,7 @@ def release_by_ancestry(commits: DataFrame, versions: DataFrame, task_limit: int
 def file_lineage(changes: DataFrame, task_limit: int = graphs.TASK_LIMIT) -> DataFrame:
     """Each path with its lineage: all paths joined to it by renames, named after the smallest."""
     moves = materialize(
-        changes.selectExpr(
-            *PROJECT, "coalesce(old_path, new_path) AS source", "coalesce(new_path, old_path) AS target"
-        )
+        each_once(changes, "coalesce(old_path, new_path) AS source", "IF(old_path <> new_path, new_path, NULL) AS target")
         .where("source IS NOT NULL")
         .groupBy(*PROJECT, "source", "target")
         .agg(F.expr("count(*) AS n"))
@@ -53,10 +52,11 @@ def file_lineage(changes: DataFrame, task_limit: int = graphs.TASK_LIMIT) -> Dat
     # Both paths of a change lie in one lineage, so counting it at one of them counts it once.
     paths = (
         moves.selectExpr(*PROJECT, "stack(2, source, n, target, 0L) AS (path, n)")
+        .where("path IS NOT NULL")
         .groupBy(*PROJECT, "path")
         .agg(F.expr("sum(n) AS n"))
     )
-    lineages = graphs.connected_components(moves.where("source <> target").drop("n"), PROJECT, task_limit)
+    lineages = graphs.connected_components(moves.where("target IS NOT NULL").drop("n"), PROJECT, task_limit)
     members = _with_component(paths, "path", lineages, PROJECT)
     totals = ("min(path) AS lineage_path", "count(*) AS n_paths", "sum(n) AS n_changes")
     return _with_component_totals(members, PROJECT, *totals).drop("component", "n")

@@ -41,7 +41,8 @@ def _calendar(commits: DataFrame, versions: DataFrame) -> DataFrame:
     period = f"unix_micros(author_date) DIV {_MICROS_PER_PERIOD} AS period"
     periods = (
         versions.selectExpr(*PROJECT, period, "struct(version_seq, version, author_date) AS release")
-        .unionByName(commits.selectExpr(*PROJECT, period), allowMissingColumns=True)
+        .unionByName(commits.selectExpr(*PROJECT, period).distinct(), allowMissingColumns=True)
+        .repartition(*PROJECT)
         .groupBy(*PROJECT, "period")
         .agg(F.expr("collect_list(release) AS releases"))
     )

@@ -1,5 +1,7 @@
 """The effort dataset, 124 features per issue with its time spent as the target, and its preparation."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from codestrata.ml import filters
@@ -7,7 +9,7 @@ from codestrata.operators import columns, effort, features, issues, statistics
 from codestrata.operators.discretize import discretize
 from codestrata.operators.outliers import remove_outliers
 from codestrata.plans.tables import Tables, open_tables
-from codestrata.runtime import materialize, materialize_all
+from codestrata.runtime import in_parallel, materialize
 from codestrata.schemas import COMMIT, ISSUE
 from codestrata.sources.warehouse import Warehouse
 from codestrata.vocabulary import ARCHITECTURAL_REFACTORINGS, FEATURES, SELECTED_FEATURES
@@ -29,7 +31,8 @@ def architectural_features(spark: SparkSession, source_dir: str, mode: str = "ke
     """The effort dataset with only the architectural refactorings as features, or with mode ``drop`` without."""
     tables = open_tables(spark, source_dir)
     # Keeping them needs no versions, changes, metrics or smells.
-    dataset = classified(_logged_refactorings(tables)) if mode == "keep" else effort_dataset(tables)
+    logged = tables.links_with_time.where("time_spent <> 0")
+    dataset = classified(_refactored(tables, logged)) if mode == "keep" else effort_dataset(tables)
     return columns.restrict_features(columns.widen(dataset), ARCHITECTURAL_REFACTORINGS, mode)
 
 
@@ -88,7 +91,13 @@ def dataset_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def effort_dataset(tables: Tables) -> DataFrame:
     """The rows of :func:`issue_dataset`, with the counts as lists."""
-    return classified(issue_features(tables, tables.links_with_time.where("time_spent <> 0")))
+    logged = tables.links_with_time.where("time_spent <> 0")
+    return _with_all_features(tables, logged, lambda: materialize(classified(_refactored(tables, logged))))
+
+
+def refactored_issues(tables: Tables) -> DataFrame:
+    """``time_spent`` and all features of every issue that has a refactoring, whether or not time was logged."""
+    return _with_all_features(tables, tables.links_with_time, lambda: _refactored(tables, tables.links_with_time))
 
 
 def stored_effort_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -102,30 +111,22 @@ def classified(logged: DataFrame) -> DataFrame:
     return classes.select(*_TARGET, *(name for name in logged.columns if name not in _TARGET))
 
 
-def issue_features(tables: Tables, links: DataFrame) -> DataFrame:
-    """``time_spent`` and all features, materialised, of each issue in ``links`` that has a refactoring."""
-    released = features.released_links(links, tables.git_commit_release)
-    changes = features.java_changes(tables.git_commits_changes).select(
-        *COMMIT, "old_path", "new_path", "lines_added", "lines_removed"
-    )
-    refactored, released, changes, static_metrics, smells = materialize_all(
-        features.issue_refactorings(links, tables.refactoring_miner, "time_spent"),
-        released,
-        changes,
-        tables.static_metrics,
-        tables.designite_smells.drop("cause"),
-    )
-    packages = features.issue_packages(released, changes)
-    return materialize(
-        features.issue_features(
-            refactored,
-            features.issue_commit_metrics(released, changes),
-            features.issue_package_metrics(packages, static_metrics),
-            features.issue_smells(packages, smells),
-        )
-    )
+def _refactored(tables: Tables, links: DataFrame) -> DataFrame:
+    return materialize(features.issue_refactorings(links, tables.refactoring_miner, "time_spent"))
 
 
-def _logged_refactorings(tables: Tables) -> DataFrame:
-    logged = tables.links_with_time.where("time_spent <> 0")
-    return materialize(features.issue_refactorings(logged, tables.refactoring_miner, "time_spent"))
+def _with_all_features(tables: Tables, links: DataFrame, find_issues: Callable[[], DataFrame]) -> DataFrame:
+    """Reduce the exports side by side to small tables, and join those to the issues that ``find_issues`` gives."""
+    issue_rows, released, churn, static_metrics, smells = in_parallel(
+        links.sparkSession,
+        find_issues,
+        lambda: materialize(features.released_links(links, tables.git_commit_release)),
+        lambda: materialize(features.java_churn(tables.change_rows)),
+        lambda: materialize(tables.static_metrics),
+        lambda: materialize(features.package_smells(tables.designite_smells)),
+    )
+    return features.issue_features(
+        issue_rows,
+        features.issue_commit_metrics(released, churn),
+        features.sum_over_packages(features.issue_packages(released, tables.change_rows), static_metrics, smells),
+    )

@@ -15,7 +15,7 @@ def issue_commit_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per issue, timed or not, how much Java code its released commits changed."""
     tables = open_tables(spark, source_dir)
     released = features.released_links(tables.git_commit_jira, tables.git_commit_release)
-    return features.issue_commit_metrics(released, tables.git_commits_changes)
+    return features.issue_commit_metrics(released, features.java_churn(tables.change_rows))
 
 
 def issue_packages(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -26,13 +26,14 @@ def issue_packages(spark: SparkSession, source_dir: str) -> DataFrame:
 def issue_package_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per timed issue, the summed size and complexity of the packages it touched."""
     tables = open_tables(spark, source_dir)
-    return features.issue_package_metrics(_issue_packages(tables), tables.static_metrics)
+    return features.sum_over_packages(_issue_packages(tables), tables.static_metrics)
 
 
 def issue_smells(spark: SparkSession, source_dir: str, wide: bool = False) -> DataFrame:
     """Per timed issue, the summed smell counts of the packages it touched."""
     tables = open_tables(spark, source_dir)
-    return _shaped(features.issue_smells(_issue_packages(tables), tables.designite_smells), wide)
+    smells = features.package_smells(tables.designite_smells)
+    return _shaped(features.sum_over_packages(_issue_packages(tables), smells), wide)
 
 
 def issue_refactorings(spark: SparkSession, source_dir: str, wide: bool = False) -> DataFrame:
@@ -78,7 +79,7 @@ def _released_timed_links(tables: Tables) -> DataFrame:
 
 
 def _issue_packages(tables: Tables) -> DataFrame:
-    return features.issue_packages(_released_timed_links(tables), tables.git_commits_changes)
+    return features.issue_packages(_released_timed_links(tables), tables.change_rows)
 
 
 def _shaped(counts: DataFrame, wide: bool) -> DataFrame:

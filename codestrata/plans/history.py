@@ -43,9 +43,9 @@ def release_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return activity.release_summary(
         tables.project_versions,
         tables.git_commit_release,
-        tables.git_commits,
+        tables.commit_rows,
         tables.git_commit_jira,
-        tables.git_commits_changes,
+        tables.change_rows,
         tables.refactoring_miner,
     )
 
@@ -58,20 +58,20 @@ def search_commits(spark: SparkSession, source_dir: str, pattern: str = DEBT_WOR
 def file_hotspots(spark: SparkSession, source_dir: str, top: int = 10) -> DataFrame:
     """Each project's Java files that combine the most changes with the highest complexity."""
     tables = open_tables(spark, source_dir)
-    return activity.file_hotspots(tables.git_commits, tables.git_commits_changes, top)
+    return activity.file_hotspots(tables.commit_rows, tables.change_rows, top)
 
 
 def change_coupling(spark: SparkSession, source_dir: str, min_together: int = 3) -> DataFrame:
     """The pairs of Java files that keep changing in the same commits, with the strength of their coupling."""
-    return cooccurrence.change_coupling(open_tables(spark, source_dir).git_commits_changes, min_together)
+    return cooccurrence.change_coupling(open_tables(spark, source_dir).change_rows, min_together)
 
 
 def file_lineage(spark: SparkSession, source_dir: str) -> DataFrame:
     """All paths a file ever had, joined through renames into one identity and one change count."""
-    return lineage.file_lineage(open_tables(spark, source_dir).git_commits_changes)
+    return lineage.file_lineage(open_tables(spark, source_dir).change_rows)
 
 
 def approx_distinct_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct changed files and authors per project and year, per project, per year and overall."""
     tables = open_tables(spark, source_dir)
-    return activity.distinct_activity(tables.git_commits, tables.git_commits_changes)
+    return activity.distinct_activity(tables.commit_rows, tables.change_rows)

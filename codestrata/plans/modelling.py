@@ -15,7 +15,7 @@ from codestrata.ml import models, validation
 from codestrata.ml.models import CLASSIFIERS, REGRESSORS, Learner
 from codestrata.ml.store import load_model, save_model
 from codestrata.operators.issues import logged_times
-from codestrata.plans.dataset import classified, effort_dataset, issue_features, stored_effort_dataset
+from codestrata.plans.dataset import classified, effort_dataset, refactored_issues, stored_effort_dataset
 from codestrata.plans.tables import open_tables
 from codestrata.runtime import in_parallel, materialize
 from codestrata.schemas import ISSUE, PROJECT
@@ -86,7 +86,7 @@ def predict_effort(
     tables = open_tables(spark, source_dir)
     early = tables.issue_rows.where(f"creation_date < TIMESTAMP_NTZ '{date.fromisoformat(created_before)}'")
 
-    refactored = issue_features(tables, tables.links_with_time)
+    refactored = materialize(refactored_issues(tables))
     known = materialize(
         classified(logged_times(refactored))
         .join(early.selectExpr(*ISSUE, "true AS trains").distinct(), ISSUE, "left")
@@ -102,8 +102,7 @@ def predict_effort(
 def score_issues(spark: SparkSession, source_dir: str, model_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Classify every issue that has a refactoring with a saved model, into ``issue_scores``."""
     model = load_model(spark, model_dir)
-    tables = open_tables(spark, source_dir)
-    predicted = models.classify(issue_features(tables, tables.links_with_time), model)
+    predicted = models.classify(refactored_issues(open_tables(spark, source_dir)), model)
     return Warehouse(spark, warehouse_dir).publish("issue_scores", predicted.select(*ISSUE, "predicted_class"))
 
 

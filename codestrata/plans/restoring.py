@@ -86,7 +86,7 @@ def restore_issues(
 
 def load_extracts(warehouse: Warehouse, chosen: DataFrame, kinds: Sequence[Kind]) -> None:
     """Let each identified extract replace its project's rows, and its earlier rejected records."""
-    records = materialize(extracts.split(chosen))
+    records = materialize(extracts.split(chosen.sortWithinPartitions("kind")))
     scope = chosen.select(*EXTRACT).distinct()
 
     def store(kind: Kind) -> None:

@@ -11,12 +11,14 @@ from codestrata.sources import records, refactoring_reports, smell_reports, tag_
 from codestrata.sources.exports import Exports
 from codestrata.sources.warehouse import Warehouse
 
+_TABLE_OF_ROWS = {"commit_rows": "git_commits", "change_rows": "git_commits_changes", "issue_rows": "jira_issues"}
+
 
 class DerivedTables:
     """Each table as a lazy plan over the exports, under the table's name.
 
-    ``commit_rows`` and ``issue_rows`` may repeat a row. They are for operators that ignore repeats anyway,
-    which then need not shuffle messages and descriptions first.
+    ``commit_rows``, ``change_rows`` and ``issue_rows`` may repeat a row. They are for operators that deal with
+    repeats themselves, which then need not shuffle messages, diffs and descriptions first.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, projects: Projects = None):
@@ -26,6 +28,10 @@ class DerivedTables:
     def commit_rows(self) -> DataFrame:
         return self.exports["commit_records"]
 
+    @cached_property
+    def change_rows(self) -> DataFrame:
+        return records.as_changes(self.exports["modified_files"])
+
     @cached_property
     def issue_rows(self) -> DataFrame:
         return self.exports["tracker_issues"]
@@ -73,7 +79,7 @@ class DerivedTables:
 
     @cached_property
     def parsed_smell_reports(self) -> DataFrame:
-        return smell_reports.parse(self.exports["smell_reports"])
+        return smell_reports.parse(self.exports.documents("smell_reports", *smell_reports.REPORT))
 
     @cached_property
     def designite_smells(self) -> DataFrame:
@@ -91,7 +97,7 @@ class StoredTables:
         self._warehouse = warehouse
 
     def __getattr__(self, name: str) -> DataFrame:
-        table = {"commit_rows": "git_commits", "issue_rows": "jira_issues"}.get(name, name)
+        table = _TABLE_OF_ROWS.get(name, name)
         if table not in WAREHOUSE:
             raise AttributeError(name)
         return self._warehouse[table]

@@ -4,8 +4,9 @@ import os
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 from typing import Any
 
@@ -18,18 +19,26 @@ from codestrata import files
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 12
 
+_SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # The jobs consist of many short stages, so the fixed cost of building and compiling a plan matters.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.icu.caseMappings.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 _scratch_roots: dict[tuple[str, str], str] = {}
 
 
 def build_session(app_name: str = "codestrata", settings: dict[str, str] | None = None) -> SparkSession:
     """A session for the jobs. Master and sizing come from ``spark-submit`` unless ``settings`` name them."""
-    defaults = {
-        "spark.ui.enabled": "false",
-        "spark.sql.session.timeZone": "UTC",
-        # Recording the Python call site of every column expression dominates the time to build a plan.
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-    }
-    conf = SparkConf().setAppName(app_name).setAll((defaults | (settings or {})).items())
+    conf = SparkConf().setAppName(app_name).setAll((settings or {}).items())
+    for key, value in _SESSION_DEFAULTS.items():
+        conf.setIfMissing(key, value)
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
@@ -44,6 +53,19 @@ def local_settings(cores: int | None = None, memory: str = "8g") -> dict[str, st
     }
 
 
+@contextmanager
+def session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
+    """Within the block, fill in the settings that the session leaves open."""
+    missing = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in missing:
+            spark.conf.unset(key)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that every executor can reach and that lasts as long as the application.
 

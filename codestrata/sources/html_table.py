@@ -1,58 +1,22 @@
-"""The cell texts of an HTML table. Nested tables and entities put this beyond a regular expression."""
+"""The cell texts of an HTML table. Nested tables and entities put this beyond Spark's own functions.
 
-from collections.abc import Sequence
-from html.parser import HTMLParser
+The page is split at its tags by one regular expression, which is many times faster than ``html.parser``.
+"""
 
+import re
+from collections.abc import Iterator, Sequence
+from html import unescape
 
-class _FirstBody(HTMLParser):
-    """Collects the rows of the first ``tbody`` as mappings from a cell's class to its pieces of text."""
-
-    def __init__(self):
-        super().__init__()
-        self.rows: list[dict[str, list[str]]] = []
-        self._reached = False
-        self._inside = False
-        self._nested_tables = 0
-        self._row: dict[str, list[str]] | None = None
-        self._cell: list[str] | None = None
-
-    def handle_starttag(self, tag, attrs):
-        self._end_piece()
-        if not self._inside:
-            if tag == "tbody" and not self._reached:
-                self._reached = self._inside = True
-        elif tag == "table":
-            self._nested_tables += 1
-        elif not self._nested_tables and tag in ("tr", "td", "th"):
-            self._cell = None
-            if tag == "tr":
-                self._row = {}
-                self.rows.append(self._row)
-            elif tag == "td" and self._row is not None:
-                self._cell = [""]
-                for name in (dict(attrs).get("class") or "").split():
-                    self._row.setdefault(name, self._cell)
-
-    def handle_endtag(self, tag):
-        self._end_piece()
-        if self._nested_tables:
-            self._nested_tables -= tag == "table"
-        elif tag == "td":
-            self._cell = None
-        elif tag in ("tr", "tbody", "table"):
-            self._row = self._cell = None
-            self._inside = self._inside and tag == "tr"
-
-    def handle_comment(self, data):
-        self._end_piece()
-
-    def handle_data(self, data):
-        if self._cell is not None:
-            self._cell[-1] += data
-
-    def _end_piece(self):
-        if self._cell is not None:
-            self._cell.append("")
+_MARKUP = re.compile(
+    r"""<(?:
+        !--.*?(?:-->|\Z)
+      | (?:script|style)\b.*?(?:</(?:script|style)\s*>|\Z)
+      | (/?[a-z][^\s/>]*+) ((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+) >?
+      | [!?][^>]*+>?
+    )""",
+    re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*))""")
 
 
 def body_rows(html: str, cell_classes: Sequence[str]) -> list[list[str | None]]:
@@ -60,8 +24,41 @@ def body_rows(html: str, cell_classes: Sequence[str]) -> list[list[str | None]]:
 
     A cell's text is every piece of text inside it, nested tables included, each trimmed and then joined.
     """
-    parser = _FirstBody()
-    # Browsers read "<![" as the start of a comment, whereas the standard parser may give up on the page.
-    parser.feed(html.replace("<![", "<! ["))
-    parser.close()
-    return [["".join(map(str.strip, row.get(name, ()))) or None for name in cell_classes] for row in parser.rows]
+    rows, row, cell = [], None, None
+    classes = {}
+    for tag, attributes, text in _first_body(html):
+        if tag == "tr":
+            row, cell = {}, None
+            rows.append(row)
+        elif tag == "/tr":
+            row = cell = None
+        elif tag == "td" and row is not None:
+            cell = []
+            if attributes not in classes:
+                classes[attributes] = _classes(attributes)
+            for name in classes[attributes]:
+                row.setdefault(name, cell)
+        elif tag in ("/td", "th"):
+            cell = None
+        if text and cell is not None:
+            cell.append(unescape(text).strip())
+    return [["".join(row.get(name, ())) or None for name in cell_classes] for row in rows]
+
+
+def _first_body(html: str) -> Iterator[tuple[str, str, str]]:
+    """Each tag in the first ``tbody`` with its attributes and the text after it. Nested tags have no name."""
+    pieces = _MARKUP.split(html)
+    tags = zip(((tag or "").lower() for tag in pieces[1::3]), pieces[2::3], pieces[3::3])
+    if not any(tag == "tbody" for tag, _, _ in tags):
+        return
+    depth = 0
+    for tag, attributes, text in tags:
+        if depth == 0 and tag in ("/tbody", "/table"):
+            return
+        depth += (tag == "table") - (tag == "/table")
+        yield ("" if depth else tag), attributes, text
+
+
+def _classes(attributes: str) -> list[str]:
+    values = ("".join(value) for name, *value in _ATTRIBUTE.findall(attributes) if name.lower() == "class")
+    return unescape(next(values, "")).split()

@@ -1,7 +1,7 @@
 """Project declarations and exported git and tracker records, cleaned into table rows.
 
-Exports repeat rows. Copies are dropped by key, which Spark begins on the map side, and only after the derived
-columns are in place, so a query that needs line counts never shuffles the diffs they come from.
+Exports repeat rows. Copies are dropped by key, which Spark begins on the map side, so that even a row repeated
+very many times crosses the network once per input partition.
 """
 
 from pyspark.sql import DataFrame
@@ -51,15 +51,16 @@ def as_changes(modified_files: DataFrame) -> DataFrame:
     derived = {
         "old_path": null_if_empty(forward_slashes("old_path")),
         "new_path": null_if_empty(forward_slashes("new_path")),
-        "lines_added": count_diff_lines("diff", "+"),
-        "lines_removed": count_diff_lines("diff", "-"),
+        "lines_added": count_diff_lines("lines", "+"),
+        "lines_removed": count_diff_lines("lines", "-"),
     }
-    return modified_files.withColumns(derived).selectExpr(*WAREHOUSE["git_commits_changes"])
+    split = modified_files.withColumn("lines", F.split("diff", "\n"))
+    return split.withColumns(derived).selectExpr(*WAREHOUSE["git_commits_changes"])
 
 
 def changes(modified_files: DataFrame) -> DataFrame:
     """Every change of a file by a commit, once."""
-    return as_changes(modified_files).dropDuplicates(CHANGE)
+    return as_changes(modified_files.dropDuplicates(CHANGE))
 
 
 def issues(tracker_issues: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from codestrata.frames import compute_once, in_parts
-from codestrata.functions.csv_text import join_fields, split_fields, split_records
+from codestrata.functions.csv_text import join_fields, raw_fields, split_fields, split_records, unquote
 from codestrata.functions.paths import package_folder
 from codestrata.schemas import VERSION
 
@@ -16,34 +16,37 @@ LEVELS = ("Architecture", "Design", "Implementation")
 REPORT_FILES = [f"{level}Smells.csv" for level in LEVELS]
 UNUSED_HEADINGS = ["Project Name", "Type Name", "Method Name"]
 
-_REPORT = [*VERSION, "source_root", "file_name"]
+REPORT = [*VERSION, "source_root", "file_name", "part"]
 _FINDINGS_PER_PART = 10_000
 
 
 def parse(reports: DataFrame) -> DataFrame:
-    """One row per record of each report. A record too short to hold a finding has a null ``cause``.
+    """One row per record of each report. A record too short to hold a finding is not ``complete``.
 
     The layouts differ by file, so the header decides: the first three columns in use are the dotted package,
     the smell and its cause.
     """
-    distinct = reports.where(F.col("file_name").isin(REPORT_FILES)).dropDuplicates([*_REPORT, "part"])
+    distinct = reports.where(F.col("file_name").isin(REPORT_FILES)).dropDuplicates(REPORT)
     split = compute_once(distinct, "records", split_records("content"))
     header = split_fields(F.get("records", 0))
     in_use = F.array_compact(F.transform(header, lambda name, at: F.when(~name.isin(UNUSED_HEADINGS), at)))
     records = split.withColumn("in_use", in_use).selectExpr(
-        *_REPORT, "in_use", "explode(slice(records, 2, array_size(records))) AS record"
+        *REPORT, "in_use", "explode(slice(records, 2, array_size(records))) AS record"
     )
-    return compute_once(records, "fields", split_fields("record")).selectExpr(
-        *_REPORT,
-        "record",
-        *(f"get(fields, get(in_use, {at})) AS {name}" for at, name in enumerate(["dotted", "smell", "cause"])),
+    texts = (
+        unquote(F.expr(f"get(fields, get(in_use, {at}))")).alias(name)
+        for at, name in enumerate(["dotted", "smell", "cause"])
+    )
+    complete = F.expr("(size(fields) > get(in_use, 2)) IS TRUE AS complete")
+    return compute_once(records, "fields", raw_fields("record")).select(
+        *REPORT, *texts, complete, F.expr("IF(complete, NULL, record) AS record")
     )
 
 
 def findings(parsed: DataFrame) -> DataFrame:
     """The rows of the smell table. Equal records all stay, since each is a finding of its own."""
     return (
-        parsed.where("cause IS NOT NULL")
+        parsed.where("complete")
         .withColumn("package", package_folder("source_root", "dotted"))
         .selectExpr(*VERSION, "package", "nullif(smell, '') AS smell", "nullif(cause, '') AS cause")
     )
@@ -51,7 +54,7 @@ def findings(parsed: DataFrame) -> DataFrame:
 
 def rejected(parsed: DataFrame) -> DataFrame:
     """The records that hold no finding, each with the report it stood in."""
-    return parsed.where("cause IS NULL").select(*_REPORT, "record")
+    return parsed.where("NOT complete").select(*REPORT, "record")
 
 
 def as_reports(found: DataFrame) -> DataFrame:

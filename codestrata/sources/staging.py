@@ -4,29 +4,28 @@ An extract is either a single file at the top of the folder, as other tools deli
 written by Spark, so that a large project is written and read by many tasks::
 
     ab_JIRA_ISSUES_2022-03-07_16-27-25.csv
-    GIT_COMMITS/run=1/file_name=ab_GIT_COMMITS_2024-06-01_12-00-00.csv/part-...
+    kind=GIT_COMMITS/run=1/file_name=ab_GIT_COMMITS_2024-06-01_12-00-00.csv/part-...
 
 Every write is a new run that counts only once it is complete. Nothing is overwritten or deleted.
 """
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from codestrata import files
-from codestrata.frames import Projects, empty, first_by, for_projects, union_all
+from codestrata.frames import Projects, empty, for_projects
 from codestrata.functions.times import parse_extract_stamp
-from codestrata.runtime import in_parallel
+from codestrata.runtime import materialize, session_defaults
 from codestrata.schemas import PROJECT, ddl, declare
 from codestrata.sources import extracts
 from codestrata.sources.extracts import EXTRACT, STAMP_FORMAT, Kind
 
 _RECORDS_PER_PART = 50_000
 _COMPLETE = "_complete"
-_PARTS = declare("file_name string, run int, content string")
+_PARTS = declare("file_name string, run int, part string, content string")
 
 
 def checked_stamp(stamp: str | None) -> str:
@@ -46,17 +45,20 @@ class StagingArea:
         """Stage ``rows`` as one extract per project.
 
         Any of ``projects`` without rows gets an empty extract, so that a load does not fall back on an old one.
+        Partitioning by range gives a small project one file and spreads a large one over many tasks.
         """
-        name = F.concat("project_name", F.lit(f"_{kind.name}_{checked_stamp(stamp)}.{kind.extension}"))
-        records = rows.select(*PROJECT, extracts.format_record(kind).alias("record"))
+        name = extracts.file_name("project_name", kind, checked_stamp(stamp)).alias("file_name")
+        rows = rows.withColumn("_present", F.lit(True))
         if projects is not None:
+            rows = materialize(rows)
             idle = projects.join(rows.select(*PROJECT).distinct(), PROJECT, "left_anti")
-            records = records.unionByName(idle.selectExpr(*PROJECT, "'' AS record"))
-        runs = f"{self.path}/{kind.name}"
+            rows = rows.unionByName(idle, allowMissingColumns=True)
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        runs = f"{self.path}/kind={kind.name}"
         run = f"{runs}/run={files.next_number(self.spark, runs, 'run=')}"
         (
-            records.select(name.alias("file_name"), "record")
-            .hint("rebalance", "file_name")
+            rows.repartitionByRange(tasks, *PROJECT, F.xxhash64(*list(kind.fields)[:4]))
+            .select(name, F.when(F.col("_present"), extracts.format_record(kind)))
             .write.partitionBy("file_name")
             .option("maxRecordsPerFile", _RECORDS_PER_PART)
             .text(run, lineSep="\r\n")
@@ -68,45 +70,52 @@ class StagingArea:
         """Each project's newest extract of the given kinds, or the one with ``stamp``, with its ``content``.
 
         An extract can span several rows, each holding whole records. Of two with one name, the later run wins.
-        The choice is made from names alone, and runs without a chosen extract are not opened.
+        The choice is made from names alone, and runs without a chosen extract are not read.
         """
-        parts = self.read_all(kinds, projects)
+        runs = [self._complete_runs(kind) for kind in kinds]
+        delivered = [name for name in files.children(self.spark, self.path) if name.endswith((".csv", ".json"))]
+        written = self._written_parts([run for of_kind in runs for run in of_kind])
+        parts = extracts.identify(written.unionByName(self._delivered_files(delivered)))
+        parts = parts.where(F.col("kind").isin([kind.name for kind in kinds]))
         if stamp is not None:
             parts = parts.where(F.col("staged_at") == parse_extract_stamp(F.lit(checked_stamp(stamp))))
-        in_force = first_by(parts.drop("content"), EXTRACT, F.desc("staged_at"), F.desc("run"))
-        runs = [row.run for row in in_force.select("run").distinct().collect()]
-        wanted = parts.where(F.col("run").isin(runs)).join(in_force, ["file_name", "run"], "left_semi")
+        if delivered or projects is not None or any(len(of_kind) > 1 for of_kind in runs):
+            parts = _in_force(parts, projects)
         # A part of a JSON extract holds one small report per line.
         documents = r"IF(run > 0 AND endswith(file_name, '.json'), split(content, '\r\n'), array(content))"
-        return wanted.withColumn("content", F.expr(f"explode({documents})")).drop("run")
-
-    def read_all(self, kinds: Sequence[Kind], projects: Projects = None) -> DataFrame:
-        """Every part of every extract of the given kinds, identified, with its ``run`` and ``content``."""
-        written = in_parallel(self.spark, *(partial(self._written_parts, kind) for kind in kinds))
-        parts = extracts.identify(union_all([self._delivered_files(), *written]))
-        return for_projects(parts.where(F.col("kind").isin([kind.name for kind in kinds])), projects)
-
-    def _written_parts(self, kind: Kind) -> DataFrame:
-        folder = f"{self.path}/{kind.name}"
-        runs = [f"{folder}/{name}" for name in files.children(self.spark, folder)]
-        complete = [run for run in runs if files.exists(self.spark, f"{run}/{_COMPLETE}")]
-        if not complete:
-            return empty(self.spark, _PARTS)
-        return (
-            self.spark.read.schema("content string, run int, file_name string")
-            .option("basePath", folder)
-            .text(complete, wholetext=True)
-            .select(*_PARTS)
-        )
+        return parts.withColumn("content", F.expr(f"explode({documents})")).drop("run", "part")
+
+    def _complete_runs(self, kind: Kind) -> list[str]:
+        folder = f"{self.path}/kind={kind.name}"
+        runs = (f"{folder}/{name}" for name in files.children(self.spark, folder))
+        return [run for run in runs if files.exists(self.spark, f"{run}/{_COMPLETE}")]
 
-    def _delivered_files(self) -> DataFrame:
+    def _written_parts(self, runs: list[str]) -> DataFrame:
+        if not runs:
+            return empty(self.spark, _PARTS)
+        reader = self.spark.read.schema("content string, kind string, run int, file_name string")
+        # Left alone, Spark starts one listing task per project.
+        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(self.spark.sparkContext.defaultParallelism)}
+        with session_defaults(self.spark, listing):
+            parts = reader.option("basePath", self.path).text(runs, wholetext=True)
+        return parts.selectExpr("file_name", "run", "_metadata.file_name AS part", "content")
+
+    def _delivered_files(self, names: list[str]) -> DataFrame:
         """Single-file extracts, as run 0. Spark passes over empty files, so the names are added apart."""
-        names = [name for name in files.children(self.spark, self.path) if name.endswith((".csv", ".json"))]
         if not names:
             return empty(self.spark, _PARTS)
         contents = (
             self.spark.read.format("binaryFile")
             .load(f"{self.path}/*.{{csv,json}}")
-            .selectExpr("substring_index(path, '/', -1) AS file_name", "0 AS run", "string(content) AS content")
+            .selectExpr("substring_index(path, '/', -1)", "0", "''", "string(content)")
         )
-        return contents.unionByName(self.spark.createDataFrame([(name, 0, "") for name in names], ddl(_PARTS)))
+        return self.spark.createDataFrame([(name, 0, "", "") for name in names], ddl(_PARTS)).union(contents)
+
+
+def _in_force(parts: DataFrame, projects: Projects) -> DataFrame:
+    """Keep the parts of the newest extracts. Contents are matched part by part, so no project is a hot key."""
+    names = for_projects(parts.drop("content"), projects)
+    recency = F.rank().over(Window.partitionBy(*EXTRACT).orderBy(F.desc("staged_at"), F.desc("run")))
+    chosen = materialize(names.withColumn("recency", recency).where("recency = 1"))
+    runs = [row.run for row in chosen.select("run").distinct().collect()]
+    return parts.where(F.col("run").isin(runs)).join(chosen, ["file_name", "run", "part"], "left_semi")

@@ -1,11 +1,11 @@
 """Running a stream into the warehouse."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from codestrata.runtime import session_defaults
 from codestrata.sources.warehouse import Warehouse
 
 # No row is ever too late, so state is never evicted and belongs on disk rather than on the heap.
@@ -43,7 +43,7 @@ def run_stream(
     than add, and then no row is lost or doubled.
     """
     trigger = {"processingTime": pace.poll_interval} if pace.poll_interval else {"availableNow": True}
-    with _session_defaults(updates.sparkSession, _STATE_DEFAULTS):
+    with session_defaults(updates.sparkSession, _STATE_DEFAULTS):
         query = (
             updates.writeStream.outputMode(output_mode)
             .foreachBatch(lambda batch, _: store(batch))
@@ -55,16 +55,3 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
-
-
-@contextmanager
-def _session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Fill in the settings that the session leaves open. A stream keeps a copy of those it started with."""
-    missing = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in missing:
-            spark.conf.unset(key)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from codestrata.functions.times import week_start
 from codestrata.operators import features, links
+from codestrata.operators.changes import java_changes
 from codestrata.schemas import CHANGE, COMMIT, ISSUE, LINK, PROJECT
 from codestrata.sources import records
 
@@ -38,10 +39,10 @@ def new_links(commits: DataFrame, issues: DataFrame) -> DataFrame:
 
 def issue_commit_metrics(modified_files: DataFrame, released: DataFrame) -> DataFrame:
     """Running commit metrics per issue, from a stream of modified files and the released links at rest."""
-    counted = features.java_changes(records.as_changes(modified_files)).selectExpr(
+    counted = java_changes(records.as_changes(modified_files)).selectExpr(
         *CHANGE, "lines_added", "lines_removed", "1L AS n_changes"
     )
-    return features.churn_per_issue(counted.dropDuplicates(CHANGE).join(released, COMMIT))
+    return features.issue_commit_metrics(released, counted.dropDuplicates(CHANGE))
 
 
 def issue_states(sightings: DataFrame) -> DataFrame:
