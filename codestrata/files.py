@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path with its scheme, as Spark reports the files below it."""
+    system, target = _locate(spark, path)
+    return system.makeQualified(target).toString()
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """The names directly inside a folder; none if the folder is missing."""
     system, folder = _locate(spark, path)

@@ -12,10 +12,14 @@ def _named_java(files: DataFrame) -> DataFrame:
     return files.where(paths.is_named_java("path")).withColumn("normal_path", paths.forward_slashes("path"))
 
 
+def java_files(files: DataFrame) -> DataFrame:
+    """The ``path`` and ``package`` of every file whose name ends in ``java``."""
+    return _named_java(files).select(*VERSION, "path", paths.folder("normal_path").alias("package"))
+
+
 def java_packages(files: DataFrame) -> DataFrame:
     """The folders that directly hold Java files, with their number."""
-    located = _named_java(files).withColumn("package", paths.folder("normal_path"))
-    return located.groupBy(*VERSION, "package").agg(F.expr("count(*) AS n_java_files"))
+    return java_files(files).groupBy(*VERSION, "package").agg(F.expr("count(*) AS n_java_files"))
 
 
 def source_roots(files: DataFrame) -> DataFrame:

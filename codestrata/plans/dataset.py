@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from codestrata.frames import Projects
 from codestrata.ml import filters
 from codestrata.operators import columns, effort, features, issues, statistics
 from codestrata.operators.discretize import discretize
@@ -17,13 +18,13 @@ from codestrata.vocabulary import ARCHITECTURAL_REFACTORINGS, FEATURES, SELECTED
 _TARGET = [*ISSUE, "time_spent", "class_value"]
 
 
-def issue_dataset(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def issue_dataset(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, projects: Projects = None) -> DataFrame:
     """Build the effort dataset and store it as a wide table.
 
     It holds the issues that have logged work and at least one refactoring. Those from the 95th percentile of
     time spent upwards are dropped, and the rest are cut into three classes of about equal frequency.
     """
-    wide = columns.widen(effort_dataset(open_tables(spark, source_dir)))
+    wide = columns.widen(effort_dataset(open_tables(spark, source_dir, projects)))
     return columns.pack(Warehouse(spark, warehouse_dir).publish("issue_dataset", wide))
 
 
@@ -52,7 +53,7 @@ def scale_features(
 ) -> DataFrame:
     """Apply a named preprocessing filter to the effort dataset, by default scaling every feature to 0..1."""
     apply_filter = filters.named_filter(filter_name, options)
-    dataset = columns.widen(stored_effort_dataset(spark, source_dir)).drop("time_spent")
+    dataset = columns.widen(materialize(effort_dataset(open_tables(spark, source_dir)))).drop("time_spent")
     filtered = Warehouse(spark, warehouse_dir).publish("filtered_issue_dataset", apply_filter(dataset))
     return columns.pack(filtered).withColumnsRenamed(
         {"refactoring_counts": "scaled_refactorings", "smell_counts": "scaled_smells"}
@@ -67,7 +68,8 @@ def rank_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def feature_effort_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
     """How strongly each feature goes with time spent, by value and by rank."""
-    return statistics.correlations(columns.widen(stored_effort_dataset(spark, source_dir)), FEATURES, "time_spent")
+    dataset = materialize(effort_dataset(open_tables(spark, source_dir)))
+    return statistics.correlations(columns.widen(dataset), FEATURES, "time_spent")
 
 
 def dataset_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -100,11 +102,6 @@ def refactored_issues(tables: Tables) -> DataFrame:
     return _with_all_features(tables, tables.links_with_time, lambda: _refactored(tables, tables.links_with_time))
 
 
-def stored_effort_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
-    """:func:`effort_dataset` computed once, for jobs that pass over it several times."""
-    return materialize(effort_dataset(open_tables(spark, source_dir)))
-
-
 def classified(logged: DataFrame) -> DataFrame:
     """Drop the outliers of ``time_spent``, all projects pooled, and add ``class_value`` after it."""
     classes = discretize(remove_outliers(logged, "time_spent", "p95"), "time_spent", 3, "frequency")

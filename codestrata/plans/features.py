@@ -6,56 +6,62 @@ one named column per refactoring type or smell.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from codestrata.frames import Projects
 from codestrata.operators import columns, effort, features
 from codestrata.plans.tables import Tables, open_tables
 from codestrata.sources.warehouse import Warehouse
 
 
-def issue_commit_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+def issue_commit_metrics(spark: SparkSession, source_dir: str, projects: Projects = None) -> DataFrame:
     """Per issue, timed or not, how much Java code its released commits changed."""
-    tables = open_tables(spark, source_dir)
+    tables = open_tables(spark, source_dir, projects)
     released = features.released_links(tables.git_commit_jira, tables.git_commit_release)
     return features.issue_commit_metrics(released, features.java_churn(tables.change_rows))
 
 
-def issue_packages(spark: SparkSession, source_dir: str) -> DataFrame:
+def issue_packages(spark: SparkSession, source_dir: str, projects: Projects = None) -> DataFrame:
     """The package and version of every existing Java file that a timed issue's commits changed."""
-    return _issue_packages(open_tables(spark, source_dir))
+    return _issue_packages(open_tables(spark, source_dir, projects))
 
 
-def issue_package_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+def issue_package_metrics(spark: SparkSession, source_dir: str, projects: Projects = None) -> DataFrame:
     """Per timed issue, the summed size and complexity of the packages it touched."""
-    tables = open_tables(spark, source_dir)
+    tables = open_tables(spark, source_dir, projects)
     return features.sum_over_packages(_issue_packages(tables), tables.static_metrics)
 
 
-def issue_smells(spark: SparkSession, source_dir: str, wide: bool = False) -> DataFrame:
+def issue_smells(spark: SparkSession, source_dir: str, wide: bool = False, projects: Projects = None) -> DataFrame:
     """Per timed issue, the summed smell counts of the packages it touched."""
-    tables = open_tables(spark, source_dir)
+    tables = open_tables(spark, source_dir, projects)
     smells = features.package_smells(tables.designite_smells)
     return _shaped(features.sum_over_packages(_issue_packages(tables), smells), wide)
 
 
-def issue_refactorings(spark: SparkSession, source_dir: str, wide: bool = False) -> DataFrame:
+def issue_refactorings(spark: SparkSession, source_dir: str, wide: bool = False, projects: Projects = None) -> DataFrame:
     """Per timed issue, the refactorings of its commits counted by type."""
-    tables = open_tables(spark, source_dir)
+    tables = open_tables(spark, source_dir, projects)
     return _shaped(features.issue_refactorings(_timed_links(tables), tables.refactoring_miner), wide)
 
 
-def package_refactorings(spark: SparkSession, source_dir: str, wide: bool = False) -> DataFrame:
+def package_metrics(spark: SparkSession, source_dir: str, projects: Projects = None) -> DataFrame:
+    """The seven size and complexity metrics of each package version, without storing anything."""
+    return open_tables(spark, source_dir, projects).static_metrics
+
+
+def package_refactorings(spark: SparkSession, source_dir: str, wide: bool = False, projects: Projects = None) -> DataFrame:
     """Per package version, the refactorings made for timed issues counted by type."""
-    tables = open_tables(spark, source_dir)
+    tables = open_tables(spark, source_dir, projects)
     return _shaped(features.package_refactorings(_released_timed_links(tables), tables.refactoring_miner), wide)
 
 
-def package_smells(spark: SparkSession, source_dir: str, wide: bool = False) -> DataFrame:
+def package_smells(spark: SparkSession, source_dir: str, wide: bool = False, projects: Projects = None) -> DataFrame:
     """Per package version, its findings counted by smell."""
-    return _shaped(features.package_smells(open_tables(spark, source_dir).designite_smells), wide)
+    return _shaped(features.package_smells(open_tables(spark, source_dir, projects).designite_smells), wide)
 
 
-def package_version_dataset(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def package_version_dataset(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, projects: Projects = None) -> DataFrame:
     """Size, complexity, refactoring and smell features per package version, stored as one wide table."""
-    tables = open_tables(spark, source_dir)
+    tables = open_tables(spark, source_dir, projects)
     dataset = features.package_features(
         tables.static_metrics,
         features.package_refactorings(_released_timed_links(tables), tables.refactoring_miner),
@@ -64,9 +70,9 @@ def package_version_dataset(spark: SparkSession, source_dir: str, warehouse_dir:
     return columns.pack(Warehouse(spark, warehouse_dir).publish("package_version_dataset", columns.widen(dataset)))
 
 
-def package_effort(spark: SparkSession, source_dir: str) -> DataFrame:
+def package_effort(spark: SparkSession, source_dir: str, projects: Projects = None) -> DataFrame:
     """Logged time spread over the packages it was spent on, beside their size and number of smells."""
-    tables = open_tables(spark, source_dir)
+    tables = open_tables(spark, source_dir, projects)
     return effort.by_package(_issue_packages(tables), tables.designite_smells, tables.static_metrics)
 
 

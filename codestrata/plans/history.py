@@ -2,15 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from codestrata.frames import Projects
 from codestrata.operators import activity, cooccurrence, lineage, links, versions
 from codestrata.plans.tables import open_tables
 
 DEBT_WORK = r"\b(refactor\w*|clean[ -]?up|tech(nical)? debt)\b"
 
 
-def version_history(spark: SparkSession, source_dir: str) -> DataFrame:
+def version_history(spark: SparkSession, source_dir: str, projects: Projects = None) -> DataFrame:
     """Each project's versions that have commits, ranked oldest first and newest first."""
-    tables = open_tables(spark, source_dir)
+    tables = open_tables(spark, source_dir, projects)
     return versions.version_history(tables.project_versions, tables.git_commit_release)
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from codestrata.frames import Projects
 from codestrata.operators import discretize, effort, issues, lineage, outliers
 from codestrata.plans.tables import open_tables
 from codestrata.runtime import materialize
@@ -10,9 +11,9 @@ from codestrata.schemas import PROJECT
 _BOTH_CUTS = {"class_3": 3, "class_5": 5}
 
 
-def issue_times(spark: SparkSession, source_dir: str) -> DataFrame:
+def issue_times(spark: SparkSession, source_dir: str, projects: Projects = None) -> DataFrame:
     """The issues with logged work and their time spent, numbered per project by key."""
-    return issues.with_key_position(_logged_times(spark, source_dir))
+    return issues.with_key_position(_logged_times(spark, source_dir, projects))
 
 
 def latest_issue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -62,5 +63,5 @@ def tangled_issue_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return lineage.tangled_issue_groups(open_tables(spark, source_dir).links_with_time)
 
 
-def _logged_times(spark: SparkSession, source_dir: str) -> DataFrame:
-    return issues.logged_times(open_tables(spark, source_dir).issue_rows)
+def _logged_times(spark: SparkSession, source_dir: str, projects: Projects = None) -> DataFrame:
+    return issues.logged_times(open_tables(spark, source_dir, projects).issue_rows)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from codestrata.frames import Projects, string_array, union_all
 from codestrata.operators import links, merge
-from codestrata.plans.tables import DerivedTables
+from codestrata.plans.tables import DerivedTables, StoredTables
 from codestrata.runtime import in_parallel, materialize
 from codestrata.schemas import ISSUE, PROJECT, WAREHOUSE
 from codestrata.sources import issue_pages, records, refactoring_reports, smell_reports
@@ -97,25 +97,26 @@ def load_issue_pages(
 
 
 def autopopulate_warehouse(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, project: str | None = None
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, project: str | None = None, interval_days: int | None = None
 ) -> DataFrame:
     """Build all ten tables for every declared project, or for one, and count each project's stored rows.
 
     Issues include their latest states from the saved pages, and links are made last, from the stored commits
-    and issues.
+    and issues. With ``interval_days``, versions are cut at that interval instead of taken from tags.
     """
     chosen = declared_projects(Exports(spark, source_dir), None if project is None else [project])
     warehouse = Warehouse(spark, warehouse_dir)
     if not warehouse.exists():
         warehouse.create()
-    tables = DerivedTables(spark, source_dir, chosen if project is None else [project.lower()])
+    tables = DerivedTables(spark, source_dir, chosen if project is None else [project.lower()], interval_days)
 
     def load(name: str) -> None:
         warehouse.history(name).replace_projects(rows_to_load(tables, name, warehouse, chosen), chosen)
 
     def load_and_link() -> None:
         in_parallel(spark, partial(load, "git_commits"), partial(load, "jira_issues"))
-        linked = links.issue_links(warehouse["git_commits"], warehouse["jira_issues"])
+        stored = StoredTables(warehouse, tables.exports.projects)
+        linked = links.issue_links(stored.git_commits, stored.jira_issues)
         warehouse.history("git_commit_jira").replace_projects(linked, chosen)
 
     others = [name for name in WAREHOUSE if name not in ("git_commits", "jira_issues", "git_commit_jira")]

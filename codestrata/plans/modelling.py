@@ -15,7 +15,7 @@ from codestrata.ml import models, validation
 from codestrata.ml.models import CLASSIFIERS, REGRESSORS, Learner
 from codestrata.ml.store import load_model, save_model
 from codestrata.operators.issues import logged_times
-from codestrata.plans.dataset import classified, effort_dataset, refactored_issues, stored_effort_dataset
+from codestrata.plans.dataset import classified, effort_dataset, refactored_issues
 from codestrata.plans.tables import open_tables
 from codestrata.runtime import in_parallel, materialize
 from codestrata.schemas import ISSUE, PROJECT
@@ -43,7 +43,7 @@ def train_effort_classifier(
     """
     learner = Learner(CLASSIFIERS, classifier, options)
     warehouse = Warehouse(spark, warehouse_dir)
-    dataset = stored_effort_dataset(spark, source_dir)
+    dataset = materialize(effort_dataset(open_tables(spark, source_dir)))
 
     def evaluate() -> DataFrame:
         occurring = sorted(row.class_value for row in dataset.select("class_value").distinct().collect())

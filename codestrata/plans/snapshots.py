@@ -36,6 +36,12 @@ def package_cycles(spark: SparkSession, source_dir: str) -> DataFrame:
     return lineage.package_cycles(Exports(spark, source_dir).documents("source_files"))
 
 
+def version_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The Java files of every waiting version with their packages: the work that lies ahead of an analysis."""
+    tables = DerivedTables(spark, source_dir)
+    return snapshots.java_files(tables.exports["source_files"]).join(waiting_versions(tables), VERSION, "left_semi")
+
+
 def walk_versions(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, versions_per_step: int = UNITS_PER_STEP
 ) -> DataFrame:

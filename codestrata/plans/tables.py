@@ -4,7 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from codestrata.frames import Projects
+from codestrata.frames import Projects, for_projects
 from codestrata.operators import links, snapshots, versions
 from codestrata.schemas import ISSUE, WAREHOUSE
 from codestrata.sources import records, refactoring_reports, smell_reports, tag_logs
@@ -17,12 +17,15 @@ _TABLE_OF_ROWS = {"commit_rows": "git_commits", "change_rows": "git_commits_chan
 class DerivedTables:
     """Each table as a lazy plan over the exports, under the table's name.
 
+    Versions come from the tags, or with ``interval_days`` from cutting history at that interval.
+
     ``commit_rows``, ``change_rows`` and ``issue_rows`` may repeat a row. They are for operators that deal with
     repeats themselves, which then need not shuffle messages, diffs and descriptions first.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str, projects: Projects = None):
+    def __init__(self, spark: SparkSession, source_dir: str, projects: Projects = None, interval_days: int | None = None):
         self.exports = Exports(spark, source_dir, projects)
+        self.interval_days = interval_days
 
     @cached_property
     def commit_rows(self) -> DataFrame:
@@ -42,7 +45,10 @@ class DerivedTables:
 
     @cached_property
     def project_versions(self) -> DataFrame:
-        return tag_logs.tag_versions(self.exports["tag_logs"])
+        if self.interval_days is None:
+            return tag_logs.tag_versions(self.exports["tag_logs"])
+        cut = versions.interval_versions(self.commit_rows, self.interval_days)
+        return cut.selectExpr("*", "version AS version_path")
 
     @cached_property
     def git_commits(self) -> DataFrame:
@@ -93,14 +99,15 @@ class DerivedTables:
 class StoredTables:
     """The same names as :class:`DerivedTables`, read from a warehouse."""
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, projects: Projects = None):
         self._warehouse = warehouse
+        self._projects = projects
 
     def __getattr__(self, name: str) -> DataFrame:
         table = _TABLE_OF_ROWS.get(name, name)
         if table not in WAREHOUSE:
             raise AttributeError(name)
-        return self._warehouse[table]
+        return for_projects(self._warehouse[table], self._projects)
 
     @property
     def links_with_time(self) -> DataFrame:
@@ -111,7 +118,7 @@ class StoredTables:
 Tables = DerivedTables | StoredTables
 
 
-def open_tables(spark: SparkSession, source_dir: str) -> Tables:
-    """The tables of ``source_dir``, which is a warehouse or a folder of exports."""
+def open_tables(spark: SparkSession, source_dir: str, projects: Projects = None) -> Tables:
+    """The tables of ``source_dir``, which is a warehouse or a folder of exports, for all or some projects."""
     warehouse = Warehouse(spark, source_dir)
-    return StoredTables(warehouse) if warehouse.exists() else DerivedTables(spark, source_dir)
+    return StoredTables(warehouse, projects) if warehouse.exists() else DerivedTables(spark, source_dir, projects)

@@ -9,7 +9,6 @@ from codestrata.schemas import WAREHOUSE, Schema
 from codestrata.sources.table import Table
 
 LOADED_FOR = "loaded_for"
-_MARKER = "_warehouse"
 
 
 class HistoryTable(Table):
@@ -17,7 +16,8 @@ class HistoryTable(Table):
 
     Each row remembers, in a hidden ``loaded_for`` column, the project whose load wrote it. That is its own
     project, unless it came from an extract whose records name another one or none. Reloading a project thus
-    replaces exactly what its last load wrote.
+    replaces exactly what its last load wrote. Files are sorted by project, so that reading one project skips
+    the row groups and pages of the others.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: Schema):
@@ -33,7 +33,7 @@ class HistoryTable(Table):
     def _write_rows(self, rows: DataFrame) -> int:
         if LOADED_FOR not in rows.columns:
             rows = rows.withColumn(LOADED_FOR, F.col("project_name"))
-        return super()._write_rows(rows)
+        return super()._write_rows(rows.sortWithinPartitions("project_name"))
 
 
 class Warehouse:
@@ -55,21 +55,19 @@ class Warehouse:
 
     def exists(self) -> bool:
         """Whether the warehouse has been created, explicitly or by loading one of its ten tables."""
-        return not {_MARKER, *WAREHOUSE}.isdisjoint(files.children(self.spark, self.path))
+        return not WAREHOUSE.keys().isdisjoint(files.children(self.spark, self.path))
 
-    def create(self) -> list[str]:
-        """Create the ten tables, empty, and list them. An existing warehouse is refused."""
+    def create(self) -> None:
+        """Create the ten tables, empty. An existing warehouse is refused."""
         if self.exists():
             raise FileExistsError(f"a warehouse already exists at {self.path}")
-        files.create_marker(self.spark, f"{self.path}/{_MARKER}")
         for name in WAREHOUSE:
-            files.create_folder(self.spark, f"{self.path}/{name}/_committed")
-        return self.table_names()
+            files.create_folder(self.spark, f"{self.path}/{name}")
 
     def table_names(self) -> list[str]:
-        """The tables present, results and rejects included."""
-        names = files.children(self.spark, self.path)
-        return sorted(name for name in names if files.exists(self.spark, f"{self.path}/{name}/_committed"))
+        """The tables that can be read, results and rejects included."""
+        written = {name for name in files.children(self.spark, self.path) if self.table(name).is_written()}
+        return sorted(written.union(WAREHOUSE if self.exists() else ()))
 
     def history(self, name: str) -> HistoryTable:
         """One of the ten tables."""
@@ -89,9 +87,7 @@ class Warehouse:
         table.overwrite(rows)
         return table.read()
 
-    def register_views(self) -> list[str]:
+    def register_views(self) -> None:
         """Make every table, as it is now, available to ``spark.sql`` under its name."""
-        names = [name for name in self.table_names() if name in WAREHOUSE or self.table(name).is_written()]
-        for name in names:
+        for name in self.table_names():
             self[name].createOrReplaceTempView(name)
-        return names

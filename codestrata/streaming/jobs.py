@@ -6,7 +6,6 @@ Run one again on the same ``warehouse_dir`` and it takes only the files that hav
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from codestrata.operators import features
 from codestrata.plans.refreshing import QUARANTINE
