@@ -12,6 +12,7 @@ from codestrata.detectors.rules import Rule, apply_rules
 from codestrata.frames import compute_once, union_all
 from codestrata.functions import java, paths
 from codestrata.functions.java import ANNOTATION, TYPE_ARGUMENTS, WORD, WORD_END
+from codestrata.operators.changes import each_once
 from codestrata.runtime import materialize
 from codestrata.schemas import COMMIT
 
@@ -91,7 +92,10 @@ EXTRACTION_RULES = tuple(
 
 
 def detect_refactorings(changes: DataFrame) -> DataFrame:
-    """The refactorings in the changes of Java files, as type, detail and path for each commit."""
+    """The refactorings in the changes of Java files, as type, detail and path for each commit.
+
+    Repeated changes count once.
+    """
     declared = materialize(_declarations(changes))
     by_name = materialize(_sides(declared, [*_HUNK, "kind", "name"]))
     edited = by_name.where("n_before = 1 AND n_after = 1").withColumn(
@@ -144,9 +148,7 @@ def _file_refactorings(changes: DataFrame) -> DataFrame:
 
 def _declarations(changes: DataFrame) -> DataFrame:
     """One row per declaration on the removed or ``added`` lines of each hunk, taken apart."""
-    files = changes.selectExpr(*COMMIT, "coalesce(old_path, new_path) AS path", "diff").where(
-        paths.has_java_extension("path")
-    )
+    files = each_once(changes, "coalesce(old_path, new_path) AS path", "diff").where(paths.has_java_extension("path"))
     for name, sign in (("removed_hunks", "-"), ("added_hunks", "+")):
         other_lines = rf"(?md)^(?:\{sign}(?!\{sign}\{sign})|[^\n]*+\n?)"
         hunks = F.split("diff", "(?md)^(?=@@)")

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from codestrata.detectors import outline
 from codestrata.detectors.rules import Rule, apply_rules
-from codestrata.frames import string_array, union_all
+from codestrata.frames import string_array, union_all, with_totals
 from codestrata.functions import paths
 from codestrata.operators import graphs, snapshots
-from codestrata.runtime import in_parallel, materialize, materialize_all
+from codestrata.runtime import in_parallel, materialize, materialize_all, task_count
 from codestrata.schemas import VERSION
 from codestrata.sources.smell_reports import LEVELS
 
@@ -90,6 +90,8 @@ def detect_smells(files: DataFrame) -> DataFrame:
     rooted = snapshots.assign_source_roots(files.drop("content")).where("source_root IS NOT NULL")
     sources = materialize(snapshots.java_code(files).withColumn("code_id", F.sha2("code", 256)))
     codes = sources.select("code_id", "code").dropDuplicates(["code_id"])
+    # Outlining costs far more than the size of the code suggests, so its tasks must not be merged by size.
+    codes = codes.repartition(task_count(files.sparkSession), "code_id")
     placed = sources.drop("code").join(rooted, [*VERSION, "path"])
     placed, members, declared = materialize_all(placed, outline.members(codes), outline.declared_types(codes))
 
@@ -165,8 +167,7 @@ def _summed(figures: list[DataFrame]) -> DataFrame:
 
 def _cycle_sizes(edges: DataFrame) -> DataFrame:
     components = materialize(graphs.strong_components(edges, ROOT))
-    sizes = components.groupBy(*ROOT, "component").count()
-    return _figure(components.join(sizes, [*ROOT, "component"]), "node", "cycle_size", "count")
+    return with_totals(components, [*ROOT, "component"], "count(*) AS cycle_size").drop("component")
 
 
 def _followed_by(first: DataFrame, second: DataFrame) -> DataFrame:

@@ -51,11 +51,29 @@ def first_by(rows: DataFrame, key: Sequence[str], *order: Column | str) -> DataF
     return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
+def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, very many of which may share one key, to a ``table`` with few rows per key.
+
+    Adaptive execution broadcasts the table if it turns out small, and otherwise splits a hot key over many
+    tasks. But it splits only a join fed directly by two shuffles, and a table that was just aggregated by the
+    key gets no new one. Comparing null-safely makes Spark shuffle it afresh.
+    """
+    renamed = {name: f"_key_{name}" for name in key}
+    same_key = F.expr(" AND ".join(f"{name} <=> {other}" for name, other in renamed.items()))
+    return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
+
+def with_totals(rows: DataFrame, group: Sequence[str], *totals: str) -> DataFrame:
+    """Give each row SQL aggregates over its group, or over all rows. Unlike a window, this suits any size."""
+    if not group:
+        return rows.withColumns({total.columns[0]: total.scalar() for total in map(rows.selectExpr, totals)})
+    return look_up(rows, rows.groupBy(*group).agg(*map(F.expr, totals)), group)
+
+
 def in_parts(rows: DataFrame, group: Sequence[str], rows_per_part: int) -> DataFrame:
     """Add a ``part`` that splits each group into parts of about ``rows_per_part``, small enough to collect."""
-    sizes = rows.groupBy(*group).agg(F.expr(f"ceil(count(*) / {rows_per_part:d}) AS _n_parts"))
-    part = F.pmod(F.xxhash64(*rows.columns), "_n_parts").cast("int")
-    return rows.join(sizes, list(group)).withColumn("part", part).drop("_n_parts")
+    sized = with_totals(rows, group, f"ceil(count(*) / {rows_per_part:d}) AS _n_parts")
+    return sized.withColumn("part", F.pmod(F.xxhash64(*rows.columns), "_n_parts").cast("int")).drop("_n_parts")
 
 
 def for_projects(rows: DataFrame, projects: Projects) -> DataFrame:
@@ -63,5 +81,5 @@ def for_projects(rows: DataFrame, projects: Projects) -> DataFrame:
     if projects is None:
         return rows
     if isinstance(projects, DataFrame):
-        return rows.join(projects.select(*PROJECT), PROJECT, "left_semi")
+        return look_up(rows, projects.select(*PROJECT), PROJECT, "left_semi")
     return rows.where(F.col("project_name").isin(list(projects)))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ISSUE_KEY = r"[A-Za-z0-9_]++-[0-9]++"
+_ISSUE_KEY = r"\w+-\d+"
 _WORD_CHARACTERS = r"\p{L}\p{N}_"
 _LIST_ENTRY = r"""(?:'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+"|None)"""
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from codestrata.frames import string_array, union_all
 from codestrata.ml import models
 from codestrata.ml.models import CLASSES, Learner
-from codestrata.operators.running import sum_before
+from codestrata.operators.running import overall_sum_before
 from codestrata.runtime import in_parallel
 from codestrata.schemas import ISSUE, PROJECT
 from codestrata.vocabulary import NEUTRAL_CLASS
@@ -31,7 +31,7 @@ def with_issue_folds(rows: DataFrame, n_folds: int = 10) -> DataFrame:
 def with_project_folds(rows: DataFrame, n_folds: int = 5) -> DataFrame:
     """Add a ``fold`` by dealing out whole projects in order of name."""
     projects = rows.select(*PROJECT).distinct().withColumn("one", F.lit(1))
-    numbered = sum_before(projects, "one", [], F.expr("left(project_name, 3)"), PROJECT)
+    numbered = overall_sum_before(projects, "one", PROJECT)
     return rows.join(numbered.selectExpr(*PROJECT, f"int(sum_before % {_checked(n_folds):d}) AS fold"), PROJECT)
 
 

@@ -50,9 +50,9 @@ def file_hotspots(commits: DataFrame, changes: DataFrame, top: int = 10) -> Data
     """Each project's ``top`` Java files by number of commits times their latest complexity."""
     per_file = (
         java_changes(changes)
-        .join(commits.select(*COMMIT, "commit_seq").distinct(), COMMIT)
-        .groupBy(*COMMIT, "commit_seq", "new_path")
+        .groupBy(*COMMIT, "new_path")
         .agg(F.expr("max_by(complexity, coalesce(file_no, 0)) AS complexity"))
+        .join(commits.select(*COMMIT, "commit_seq").distinct(), COMMIT)
         .groupBy(*PROJECT, F.expr("new_path AS path"))
         .agg(
             F.expr("count(*) AS n_commits"),

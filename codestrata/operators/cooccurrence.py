@@ -4,11 +4,11 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from codestrata.frames import empty
+from codestrata.frames import empty, with_totals
 from codestrata.functions.paths import folder
 from codestrata.functions.text import label_name
 from codestrata.operators.changes import java_edits
-from codestrata.runtime import materialize
+from codestrata.runtime import materialize, task_count
 from codestrata.schemas import COMMIT, PROJECT, declare
 
 _FILE = [*PROJECT, "path"]
@@ -26,8 +26,7 @@ def change_coupling(changes: DataFrame, min_together: int = 3) -> DataFrame:
     if min_together < 2:
         raise ValueError("files that changed together only once are not coupled; min_together must be at least 2")
     edits = java_edits(changes).selectExpr(*COMMIT, "new_path AS path").distinct()
-    sizes = edits.groupBy(*COMMIT).agg(F.expr("count(*) AS commit_size"))
-    touches = materialize(edits.join(sizes, COMMIT))
+    touches = materialize(with_totals(edits, COMMIT, "count(*) AS commit_size"))
     files = materialize(_files_with_largest_commits(touches, min_together - 1))
 
     def side(name: str) -> DataFrame:
@@ -86,7 +85,7 @@ def _candidate_pairs(touches: DataFrame, files: DataFrame) -> DataFrame:
 
     What remains of a large commit is cut into tiles, so that its pairs are produced by many tasks.
     """
-    tasks = int(touches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = task_count(touches.sparkSession)
     tiled = materialize(
         touches.join(files, _FILE)
         .where("struct(commit_size, commit_hash) < array_min(held_back)")

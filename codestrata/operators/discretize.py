@@ -11,9 +11,9 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from codestrata.frames import quoted
+from codestrata.frames import quoted, with_totals
 from codestrata.operators.kmeans import cluster_values
-from codestrata.operators.quantiles import quantiles, with_group_figure
+from codestrata.operators.quantiles import with_quantiles
 from codestrata.vocabulary import CLASS_LABELS, NEUTRAL_CLASS
 
 
@@ -44,7 +44,7 @@ def by_frequency(rows: DataFrame, column: str, cuts: Mapping[str, int], by: Sequ
         edges = [f"quantiles[{fractions.index(Fraction(i, k))}]" for i in range(k + 1)]
         uniform = " OR ".join(f"{left}.lower = {right}.upper" for left, right in pairwise(edges))
         classes[name] = _classify(column, labels[name], [f"{edge}.lower" for edge in edges[1:-1]], uniform)
-    return with_group_figure(rows, quantiles(rows, column, fractions, by), by).withColumns(classes).drop("quantiles")
+    return with_quantiles(rows, column, fractions, by).withColumns(classes).drop("quantiles")
 
 
 def by_width(rows: DataFrame, column: str, cuts: Mapping[str, int], by: Sequence[str] = ()) -> DataFrame:
@@ -54,8 +54,8 @@ def by_width(rows: DataFrame, column: str, cuts: Mapping[str, int], by: Sequence
         edges = [f"_span.low + {i} * (_span.high - _span.low) / {k}" for i in range(1, k)]
         classes[name] = _classify(column, _labels(k), edges, "_span.low = _span.high")
     value = f"nanvl(double({quoted(column)}), NULL)"
-    spans = rows.groupBy(*by).agg(F.expr(f"named_struct('low', min({value}), 'high', max({value})) AS _span"))
-    return with_group_figure(rows, spans, by).withColumns(classes).drop("_span")
+    span = f"named_struct('low', min({value}), 'high', max({value})) AS _span"
+    return with_totals(rows, by, span).withColumns(classes).drop("_span")
 
 
 def by_kmeans(rows: DataFrame, column: str, n_classes: int = 3) -> DataFrame:

@@ -5,9 +5,9 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from codestrata.frames import union_all
+from codestrata.frames import union_all, with_totals
 from codestrata.functions.text import label_name
-from codestrata.operators.quantiles import quantiles
+from codestrata.operators.quantiles import group_quantiles
 from codestrata.runtime import materialize
 from codestrata.schemas import COMMIT, ISSUE, PACKAGE_VERSION, PROJECT
 
@@ -28,7 +28,7 @@ def by_refactoring_type(logged_links: DataFrame, refactorings: DataFrame) -> Dat
     totals = per_issue.groupBy("refactoring_type").agg(
         F.expr("sum(n) AS n_refactorings"), F.expr("count(*) AS n_issues"), F.expr("avg(time_spent) AS mean_time")
     )
-    medians = quantiles(per_issue, "time_spent", [Fraction(1, 2)], ["refactoring_type"])
+    medians = group_quantiles(per_issue, "time_spent", [Fraction(1, 2)], ["refactoring_type"])
     return totals.join(medians, "refactoring_type").selectExpr(
         "* EXCEPT (quantiles)", "quantiles[0].value AS median_time"
     )
@@ -39,9 +39,8 @@ def by_package(packages: DataFrame, smells: DataFrame, static_metrics: DataFrame
     touched = materialize(
         packages.groupBy(*ISSUE, "package", "version", "time_spent").agg(F.expr("count(*) AS n_files"))
     )
-    files_per_issue = touched.groupBy(*ISSUE).agg(F.expr("sum(n_files) AS n_issue_files"))
     spent = (
-        touched.join(files_per_issue, ISSUE)
+        with_totals(touched, ISSUE, "sum(n_files) AS n_issue_files")
         .groupBy(*PACKAGE_VERSION)
         .agg(F.expr("count(*) AS n_issues"), F.expr("sum(time_spent / n_issue_files * n_files) AS time_spent"))
     )

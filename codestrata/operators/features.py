@@ -7,6 +7,7 @@ each, so whatever belongs to a commit is summed before it meets the links.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from codestrata.frames import look_up
 from codestrata.functions.paths import folder
 from codestrata.operators.changes import java_changes, java_edits, lines_per_commit
 from codestrata.operators.columns import COUNT_LISTS, count_list, feature_sum, fill_with_zeros, label_slot
@@ -47,22 +48,19 @@ def issue_packages(released: DataFrame, changes: DataFrame) -> DataFrame:
     If the issue's commits moved the file to several places, the smallest path decides.
     """
     return (
-        released.join(java_edits(changes), COMMIT)
+        look_up(java_edits(changes), released, COMMIT)
         .groupBy(*ISSUE, "old_path", "version", "time_spent")
         .agg(folder(F.min("new_path")).alias("package"))
     )
 
 
-def sum_over_packages(packages: DataFrame, *figures: DataFrame) -> DataFrame:
-    """Per issue, every feature of some package version tables, summed over its :func:`issue_packages`.
+def sum_over_packages(packages: DataFrame, figures: DataFrame) -> DataFrame:
+    """Per issue, every feature of a package version table, summed over its :func:`issue_packages`.
 
     A package thus counts once per touched file, and as zeros if it no longer exists at the version.
     """
-    touched = packages.select(*ISSUE, "package", "version")
-    for table in figures:
-        touched = touched.join(table, PACKAGE_VERSION, "left")
-    names = (name for table in figures for name in table.columns if name not in PACKAGE_VERSION)
-    return touched.groupBy(*ISSUE).agg(*map(feature_sum, names))
+    sums = (feature_sum(name) for name in figures.columns if name not in PACKAGE_VERSION)
+    return look_up(packages, figures, PACKAGE_VERSION, "left").groupBy(*ISSUE).agg(*sums)
 
 
 def package_smells(smells: DataFrame) -> DataFrame:
@@ -96,7 +94,8 @@ def issue_features(issues: DataFrame, *families: DataFrame) -> DataFrame:
     return fill_with_zeros(issues.select(*sorted(issues.columns, key=lambda name: name in COUNT_LISTS)))
 
 
-def package_features(static_metrics: DataFrame, refactorings: DataFrame, smells: DataFrame) -> DataFrame:
-    """Metrics, refactoring counts and smell counts of every package version that has any of them."""
-    joined = static_metrics.join(refactorings, PACKAGE_VERSION, "full").join(smells, PACKAGE_VERSION, "full")
-    return fill_with_zeros(joined)
+def package_features(first: DataFrame, *others: DataFrame) -> DataFrame:
+    """The features of several tables for every package version in any of them, with zeros for the rest."""
+    for other in others:
+        first = first.join(other, PACKAGE_VERSION, "full")
+    return fill_with_zeros(first)

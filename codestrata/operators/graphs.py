@@ -16,7 +16,6 @@ from codestrata.operators import small_graphs
 from codestrata.runtime import materialize, task_function
 
 TASK_LIMIT = 500_000
-_PAIRS = "array<array<string>>"
 
 
 def _split_by_size(edges: DataFrame, group: list[str], task_limit: int) -> tuple[DataFrame, DataFrame | None]:
@@ -30,7 +29,7 @@ def _split_by_size(edges: DataFrame, group: list[str], task_limit: int) -> tuple
 
 def _finish_in_tasks(edges: DataFrame, group: list[str], search: Callable) -> DataFrame:
     graphs = edges.groupBy(*group).agg(F.expr("collect_list(array(source, target)) AS edges"))
-    labelled = graphs.withColumn("pair", F.explode(task_function(search, _PAIRS)("edges")))
+    labelled = graphs.withColumn("pair", F.explode(task_function(search)("edges")))
     return labelled.selectExpr(*group, "pair[0] AS node", "pair[1] AS component")
 
 
@@ -148,7 +147,7 @@ def lowest_reaching(
         F.expr("sort_array(collect_list(struct(label, target)) FILTER (WHERE label IS NOT NULL)) AS seeds"),
     )
     in_order = F.expr("transform(seeds, seed -> array(seed.target, string(seed.label)))")
-    pairs = task_function(small_graphs.first_to_reach, _PAIRS)("edges", in_order)
+    pairs = task_function(small_graphs.first_to_reach)("edges", in_order)
     finished = graphs.withColumn("pair", F.explode(pairs)).selectExpr(
         *group, "pair[0] AS node", "int(pair[1]) AS label"
     )

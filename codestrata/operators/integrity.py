@@ -6,8 +6,8 @@ A check returns its offenders: ``project_name``, the ``offending_key`` as a list
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from codestrata.frames import look_up, with_totals
 from codestrata.schemas import COMMIT, PROJECT
 
 
@@ -23,12 +23,11 @@ def repeated(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def unmatched(rows: DataFrame, key: Sequence[str], targets: DataFrame, on: Sequence[str] = ()) -> DataFrame:
     """The distinct keys that have no row in ``targets``, matching ``on`` some of the key or else on all of it."""
-    on = list(on or key)
-    return _offenders(rows.select(*key).distinct().join(targets.select(*on), on, "left_anti"), key)
+    on = on or key
+    return _offenders(look_up(rows.select(*key).distinct(), targets.select(*on), on, "left_anti"), key)
 
 
 def shared_commits(commits: DataFrame) -> DataFrame:
     """The commits whose hash also occurs in another project, as happens with forks."""
-    distinct = commits.select(*COMMIT).distinct()
-    shared = distinct.groupBy("commit_hash").agg(F.expr("count(*) AS n_projects")).where("n_projects > 1")
-    return _offenders(distinct.join(shared, "commit_hash"), COMMIT)
+    counted = with_totals(commits.select(*COMMIT).distinct(), ["commit_hash"], "count(*) AS n_projects")
+    return _offenders(counted.where("n_projects > 1"), COMMIT)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from codestrata.frames import look_up, with_totals
 from codestrata.functions import java
 from codestrata.operators import graphs
 from codestrata.operators.changes import each_once
@@ -17,12 +18,6 @@ def _with_component(nodes: DataFrame, node: str, components: DataFrame, group: l
     return materialize(joined.withColumn("component", F.coalesce("component", node)))
 
 
-def _with_component_totals(members: DataFrame, group: list[str], *totals: str) -> DataFrame:
-    """Join each member to SQL aggregates over its component, which may be too large for a window."""
-    key = [*group, "component"]
-    return members.join(members.groupBy(*key).agg(*map(F.expr, totals)), key)
-
-
 def release_by_ancestry(commits: DataFrame, versions: DataFrame, task_limit: int = graphs.TASK_LIMIT) -> DataFrame:
     """Each commit with the earliest version that has it as an ancestor, or nulls. Repeats count once."""
     edges = (
@@ -59,7 +54,7 @@ def file_lineage(changes: DataFrame, task_limit: int = graphs.TASK_LIMIT) -> Dat
     lineages = graphs.connected_components(moves.where("target IS NOT NULL").drop("n"), PROJECT, task_limit)
     members = _with_component(paths, "path", lineages, PROJECT)
     totals = ("min(path) AS lineage_path", "count(*) AS n_paths", "sum(n) AS n_changes")
-    return _with_component_totals(members, PROJECT, *totals).drop("component", "n")
+    return with_totals(members, [*PROJECT, "component"], *totals).drop("component", "n")
 
 
 def tangled_issue_groups(links: DataFrame, task_limit: int = graphs.TASK_LIMIT) -> DataFrame:
@@ -68,14 +63,13 @@ def tangled_issue_groups(links: DataFrame, task_limit: int = graphs.TASK_LIMIT)
     A commit ties its issues to the smallest of them, which connects them without listing their pairs, and it
     is counted at that issue.
     """
-    anchors = links.groupBy(*COMMIT).agg(F.expr("min(issue_key) AS anchor"))
-    anchored = materialize(links.join(anchors, COMMIT))
+    anchored = materialize(with_totals(links, COMMIT, "min(issue_key) AS anchor"))
     ties = anchored.where("issue_key <> anchor").selectExpr(*PROJECT, "anchor AS source", "issue_key AS target")
     issues = anchored.groupBy(*ISSUE, "time_spent").agg(F.expr("count_if(issue_key = anchor) AS n_anchored"))
     groups = graphs.connected_components(ties.distinct(), PROJECT, task_limit)
-    return _with_component_totals(
+    return with_totals(
         _with_component(issues, "issue_key", groups, PROJECT),
-        PROJECT,
+        [*PROJECT, "component"],
         "min(issue_key) AS group_key",
         "count(*) AS n_issues",
         "sum(n_anchored) AS n_commits",
@@ -89,7 +83,7 @@ def cycles(
     """Add to each node the ``group_name`` and ``group_size`` of the nodes that it reaches and that reach it."""
     members = _with_component(nodes, node, graphs.strong_components(edges, group, task_limit), group)
     totals = (f"min({node}) AS group_name", "count(*) AS group_size")
-    return _with_component_totals(members, group, *totals).drop("component")
+    return with_totals(members, [*group, "component"], *totals).drop("component")
 
 
 def package_cycles(files: DataFrame, task_limit: int = graphs.TASK_LIMIT) -> DataFrame:
@@ -102,10 +96,7 @@ def package_cycles(files: DataFrame, task_limit: int = graphs.TASK_LIMIT) -> Dat
         )
     ).where("java_package IS NOT NULL")
     packages = headers.select(*VERSION, "java_package").distinct()
-    dependencies = (
-        headers.selectExpr(*VERSION, "java_package AS source", "explode(imported) AS target")
-        .where("source <> target")
-        .distinct()
-        .join(packages.withColumnRenamed("java_package", "target"), [*VERSION, "target"])
-    )
+    imported = headers.selectExpr(*VERSION, "java_package AS source", "explode(imported) AS target")
+    declared = packages.withColumnRenamed("java_package", "target")
+    dependencies = look_up(imported.where("source <> target").distinct(), declared, [*VERSION, "target"])
     return cycles(packages, "java_package", dependencies, VERSION, task_limit)

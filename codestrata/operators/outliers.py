@@ -4,18 +4,16 @@ from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from codestrata.frames import quoted
-from codestrata.operators.quantiles import quantiles, with_group_figure
+from codestrata.frames import quoted, with_totals
+from codestrata.operators.quantiles import with_quantiles
 
 
 def trim_near_max(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """Keep the rows below ``cutoff``, the maximum less a tenth of it. This cuts by value, not by share."""
     value = quoted(column)
     largest = f"max(nanvl(double({value}), NULL))"
-    cutoffs = rows.groupBy(*by).agg(F.expr(f"{largest} - {largest} / 10 AS cutoff"))
-    return with_group_figure(rows, cutoffs, by).where(f"{value} < cutoff")
+    return with_totals(rows, by, f"{largest} - {largest} / 10 AS cutoff").where(f"{value} < cutoff")
 
 
 def trim_quantile(
@@ -23,7 +21,7 @@ def trim_quantile(
 ) -> DataFrame:
     """Keep the rows below ``cutoff``, an exact quantile: by default the 95th percentile."""
     return (
-        with_group_figure(rows, quantiles(rows, column, [fraction], by), by)
+        with_quantiles(rows, column, [fraction], by)
         .where(f"{quoted(column)} < quantiles[0].upper")
         .selectExpr("* EXCEPT (quantiles)", "quantiles[0].value AS cutoff")
     )

@@ -1,14 +1,25 @@
-"""Exact quantiles and ranks without holding a group's values in one task, as Spark's ``percentile`` does."""
+"""Exact quantiles and ranks without holding a group's values in one task, as Spark's ``percentile`` does.
 
+The quantile q of n sorted values lies at position ``q * (n - 1)``. It is given as ``(value, lower, upper)``: the
+values on either side of that position, and the interpolation between them. Positions are worked out in whole
+numbers, so comparisons need no rounding: one of the values is below the quantile exactly if it is below
+``upper``, and above it exactly if it is above ``lower``. Null and NaN are left out.
+"""
+
+import math
+from bisect import bisect_right
 from collections.abc import Sequence
 from fractions import Fraction
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from codestrata.frames import quoted
+from codestrata.frames import look_up, quoted
 from codestrata.operators.running import magnitude_block, sum_before
 
+_BINS_PER_PASS = 1024
+
 
 def cumulative_counts(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Given ``n`` rows per distinct ``value``, add how many lie ``below`` it and the group's ``total``."""
@@ -18,32 +29,70 @@ def cumulative_counts(counts: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def distribution(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """Each distinct ``value`` of a numeric column with its counts, as in :func:`cumulative_counts`."""
-    values = rows.selectExpr(*by, f"{quoted(column)} AS value").dropna(subset="value")
-    return cumulative_counts(values.groupBy(*by, "value").agg(F.expr("count(*) AS n")), by)
+    return cumulative_counts(_values(rows, column, by).groupBy(*by, "value").agg(F.expr("count(*) AS n")), by)
 
 
-def quantiles(rows: DataFrame, column: str, fractions: Sequence[Fraction], by: Sequence[str] = ()) -> DataFrame:
-    """One row per group with ``quantiles``, a list of ``(value, lower, upper)`` in the order of ``fractions``.
-
-    The quantile q of n sorted values lies at position ``q * (n - 1)``. ``lower`` and ``upper`` are the values on
-    either side of that position and ``value`` is interpolated between them. Positions are worked out in whole
-    numbers, so comparisons need no rounding: one of the values is below the quantile exactly if it is below
-    ``upper``, and above it exactly if it is above ``lower``.
-    """
+def group_quantiles(rows: DataFrame, column: str, fractions: Sequence[Fraction], by: Sequence[str]) -> DataFrame:
+    """One row per group with the list ``quantiles``, in the order of ``fractions``."""
 
     def quantile(q: Fraction) -> str:
         scaled = f"{q.numerator} * (total - 1)"
         lower = f"max(value) FILTER (WHERE below <= {scaled} DIV {q.denominator})"
         upper = f"max(value) FILTER (WHERE below <= ({scaled} + {q.denominator - 1}) DIV {q.denominator})"
-        step = f"(double({upper}) - {lower}) * max({scaled} % {q.denominator}) / {q.denominator}"
-        return f"named_struct('value', {lower} + {step}, 'lower', {lower}, 'upper', {upper})"
+        return _quantile(lower, upper, f"max({scaled} % {q.denominator}) / {q.denominator}")
 
     listed = F.expr(f"array({', '.join(map(quantile, fractions))}) AS quantiles")
     return distribution(rows, column, by).groupBy(*by).agg(listed)
 
 
-def with_group_figure(rows: DataFrame, figure: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Give each row the last column of ``figure``, which has one row per group, or one in all without ``by``."""
+def overall_quantiles(rows: DataFrame, column: str, fractions: Sequence[Fraction]) -> Column:
+    """The quantiles of all rows as a constant list. They are found at once, so pass materialised rows.
+
+    This is selection rather than sorting: each pass is a histogram of fixed size that zooms in on the bins
+    around the wanted positions, until each of those bins holds a single value. Two passes usually do.
+    """
+    values = _values(rows, column)
+    bins = _histogram(values, magnitude_block("value"))
+    positions = [q * (sum(each.n for each in bins) - 1) for q in fractions]
+
+    def bins_around(position: Fraction) -> list[Row]:
+        ends = list(accumulate(each.n for each in bins))
+        return [bins[bisect_right(ends, rank)] for rank in (math.floor(position), math.ceil(position)) if bins]
+
+    def literal(value) -> str:
+        return f"try_cast('{value}' AS {values.dtypes[0][1]})"
+
+    while mixed := {each for position in positions for each in bins_around(position) if each.low < each.high}:
+        finer = " ".join(
+            f"WHEN value BETWEEN {low} AND {high} THEN ({low}, value = {low}, width_bucket(value, {low}, {high}, {_BINS_PER_PASS}))"
+            for low, high in ((literal(each.low), literal(each.high)) for each in mixed)
+        )
+        bins = sorted((set(bins) - mixed).union(_histogram(values, F.expr(f"CASE {finer} END"))))
+
+    def quantile(position: Fraction) -> str:
+        lower, upper = [each.low for each in bins_around(position)] or [None, None]
+        return _quantile(literal(lower), literal(upper), str(position % 1))
+
+    return F.expr(f"array({', '.join(map(quantile, positions))})")
+
+
+def with_quantiles(rows: DataFrame, column: str, fractions: Sequence[Fraction], by: Sequence[str]) -> DataFrame:
+    """Give each row the list ``quantiles`` of its group, or without ``by`` that of all rows."""
     if by:
-        return rows.join(figure, list(by), "left")
-    return rows.withColumn(figure.columns[-1], figure.scalar())
+        return look_up(rows, group_quantiles(rows, column, fractions, by), by, "left")
+    return rows.withColumn("quantiles", overall_quantiles(rows, column, fractions))
+
+
+def _values(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
+    return rows.selectExpr(*by, f"{quoted(column)} AS value").dropna(subset="value")
+
+
+def _quantile(lower: str, upper: str, share: str) -> str:
+    value = f"{lower} + (double({upper}) - {lower}) * {share}"
+    return f"named_struct('value', {value}, 'lower', {lower}, 'upper', {upper})"
+
+
+def _histogram(values: DataFrame, bin_of_value: Column) -> list[Row]:
+    binned = values.withColumn("bin", bin_of_value).where("bin IS NOT NULL").groupBy("bin")
+    figures = ("min(value) AS low", "max(value) AS high", "count(*) AS n")
+    return sorted(binned.agg(*map(F.expr, figures)).drop("bin").collect())

@@ -7,10 +7,13 @@ block. Group columns must not be null.
 """
 
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from codestrata.runtime import materialize
+
 _BLOCKS_PER_E_FOLD = 128
 
 
@@ -21,8 +24,7 @@ def magnitude_block(column: str) -> Column:
 
 def sum_before(rows: DataFrame, value: str, by: Sequence[str], block: Column, order: Sequence[str]) -> DataFrame:
     """Add ``sum_before``, the sum of ``value`` over the group's earlier rows, and ``sum_all``, over all."""
-    scanned = _scan(rows, F.sum, value, by, block, order)
-    return scanned.selectExpr(
+    return _scan(rows, F.sum, value, by, block, order).selectExpr(
         "* EXCEPT (_in_block, _in_earlier_blocks, _in_group)",
         "coalesce(_in_block, 0) + coalesce(_in_earlier_blocks, 0) AS sum_before",
         "_in_group AS sum_all",
@@ -31,13 +33,32 @@ def sum_before(rows: DataFrame, value: str, by: Sequence[str], block: Column, or
 
 def max_before(rows: DataFrame, value: str, by: Sequence[str], block: Column, order: Sequence[str]) -> DataFrame:
     """Add ``max_before``, the greatest ``value`` of the group's earlier rows; null for its first row."""
-    scanned = _scan(rows, F.max, value, by, block, order)
-    return scanned.selectExpr(
+    return _scan(rows, F.max, value, by, block, order).selectExpr(
         "* EXCEPT (_in_block, _in_earlier_blocks, _in_group)",
         "greatest(_in_block, _in_earlier_blocks) AS max_before",
     )
 
 
+def overall_sum_before(rows: DataFrame, count: str, order: Sequence[str]) -> DataFrame:
+    """:func:`sum_before` of an integer column over all rows, which runs at once.
+
+    With a single group no block is needed: the partitions of a range sort serve, and each is given its offset.
+    """
+    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    totals = dict(ranged.groupBy("_range").sum(count).collect())
+    offsets = list(accumulate((totals.get(index, 0) for index in range(max(totals, default=0) + 1)), initial=0))
+    in_range = F.sum(count).over(_earlier_rows(["_range"], order))
+    return ranged.withColumn("_in_range", in_range).selectExpr(
+        "* EXCEPT (_range, _in_range)",
+        f"coalesce(_in_range, 0) + array({', '.join(map(str, offsets))})[_range] AS sum_before",
+        f"{offsets[-1]}L AS sum_all",
+    )
+
+
+def _earlier_rows(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+
 def _scan(
     rows: DataFrame,
     aggregate: Callable[[str], Column],
@@ -46,9 +67,6 @@ def _scan(
     block: Column,
     order: Sequence[str],
 ) -> DataFrame:
-    def earlier(partition: Sequence[str], ordering: Sequence[str]):
-        return Window.partitionBy(*partition).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, -1)
-
     blocked = rows.withColumn("_block", block)
     block_key = [*by, "_block"]
     carried = (
@@ -56,9 +74,9 @@ def _scan(
         .agg(aggregate(value).alias("_total"))
         .select(
             *block_key,
-            aggregate("_total").over(earlier(by, ["_block"])).alias("_in_earlier_blocks"),
+            aggregate("_total").over(_earlier_rows(by, ["_block"])).alias("_in_earlier_blocks"),
             aggregate("_total").over(Window.partitionBy(*by)).alias("_in_group"),
         )
     )
-    in_block = aggregate(value).over(earlier(block_key, order))
+    in_block = aggregate(value).over(_earlier_rows(block_key, order))
     return blocked.withColumn("_in_block", in_block).join(carried, block_key).drop("_block")

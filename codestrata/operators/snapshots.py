@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from codestrata.frames import compute_once
+from codestrata.frames import compute_once, look_up
 from codestrata.functions import java, paths
 from codestrata.schemas import PACKAGE_VERSION, PROJECT, VERSION
 
@@ -43,7 +43,7 @@ def assign_source_roots(files: DataFrame) -> DataFrame:
     )
     roots = source_roots(files).selectExpr(*VERSION, "source_root AS prefix", "length(source_root) AS depth")
     deepest = (
-        proposed.join(roots, [*VERSION, "prefix"], "left")
+        look_up(proposed, roots, [*VERSION, "prefix"], "left")
         .groupBy(*VERSION, "path")
         .agg(F.expr("max(depth) AS depth"))
     )

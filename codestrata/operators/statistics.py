@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from codestrata.frames import quoted, string_array
-from codestrata.operators.quantiles import cumulative_counts, distribution
+from codestrata.operators.running import magnitude_block, overall_sum_before, sum_before
 
 # A value's mean rank, less the mean of all ranks.
-_CENTRED_RANK = "(below + (n - total) / 2)"
+_CENTRED_RANK = "(sum_before + (n - sum_all) / 2)"
 
 
 def stacked(rows: DataFrame, columns: Sequence[str], *carried: str) -> DataFrame:
@@ -69,7 +69,8 @@ def correlations(rows: DataFrame, features: Sequence[str], target: str) -> DataF
     linear = f"try_divide(covar_pop(value, {target}), stddev_pop(value) * stddev_pop({target}))"
     pearson = stacked(rows, features, target).groupBy("position").agg(F.expr(f"IF({varies}, {linear}, NULL) AS pearson"))
 
-    target_ranks = distribution(rows, target).selectExpr(f"value AS {target}", f"{_CENTRED_RANK} AS target_rank")
+    target_counts = overall_sum_before(rows.groupBy(target).agg(F.expr("count(*) AS n")), "n", [target])
+    target_ranks = target_counts.selectExpr(target, f"{_CENTRED_RANK} AS target_rank")
     per_value = (
         stacked(rows.join(target_ranks, target), features, "target_rank")
         .withColumn("value", F.expr("IF(value = rint(value), value, round(value, 6))"))
@@ -82,7 +83,7 @@ def correlations(rows: DataFrame, features: Sequence[str], target: str) -> DataF
     )
     spread = f"sqrt(sum(n * pow({_CENTRED_RANK}, 2)) * sum(target_squares))"
     spearman = (
-        cumulative_counts(per_value, ["position"])
+        sum_before(per_value, "n", ["position"], magnitude_block("value"), ["value"])
         .groupBy("position")
         .agg(F.expr(f"try_divide(sum({_CENTRED_RANK} * target_ranks), {spread}) AS spearman"))
     )

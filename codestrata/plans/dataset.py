@@ -77,7 +77,7 @@ def dataset_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     tables = open_tables(spark, source_dir)
     refactoring_commits = tables.refactoring_miner.selectExpr(*COMMIT, "true AS refactors").distinct()
     links = materialize(tables.links_with_time.join(refactoring_commits, COMMIT, "left"))
-    refactored = issues.logged_times(links.where("refactors"))
+    refactored = materialize(issues.logged_times(links.where("refactors")))
     return effort.funnel(
         {
             "n_commits": tables.git_commits,
@@ -94,7 +94,7 @@ def dataset_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
 def effort_dataset(tables: Tables) -> DataFrame:
     """The rows of :func:`issue_dataset`, with the counts as lists."""
     logged = tables.links_with_time.where("time_spent <> 0")
-    return _with_all_features(tables, logged, lambda: materialize(classified(_refactored(tables, logged))))
+    return _with_all_features(tables, logged, lambda: classified(_refactored(tables, logged)))
 
 
 def refactored_issues(tables: Tables) -> DataFrame:
@@ -114,16 +114,18 @@ def _refactored(tables: Tables, links: DataFrame) -> DataFrame:
 
 def _with_all_features(tables: Tables, links: DataFrame, find_issues: Callable[[], DataFrame]) -> DataFrame:
     """Reduce the exports side by side to small tables, and join those to the issues that ``find_issues`` gives."""
-    issue_rows, released, churn, static_metrics, smells = in_parallel(
+
+    def find_packages() -> tuple[DataFrame, DataFrame]:
+        released = materialize(features.released_links(links, tables.git_commit_release))
+        return released, materialize(features.issue_packages(released, tables.change_rows).drop("old_path"))
+
+    issue_rows, (released, packages), churn, package_figures = in_parallel(
         links.sparkSession,
         find_issues,
-        lambda: materialize(features.released_links(links, tables.git_commit_release)),
+        find_packages,
         lambda: materialize(features.java_churn(tables.change_rows)),
-        lambda: materialize(tables.static_metrics),
-        lambda: materialize(features.package_smells(tables.designite_smells)),
+        lambda: materialize(features.package_features(tables.static_metrics, features.package_smells(tables.designite_smells))),
     )
     return features.issue_features(
-        issue_rows,
-        features.issue_commit_metrics(released, churn),
-        features.sum_over_packages(features.issue_packages(released, tables.change_rows), static_metrics, smells),
+        issue_rows, features.issue_commit_metrics(released, churn), features.sum_over_packages(packages, package_figures)
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from codestrata.detectors.refactorings import detect_refactorings
 from codestrata.detectors.smells import detect_smells
-from codestrata.frames import for_projects
+from codestrata.frames import for_projects, look_up
 from codestrata.plans.resuming import UNITS_PER_STEP, process_pending
 from codestrata.plans.snapshots import waiting_versions
 from codestrata.plans.tables import DerivedTables, open_tables
@@ -49,7 +49,7 @@ def generate_refactoring_reports(
     tables = open_tables(spark, source_dir)
     declared = tables.projects.select(*PROJECT)
     commits = materialize(for_projects(tables.commit_rows.where("in_main_branch"), declared).select(*COMMIT).distinct())
-    found = detect_refactorings(tables.git_commits_changes.join(commits, COMMIT, "left_semi"))
+    found = detect_refactorings(look_up(tables.change_rows, commits, COMMIT, "left_semi"))
     analysed = materialize(found.unionByName(commits, allowMissingColumns=True))
 
     table = Warehouse(spark, warehouse_dir).table("generated_refactoring_reports")

@@ -14,7 +14,6 @@ from codestrata.frames import union_all
 from codestrata.ml import models, validation
 from codestrata.ml.models import CLASSIFIERS, REGRESSORS, Learner
 from codestrata.ml.store import load_model, save_model
-from codestrata.operators.issues import logged_times
 from codestrata.plans.dataset import classified, effort_dataset, refactored_issues
 from codestrata.plans.tables import open_tables
 from codestrata.runtime import in_parallel, materialize
@@ -88,7 +87,7 @@ def predict_effort(
 
     refactored = materialize(refactored_issues(tables))
     known = materialize(
-        classified(logged_times(refactored))
+        classified(refactored.where("time_spent <> 0").select(*ISSUE, "time_spent"))
         .join(early.selectExpr(*ISSUE, "true AS trains").distinct(), ISSUE, "left")
         .drop("time_spent")
     )

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from codestrata.frames import look_up
 from codestrata.operators import lineage, snapshots
 from codestrata.plans.resuming import UNITS_PER_STEP, process_pending
 from codestrata.plans.tables import DerivedTables
@@ -39,7 +40,7 @@ def package_cycles(spark: SparkSession, source_dir: str) -> DataFrame:
 def version_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """The Java files of every waiting version with their packages: the work that lies ahead of an analysis."""
     tables = DerivedTables(spark, source_dir)
-    return snapshots.java_files(tables.exports["source_files"]).join(waiting_versions(tables), VERSION, "left_semi")
+    return look_up(snapshots.java_files(tables.exports["source_files"]), waiting_versions(tables), VERSION)
 
 
 def walk_versions(

@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from functools import partial
 from typing import Any
 
+import pyarrow as pa
 from pyspark import SparkConf, cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +18,13 @@ from pyspark.sql import functions as F
 from codestrata import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MAX_CONCURRENT_JOBS = 12
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The jobs consist of many short stages, so the fixed cost of building and compiling a plan matters.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -53,6 +56,18 @@ def local_settings(cores: int | None = None, memory: str = "8g") -> dict[str, st
     }
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs inside one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def task_count(spark: SparkSession) -> int:
+    """The partitions for a shuffle that adaptive execution cannot size: the session's, or locally its cores."""
+    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
 @contextmanager
 def session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
     """Within the block, fill in the settings that the session leaves open."""
@@ -75,7 +90,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     context = spark.sparkContext
     parent = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not parent:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
         parent = f"file://{tempfile.gettempdir()}"
     owner = (context.applicationId, parent)
@@ -108,16 +123,17 @@ def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
         return [future.result() for future in running]
 
 
-def task_function(function: Callable, return_type: str, **constants) -> Callable[..., Column]:
-    """Wrap a plain helper as an Arrow-batched column function.
+def task_function(function: Callable[..., list[list[str | None]]], **constants) -> Callable[..., Column]:
+    """Wrap a plain helper that returns rows of strings as a column function over Arrow batches.
 
     The helper's module travels with the task, so executors do not need this package installed. That module
     must import nothing but the standard library.
     """
     cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
 
-    def apply(*values):
-        return function(*values, **constants)
+    def apply(*columns: pa.Array) -> pa.Array:
+        inputs = ([value.as_py() for value in row] for row in zip(*columns))
+        return pa.array([function(*row, **constants) for row in inputs], pa.list_(pa.list_(pa.string())))
 
     apply.__name__ = function.__name__
-    return F.udf(apply, return_type, useArrow=True)
+    return F.arrow_udf(apply, "array<array<string>>")

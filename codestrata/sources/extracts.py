@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from codestrata.frames import compute_once, first_by
+from codestrata.frames import compute_once, first_by, look_up
 from codestrata.functions import times
 from codestrata.functions.csv_text import join_fields, split_fields, split_records
 from codestrata.functions.text import format_list, parse_list
@@ -80,7 +80,7 @@ def newest_with_content(identified: DataFrame) -> DataFrame:
 def superseded(identified: DataFrame) -> DataFrame:
     """All other extracts, each with the name of the one in force as ``superseded_by``."""
     in_force = newest(identified).selectExpr(*EXTRACT, "file_name AS superseded_by")
-    return identified.join(in_force, EXTRACT).where("file_name <> superseded_by")
+    return look_up(identified, in_force, EXTRACT).where("file_name <> superseded_by")
 
 
 def table_of(kind: str) -> Column:

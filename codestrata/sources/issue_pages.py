@@ -28,7 +28,7 @@ def sightings(pages: DataFrame) -> DataFrame:
     ``row_no`` counts a page's rows that have a key. A page without a table gives nothing and a value that
     does not fit its type is null, so no page can stop the job.
     """
-    rows = task_function(body_rows, "array<array<string>>", cell_classes=CELL_CLASSES)("html")
+    rows = task_function(body_rows, cell_classes=CELL_CLASSES)("html")
     with_key = F.filter(rows, lambda cells: cells[0].isNotNull())
     cells = pages.where("html IS NOT NULL").select(
         "page_id", "project_name", "fetched_at", F.posexplode(with_key).alias("position", "cells")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from codestrata import files
 from codestrata.frames import Projects, empty, for_projects
 from codestrata.functions.times import parse_extract_stamp
-from codestrata.runtime import materialize, session_defaults
+from codestrata.runtime import materialize, session_defaults, task_count
 from codestrata.schemas import PROJECT, ddl, declare
 from codestrata.sources import extracts
 from codestrata.sources.extracts import EXTRACT, STAMP_FORMAT, Kind
@@ -53,11 +53,10 @@ class StagingArea:
             rows = materialize(rows)
             idle = projects.join(rows.select(*PROJECT).distinct(), PROJECT, "left_anti")
             rows = rows.unionByName(idle, allowMissingColumns=True)
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         runs = f"{self.path}/kind={kind.name}"
         run = f"{runs}/run={files.next_number(self.spark, runs, 'run=')}"
         (
-            rows.repartitionByRange(tasks, *PROJECT, F.xxhash64(*list(kind.fields)[:4]))
+            rows.repartitionByRange(task_count(self.spark), *PROJECT, F.xxhash64(*list(kind.fields)[:4]))
             .select(name, F.when(F.col("_present"), extracts.format_record(kind)))
             .write.partitionBy("file_name")
             .option("maxRecordsPerFile", _RECORDS_PER_PART)
@@ -79,8 +78,8 @@ class StagingArea:
         parts = parts.where(F.col("kind").isin([kind.name for kind in kinds]))
         if stamp is not None:
             parts = parts.where(F.col("staged_at") == parse_extract_stamp(F.lit(checked_stamp(stamp))))
-        if delivered or projects is not None or any(len(of_kind) > 1 for of_kind in runs):
-            parts = _in_force(parts, projects)
+        contested = delivered or any(len(of_kind) > 1 for of_kind in runs)
+        parts = _in_force(parts, projects) if contested else for_projects(parts, projects)
         # A part of a JSON extract holds one small report per line.
         documents = r"IF(run > 0 AND endswith(file_name, '.json'), split(content, '\r\n'), array(content))"
         return parts.withColumn("content", F.expr(f"explode({documents})")).drop("run", "part")

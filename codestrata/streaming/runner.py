@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from codestrata.runtime import session_defaults
+from codestrata.runtime import SHUFFLE_PARTITIONS, session_defaults, task_count
 from codestrata.sources.warehouse import Warehouse
 
 # No row is ever too late, so state is never evicted and belongs on disk rather than on the heap.
@@ -43,7 +43,7 @@ def run_stream(
     than add, and then no row is lost or doubled.
     """
     trigger = {"processingTime": pace.poll_interval} if pace.poll_interval else {"availableNow": True}
-    with session_defaults(updates.sparkSession, _STATE_DEFAULTS):
+    with session_defaults(warehouse.spark, _STATE_DEFAULTS | {SHUFFLE_PARTITIONS: str(task_count(warehouse.spark))}):
         query = (
             updates.writeStream.outputMode(output_mode)
             .foreachBatch(lambda batch, _: store(batch))

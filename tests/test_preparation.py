@@ -10,7 +10,7 @@ import pytest
 from codestrata import vocabulary
 from codestrata.ml import filters
 from codestrata.operators import columns, discretize, outliers, statistics
-from codestrata.operators.quantiles import quantiles
+from codestrata.operators.quantiles import group_quantiles, overall_quantiles
 from tests.building import frame, rows
 
 SEVEN = [10, 15, 20, 30, 50, 70, 100]
@@ -38,8 +38,17 @@ def test_quantiles_match_numpy_for_any_scale(spark):
     }
     fractions = [Fraction(0), Fraction(1, 3), Fraction(1, 2), Fraction(19, 20), Fraction(1)]
     values = samples(spark, "double", **{name: [*xs, None, float("nan")] for name, xs in groups.items()})
-    found = dict(rows(quantiles(values, "x", fractions, ["g"]), "g", "quantiles.value"))
-    assert found == {name: pytest.approx(np.quantile(xs, list(map(float, fractions))), 1e-12) for name, xs in groups.items()}
+    expected = {name: pytest.approx(np.quantile(xs, list(map(float, fractions))), 1e-12) for name, xs in groups.items()}
+    assert dict(rows(group_quantiles(values, "x", fractions, ["g"]), "g", "quantiles.value")) == expected
+    for name in groups:
+        overall = overall_quantiles(values.where(f"g = '{name}'"), "x", fractions)
+        assert values.select(overall["value"]).first()[0] == expected[name]
+
+
+def test_overall_quantiles_tell_apart_integers_that_floats_cannot(spark):
+    values = samples(spark, huge=[2**62 + i for i in range(5)])
+    assert values.select(overall_quantiles(values, "x", [Fraction(1, 2)])["lower"]).first()[0] == [2**62 + 2]
+    assert rows(outliers.trim_quantile(values.limit(0), "x")) == []
 
 
 def test_cuts_are_strict_so_constant_groups_vanish(spark):
