@@ -16,7 +16,12 @@ COMPLEX_CONDITION_OPERATORS = 3
 
 _TYPE_HEADER = rf"(?<![.@])({keyword('class', 'interface', 'enum', 'record')})\s({WORD})([^{{}};=]*+)\{{"
 _TYPE_NAME = rf"(?=\p{{Lu}}){WORD_START}{WORD}"
-_PLAIN_NUMBER = rf"[01](?:\.0)?[lLfFdD]?{WORD_END}(?!\.)"
+_END_OF_TYPE = r"[\p{L}\p{N}>\]]"
+_FIELD = rf"\A[^(=]*{_END_OF_TYPE}\s{WORD}\s?[=;,]"
+_LONG_NAME = rf"{WORD_CHARACTER}{{{LONG_IDENTIFIER_CHARACTERS + 1},}}+"
+_LONG_DECLARED_NAME = rf"\s(?<={_END_OF_TYPE}\s)(?<!return\s){_LONG_NAME}\s?[=;,:)]"
+_MAGIC_NUMBER = rf"(?=[0-9]){WORD_START}(?<![0-9]\.)(?![01](?:\.0)?[lLfFdD]?{WORD_END}(?!\.))[0-9]"
+_OWN_CALL = rf"{WORD_START}(?:this\s?\.\s?|(?<!\.))({WORD})\s?\("
 
 
 def _count(pattern: str, text: Column | str = "text") -> Column:
@@ -27,75 +32,75 @@ def _has(pattern: str, text: Column | str = "text") -> Column:
     return F.rlike(text, F.lit(pattern))
 
 
+def _mentions(word: str, text: Column | str = "text") -> Column:
+    """Whether ``word`` is a token of the text. The plain search spares most statements the pattern."""
+    return F.contains(text, F.lit(word)) & _has(keyword(word), text)
+
+
 def statements(codes: DataFrame) -> DataFrame:
     """The code cut after every ``{``, ``}`` and ``;``, each piece with its brace ``depth``.
 
     The first piece of a block has the block's ``header``, and ``has_default`` tells whether the block itself
     holds a default label. ``method`` is the outermost method around the piece, null outside any.
     """
-    in_file = "OVER (PARTITION BY code_id ORDER BY position)"
+    in_file = "OVER (PARTITION BY code_id ORDER BY position ROWS UNBOUNDED PRECEDING)"
+    at_depth = "OVER (PARTITION BY code_id, depth ORDER BY position ROWS UNBOUNDED PRECEDING)"
     in_block = "OVER (PARTITION BY code_id, block)"
-    step = "CASE right(text, 1) WHEN '{' THEN 1 WHEN '}' THEN -1 ELSE 0 END"
-    pieces = codes.select(
-        "code_id", F.posexplode(F.regexp_extract_all("code", F.lit(r"\s?([^{};]*+[{};]|[^{};]++)"))).alias("position", "text")
-    )
-    nested = (
-        pieces.selectExpr(
-            "*", f"sum({step}) {in_file} - {step} AS depth", f"lag(IF(endswith(text, '{{'), text, NULL)) {in_file} AS header"
-        )
-        .selectExpr("*", "max(nvl2(header, position, NULL)) OVER (PARTITION BY code_id, depth ORDER BY position) AS block")
-        .withColumns(
-            {
-                "name": F.regexp_extract("header", java.METHOD_HEADER, 1),
-                "is_default": _has(rf"{keyword('default')}\s?(?::|->)"),
-            }
-        )
-        .selectExpr("*", f"max(position) {in_block} AS block_end", f"bool_or(is_default) {in_block} AS has_default")
+    step = "int(endswith(text, '{')) - int(endswith(text, '}'))"
+
+    cut = F.regexp_extract_all("code", F.lit(r"\s?([^{};]*[{};]|[^{};]+)"))
+    pieces = codes.select("code_id", F.posexplode(cut).alias("position", "text")).selectExpr(
+        "*",
+        f"sum({step}) {in_file} - ({step}) AS depth",
+        "lag(IF(endswith(text, '{'), text, NULL)) OVER (PARTITION BY code_id ORDER BY position) AS header",
     )
+    blocks = pieces.withColumns(
+        {
+            "block": F.expr(f"max(nvl2(header, position, NULL)) {at_depth}"),
+            "name": F.regexp_extract("header", java.METHOD_HEADER, 1),
+            "is_default": _mentions("default") & _has(r"default\s?(?::|->)"),
+        }
+    ).selectExpr("*", f"max(position) {in_block} AS block_end", f"bool_or(is_default) {in_block} AS has_default")
+
     # Of all methods begun so far, the one that ends last is the outermost that can still be open.
-    latest_ending = f"max(IF(name <> '', struct(block_end, block, name), NULL)) {in_file}"
-    return nested.withColumn("method", F.expr(latest_ending)).selectExpr(
-        "code_id", "position", "text", "depth", "header", "has_default", "IF(method.block_end >= position, method, NULL) AS method"
-    )
+    begun = blocks.withColumn("last", F.expr(f"max(IF(name <> '', struct(block_end, block, name), NULL)) {in_file}"))
+    method = "IF(last.block_end >= position, last, NULL) AS method"
+    return begun.selectExpr("code_id", "position", "text", "depth", "header", "has_default", method)
 
 
 def members(codes: DataFrame) -> DataFrame:
     """Figures for each method, and one row with a null ``method_name`` for the rest of the file."""
     plain = F.regexp_replace("text", ANNOTATION, "")
     declares = F.expr("method IS NULL AND depth = 1 AND endswith(text, ';')")
-    is_field = declares & _has(rf"\A[^(=]*[\p{{L}}\p{{N}}>\]]\s{WORD}\s?[=;,]", plain)
+    is_field = declares & _has(_FIELD, plain)
     own_header = F.expr("IF(position = method.block, header, NULL)")
+    with_header = F.concat_ws(" ", own_header, "text")
     parameters = F.regexp_replace(F.regexp_extract(own_header, java.METHOD_HEADER, 2), TYPE_ARGUMENTS, "")
+    is_condition = _mentions("if") | _mentions("while")
     counts = {
-        "n_parameters": _count(r"[^,\s][^,]*+", parameters),
-        "n_public_headers": _has(keyword("public"), own_header),
+        "n_parameters": _count(r"[^,\s][^,]*", parameters),
+        "n_public_headers": _mentions("public", own_header),
         "n_lines": java.code_lines("text"),
         "n_decisions": java.decision_count("text"),
         "n_fields": is_field,
-        "n_open_fields": is_field & _has(keyword("public")) & ~_has(keyword("final")),
+        "n_open_fields": is_field & _mentions("public") & ~_mentions("final"),
         "n_long_statements": F.length("text") > LONG_STATEMENT_CHARACTERS,
-        "n_long_identifiers": _count(
-            rf"[\p{{L}}\p{{N}}>\]](?<!return)\s{WORD_CHARACTER}{{{LONG_IDENTIFIER_CHARACTERS + 1},}}+\s?[=;,:)]",
-            F.concat_ws(" ", own_header, "text"),
-        ),
-        "n_magic_numbers": F.when(
-            ~_has(keyword("final")), _count(rf"(?=[0-9]){WORD_START}(?<![0-9]\.)(?!{_PLAIN_NUMBER})[0-9]")
-        ),
-        "n_complex_conditions": _has(keyword("if", "while")) & (_count(r"&&|\|\|") >= COMPLEX_CONDITION_OPERATORS),
-        "n_empty_catches": (F.col("text") == "}") & _has(keyword("catch"), "header"),
-        "n_switches_without_default": ~F.col("has_default") & _has(keyword("switch"), "header"),
+        "n_long_identifiers": _count(_LONG_DECLARED_NAME, with_header),
+        "n_magic_numbers": F.when(~_mentions("final"), _count(_MAGIC_NUMBER)),
+        "n_complex_conditions": is_condition & (_count(r"&&|\|\|") >= COMPLEX_CONDITION_OPERATORS),
+        "n_empty_catches": (F.col("text") == "}") & _mentions("catch", "header"),
+        "n_switches_without_default": ~F.col("has_default") & _mentions("switch", "header"),
     }
-    call = rf"{WORD_START}(?:this\s?\.\s?|(?<!\.))({WORD})\s?\("
-    is_abstract = declares & ~is_field
+    abstract_method = F.when(declares & ~is_field, F.nullif(F.regexp_extract(plain, _OWN_CALL, 1), F.lit("")))
     # By convention only constructors are capitalised, and only their calls matter.
-    constructor_calls = F.when(_has(r"\A\p{Lu}", "method.name"), F.regexp_extract_all("text", F.lit(call)))
+    constructor_calls = F.when(_has(r"\A\p{Lu}", "method.name"), F.regexp_extract_all("text", F.lit(_OWN_CALL)))
     return (
         statements(codes)
         .select(
             "code_id",
             "method",
             *(count.cast("int").alias(name) for name, count in counts.items()),
-            F.when(is_abstract, F.nullif(F.regexp_extract(plain, call, 1), F.lit(""))).alias("abstract_method"),
+            abstract_method.alias("abstract_method"),
             constructor_calls.alias("calls"),
         )
         .groupBy("code_id", "method")
@@ -110,7 +115,9 @@ def members(codes: DataFrame) -> DataFrame:
 
 def declared_types(codes: DataFrame) -> DataFrame:
     """Each file's first type, with its supertypes, its imports and the capitalised names that it mentions."""
-    clauses = F.regexp_replace(F.regexp_extract("code", _TYPE_HEADER, 3), rf"{TYPE_ARGUMENTS}|\([^()]*+\)|\spermits\s[^{{]*+", "")
+    clauses = F.regexp_replace(
+        F.regexp_extract("code", _TYPE_HEADER, 3), rf"{TYPE_ARGUMENTS}|\([^()]*+\)|\spermits\s[^{{]*+", ""
+    )
     return codes.select(
         "code_id",
         java.declared_package("code").alias("declared_package"),

@@ -122,7 +122,10 @@ def detect_refactorings(changes: DataFrame) -> DataFrame:
         apply_rules(unmatched, EXTRACTION_RULES, *COMMIT, "path"),
     ]
     return union_all(found).selectExpr(
-        *COMMIT, "label AS refactoring_type", "label || ' ' || explanation AS refactoring_detail", "path AS refactoring_path"
+        *COMMIT,
+        "label AS refactoring_type",
+        "label || ' ' || explanation AS refactoring_detail",
+        "path AS refactoring_path",
     )
 
 
@@ -172,15 +175,21 @@ def _declarations(changes: DataFrame) -> DataFrame:
 
     parameter = rf"((?:{TYPE_ARGUMENTS}|[^\s,(<])++)\s({WORD})\s?[,)]"
     content = r"IF(parameters = '', value, regexp_replace(first_statement, '^return ', ''))"
-    return declared.withColumn("access", F.regexp_extract("prefix", java.keyword("public", "protected", "private"), 0)).select(
+    return declared.withColumn(
+        "access", F.regexp_extract("prefix", java.keyword("public", "protected", "private"), 0)
+    ).select(
         *_HUNK,
         "added",
-        F.expr("CASE WHEN parameters <> '' THEN 'Method' WHEN access <> '' THEN 'Attribute' ELSE 'Variable' END AS kind"),
+        F.expr(
+            "CASE WHEN parameters <> '' THEN 'Method' WHEN access <> '' THEN 'Attribute' ELSE 'Variable' END AS kind"
+        ),
         "name",
         "type",
         "value",
         "access",
-        listed("prefix", java.keyword("static", "final", "abstract", "synchronized", "volatile", "transient")).alias("modifiers"),
+        listed(
+            "prefix", java.keyword("static", "final", "abstract", "synchronized", "volatile", "transient")
+        ).alias("modifiers"),
         listed("prefix", f"@{WORD}").alias("annotations"),
         listed("thrown", r"[^,\s]++").alias("thrown"),
         listed("parameters", parameter, 1).alias("parameter_types"),

@@ -101,12 +101,11 @@ def detect_smells(files: DataFrame) -> DataFrame:
         files.sparkSession, lambda: _type_figures(types, uses), lambda: _package_figures(types, uses)
     )
     methods = types.join(members.where("method_name IS NOT NULL").drop("abstract_methods"), "code_id")
+    in_type = [*ROOT, "java_package", "type_name"]
     found = [
-        apply_rules(package_figures, ARCHITECTURE_RULES, *ROOT, "'Architecture' AS level", "node AS java_package"),
-        apply_rules(type_figures, DESIGN_RULES, *ROOT, "'Design' AS level", "java_package", "type_name"),
-        apply_rules(
-            methods, IMPLEMENTATION_RULES, *ROOT, "'Implementation' AS level", "java_package", "type_name", "method_name"
-        ),
+        apply_rules(package_figures, ARCHITECTURE_RULES, *ROOT, "node AS java_package", "'Architecture' AS level"),
+        apply_rules(type_figures, DESIGN_RULES, *in_type, "'Design' AS level"),
+        apply_rules(methods, IMPLEMENTATION_RULES, *in_type, "method_name", "'Implementation' AS level"),
     ]
     every_report = placed.select(*ROOT).distinct().withColumn("level", F.explode(string_array(LEVELS)))
     return union_all([*found, every_report]).withColumnsRenamed({"label": "smell", "explanation": "cause"})
@@ -223,7 +222,9 @@ def _package_figures(types: DataFrame, uses: DataFrame) -> DataFrame:
     )
     inner = uses.where("source_package = target_package").select(*ROOT, "source_package", "source", "target")
     clusters, cycle_sizes = in_parallel(
-        types.sparkSession, lambda: graphs.connected_components(inner, [*ROOT, "source_package"]), lambda: _cycle_sizes(edges)
+        types.sparkSession, lambda: graphs.connected_components(
+            inner, [*ROOT, "source_package"]
+        ), lambda: _cycle_sizes(edges)
     )
     return _summed(
         [

@@ -50,7 +50,9 @@ def z_score(wide: DataFrame) -> DataFrame:
 
 def logarithm(wide: DataFrame) -> DataFrame:
     """Replace every feature x with ``sign(x) * ln(1 + |x|)``, which tames long tails."""
-    return _rewrite(wide, {name: f"signum({quoted(name)}) * log1p(abs({quoted(name)}))" for name in feature_columns(wide)})
+    return _rewrite(
+        wide, {name: f"signum({quoted(name)}) * log1p(abs({quoted(name)}))" for name in feature_columns(wide)}
+    )
 
 
 def drop_constant(wide: DataFrame) -> DataFrame:

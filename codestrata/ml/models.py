@@ -28,7 +28,7 @@ CLASSES = CLASS_LABELS[3]
 CLASSIFIERS = {
     "decision_tree": (classification.DecisionTreeClassifier, {"maxDepth": 4, "minInstancesPerNode": 5, "seed": 0}),
     "random_forest": (classification.RandomForestClassifier, {"maxDepth": 5, "minInstancesPerNode": 3, "seed": 0}),
-    "logistic_regression": (classification.LogisticRegression, {"regParam": 0.01, "maxIter": 50, "tol": 1e-4}),
+    "logistic_regression": (classification.LogisticRegression, {"regParam": 0.01, "maxIter": 15}),
 }
 REGRESSORS = {
     "linear_regression": (regression.LinearRegression, {"regParam": 0.01, "solver": "normal"}),

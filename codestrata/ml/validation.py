@@ -86,7 +86,8 @@ def confusion_matrices(predictions: DataFrame, classifiers: list[str]) -> DataFr
 def class_scores(predictions: DataFrame) -> DataFrame:
     """Precision, recall and F1 per class; null where a class never occurs or is never predicted."""
     sides = predictions.selectExpr(
-        "class_value = predicted_class AS hit", "stack(2, class_value, true, predicted_class, false) AS (class_value, actual)"
+        "class_value = predicted_class AS hit",
+        "stack(2, class_value, true, predicted_class, false) AS (class_value, actual)",
     )
     return sides.groupBy("class_value").agg(
         F.expr("count_if(actual) AS n_issues"),

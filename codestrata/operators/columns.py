@@ -19,13 +19,14 @@ MAX_EXTRA_COLUMNS = 2_000
 
 
 def label_slot(label: str, vocabulary: Sequence[str]) -> Column:
-    """The position from 1 of the vocabulary entry that a label spells; 0 or null if it spells none."""
-    return F.array_position(string_array(vocabulary), label_name(label))
+    """The position from 1 of the vocabulary entry that a label spells; 0 if it spells none."""
+    return F.coalesce(F.array_position(string_array(vocabulary), label_name(label)), F.lit(0))
 
 
-def count_list(name: str, weight: str = "1") -> Column:
-    """The aggregate that sums ``weight`` by the column ``slot`` into one of :data:`COUNT_LISTS`."""
-    return _list_of(name, (f"sum(IF(slot = {slot}, {weight}, 0))" for slot in range(1, len(COUNT_LISTS[name]) + 1)))
+def count_list(name: str, weight: str | None = None) -> Column:
+    """The aggregate that counts rows, or sums their ``weight``, by the column ``slot`` into a list of counts."""
+    entry = f"sum(IF(slot = {{}}, double({weight}), 0D))" if weight else "count_if(slot = {})"
+    return _list_of(name, map(entry.format, range(1, len(COUNT_LISTS[name]) + 1)))
 
 
 def feature_sum(name: str) -> Column:

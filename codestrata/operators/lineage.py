@@ -39,7 +39,9 @@ def release_by_ancestry(commits: DataFrame, versions: DataFrame, task_limit: int
 def file_lineage(changes: DataFrame, task_limit: int = graphs.TASK_LIMIT) -> DataFrame:
     """Each path with its lineage: all paths joined to it by renames, named after the smallest."""
     moves = materialize(
-        each_once(changes, "coalesce(old_path, new_path) AS source", "IF(old_path <> new_path, new_path, NULL) AS target")
+        each_once(
+            changes, "coalesce(old_path, new_path) AS source", "IF(old_path <> new_path, new_path, NULL) AS target"
+        )
         .where("source IS NOT NULL")
         .groupBy(*PROJECT, "source", "target")
         .agg(F.expr("count(*) AS n"))

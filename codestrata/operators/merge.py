@@ -11,7 +11,9 @@ def upserted(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
     return old.join(new.select(*key), list(key), "left_anti").unionByName(new)
 
 
-def key_status(old: DataFrame, new: DataFrame, key: Sequence[str], *, only_old: str, both: str, only_new: str) -> DataFrame:
+def key_status(
+    old: DataFrame, new: DataFrame, key: Sequence[str], *, only_old: str, both: str, only_new: str
+) -> DataFrame:
     """Each key of either side once, with the ``status`` given for where it occurs."""
     sides = old.selectExpr(*key, "false AS is_new").unionByName(new.selectExpr(*key, "true AS is_new"))
     status = F.when(F.bool_and("is_new"), only_new).when(F.bool_or("is_new"), both).otherwise(only_old)

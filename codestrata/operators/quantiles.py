@@ -62,12 +62,15 @@ def overall_quantiles(rows: DataFrame, column: str, fractions: Sequence[Fraction
     def literal(value) -> str:
         return f"try_cast('{value}' AS {values.dtypes[0][1]})"
 
-    while mixed := {each for position in positions for each in bins_around(position) if each.low < each.high}:
-        finer = " ".join(
-            f"WHEN value BETWEEN {low} AND {high} THEN ({low}, value = {low}, width_bucket(value, {low}, {high}, {_BINS_PER_PASS}))"
-            for low, high in ((literal(each.low), literal(each.high)) for each in mixed)
-        )
-        bins = sorted((set(bins) - mixed).union(_histogram(values, F.expr(f"CASE {finer} END"))))
+    def finer_bins(mixed: Row) -> str:
+        low, high = literal(mixed.low), literal(mixed.high)
+        # Setting the lowest value apart makes progress even where floats cannot tell the values apart.
+        finer = f"({low}, value = {low}, width_bucket(value, {low}, {high}, {_BINS_PER_PASS}))"
+        return f"WHEN value BETWEEN {low} AND {high} THEN {finer}"
+
+    while unsettled := {each for position in positions for each in bins_around(position) if each.low < each.high}:
+        zoomed = _histogram(values, F.expr(f"CASE {' '.join(map(finer_bins, unsettled))} END"))
+        bins = sorted((set(bins) - unsettled).union(zoomed))
 
     def quantile(position: Fraction) -> str:
         lower, upper = [each.low for each in bins_around(position)] or [None, None]

@@ -44,7 +44,9 @@ def anova_ranking(rows: DataFrame, features: Sequence[str], label: str) -> DataF
             F.expr("var_pop(value) AS variance"),
             F.expr("min(value) < max(value) AS varies"),
         )
-        .withColumn("overall", F.expr("sum(n * mean) OVER (PARTITION BY position) / sum(n) OVER (PARTITION BY position)"))
+        .withColumn(
+            "overall", F.expr("sum(n * mean) OVER (PARTITION BY position) / sum(n) OVER (PARTITION BY position)")
+        )
     )
     between = "sum(n * pow(mean - overall, 2)) / (count(*) - 1)"
     within = "sum(n * variance) / (sum(n) - count(*))"
@@ -67,7 +69,9 @@ def correlations(rows: DataFrame, features: Sequence[str], target: str) -> DataF
     """
     varies = f"min(value) < max(value) AND min({target}) < max({target})"
     linear = f"try_divide(covar_pop(value, {target}), stddev_pop(value) * stddev_pop({target}))"
-    pearson = stacked(rows, features, target).groupBy("position").agg(F.expr(f"IF({varies}, {linear}, NULL) AS pearson"))
+    pearson = stacked(rows, features, target).groupBy("position").agg(
+        F.expr(f"IF({varies}, {linear}, NULL) AS pearson")
+    )
 
     target_counts = overall_sum_before(rows.groupBy(target).agg(F.expr("count(*) AS n")), "n", [target])
     target_ranks = target_counts.selectExpr(target, f"{_CENTRED_RANK} AS target_rank")
@@ -95,11 +99,15 @@ def approximate_quantiles(
 ) -> DataFrame:
     """An ``estimate`` per ``metric`` and ``percent``, in one pass, with a rank error of at most 1 / accuracy."""
     fractions = ", ".join(f"{percent:d} / 100" for percent in percents)
-    sketches = ", ".join(f"percentile_approx(double({quoted(name)}), array({fractions}), {accuracy:d})" for name in columns)
+    sketches = ", ".join(
+        f"percentile_approx(double({quoted(name)}), array({fractions}), {accuracy:d})" for name in columns
+    )
     return (
         rows.agg(F.expr("count(*) AS n_values"), F.expr(f"array({sketches}) AS sketches"))
         .where("n_values > 0")
         .select("n_values", F.explode(F.map_from_arrays(string_array(columns), "sketches")).alias("metric", "found"))
-        .selectExpr("*", f"explode(map_from_arrays(array({', '.join(map(str, percents))}), found)) AS (percent, estimate)")
+        .selectExpr(
+            "*", f"explode(map_from_arrays(array({', '.join(map(str, percents))}), found)) AS (percent, estimate)"
+        )
         .select("metric", "percent", "n_values", "estimate")
     )

@@ -18,7 +18,9 @@ from codestrata.vocabulary import ARCHITECTURAL_REFACTORINGS, FEATURES, SELECTED
 _TARGET = [*ISSUE, "time_spent", "class_value"]
 
 
-def issue_dataset(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, projects: Projects = None) -> DataFrame:
+def issue_dataset(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, projects: Projects = None
+) -> DataFrame:
     """Build the effort dataset and store it as a wide table.
 
     It holds the issues that have logged work and at least one refactoring. Those from the 95th percentile of
@@ -124,8 +126,12 @@ def _with_all_features(tables: Tables, links: DataFrame, find_issues: Callable[[
         find_issues,
         find_packages,
         lambda: materialize(features.java_churn(tables.change_rows)),
-        lambda: materialize(features.package_features(tables.static_metrics, features.package_smells(tables.designite_smells))),
+        lambda: materialize(
+            features.package_features(tables.static_metrics, features.package_smells(tables.designite_smells))
+        ),
     )
     return features.issue_features(
-        issue_rows, features.issue_commit_metrics(released, churn), features.sum_over_packages(packages, package_figures)
+        issue_rows, features.issue_commit_metrics(released, churn), features.sum_over_packages(
+            packages, package_figures
+        )
     )

@@ -34,7 +34,9 @@ def generate_smell_reports(
         return smell_reports.as_reports(materialize(detect_smells(sources.join(versions, VERSION, "left_semi"))))
 
     warehouse = Warehouse(spark, warehouse_dir)
-    reports = process_pending(warehouse, "generated_smell_reports", waiting_versions(tables), analyse, versions_per_step)
+    reports = process_pending(
+        warehouse, "generated_smell_reports", waiting_versions(tables), analyse, versions_per_step
+    )
     return smell_reports.findings(smell_reports.parse(reports))
 
 

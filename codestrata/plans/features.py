@@ -37,7 +37,9 @@ def issue_smells(spark: SparkSession, source_dir: str, wide: bool = False, proje
     return _shaped(features.sum_over_packages(_issue_packages(tables), smells), wide)
 
 
-def issue_refactorings(spark: SparkSession, source_dir: str, wide: bool = False, projects: Projects = None) -> DataFrame:
+def issue_refactorings(
+    spark: SparkSession, source_dir: str, wide: bool = False, projects: Projects = None
+) -> DataFrame:
     """Per timed issue, the refactorings of its commits counted by type."""
     tables = open_tables(spark, source_dir, projects)
     return _shaped(features.issue_refactorings(_timed_links(tables), tables.refactoring_miner), wide)
@@ -48,7 +50,9 @@ def package_metrics(spark: SparkSession, source_dir: str, projects: Projects = N
     return open_tables(spark, source_dir, projects).static_metrics
 
 
-def package_refactorings(spark: SparkSession, source_dir: str, wide: bool = False, projects: Projects = None) -> DataFrame:
+def package_refactorings(
+    spark: SparkSession, source_dir: str, wide: bool = False, projects: Projects = None
+) -> DataFrame:
     """Per package version, the refactorings made for timed issues counted by type."""
     tables = open_tables(spark, source_dir, projects)
     return _shaped(features.package_refactorings(_released_timed_links(tables), tables.refactoring_miner), wide)
@@ -59,7 +63,9 @@ def package_smells(spark: SparkSession, source_dir: str, wide: bool = False, pro
     return _shaped(features.package_smells(open_tables(spark, source_dir, projects).designite_smells), wide)
 
 
-def package_version_dataset(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, projects: Projects = None) -> DataFrame:
+def package_version_dataset(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, projects: Projects = None
+) -> DataFrame:
     """Size, complexity, refactoring and smell features per package version, stored as one wide table."""
     tables = open_tables(spark, source_dir, projects)
     dataset = features.package_features(

@@ -97,7 +97,11 @@ def load_issue_pages(
 
 
 def autopopulate_warehouse(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, project: str | None = None, interval_days: int | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    project: str | None = None,
+    interval_days: int | None = None,
 ) -> DataFrame:
     """Build all ten tables for every declared project, or for one, and count each project's stored rows.
 

@@ -21,7 +21,7 @@ from codestrata.schemas import ISSUE, PROJECT
 from codestrata.sources.warehouse import Warehouse
 from codestrata.vocabulary import NEUTRAL_CLASS
 
-DEFAULT_CLASSIFIER = "logistic_regression"
+DEFAULT_CLASSIFIER = "decision_tree"
 _LABELLED = [*ISSUE, "class_value"]
 
 

@@ -152,7 +152,9 @@ def populate_by_config(
     if config_file:
         config = RunConfig.from_file(config_file)
     else:
-        config = RunConfig.from_settings(tomllib.loads(resources.files(__package__).joinpath(EXAMPLE_CONFIG).read_text()))
+        config = RunConfig.from_settings(
+            tomllib.loads(resources.files(__package__).joinpath(EXAMPLE_CONFIG).read_text())
+        )
     populator = Populator(spark, source_dir, config, warehouse_dir, staging_dir)
     populator.generate()
     populator.load()

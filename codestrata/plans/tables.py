@@ -23,7 +23,9 @@ class DerivedTables:
     repeats themselves, which then need not shuffle messages, diffs and descriptions first.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str, projects: Projects = None, interval_days: int | None = None):
+    def __init__(
+        self, spark: SparkSession, source_dir: str, projects: Projects = None, interval_days: int | None = None
+    ):
         self.exports = Exports(spark, source_dir, projects)
         self.interval_days = interval_days
 

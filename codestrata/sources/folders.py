@@ -32,7 +32,11 @@ _TREES = {
         "content",
         "int(NULL) AS part",
     ],
-    "source_files": ["get(steps, 1) AS version_path", "array_join(slice(steps, 3, size(steps)), '/') AS path", "content"],
+    "source_files": [
+        "get(steps, 1) AS version_path",
+        "array_join(slice(steps, 3, size(steps)), '/') AS path",
+        "content",
+    ],
 }
 
 
@@ -50,7 +54,9 @@ def read_raw(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
     rows = (
         spark.read.format("binaryFile")
         .load(root, recursiveFileLookup=True)
-        .selectExpr(f"split(substr(path, {len(root) + 2}), '/') AS steps", "modificationTime", "string(content) AS content")
+        .selectExpr(
+            f"split(substr(path, {len(root) + 2}), '/') AS steps", "modificationTime", "string(content) AS content"
+        )
         .where("size(steps) > 1")
         .selectExpr("steps[0] AS project_name", *_TREES[name])
     )

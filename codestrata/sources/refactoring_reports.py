@@ -111,7 +111,11 @@ def as_reports(analysed: DataFrame, report_id: int) -> DataFrame:
         in_parts(analysed, PROJECT, _ROWS_PER_REPORT)
         .repartition(*PROJECT, "part")
         .groupBy(*COMMIT, "part")
-        .agg(F.expr(f"sort_array(collect_list({_AS_FINDING}) FILTER (WHERE refactoring_type IS NOT NULL)) AS refactorings"))
+        .agg(
+            F.expr(
+                f"sort_array(collect_list({_AS_FINDING}) FILTER (WHERE refactoring_type IS NOT NULL)) AS refactorings"
+            )
+        )
         .groupBy(*PROJECT, "part")
         .agg(F.expr("sort_array(collect_list(struct(commit_hash AS sha1, refactorings))) AS commits"))
         .selectExpr(f"{report_id:d}L AS report_id", *PROJECT, "to_json(struct(commits)) AS report")

@@ -94,7 +94,9 @@ class StagingArea:
             return empty(self.spark, _PARTS)
         reader = self.spark.read.schema("content string, kind string, run int, file_name string")
         # Left alone, Spark starts one listing task per project.
-        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(self.spark.sparkContext.defaultParallelism)}
+        listing = {
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(self.spark.sparkContext.defaultParallelism)
+        }
         with session_defaults(self.spark, listing):
             parts = reader.option("basePath", self.path).text(runs, wholetext=True)
         return parts.selectExpr("file_name", "run", "_metadata.file_name AS part", "content")

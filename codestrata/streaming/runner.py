@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from codestrata.runtime import SHUFFLE_PARTITIONS, session_defaults, task_count
 from codestrata.sources.warehouse import Warehouse
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 # No row is ever too late, so state is never evicted and belongs on disk rather than on the heap.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+_STATE_ON_DISK = {
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -43,7 +44,10 @@ def run_stream(
     than add, and then no row is lost or doubled.
     """
     trigger = {"processingTime": pace.poll_interval} if pace.poll_interval else {"availableNow": True}
-    with session_defaults(warehouse.spark, _STATE_DEFAULTS | {SHUFFLE_PARTITIONS: str(task_count(warehouse.spark))}):
+    spark = warehouse.spark
+    defaults = {} if spark.conf.get(_STATE_STORE, None) else _STATE_ON_DISK
+    # A stream keeps its own copy of the settings that it started with.
+    with session_defaults(spark, defaults | {SHUFFLE_PARTITIONS: str(task_count(spark))}):
         query = (
             updates.writeStream.outputMode(output_mode)
             .foreachBatch(lambda batch, _: store(batch))

@@ -15,7 +15,7 @@ from codestrata.sources import records
 WEEK = [*PROJECT, "week_start"]
 
 # Adaptive execution cannot split a streaming join, so each issue's citations are spread over this many keys.
-_CITATION_SALTS = 8
+_CITATION_SALTS = 4
 
 
 def latest_lines(delivered: DataFrame) -> DataFrame:
@@ -32,7 +32,9 @@ def new_links(commits: DataFrame, issues: DataFrame) -> DataFrame:
     known = links.citable_issues(issues.select(*ISSUE)).distinct()
     return (
         cited.withColumn("salt", F.expr(f"pmod(hash(commit_hash), {_CITATION_SALTS})"))
-        .join(known.withColumn("salt", F.expr(f"explode(sequence(0, {_CITATION_SALTS - 1}))")), [*links.CITATION, "salt"])
+        .join(
+            known.withColumn("salt", F.expr(f"explode(sequence(0, {_CITATION_SALTS - 1}))")), [*links.CITATION, "salt"]
+        )
         .select(*LINK)
     )
 

@@ -32,33 +32,59 @@ SMELLY_BODIES = {
 # For each smell: the type or package that has it, and one line per type as "package declaration".
 SMELLY_ROOTS = {
     "Abstract Function Call From Constructor": ("A", "p abstract class A { A() { this.f(); } abstract void f(); }"),
-    "Long Parameter List": ("A", "p class A { void f(A a, A b, A c, A d, A e) {} }\np class B { void f(M<A, A, A, A> a, A b) {} }"),
-    "Broken Hierarchy": ("B", "p class A { void f() {} }\np class B extends A { void g() {} }\np class C extends A { void f() {} }"),
+    "Long Parameter List": (
+        "A",
+        "p class A { void f(A a, A b, A c, A d, A e) {} }\np class B { void f(M<A, A, A, A> a, A b) {} }",
+    ),
+    "Broken Hierarchy": (
+        "B",
+        "p class A { void f() {} }\np class B extends A { void g() {} }\np class C extends A { void f() {} }",
+    ),
     "Broken Modularization": ("A", "p class A { int a; int b; int c; int d = f(); List<A> e; }\np class B { int a; }"),
     "Cyclic Hierarchy": ("A", "p class A { B child; }\np class B extends A {}"),
-    "Cyclically-dependent Modularization": ("A B", "p import org.q.B; class A { B b; }\nq import org.p.*; class B { A a; C c; }\nq class C {}"),
+    "Cyclically-dependent Modularization": (
+        "A B",
+        "p import org.q.B; class A { B b; }\nq import org.p.*; class B { A a; C c; }\nq class C {}",
+    ),
     "Deep Hierarchy": ("T6", "p class T0 {}\n" + many("p class T+1 extends T# {}", 6)),
     "Deficient Encapsulation": ("A", "p class A { public int a; }\np class B { public static final int B = 1; }"),
-    "Hub-like Modularization": ("A", many("p class T# { A a; }", 20) + "\np class A { " + many("T# t#;", 20).replace("\n", "") + " }"),
-    "Imperative Abstraction": ("A", "p class A { public void f() {" + "\\nstep();" * 50 + "} }\np class B { public void f() {} }"),
+    "Hub-like Modularization": (
+        "A",
+        many("p class T# { A a; }", 20) + "\np class A { " + many("T# t#;", 20).replace("\n", "") + " }",
+    ),
+    "Imperative Abstraction": (
+        "A",
+        "p class A { public void f() {" + "\\nstep();" * 50 + "} }\np class B { public void f() {} }",
+    ),
     "Insufficient Modularization": ("A", "p class A { " + many("public void f#() {}", 20).replace("\n", "") + " }"),
     "Multipath Hierarchy": ("C", "p interface A {}\np class B implements A {}\np class C extends B implements A {}"),
     "Unnecessary Abstraction": ("A", "p class A { int a; }\np interface B { void f(); }"),
     "Unutilized Abstraction": ("A", "p class A { B b; }\np class B { /* A */ }"),
     "Wide Hierarchy": ("A", "p class A {}\n" + many("p class T# extends A {}", 10)),
     "Ambiguous Interface": ("org.p", "p class A { public void f() {} }\n" + many("p class T# {}", 4)),
-    "Cyclic Dependency": ("org.p org.q", "p import org.q.B; class A {}\nq class B {}\nq import org.p.A; class C {}\nr import org.p.A; class D {}"),
+    "Cyclic Dependency": (
+        "org.p org.q",
+        "p import org.q.B; class A {}\nq class B {}\nq import org.p.A; class C {}\nr import org.p.A; class D {}",
+    ),
     "Dense Structure": ("org.p3", many("p# " + many("import org.p#.T#;", 4).replace("\n", "") + " class T# {}", 4)),
     "Feature Concentration": ("org.p", "p class A { B b; }\np class B {}\np class C { D d; }\np class D {}"),
     "God Component": ("org.p", many("p class T# {}", 31) + "\nq class A {}"),
-    "Unstable Dependency": ("org.p", many("u# import org.p.A; class U {}", 2) + "\np import org.q.B; class A {}\nq import org.r.C; class B {}\nr class C {}"),
+    "Unstable Dependency": (
+        "org.p",
+        many(
+            "u# import org.p.A; class U {}", 2
+        ) + "\np import org.q.B; class A {}\nq import org.r.C; class B {}\nr class C {}",
+    ),
 }
 
 
 @pytest.fixture(scope="module")
 def detected(spark):
     """The findings per version, with each example in a version of its own."""
-    files = [("ab", str(smell), "src/java/org/p/A.java", f"class A {{ void f() {{\n{body}\n}} }}") for smell, body in SMELLY_BODIES.items()]
+    files = [
+        ("ab", str(smell), "src/java/org/p/A.java", f"class A {{ void f() {{\n{body}\n}} }}")
+        for smell, body in SMELLY_BODIES.items()
+    ]
     for smell, (_, lines) in SMELLY_ROOTS.items():
         for number, line in enumerate(lines.splitlines()):
             package, code = line.replace("\\n", "\n").split(" ", 1)
@@ -110,9 +136,13 @@ def test_walk_resumes_without_measuring_finished_versions_again(spark, tmp_path,
 
 
 def test_smell_reports_are_staged_once_and_load_into_package_folders(spark, tmp_path, warehouse_dir):
-    detecting.generate_smell_reports(spark, snapshots_of(tmp_path / "first", "class A extends B { public int a; }"), warehouse_dir)
+    detecting.generate_smell_reports(
+        spark, snapshots_of(tmp_path / "first", "class A extends B { public int a; }"), warehouse_dir
+    )
     again = detecting.generate_smell_reports(spark, snapshots_of(tmp_path / "second", ""), warehouse_dir)
-    assert rows(again, "version", "package", "smell") == [(v, "src/java/org/p", "Deficient Encapsulation") for v in "1234"]
+    assert rows(again, "version", "package", "smell") == [
+        (v, "src/java/org/p", "Deficient Encapsulation") for v in "1234"
+    ]
     assert Warehouse(spark, warehouse_dir)["generated_smell_reports"].count() == 4 * 3
 
 
@@ -169,11 +199,18 @@ def test_planted_refactorings_are_found_and_nothing_else(spark):
 
 
 def test_refactoring_reports_cover_the_main_branch_of_declared_projects(spark, tmp_path, warehouse_dir):
-    commits = [commit(str(i), i) for i in range(1200)] + [commit("side", 1, in_main_branch=False), commit("0", 1, project="cd")]
-    renames = [change(sha, 1, "p/A.java", "p/B.java", project) for project, sha in [("ab", "0"), ("ab", "side"), ("cd", "0")]]
+    commits = [commit(str(i), i) for i in range(1200)] + [
+        commit("side", 1, in_main_branch=False),
+        commit("0", 1, project="cd"),
+    ]
+    renames = [
+        change(sha, 1, "p/A.java", "p/B.java", project) for project, sha in [("ab", "0"), ("ab", "side"), ("cd", "0")]
+    ]
     source = write_exports(tmp_path, project_declarations=DECLARED, commit_records=commits, modified_files=renames * 2)
     found = detecting.generate_refactoring_reports(spark, source, warehouse_dir)
-    assert rows(found, "project_name", "commit_hash", "refactoring_type", "package") == [("ab", "0", "Rename Class", "p")]
+    assert rows(found, "project_name", "commit_hash", "refactoring_type", "package") == [
+        ("ab", "0", "Rename Class", "p")
+    ]
     reports = Warehouse(spark, warehouse_dir)["generated_refactoring_reports"]
     assert reports.count() == 3
     assert rows(refactoring_reports.coverage(refactoring_reports.parse(reports))) == [("ab", 1200, 1199, 1, 0)]

@@ -28,7 +28,9 @@ def test_quantile_sketches_merge_across_partitions_and_give_nothing_for_no_rows(
 
 
 def test_distinct_estimates_are_close_at_every_level(spark, small_dir):
-    commits = {(row["project_name"], row["commit_hash"]): row for row in stated_result("load_commits", small_dir).to_pylist()}
+    commits = {
+        (row["project_name"], row["commit_hash"]): row for row in stated_result("load_commits", small_dir).to_pylist()
+    }
     groups = defaultdict(list)
     for row in stated_result("load_commit_changes", small_dir).to_pylist():
         project = row["project_name"]
@@ -49,7 +51,9 @@ def test_distinct_estimates_are_close_at_every_level(spark, small_dir):
 def test_distinct_estimates_hold_for_many_files(spark):
     key = ("'ab' AS project_name", "'h' AS commit_hash")
     commits = spark.range(1).selectExpr(*key, "string(NULL) AS author", "timestamp_seconds(0) AS author_date")
-    changes = spark.range(200_000).selectExpr(*key, "id AS file_no", "string(id) AS old_path", "string(NULL) AS new_path")
+    changes = spark.range(200_000).selectExpr(
+        *key, "id AS file_no", "string(id) AS old_path", "string(NULL) AS new_path"
+    )
     [(year, n_files, n_authors)] = rows(
         activity.distinct_activity(commits, changes).where("level = 'year'"), "year", "n_files", "n_authors"
     )

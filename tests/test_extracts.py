@@ -28,7 +28,13 @@ PROJECT = "a_b =%é"
 
 
 def test_every_kind_of_extract_restores_the_rows_it_was_staged_from(spark, tmp_path, warehouse_dir):
-    fixed = {"project_name": PROJECT, "commit_hash": "h", "file_no": None, "refactoring_path": "p/A.java", "package": "p"}
+    fixed = {
+        "project_name": PROJECT,
+        "commit_hash": "h",
+        "file_no": None,
+        "refactoring_path": "p/A.java",
+        "package": "p",
+    }
     tables = {
         kind: [{name: AWKWARD[data_type] for name, data_type in WAREHOUSE[kind.table].items()} | fixed, fixed, fixed]
         for kind in KINDS

@@ -118,8 +118,14 @@ def test_positions_follow_code_point_order_across_blocks(spark):
 
 def test_latest_issue_breaks_ties_by_number_and_puts_nulls_last(spark):
     noon = datetime(2020, 1, 1, 12)
-    known = [issue(key, creation_date=noon) for key in ("AB-9", "AB-10", "AB-x")] + [issue("AB-99"), issue("Z", None, "cd")]
-    assert rows(issues.latest_issues(frame(spark, ISSUES, known))) == [("ab", "AB-10", 10, noon), ("cd", "Z", None, None)]
+    known = [issue(key, creation_date=noon) for key in ("AB-9", "AB-10", "AB-x")] + [
+        issue("AB-99"),
+        issue("Z", None, "cd"),
+    ]
+    assert rows(issues.latest_issues(frame(spark, ISSUES, known))) == [
+        ("ab", "AB-10", 10, noon),
+        ("cd", "Z", None, None),
+    ]
 
 
 def edits(spark, commits: dict[str, list[str]]):
@@ -135,13 +141,17 @@ def test_coupling_matches_counting_all_pairs(spark):
     together = Counter(pair for files in commits.values() for pair in combinations(sorted(set(files)), 2))
     own = Counter(path for files in commits.values() for path in set(files))
     expected = [(a, b, n, own[a], own[b], a[:2] != b[:2]) for (a, b), n in together.items() if n >= 3]
-    assert rows(cooccurrence.change_coupling(edits(spark, commits)).drop("project_name", "coupling")) == sorted(expected)
+    assert rows(
+        cooccurrence.change_coupling(edits(spark, commits)).drop("project_name", "coupling")
+    ) == sorted(expected)
 
 
 def test_coupling_counts_sweeping_commits_without_listing_their_pairs(spark):
     everything = [f"F{i}.java" for i in range(50_000)]
     commits = {"licence": everything, "format": everything, "fix": ["F1.java", "F2.java"]}
-    assert rows(cooccurrence.change_coupling(edits(spark, commits))) == [("ab", "F1.java", "F2.java", 3, 3, 3, 1.0, False)]
+    assert rows(cooccurrence.change_coupling(edits(spark, commits))) == [
+        ("ab", "F1.java", "F2.java", 3, 3, 3, 1.0, False)
+    ]
 
 
 def test_refactoring_sets_need_both_thresholds(spark):

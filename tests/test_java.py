@@ -48,7 +48,10 @@ def test_metrics_of_a_small_class(spark):
         Object o = outer.new Inner() { };
     } /* never closed: for"""
     measured = snapshots.file_metrics(snapshot(spark, {"A.JAVA": source, "Null.java": None, "runjava": source}))
-    assert rows(measured, "path", "nloc", "ccn", "methods") == [("A.JAVA", 6, 5, ["A", "größe"]), ("Null.java", 0, 0, [])]
+    assert rows(measured, "path", "nloc", "ccn", "methods") == [
+        ("A.JAVA", 6, 5, ["A", "größe"]),
+        ("Null.java", 0, 0, []),
+    ]
 
 
 def test_metrics_match_a_token_by_token_reading_of_random_text(spark):
@@ -86,7 +89,10 @@ def test_package_metrics_count_all_files_directly_in_a_java_folder(spark):
         ("ab", "1", "/elsewhere/p/B.java", 9, 9, 9),
     ]
     metrics = snapshots.package_metrics(snapshots.relative_measures(frame(spark, EXPORTS["file_measures"], measures)))
-    assert rows(metrics.drop("project_name", "version")) == [("", 1, 0, 0, 0, 0, 0, 0), ("p", 2, 15, 100, 2, 7.5, 1, 50)]
+    assert rows(metrics.drop("project_name", "version")) == [
+        ("", 1, 0, 0, 0, 0, 0, 0),
+        ("p", 2, 15, 100, 2, 7.5, 1, 50),
+    ]
 
 
 def test_only_real_imports_of_declared_packages_make_cycles(spark):

@@ -19,7 +19,11 @@ def two_projects(folder, commits) -> str:
     """Exports of the declared projects ab and cd. Issue AB-2 is known from a saved page only."""
     return write_exports(
         folder,
-        project_declarations=[declaration(1, "ab", "main", repo_link="old"), declaration(2, "AB"), declaration(3, "cd")],
+        project_declarations=[
+            declaration(1, "ab", "main", repo_link="old"),
+            declaration(2, "AB"),
+            declaration(3, "cd"),
+        ],
         commit_records=commits,
         modified_files=[],
         tag_logs=[("ab", tag_log(("v1", "a", 50)))],

@@ -89,7 +89,9 @@ def test_regression_beats_the_median(outcomes, dataset):
     error = np.abs(predicted - actual)
     assert predicted.min() >= 0
     assert error.mean() <= 0.9 * np.abs(actual - np.median(actual)).mean()
-    assert rows(warehouse["regression_errors"]) == [pytest.approx((dataset.num_rows, error.mean(), np.mean(error**2) ** 0.5))]
+    assert rows(warehouse["regression_errors"]) == [
+        pytest.approx((dataset.num_rows, error.mean(), np.mean(error**2) ** 0.5))
+    ]
 
 
 def test_comparison_has_a_full_matrix_for_each_classifier(spark, small_dir, dataset):

@@ -24,7 +24,10 @@ def test_tag_log_keeps_line_order_and_skips_bad_and_repeated_lines(spark):
         "h4,2020-04-01 00:00:00 +0000,tag: v2"
     )
     versions = tag_logs.tag_versions(frame(spark, EXPORTS["tag_logs"], [("ab", log), ("cd", None), ("ef", "")]))
-    assert rows(versions) == [("ab", "rel/1 ", "h1", day(60), None, 1, "rel-1 "), ("ab", "v2", "h3", day(31), "rel/1 ", 2, "v2")]
+    assert rows(versions) == [
+        ("ab", "rel/1 ", "h1", day(60), None, 1, "rel-1 "),
+        ("ab", "v2", "h3", day(31), "rel/1 ", 2, "v2"),
+    ]
 
 
 def test_cells_are_found_by_class_and_read_with_nested_markup():
@@ -101,7 +104,14 @@ def test_feed_lines_must_be_complete_and_well_typed(spark):
         {"modified_files": [{"n_loc": "many"}]},
         {"modified_files": [{"diff": ["+a"]}]},
     ]
-    invalid = [None, "", "fetch stopped", valid[0][:-1], valid[0] * 2, *(json.dumps(minimal | fault) for fault in faults)]
+    invalid = [
+        None,
+        "",
+        "fetch stopped",
+        valid[0][:-1],
+        valid[0] * 2,
+        *(json.dumps(minimal | fault) for fault in faults),
+    ]
     feed = frame(spark, EXPORTS["commit_feed"], [(i, day(0), line) for i, line in enumerate(valid + invalid)])
     quarantined = rows(commit_feed.quarantined(commit_feed.deliveries(feed)), "feed_id", "line")
     assert [line for _, line in quarantined] == invalid
@@ -115,7 +125,9 @@ def test_latest_delivery_wins_whole(spark):
         (4, day(3), feed_line("a", 1, "invalid", commit_seq=None)),
     ]
     latest = commit_feed.last_deliveries(commit_feed.deliveries(frame(spark, EXPORTS["commit_feed"], feed)))
-    assert rows(latest, "commit_message", "author", "merge", "feed_id", "n_deliveries") == [("winner", None, True, 3, 3)]
+    assert rows(latest, "commit_message", "author", "merge", "feed_id", "n_deliveries") == [
+        ("winner", None, True, 3, 3)
+    ]
 
 
 def test_newest_valid_report_decides_each_commit(spark):

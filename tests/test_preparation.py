@@ -168,5 +168,7 @@ def test_features_that_are_constant_within_classes_rank_last(wide):
 
 
 def test_tied_values_share_their_mean_rank(wide):
-    found = dict(rows(statistics.correlations(wide, columns.feature_columns(wide), "time_spent"), "feature", "spearman"))
+    found = dict(
+        rows(statistics.correlations(wide, columns.feature_columns(wide), "time_spent"), "feature", "spearman")
+    )
     assert found == pytest.approx({"n_commits": 1, "pkg_loc": None, "move_class": 0.75**0.5, "pkg_cc": -0.5})

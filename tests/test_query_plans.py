@@ -38,7 +38,9 @@ def test_diffs_and_messages_are_never_shuffled(plan, name):
     assert shuffled and not re.findall(r"\b(?:diff|commit_message|details)#", " ".join(shuffled))
 
 
-@pytest.mark.parametrize(("name", "column"), [("issue_packages", "diff"), ("file_hotspots", "diff"), ("source_roots", "content")])
+@pytest.mark.parametrize(
+    ("name", "column"), [("issue_packages", "diff"), ("file_hotspots", "diff"), ("source_roots", "content")]
+)
 def test_large_columns_are_not_read_unless_needed(plan, name, column):
     assert not any(f"{column}:" in schema for schema in re.findall("ReadSchema: (.*)", plan(name)))
 

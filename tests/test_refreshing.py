@@ -76,6 +76,9 @@ def test_refresh_is_all_or_nothing_and_repeatable(spark, source, warehouse_dir,
 def test_invalid_lines_are_quarantined_once_with_a_reason(spark, source, warehouse_dir):
     for _ in range(2):
         accepted = refreshing.ingest_commit_feed(spark, source, warehouse_dir)
-    assert rows(accepted, "commit_hash", "n_files", "feed_id", "n_deliveries") == [("new", 1, 3, 1), ("resent", 0, 1, 2)]
+    assert rows(accepted, "commit_hash", "n_files", "feed_id", "n_deliveries") == [
+        ("new", 1, 3, 1),
+        ("resent", 0, 1, 2),
+    ]
     [(feed_id, reason)] = rows(Warehouse(spark, warehouse_dir)[refreshing.QUARANTINE], "feed_id", "reason")
     assert feed_id == 4 and "complete JSON object" in reason

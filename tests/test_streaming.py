@@ -32,7 +32,9 @@ NEVER_REPEATED = ("commit_feed", "staged_extracts")
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
 def test_shuffled_batches_and_a_crash_give_the_batch_result(spark, small_dir, tmp_path, warehouse_dir, job):
     table, streamed, at_rest = STREAMS[job]
-    source = write_exports(tmp_path / "exports", **{name: pq.read_table(f"{small_dir}/{name}.parquet") for name in at_rest})
+    source = write_exports(
+        tmp_path / "exports", **{name: pq.read_table(f"{small_dir}/{name}.parquet") for name in at_rest}
+    )
     for name in streamed:
         export = pq.read_table(f"{small_dir}/{name}.parquet")
         order = list(range(export.num_rows))
@@ -48,7 +50,9 @@ def test_shuffled_batches_and_a_crash_give_the_batch_result(spark, small_dir, tm
 
 def test_a_late_page_moves_the_first_sighting_but_not_the_last(spark, tmp_path, warehouse_dir):
     def land(page_id, fetched, **cells):
-        source = write_exports(tmp_path, issue_pages=[(page_id, "ab", day(fetched), page({"issuekey": "AB-1"} | cells))])
+        source = write_exports(
+            tmp_path, issue_pages=[(page_id, "ab", day(fetched), page({"issuekey": "AB-1"} | cells))]
+        )
         state = jobs.stream_issue_state(spark, source, warehouse_dir)
         return rows(state, "resolution", "time_spent", "last_fetched_at", "n_sightings", "time_added")
 
