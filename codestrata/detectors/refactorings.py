@@ -5,7 +5,7 @@ matched with those on added lines. A match counts only if it is the sole one on
 guesses out and makes matching an aggregation rather than a comparison of all pairs.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from codestrata.detectors.rules import Rule, apply_rules
@@ -16,7 +16,9 @@ from codestrata.operators.changes import each_once
 from codestrata.runtime import materialize
 from codestrata.schemas import COMMIT
 
-_MODIFIER = rf"(?:public|protected|private|static|final|abstract|synchronized|volatile|transient|default){WORD_END}"
+_ACCESS_MODIFIERS = ("public", "protected", "private")
+_OTHER_MODIFIERS = ("static", "final", "abstract", "synchronized", "volatile", "transient", "default")
+_MODIFIER = f"(?:{'|'.join(_ACCESS_MODIFIERS + _OTHER_MODIFIERS)})"
 _NOT_A_TYPE = rf"(?:return|new|throw|else|import|package|assert|break|continue|yield|case|do|record){WORD_END}"
 
 # A declaration at the start of a line. A method's first statement is captured without being consumed.
@@ -25,7 +27,8 @@ _DECLARATION = (
     rf"(?!{_NOT_A_TYPE})({WORD}(?:\.{WORD})*+(?:{TYPE_ARGUMENTS})?(?:\[\])*+) ({WORD})\s?"
     rf"(?:(\([^()]*+\))\s?(?:throws\s([^{{;]++))?(?:;|\{{(?=\s?([^;{{}}]*+)))|=\s?([^;]++);|;)"
 )
-_PARTS = {"prefix": 1, "type": 2, "name": 3, "parameters": 4, "thrown": 5, "first_statement": 6, "value": 7}
+_PARTS = ("prefix", "type", "name", "parameters", "thrown", "first_statement", "value")
+_PARAMETER = rf"((?:{TYPE_ARGUMENTS}|[^\s,(<])++)\s({WORD})\s?[,)]"
 
 _HUNK = [*COMMIT, "path", "hunk_no"]
 _CHANGED = "{before.name} in {before.path}"
@@ -149,55 +152,57 @@ def _file_refactorings(changes: DataFrame) -> DataFrame:
     return found.groupBy(*COMMIT, "label", "explanation").agg(F.expr("min(old_path) AS path"))
 
 
-def _declarations(changes: DataFrame) -> DataFrame:
-    """One row per declaration on the removed or ``added`` lines of each hunk, taken apart."""
+def _diff_sides(changes: DataFrame) -> DataFrame:
+    """Two rows per Java file, for its removed and its ``added`` lines, with the bare code of each of its ``hunks``."""
+
+    def code_per_hunk(sign: str) -> Column:
+        marks_and_other_lines = rf"(?md)^(?:\{sign}(?!\{sign}\{sign})|[^\n]*\n?)"
+        hunks = F.split("diff", r"\n(?=@@)")
+        return F.transform(hunks, lambda hunk: java.bare_code(F.regexp_replace(hunk, marks_and_other_lines, "")))
+
     files = each_once(changes, "coalesce(old_path, new_path) AS path", "diff").where(paths.has_java_extension("path"))
-    for name, sign in (("removed_hunks", "-"), ("added_hunks", "+")):
-        other_lines = rf"(?md)^(?:\{sign}(?!\{sign}\{sign})|[^\n]*+\n?)"
-        hunks = F.split("diff", "(?md)^(?=@@)")
-        files = compute_once(
-            files, name, F.transform(hunks, lambda hunk: java.bare_code(F.regexp_replace(hunk, other_lines, "")))
-        )
-    sides = files.selectExpr(
-        *COMMIT,
-        "path",
-        """stack(2, false, removed_hunks, array_join(removed_hunks, ' '), array_join(added_hunks, ' '),
-            true, added_hunks, array_join(added_hunks, ' '), array_join(removed_hunks, ' '))
-        AS (added, hunks, this_side, other_side)""",
-    ).selectExpr("* EXCEPT (hunks)", "posexplode(hunks) AS (hunk_no, code)")
-    parts = F.arrays_zip(
-        *(F.regexp_extract_all("code", F.lit(_DECLARATION), group).alias(name) for name, group in _PARTS.items())
-    )
-    declared = sides.select("*", F.inline(parts))
+    both = compute_once(files, "sides", F.array(code_per_hunk("-"), code_per_hunk("+")))
+    return both.selectExpr(
+        *COMMIT, "path", "stack(2, false, sides[0], sides[1], true, sides[1], sides[0]) AS (added, hunks, others)"
+    ).selectExpr("* EXCEPT (others)", "array_join(hunks, ' ') AS this_side", "array_join(others, ' ') AS other_side")
+
+
+def _declarations(changes: DataFrame) -> DataFrame:
+    """One row per declaration on either side of each hunk, taken apart."""
 
-    def listed(text: str, pattern: str, group: int = 0):
+    def listed(text: str, pattern: str, group: int = 0) -> Column:
         return F.regexp_extract_all(text, F.lit(pattern), group)
 
-    parameter = rf"((?:{TYPE_ARGUMENTS}|[^\s,(<])++)\s({WORD})\s?[,)]"
-    content = r"IF(parameters = '', value, regexp_replace(first_statement, '^return ', ''))"
-    return declared.withColumn(
-        "access", F.regexp_extract("prefix", java.keyword("public", "protected", "private"), 0)
-    ).select(
-        *_HUNK,
-        "added",
-        F.expr(
-            "CASE WHEN parameters <> '' THEN 'Method' WHEN access <> '' THEN 'Attribute' ELSE 'Variable' END AS kind"
-        ),
-        "name",
-        "type",
-        "value",
-        "access",
-        listed(
-            "prefix", java.keyword("static", "final", "abstract", "synchronized", "volatile", "transient")
-        ).alias("modifiers"),
-        listed("prefix", f"@{WORD}").alias("annotations"),
-        listed("thrown", r"[^,\s]++").alias("thrown"),
-        listed("parameters", parameter, 1).alias("parameter_types"),
-        listed("parameters", parameter, 2).alias("parameter_names"),
-        F.expr(
-            f"""length({content}) > 1 AND contains(other_side, {content})
-            AND length(replace(this_side, name)) < length(this_side) - length(name) AS replaces_code"""
-        ),
+    # One pass rewrites each declaration as its parts, set off by characters that bare code never holds.
+    as_parts = "\r" + "".join(f"${group}\t" for group in range(1, len(_PARTS) + 1))
+    declared = (
+        _diff_sides(changes)
+        .selectExpr("* EXCEPT (hunks)", "posexplode(hunks) AS (hunk_no, code)")
+        .withColumn("found", F.explode(F.split(F.regexp_replace("code", _DECLARATION, as_parts), "\r")))
+        .where(F.col("found").contains("\t"))
+        .withColumn("parts", F.split("found", "\t"))
+        .selectExpr("*", *(f"parts[{index}] AS {name}" for index, name in enumerate(_PARTS)))
+        .withColumn("access", F.regexp_extract("prefix", java.keyword(*_ACCESS_MODIFIERS), 0))
+    )
+    kind = "CASE WHEN parameters <> '' THEN 'Method' WHEN access <> '' THEN 'Attribute' ELSE 'Variable' END"
+    content = "IF(parameters = '', value, regexp_replace(first_statement, '^return ', ''))"
+    content_on_other_side = f"length({content}) > 1 AND contains(other_side, {content})"
+    name_used_again = "length(replace(this_side, name)) < length(this_side) - length(name)"
+    # A local variable cannot leave its file, so one without a trace on the other side matches nothing.
+    matchable = "kind <> 'Variable' OR contains(other_side, name) OR contains(other_side, value)"
+    return (
+        compute_once(declared, "kind", F.expr(kind))
+        .where(matchable)
+        .select(
+            *_HUNK,
+            *("added", "kind", "name", "type", "value", "access"),
+            listed("prefix", java.keyword(*_OTHER_MODIFIERS)).alias("modifiers"),
+            listed("prefix", f"@{WORD}").alias("annotations"),
+            listed("thrown", r"[^,\s]+").alias("thrown"),
+            listed("parameters", _PARAMETER, 1).alias("parameter_types"),
+            listed("parameters", _PARAMETER, 2).alias("parameter_names"),
+            F.expr(f"{content_on_other_side} AND {name_used_again} AS replaces_code"),
+        )
     )
 
 

@@ -222,9 +222,9 @@ def _package_figures(types: DataFrame, uses: DataFrame) -> DataFrame:
     )
     inner = uses.where("source_package = target_package").select(*ROOT, "source_package", "source", "target")
     clusters, cycle_sizes = in_parallel(
-        types.sparkSession, lambda: graphs.connected_components(
-            inner, [*ROOT, "source_package"]
-        ), lambda: _cycle_sizes(edges)
+        types.sparkSession,
+        lambda: graphs.connected_components(inner, [*ROOT, "source_package"]),
+        lambda: _cycle_sizes(edges),
     )
     return _summed(
         [

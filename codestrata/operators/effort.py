@@ -1,15 +1,15 @@
-"""Where logged time went, and which issues the effort dataset can use."""
+"""Where logged time went."""
 
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from codestrata.frames import union_all, with_totals
+from codestrata.frames import with_totals
 from codestrata.functions.text import label_name
 from codestrata.operators.quantiles import group_quantiles
 from codestrata.runtime import materialize
-from codestrata.schemas import COMMIT, ISSUE, PACKAGE_VERSION, PROJECT
+from codestrata.schemas import COMMIT, ISSUE, PACKAGE_VERSION
 
 
 def by_refactoring_type(logged_links: DataFrame, refactorings: DataFrame) -> DataFrame:
@@ -54,12 +54,3 @@ def by_package(packages: DataFrame, smells: DataFrame, static_metrics: DataFrame
             "try_divide(time_spent, pkg_loc) AS seconds_per_line",
         )
     )
-
-
-def funnel(stages: dict[str, DataFrame]) -> DataFrame:
-    """One row per project and one column per stage, counting the project's rows in that stage."""
-    counts = union_all(
-        rows.groupBy(*PROJECT).agg(F.expr("count(*) AS n")).withColumn("stage", F.lit(name))
-        for name, rows in stages.items()
-    )
-    return counts.groupBy(*PROJECT).agg(*(F.expr(f"sum(IF(stage = '{name}', n, 0)) AS {name}") for name in stages))

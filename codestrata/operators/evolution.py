@@ -10,7 +10,7 @@ from codestrata.schemas import COMMIT, PACKAGE_VERSION, PROJECT, VERSION
 def analysed_versions(versions: DataFrame, reports: DataFrame) -> DataFrame:
     """The versions that have reports, each with its ``step`` and the analysed versions around it."""
     in_order = Window.partitionBy(*PROJECT).orderBy("version_seq")
-    return versions.join(reports.select(*VERSION).distinct(), VERSION).select(
+    return versions.join(reports.select(*VERSION).distinct(), VERSION, "left_semi").select(
         *VERSION,
         F.row_number().over(in_order).alias("step"),
         F.lag("version").over(in_order).alias("baseline_version"),
@@ -34,8 +34,8 @@ def package_metric_changes(static_metrics: DataFrame, versions: DataFrame) -> Da
     measured = static_metrics.select(*VERSION).distinct()
     comparisons = (
         versions.withColumnRenamed("previous_version", "baseline_version")
-        .join(measured, VERSION)
-        .join(measured.withColumnRenamed("version", "baseline_version"), [*PROJECT, "baseline_version"])
+        .join(measured, VERSION, "left_semi")
+        .join(measured.withColumnRenamed("version", "baseline_version"), [*PROJECT, "baseline_version"], "left_semi")
     )
     status = "CASE WHEN bool_and(after) THEN 'added' WHEN bool_or(after) THEN 'kept' ELSE 'removed' END"
     changes = [f"sum(IF(after, pkg_{name}, -pkg_{name})) AS {name}_change" for name in ("files", "loc", "cc")]

@@ -6,7 +6,7 @@ of a plan with several expressions per column.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from codestrata.frames import quoted, string_array
@@ -35,6 +35,7 @@ def anova_ranking(rows: DataFrame, features: Sequence[str], label: str) -> DataF
     The score is null with fewer than two classes, or if the feature is constant within every class. Scores are
     compared at six decimals, so that float noise does not decide between equal features.
     """
+    feature = Window.partitionBy("position")
     classes = (
         stacked(rows, features, label)
         .groupBy("position", label)
@@ -44,9 +45,7 @@ def anova_ranking(rows: DataFrame, features: Sequence[str], label: str) -> DataF
             F.expr("var_pop(value) AS variance"),
             F.expr("min(value) < max(value) AS varies"),
         )
-        .withColumn(
-            "overall", F.expr("sum(n * mean) OVER (PARTITION BY position) / sum(n) OVER (PARTITION BY position)")
-        )
+        .withColumn("overall", F.sum(F.expr("n * mean")).over(feature) / F.sum("n").over(feature))
     )
     between = "sum(n * pow(mean - overall, 2)) / (count(*) - 1)"
     within = "sum(n * variance) / (sum(n) - count(*))"
@@ -69,9 +68,8 @@ def correlations(rows: DataFrame, features: Sequence[str], target: str) -> DataF
     """
     varies = f"min(value) < max(value) AND min({target}) < max({target})"
     linear = f"try_divide(covar_pop(value, {target}), stddev_pop(value) * stddev_pop({target}))"
-    pearson = stacked(rows, features, target).groupBy("position").agg(
-        F.expr(f"IF({varies}, {linear}, NULL) AS pearson")
-    )
+    by_feature = stacked(rows, features, target).groupBy("position")
+    pearson = by_feature.agg(F.expr(f"IF({varies}, {linear}, NULL) AS pearson"))
 
     target_counts = overall_sum_before(rows.groupBy(target).agg(F.expr("count(*) AS n")), "n", [target])
     target_ranks = target_counts.selectExpr(target, f"{_CENTRED_RANK} AS target_rank")
@@ -98,16 +96,13 @@ def approximate_quantiles(
     rows: DataFrame, columns: Sequence[str], percents: Sequence[int], accuracy: int = 2000
 ) -> DataFrame:
     """An ``estimate`` per ``metric`` and ``percent``, in one pass, with a rank error of at most 1 / accuracy."""
-    fractions = ", ".join(f"{percent:d} / 100" for percent in percents)
-    sketches = ", ".join(
-        f"percentile_approx(double({quoted(name)}), array({fractions}), {accuracy:d})" for name in columns
-    )
+    listed = f"array({', '.join(f'{percent:d}' for percent in percents)})"
+    estimates = F.percentile_approx("value", [percent / 100 for percent in percents], accuracy)
     return (
-        rows.agg(F.expr("count(*) AS n_values"), F.expr(f"array({sketches}) AS sketches"))
-        .where("n_values > 0")
-        .select("n_values", F.explode(F.map_from_arrays(string_array(columns), "sketches")).alias("metric", "found"))
-        .selectExpr(
-            "*", f"explode(map_from_arrays(array({', '.join(map(str, percents))}), found)) AS (percent, estimate)"
-        )
-        .select("metric", "percent", "n_values", "estimate")
+        stacked(rows, columns)
+        .groupBy("position")
+        .agg(F.expr("count(*) AS n_values"), estimates.alias("estimates"))
+        .withColumn("metric", F.get(string_array(columns), "position"))
+        .selectExpr("*", "posexplode(estimates) AS (index, estimate)")
+        .selectExpr("metric", f"{listed}[index] AS percent", "n_values", "estimate")
     )

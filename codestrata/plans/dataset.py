@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from codestrata.frames import Projects
 from codestrata.ml import filters
-from codestrata.operators import columns, effort, features, issues, statistics
+from codestrata.operators import columns, features, inventory, issues, statistics
 from codestrata.operators.discretize import discretize
 from codestrata.operators.outliers import remove_outliers
 from codestrata.plans.tables import Tables, open_tables
@@ -34,8 +34,7 @@ def architectural_features(spark: SparkSession, source_dir: str, mode: str = "ke
     """The effort dataset with only the architectural refactorings as features, or with mode ``drop`` without."""
     tables = open_tables(spark, source_dir)
     # Keeping them needs no versions, changes, metrics or smells.
-    logged = tables.links_with_time.where("time_spent <> 0")
-    dataset = classified(_refactored(tables, logged)) if mode == "keep" else effort_dataset(tables)
+    dataset = classified(_refactored(tables, _logged_links(tables))) if mode == "keep" else effort_dataset(tables)
     return columns.restrict_features(columns.widen(dataset), ARCHITECTURAL_REFACTORINGS, mode)
 
 
@@ -80,7 +79,7 @@ def dataset_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     refactoring_commits = tables.refactoring_miner.selectExpr(*COMMIT, "true AS refactors").distinct()
     links = materialize(tables.links_with_time.join(refactoring_commits, COMMIT, "left"))
     refactored = materialize(issues.logged_times(links.where("refactors")))
-    return effort.funnel(
+    return inventory.counts_side_by_side(
         {
             "n_commits": tables.git_commits,
             "n_linked_commits": links.select(*COMMIT).distinct(),
@@ -95,7 +94,7 @@ def dataset_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def effort_dataset(tables: Tables) -> DataFrame:
     """The rows of :func:`issue_dataset`, with the counts as lists."""
-    logged = tables.links_with_time.where("time_spent <> 0")
+    logged = _logged_links(tables)
     return _with_all_features(tables, logged, lambda: classified(_refactored(tables, logged)))
 
 
@@ -110,6 +109,10 @@ def classified(logged: DataFrame) -> DataFrame:
     return classes.select(*_TARGET, *(name for name in logged.columns if name not in _TARGET))
 
 
+def _logged_links(tables: Tables) -> DataFrame:
+    return tables.links_with_time.where("time_spent <> 0")
+
+
 def _refactored(tables: Tables, links: DataFrame) -> DataFrame:
     return materialize(features.issue_refactorings(links, tables.refactoring_miner, "time_spent"))
 
@@ -121,17 +124,17 @@ def _with_all_features(tables: Tables, links: DataFrame, find_issues: Callable[[
         released = materialize(features.released_links(links, tables.git_commit_release))
         return released, materialize(features.issue_packages(released, tables.change_rows).drop("old_path"))
 
-    issue_rows, (released, packages), churn, package_figures = in_parallel(
-        links.sparkSession,
-        find_issues,
-        find_packages,
-        lambda: materialize(features.java_churn(tables.change_rows)),
-        lambda: materialize(
-            features.package_features(tables.static_metrics, features.package_smells(tables.designite_smells))
-        ),
-    )
+    def measure_commits() -> DataFrame:
+        return materialize(features.java_churn(tables.change_rows))
+
+    def measure_packages() -> DataFrame:
+        smells = features.package_smells(tables.designite_smells)
+        return materialize(features.package_features(tables.static_metrics, smells))
+
+    steps = (find_issues, find_packages, measure_commits, measure_packages)
+    chosen, (released, packages), churn, package_figures = in_parallel(links.sparkSession, *steps)
     return features.issue_features(
-        issue_rows, features.issue_commit_metrics(released, churn), features.sum_over_packages(
-            packages, package_figures
-        )
+        chosen,
+        features.issue_commit_metrics(released, churn),
+        features.sum_over_packages(packages, package_figures),
     )

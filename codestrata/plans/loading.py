@@ -10,15 +10,22 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from codestrata.frames import Projects, string_array, union_all
-from codestrata.operators import links, merge
+from codestrata.frames import Projects
+from codestrata.operators import links
+from codestrata.operators.inventory import rows_per_project
 from codestrata.plans.tables import DerivedTables, StoredTables
 from codestrata.runtime import in_parallel, materialize
-from codestrata.schemas import ISSUE, PROJECT, WAREHOUSE
+from codestrata.schemas import PROJECT, WAREHOUSE
 from codestrata.sources import issue_pages, records, refactoring_reports, smell_reports
 from codestrata.sources.exports import Exports
 from codestrata.sources.warehouse import Warehouse
 
+# The tables that come from reports, each with the format of those and the table for what cannot be read.
+_LOADED_FROM_REPORTS = {
+    "refactoring_miner": (refactoring_reports, "rejected_refactoring_reports"),
+    "designite_smells": (smell_reports, "rejected_smell_records"),
+}
+
 
 def load_projects(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, projects: Projects = None
@@ -115,7 +122,7 @@ def autopopulate_warehouse(
     tables = DerivedTables(spark, source_dir, chosen if project is None else [project.lower()], interval_days)
 
     def load(name: str) -> None:
-        warehouse.history(name).replace_projects(rows_to_load(tables, name, warehouse, chosen), chosen)
+        _replace_projects(tables, warehouse, name, chosen)
 
     def load_and_link() -> None:
         in_parallel(spark, partial(load, "git_commits"), partial(load, "jira_issues"))
@@ -144,37 +151,25 @@ def declared_projects(
     return materialize(declared.select(*PROJECT))
 
 
-def rows_to_load(tables: DerivedTables, name: str, warehouse: Warehouse, scope: DataFrame) -> DataFrame:
-    """The rows of a table, after setting aside whatever of its exports cannot be loaded."""
-    match name:
-        case "jira_issues":
-            return current_issues(tables)
-        case "refactoring_miner":
-            reports, parsed, rejects = refactoring_reports, tables.parsed_refactoring_reports, "refactoring_reports"
-        case "designite_smells":
-            reports, parsed, rejects = smell_reports, tables.parsed_smell_reports, "smell_records"
-        case _:
-            return getattr(tables, name)
-    parsed = materialize(parsed)
-    warehouse.table(f"rejected_{rejects}").replace(reports.rejected(parsed), scope)
-    return reports.findings(parsed)
-
-
-def current_issues(tables: DerivedTables) -> DataFrame:
-    """The exported issues, overlaid with their latest states on the saved pages."""
-    return merge.upserted(tables.jira_issues, issue_pages.latest_states(tables.exports.documents("issue_pages")), ISSUE)
-
-
-def count_rows(tables: dict[str, DataFrame], into: str) -> DataFrame:
-    """The number of rows per ``project_name`` and ``table_name``, where there are any."""
-    named = union_all(rows.selectExpr(*PROJECT, f"'{name}' AS table_name") for name, rows in tables.items())
-    return named.groupBy(*PROJECT, "table_name").agg(F.expr(f"count(*) AS {into}"))
+def current_rows(tables: DerivedTables, name: str) -> DataFrame:
+    """The rows that a table is to hold. Issues are overlaid with their latest states on the saved pages."""
+    if name == "jira_issues":
+        return issue_pages.latest_states(tables.exports.documents("issue_pages"), tables.issue_rows)
+    return getattr(tables, name)
 
 
-def rows_per_project(projects: DataFrame, tables: dict[str, DataFrame], into: str) -> DataFrame:
-    """:func:`count_rows` for exactly the given projects, zeros included."""
-    grid = projects.select(*PROJECT, F.explode(string_array(tables)).alias("table_name"))
-    return grid.join(count_rows(tables, into), [*PROJECT, "table_name"], "left").fillna(0, into)
+def _replace_projects(tables: DerivedTables, warehouse: Warehouse, name: str, scope: DataFrame) -> None:
+    """Load one table. Reports are parsed once, for both their findings and their rejects."""
+    if name not in _LOADED_FROM_REPORTS:
+        warehouse.history(name).replace_projects(current_rows(tables, name), scope)
+        return
+    report_format, rejects = _LOADED_FROM_REPORTS[name]
+    parsed = materialize(report_format.read(tables.exports))
+    in_parallel(
+        warehouse.spark,
+        lambda: warehouse.history(name).replace_projects(report_format.findings(parsed), scope),
+        lambda: warehouse.table(rejects).replace(report_format.rejected(parsed), scope),
+    )
 
 
 def _load(
@@ -187,6 +182,5 @@ def _load(
 ) -> DataFrame:
     tables = DerivedTables(spark, source_dir, projects)
     warehouse = Warehouse(spark, warehouse_dir)
-    scope = tables.exports.projects_in(*exports)
-    warehouse.history(name).replace_projects(rows_to_load(tables, name, warehouse, scope), scope)
+    _replace_projects(tables, warehouse, name, tables.exports.projects_in(*exports))
     return warehouse[name]

@@ -14,7 +14,8 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from codestrata.plans.loading import current_issues, declared_projects, rows_per_project
+from codestrata.operators.inventory import rows_per_project
+from codestrata.plans.loading import current_rows, declared_projects
 from codestrata.plans.restoring import load_extracts
 from codestrata.plans.tables import DerivedTables
 from codestrata.runtime import in_parallel
@@ -25,7 +26,7 @@ from codestrata.sources.staging import StagingArea, checked_stamp
 from codestrata.sources.warehouse import Warehouse
 
 ACTIONS = ("generate", "load")
-EXAMPLE_CONFIG = "master_branch_history.toml"
+_EXAMPLE = "master_branch_history.toml"
 
 
 @dataclass(frozen=True)
@@ -63,6 +64,11 @@ class RunConfig:
         parse = json.loads if path.endswith(".json") else tomllib.loads
         return cls.from_settings(parse(Path(path).read_text(encoding="utf-8")))
 
+    @classmethod
+    def example(cls) -> "RunConfig":
+        """The configuration that ships beside this module."""
+        return cls.from_settings(tomllib.loads(resources.files(__package__).joinpath(_EXAMPLE).read_text()))
+
     @property
     def kinds(self) -> list[Kind]:
         """The kinds of extract involved. Projects and versions are cheap to derive and have none."""
@@ -92,15 +98,10 @@ class Populator:
         stamp = checked_stamp(stamp)
 
         def stage(kind: Kind) -> None:
-            rows = current_issues(self.tables) if kind.table == "jira_issues" else getattr(self.tables, kind.table)
-            self.staging.write(kind, rows, stamp, self.projects)
+            self.staging.write(kind, current_rows(self.tables, kind.table), stamp, self.projects)
 
         in_parallel(self.spark, *(partial(stage, kind) for kind in self.config.kinds))
 
-    def staged_records(self) -> DataFrame:
-        """The records of the newest extracts of the chosen projects and tables."""
-        return split(self.staging.read_newest(self.config.kinds, self.projects))
-
     def load(self) -> None:
         """Replace the chosen projects' rows with those of their newest extracts."""
         if self.config.kinds:
@@ -114,7 +115,8 @@ class Populator:
         """Per chosen project and table, the records in its newest extract and its rows in the warehouse."""
         stored = {name: self.warehouse[name] for name in self.config.tables}
         key = [*PROJECT, "table_name"]
-        staged = self.staged_records().groupBy(*PROJECT, table_of("kind").alias("table_name")).count()
+        records = split(self.staging.read_newest(self.config.kinds, self.projects))
+        staged = records.groupBy(*PROJECT, table_of("kind").alias("table_name")).count()
         loaded = rows_per_project(self.projects, stored, "n_loaded")
         return loaded.join(staged, key, "left").selectExpr(*key, "coalesce(count, 0) AS n_staged", "n_loaded")
 
@@ -149,12 +151,7 @@ def populate_by_config(
     Equal counts show that the extracts are complete and that loading is repeatable. The default configuration
     is the example beside this module.
     """
-    if config_file:
-        config = RunConfig.from_file(config_file)
-    else:
-        config = RunConfig.from_settings(
-            tomllib.loads(resources.files(__package__).joinpath(EXAMPLE_CONFIG).read_text())
-        )
+    config = RunConfig.from_file(config_file) if config_file else RunConfig.example()
     populator = Populator(spark, source_dir, config, warehouse_dir, staging_dir)
     populator.generate()
     populator.load()

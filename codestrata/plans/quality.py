@@ -8,6 +8,7 @@ from codestrata.plans.tables import DerivedTables, open_tables
 from codestrata.runtime import materialize
 from codestrata.schemas import COMMIT
 from codestrata.sources import refactoring_reports
+from codestrata.sources.exports import Exports
 from codestrata.sources.warehouse import Warehouse
 from codestrata.vocabulary import PACKAGE_METRICS, REFACTORING_TYPES
 
@@ -49,7 +50,7 @@ def refactoring_smell_effect(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def refactoring_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per project, the commits that the refactoring detector analysed and those where it found nothing."""
-    return refactoring_reports.coverage(DerivedTables(spark, source_dir).parsed_refactoring_reports)
+    return refactoring_reports.coverage(refactoring_reports.read(Exports(spark, source_dir)))
 
 
 def refactoring_sets(spark: SparkSession, source_dir: str, min_commits: int = 3, one_in: int = 500) -> DataFrame:

@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from codestrata.plans.loading import count_rows
+from codestrata.operators.inventory import count_rows
 from codestrata.plans.tables import open_tables
 from codestrata.runtime import in_parallel, materialize, scratch_path
 from codestrata.schemas import PROJECT, declare

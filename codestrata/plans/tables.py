@@ -77,21 +77,13 @@ class DerivedTables:
     def jira_issues(self) -> DataFrame:
         return records.issues(self.issue_rows)
 
-    @cached_property
-    def parsed_refactoring_reports(self) -> DataFrame:
-        return refactoring_reports.parse(self.exports.documents("refactoring_reports"))
-
     @cached_property
     def refactoring_miner(self) -> DataFrame:
-        return refactoring_reports.findings(self.parsed_refactoring_reports)
-
-    @cached_property
-    def parsed_smell_reports(self) -> DataFrame:
-        return smell_reports.parse(self.exports.documents("smell_reports", *smell_reports.REPORT))
+        return refactoring_reports.findings(refactoring_reports.read(self.exports))
 
     @cached_property
     def designite_smells(self) -> DataFrame:
-        return smell_reports.findings(self.parsed_smell_reports)
+        return smell_reports.findings(smell_reports.read(self.exports))
 
     @cached_property
     def static_metrics(self) -> DataFrame:

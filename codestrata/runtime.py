@@ -20,6 +20,7 @@ from codestrata import files
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MAX_CONCURRENT_JOBS = 12
+_BYTES_THAT_FILL_A_CORE = 32 * 2**20
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -116,6 +117,16 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     return in_parallel(frames[0].sparkSession, *(partial(materialize, rows) for rows in frames))
 
 
+def spread(rows: DataFrame, stored_bytes: int, *by: str) -> DataFrame:
+    """Deal out rows of text to all cores, ``by`` some columns if given, unless their files are large.
+
+    Text costs far more to parse than to read, so a scan too small to give every core an even share is worth a
+    shuffle. A large one is left as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *by) if stored_bytes < cores * _BYTES_THAT_FILL_A_CORE else rows
+
+
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once, so that their Spark jobs share the cluster, and return their results."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

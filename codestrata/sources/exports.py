@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from codestrata import files
 from codestrata.frames import Projects, for_projects, union_all
+from codestrata.runtime import spread
 from codestrata.schemas import EXPORTS, ddl
 
-_BYTES_THAT_FILL_A_CORE = 16 * 2**20
-
 
 @dataclass(frozen=True)
 class Exports:
@@ -31,14 +30,8 @@ class Exports:
         return for_projects(rows, self.projects) if "project_name" in EXPORTS[name] else rows
 
     def documents(self, name: str, *by: str) -> DataFrame:
-        """An export whose rows are about to be parsed.
-
-        Text compresses well and costs far more to parse than to read, so an export too small to give every
-        core a split of its own is dealt out to all of them, ``by`` some columns if given. A large one is not shuffled.
-        """
-        cores = self.spark.sparkContext.defaultParallelism
-        size = files.size_in_bytes(self.spark, f"{self.path}/{name}.parquet")
-        return self[name].repartition(cores, *by) if size < cores * _BYTES_THAT_FILL_A_CORE else self[name]
+        """An export whose rows are about to be parsed, spread over all cores if it is small."""
+        return spread(self[name], files.size_in_bytes(self.spark, f"{self.path}/{name}.parquet"), *by)
 
     def projects_in(self, *names: str) -> DataFrame:
         """The projects that the named exports cover, which are the ones a load from them replaces."""

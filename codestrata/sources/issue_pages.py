@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from codestrata.frames import first_by
+from codestrata.frames import first_by, union_all
 from codestrata.functions.text import parse_digits, split_on_white_space
 from codestrata.functions.times import parse_tracker_time
 from codestrata.runtime import task_function
@@ -45,7 +45,8 @@ def sightings(pages: DataFrame) -> DataFrame:
     )
 
 
-def latest_states(pages: DataFrame) -> DataFrame:
-    """Each issue as it was last seen on any page."""
-    newest_first = (F.desc("fetched_at"), F.desc("page_id"), F.desc("row_no"))
-    return first_by(sightings(pages), ISSUE, *newest_first).selectExpr(*WAREHOUSE["jira_issues"])
+def latest_states(pages: DataFrame, *exported: DataFrame) -> DataFrame:
+    """Each issue as it was last seen on any page, or else as it stands in the ``exported`` issue rows."""
+    newest_first = (F.desc_nulls_last("fetched_at"), F.desc("page_id"), F.desc("row_no"))
+    states = union_all([sightings(pages), *exported])
+    return first_by(states, ISSUE, *newest_first).selectExpr(*WAREHOUSE["jira_issues"])

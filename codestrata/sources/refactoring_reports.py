@@ -7,6 +7,7 @@ from codestrata.frames import compute_once, in_parts
 from codestrata.functions.json_text import parse_object
 from codestrata.functions.paths import folder
 from codestrata.schemas import COMMIT, PROJECT
+from codestrata.sources.exports import Exports
 
 _LAYOUT = """commits array<struct<
     sha1 string,
@@ -19,6 +20,11 @@ _AS_FINDING = """named_struct(
 _ROWS_PER_REPORT = 500
 
 
+def read(exports: Exports) -> DataFrame:
+    """The exported reports, parsed."""
+    return parse(exports.documents("refactoring_reports"))
+
+
 def parse(reports: DataFrame) -> DataFrame:
     """Replace ``report`` with its list of ``commits``, which is null if the report is invalid."""
     return compute_once(reports, "commits", parse_object("report", _LAYOUT)["commits"]).drop("report")
@@ -107,15 +113,12 @@ def as_reports(analysed: DataFrame, report_id: int) -> DataFrame:
 
     A row without a type stands for an analysed commit without findings. Pass materialised rows.
     """
+    listed = f"sort_array(collect_list({_AS_FINDING}) FILTER (WHERE refactoring_type IS NOT NULL))"
     return (
         in_parts(analysed, PROJECT, _ROWS_PER_REPORT)
         .repartition(*PROJECT, "part")
         .groupBy(*COMMIT, "part")
-        .agg(
-            F.expr(
-                f"sort_array(collect_list({_AS_FINDING}) FILTER (WHERE refactoring_type IS NOT NULL)) AS refactorings"
-            )
-        )
+        .agg(F.expr(f"{listed} AS refactorings"))
         .groupBy(*PROJECT, "part")
         .agg(F.expr("sort_array(collect_list(struct(commit_hash AS sha1, refactorings))) AS commits"))
         .selectExpr(f"{report_id:d}L AS report_id", *PROJECT, "to_json(struct(commits)) AS report")

@@ -10,6 +10,7 @@ from codestrata.frames import compute_once, in_parts
 from codestrata.functions.csv_text import join_fields, raw_fields, split_fields, split_records, unquote
 from codestrata.functions.paths import package_folder
 from codestrata.schemas import VERSION
+from codestrata.sources.exports import Exports
 
 # The levels that have a file of findings, and the columns that the smell table does without.
 LEVELS = ("Architecture", "Design", "Implementation")
@@ -20,6 +21,11 @@ REPORT = [*VERSION, "source_root", "file_name", "part"]
 _FINDINGS_PER_PART = 10_000
 
 
+def read(exports: Exports) -> DataFrame:
+    """The exported reports, parsed."""
+    return parse(exports.documents("smell_reports", *REPORT))
+
+
 def parse(reports: DataFrame) -> DataFrame:
     """One row per record of each report. A record too short to hold a finding is not ``complete``.
 

@@ -16,15 +16,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from codestrata import files
-from codestrata.frames import Projects, empty, for_projects
+from codestrata.frames import Projects, empty, for_projects, in_parts, union_all
 from codestrata.functions.times import parse_extract_stamp
-from codestrata.runtime import materialize, session_defaults, task_count
-from codestrata.schemas import PROJECT, ddl, declare
+from codestrata.runtime import materialize, session_defaults, spread, task_count
+from codestrata.schemas import ddl, declare
 from codestrata.sources import extracts
 from codestrata.sources.extracts import EXTRACT, STAMP_FORMAT, Kind
 
-_RECORDS_PER_PART = 50_000
+_RECORDS_PER_PART = 20_000
 _COMPLETE = "_complete"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _PARTS = declare("file_name string, run int, part string, content string")
 
 
@@ -45,23 +46,19 @@ class StagingArea:
         """Stage ``rows`` as one extract per project.
 
         Any of ``projects`` without rows gets an empty extract, so that a load does not fall back on an old one.
-        Partitioning by range gives a small project one file and spreads a large one over many tasks.
+        A small project becomes one file, and a large one many parts that different tasks write.
         """
         name = extracts.file_name("project_name", kind, checked_stamp(stamp)).alias("file_name")
-        rows = rows.withColumn("_present", F.lit(True))
+        records = materialize(rows.select(name, extracts.format_record(kind).alias("record")))
+        parts = in_parts(records, ["file_name"], _RECORDS_PER_PART)
         if projects is not None:
-            rows = materialize(rows)
-            idle = projects.join(rows.select(*PROJECT).distinct(), PROJECT, "left_anti")
-            rows = rows.unionByName(idle, allowMissingColumns=True)
+            idle = projects.select(name).join(records.select("file_name").distinct(), "file_name", "left_anti")
+            parts = union_all([parts, idle])
         runs = f"{self.path}/kind={kind.name}"
         run = f"{runs}/run={files.next_number(self.spark, runs, 'run=')}"
-        (
-            rows.repartitionByRange(task_count(self.spark), *PROJECT, F.xxhash64(*list(kind.fields)[:4]))
-            .select(name, F.when(F.col("_present"), extracts.format_record(kind)))
-            .write.partitionBy("file_name")
-            .option("maxRecordsPerFile", _RECORDS_PER_PART)
-            .text(run, lineSep="\r\n")
-        )
+        clustered = parts.repartition(task_count(self.spark), "file_name", "part").drop("part")
+        writer = clustered.write.partitionBy("file_name").option("maxRecordsPerFile", _RECORDS_PER_PART)
+        writer.text(run, lineSep="\r\n")
         if files.has_folders(self.spark, run):
             files.create_marker(self.spark, f"{run}/{_COMPLETE}")
 
@@ -71,15 +68,16 @@ class StagingArea:
         An extract can span several rows, each holding whole records. Of two with one name, the later run wins.
         The choice is made from names alone, and runs without a chosen extract are not read.
         """
-        runs = [self._complete_runs(kind) for kind in kinds]
+        runs_by_kind = [self._complete_runs(kind) for kind in kinds]
+        runs = [run for of_kind in runs_by_kind for run in of_kind]
         delivered = [name for name in files.children(self.spark, self.path) if name.endswith((".csv", ".json"))]
-        written = self._written_parts([run for of_kind in runs for run in of_kind])
-        parts = extracts.identify(written.unionByName(self._delivered_files(delivered)))
+        parts = extracts.identify(self._written_parts(runs).unionByName(self._delivered_files(delivered)))
         parts = parts.where(F.col("kind").isin([kind.name for kind in kinds]))
         if stamp is not None:
             parts = parts.where(F.col("staged_at") == parse_extract_stamp(F.lit(checked_stamp(stamp))))
-        contested = delivered or any(len(of_kind) > 1 for of_kind in runs)
+        contested = delivered or any(len(of_kind) > 1 for of_kind in runs_by_kind)
         parts = _in_force(parts, projects) if contested else for_projects(parts, projects)
+        parts = spread(parts, sum(files.size_in_bytes(self.spark, run) for run in runs))
         # A part of a JSON extract holds one small report per line.
         documents = r"IF(run > 0 AND endswith(file_name, '.json'), split(content, '\r\n'), array(content))"
         return parts.withColumn("content", F.expr(f"explode({documents})")).drop("run", "part")
@@ -94,10 +92,7 @@ class StagingArea:
             return empty(self.spark, _PARTS)
         reader = self.spark.read.schema("content string, kind string, run int, file_name string")
         # Left alone, Spark starts one listing task per project.
-        listing = {
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(self.spark.sparkContext.defaultParallelism)
-        }
-        with session_defaults(self.spark, listing):
+        with session_defaults(self.spark, {_LISTING_TASKS: str(task_count(self.spark))}):
             parts = reader.option("basePath", self.path).text(runs, wholetext=True)
         return parts.selectExpr("file_name", "run", "_metadata.file_name AS part", "content")
 

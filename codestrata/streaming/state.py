@@ -30,13 +30,9 @@ def new_links(commits: DataFrame, issues: DataFrame) -> DataFrame:
     """Each link between two streams, once, as soon as both its commit and its issue have arrived."""
     cited = links.citations(commits).distinct()
     known = links.citable_issues(issues.select(*ISSUE)).distinct()
-    return (
-        cited.withColumn("salt", F.expr(f"pmod(hash(commit_hash), {_CITATION_SALTS})"))
-        .join(
-            known.withColumn("salt", F.expr(f"explode(sequence(0, {_CITATION_SALTS - 1}))")), [*links.CITATION, "salt"]
-        )
-        .select(*LINK)
-    )
+    under_one_salt = cited.withColumn("salt", F.expr(f"pmod(hash(commit_hash), {_CITATION_SALTS})"))
+    under_every_salt = known.withColumn("salt", F.expr(f"explode(sequence(0, {_CITATION_SALTS - 1}))"))
+    return under_one_salt.join(under_every_salt, [*links.CITATION, "salt"]).select(*LINK)
 
 
 def issue_commit_metrics(modified_files: DataFrame, released: DataFrame) -> DataFrame:

@@ -71,9 +71,8 @@ SMELLY_ROOTS = {
     "God Component": ("org.p", many("p class T# {}", 31) + "\nq class A {}"),
     "Unstable Dependency": (
         "org.p",
-        many(
-            "u# import org.p.A; class U {}", 2
-        ) + "\np import org.q.B; class A {}\nq import org.r.C; class B {}\nr class C {}",
+        many("u# import org.p.A; class U {}", 2)
+        + "\np import org.q.B; class A {}\nq import org.r.C; class B {}\nr class C {}",
     ),
 }
 

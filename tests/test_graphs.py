@@ -65,9 +65,8 @@ def test_commits_get_the_first_release_that_descends_from_them(spark, task_limit
 
     reach = closure([(child, parent) for child in parents for parent in parents[child] if parent in parents])
     expected = {
-        sha: min(
-            (seq for seq, tag in enumerate(tagged, 1) if sha in reach.get(tag, ())), default=None
-        ) for sha in parents
+        sha: min((seq for seq, tag in enumerate(tagged, 1) if sha in reach.get(tag, ())), default=None)
+        for sha in parents
     }
     listed = [commit(sha, 0, parents=known) for sha, known in parents.items()] * 2 + [commit("40", 0, project="fork")]
     tags = frame(

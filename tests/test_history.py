@@ -141,9 +141,8 @@ def test_coupling_matches_counting_all_pairs(spark):
     together = Counter(pair for files in commits.values() for pair in combinations(sorted(set(files)), 2))
     own = Counter(path for files in commits.values() for path in set(files))
     expected = [(a, b, n, own[a], own[b], a[:2] != b[:2]) for (a, b), n in together.items() if n >= 3]
-    assert rows(
-        cooccurrence.change_coupling(edits(spark, commits)).drop("project_name", "coupling")
-    ) == sorted(expected)
+    coupled = cooccurrence.change_coupling(edits(spark, commits))
+    assert rows(coupled.drop("project_name", "coupling")) == sorted(expected)
 
 
 def test_coupling_counts_sweeping_commits_without_listing_their_pairs(spark):
