@@ -1,6 +1,7 @@
 """The few file operations the jobs need, on whatever file system Spark itself can reach."""
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
+def holds_any(spark: SparkSession, path: str, names: Iterable[str]) -> bool:
+    """Whether a folder directly holds an entry with one of the given plain names."""
+    system, pattern = _locate(spark, f"{path}/{{{','.join(names)}}}")
+    return len(system.globStatus(pattern) or ()) > 0
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path with its scheme, as Spark reports the files below it."""
     system, target = _locate(spark, path)
@@ -23,11 +30,12 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def children(spark: SparkSession, path: str) -> list[str]:
-    """The names directly inside a folder; none if the folder is missing."""
+    """The names directly inside a folder, without hidden ones such as checksums; none if the folder is missing."""
     system, folder = _locate(spark, path)
     if not system.exists(folder):
         return []
-    return [status.getPath().getName() for status in system.listStatus(folder)]
+    names = (status.getPath().getName() for status in system.listStatus(folder))
+    return [name for name in names if not name.startswith(".")]
 
 
 def has_folders(spark: SparkSession, path: str) -> bool:
@@ -54,13 +62,22 @@ def create_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(folder)
 
 
-def create_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Create a folder with a new name under ``parent``. That folder alone goes away when Spark exits."""
-    path = f"{parent.rstrip('/')}/codestrata-{uuid.uuid4().hex}"
-    system, folder = _locate(spark, path)
-    system.mkdirs(folder)
-    system.deleteOnExit(folder)
-    return path
+class TemporaryFolder:
+    """A newly made folder under ``parent``, which goes away when Spark exits or on :meth:`remove`.
+
+    It is the only thing that this package ever deletes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent.rstrip('/')}/codestrata-{uuid.uuid4().hex}"
+        self._system, self._folder = _locate(spark, self.path)
+        self._system.mkdirs(self._folder)
+        self._system.deleteOnExit(self._folder)
+
+    def remove(self) -> None:
+        """Delete the folder now."""
+        self._system.delete(self._folder, True)
+        self._system.cancelDeleteOnExit(self._folder)
 
 
 def next_number(spark: SparkSession, path: str, prefix: str) -> int:

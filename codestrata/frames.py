@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codestrata.schemas import PROJECT, Schema
@@ -42,13 +42,13 @@ def compute_once(rows: DataFrame, name: str, expression: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(expression)))
 
 
-def first_by(rows: DataFrame, key: Sequence[str], *order: Column | str) -> DataFrame:
-    """The first row of each key in the given order.
+def first_by(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
+    """The first row of each key in the given SQL order.
 
     Spark applies the rank limit before the shuffle too, so a hot key sends one row per input partition.
     """
-    rank = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+    rank = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {order})"
+    return rows.withColumn("_rank", F.expr(rank)).where("_rank = 1").drop("_rank")
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:

@@ -26,7 +26,7 @@ def raw_fields(record: Column | str) -> Column:
 def unquote(field: Column) -> Column:
     """The text of one of :func:`raw_fields`. Whatever follows a closing quote is kept as it is."""
     undoubled = F.regexp_replace(F.substr(field, F.lit(2)), '(?s)"(?:(")|(.*))', "$1$2")
-    return F.when(field.startswith('"'), undoubled).otherwise(field)
+    return F.coalesce(F.when(F.startswith(field, F.lit('"')), undoubled), field)
 
 
 def split_fields(record: Column | str) -> Column:

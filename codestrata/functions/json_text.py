@@ -3,24 +3,20 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "corrupt",
-    "maxStringLen": str(2**31 - 1),
-}
+_STRICT = f"""map(
+    'allowSingleQuotes', 'false',
+    'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'corrupt',
+    'maxStringLen', '{2**31 - 1}')"""
 
 
-def parse_object(text: Column | str, fields: str) -> Column:
-    """The struct with the DDL ``fields`` that ``text`` holds; null unless it is exactly one fitting object.
+def parse_object(text: str, fields: str) -> Column:
+    """The struct with the DDL ``fields`` in the column ``text``; null unless that is exactly one fitting object.
 
     ``from_json`` alone keeps the readable part of a damaged object and ignores whatever follows a complete
     one. Parsing the text inside an envelope, whose last field must still be reached, rejects both.
     """
-    envelope = F.concat(F.lit('{"objects": ['), text, F.lit('], "complete": true}'))
+    envelope = f"""concat('{{"objects": [', {text}, '], "complete": true}}')"""
     layout = f"objects array<struct<{fields}>>, complete boolean, corrupt string"
-
-    def intact(parsed: Column) -> Column:
-        return parsed["complete"] & parsed["corrupt"].isNull() & (F.size(parsed["objects"]) == 1)
-
-    return F.get(F.flatten(F.filter(F.array(F.from_json(envelope, layout, _STRICT)), intact)["objects"]), 0)
+    intact = "parsed -> parsed.complete AND parsed.corrupt IS NULL AND size(parsed.objects) = 1"
+    return F.expr(f"get(flatten(filter(array(from_json({envelope}, '{layout}', {_STRICT})), {intact}).objects), 0)")

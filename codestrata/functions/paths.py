@@ -41,7 +41,7 @@ def repository_relative(path: Column | str, project: Column | str) -> Column:
 
 def package_folder(source_root: Column | str, dotted_package: Column | str) -> Column:
     """The folder that holds a dotted Java package under a source root."""
-    root = F.rtrim(forward_slashes(source_root), F.lit("/"))
+    root = F.regexp_replace(forward_slashes(source_root), r"/+\z", "")
     return F.concat(root, F.lit("/"), F.replace(dotted_package, F.lit("."), F.lit("/")))
 
 

@@ -11,18 +11,17 @@ from pyspark.sql import functions as F
 _DATE = r"\d{4}-\d\d-\d\d"
 _TIME = r"\d\d:\d\d:\d\d"
 _FRACTION = r"(?:\.\d{1,9})?"
-_MONTHS = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
-_FIRST_YEAR_OF_1900S = 69
 
 
-def wall_clock(instant: Column | str, seconds_west: Column | int = 0) -> Column:
-    """The zoneless time, to the second, that a clock at the given offset shows at ``instant``."""
+def wall_clock(instant: Column | str, seconds_west: Column | None = None) -> Column:
+    """The zoneless time, to the second, that a clock at the given offset, or in UTC, shows at ``instant``."""
     epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return F.timestamp_add("SECOND", F.unix_seconds(instant) - seconds_west, epoch)
+    seconds = F.unix_seconds(instant)
+    return F.timestamp_add("SECOND", seconds if seconds_west is None else seconds - seconds_west, epoch)
 
 
-def local_date(instant: Column | str, seconds_west: Column | int = 0) -> Column:
-    """The calendar day of ``instant`` at the given offset."""
+def local_date(instant: Column | str, seconds_west: Column | None = None) -> Column:
+    """The calendar day of ``instant`` at the given offset, or in UTC."""
     return wall_clock(instant, seconds_west).cast("date")
 
 
@@ -76,10 +75,7 @@ def parse_extract_stamp(text: Column | str) -> Column:
 
 def parse_tracker_time(text: Column | str) -> Column:
     """The zoneless time of ``05/Mar/21 14:30`` or ``05/Mar/21``. Years from 69 on are in the 1900s."""
-    whole = F.regexp_substr(text, F.lit(r"\A\d\d?/[A-Za-z]{3}/\d\d(?: \d\d?:\d\d)?\z"))
-    parts = F.split(whole, "[/ ]")
-    day, month, year, clock = (F.get(parts, index) for index in range(4))
-    century = F.when(year.cast("int") >= _FIRST_YEAR_OF_1900S, "19").otherwise("20")
-    month_number = F.find_in_set(F.lower(month), F.lit(_MONTHS))
-    iso = F.format_string("%s%s-%s-%s %s", century, year, month_number, day, F.coalesce(clock, F.lit("00:00")))
-    return iso.try_cast("timestamp_ntz")
+    whole = F.regexp_substr(text, F.lit(r"\A\d\d?/[A-Za-z]{3}/\d\d(?: (?!24)\d\d?:\d\d)?\z"))
+    with_1900s = F.regexp_replace(whole, r"/(69|[7-9]\d)\b", "/19$1")
+    with_century = F.regexp_replace(with_1900s, r"/(\d\d)\b", "/20$1")
+    return wall_clock(F.try_to_timestamp(F.concat(with_century, F.lit("Z")), F.lit("d/MMM/yyyy[ H:mm]X")))

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import partial
 from typing import Any
 
@@ -26,6 +27,8 @@ _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Text shrinks this much in Parquet; without it, Spark takes large tables for small and broadcasts them.
+    "spark.sql.sources.fileCompressionFactor": "6",
     # The jobs consist of many short stages, so the fixed cost of building and compiling a plan matters.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -36,6 +39,7 @@ _SESSION_DEFAULTS = {
 }
 
 _scratch_roots: dict[tuple[str, str], str] = {}
+_short_lived_root: ContextVar[str | None] = ContextVar("short_lived_root", default=None)
 
 
 def build_session(app_name: str = "codestrata", settings: dict[str, str] | None = None) -> SparkSession:
@@ -83,21 +87,33 @@ def session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path that every executor can reach and that lasts as long as the application.
+    """An unused path that every executor can reach and that lasts as long as the application."""
+    return f"{_short_lived_root.get() or _scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
 
-    It lies under ``spark.checkpoint.dir``. Only a local session may leave that unset, and then gets the
-    machine's temporary folder.
-    """
-    context = spark.sparkContext
-    parent = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
+
+def _scratch_root(spark: SparkSession) -> str:
+    """This application's folder under ``spark.checkpoint.dir``, which only a local session may leave unset."""
+    parent = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if not parent:
         if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
         parent = f"file://{tempfile.gettempdir()}"
-    owner = (context.applicationId, parent)
+    owner = (spark.sparkContext.applicationId, parent)
     if owner not in _scratch_roots:
-        _scratch_roots[owner] = files.create_temporary_folder(spark, parent)
-    return f"{_scratch_roots[owner]}/{label}-{uuid.uuid4().hex}"
+        _scratch_roots[owner] = files.TemporaryFolder(spark, parent).path
+    return _scratch_roots[owner]
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove what the block materialises as soon as it ends, so that an endless job does not fill the disk."""
+    folder = files.TemporaryFolder(spark, _scratch_root(spark))
+    entered = _short_lived_root.set(folder.path)
+    try:
+        yield
+    finally:
+        _short_lived_root.reset(entered)
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -130,7 +146,7 @@ def spread(rows: DataFrame, stored_bytes: int, *by: str) -> DataFrame:
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once, so that their Spark jobs share the cluster, and return their results."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in running]
 
 

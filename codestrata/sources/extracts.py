@@ -69,7 +69,7 @@ def identify(listing: DataFrame) -> DataFrame:
 
 def newest(identified: DataFrame) -> DataFrame:
     """The extract in force for each project and kind."""
-    return first_by(identified, EXTRACT, F.desc("staged_at"))
+    return first_by(identified, EXTRACT, "staged_at DESC")
 
 
 def newest_with_content(identified: DataFrame) -> DataFrame:
@@ -131,19 +131,18 @@ def split(extracts: DataFrame) -> DataFrame:
     A CSV record has its ``fields`` and is accepted if it has the right number of them. NUL characters are
     dropped first, and every line end is read as LF. A JSON extract is one record with its ``commits``.
     """
-    is_json = F.expr("endswith(file_name, '.json')")
-    text = F.expr(r"replace(replace(replace(content, chr(0)), '\r\n', '\n'), '\r', '\n')")
-    records = extracts.where("content <> ''").select(
-        *EXTRACT,
-        "file_name",
-        F.explode(F.when(is_json, F.array("content")).otherwise(split_records(text))).alias("record"),
-    )
-    parsed = refactoring_reports.parse(records.withColumn("report", F.when(is_json, F.col("record"))))
     widths = " ".join(f"WHEN '{kind.name}' THEN {len(kind.fields)}" for kind in KINDS)
-    return (
-        compute_once(parsed, "fields", F.when(~is_json, split_fields("record")))
-        .withColumn("accepted", F.expr(f"commits IS NOT NULL OR array_size(fields) <=> CASE kind {widths} END"))
-        .withColumn("record", F.expr("IF(accepted, NULL, record)"))
+    accepted = f"commits IS NOT NULL OR array_size(fields) <=> CASE kind {widths} END"
+    csv = r"IF(is_json, NULL, replace(replace(replace(content, chr(0)), '\r\n', '\n'), '\r', '\n'))"
+    records = (
+        extracts.where("content <> ''")
+        .withColumn("is_json", F.expr("endswith(file_name, '.json')"))
+        .withColumn("record", F.explode(F.coalesce(split_records(F.expr(csv)), F.array("content"))))
+        .withColumn("report", F.expr("IF(is_json, record, NULL)"))
+    )
+    fields = split_fields(F.expr("IF(is_json, NULL, record)"))
+    return compute_once(refactoring_reports.parse(records), "fields", fields).selectExpr(
+        *EXTRACT, "file_name", "fields", "commits", f"{accepted} AS accepted", "IF(accepted, NULL, record) AS record"
     )
 
 

@@ -1,7 +1,6 @@
 """Saved tracker pages: HTML tables with one issue per row and one field per cell."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from codestrata.frames import first_by, union_all
 from codestrata.functions.text import parse_digits, split_on_white_space
@@ -29,9 +28,10 @@ def sightings(pages: DataFrame) -> DataFrame:
     does not fit its type is null, so no page can stop the job.
     """
     rows = task_function(body_rows, cell_classes=CELL_CLASSES)("html")
-    with_key = F.filter(rows, lambda cells: cells[0].isNotNull())
-    cells = pages.where("html IS NOT NULL").select(
-        "page_id", "project_name", "fetched_at", F.posexplode(with_key).alias("position", "cells")
+    cells = (
+        pages.where("html IS NOT NULL")
+        .withColumn("rows", rows)
+        .selectExpr("*", "posexplode(filter(rows, cells -> cells[0] IS NOT NULL)) AS (position, cells)")
     )
     texts = cells.selectExpr(
         "page_id",
@@ -47,6 +47,6 @@ def sightings(pages: DataFrame) -> DataFrame:
 
 def latest_states(pages: DataFrame, *exported: DataFrame) -> DataFrame:
     """Each issue as it was last seen on any page, or else as it stands in the ``exported`` issue rows."""
-    newest_first = (F.desc_nulls_last("fetched_at"), F.desc("page_id"), F.desc("row_no"))
+    newest_first = "fetched_at DESC NULLS LAST, page_id DESC, row_no DESC"
     states = union_all([sightings(pages), *exported])
-    return first_by(states, ISSUE, *newest_first).selectExpr(*WAREHOUSE["jira_issues"])
+    return first_by(states, ISSUE, newest_first).selectExpr(*WAREHOUSE["jira_issues"])

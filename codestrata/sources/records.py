@@ -16,7 +16,7 @@ from codestrata.schemas import CHANGE, COMMIT, ISSUE, PROJECT, WAREHOUSE
 
 def current_declarations(declarations: DataFrame) -> DataFrame:
     """The latest declaration of each project."""
-    return first_by(declarations, PROJECT, F.desc("declaration_id"))
+    return first_by(declarations, PROJECT, "declaration_id DESC")
 
 
 def projects(declarations: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Refactoring reports: JSON documents that list, for each analysed commit, the refactorings found in it."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from codestrata.frames import compute_once, in_parts
@@ -52,7 +52,7 @@ def entries(parsed: DataFrame) -> DataFrame:
 
 def newest_entries(parsed: DataFrame) -> DataFrame:
     """The entries that count: where several runs analysed a commit, those of the newest report."""
-    recency = F.rank().over(Window.partitionBy(*COMMIT).orderBy(F.desc("report_id")))
+    recency = F.expr("rank() OVER (PARTITION BY project_name, commit_hash ORDER BY report_id DESC)")
     return entries(parsed).withColumn("recency", recency).where("recency = 1").drop("recency", "report_id")
 
 

@@ -14,8 +14,8 @@ from codestrata.sources.exports import Exports
 
 # The levels that have a file of findings, and the columns that the smell table does without.
 LEVELS = ("Architecture", "Design", "Implementation")
-REPORT_FILES = [f"{level}Smells.csv" for level in LEVELS]
-UNUSED_HEADINGS = ["Project Name", "Type Name", "Method Name"]
+REPORT_FILES = tuple(f"{level}Smells.csv" for level in LEVELS)
+UNUSED_HEADINGS = ("Project Name", "Type Name", "Method Name")
 
 REPORT = [*VERSION, "source_root", "file_name", "part"]
 _FINDINGS_PER_PART = 10_000
@@ -32,21 +32,20 @@ def parse(reports: DataFrame) -> DataFrame:
     The layouts differ by file, so the header decides: the first three columns in use are the dotted package,
     the smell and its cause.
     """
-    distinct = reports.where(F.col("file_name").isin(REPORT_FILES)).dropDuplicates(REPORT)
-    split = compute_once(distinct, "records", split_records("content"))
-    header = split_fields(F.get("records", 0))
-    in_use = F.array_compact(F.transform(header, lambda name, at: F.when(~name.isin(UNUSED_HEADINGS), at)))
-    records = split.withColumn("in_use", in_use).selectExpr(
-        *REPORT, "in_use", "explode(slice(records, 2, array_size(records))) AS record"
-    )
-    texts = (
-        unquote(F.expr(f"get(fields, get(in_use, {at}))")).alias(name)
-        for at, name in enumerate(["dotted", "smell", "cause"])
-    )
-    complete = F.expr("(size(fields) > get(in_use, 2)) IS TRUE AS complete")
-    return compute_once(records, "fields", raw_fields("record")).select(
-        *REPORT, *texts, complete, F.expr("IF(complete, NULL, record) AS record")
+    in_use = f"array_compact(transform(header, (name, at) -> IF(name IN {UNUSED_HEADINGS}, NULL, at)))"
+    distinct = reports.where(f"file_name IN {REPORT_FILES}").dropDuplicates(REPORT)
+    records = (
+        compute_once(distinct, "records", split_records("content"))
+        .withColumn("header", split_fields(F.get("records", 0)))
+        .withColumn("in_use", F.expr(in_use))
+        .withColumn("record", F.expr("explode(slice(records, 2, array_size(records)))"))
     )
+    texts = {
+        name: unquote(F.expr(f"get(fields, get(in_use, {at}))")) for at, name in enumerate(["dotted", "smell", "cause"])
+    }
+    complete = "(size(fields) > get(in_use, 2)) IS TRUE AS complete"
+    parsed = compute_once(records, "fields", raw_fields("record")).withColumns(texts)
+    return parsed.selectExpr(*REPORT, *texts, complete, "IF(complete, NULL, record) AS record")
 
 
 def findings(parsed: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ Every write is a new run that counts only once it is complete. Nothing is overwr
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codestrata import files
@@ -21,7 +21,7 @@ from codestrata.functions.times import parse_extract_stamp
 from codestrata.runtime import materialize, session_defaults, spread, task_count
 from codestrata.schemas import ddl, declare
 from codestrata.sources import extracts
-from codestrata.sources.extracts import EXTRACT, STAMP_FORMAT, Kind
+from codestrata.sources.extracts import STAMP_FORMAT, Kind
 
 _RECORDS_PER_PART = 20_000
 _COMPLETE = "_complete"
@@ -111,7 +111,7 @@ class StagingArea:
 def _in_force(parts: DataFrame, projects: Projects) -> DataFrame:
     """Keep the parts of the newest extracts. Contents are matched part by part, so no project is a hot key."""
     names = for_projects(parts.drop("content"), projects)
-    recency = F.rank().over(Window.partitionBy(*EXTRACT).orderBy(F.desc("staged_at"), F.desc("run")))
+    recency = F.expr("rank() OVER (PARTITION BY project_name, kind ORDER BY staged_at DESC, run DESC)")
     chosen = materialize(names.withColumn("recency", recency).where("recency = 1"))
     runs = [row.run for row in chosen.select("run").distinct().collect()]
     return parts.where(F.col("run").isin(runs)).join(chosen, ["file_name", "run", "part"], "left_semi")

@@ -1,9 +1,9 @@
 """Tag logs: one ``hash,date,refs`` line per tagged commit, oldest first."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from codestrata.frames import first_by
+from codestrata.frames import compute_once, first_by
 from codestrata.functions.paths import path_safe
 from codestrata.functions.times import parse_tag_time
 from codestrata.schemas import PROJECT, VERSION
@@ -17,22 +17,24 @@ def tag_versions(tag_logs: DataFrame) -> DataFrame:
     A line's first tag names its version. Lines without a tag or a real date are skipped, as are later lines
     for the same version. A project's lines all come from one value, so its window is no larger than that.
     """
-    lines = tag_logs.repartition(*PROJECT).select(
-        *PROJECT, F.posexplode(F.split(F.replace("log", F.lit("\r")), "\n")).alias("line_no", "line")
+    lines = tag_logs.repartition(*PROJECT).selectExpr(
+        *PROJECT, r"posexplode(split(replace(log, '\r'), '\n')) AS (line_no, line)"
     )
-    tags = lines.withColumns(
-        {
-            "commit_hash": F.regexp_extract("line", _LINE, 1),
-            "author_date": parse_tag_time(F.regexp_extract("line", _LINE, 2)),
-            "version": F.regexp_extract("line", _LINE, 3),
-        }
-    ).where("author_date IS NOT NULL")
-    in_log_order = Window.partitionBy(*PROJECT).orderBy("line_no")
-    return first_by(tags, VERSION, "line_no").select(
-        *VERSION,
-        "commit_hash",
-        "author_date",
-        F.lag("version").over(in_log_order).alias("previous_version"),
-        F.row_number().over(in_log_order).alias("version_seq"),
-        path_safe("version").alias("version_path"),
+    commit_hash, date, version = (F.regexp_extract("line", _LINE, group) for group in (1, 2, 3))
+    tags = (
+        compute_once(lines, "author_date", parse_tag_time(date))
+        .where("author_date IS NOT NULL")
+        .withColumns({"commit_hash": commit_hash, "version": version})
+    )
+    in_log_order = "OVER (PARTITION BY project_name ORDER BY line_no)"
+    return (
+        first_by(tags, VERSION, "line_no")
+        .selectExpr(
+            *VERSION,
+            "commit_hash",
+            "author_date",
+            f"lag(version) {in_log_order} AS previous_version",
+            f"row_number() {in_log_order} AS version_seq",
+        )
+        .withColumn("version_path", path_safe("version"))
     )

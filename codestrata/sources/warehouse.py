@@ -55,7 +55,7 @@ class Warehouse:
 
     def exists(self) -> bool:
         """Whether the warehouse has been created, explicitly or by loading one of its ten tables."""
-        return not WAREHOUSE.keys().isdisjoint(files.children(self.spark, self.path))
+        return files.holds_any(self.spark, self.path, WAREHOUSE)
 
     def create(self) -> None:
         """Create the ten tables, empty. An existing warehouse is refused."""

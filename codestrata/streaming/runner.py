@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from codestrata.runtime import SHUFFLE_PARTITIONS, session_defaults, task_count
+from codestrata.runtime import SHUFFLE_PARTITIONS, session_defaults, short_lived_scratch, task_count
 from codestrata.sources.warehouse import Warehouse
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -43,14 +43,19 @@ def run_stream(
     After a stop, Spark replays the unfinished batch with the same rows. ``store`` must therefore replace rather
     than add, and then no row is lost or doubled.
     """
-    trigger = {"processingTime": pace.poll_interval} if pace.poll_interval else {"availableNow": True}
     spark = warehouse.spark
+
+    def store_batch(batch: DataFrame, batch_id: int) -> None:
+        with short_lived_scratch(spark):
+            store(batch)
+
+    trigger = {"processingTime": pace.poll_interval} if pace.poll_interval else {"availableNow": True}
     defaults = {} if spark.conf.get(_STATE_STORE, None) else _STATE_ON_DISK
     # A stream keeps its own copy of the settings that it started with.
     with session_defaults(spark, defaults | {SHUFFLE_PARTITIONS: str(task_count(spark))}):
         query = (
             updates.writeStream.outputMode(output_mode)
-            .foreachBatch(lambda batch, _: store(batch))
+            .foreachBatch(store_batch)
             .option("checkpointLocation", f"{warehouse.path}/_checkpoints/{name}")
             .trigger(**trigger)
             .start()

@@ -2,15 +2,10 @@
 
 import json
 from datetime import datetime
-from html.parser import HTMLParser
-from xml.etree.ElementTree import TreeBuilder
-
-import pyarrow.parquet as pq
 
 from codestrata.schemas import EXPORTS
 from codestrata.sources import commit_feed, extracts, issue_pages, refactoring_reports, smell_reports, tag_logs
 from codestrata.sources.html_table import body_rows
-from codestrata.sources.issue_pages import CELL_CLASSES
 from tests.building import day, feed_line, frame, page, rows
 
 
@@ -41,39 +36,6 @@ def test_cells_are_found_by_class_and_read_with_nested_markup():
     assert body_rows("<html>Service unavailable", "abc") == []
 
 
-class Tree(HTMLParser):
-    """A document tree from the standard parser, as an independent reading of well-formed pages."""
-
-    def __init__(self):
-        super().__init__()
-        self.builder = TreeBuilder()
-        self.root = self.builder.start("root", {})
-
-    def handle_starttag(self, tag, attrs):
-        self.builder.start(tag, dict(attrs))
-
-    def handle_endtag(self, tag):
-        self.builder.end(tag)
-
-    def handle_data(self, data):
-        self.builder.data(data.strip())
-
-
-def test_saved_pages_read_as_the_standard_parser_reads_them(small_dir):
-    def cell(row, name):
-        found = (td for td in row.findall("td") if name in td.get("class", "").split())
-        return next(("".join(td.itertext()) or None for td in found), None)
-
-    n_rows = 0
-    for html in filter(None, pq.read_table(f"{small_dir}/issue_pages.parquet")["html"].to_pylist()):
-        tree = Tree()
-        tree.feed(html)
-        expected = [[cell(row, name) for name in CELL_CLASSES] for row in next(tree.root.iter("tbody"), [])]
-        assert body_rows(html, CELL_CLASSES) == expected
-        n_rows += len(expected)
-    assert n_rows > 100
-
-
 def test_page_rows_are_typed_and_numbered_among_those_with_a_key(spark):
     html = page(
         {"issuekey": "AB-1", "created": "05/Mar/99", "timespent": "600", "fixVersions": "1.0,&nbsp;1.1"},

@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from codestrata import runtime
+from codestrata import files, runtime
 from codestrata.schemas import WAREHOUSE, declare
 from codestrata.sources.table import Table
 from codestrata.sources.warehouse import Warehouse
@@ -63,6 +63,15 @@ def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     assert stored.count() == 3
 
 
+def test_short_lived_scratch_takes_only_its_own_files_with_it(spark):
+    lasting = runtime.materialize(spark.range(3))
+    with runtime.short_lived_scratch(spark):
+        brief = runtime.materialize_all(spark.range(1), spark.range(2))
+        assert [each.count() for each in brief] == [1, 2]
+    assert not any(files.exists(spark, path) for each in brief for path in each.inputFiles())
+    assert lasting.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
