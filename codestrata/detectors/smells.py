@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from codestrata.detectors import outline
 from codestrata.detectors.rules import Rule, apply_rules
-from codestrata.frames import string_array, union_all, with_totals
+from codestrata.frames import look_up, string_array, union_all, with_totals
 from codestrata.functions import paths
 from codestrata.operators import graphs, snapshots
 from codestrata.runtime import in_parallel, materialize, materialize_all, task_count
@@ -149,7 +149,7 @@ def _uses(types: DataFrame) -> DataFrame:
         f"explode(array_union({named}, {guessed})) AS target",
     ).selectExpr("* EXCEPT (supertypes)", "array_contains(supertypes, substring_index(target, '.', -1)) AS inherits")
     targets = types.groupBy(*ROOT, F.col("node").alias("target")).agg(F.expr("min(java_package) AS target_package"))
-    return candidates.where("source <> target").join(targets, [*ROOT, "target"]).distinct()
+    return look_up(candidates.where("source <> target"), targets, [*ROOT, "target"]).distinct()
 
 
 def _figure(rows: DataFrame, node: str, name: str, value: str = "1") -> DataFrame:

@@ -105,6 +105,11 @@ def score_issues(spark: SparkSession, source_dir: str, model_dir: str, warehouse
     return Warehouse(spark, warehouse_dir).publish("issue_scores", predicted.select(*ISSUE, "predicted_class"))
 
 
+def score_dataset(spark: SparkSession, dataset_path: str, model_dir: str) -> DataFrame:
+    """Add ``predicted_class`` to any Parquet dataset that has the 124 features, wide or with count lists."""
+    return models.classify(spark.read.parquet(dataset_path), load_model(spark, model_dir))
+
+
 def compare_classifiers(spark: SparkSession, source_dir: str, inputs: str = "summary", n_folds: int = 10) -> DataFrame:
     """The confusion matrices of all kinds of classifier under the same cross-validation."""
     dataset = effort_dataset(open_tables(spark, source_dir))

@@ -4,76 +4,22 @@
 newest extracts, which is cheap and can be repeated.
 """
 
-import json
-import tomllib
-from collections.abc import Sequence
-from dataclasses import dataclass, fields
 from functools import partial
-from importlib import resources
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from codestrata.operators.inventory import rows_per_project
+from codestrata.plans.configuration import RunConfig
 from codestrata.plans.loading import current_rows, declared_projects
 from codestrata.plans.restoring import load_extracts
 from codestrata.plans.tables import DerivedTables
 from codestrata.runtime import in_parallel
-from codestrata.schemas import PROJECT, WAREHOUSE
+from codestrata.schemas import PROJECT
 from codestrata.sources.exports import Exports
-from codestrata.sources.extracts import KIND_OF_TABLE, KINDS, Kind, split, table_of
+from codestrata.sources.extracts import KIND_OF_TABLE, Kind, split, table_of
 from codestrata.sources.staging import StagingArea, checked_stamp
 from codestrata.sources.warehouse import Warehouse
 
-ACTIONS = ("generate", "load")
-_EXAMPLE = "master_branch_history.toml"
-
-
-@dataclass(frozen=True)
-class RunConfig:
-    """An action, the tables it is for, and optionally a choice of projects by name or by main branch."""
-
-    action: str
-    tables: Sequence[str]
-    projects: Sequence[str] | None = None
-    main_branch: str | None = None
-
-    def __post_init__(self):
-        if self.action not in ACTIONS:
-            raise ValueError(f"unknown action {self.action!r}; choose from {', '.join(ACTIONS)}")
-        unknown = [table for table in self.tables if table not in WAREHOUSE]
-        if unknown or not self.tables:
-            raise ValueError(f"unknown tables {unknown}; choose at least one of {', '.join(WAREHOUSE)}")
-        if isinstance(self.projects, str):
-            raise ValueError("projects must be a list of names")
-
-    @classmethod
-    def from_settings(cls, settings: dict) -> "RunConfig":
-        """Validate plain settings. Case does not matter, and a table may go by the kind of its extracts."""
-        unknown = settings.keys() - {field.name for field in fields(cls)}
-        if unknown:
-            raise ValueError(f"unknown settings: {', '.join(sorted(unknown))}")
-        aliases = {kind.name.lower(): kind.table for kind in KINDS}
-        tables = (aliases.get(name.lower(), name.lower()) for name in settings.get("tables", ()))
-        action = str(settings.get("action")).lower()
-        return cls(**{**settings, "action": action, "tables": tuple(dict.fromkeys(tables))})
-
-    @classmethod
-    def from_file(cls, path: str) -> "RunConfig":
-        """Read a configuration from a JSON file, or else a TOML file."""
-        parse = json.loads if path.endswith(".json") else tomllib.loads
-        return cls.from_settings(parse(Path(path).read_text(encoding="utf-8")))
-
-    @classmethod
-    def example(cls) -> "RunConfig":
-        """The configuration that ships beside this module."""
-        return cls.from_settings(tomllib.loads(resources.files(__package__).joinpath(_EXAMPLE).read_text()))
-
-    @property
-    def kinds(self) -> list[Kind]:
-        """The kinds of extract involved. Projects and versions are cheap to derive and have none."""
-        return [KIND_OF_TABLE[table] for table in self.tables if table in KIND_OF_TABLE]
-
 
 class Populator:
     """Runs the actions of one configuration. Creating it checks the projects and writes no table or extract."""

@@ -5,6 +5,7 @@ import json
 import pytest
 
 from codestrata.plans import loading, populating
+from codestrata.plans.configuration import RunConfig
 from codestrata.schemas import WAREHOUSE
 from codestrata.sources.warehouse import Warehouse
 from tests.building import commit, day, issue, page, rows, stopping_before, tag_log, write_exports
@@ -89,6 +90,13 @@ def test_a_bad_configuration_is_rejected_before_any_write(spark, tmp_path, fault
     assert not (tmp_path / "warehouse").exists()
 
 
+def test_a_yaml_configuration_may_use_the_longer_names(tmp_path):
+    pytest.importorskip("yaml")
+    path = tmp_path / "run.yaml"
+    path.write_text("database_action: LOAD\nprojects_to_process: [ab]\ntargeted_tables: [GIT_COMMIT_VERSION]\n")
+    assert RunConfig.from_file(str(path)) == RunConfig("load", ("git_commit_release",), ["ab"])
+
+
 def test_generate_only_stages_and_load_takes_only_the_newest_extracts(spark, tmp_path, warehouse_dir):
     def run(source, stamp=None, **settings):
         progress = populating.run_config(spark, source, config_file(tmp_path, **settings), warehouse_dir, stamp=stamp)

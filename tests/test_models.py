@@ -9,7 +9,7 @@ from pyspark.ml.feature import VectorAssembler
 
 from codestrata.ml import models, validation
 from codestrata.ml.models import CLASSIFIERS, REGRESSORS, Learner
-from codestrata.ml.store import load_model, save_model
+from codestrata.ml.store import save_model
 from codestrata.operators.columns import widen
 from codestrata.plans import modelling
 from codestrata.runtime import in_parallel
@@ -109,7 +109,9 @@ def test_the_last_complete_save_predicts_like_the_trained_model(spark, dataset,
     save_model(spark, model, str(tmp_path))
     with stopping_before("version=2"):
         save_model(spark, untrained, str(tmp_path))
-    assert_same_rows(models.classify(widen(issues), load_model(spark, str(tmp_path))), models.classify(issues, model))
+    widen(issues).write.parquet(str(tmp_path / "dataset"))
+    scored = modelling.score_dataset(spark, str(tmp_path / "dataset"), str(tmp_path))
+    assert_same_rows(scored, models.classify(issues, model))
     assert set(rows(models.classify(issues, untrained), "predicted_class")) == {("Medium",)}
 
 

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from codestrata.cli import jobs
+from codestrata.frames import with_totals
 
 WITHOUT_INTERMEDIATES = """
     assign_source_roots commit_interval_versions commit_next_release discretize_quantile discretize_width
@@ -52,3 +53,21 @@ def test_measuring_files_needs_no_grouping(plan):
 def test_a_choice_of_projects_reaches_every_scan(plan):
     text = plan("issue_smells", projects=["ab", "cd"])
     assert text.count("In(project_name, [ab,cd])") == text.count("ReadSchema") > 0
+
+
+def test_a_hot_group_is_split_when_its_totals_are_joined_back(spark, capsys):
+    session = spark.newSession()
+    scaled_down = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    for key, value in scaled_down.items():
+        session.conf.set(key, value)
+    skewed = session.range(30_000, numPartitions=8).selectExpr("id", "nullif(IF(id % 3 = 0, 0, id), -1) AS key")
+    counted = with_totals(skewed, ["key"], "count(*) AS n")
+    assert sum(row.n == 10_000 for row in counted.collect()) == 10_000
+    counted.explain()
+    assert "skew=true" in capsys.readouterr().out
