@@ -2,7 +2,7 @@
 
 :func:`bare_code` removes what is not code; the other expressions take its result. A token is a literal closed
 on its line, a word (Unicode letters, digits, ``_`` and ``$``), ``&&``, ``||`` or any other single character
-that is not white space.
+that is not white space. Several patterns open with a lookahead for their first character, which only saves time.
 """
 
 from pyspark.sql import Column
@@ -47,7 +47,7 @@ def bare_code(content: Column | str) -> Column:
     """
     skipped = rf"""(?=["'/])(?:{_STRING}|{_CHARACTER}|{_LINE_COMMENT}|{_BLOCK_COMMENT})"""
     code = F.regexp_replace(F.coalesce(content, F.lit("")), skipped, "$1$2$3 ")
-    return F.regexp_replace(F.regexp_replace(code, r"(?U)[\s&&[^\n ]]", " "), r" *+(\n)[ \n]*+|( ) ++", "$1$2")
+    return F.regexp_replace(F.regexp_replace(code, r"(?U)[\s&&[^\n]]+", " "), r" ?\n[ \n]*", "\n")
 
 
 def token_count(code: Column | str) -> Column:
@@ -63,7 +63,7 @@ def code_lines(code: Column | str) -> Column:
 def decision_count(code: Column | str) -> Column:
     """The number of branch points: ``if``, ``for``, ``while``, ``case``, ``catch``, ``&&``, ``||``, ``?``."""
     decision = keyword("if", "for", "while", "case", "catch") + r"|&&|\|\||\?"
-    return F.regexp_count(code, F.lit(decision)).cast("bigint")
+    return F.regexp_count(code, F.lit(f"(?=[ifwc&|?])(?:{decision})")).cast("bigint")
 
 
 def method_names(code: Column | str) -> Column:

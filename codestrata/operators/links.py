@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from codestrata.frames import union_all
 from codestrata.functions.text import citable_key, cited_keys
+from codestrata.operators.merge import key_status
+from codestrata.runtime import materialize
 from codestrata.schemas import COMMIT, ISSUE, LINK, PROJECT
 
 CITATION = [*PROJECT, "cited_key"]
@@ -29,6 +32,28 @@ def issue_links(commits: DataFrame, issues: DataFrame, *issue_columns: str) -> D
     return citations(commits).join(known, CITATION).select(*LINK, *issue_columns).distinct()
 
 
+def link_changes(
+    stored: DataFrame, commits: DataFrame, issues: DataFrame, arrived_commits: DataFrame, arrived_issues: DataFrame
+) -> DataFrame:
+    """The links to be ``added`` to or ``removed`` from the ``stored`` links of ``commits`` and ``issues``.
+
+    Arrived commits replace those with the same hash and are linked afresh, which can lose a link. The other
+    commits only have to meet the arrived issues. Every join thus has one side that is as small as the arrivals.
+    """
+    all_issues = issues.select(*ISSUE).unionByName(arrived_issues.select(*ISSUE))
+    other_citations = citations(commits).join(citable_issues(arrived_issues.select(*ISSUE)), CITATION)
+    found = union_all(
+        [
+            citations(arrived_commits).join(citable_issues(all_issues), CITATION),
+            other_citations.join(arrived_commits, COMMIT, "left_anti"),
+        ]
+    )
+    relinked = materialize(found.select(*LINK))
+    affected = union_all([stored.join(arrived_commits, COMMIT, "left_semi"), stored.join(relinked, LINK, "left_semi")])
+    compared = key_status(affected, relinked, LINK, only_old="removed", both="kept", only_new="added")
+    return compared.where("status <> 'kept'")
+
+
 def search_commits(commits: DataFrame, pattern: str) -> DataFrame:
     """The commits whose message matches a regular expression anywhere, ignoring case, with the first match."""
     unicode_aware = f"(?iU){pattern}"

@@ -1,4 +1,4 @@
-"""Merging newer rows into older ones."""
+"""Comparing newer rows with older ones."""
 
 from collections.abc import Sequence
 
@@ -6,11 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def upserted(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of ``new``, and those of ``old`` whose key is not among them."""
-    return old.join(new.select(*key), list(key), "left_anti").unionByName(new)
-
-
 def key_status(
     old: DataFrame, new: DataFrame, key: Sequence[str], *, only_old: str, both: str, only_new: str
 ) -> DataFrame:

@@ -70,29 +70,25 @@ def refresh_commit_changes(spark: SparkSession, source_dir: str, warehouse_dir:
 def refresh_links(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Relink ``git_commit_jira`` after new commits and issues, and list the added, removed and kept links.
 
-    An old commit can cite a new issue and a replaced message can lose a link, so all messages are read again;
-    only the differences are written.
+    A new commit can cite an old issue, an old commit a new issue, and a replaced message can lose a link.
     """
     tables = DerivedTables(spark, source_dir)
     warehouse = Warehouse(spark, warehouse_dir)
 
-    def current(name: str, exported: DataFrame, arrived: DataFrame, key: list[str], *values: str) -> DataFrame:
-        known = warehouse[name] if warehouse.table(name).is_written() else exported
-        return merge.upserted(known.select(*key, *values), materialize(arrived.select(*key, *values)), key)
+    def known(name: str, exported: DataFrame) -> DataFrame:
+        return warehouse[name] if warehouse.table(name).is_written() else exported
 
-    sightings = issue_pages.sightings(tables.exports.documents("issue_pages"))
-    table, commits, issues = in_parallel(
+    table, fed, seen = in_parallel(
         spark,
         lambda: _started(tables, warehouse, "git_commit_jira"),
-        lambda: current("git_commits", tables.commit_rows, _fed_commits(tables.exports), COMMIT, "commit_message"),
-        lambda: current("jira_issues", tables.issue_rows, sightings, ISSUE),
+        lambda: materialize(_fed_commits(tables.exports).select(*COMMIT, "commit_message")),
+        lambda: materialize(issue_pages.sightings(tables.exports.documents("issue_pages")).select(*ISSUE).distinct()),
     )
-    relinked = links.issue_links(commits, issues)
-    compared = materialize(
-        merge.key_status(table.read(), relinked, LINK, only_old="removed", both="kept", only_new="added")
-    )
-    table.replace(compared.where("status = 'added'"), compared.where("status <> 'kept'").select(*LINK))
-    return compared
+    before = table.read()
+    commits, issues = known("git_commits", tables.commit_rows), known("jira_issues", tables.issue_rows)
+    changes = materialize(links.link_changes(before, commits, issues, fed, seen))
+    table.replace(changes.where("status = 'added'"), changes.select(*LINK))
+    return before.join(changes, LINK, "left_anti").withColumn("status", F.lit("kept")).unionByName(changes)
 
 
 def _fed_commits(exports: Exports) -> DataFrame:

@@ -38,7 +38,10 @@ def stale_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
 def stage_extracts(
     spark: SparkSession, source_dir: str, staging_dir: str | None = None, stamp: str = "2024-06-01_12-00-00"
 ) -> DataFrame:
-    """Stage each project's file changes as a CSV extract, and total up what reads back from the files."""
+    """Stage each project's file changes as a CSV extract, and total up what reads back from the files.
+
+    ``stamp`` dates the extracts and so decides which are newest; give each run its own.
+    """
     kind = KIND_OF_TABLE["git_commits_changes"]
     staging = StagingArea(spark, staging_dir or scratch_path(spark, "staging"))
     staging.write(kind, open_tables(spark, source_dir).git_commits_changes, stamp)

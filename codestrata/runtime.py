@@ -29,6 +29,8 @@ _SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Text shrinks this much in Parquet; without it, Spark takes large tables for small and broadcasts them.
     "spark.sql.sources.fileCompressionFactor": "6",
+    # A row can be a page or report of a megabyte.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # The jobs consist of many short stages, so the fixed cost of building and compiling a plan matters.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",

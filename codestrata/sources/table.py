@@ -57,7 +57,7 @@ class Table:
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add ``rows``, dropping the stored rows that have the same ``key``."""
         number = self._write_rows(rows)
-        self._commit_replacing(number, self._scan("rows", [number], self._stored_as).select(*key))
+        self._commit_replacing(number, self._rows_of(number).select(*key))
 
     def compact(self) -> None:
         """Rewrite the table as one batch, so that reads no longer pay for past updates."""
@@ -87,6 +87,8 @@ class Table:
             if self.schema is None:
                 raise FileNotFoundError(f"no table has been written at {self.path}")
             return empty(self.spark, self.schema)
+        if len(batches) == 1:
+            return self._rows_of(batches[0].number)
         rows = self._scan("rows", [batch.number for batch in batches], self._stored_as)
         for key in sorted({batch.key for batch in batches[1:]}):
             numbers = [batch.number for batch in batches if batch.key == key]
@@ -95,11 +97,13 @@ class Table:
             rows = rows.join(scope, [*same_key, rows[_BATCH] < scope[_BATCH]], "left_anti")
         return rows.drop(_BATCH)
 
+    def _rows_of(self, number: int) -> DataFrame:
+        return self.spark.read.load(self._folder("rows", number), "parquet", self._stored_as)
+
     def _scan(self, part: str, numbers: list[int], schema: StructType | str | None) -> DataFrame:
-        reader = self.spark.read.option("basePath", f"{self.path}/{part}")
-        if schema:
-            reader = reader.schema(schema)
-        return reader.parquet(*(self._folder(part, number) for number in numbers))
+        """Several batches as one frame, each row with the number of its batch."""
+        folders = [self._folder(part, number) for number in numbers]
+        return self.spark.read.load(folders, "parquet", schema, basePath=f"{self.path}/{part}")
 
     def _folder(self, part: str, number: int) -> str:
         return f"{self.path}/{part}/{_BATCH}={number}"

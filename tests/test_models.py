@@ -143,7 +143,7 @@ def test_predicted_times_are_finite_and_not_negative(spark, name):
     assert all(0 <= time < float("inf") for (time,) in rows(validation.held_out_times(wild, learner), "predicted_time"))
 
 
-@pytest.mark.parametrize(("name", "options"), [("oracle", None), ("decision_tree", {"numTrees": 3})])
+@pytest.mark.parametrize(("name", "options"), [("crystal_ball", None), ("decision_tree", {"numTrees": 3})])
 def test_unknown_models_and_options_are_rejected(spark, name, options):
     with pytest.raises(ValueError):
         Learner(CLASSIFIERS, name, options)
