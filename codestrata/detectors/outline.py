@@ -69,7 +69,10 @@ def statements(codes: DataFrame) -> DataFrame:
 
 
 def members(codes: DataFrame) -> DataFrame:
-    """Figures for each method, and one row with a null ``method_name`` for the rest of the file."""
+    """Figures for each method, and one row with a null ``method_name`` for the rest of the file.
+
+    Methods with the same body have the same ``fingerprint``.
+    """
     plain = F.regexp_replace("text", ANNOTATION, "")
     declares = F.expr("method IS NULL AND depth = 1 AND endswith(text, ';')")
     is_field = declares & _has(_FIELD, plain)
@@ -90,6 +93,8 @@ def members(codes: DataFrame) -> DataFrame:
         "n_complex_conditions": is_condition & (_count(r"&&|\|\|") >= COMPLEX_CONDITION_OPERATORS),
         "n_empty_catches": (F.col("text") == "}") & _mentions("catch", "header"),
         "n_switches_without_default": ~F.col("has_default") & _mentions("switch", "header"),
+        "n_type_checks": is_condition & _mentions("instanceof"),
+        "n_refusals": _mentions("UnsupportedOperationException") & _mentions("throw"),
     }
     abstract_method = F.when(declares & ~is_field, F.nullif(F.regexp_extract(plain, _OWN_CALL, 1), F.lit("")))
     # By convention only constructors are capitalised, and only their calls matter.
@@ -102,12 +107,14 @@ def members(codes: DataFrame) -> DataFrame:
             *(count.cast("int").alias(name) for name, count in counts.items()),
             abstract_method.alias("abstract_method"),
             constructor_calls.alias("calls"),
+            F.expr("xxhash64(position - method.block, text) AS fingerprint"),
         )
         .groupBy("code_id", "method")
         .agg(
             *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts),
             F.expr("collect_list(abstract_method) AS abstract_methods"),
             F.expr("flatten(collect_list(calls)) AS calls"),
+            F.expr("bit_xor(fingerprint) AS fingerprint"),
         )
         .selectExpr("* EXCEPT (method)", "method.name AS method_name")
     )

@@ -29,6 +29,7 @@ IMPLEMENTATION_RULES = (
     ),
     Rule("Complex Conditional", "n_complex_conditions", "A condition joins four or more tests"),
     Rule("Complex Method", "n_decisions + 1 >= 8", "The cyclomatic complexity is {n_decisions + 1}"),
+    Rule("Duplicate Code", "n_copies > 1 AND n_lines >= 6", "{n_copies} methods have these {n_lines} lines"),
     Rule("Empty Catch Clause", "n_empty_catches", "A catch block holds no code"),
     Rule("Long Identifier", "n_long_identifiers", "A variable or parameter has a very long name"),
     Rule("Long Method", "n_lines >= 100", "The method has {n_lines} lines"),
@@ -49,6 +50,7 @@ DESIGN_RULES = (
     Rule("Cyclically-dependent Modularization", "cycle_size > 1", "The type is in a cycle of {cycle_size}"),
     Rule("Deep Hierarchy", "n_distant_ancestors > 0", f"The type has {DEEP_HIERARCHY_LEVELS} or more levels above it"),
     Rule("Deficient Encapsulation", "n_open_fields > 0", "The type has {n_open_fields} public variable fields"),
+    Rule("Duplicate Abstraction", "n_namesakes > 1", "{n_namesakes} types have this name"),
     Rule(
         "Hub-like Modularization", "fan_in >= 20 AND fan_out >= 20", "The type uses {fan_out} and is used by {fan_in}"
     ),
@@ -63,6 +65,8 @@ DESIGN_RULES = (
         "The type has {n_methods} methods with a total complexity of {complexity}",
     ),
     Rule("Multipath Hierarchy", "n_redundant_supertypes > 0", "A supertype is also inherited through another"),
+    Rule("Rebellious Hierarchy", "size(supertypes) > 0 AND n_refusals > 0", "The subtype refuses an operation"),
+    Rule("Unexploited Encapsulation", "most_type_checks >= 3", "A method tests for {most_type_checks} types in turn"),
     Rule(
         "Unnecessary Abstraction",
         "type_kind = 'class' AND n_methods = 0 AND n_fields < 5 AND size(supertypes) = 0",
@@ -97,15 +101,17 @@ def detect_smells(files: DataFrame) -> DataFrame:
 
     types = materialize(_types(placed, members, declared))
     uses = materialize(_uses(types))
-    type_figures, package_figures = in_parallel(
-        files.sparkSession, lambda: _type_figures(types, uses), lambda: _package_figures(types, uses)
+    method_figures, type_figures, package_figures = in_parallel(
+        files.sparkSession,
+        lambda: _method_figures(types, members),
+        lambda: _type_figures(types, uses),
+        lambda: _package_figures(types, uses),
     )
-    methods = types.join(members.where("method_name IS NOT NULL").drop("abstract_methods"), "code_id")
     in_type = [*ROOT, "java_package", "type_name"]
     found = [
         apply_rules(package_figures, ARCHITECTURE_RULES, *ROOT, "node AS java_package", "'Architecture' AS level"),
         apply_rules(type_figures, DESIGN_RULES, *in_type, "'Design' AS level"),
-        apply_rules(methods, IMPLEMENTATION_RULES, *in_type, "method_name", "'Implementation' AS level"),
+        apply_rules(method_figures, IMPLEMENTATION_RULES, *in_type, "method_name", "'Implementation' AS level"),
     ]
     every_report = placed.select(*ROOT).distinct().withColumn("level", F.explode(string_array(LEVELS)))
     return union_all([*found, every_report]).withColumnsRenamed({"label": "smell", "explanation": "cause"})
@@ -120,6 +126,8 @@ def _types(placed: DataFrame, members: DataFrame, declared: DataFrame) -> DataFr
         F.expr("sum(n_public_headers) AS n_public_methods"),
         F.expr("sum(n_public_headers * n_lines) AS n_public_lines"),
         F.expr("sum(nvl2(method_name, n_decisions + 1, 0)) AS complexity"),
+        F.expr("max(n_type_checks) AS most_type_checks"),
+        F.expr("sum(n_refusals) AS n_refusals"),
         F.expr("sum(n_fields) AS n_fields"),
         F.expr("sum(n_open_fields) AS n_open_fields"),
     )
@@ -174,6 +182,12 @@ def _followed_by(first: DataFrame, second: DataFrame) -> DataFrame:
     return first.join(onward, [*ROOT, "target"]).selectExpr(*ROOT, "source", "beyond AS target").distinct()
 
 
+def _method_figures(types: DataFrame, members: DataFrame) -> DataFrame:
+    owners = types.select(*ROOT, "code_id", "java_package", "type_name", "abstract_methods")
+    methods = owners.join(members.where("method_name IS NOT NULL").drop("abstract_methods"), "code_id")
+    return with_totals(methods, [*ROOT, "fingerprint"], "count(*) AS n_copies")
+
+
 def _type_figures(types: DataFrame, uses: DataFrame) -> DataFrame:
     edge = [*ROOT, "source", "target"]
     parents = uses.where("inherits").select(*edge)
@@ -195,7 +209,7 @@ def _type_figures(types: DataFrame, uses: DataFrame) -> DataFrame:
         _figure(compared, "source", "n_unrelated_supertypes", "NOT arrays_overlap(source_methods, target_methods)"),
         _cycle_sizes(uses.select(*edge)),
     ]
-    return types.join(_summed(figures), [*ROOT, "node"])
+    return with_totals(types, [*ROOT, "type_name"], "count(*) AS n_namesakes").join(_summed(figures), [*ROOT, "node"])
 
 
 def _package_figures(types: DataFrame, uses: DataFrame) -> DataFrame:

@@ -57,7 +57,9 @@ def write_exports(folder: Path, **exports) -> str:
         target = folder / f"{name}.parquet"
         target.mkdir(parents=True, exist_ok=True)
         table = values if isinstance(values, pa.Table) else arrow_table(EXPORTS[name], values)
-        pq.write_table(table, target / f"{uuid.uuid4().hex}.parquet")
+        # A running stream must never see a half-written file.
+        pq.write_table(table, target / "_landing")
+        (target / "_landing").rename(target / f"{uuid.uuid4().hex}.parquet")
     return str(folder)
 
 

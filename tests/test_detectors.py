@@ -60,6 +60,14 @@ SMELLY_ROOTS = {
     "Multipath Hierarchy": ("C", "p interface A {}\np class B implements A {}\np class C extends B implements A {}"),
     "Unnecessary Abstraction": ("A", "p class A { int a; }\np interface B { void f(); }"),
     "Unutilized Abstraction": ("A", "p class A { B b; }\np class B { /* A */ }"),
+    "Duplicate Abstraction": ("A A", "p class A {}\nq class A {}\nq class B {}"),
+    "Duplicate Code": (
+        "T0 T1",
+        many("p class T# { void f#() { a(); b(); c(); d(); e(); } void g() { a(); } }", 2)
+        + "\np class U { void f() { b(); a(); c(); d(); e(); } }",
+    ),
+    "Rebellious Hierarchy": ("A", "p class A extends B { void f() { throw new UnsupportedOperationException(); } }"),
+    "Unexploited Encapsulation": ("A", "p class A { void f() { " + "if (x instanceof T) { g(); } " * 3 + "} }"),
     "Wide Hierarchy": ("A", "p class A {}\n" + many("p class T# extends A {}", 10)),
     "Ambiguous Interface": ("org.p", "p class A { public void f() {} }\n" + many("p class T# {}", 4)),
     "Cyclic Dependency": (

@@ -1,6 +1,8 @@
 """Streams reach the batch result for any order and batching of their input, also across a crash."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +11,7 @@ from codestrata.plans.refreshing import QUARANTINE
 from codestrata.sources.warehouse import Warehouse
 from codestrata.streaming import jobs
 from codestrata.streaming.runner import Pace
-from tests.building import day, feed_line, page, rows, stopping_before, write_exports
+from tests.building import commit, day, feed_line, page, rows, stopping_before, write_exports
 from tests.comparing import assert_same_rows, stated_result
 
 ONE_FILE_AT_A_TIME = Pace(files_per_batch=1)
@@ -67,3 +69,28 @@ def test_invalid_lines_are_quarantined_without_stopping_the_stream(spark, tmp_pa
     source = write_exports(tmp_path, commit_feed=[(i, day(i), line) for i, line in enumerate(lines)])
     assert rows(jobs.stream_commit_feed(spark, source, warehouse_dir), "commit_message") == [("valid",)]
     assert rows(Warehouse(spark, warehouse_dir)[QUARANTINE], "feed_id") == [(0,), (1,), (3,)]
+
+
+def test_a_polling_stream_picks_up_files_until_it_is_stopped(spark, tmp_path, warehouse_dir):
+    table = Warehouse(spark, warehouse_dir).table("live_weekly_activity")
+
+    def wait_for(n_commits: int) -> None:
+        deadline = time.monotonic() + 120
+        while not (table.is_written() and rows(table.read(), "n_commits") == [(n_commits,)]):
+            assert time.monotonic() < deadline
+            time.sleep(0.2)
+
+    source = write_exports(tmp_path, commit_records=[commit("a", 1)])
+    with ThreadPoolExecutor(1) as pool:
+        watching = pool.submit(
+            jobs.stream_weekly_activity, spark, source, warehouse_dir, Pace(poll_interval="1 second")
+        )
+        try:
+            wait_for(1)
+            write_exports(tmp_path, commit_records=[commit("a", 1), commit("b", 2)])
+            wait_for(2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert rows(watching.result(), "n_commits") == [(2,)]
