@@ -194,10 +194,8 @@ def _type_figures(types: DataFrame, uses: DataFrame) -> DataFrame:
     grandparents = materialize(_followed_by(parents, parents))
     distant = reduce(_followed_by, [grandparents] * (DEEP_HIERARCHY_LEVELS // 2))
     used_by_parent = parents.join(uses.selectExpr(*ROOT, "target AS source", "source AS target"), edge, "left_semi")
-    compared = parents
-    for end in ("source", "target"):
-        methods = types.selectExpr(*ROOT, f"node AS {end}", f"array_remove(method_names, type_name) AS {end}_methods")
-        compared = compared.join(methods.where(f"size({end}_methods) > 0"), [*ROOT, end])
+    offered = types.groupBy(*ROOT, "node").agg(F.expr("max(array_remove(method_names, type_name)) AS methods"))
+    compared = graphs.label_ends(parents, offered.where("size(methods) > 0"), ROOT, "methods")
     figures = [
         _figure(types, "node", "fan_in", "0"),
         _figure(uses, "target", "fan_in"),
@@ -226,10 +224,8 @@ def _package_figures(types: DataFrame, uses: DataFrame) -> DataFrame:
             ]
         )
     )
-    compared = edges
-    for end in ("source", "target"):
-        instability = f"try_divide(fan_out, fan_in + fan_out) AS {end}_instability"
-        compared = compared.join(fans.selectExpr(*ROOT, f"node AS {end}", instability), [*ROOT, end])
+    instability = fans.withColumn("instability", F.expr("try_divide(fan_out, fan_in + fan_out)"))
+    compared = graphs.label_ends(edges, instability, ROOT, "instability")
     # Density belongs to the root as a whole, and is reported at its most connected package.
     density = fans.groupBy(*ROOT).agg(
         F.expr("max_by(node, struct(fan_in + fan_out, node)) AS node"), F.expr("ceil(avg(fan_in + fan_out)) AS degree")

@@ -1,6 +1,7 @@
 """Small DataFrame idioms that sources and operators share."""
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,7 +9,15 @@ from pyspark.sql import functions as F
 
 from codestrata.schemas import PROJECT, Schema
 
-Projects = Sequence[str] | DataFrame | None
+
+@dataclass(frozen=True)
+class AllProjectsBut:
+    """A choice of nearly all projects, given by the few that it leaves out."""
+
+    excluded: DataFrame
+
+
+Projects = Sequence[str] | DataFrame | AllProjectsBut | None
 
 
 def quoted(name: str) -> str:
@@ -80,6 +89,8 @@ def for_projects(rows: DataFrame, projects: Projects) -> DataFrame:
     """Keep the rows of some projects, given as names or as a frame with ``project_name``. None keeps all."""
     if projects is None:
         return rows
+    if isinstance(projects, AllProjectsBut):
+        return look_up(rows, projects.excluded, PROJECT, "left_anti")
     if isinstance(projects, DataFrame):
         return look_up(rows, projects.select(*PROJECT), PROJECT, "left_semi")
     return rows.where(F.col("project_name").isin(list(projects)))

@@ -12,6 +12,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from codestrata.frames import look_up
 from codestrata.operators import small_graphs
 from codestrata.runtime import materialize, task_function
 
@@ -37,10 +38,11 @@ def _reversed(edges: DataFrame, group: list[str]) -> DataFrame:
     return edges.selectExpr(*group, "target AS source", "source AS target")
 
 
-def _label_ends(edges: DataFrame, labels: DataFrame, group: list[str]) -> DataFrame:
-    """Add ``source_label`` and ``target_label`` from the ``label`` of each ``node``."""
+def label_ends(edges: DataFrame, nodes: DataFrame, group: Sequence[str], label: str = "label") -> DataFrame:
+    """Add ``source_{label}`` and ``target_{label}`` from that column of each ``node``."""
     for end in ("source", "target"):
-        edges = edges.join(labels.selectExpr(*group, f"node AS {end}", f"label AS {end}_label"), [*group, end])
+        labelled = nodes.selectExpr(*group, f"node AS {end}", f"{label} AS {end}_{label}")
+        edges = look_up(edges, labelled, [*group, end])
     return edges
 
 
@@ -65,7 +67,7 @@ def connected_components(
         .agg(F.expr(f"min_by(choice, xxhash64({seed}, choice)) AS label"))
     )
     contracted = (
-        _label_ends(large, leaders, group)
+        label_ends(large, leaders, group)
         .selectExpr(
             *group, "least(source_label, target_label) AS source", "greatest(source_label, target_label) AS target"
         )
@@ -99,7 +101,7 @@ def strong_components(
     open_nodes = answers.where("upstream <> downstream").withColumn("label", F.xxhash64("upstream", "downstream"))
     part = f"part_{seed}"
     remaining = (
-        _label_ends(large, open_nodes, group)
+        label_ends(large, open_nodes, group)
         .where("source_label = target_label")
         .selectExpr(*group, f"source_label AS {part}", "source", "target")
     )

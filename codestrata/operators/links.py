@@ -41,14 +41,8 @@ def link_changes(
     commits only have to meet the arrived issues. Every join thus has one side that is as small as the arrivals.
     """
     all_issues = issues.select(*ISSUE).unionByName(arrived_issues.select(*ISSUE))
-    other_citations = citations(commits).join(citable_issues(arrived_issues.select(*ISSUE)), CITATION)
-    found = union_all(
-        [
-            citations(arrived_commits).join(citable_issues(all_issues), CITATION),
-            other_citations.join(arrived_commits, COMMIT, "left_anti"),
-        ]
-    )
-    relinked = materialize(found.select(*LINK))
+    of_other_commits = issue_links(commits, arrived_issues).join(arrived_commits, COMMIT, "left_anti")
+    relinked = materialize(issue_links(arrived_commits, all_issues).unionByName(of_other_commits))
     affected = union_all([stored.join(arrived_commits, COMMIT, "left_semi"), stored.join(relinked, LINK, "left_semi")])
     compared = key_status(affected, relinked, LINK, only_old="removed", both="kept", only_new="added")
     return compared.where("status <> 'kept'")

@@ -6,11 +6,12 @@ other projects alone. It can therefore be run again, also after a stop at any po
 
 from collections.abc import Sequence
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from codestrata.frames import Projects
+from codestrata.frames import AllProjectsBut, Projects
 from codestrata.operators import links
 from codestrata.operators.inventory import rows_per_project
 from codestrata.plans.tables import DerivedTables, StoredTables
@@ -20,6 +21,20 @@ from codestrata.sources import issue_pages, records, refactoring_reports, smell_
 from codestrata.sources.exports import Exports
 from codestrata.sources.warehouse import Warehouse
 
+# The exports that each table is derived from.
+_EXPORTS_OF_TABLE = {
+    "projects": ["project_declarations"],
+    "project_versions": ["tag_logs"],
+    "git_commits": ["commit_records"],
+    "git_commits_changes": ["modified_files"],
+    "git_commit_release": ["commit_records", "tag_logs"],
+    "git_commit_jira": ["commit_records", "tracker_issues"],
+    "jira_issues": ["tracker_issues", "issue_pages"],
+    "refactoring_miner": ["refactoring_reports"],
+    "designite_smells": ["smell_reports"],
+    "static_metrics": ["file_measures"],
+}
+
 # The tables that come from reports, each with the format of those and the table for what cannot be read.
 _LOADED_FROM_REPORTS = {
     "refactoring_miner": (refactoring_reports, "rejected_refactoring_reports"),
@@ -31,21 +46,21 @@ def load_projects(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, projects: Projects = None
 ) -> DataFrame:
     """Load ``projects`` from the declarations; of several for one name, the latest wins."""
-    return _load(spark, source_dir, warehouse_dir, projects, "projects", ["project_declarations"])
+    return _load(spark, source_dir, warehouse_dir, projects, "projects")
 
 
 def load_project_versions(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, projects: Projects = None
 ) -> DataFrame:
     """Load ``project_versions`` from the tag logs: each version with its place and predecessor."""
-    return _load(spark, source_dir, warehouse_dir, projects, "project_versions", ["tag_logs"])
+    return _load(spark, source_dir, warehouse_dir, projects, "project_versions")
 
 
 def load_commits(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, projects: Projects = None
 ) -> DataFrame:
     """Load ``git_commits``, and show them with the local times of author and committer."""
-    stored = _load(spark, source_dir, warehouse_dir, projects, "git_commits", ["commit_records"])
+    stored = _load(spark, source_dir, warehouse_dir, projects, "git_commits")
     return records.with_local_times(stored)
 
 
@@ -53,43 +68,42 @@ def load_commit_changes(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, projects: Projects = None
 ) -> DataFrame:
     """Load ``git_commits_changes``: each changed file with normal paths and its added and removed lines."""
-    return _load(spark, source_dir, warehouse_dir, projects, "git_commits_changes", ["modified_files"])
+    return _load(spark, source_dir, warehouse_dir, projects, "git_commits_changes")
 
 
 def load_commit_versions(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, projects: Projects = None
 ) -> DataFrame:
     """Load ``git_commit_release``: the tagged version of each commit, assigned in history order."""
-    return _load(spark, source_dir, warehouse_dir, projects, "git_commit_release", ["commit_records", "tag_logs"])
+    return _load(spark, source_dir, warehouse_dir, projects, "git_commit_release")
 
 
 def load_commit_issue_links(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, projects: Projects = None
 ) -> DataFrame:
     """Load ``git_commit_jira``: each issue with the commits of its project that cite its key."""
-    exports = ["commit_records", "tracker_issues"]
-    return _load(spark, source_dir, warehouse_dir, projects, "git_commit_jira", exports)
+    return _load(spark, source_dir, warehouse_dir, projects, "git_commit_jira")
 
 
 def load_refactorings(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, projects: Projects = None
 ) -> DataFrame:
     """Load ``refactoring_miner`` from the JSON reports; invalid ones go to ``rejected_refactoring_reports``."""
-    return _load(spark, source_dir, warehouse_dir, projects, "refactoring_miner", ["refactoring_reports"])
+    return _load(spark, source_dir, warehouse_dir, projects, "refactoring_miner")
 
 
 def load_smells(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, projects: Projects = None
 ) -> DataFrame:
     """Load ``designite_smells`` from the CSV reports; short records go to ``rejected_smell_records``."""
-    return _load(spark, source_dir, warehouse_dir, projects, "designite_smells", ["smell_reports"])
+    return _load(spark, source_dir, warehouse_dir, projects, "designite_smells")
 
 
 def load_static_metrics(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, projects: Projects = None
 ) -> DataFrame:
     """Load ``static_metrics``: the analyser's file figures summed and averaged per package version."""
-    return _load(spark, source_dir, warehouse_dir, projects, "static_metrics", ["file_measures"])
+    return _load(spark, source_dir, warehouse_dir, projects, "static_metrics")
 
 
 def load_issue_pages(
@@ -115,18 +129,25 @@ def autopopulate_warehouse(
     Issues include their latest states from the saved pages, and links are made last, from the stored commits
     and issues. With ``interval_days``, versions are cut at that interval instead of taken from tags.
     """
-    chosen = declared_projects(Exports(spark, source_dir), None if project is None else [project])
+    exports = Exports(spark, source_dir)
+    if project is None:
+        chosen = declared_projects(exports)
+        # Undeclared projects are few enough to be filtered out without shuffling the exports.
+        covered = exports.projects_in(*dict.fromkeys(chain(*_EXPORTS_OF_TABLE.values())))
+        selection = AllProjectsBut(materialize(covered.join(chosen, PROJECT, "left_anti")))
+    else:
+        chosen, selection = declared_projects(exports, [project]), [project.lower()]
+    tables = DerivedTables(spark, source_dir, selection, interval_days)
     warehouse = Warehouse(spark, warehouse_dir)
     if not warehouse.exists():
         warehouse.create()
-    tables = DerivedTables(spark, source_dir, chosen if project is None else [project.lower()], interval_days)
 
     def load(name: str) -> None:
         _replace_projects(tables, warehouse, name, chosen)
 
     def load_and_link() -> None:
         in_parallel(spark, partial(load, "git_commits"), partial(load, "jira_issues"))
-        stored = StoredTables(warehouse, tables.exports.projects)
+        stored = StoredTables(warehouse, selection)
         linked = links.issue_links(stored.git_commits, stored.jira_issues)
         warehouse.history("git_commit_jira").replace_projects(linked, chosen)
 
@@ -172,15 +193,8 @@ def _replace_projects(tables: DerivedTables, warehouse: Warehouse, name: str, sc
     )
 
 
-def _load(
-    spark: SparkSession,
-    source_dir: str,
-    warehouse_dir: str | None,
-    projects: Projects,
-    name: str,
-    exports: list[str],
-) -> DataFrame:
+def _load(spark: SparkSession, source_dir: str, warehouse_dir: str | None, projects: Projects, name: str) -> DataFrame:
     tables = DerivedTables(spark, source_dir, projects)
     warehouse = Warehouse(spark, warehouse_dir)
-    _replace_projects(tables, warehouse, name, tables.exports.projects_in(*exports))
+    _replace_projects(tables, warehouse, name, tables.exports.projects_in(*_EXPORTS_OF_TABLE[name]))
     return warehouse[name]

@@ -126,7 +126,7 @@ def _newest(spark: SparkSession, source_dir: str, staging_dir: str | None, kinds
     if staging_dir:
         return StagingArea(spark, staging_dir).read_newest(kinds)
     listing = extracts.identify(Exports(spark, source_dir)["staged_extracts"])
-    return extracts.newest_with_content(listing.where(F.col("kind").isin([kind.name for kind in kinds])))
+    return extracts.newest(listing.where(F.col("kind").isin([kind.name for kind in kinds])))
 
 
 def _restore(

@@ -106,7 +106,7 @@ class StoredTables:
     @property
     def links_with_time(self) -> DataFrame:
         """The links, each with its issue's ``time_spent``."""
-        return self.git_commit_jira.join(self.jira_issues.select(*ISSUE, "time_spent"), ISSUE).distinct()
+        return self.git_commit_jira.distinct().join(self.jira_issues.select(*ISSUE, "time_spent").distinct(), ISSUE)
 
 
 Tables = DerivedTables | StoredTables

@@ -12,7 +12,7 @@ from functools import partial
 from typing import Any
 
 import pyarrow as pa
-from pyspark import SparkConf, cloudpickle, inheritable_thread_target
+from pyspark import SparkConf, SparkContext, cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,8 +45,11 @@ _short_lived_root: ContextVar[str | None] = ContextVar("short_lived_root", defau
 
 
 def build_session(app_name: str = "codestrata", settings: dict[str, str] | None = None) -> SparkSession:
-    """A session for the jobs. Master and sizing come from ``spark-submit`` unless ``settings`` name them."""
-    conf = SparkConf().setAppName(app_name).setAll((settings or {}).items())
+    """A session for the jobs. ``settings`` win over those of ``spark-submit``, and both over the defaults here."""
+    chosen = (settings or {}).items()
+    # What was given to spark-submit only becomes visible once the JVM is attached.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen))
+    conf = SparkConf().setAppName(app_name).setAll(chosen)
     for key, value in _SESSION_DEFAULTS.items():
         conf.setIfMissing(key, value)
     return SparkSession.builder.config(conf=conf).getOrCreate()
@@ -135,14 +138,14 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     return in_parallel(frames[0].sparkSession, *(partial(materialize, rows) for rows in frames))
 
 
-def spread(rows: DataFrame, stored_bytes: int, *by: str) -> DataFrame:
-    """Deal out rows of text to all cores, ``by`` some columns if given, unless their files are large.
+def spread(rows: DataFrame, stored_bytes: int) -> DataFrame:
+    """Deal out rows of text to all cores, unless their files are large.
 
     Text costs far more to parse than to read, so a scan too small to give every core an even share is worth a
     shuffle. A large one is left as it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *by) if stored_bytes < cores * _BYTES_THAT_FILL_A_CORE else rows
+    return rows.repartition(cores) if stored_bytes < cores * _BYTES_THAT_FILL_A_CORE else rows
 
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

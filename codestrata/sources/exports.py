@@ -29,9 +29,13 @@ class Exports:
             rows = rows.withColumn("project_name", F.lower("project_name"))
         return for_projects(rows, self.projects) if "project_name" in EXPORTS[name] else rows
 
-    def documents(self, name: str, *by: str) -> DataFrame:
+    def documents(self, name: str) -> DataFrame:
         """An export whose rows are about to be parsed, spread over all cores if it is small."""
-        return spread(self[name], files.size_in_bytes(self.spark, f"{self.path}/{name}.parquet"), *by)
+        return spread(self[name], self.size_in_bytes(name))
+
+    def size_in_bytes(self, name: str) -> int:
+        """The stored size of an export."""
+        return files.size_in_bytes(self.spark, f"{self.path}/{name}.parquet")
 
     def projects_in(self, *names: str) -> DataFrame:
         """The projects that the named exports cover, which are the ones a load from them replaces."""

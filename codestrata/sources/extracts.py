@@ -72,11 +72,6 @@ def newest(identified: DataFrame) -> DataFrame:
     return first_by(identified, EXTRACT, "staged_at DESC")
 
 
-def newest_with_content(identified: DataFrame) -> DataFrame:
-    """:func:`newest`, chosen by name and then joined to its ``content``, so no older content is shuffled."""
-    return newest(identified.drop("content")).join(identified.select("file_name", "content"), "file_name")
-
-
 def superseded(identified: DataFrame) -> DataFrame:
     """All other extracts, each with the name of the one in force as ``superseded_by``."""
     in_force = newest(identified).selectExpr(*EXTRACT, "file_name AS superseded_by")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from codestrata.frames import compute_once, in_parts
 from codestrata.functions.csv_text import join_fields, raw_fields, split_fields, split_records, unquote
 from codestrata.functions.paths import package_folder
+from codestrata.runtime import spread
 from codestrata.schemas import VERSION
 from codestrata.sources.exports import Exports
 
@@ -22,8 +23,9 @@ _FINDINGS_PER_PART = 10_000
 
 
 def read(exports: Exports) -> DataFrame:
-    """The exported reports, parsed."""
-    return parse(exports.documents("smell_reports", *REPORT))
+    """The exported files of findings, each once, parsed."""
+    distinct = exports["smell_reports"].where(f"file_name IN {REPORT_FILES}").dropDuplicates(REPORT)
+    return parse(spread(distinct, exports.size_in_bytes("smell_reports")))
 
 
 def parse(reports: DataFrame) -> DataFrame:
@@ -33,9 +35,8 @@ def parse(reports: DataFrame) -> DataFrame:
     the smell and its cause.
     """
     in_use = f"array_compact(transform(header, (name, at) -> IF(name IN {UNUSED_HEADINGS}, NULL, at)))"
-    distinct = reports.where(f"file_name IN {REPORT_FILES}").dropDuplicates(REPORT)
     records = (
-        compute_once(distinct, "records", split_records("content"))
+        compute_once(reports, "records", split_records("content"))
         .withColumn("header", split_fields(F.get("records", 0)))
         .withColumn("in_use", F.expr(in_use))
         .withColumn("record", F.expr("explode(slice(records, 2, array_size(records)))"))

@@ -28,7 +28,17 @@ class HistoryTable(Table):
 
     def replace_projects(self, rows: DataFrame, projects: DataFrame) -> None:
         """Make ``rows`` the only rows of ``projects``, emptying those that have none. Others are untouched."""
-        self.replace(rows, projects.selectExpr(f"project_name AS {LOADED_FOR}"))
+        scope = projects.selectExpr(f"project_name AS {LOADED_FOR}")
+        if self._holds_others_than(scope):
+            self.replace(rows, scope)
+        else:
+            self.overwrite(rows)
+
+    def _holds_others_than(self, scope: DataFrame) -> bool:
+        """Whether any stored row survives a load. If none does, readers need never look at the old batches."""
+        if not self.is_written():
+            return False
+        return not self._current_rows().select(LOADED_FOR).distinct().join(scope, LOADED_FOR, "left_anti").isEmpty()
 
     def _write_rows(self, rows: DataFrame) -> int:
         if LOADED_FOR not in rows.columns:

@@ -5,8 +5,9 @@ from datetime import datetime
 
 from codestrata.schemas import EXPORTS
 from codestrata.sources import commit_feed, extracts, issue_pages, refactoring_reports, smell_reports, tag_logs
+from codestrata.sources.exports import Exports
 from codestrata.sources.html_table import body_rows
-from tests.building import day, feed_line, frame, page, rows
+from tests.building import day, feed_line, frame, page, rows, write_exports
 
 
 def test_tag_log_keeps_line_order_and_skips_bad_and_repeated_lines(spark):
@@ -117,7 +118,7 @@ def test_newest_valid_report_decides_each_commit(spark):
     assert rows(refactoring_reports.coverage(parsed)) == [("ab", 3, 1, 4, 1), ("cd", 0, 0, 0, 2)]
 
 
-def test_smell_records_follow_their_header(spark):
+def test_smell_records_follow_their_header(spark, tmp_path):
     content = (
         "Project Name,Package Name,Type Name,Method Name,Smell,Cause,Line\r\n"
         'ab,org.p,T,m,Magic Number," a, ""b""\r\nc\\",7\r\n\r\n'
@@ -126,7 +127,7 @@ def test_smell_records_follow_their_header(spark):
     )
     report = ("ab", "1", "src\\java//", "ImplementationSmells.csv", content, None)
     others = [("ab", "1", "src", "TypeMetrics.csv", content, None), ("ab", "1", "src", "DesignSmells.csv", "", None)]
-    parsed = smell_reports.parse(frame(spark, EXPORTS["smell_reports"], [report, report, *others]))
+    parsed = smell_reports.read(Exports(spark, write_exports(tmp_path, smell_reports=[report, report, *others])))
     assert rows(smell_reports.findings(parsed), "package", "smell", "cause") == [
         ("src/java/org/p", None, None),
         ("src/java/org/p", "Magic Number", ' a, "b"\r\nc\\'),

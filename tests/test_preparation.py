@@ -2,7 +2,7 @@
 
 import random
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, groupby
 
 import numpy as np
 import pytest
@@ -11,7 +11,9 @@ from codestrata import vocabulary
 from codestrata.ml import filters
 from codestrata.operators import columns, discretize, outliers, statistics
 from codestrata.operators.quantiles import group_quantiles, overall_quantiles
+from codestrata.plans import issues
 from tests.building import frame, rows
+from tests.comparing import assert_same_rows, stated_result
 
 SEVEN = [10, 15, 20, 30, 50, 70, 100]
 
@@ -69,6 +71,14 @@ def test_values_on_an_edge_fall_in_the_lower_class(spark):
     assert initials(by_width) == {"seven": "-LLLLMMH", "tied": "LLLLH", "constant": "MM", "two": "LH"}
 
 
+@pytest.mark.parametrize(("method", "expected"), [("frequency", "LLMMHH"), ("width", "LLLLMH"), ("kmeans", "LLLLMH")])
+def test_without_groups_all_rows_are_pooled(spark, method, expected):
+    trimmed = outliers.remove_outliers(samples(spark, odd=SEVEN[1::2], even=SEVEN[::2]), "x")
+    classified = discretize.discretize(trimmed, "x", 3, method)
+    assert classified.columns == ["g", "x", "class_value"]
+    assert "".join(label[0] for _, label in rows(classified, "x", "class_value")) == expected
+
+
 def squared_error(clusters) -> float:
     return sum(np.var(cluster) * len(cluster) for cluster in clusters)
 
@@ -95,6 +105,14 @@ def test_kmeans_leaves_no_value_nearer_to_another_centre_beside_a_far_outlier(sp
     assert all(centre == pytest.approx(np.mean([x for x, own in found if own == centre])) for centre in centres)
 
 
+def test_kmeans_job_classifies_exactly_the_trimmed_times(spark, small_dir):
+    classified = issues.discretize_kmeans(spark, small_dir)
+    unchanged = ["project_name", "issue_key", "time_spent"]
+    assert_same_rows(classified.select(unchanged), stated_result("trim_p95", small_dir).select(unchanged))
+    rising = [label for _, label in rows(classified, "time_spent", "class_value")]
+    assert [label for label, _ in groupby(rising)] == ["Low", "Medium", "High"]
+
+
 def test_kmeans_of_too_few_distinct_values_is_all_medium(spark):
     found = discretize.by_kmeans(samples(spark, all=[1, 1, 7]), "x")
     assert rows(found, "class_value", "centre") == [("Medium", 3.0)] * 3
