@@ -13,6 +13,8 @@ from codestrata.schemas import COMMIT, PROJECT, declare
 
 _FILE = [*PROJECT, "path"]
 _FILES_PER_TILE = 128
+# A set of commits as 64 bits. A commit whose bit is clear is certainly not in the set.
+_COMMIT_BITS = "bit_or(shiftleft(1L, int(pmod(xxhash64(commit_hash), 64))))"
 
 
 def change_coupling(changes: DataFrame, min_together: int = 3) -> DataFrame:
@@ -74,32 +76,45 @@ def _files_with_largest_commits(touches: DataFrame, n_held_back: int) -> DataFra
         touches.withColumn("place", F.row_number().over(by_size))
         .where(f"place <= {n_held_back:d}")
         .groupBy(*_FILE)
-        .agg(F.expr("collect_list(struct(commit_size, commit_hash)) AS held_back"))
+        .agg(
+            F.expr("collect_list(struct(commit_size, commit_hash)) AS held_back"),
+            F.expr(f"{_COMMIT_BITS} AS held_bits"),
+        )
+    )
+    busy = (
+        touches.groupBy(*_FILE)
+        .agg(F.expr("count(*) AS n_commits"), F.expr(f"{_COMMIT_BITS} AS all_bits"))
+        .where(f"n_commits > {n_held_back:d}")
     )
-    busy = touches.groupBy(*_FILE).agg(F.expr("count(*) AS n_commits")).where(f"n_commits > {n_held_back:d}")
     return busy.join(largest, _FILE).withColumn("file_id", F.monotonically_increasing_id())
 
 
 def _candidate_pairs(touches: DataFrame, files: DataFrame) -> DataFrame:
     """Pairs of file ids with ``n_seen``, the number of commits they share that neither held back.
 
-    What remains of a large commit is cut into tiles, so that its pairs are produced by many tasks.
+    What remains of a large commit is cut into tiles, so that its pairs are produced by many tasks. A pair is
+    dropped here already if its files' bits prove that the held-back commits cannot make up the difference.
     """
     tasks = task_count(touches.sparkSession)
     tiled = materialize(
         touches.join(files, _FILE)
         .where("struct(commit_size, commit_hash) < array_min(held_back)")
-        .selectExpr(*COMMIT, "file_id", f"least(ceil(commit_size / {_FILES_PER_TILE}), {tasks}) AS n_tiles")
+        .withColumn("n_tiles", F.expr(f"least(ceil(commit_size / {_FILES_PER_TILE}), {tasks})"))
+        .select(*COMMIT, "file_id", "held_bits", "all_bits", "n_tiles")
     )
-    tile = [*COMMIT, "tile"]
-    in_one_tile = tiled.selectExpr(*COMMIT, "pmod(xxhash64(file_id), n_tiles) AS tile", "file_id AS id_a")
-    in_all_tiles = tiled.selectExpr(*COMMIT, "explode(sequence(0, n_tiles - 1)) AS tile", "file_id AS id_b")
+
+    def side(name: str, tiles: str) -> DataFrame:
+        own = (f"file_id AS id_{name}", f"held_bits AS held_{name}", f"all_bits AS all_{name}")
+        return tiled.selectExpr(*COMMIT, f"{tiles} AS tile", *own).repartition(tasks, *COMMIT, "tile")
+
+    ruled_out = "least(bit_count(held_a & ~all_b), bit_count(held_b & ~all_a))"
     return (
-        in_one_tile.repartition(tasks, *tile)
-        .join(in_all_tiles.repartition(tasks, *tile), tile)
+        side("a", "pmod(xxhash64(file_id), n_tiles)")
+        .join(side("b", "explode(sequence(0, n_tiles - 1))"), [*COMMIT, "tile"])
         .where("id_a < id_b")
         .groupBy("id_a", "id_b")
-        .agg(F.expr("count(*) AS n_seen"))
+        .agg(F.expr("count(*) AS n_seen"), F.expr(f"max({ruled_out}) AS n_ruled_out"))
+        .where("n_seen > n_ruled_out")
     )
 
 

@@ -16,7 +16,7 @@ def logged_times(issues: DataFrame) -> DataFrame:
 
 def with_key_position(issues: DataFrame) -> DataFrame:
     """Add ``position``: a project's issues numbered from 1 by key as text, so ``AB-10`` precedes ``AB-2``."""
-    leading_digits = F.regexp_extract("issue_key", r"(?s)\A[^-]*-?.{0,3}", 0)
+    leading_digits = F.regexp_extract("issue_key", r"(?s)\A[^-]*-?.{0,4}", 0)
     counted = sum_before(issues.withColumn("one", F.lit(1)), "one", PROJECT, leading_digits, ["issue_key"])
     return counted.selectExpr(*issues.columns, "sum_before + 1 AS position")
 

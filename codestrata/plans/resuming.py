@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from codestrata.runtime import materialize
 from codestrata.sources.warehouse import Warehouse
 
-UNITS_PER_STEP = 1_000_000
+UNITS_PER_STEP = 100_000
 # Every step scans the input again, so beyond this many the steps grow instead.
 MAX_STEPS = 8
 

@@ -3,6 +3,7 @@
 import os
 import sys
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -40,6 +41,7 @@ _SESSION_DEFAULTS = {
     "spark.sql.ui.explainMode": "simple",
 }
 
+_settings_lock = threading.RLock()
 _scratch_roots: dict[tuple[str, str], str] = {}
 _short_lived_root: ContextVar[str | None] = ContextVar("short_lived_root", default=None)
 
@@ -80,15 +82,16 @@ def task_count(spark: SparkSession) -> int:
 
 @contextmanager
 def session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Within the block, fill in the settings that the session leaves open."""
-    missing = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
+    """Within the block, fill in the settings that the session leaves open. Concurrent blocks take turns."""
+    with _settings_lock:
+        missing = [key for key in defaults if spark.conf.get(key, None) is None]
         for key in missing:
-            spark.conf.unset(key)
+            spark.conf.set(key, defaults[key])
+        try:
+            yield
+        finally:
+            for key in missing:
+                spark.conf.unset(key)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
