@@ -93,7 +93,7 @@ def members(codes: DataFrame) -> DataFrame:
         "n_complex_conditions": is_condition & (_count(r"&&|\|\|") >= COMPLEX_CONDITION_OPERATORS),
         "n_empty_catches": (F.col("text") == "}") & _mentions("catch", "header"),
         "n_switches_without_default": ~F.col("has_default") & _mentions("switch", "header"),
-        "n_type_checks": is_condition & _mentions("instanceof"),
+        "n_type_tests": is_condition & _mentions("instanceof"),
         "n_refusals": _mentions("UnsupportedOperationException") & _mentions("throw"),
     }
     abstract_method = F.when(declares & ~is_field, F.nullif(F.regexp_extract(plain, _OWN_CALL, 1), F.lit("")))

@@ -66,7 +66,7 @@ DESIGN_RULES = (
     ),
     Rule("Multipath Hierarchy", "n_redundant_supertypes > 0", "A supertype is also inherited through another"),
     Rule("Rebellious Hierarchy", "size(supertypes) > 0 AND n_refusals > 0", "The subtype refuses an operation"),
-    Rule("Unexploited Encapsulation", "most_type_checks >= 3", "A method tests for {most_type_checks} types in turn"),
+    Rule("Unexploited Encapsulation", "most_type_tests >= 3", "A method tests for {most_type_tests} types in turn"),
     Rule(
         "Unnecessary Abstraction",
         "type_kind = 'class' AND n_methods = 0 AND n_fields < 5 AND size(supertypes) = 0",
@@ -126,7 +126,7 @@ def _types(placed: DataFrame, members: DataFrame, declared: DataFrame) -> DataFr
         F.expr("sum(n_public_headers) AS n_public_methods"),
         F.expr("sum(n_public_headers * n_lines) AS n_public_lines"),
         F.expr("sum(nvl2(method_name, n_decisions + 1, 0)) AS complexity"),
-        F.expr("max(n_type_checks) AS most_type_checks"),
+        F.expr("max(n_type_tests) AS most_type_tests"),
         F.expr("sum(n_refusals) AS n_refusals"),
         F.expr("sum(n_fields) AS n_fields"),
         F.expr("sum(n_open_fields) AS n_open_fields"),
@@ -173,22 +173,26 @@ def _summed(figures: list[DataFrame]) -> DataFrame:
 
 
 def _cycle_sizes(edges: DataFrame) -> DataFrame:
+    """The size of each node's strongly connected component."""
     components = materialize(graphs.strong_components(edges, ROOT))
     return with_totals(components, [*ROOT, "component"], "count(*) AS cycle_size").drop("component")
 
 
 def _followed_by(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The ends of every path that takes one edge of ``first`` and then one of ``second``."""
     onward = second.selectExpr(*ROOT, "source AS target", "target AS beyond")
     return first.join(onward, [*ROOT, "target"]).selectExpr(*ROOT, "source", "beyond AS target").distinct()
 
 
 def _method_figures(types: DataFrame, members: DataFrame) -> DataFrame:
+    """One row per method, with everything that the implementation rules ask about."""
     owners = types.select(*ROOT, "code_id", "java_package", "type_name", "abstract_methods")
     methods = owners.join(members.where("method_name IS NOT NULL").drop("abstract_methods"), "code_id")
     return with_totals(methods, [*ROOT, "fingerprint"], "count(*) AS n_copies")
 
 
 def _type_figures(types: DataFrame, uses: DataFrame) -> DataFrame:
+    """One row per type, with its place in the hierarchy and among its users, for the design rules."""
     edge = [*ROOT, "source", "target"]
     parents = uses.where("inherits").select(*edge)
     grandparents = materialize(_followed_by(parents, parents))
@@ -211,6 +215,7 @@ def _type_figures(types: DataFrame, uses: DataFrame) -> DataFrame:
 
 
 def _package_figures(types: DataFrame, uses: DataFrame) -> DataFrame:
+    """One row per package, with its size, cohesion and dependencies, for the architecture rules."""
     crossing = uses.where("source_package <> target_package")
     edges = materialize(crossing.selectExpr(*ROOT, "source_package AS source", "target_package AS target").distinct())
     fans = materialize(

@@ -29,6 +29,7 @@ def _split_by_size(edges: DataFrame, group: list[str], task_limit: int) -> tuple
 
 
 def _finish_in_tasks(edges: DataFrame, group: list[str], search: Callable) -> DataFrame:
+    """Run ``search`` on each group, all of which are known to be within the task limit."""
     graphs = edges.groupBy(*group).agg(F.expr("collect_list(array(source, target)) AS edges"))
     labelled = graphs.withColumn("pair", F.explode(task_function(search)("edges")))
     return labelled.selectExpr(*group, "pair[0] AS node", "pair[1] AS component")
@@ -157,6 +158,12 @@ def lowest_reaching(
 
 
 def _spread_by_doubling(entries: DataFrame, group: list[str]) -> DataFrame:
+    """The distributed side of :func:`lowest_reaching`.
+
+    A sweep pushes new labels 1, 2, 4, ... main edges ahead until a leap changes nothing, and then across the
+    side edges. Whatever that changes starts the next sweep.
+    """
+
     def push(labels: DataFrame, routes: DataFrame) -> tuple[DataFrame, bool]:
         """Offer the labels that this sweep has set along ``routes``, and tell whether any was taken."""
         offers = routes.join(labels.where("active").withColumnRenamed("node", "source"), [*group, "source"])

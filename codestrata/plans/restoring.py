@@ -1,7 +1,8 @@
 """Staging extracts, finding the ones in force, and restoring tables from them.
 
 Extracts are read from the ``staged_extracts`` export, or from a staging folder if ``staging_dir`` is given.
-Only the newest extract of a project and kind is ever loaded, even if it is empty.
+Only the newest extract of a project and kind is ever loaded, even if it is empty. An extract is restored as
+it was archived, so records that it repeats stay repeated.
 """
 
 from collections.abc import Sequence

@@ -9,6 +9,7 @@ from codestrata.plans import detecting, snapshots
 from codestrata.schemas import EXPORTS
 from codestrata.sources import refactoring_reports
 from codestrata.sources.warehouse import Warehouse
+from codestrata.vocabulary import REFACTORING_TYPES, SMELL_TYPES
 from tests.building import change, commit, frame, rows, stopping_before, tag_log, write_exports
 
 
@@ -102,6 +103,13 @@ def detected(spark):
     return found
 
 
+def test_every_label_has_a_feature_column():
+    for detector, vocabulary in ((smells, SMELL_TYPES), (refactorings, REFACTORING_TYPES)):
+        rules = [rule for name, listed in vars(detector).items() if name.endswith("_RULES") for rule in listed]
+        assert len(rules) > 30
+        assert {rule.label.lower().replace(" ", "_") for rule in rules} <= set(vocabulary)
+
+
 def test_every_smell_rule_has_an_example():
     rules = (*smells.IMPLEMENTATION_RULES, *smells.DESIGN_RULES, *smells.ARCHITECTURE_RULES)
     assert {None, *(rule.label for rule in rules)} == {*SMELLY_BODIES, *SMELLY_ROOTS}
