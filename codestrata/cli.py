@@ -4,6 +4,7 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Sequence
+from types import ModuleType
 from typing import get_args
 
 from pyspark.sql import DataFrame
@@ -30,13 +31,14 @@ from codestrata.streaming.runner import Pace
 
 _BUILDING = (maintenance, loading, populating, restoring, refreshing, detecting, streams, auditing)
 _ANALYSING = (history, issues, snapshots, quality, features, dataset, modelling)
+_JOB_MODULES = (*_BUILDING, *_ANALYSING)
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every job by name: the public functions of the job modules that take a session first."""
     return {
         name: function
-        for module in (*_BUILDING, *_ANALYSING)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -45,11 +47,11 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _JOB_MODULES) -> argparse.ArgumentParser:
     """A parser whose subcommands and help texts come from the jobs' signatures and docstrings."""
-    parser = argparse.ArgumentParser(prog="codestrata", description="Analyse the history of software projects.")
+    parser = argparse.ArgumentParser(prog="codestrata", description="Run one job on a folder of tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
@@ -78,15 +80,15 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         command.add_argument(flag, type=types[0], default=parameter.default, help=hint)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> None:
     """Run one job and print or store its result."""
-    parser = build_parser()
+    parser = build_parser(modules)
     arguments = vars(parser.parse_args(argv))
     name, output, show = (arguments.pop(key) for key in ("job", "output", "show"))
     if "files_per_batch" in arguments:
         arguments["pace"] = Pace(arguments.pop("files_per_batch"), arguments.pop("poll_interval"))
     try:
-        result = jobs()[name](build_session(f"codestrata {name}"), **arguments)
+        result = jobs(modules)[name](build_session(f"codestrata {name}"), **arguments)
     except (ValueError, FileExistsError, FileNotFoundError) as error:
         parser.exit(1, f"codestrata {name}: {error}\n")
     if output:

@@ -14,7 +14,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import SparkConf, SparkContext, cloudpickle, inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from codestrata import files
@@ -130,10 +130,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors, and it gives later joins true sizes
     to plan with.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "stage")
+    return _stored(rows, scratch_path(rows.sparkSession, "stage"))
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], unfinished: str = "changed") -> DataFrame:
+    """Apply ``step`` to its own result until no row of it meets the SQL condition ``unfinished``.
+
+    Every result is materialised, and removed as soon as the next one is written.
+    """
+    spark, previous = state.sparkSession, None
+    while True:
+        folder, progress = files.TemporaryFolder(spark, _short_lived_root.get() or _scratch_root(spark)), Observation()
+        state = _stored(step(state).observe(progress, F.expr(f"count_if({unfinished}) AS n")), f"{folder.path}/rows")
+        if previous:
+            previous.remove()
+        if not progress.get["n"]:
+            return state
+        previous = folder
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
