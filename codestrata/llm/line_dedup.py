@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from codestrata.frames import compute_once, look_up
+from codestrata.keyfilter import maybe_among
 from codestrata.llm.documents import WHITESPACE, carried, document_key
 from codestrata.runtime import materialize
 
@@ -14,11 +15,14 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) ->
     """Every row, with the lines of its :func:`repeated_spans` taken out of ``text``.
 
     ``removed_spans`` and ``n_removed_lines`` are added, or replace columns of those names; all other columns pass
-    unchanged. A null text stays null, and a text that loses all its lines becomes empty.
+    unchanged. A null text stays null, and a text that loses all its lines becomes empty. Texts that
+    surely lose nothing are not shuffled.
     """
     hidden, restored = carried(docs.drop("doc_id", "text", "removed_spans", "n_removed_lines"))
     spans = materialize(repeated_spans(docs, window_lines))
-    spanned = docs.select(document_key(), "doc_id", "text", *hidden).join(spans, "document", "left")
+    packed, is_suspect = docs.select(document_key(), "doc_id", "text", *hidden), maybe_among(spans, ["document"])
+    suspects = packed.where(is_suspect).join(spans.hint("shuffle_hash"), "document", "left")
+    spanned = suspects.unionByName(packed.where(~is_suspect), allowMissingColumns=True)
     lined = compute_once(spanned, "lines", F.expr(r"IF(spans IS NULL, NULL, split(text, '\n'))"))
     between_spans = """zip_with(
         concat(array(0), spans.last_line), concat(spans.first_line, array(size(lines) + 1)),
