@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from codestrata.frames import look_up, with_totals
+from codestrata.keyfilter import maybe_among
 from codestrata.llm.components import star_components
 from codestrata.llm.documents import document_key, keep_documents
 from codestrata.llm.minhash import SKETCH_TYPE, MinHash
@@ -59,8 +60,9 @@ def _keepers(docs: DataFrame, minhash: MinHash, tile_bytes: int) -> DataFrame:
         .select("set_digest", "first.*", F.monotonically_increasing_id().alias("node"))
     )
     members = materialize(_neighbourhoods(nodes).join(nodes.select("node", "document", "weight"), "node"))
-    wanted = members.select("document", "node").distinct()
-    candidates = materialize(texts.join(wanted, "document").dropDuplicates(["document"]).select("node", "text"))
+    wanted = members.select("document", "node").distinct().hint("shuffle_hash")
+    candidates = texts.where(maybe_among(members, ["document"])).join(wanted, "document")
+    candidates = materialize(candidates.dropDuplicates(["document"]).select("node", "text"))
 
     def links_of(probed: DataFrame) -> DataFrame:
         return materialize(_verified_links(_tile_pairs(probed, tile_bytes), candidates, minhash))
