@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from codestrata.frames import first_by, quoted
+from codestrata.keyfilter import maybe_among
+from codestrata.runtime import materialize
 
 WHITESPACE = " \t\n\x0b\x0c\r"
 COPIES_PER_BATCH = 1024
@@ -25,12 +27,19 @@ def carried(rows: DataFrame) -> tuple[list[Column], list[Column]]:
     return hidden, [F.col(neutral).alias(name) for neutral, name in names.items()]
 
 
-def keep_documents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each ``document`` key in ``wanted``. Texts move once."""
+def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """One row, with all its columns, of each document that is kept.
+
+    ``verdicts`` holds the ``document`` and ``kept`` of every row. Only rows that may be dropped or repeated are
+    shuffled; the others go straight through.
+    """
+    per_document = verdicts.groupBy("document").agg(F.max("kept").alias("kept"), F.count("*").alias("n_rows"))
+    affected = materialize(per_document.where("n_rows > 1 OR NOT kept"))
     hidden, restored = carried(docs)
     metadata = F.to_json(F.struct(*map(quoted, docs.drop("text").columns))).alias("metadata")
-    kept = docs.select(document_key(), metadata, *hidden).join(wanted, "document", "left_semi")
-    return first_by(kept, ["document"], "metadata").select(*restored)
+    rows, is_suspect = docs.select(document_key(), metadata, *hidden), maybe_among(affected, ["document"])
+    survivors = rows.where(is_suspect).join(affected.where("NOT kept").hint("shuffle_hash"), "document", "left_anti")
+    return rows.where(~is_suspect).unionByName(first_by(survivors, ["document"], "metadata")).select(*restored)
 
 
 def repeat_rows(rows: DataFrame, spread: bool = False) -> DataFrame:

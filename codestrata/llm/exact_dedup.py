@@ -16,7 +16,6 @@ from codestrata.runtime import materialize
 MIN_CHUNK_BYTES = 512
 MAX_CHUNK_BYTES = 4096
 _ANCHOR_BYTES = 4
-_KEEPER = "min(struct(-n_chars, document)).document AS keeper"
 
 
 def exact_duplicates(docs: DataFrame, digest_bits: int = 64) -> DataFrame:
@@ -28,20 +27,14 @@ def exact_duplicates(docs: DataFrame, digest_bits: int = 64) -> DataFrame:
 
     ``digest_bits`` sets the width of a chunk's digest. The result is the same for any width.
     """
-    recipes = materialize(chunk_recipes(docs, digest_bits))
-    return repeat_rows(with_totals(recipes, ["recipe"], "sum(copies) AS group_size", _KEEPER)).selectExpr(
-        "document.doc_id",
-        "keeper.doc_id AS keep_id",
-        "group_size",
-        "document = keeper AND copy_no = 0 AS kept",
-        "text_sha256",
+    return _verdicts(docs, digest_bits).selectExpr(
+        "document.doc_id", "keeper.doc_id AS keep_id", "group_size", "kept", "text_sha256"
     )
 
 
-def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
+def drop_exact_duplicates(docs: DataFrame, digest_bits: int = 64) -> DataFrame:
     """The rows that :func:`exact_duplicates` keeps, with all their columns."""
-    keepers = chunk_recipes(docs).groupBy("recipe").agg(F.expr(_KEEPER))
-    return keep_documents(docs, materialize(keepers.selectExpr("keeper AS document")))
+    return keep_documents(docs, _verdicts(docs, digest_bits))
 
 
 def chunk_recipes(docs: DataFrame, digest_bits: int = 64) -> DataFrame:
@@ -72,6 +65,13 @@ def chunk_recipes(docs: DataFrame, digest_bits: int = 64) -> DataFrame:
     )
 
 
+def _verdicts(docs: DataFrame, digest_bits: int) -> DataFrame:
+    recipes = materialize(chunk_recipes(docs, digest_bits))
+    keeper = "min(struct(-n_chars, document)).document AS keeper"
+    grouped = with_totals(recipes, ["recipe"], "sum(copies) AS group_size", keeper)
+    return repeat_rows(grouped).withColumn("kept", F.expr("document = keeper AND copy_no = 0"))
+
+
 def _chunks_as_latin1(text: Column) -> Column:
     """A text's UTF-8 bytes, one character each, cut after the first anchor beyond the least chunk size.
 

@@ -43,8 +43,7 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), tile_bytes: i
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """One row, with all its columns, of each document that :func:`near_duplicates` keeps."""
-    kept = _keepers(docs, minhash, TILE_BYTES).where("document = keeper")
-    return keep_documents(docs, materialize(kept.select("document")))
+    return keep_documents(docs, _keepers(docs, minhash, TILE_BYTES).withColumn("kept", F.expr("document = keeper")))
 
 
 def _keepers(docs: DataFrame, minhash: MinHash, tile_bytes: int) -> DataFrame:
