@@ -5,7 +5,8 @@ it gives just those two back, and is impossible otherwise. A sequence is the BPE
 neighbours pass that test (Berglund and van der Merwe, 2023), so the best path is the model's own encoding.
 """
 
-from collections.abc import Callable, Iterator
+import struct
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -13,13 +14,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from codestrata.llm.tokens import Splitter, bounds_of, bytes_of, owners, pick_lists
+from codestrata.llm.tokens import Splitter, as_bytes, bounds_of, bytes_of, owners, pick_lists
 
 WORD_START = "▁"
 UNKNOWN_SURFACE = " ⁇ "
 UNKNOWN_PENALTY = 10.0
 
-_REMEMBERED = 2**18
+_MATCHED = ""
+_REMEMBERED = 2**19
 _LONGEST_REMEMBERED = 64
 
 
@@ -60,7 +62,8 @@ class Lattice:
         self._ids = {pieces[index]: index for index in np.flatnonzero(ordinary).tolist()}
         self._scores = {piece: scores[index] for piece, index in self._ids.items()}
         self._unknown_score = min(self._scores.values()) - UNKNOWN_PENALTY
-        self._prefixes = {piece[:length] for piece in self._ids for length in range(1, len(piece))}
+        self._packed_ids = {piece: struct.pack("=i", index) for piece, index in self._ids.items()}
+        self._trie = _trie_of(self._ids)
         self._is_bpe = _is_bpe(processor)
         self._splitter = _splitter_between(self._ids)
         self._weights, self._segment_ids = _Memo(self._weight), _Memo(self._backtrace)
@@ -90,7 +93,7 @@ class Lattice:
         is searched on its own, and once.
         """
         segments = self._splitter(normalised)
-        found = [self._segment_ids[segment] for segment in segments.vocabulary.to_pylist()]
+        found = [self._segment_ids[segment] for segment in as_bytes(segments.vocabulary)]
         positions, bounds = pick_lists(bounds_of([len(ids) // 4 for ids in found]), segments.ids)
         ids = np.frombuffer(b"".join(found), np.int32).take(positions)
         return pa.ListArray.from_arrays(bounds[segments.bounds].astype(np.int32), ids)
@@ -133,37 +136,39 @@ class Lattice:
         tails = self._exits(text, last, State(), end)
         return {(a, b): head + tail for a, head in heads.items() for b, tail in tails.items()}
 
-    def _forward(self, text: str, start: int, last_piece: str, stop: int) -> dict[int, dict[str, tuple]]:
-        """By position and state there: the best path's weight, its last piece, and the state before that piece."""
-        best, furthest = {start: {last_piece: (0.0, "", "")}}, start
+    def _forward(self, text: str, start: int, last_piece: str, stop: int) -> dict[int, tuple[float, str]]:
+        """By position, the weight and the last piece of the best path that leads there.
+
+        One path per position is enough: a unigram model forgets the last piece, and BPE has only one way to get there.
+        """
+        best, furthest = {start: (0.0, last_piece)}, start
         weights, is_bpe = self._weights, self._is_bpe
         for position in range(start, stop):
-            if position > furthest:
+            if position in best:
+                (weight, previous), furthest = best[position], position + self.longest_piece
+                for piece in self._pieces_at(text, position):
+                    end = position + len(piece)
+                    if is_bpe and end in best or (step := weights[previous, piece]) is None:
+                        continue
+                    if end not in best or weight + step > best[end][0]:
+                        best[end] = weight + step, piece
+            elif position > furthest:
                 break
-            if position not in best:
-                continue
-            furthest = position + self.longest_piece
-            for piece in self._pieces_at(text, position):
-                for previous, (weight, _, _) in best[position].items():
-                    if (step := weights[previous, piece]) is not None:
-                        reached, state = best.setdefault(position + len(piece), {}), piece if is_bpe else ""
-                        if state not in reached or weight + step > reached[state][0]:
-                            reached[state] = weight + step, piece, previous
         return best
 
-    def _backtrace(self, segment: str) -> bytes:
-        best, position, ids = self._forward(segment, 0, "", len(segment)), len(segment), []
-        state = max(best[position], key=best[position].get)
+    def _backtrace(self, segment: bytes) -> bytes:
+        text = segment.decode()
+        best, position, ids = self._forward(text, 0, "", len(text)), len(text), []
         while position:
-            _, piece, state = best[position][state]
-            ids += reversed(self._ids_of(piece))
+            piece = best[position][1]
+            ids.append(self._packed_ids.get(piece) or self._packed_unknown(piece))
             position -= len(piece)
-        return np.array(ids[::-1], np.int32).tobytes()
+        return b"".join(reversed(ids))
 
     def _exits(self, text: str, begin: int, entry: State, end: int) -> dict[State, float]:
         best = self._forward(text, begin + entry.overhang, entry.piece, end)
-        crossing = ((place - end, best.get(place, {})) for place in range(end, end + self.longest_piece))
-        return {State(overhang, piece): path[0] for overhang, paths in crossing for piece, path in paths.items()}
+        crossing = ((place - end, *best[place]) for place in range(end, end + self.longest_piece) if place in best)
+        return {State(overhang, piece if self._is_bpe else ""): weight for overhang, weight, piece in crossing}
 
     def _states_at(self, text: str, boundary: int) -> set[State]:
         return {
@@ -173,16 +178,14 @@ class Lattice:
             if start + len(piece) >= boundary
         } or {State()}
 
-    def _pieces_at(self, text: str, start: int) -> Iterator[str]:
+    def _pieces_at(self, text: str, start: int) -> tuple[str, ...]:
         """The character at ``start``, known or not, and every longer piece that begins there."""
-        piece = text[start]
-        yield piece
-        for character in text[start + 1 : start + self.longest_piece]:
-            if piece not in self._prefixes:
-                return
-            piece += character
-            if piece in self._ids:
-                yield piece
+        node = self._trie
+        for character in text[start : start + self.longest_piece]:
+            if character not in node:
+                break
+            node = node[character]
+        return node[_MATCHED] or (text[start],)
 
     def _weight(self, neighbours: tuple[str, str]) -> float | None:
         previous, piece = neighbours
@@ -200,10 +203,21 @@ class Lattice:
     def _is_unspanned(self, text: str, place: int) -> bool:
         return place == 0 or self._splitter.cuts[text[place - 1].encode()[-1], text[place].encode()[0]]
 
-    def _ids_of(self, piece: str) -> list[int]:
-        if piece in self._ids:
-            return [self._ids[piece]]
-        return [self._byte_ids[value] for value in piece.encode()] if self._byte_ids else [self.collapsing_id]
+    def _packed_unknown(self, character: str) -> bytes:
+        ids = [self._byte_ids[value] for value in character.encode()] if self._byte_ids else [self.collapsing_id]
+        return np.array(ids, np.int32).tobytes()
+
+
+def _trie_of(pieces: dict[str, int]) -> dict:
+    """Nested mappings by character. Under ``_MATCHED``, each lists the first character and the pieces on its way."""
+    root = {_MATCHED: ()}
+    for piece in sorted(pieces):
+        node = root
+        for character in piece:
+            node = node.setdefault(character, {_MATCHED: node[_MATCHED] or (character,)})
+        if len(piece) > 1:
+            node[_MATCHED] += (piece,)
+    return root
 
 
 def _is_bpe(processor: SentencePieceProcessor) -> bool:

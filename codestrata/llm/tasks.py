@@ -30,8 +30,8 @@ def slices(values: pa.Array, length: Callable = pc.binary_length) -> Iterator[pa
 def map_texts(function: Callable[[pa.Array], pa.Array], text: Column | str, result_type: str) -> Column:
     """The column that ``function`` computes from slices of :func:`readable` texts, one value per text."""
 
-    def over_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(part) for part in slices(texts)])
+    def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (function(part) for texts in batches for part in slices(texts))
 
     return F.arrow_udf(over_slices, result_type)(readable(text))
 

@@ -75,9 +75,14 @@ def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def as_bytes(strings: pa.Array) -> list[bytes]:
+    """Each string in UTF-8. Going through numpy spares an Arrow scalar per value."""
+    return strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
+
+
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string."""
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, strings.cast(pa.large_binary()).to_pylist()), np.uint64)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes(strings)), np.uint64)
 
 
 @dataclass(frozen=True)
