@@ -1,42 +1,18 @@
 """Components and reachability in very many graphs at once, such as one per project.
 
-Edges are rows with the ``group`` columns and string ``source`` and ``target`` nodes. Nearly all groups are
-small, and iterating Spark jobs over them would waste most of the cluster's time. So sizes are counted first: a
-group within ``task_limit`` edges is finished in one task, and a larger one by joins that need about
-logarithmically many steps even on long chains. Every step is written to shared storage.
+Edges are rows with the ``group`` columns and ``source`` and ``target`` nodes. Graphs of every size take the same
+joins, which need about logarithmically many steps even on long chains; no graph is ever gathered in one place.
+Every step is written to shared storage.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from codestrata.frames import look_up
-from codestrata.operators import small_graphs
-from codestrata.runtime import materialize, task_function
-
-TASK_LIMIT = 500_000
-
-
-def _split_by_size(edges: DataFrame, group: list[str], task_limit: int) -> tuple[DataFrame, DataFrame | None]:
-    """The edges of groups that fit in a task, and those of the others, or None if there are no others."""
-    edges = materialize(edges)
-    oversized = edges.groupBy(*group).count().where(f"count > {task_limit:d}").drop("count")
-    if oversized.isEmpty():
-        return edges, None
-    return edges.join(oversized, group, "left_anti"), materialize(edges.join(oversized, group, "left_semi"))
-
-
-def _finish_in_tasks(edges: DataFrame, group: list[str], search: Callable) -> DataFrame:
-    """Run ``search`` on each group, all of which are known to be within the task limit."""
-    graphs = edges.groupBy(*group).agg(F.expr("collect_list(array(source, target)) AS edges"))
-    labelled = graphs.withColumn("pair", F.explode(task_function(search)("edges")))
-    return labelled.selectExpr(*group, "pair[0] AS node", "pair[1] AS component")
-
-
-def _reversed(edges: DataFrame, group: list[str]) -> DataFrame:
-    return edges.selectExpr(*group, "target AS source", "source AS target")
+from codestrata.frames import look_up, union_all
+from codestrata.runtime import iterate, materialize
 
 
 def label_ends(edges: DataFrame, nodes: DataFrame, group: Sequence[str], label: str = "label") -> DataFrame:
@@ -47,67 +23,64 @@ def label_ends(edges: DataFrame, nodes: DataFrame, group: Sequence[str], label:
     return edges
 
 
-def connected_components(
-    edges: DataFrame, group: Sequence[str], task_limit: int = TASK_LIMIT, seed: int = 0
-) -> DataFrame:
+def connected_components(edges: DataFrame, group: Sequence[str], seed: int = 0) -> DataFrame:
     """Each ``node`` of the edges with its ``component``, named after one of its nodes. Direction is ignored.
 
-    An oversized graph shrinks by randomised contraction (Bögeholz et al., 2020): every node merges into the
-    neighbour with the lowest hash, which removes a constant share of the nodes whatever the graph's shape.
+    The graph shrinks by randomised contraction (Bögeholz et al., 2020): every node merges into the neighbour with
+    the lowest hash, which removes a constant share of the nodes whatever the graph's shape.
     """
-    group = list(group)
-    small, large = _split_by_size(edges, group, task_limit)
-    finished = _finish_in_tasks(small, group, small_graphs.connected)
-    if large is None:
-        return finished
-
+    edges = materialize(edges.select(*group, "source", "target"))
+    if edges.isEmpty():
+        return edges.toDF(*group, "node", "component")
     choices = "stack(4, source, source, source, target, target, target, target, source) AS (node, choice)"
     leaders = materialize(
-        large.selectExpr(*group, choices)
+        edges.selectExpr(*group, choices)
         .groupBy(*group, "node")
         .agg(F.expr(f"min_by(choice, xxhash64({seed}, choice)) AS label"))
     )
     contracted = (
-        label_ends(large, leaders, group)
+        label_ends(edges, leaders, group)
         .selectExpr(
             *group, "least(source_label, target_label) AS source", "greatest(source_label, target_label) AS target"
         )
         .where("source <> target")
         .distinct()
     )
-    of_leaders = connected_components(contracted, group, task_limit, seed + 1).withColumnRenamed("node", "label")
-    expanded = leaders.join(of_leaders, [*group, "label"], "left")
-    return finished.unionByName(expanded.selectExpr(*group, "node", "coalesce(component, label) AS component"))
+    of_leaders = connected_components(contracted, group, seed + 1).withColumnRenamed("node", "label")
+    expanded = look_up(leaders, of_leaders, [*group, "label"], "left")
+    return expanded.selectExpr(*group, "node", "coalesce(component, label) AS component")
 
 
-def strong_components(
-    edges: DataFrame, group: Sequence[str], task_limit: int = TASK_LIMIT, seed: int = 0
-) -> DataFrame:
+def strong_components(edges: DataFrame, group: Sequence[str], seed: int = 0) -> DataFrame:
     """Each ``node`` with its strongly connected ``component``. A node that is left out is alone in its own.
 
-    In an oversized graph, every node learns the lowest-hashed node that reaches it and the lowest it reaches.
-    Where the two agree, that names its component. Otherwise the component lies among the nodes with the same
-    two answers, and these smaller graphs are solved in turn.
+    Every node learns the lowest-hashed node that reaches it and the lowest it reaches. Where the two agree, that
+    names its component. Otherwise the component lies among the nodes with the same two answers, and these smaller
+    graphs are solved in turn.
     """
-    group = list(group)
-    small, large = _split_by_size(edges, group, task_limit)
-    finished = _finish_in_tasks(small, group, small_graphs.strongly_connected)
-    if large is None:
-        return finished
-
-    upstream = _lowest_upstream(large, group, seed).withColumnRenamed("label", "upstream")
-    downstream = _lowest_upstream(_reversed(large, group), group, seed).withColumnRenamed("label", "downstream")
-    answers = upstream.join(downstream, [*group, "node"])
-    settled = answers.where("upstream = downstream").selectExpr(*group, "node", "upstream AS component")
-    open_nodes = answers.where("upstream <> downstream").withColumn("label", F.xxhash64("upstream", "downstream"))
-    part = f"part_{seed}"
-    remaining = (
-        label_ends(large, open_nodes, group)
-        .where("source_label = target_label")
-        .selectExpr(*group, f"source_label AS {part}", "source", "target")
+    edges = materialize(_between_inner_nodes(materialize(edges.where("source <> target")), group))
+    if edges.isEmpty():
+        return edges.toDF(*group, "node", "component")
+    both_ways = "stack(2, true, source, target, false, target, source) AS (forwards, source, target)"
+    answers = (
+        _lowest_upstream(edges.selectExpr(*group, both_ways), [*group, "forwards"], seed)
+        .groupBy(*group, "node")
+        .agg(
+            F.expr("max(label) FILTER (WHERE forwards) AS upstream"),
+            F.expr("max(label) FILTER (WHERE NOT forwards) AS downstream"),
+        )
     )
-    of_parts = strong_components(remaining, [*group, part], task_limit, seed + 1).drop(part)
-    return finished.unionByName(settled).unionByName(of_parts)
+    settled = answers.where("upstream = downstream").selectExpr(*group, "node", "upstream AS component")
+    open_nodes = answers.where("upstream <> downstream").withColumn("label", F.struct("upstream", "downstream"))
+    remaining = label_ends(edges, open_nodes, group).where("source_label = target_label")
+    return settled.unionByName(strong_components(remaining.select(*edges.columns), group, seed + 1))
+
+
+def _between_inner_nodes(edges: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The edges whose ends both have a way in and a way out. No other edge can lie on a cycle."""
+    ends = edges.selectExpr(*group, "stack(2, source, 1, target, 2) AS (node, side)")
+    inner = ends.groupBy(*group, "node").agg(F.expr("bit_or(side) AS label")).where("label = 3")
+    return label_ends(edges, inner, group).select(*group, "source", "target")
 
 
 def _lowest_upstream(edges: DataFrame, group: list[str], seed: int) -> DataFrame:
@@ -116,85 +89,76 @@ def _lowest_upstream(edges: DataFrame, group: list[str], seed: int) -> DataFrame
     Besides its predecessors' labels, a node takes over the label of its label, so labels travel in ever longer
     leaps instead of one edge per step.
     """
-    labels = edges.selectExpr(*group, "explode(array(source, target)) AS node").distinct()
-    labels = labels.withColumn("label", F.col("node"))
     lowest = f"min_by(label, struct(xxhash64({seed}, label), label))"
-    while True:
+
+    def step(state: DataFrame) -> DataFrame:
+        labels = state.drop("changed")
         routes = edges.unionByName(labels.selectExpr(*group, "label AS source", "node AS target"))
-        offers = routes.join(labels.withColumnRenamed("node", "source"), [*group, "source"])
-        step = materialize(
+        offers = look_up(routes, labels.withColumnRenamed("node", "source"), [*group, "source"])
+        return (
             labels.withColumn("previous", F.col("label"))
             .unionByName(offers.selectExpr(*group, "target AS node", "label"), allowMissingColumns=True)
             .groupBy(*group, "node")
             .agg(F.expr(f"{lowest} AS label"), F.expr(f"{lowest} <> max(previous) AS changed"))
         )
-        labels = step.drop("changed")
-        if step.where("changed").isEmpty():
-            return labels
-
 
-def lowest_reaching(
-    edges: DataFrame, seeds: DataFrame, group: Sequence[str], task_limit: int = TASK_LIMIT
-) -> DataFrame:
-    """Each ``node`` that a seed reaches, with the lowest integer ``label`` among the seeds that reach it.
-
-    ``seeds`` has ``node`` and ``label``. Edges have a further column ``main``, true for at most one edge from
-    each node, such as that to a commit's first parent. In an oversized graph, labels cross a chain of n main
-    edges in log n steps by pointer doubling; only the other edges on a path cost a further sweep each.
-    """
-    group = list(group)
-    entries = edges.unionByName(seeds.withColumnRenamed("node", "target"), allowMissingColumns=True)
-    small, large = _split_by_size(entries, group, task_limit)
-    graphs = small.groupBy(*group).agg(
-        F.expr("collect_list(array(source, target)) FILTER (WHERE label IS NULL) AS edges"),
-        F.expr("sort_array(collect_list(struct(label, target)) FILTER (WHERE label IS NOT NULL)) AS seeds"),
-    )
-    in_order = F.expr("transform(seeds, seed -> array(seed.target, string(seed.label)))")
-    pairs = task_function(small_graphs.first_to_reach)("edges", in_order)
-    finished = graphs.withColumn("pair", F.explode(pairs)).selectExpr(
-        *group, "pair[0] AS node", "int(pair[1]) AS label"
-    )
-    return finished if large is None else finished.unionByName(_spread_by_doubling(large, group))
+    nodes = edges.selectExpr(*group, "explode(array(source, target)) AS node").distinct()
+    return iterate(nodes.withColumn("label", F.col("node")), step)
 
 
-def _spread_by_doubling(entries: DataFrame, group: list[str]) -> DataFrame:
-    """The distributed side of :func:`lowest_reaching`.
+def lowest_reaching(edges: DataFrame, seeds: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Each ``node`` that a seed reaches, with the lowest integer ``label`` among the seeds that reach it.
 
-    A sweep pushes new labels 1, 2, 4, ... main edges ahead until a leap changes nothing, and then across the
-    side edges. Whatever that changes starts the next sweep.
+    ``seeds`` has ``node`` and ``label``. A node takes labels from its predecessors and from one ``shortcut``, whose
+    ``distance`` doubles with every step along the longest known path into the node, over any edges. Shortcuts
+    start afresh once they could span the largest graph, to carry labels that have joined from the side. They
+    only speed things up: the search ends when a step changes no label.
     """
-
-    def push(labels: DataFrame, routes: DataFrame) -> tuple[DataFrame, bool]:
-        """Offer the labels that this sweep has set along ``routes``, and tell whether any was taken."""
-        offers = routes.join(labels.where("active").withColumnRenamed("node", "source"), [*group, "source"])
-        changed = "NOT (min(label) <=> min(previous))"
-        merged = materialize(
-            labels.selectExpr(*group, "node", "label", "active", "label AS previous")
-            .unionByName(offers.selectExpr(*group, "target AS node", "label"), allowMissingColumns=True)
+    edges = materialize(edges.selectExpr(*group, "source", "target", "1L AS length").distinct())
+    most_edges = edges.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
+    steps_per_sweep, step_numbers = most_edges.bit_length() + 1, count()
+
+    def step(state: DataFrame) -> DataFrame:
+        if next(step_numbers) % steps_per_sweep == 0:
+            state = state.withColumns({"shortcut": F.col("node"), "distance": F.lit(0).cast("bigint")})
+        routes = edges.union(state.selectExpr(*group, "shortcut", "node", "distance"))
+        offers = look_up(routes, state.withColumnRenamed("node", "source"), [*group, "source"]).selectExpr(
+            *group, "target AS node", "label", "shortcut", "distance + length AS distance", "height + length AS height"
+        )
+        return (
+            union_all([offers, state.selectExpr(*offers.columns, "label AS previous")])
             .groupBy(*group, "node")
             .agg(
                 F.expr("min(label) AS label"),
-                F.expr(f"{changed} AS changed"),
-                F.expr(f"{changed} OR bool_or(active) AS active"),
+                F.expr("NOT (min(label) <=> min(previous)) AS changed"),
+                F.expr("max(height) AS height"),
+                F.expr("max(distance) AS distance"),
+                F.expr("max_by(shortcut, struct(distance, height, shortcut)) AS shortcut"),
             )
         )
-        return merged, not merged.where("changed").isEmpty()
-
-    def doubled(routes: DataFrame) -> DataFrame:
-        onward = routes.selectExpr(*group, "source AS target", "target AS beyond")
-        return materialize(routes.join(onward, [*group, "target"]).selectExpr(*group, "source", "beyond AS target"))
-
-    leaps = [entries.where("main").select(*group, "source", "target")]
-    side_edges = entries.where("NOT main").select(*group, "source", "target")
-    labels = entries.where("label IS NOT NULL").selectExpr(*group, "target AS node", "label", "true AS active")
-    while True:
-        for level in count():
-            if level == len(leaps):
-                leaps.append(doubled(leaps[-1]))
-            labels, moved = push(labels, leaps[level])
-            if not moved:
-                break
-        labels, moved = push(labels, side_edges)
-        if not moved:
-            return labels.select(*group, "node", "label")
-        labels = labels.withColumn("active", F.col("changed"))
+
+    nodes = edges.selectExpr(*group, "explode(array(source, target)) AS node")
+    seeded = union_all([nodes, seeds]).groupBy(*group, "node").agg(F.min("label").alias("label"))
+    reached = iterate(seeded.withColumn("height", F.lit(0).cast("bigint")), step)
+    return reached.where("label IS NOT NULL").select(*group, "node", "label")
+
+
+def shortest_routes(edges: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Each ``source`` and every other ``target`` that it reaches, with the fewest ``steps`` between them.
+
+    Each pass extends only the longest routes known so far, by any known route, which doubles the horizon.
+    """
+    horizons = (2**level for level in count())
+
+    def step(state: DataFrame) -> DataFrame:
+        routes, horizon = state.drop("changed"), next(horizons)
+        onward = routes.selectExpr(*group, "source AS target", "target AS beyond", "steps AS more_steps")
+        longer = look_up(routes.where(F.col("steps") == horizon), onward, [*group, "target"])
+        return (
+            routes.union(longer.selectExpr(*group, "source", "beyond", "steps + more_steps"))
+            .where("source <> target")
+            .groupBy(*group, "source", "target")
+            .agg(F.min("steps").alias("steps"), (F.min("steps") == 2 * horizon).alias("changed"))
+        )
+
+    return iterate(edges.selectExpr(*group, "source", "target", "1 AS steps"), step).drop("changed")

@@ -18,17 +18,12 @@ def _with_component(nodes: DataFrame, node: str, components: DataFrame, group: l
     return materialize(joined.withColumn("component", F.coalesce("component", node)))
 
 
-def release_by_ancestry(commits: DataFrame, versions: DataFrame, task_limit: int = graphs.TASK_LIMIT) -> DataFrame:
+def release_by_ancestry(commits: DataFrame, versions: DataFrame) -> DataFrame:
     """Each commit with the earliest version that has it as an ancestor, or nulls. Repeats count once."""
-    edges = (
-        commits.selectExpr(*PROJECT, "commit_hash AS source", "posexplode(parents) AS (position, target)")
-        .where("target IS NOT NULL")
-        .selectExpr(*PROJECT, "source", "target", "position = 0 AS main")
-        .distinct()
-    )
+    edges = commits.selectExpr(*PROJECT, "commit_hash AS source", "explode(array_compact(parents)) AS target")
     tags = versions.selectExpr(*PROJECT, "commit_hash AS node", "version_seq AS label")
     contained = (
-        graphs.lowest_reaching(edges, tags, PROJECT, task_limit)
+        graphs.lowest_reaching(edges, tags, PROJECT)
         .withColumnsRenamed({"node": "commit_hash", "label": "version_seq"})
         .join(versions.select(*VERSION, "version_seq"), [*PROJECT, "version_seq"])
     )
@@ -36,7 +31,7 @@ def release_by_ancestry(commits: DataFrame, versions: DataFrame, task_limit: int
     return known.join(contained, COMMIT, "left").select(*COMMIT, "version", "version_seq")
 
 
-def file_lineage(changes: DataFrame, task_limit: int = graphs.TASK_LIMIT) -> DataFrame:
+def file_lineage(changes: DataFrame) -> DataFrame:
     """Each path with its lineage: all paths joined to it by renames, named after the smallest."""
     moves = materialize(
         each_once(
@@ -53,13 +48,13 @@ def file_lineage(changes: DataFrame, task_limit: int = graphs.TASK_LIMIT) -> Dat
         .groupBy(*PROJECT, "path")
         .agg(F.expr("sum(n) AS n"))
     )
-    lineages = graphs.connected_components(moves.where("target IS NOT NULL").drop("n"), PROJECT, task_limit)
+    lineages = graphs.connected_components(moves.where("target IS NOT NULL").drop("n"), PROJECT)
     members = _with_component(paths, "path", lineages, PROJECT)
     totals = ("min(path) AS lineage_path", "count(*) AS n_paths", "sum(n) AS n_changes")
     return with_totals(members, [*PROJECT, "component"], *totals).drop("component", "n")
 
 
-def tangled_issue_groups(links: DataFrame, task_limit: int = graphs.TASK_LIMIT) -> DataFrame:
+def tangled_issue_groups(links: DataFrame) -> DataFrame:
     """Each linked issue with its group: all issues joined to it by shared commits. Links need ``time_spent``.
 
     A commit ties its issues to the smallest of them, which connects them without listing their pairs, and it
@@ -68,7 +63,7 @@ def tangled_issue_groups(links: DataFrame, task_limit: int = graphs.TASK_LIMIT)
     anchored = materialize(with_totals(links, COMMIT, "min(issue_key) AS anchor"))
     ties = anchored.where("issue_key <> anchor").selectExpr(*PROJECT, "anchor AS source", "issue_key AS target")
     issues = anchored.groupBy(*ISSUE, "time_spent").agg(F.expr("count_if(issue_key = anchor) AS n_anchored"))
-    groups = graphs.connected_components(ties.distinct(), PROJECT, task_limit)
+    groups = graphs.connected_components(ties.distinct(), PROJECT)
     return with_totals(
         _with_component(issues, "issue_key", groups, PROJECT),
         [*PROJECT, "component"],
@@ -79,16 +74,14 @@ def tangled_issue_groups(links: DataFrame, task_limit: int = graphs.TASK_LIMIT)
     ).drop("component", "time_spent", "n_anchored")
 
 
-def cycles(
-    nodes: DataFrame, node: str, edges: DataFrame, group: list[str], task_limit: int = graphs.TASK_LIMIT
-) -> DataFrame:
+def cycles(nodes: DataFrame, node: str, edges: DataFrame, group: list[str]) -> DataFrame:
     """Add to each node the ``group_name`` and ``group_size`` of the nodes that it reaches and that reach it."""
-    members = _with_component(nodes, node, graphs.strong_components(edges, group, task_limit), group)
+    members = _with_component(nodes, node, graphs.strong_components(edges, group), group)
     totals = (f"min({node}) AS group_name", "count(*) AS group_size")
     return with_totals(members, [*group, "component"], *totals).drop("component")
 
 
-def package_cycles(files: DataFrame, task_limit: int = graphs.TASK_LIMIT) -> DataFrame:
+def package_cycles(files: DataFrame) -> DataFrame:
     """Each declared Java package of each snapshot with the import cycle it is part of; size 1 outside any."""
     headers = materialize(
         java_code(files).select(
@@ -101,4 +94,4 @@ def package_cycles(files: DataFrame, task_limit: int = graphs.TASK_LIMIT) -> Dat
     imported = headers.selectExpr(*VERSION, "java_package AS source", "explode(imported) AS target")
     declared = packages.withColumnRenamed("java_package", "target")
     dependencies = look_up(imported.where("source <> target").distinct(), declared, [*VERSION, "target"])
-    return cycles(packages, "java_package", dependencies, VERSION, task_limit)
+    return cycles(packages, "java_package", dependencies, VERSION)

@@ -1,16 +1,17 @@
-"""Graph algorithms against transitive closure, with task limits that force the distributed steps."""
+"""Graph algorithms against transitive closure."""
 
 import random
 from collections import defaultdict
+from unittest import mock
 
 import pytest
 
+from codestrata import runtime
 from codestrata.operators import graphs, lineage
 from codestrata.schemas import EXPORTS
 from tests.building import change, commit, frame, rows
 
 EDGES = "graph string, source string, target string"
-LIMITS = pytest.mark.parametrize("task_limit", [graphs.TASK_LIMIT, 30], ids=["in_tasks", "distributed"])
 
 
 def sample_graphs() -> dict[str, list[tuple[str, str]]]:
@@ -42,20 +43,18 @@ def groups_of_several(labelled) -> set[tuple[str, frozenset]]:
     return {(graph, frozenset(nodes)) for (graph, _), nodes in members.items() if len(nodes) > 1}
 
 
-@LIMITS
 @pytest.mark.parametrize("search", [graphs.connected_components, graphs.strong_components])
-def test_components_are_the_sets_of_mutually_reachable_nodes(spark, search, task_limit):
+def test_components_are_the_sets_of_mutually_reachable_nodes(spark, search):
     expected = set()
     for name, edges in sample_graphs().items():
         reach = closure(edges if search is graphs.strong_components else edges + [(b, a) for a, b in edges])
         mutual = (frozenset(other for other in reach[node] if node in reach[other]) for node in reach)
         expected |= {(name, nodes) for nodes in mutual if len(nodes) > 1}
     listed = [(name, *edge) for name, edges in sample_graphs().items() for edge in edges]
-    assert groups_of_several(search(frame(spark, EDGES, listed), ["graph"], task_limit)) == expected
+    assert groups_of_several(search(frame(spark, EDGES, listed), ["graph"])) == expected
 
 
-@LIMITS
-def test_commits_get_the_first_release_that_descends_from_them(spark, task_limit):
+def test_commits_get_the_first_release_that_descends_from_them(spark):
     rng = random.Random(6)
     parents = {str(i): [str(i - rng.choice([1, 1, 1, 2]))] for i in range(1, 120)}
     for merge in range(15, 120, 15):
@@ -74,12 +73,28 @@ def test_commits_get_the_first_release_that_descends_from_them(spark, task_limit
         "project_name string, version string, commit_hash string, version_seq int",
         [("ab", f"v{seq}", tag, seq) for seq, tag in enumerate(tagged, 1)],
     )
-    found = lineage.release_by_ancestry(frame(spark, EXPORTS["commit_records"], listed), tags, task_limit)
+    found = lineage.release_by_ancestry(frame(spark, EXPORTS["commit_records"], listed), tags)
     assert rows(found) == [("ab", sha, seq and f"v{seq}", seq) for sha, seq in sorted(expected.items())] + [
         ("fork", "40", None, None)
     ]
 
 
+@pytest.mark.parametrize("abandoned_branches", [False, True])
+def test_a_thousand_nested_merges_take_few_steps(spark, abandoned_branches):
+    parents = {f"merge{i}": [f"side{i}", f"merge{i - 1}"] for i in range(1000)} | {f"side{i}": [] for i in range(1000)}
+    abandoned = {f"stray{i}": [f"merge{i}"] for i in range(1000) if abandoned_branches}
+    listed = [commit(sha, 0, parents=known) for sha, known in (parents | abandoned).items()]
+    tags = frame(
+        spark,
+        "project_name string, version string, commit_hash string, version_seq int",
+        [("ab", "early", "merge99", 1), ("ab", "late", "merge999", 2)],
+    )
+    with mock.patch.object(runtime, "_stored", wraps=runtime._stored) as write:
+        found = lineage.release_by_ancestry(frame(spark, EXPORTS["commit_records"], listed), tags)
+    assert rows(found.dropna().groupBy("version").count()) == [("early", 200), ("late", 1800)]
+    assert write.call_count <= 30
+
+
 def test_lineage_joins_paths_through_renames_in_either_direction(spark):
     moves = [(None, "c"), ("c", "b"), ("a", "b"), ("b", "b"), ("b", None), ("z", "z"), (None, None)]
     changes = frame(spark, EXPORTS["modified_files"], [change("h", i, *move) for i, move in enumerate(moves)] * 2)
