@@ -14,9 +14,16 @@ def parse_object(text: str, fields: str) -> Column:
     """The struct with the DDL ``fields`` in the column ``text``; null unless that is exactly one fitting object.
 
     ``from_json`` alone keeps the readable part of a damaged object and ignores whatever follows a complete
-    one. Parsing the text inside an envelope, whose last field must still be reached, rejects both.
+    one. Parsing the text inside an envelope, whose last field must still be reached, rejects both. Text that
+    closes the envelope's list itself could pass that, but cannot also stand as the value of a field.
     """
     envelope = f"""concat('{{"objects": [', {text}, '], "complete": true}}')"""
     layout = f"objects array<struct<{fields}>>, complete boolean, corrupt string"
-    intact = "parsed -> parsed.complete AND parsed.corrupt IS NULL AND size(parsed.objects) = 1"
+    is_one_value = f"""json_object_keys(concat('{{"value": ', {text}, '}}')) IS NOT NULL"""
+    intact = f"parsed -> parsed.complete AND parsed.corrupt IS NULL AND size(parsed.objects) = 1 AND {is_one_value}"
     return F.expr(f"get(flatten(filter(array(from_json({envelope}, '{layout}', {_STRICT})), {intact}).objects), 0)")
+
+
+def is_text(value: str) -> str:
+    """SQL for whether a field that was read as a variant held a JSON string, null or nothing."""
+    return f"coalesce(schema_of_variant({value}) IN ('STRING', 'VOID'), true)"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from codestrata.frames import compute_once
-from codestrata.functions.json_text import parse_object
+from codestrata.functions.json_text import is_text, parse_object
 from codestrata.functions.times import parse_instant
 from codestrata.schemas import COMMIT, EXPORTS, FILE_EDIT_FIELDS, FILE_FIGURES, WAREHOUSE, Schema, ddl
 from codestrata.sources import records
@@ -28,10 +28,6 @@ def _layout(text_type: str) -> str:
 
 def _texts_are_text(struct: str, schema: Schema) -> str:
     """SQL for whether every text field of ``struct`` was a JSON string, null or absent."""
-
-    def is_text(value: str) -> str:
-        return f"coalesce(schema_of_variant({value}) IN ('STRING', 'VOID'), true)"
-
     checks = [is_text(f"{struct}.{name}") for name, kind in schema.items() if kind == "string"] + [
         f"coalesce(forall({struct}.{name}, entry -> {is_text('entry')}), true)"
         for name, kind in schema.items()

@@ -4,15 +4,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from codestrata.frames import compute_once, in_parts
-from codestrata.functions.json_text import parse_object
+from codestrata.functions.json_text import is_text, parse_object
 from codestrata.functions.paths import folder
 from codestrata.schemas import COMMIT, PROJECT
 from codestrata.sources.exports import Exports
 
-_LAYOUT = """commits array<struct<
+_COMMITS = """array<struct<
     sha1 string,
     refactorings array<struct<
         type string, description string, leftSideLocations array<struct<filePath string>>>>>>"""
+_WELL_TYPED = f"""forall(json, entry -> {is_text("entry.sha1")} AND forall(entry.refactorings, found ->
+    {is_text("found.type")} AND {is_text("found.description")}
+    AND forall(found.leftSideLocations, place -> {is_text("place.filePath")}))) IS NOT FALSE"""
 _AS_FINDING = """named_struct(
     'type', refactoring_type,
     'description', refactoring_detail,
@@ -26,8 +29,13 @@ def read(exports: Exports) -> DataFrame:
 
 
 def parse(reports: DataFrame) -> DataFrame:
-    """Replace ``report`` with its list of ``commits``, which is null if the report is invalid."""
-    return compute_once(reports, "commits", parse_object("report", _LAYOUT)["commits"]).drop("report")
+    """Replace ``report`` with its list of ``commits``, which is null if the report is invalid.
+
+    Spark would take any JSON value for a string, so texts are read as variants and checked first.
+    """
+    as_read = parse_object("report", f"commits {_COMMITS.replace('string', 'variant')}")["commits"]
+    typed = F.when(F.expr(_WELL_TYPED), F.col("json").try_cast(_COMMITS))
+    return compute_once(compute_once(reports, "json", as_read), "commits", typed).drop("report", "json")
 
 
 def entries(parsed: DataFrame) -> DataFrame:
