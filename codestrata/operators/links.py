@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from codestrata.frames import union_all
 from codestrata.functions.text import citable_key, cited_keys
 from codestrata.operators.merge import key_status
-from codestrata.runtime import materialize
 from codestrata.schemas import COMMIT, ISSUE, LINK, PROJECT
 
 CITATION = [*PROJECT, "cited_key"]
@@ -32,17 +31,21 @@ def issue_links(commits: DataFrame, issues: DataFrame, *issue_columns: str) -> D
     return citations(commits).join(known, CITATION).select(*LINK, *issue_columns).distinct()
 
 
-def link_changes(
-    stored: DataFrame, commits: DataFrame, issues: DataFrame, arrived_commits: DataFrame, arrived_issues: DataFrame
+def arrived_links(
+    commits: DataFrame, issues: DataFrame, arrived_commits: DataFrame, arrived_issues: DataFrame
 ) -> DataFrame:
-    """The links to be ``added`` to or ``removed`` from the ``stored`` links of ``commits`` and ``issues``.
+    """The links that involve an arrived commit or issue.
 
-    Arrived commits replace those with the same hash and are linked afresh, which can lose a link. The other
-    commits only have to meet the arrived issues. Every join thus has one side that is as small as the arrivals.
+    Arrived commits replace those with the same hash and are linked afresh. The other commits only have to meet
+    the arrived issues. Every join thus has one side that is as small as the arrivals.
     """
     all_issues = issues.select(*ISSUE).unionByName(arrived_issues.select(*ISSUE))
     of_other_commits = issue_links(commits, arrived_issues).join(arrived_commits, COMMIT, "left_anti")
-    relinked = materialize(issue_links(arrived_commits, all_issues).unionByName(of_other_commits))
+    return issue_links(arrived_commits, all_issues).unionByName(of_other_commits)
+
+
+def link_changes(stored: DataFrame, relinked: DataFrame, arrived_commits: DataFrame) -> DataFrame:
+    """The links to be ``added`` to or ``removed`` from ``stored`` ones, given the :func:`arrived_links`."""
     affected = union_all([stored.join(arrived_commits, COMMIT, "left_semi"), stored.join(relinked, LINK, "left_semi")])
     compared = key_status(affected, relinked, LINK, only_old="removed", both="kept", only_new="added")
     return compared.where("status <> 'kept'")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from codestrata.operators import links, merge
 from codestrata.plans.tables import DerivedTables
-from codestrata.runtime import in_parallel, materialize
+from codestrata.runtime import in_parallel, materialize, materialize_all
 from codestrata.schemas import COMMIT, ISSUE, LINK, WAREHOUSE
 from codestrata.sources import commit_feed, issue_pages
 from codestrata.sources.exports import Exports
@@ -70,7 +70,8 @@ def refresh_commit_changes(spark: SparkSession, source_dir: str, warehouse_dir:
 def refresh_links(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Relink ``git_commit_jira`` after new commits and issues, and list the added, removed and kept links.
 
-    A new commit can cite an old issue, an old commit a new issue, and a replaced message can lose a link.
+    A new commit can cite an old issue, an old commit a new issue, and a replaced message can lose a link. The
+    ``status`` compares with the links of the exports, so it is the same however often the job has run.
     """
     tables = DerivedTables(spark, source_dir)
     warehouse = Warehouse(spark, warehouse_dir)
@@ -84,11 +85,11 @@ def refresh_links(spark: SparkSession, source_dir: str, warehouse_dir: str | Non
         lambda: materialize(_fed_commits(tables.exports).select(*COMMIT, "commit_message")),
         lambda: materialize(issue_pages.sightings(tables.exports.documents("issue_pages")).select(*ISSUE).distinct()),
     )
-    before = table.read()
     commits, issues = known("git_commits", tables.commit_rows), known("jira_issues", tables.issue_rows)
-    changes = materialize(links.link_changes(before, commits, issues, fed, seen))
-    table.replace(changes.where("status = 'added'"), changes.select(*LINK))
-    return before.join(changes, LINK, "left_anti").withColumn("status", F.lit("kept")).unionByName(changes)
+    exported, relinked = materialize_all(tables.git_commit_jira, links.arrived_links(commits, issues, fed, seen))
+    unapplied, changes = materialize_all(*(links.link_changes(old, relinked, fed) for old in (table.read(), exported)))
+    table.replace(unapplied.where("status = 'added'"), unapplied.select(*LINK))
+    return exported.join(changes, LINK, "left_anti").withColumn("status", F.lit("kept")).unionByName(changes)
 
 
 def _fed_commits(exports: Exports) -> DataFrame:

@@ -67,9 +67,9 @@ def test_refresh_is_all_or_nothing_and_repeatable(spark, source, warehouse_dir,
         job(spark, source, warehouse_dir)
     assert rows(warehouse[name], *columns) == before
 
-    result = job(spark, source, warehouse_dir)
-    assert rows(result, *columns, result.columns[-1]) == expected
-    job(spark, source, warehouse_dir)
+    for _ in range(2):
+        result = job(spark, source, warehouse_dir)
+        assert rows(result, *columns, result.columns[-1]) == expected
     assert rows(warehouse[name], *columns) == [row[:-1] for row in expected if row[-1] != "removed"]
 
 
