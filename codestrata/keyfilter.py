@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from codestrata.runtime import materialize
+
 MAX_WORDS = 2**21
 _KEYS_PER_WORD = 4
 
@@ -23,3 +25,10 @@ def maybe_among(keys: DataFrame, columns: Sequence[str], max_words: int = MAX_WO
     words = blank.union(keys.select(word, bits)).groupBy("word").agg(F.bit_or("bits").alias("bits"))
     in_order = words.selectExpr("sort_array(collect_list(struct(word, bits))).bits").scalar()
     return F.get(in_order, word).bitwiseAND(bits) == bits
+
+
+def drop_rare_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``dropDuplicates`` for wide rows. Repeats are found from the keys alone, and only suspect rows are shuffled."""
+    repeated = materialize(rows.groupBy(*key).count().where("count > 1"))
+    is_suspect = maybe_among(repeated, key)
+    return rows.where(~is_suspect).unionByName(rows.where(is_suspect).dropDuplicates(list(key)))

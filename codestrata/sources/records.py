@@ -11,6 +11,7 @@ from codestrata.frames import first_by
 from codestrata.functions.paths import forward_slashes
 from codestrata.functions.text import count_diff_lines, null_if_empty
 from codestrata.functions.times import format_commit_time
+from codestrata.keyfilter import drop_rare_repeats
 from codestrata.schemas import CHANGE, COMMIT, ISSUE, PROJECT, WAREHOUSE
 
 
@@ -59,8 +60,8 @@ def as_changes(modified_files: DataFrame) -> DataFrame:
 
 
 def changes(modified_files: DataFrame) -> DataFrame:
-    """Every change of a file by a commit, once."""
-    return as_changes(modified_files.dropDuplicates(CHANGE))
+    """Every change of a file by a commit, once. The diffs of unrepeated changes are not shuffled."""
+    return as_changes(drop_rare_repeats(modified_files, CHANGE))
 
 
 def issues(tracker_issues: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The bounded key filter."""
 
-from codestrata.keyfilter import maybe_among
+from codestrata.keyfilter import drop_rare_repeats, maybe_among
 
 
 def test_all_keys_pass_and_few_others(spark):
@@ -17,3 +17,18 @@ def test_a_filter_that_is_too_small_loses_no_key(spark):
 
 def test_nothing_passes_an_empty_filter(spark):
     assert spark.range(100).where(maybe_among(spark.range(0), ["id"])).count() == 0
+
+
+def test_unrepeated_rows_cross_no_exchange(spark):
+    wide = spark.range(10_100).selectExpr("id % 10000 AS key", "string(id % 10000) AS diff")
+    distinct = drop_rare_repeats(wide, ["key"])
+    assert sorted(row.key for row in distinct.collect()) == list(range(10_000))
+
+    waiting, shuffled = [distinct._jdf.queryExecution().executedPlan().executedPlan()], []
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName() == "Exchange":
+            shuffled.append(node.longMetric("shuffleRecordsWritten").value())
+        children = [node.children().apply(index) for index in range(node.children().size())]
+        waiting += [node.plan()] if node.nodeName().endswith("QueryStage") else children
+    assert 100 <= sum(shuffled) < 400
