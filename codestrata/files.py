@@ -29,13 +29,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(target).toString()
 
 
-def children(spark: SparkSession, path: str) -> list[str]:
-    """The names directly inside a folder, without hidden ones such as checksums; none if the folder is missing."""
+def children(spark: SparkSession, path: str, hidden: bool = False) -> list[str]:
+    """The names directly inside a folder, none if it is missing. Names with a leading dot count as ``hidden``."""
     system, folder = _locate(spark, path)
     if not system.exists(folder):
         return []
     names = (status.getPath().getName() for status in system.listStatus(folder))
-    return [name for name in names if not name.startswith(".")]
+    return [name for name in names if hidden or not name.startswith(".")]
 
 
 def has_folders(spark: SparkSession, path: str) -> bool:

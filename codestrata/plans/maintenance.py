@@ -4,8 +4,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from codestrata.functions import paths
 from codestrata.runtime import in_parallel
-from codestrata.sources import folders
+from codestrata.schemas import FILE, VERSION
+from codestrata.sources import folders, trees
 from codestrata.sources.exports import Exports
 from codestrata.sources.warehouse import Warehouse
 
@@ -21,6 +23,21 @@ def import_exports(spark: SparkSession, raw_dir: str, source_dir: str) -> DataFr
     return spark.createDataFrame(written, "export string, n_rows bigint")
 
 
+def import_snapshot_folders(spark: SparkSession, manifest: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Import the checkouts that a JSON lines file lists, each by ``project_name``, ``version`` and ``folder``."""
+    listed = spark.read.json(manifest, schema="project_name string, version string, folder string", mode="FAILFAST")
+    return import_checkouts(listed, Warehouse(spark, warehouse_dir))
+
+
+def import_checkouts(checkouts: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Make every file below each ``folder``, empty and hidden ones too, its snapshot's rows of ``snapshot_files``."""
+    found = trees.with_content(trees.list_files(checkouts.select(*VERSION, "folder").distinct()))
+    rows = found.select(*FILE, "content", "n_bytes", paths.is_named_java("path").alias("is_java"))
+    table = warehouse.table("snapshot_files")
+    table.replace(rows, checkouts.select(*VERSION))
+    return table.read()
+
+
 def create_warehouse(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Create the ten typed tables, empty, and list them. An existing warehouse is refused."""
     Warehouse(spark, warehouse_dir).create()

@@ -8,6 +8,7 @@ CHANGE = ["project_name", "commit_hash", "file_no"]
 ISSUE = ["project_name", "issue_key"]
 LINK = ["project_name", "issue_key", "commit_hash"]
 VERSION = ["project_name", "version"]
+FILE = ["project_name", "version", "path"]
 PACKAGE_VERSION = ["project_name", "package", "version"]
 
 
@@ -36,6 +37,7 @@ ISSUE_FIELDS = declare(
     summary string, watch_count bigint, votes bigint, creator_name string, assignee string, reporter string"""
 )
 _CHANGE_KEY = declare("project_name string, commit_hash string, file_no int")
+_SOURCE_FILE = declare("project_name string, version string, path string, content string")
 
 EXPORTS: dict[str, Schema] = {
     "project_declarations": declare(
@@ -55,7 +57,8 @@ EXPORTS: dict[str, Schema] = {
     "file_measures": declare(
         "project_name string, version string, path string, nloc bigint, ccn bigint, token_count bigint"
     ),
-    "source_files": declare("project_name string, version string, path string, content string"),
+    "source_files": _SOURCE_FILE,
+    "full_sources": _SOURCE_FILE,
     "staged_extracts": declare("file_name string, content string"),
 }
 

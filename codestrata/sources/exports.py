@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from codestrata import files
 from codestrata.frames import Projects, for_projects, union_all
 from codestrata.runtime import spread
-from codestrata.schemas import EXPORTS, ddl
+from codestrata.schemas import EXPORTS, FILE, ddl
 
 
 @dataclass(frozen=True)
@@ -33,6 +33,13 @@ class Exports:
         """An export whose rows are about to be parsed, spread over all cores if it is small."""
         return spread(self[name], self.size_in_bytes(name))
 
+    def all_sources(self) -> DataFrame:
+        """The files of ``source_files``, overlaid with those of ``full_sources`` if that export exists."""
+        if not files.exists(self.spark, f"{self.path}/full_sources.parquet"):
+            return self["source_files"]
+        others = self["source_files"].join(self["full_sources"].select(*FILE), FILE, "left_anti")
+        return self["full_sources"].unionByName(others)
+
     def size_in_bytes(self, name: str) -> int:
         """The stored size of an export."""
         return files.size_in_bytes(self.spark, f"{self.path}/{name}.parquet")

@@ -10,21 +10,23 @@ Below one folder, each export is either JSON lines or a tree of documents::
     source_files/{project}/{version}/{path}
 
 A version's folder has ``-`` for each ``/`` in its name. Pages and reports are dated by their modification
-time. Spark passes over empty files and over names that start with ``.`` or ``_``.
+time. Every file of a snapshot counts, empty or hidden; elsewhere, files whose names start with a dot do not.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codestrata import files
+from codestrata.functions import paths
 from codestrata.schemas import EXPORTS, PROJECT, ddl
+from codestrata.sources import trees
 from codestrata.sources.tag_logs import tag_versions
 
 # For each tree, its columns in terms of a file's "steps" below the export's folder and its "content".
 _TREES = {
     "tag_logs": ["content AS log"],
-    "issue_pages": ["xxhash64(steps) AS page_id", "modificationTime AS fetched_at", "content AS html"],
-    "refactoring_reports": ["unix_micros(modificationTime) AS report_id", "content AS report"],
+    "issue_pages": ["xxhash64(steps) AS page_id", "modified AS fetched_at", "content AS html"],
+    "refactoring_reports": ["unix_micros(modified) AS report_id", "content AS report"],
     "smell_reports": [
         "get(steps, 1) AS version_path",
         "array_join(slice(steps, 3, greatest(size(steps) - 3, 0)), '/') AS source_root",
@@ -50,16 +52,12 @@ def read_raw(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
     """One export from its files. A JSON line that does not fit the export's columns is an error."""
     if files.exists(spark, f"{raw_dir}/{name}.jsonl"):
         return spark.read.json(f"{raw_dir}/{name}.jsonl", schema=ddl(EXPORTS[name]), mode="FAILFAST")
-    root = files.qualified(spark, f"{raw_dir}/{name}")
-    rows = (
-        spark.read.format("binaryFile")
-        .load(root, recursiveFileLookup=True)
-        .selectExpr(
-            f"split(substr(path, {len(root) + 2}), '/') AS steps", "modificationTime", "string(content) AS content"
-        )
-        .where("size(steps) > 1")
-        .selectExpr("steps[0] AS project_name", *_TREES[name])
-    )
+    root = spark.range(1).select(F.lit(files.qualified(spark, f"{raw_dir}/{name}")).alias("folder"))
+    listed = trees.list_files(root, shared_levels=2).where("contains(path, '/')")
+    if name != "source_files":
+        listed = listed.where(~paths.file_name("path").startswith("."))
+    rows = trees.with_content(listed).withColumn("steps", F.split("path", "/"))
+    rows = rows.selectExpr("steps[0] AS project_name", *_TREES[name])
     if "version_path" in rows.columns:
         rows = _with_version(rows, read_raw(spark, raw_dir, "tag_logs"))
     return rows.select(*EXPORTS[name])

@@ -16,13 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codestrata import files
-from codestrata.frames import Projects, empty, for_projects, in_parts, union_all
+from codestrata.frames import Projects, empty, for_projects, look_up, union_all
 from codestrata.functions.times import parse_extract_stamp
 from codestrata.runtime import materialize, session_defaults, spread, task_count
 from codestrata.schemas import ddl, declare
-from codestrata.sources import extracts
+from codestrata.sources import extracts, trees
 from codestrata.sources.extracts import STAMP_FORMAT, Kind
 
+BYTES_PER_PART = 8 * 2**20
 _RECORDS_PER_PART = 20_000
 _COMPLETE = "_complete"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -38,25 +39,32 @@ def checked_stamp(stamp: str | None) -> str:
 class StagingArea:
     """The extracts under ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, bytes_per_part: int = BYTES_PER_PART):
         self.spark = spark
+        self.bytes_per_part = bytes_per_part
         self.path = path.rstrip("/")
 
     def write(self, kind: Kind, rows: DataFrame, stamp: str | None, projects: DataFrame | None = None) -> None:
         """Stage ``rows`` as one extract per project.
 
         Any of ``projects`` without rows gets an empty extract, so that a load does not fall back on an old one.
-        A small project becomes one file, and a large one many parts that different tasks write.
+        A small project becomes one file, and a large one parts of about ``bytes_per_part`` that different tasks
+        write. The rows are read once for their sizes, and shuffled once.
         """
         name = extracts.file_name("project_name", kind, checked_stamp(stamp)).alias("file_name")
-        records = materialize(rows.select(name, extracts.format_record(kind).alias("record")))
-        parts = in_parts(records, ["file_name"], _RECORDS_PER_PART)
+        records = rows.select(name, extracts.format_record(kind).alias("record"))
+        n_parts = F.expr(f"ceil(sum(octet_length(record)) / {self.bytes_per_part:d}) AS n_parts")
+        sizes = materialize(records.groupBy("file_name").agg(n_parts))
+        large = materialize(sizes.where("n_parts > 1"))
+        part = "pmod(xxhash64(record), n_parts) AS part"
+        parts = look_up(records, large, ["file_name"], "left").selectExpr("file_name", "record", part)
         if projects is not None:
-            idle = projects.select(name).join(records.select("file_name").distinct(), "file_name", "left_anti")
-            parts = union_all([parts, idle])
+            parts = union_all([parts, projects.select(name).join(sizes, "file_name", "left_anti")])
+        # Parts of one extract that meet in a task share a file, so there are more tasks than any extract has parts.
+        n_tasks = max(task_count(self.spark), 2 * (large.agg(F.max("n_parts")).first()[0] or 0))
         runs = f"{self.path}/kind={kind.name}"
         run = f"{runs}/run={files.next_number(self.spark, runs, 'run=')}"
-        clustered = parts.repartition(task_count(self.spark), "file_name", "part").drop("part")
+        clustered = parts.repartition(n_tasks, "file_name", "part").drop("part")
         writer = clustered.write.partitionBy("file_name").option("maxRecordsPerFile", _RECORDS_PER_PART)
         writer.text(run, lineSep="\r\n")
         if files.has_folders(self.spark, run):
@@ -70,7 +78,8 @@ class StagingArea:
         """
         runs_by_kind = [self._complete_runs(kind) for kind in kinds]
         runs = [run for of_kind in runs_by_kind for run in of_kind]
-        delivered = [name for name in files.children(self.spark, self.path) if name.endswith((".csv", ".json"))]
+        listed = files.children(self.spark, self.path, hidden=True)
+        delivered = [name for name in listed if name.endswith((".csv", ".json"))]
         parts = extracts.identify(self._written_parts(runs).unionByName(self._delivered_files(delivered)))
         parts = parts.where(F.col("kind").isin([kind.name for kind in kinds]))
         if stamp is not None:
@@ -97,15 +106,24 @@ class StagingArea:
         return parts.selectExpr("file_name", "run", "_metadata.file_name AS part", "content")
 
     def _delivered_files(self, names: list[str]) -> DataFrame:
-        """Single-file extracts, as run 0. Spark passes over empty files, so the names are added apart."""
+        """Single-file extracts, as run 0.
+
+        Spark's scan passes over empty files, so the names are added apart. It also passes over names that start
+        with ``_`` or ``.``, so those files are read one by one.
+        """
         if not names:
             return empty(self.spark, _PARTS)
-        contents = (
-            self.spark.read.format("binaryFile")
-            .load(f"{self.path}/*.{{csv,json}}")
-            .selectExpr("substring_index(path, '/', -1)", "0", "''", "string(content)")
-        )
-        return self.spark.createDataFrame([(name, 0, "", "") for name in names], ddl(_PARTS)).union(contents)
+        named = self.spark.createDataFrame([(name, 0, "", "") for name in names], ddl(_PARTS))
+        is_hidden, folder = F.col("file_name").rlike(r"\A[_.]"), F.lit(files.qualified(self.spark, self.path))
+        found = [named]
+        if not all(name.startswith(("_", ".")) for name in names):
+            scanned = self.spark.read.format("binaryFile").load(f"{self.path}/*.{{csv,json}}")
+            texts = scanned.selectExpr("substring_index(path, '/', -1)", "0", "''", "string(content)")
+            found.append(texts.toDF(*_PARTS).where(~is_hidden))
+        if any(name.startswith(("_", ".")) for name in names):
+            hidden = named.where(is_hidden).drop("content").withColumns({"folder": folder, "path": F.col("file_name")})
+            found.append(trees.with_content(hidden).select(*_PARTS))
+        return union_all(found)
 
 
 def _in_force(parts: DataFrame, projects: Projects) -> DataFrame:
