@@ -20,6 +20,8 @@ from codestrata import files
 from codestrata.frames import empty, quoted
 from codestrata.schemas import Schema, ddl
 
+# A table that is updated without end, as by a stream, is compacted whenever it has more batches than this.
+MAX_LIVE_BATCHES = 32
 _BATCH = "table_batch"
 
 
@@ -122,6 +124,8 @@ class Table:
         if key:
             scope.write.parquet(self._folder("scope", number))
         self._commit(_Batch(number, key))
+        if key and len(self._live_batches()) > MAX_LIVE_BATCHES:
+            self.compact()
 
     def _commit(self, batch: _Batch) -> None:
         files.create_marker(self.spark, f"{self.path}/_committed/{'.'.join([str(batch.number), *batch.key])}")
