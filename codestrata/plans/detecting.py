@@ -10,45 +10,51 @@ from pyspark.sql import DataFrame, SparkSession
 
 from codestrata.detectors.refactorings import detect_refactorings
 from codestrata.detectors.smells import detect_smells
-from codestrata.frames import for_projects, look_up
+from codestrata.frames import Projects, for_projects, look_up
 from codestrata.plans.resuming import UNITS_PER_STEP, process_pending
 from codestrata.plans.snapshots import waiting_versions
 from codestrata.plans.tables import DerivedTables, open_tables
 from codestrata.runtime import materialize
-from codestrata.schemas import COMMIT, PROJECT, VERSION
+from codestrata.schemas import COMMIT, PROJECT
 from codestrata.sources import refactoring_reports, smell_reports
 from codestrata.sources.warehouse import Warehouse
 
 
 def generate_smell_reports(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, versions_per_step: int = UNITS_PER_STEP
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    versions_per_step: int = UNITS_PER_STEP,
+    projects: Projects = None,
 ) -> DataFrame:
     """Detect smells in every source root of every waiting snapshot, into ``generated_smell_reports``.
 
     After a stop, versions that were finished are not analysed again.
     """
-    tables = DerivedTables(spark, source_dir)
-    sources = tables.exports.documents("source_files")
+    tables = DerivedTables(spark, source_dir, projects)
+    versions, sources = waiting_versions(tables), tables.exports.documents("source_files")
 
-    def analyse(versions: DataFrame) -> DataFrame:
-        return smell_reports.as_reports(materialize(detect_smells(sources.join(versions, VERSION, "left_semi"))))
+    def analyse(files: DataFrame) -> DataFrame:
+        return smell_reports.as_reports(materialize(detect_smells(files)))
 
     warehouse = Warehouse(spark, warehouse_dir)
-    reports = process_pending(
-        warehouse, "generated_smell_reports", waiting_versions(tables), analyse, versions_per_step
-    )
+    reports = process_pending(warehouse, "generated_smell_reports", versions, sources, analyse, versions_per_step)
     return smell_reports.findings(smell_reports.parse(reports))
 
 
 def generate_refactoring_reports(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, report_id: int | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    report_id: int | None = None,
+    projects: Projects = None,
 ) -> DataFrame:
     """Detect refactorings in every main-branch commit of the declared projects, into ``generated_refactoring_reports``.
 
     Commits without findings are listed too, so that coverage can be told. ``report_id`` defaults to the time in
     milliseconds, which lets a later run supersede an earlier one.
     """
-    tables = open_tables(spark, source_dir)
+    tables = open_tables(spark, source_dir, projects)
     declared = tables.projects.select(*PROJECT)
     commits = materialize(for_projects(tables.commit_rows.where("in_main_branch"), declared).select(*COMMIT).distinct())
     found = detect_refactorings(look_up(tables.change_rows, commits, COMMIT, "left_semi"))

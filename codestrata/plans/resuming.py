@@ -1,40 +1,46 @@
 """Long analyses that pick up where they stopped."""
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from codestrata.frames import look_up
+from codestrata.operators.running import overall_sum_before
 from codestrata.runtime import materialize
 from codestrata.sources.warehouse import Warehouse
 
-UNITS_PER_STEP = 100_000
-# Every step scans the input again, so beyond this many the steps grow instead.
-MAX_STEPS = 8
+UNITS_PER_STEP = 5_000
 
 
 def process_pending(
     warehouse: Warehouse,
     name: str,
     units: DataFrame,
+    inputs: DataFrame,
     analyse: Callable[[DataFrame], DataFrame],
     units_per_step: int = UNITS_PER_STEP,
 ) -> DataFrame:
-    """Add ``analyse(some units)`` to the table ``name`` until all ``units`` are done, and return that table.
+    """Add ``analyse(the inputs of some units)`` to the table ``name`` until all are done, and return that table.
 
     ``units`` holds distinct keys, such as project and version, and the results carry the same columns. After
     each step's results are stored, its units are recorded in ``{name}_finished`` and never analysed again. A
     stop between the two writes only repeats that step, whose results then replace themselves.
+
+    Units are taken in order, so a step covers a range of the first key column. That range reaches the scan of
+    ``inputs``, which skips the files and row groups outside it.
     """
+    if units_per_step < 1:
+        raise ValueError(f"a step needs at least one unit, got {units_per_step}")
     key = units.columns
     results, finished = warehouse.table(name), warehouse.table(f"{name}_finished", dict(units.dtypes))
-    pending = materialize(units.join(finished.read(), key, "left_anti"))
-    n_steps = min(math.ceil(pending.count() / units_per_step), MAX_STEPS)
-    if not results.is_written():
-        n_steps = max(n_steps, 1)
-    for step in range(n_steps):
-        chosen = pending.where(F.pmod(F.xxhash64(*key), n_steps) == step)
-        results.replace(analyse(chosen), chosen)
+    pending = materialize(units.join(finished.read(), key, "left_anti").withColumn("one", F.lit(1)))
+    numbered = overall_sum_before(pending, "one", key)
+    planned = materialize(numbered.selectExpr(*key, f"sum_before DIV {units_per_step:d} AS step"))
+    steps = planned.groupBy("step").agg(F.min(key[0]), F.max(key[0])).collect()
+    for step, first, last in sorted(steps) or ([] if results.is_written() else [(0, "", "")]):
+        chosen = planned.where(F.col("step") == step).drop("step")
+        in_range = inputs.where(F.col(key[0]).between(first, last))
+        results.replace(analyse(look_up(in_range, chosen, key, "left_semi")), chosen)
         finished.upsert(chosen, key)
     return results.read()

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from codestrata.frames import look_up
-from codestrata.operators import lineage, snapshots
+from codestrata.frames import Projects, look_up
+from codestrata.operators import declarations, hierarchy, lineage, snapshots
 from codestrata.plans.resuming import UNITS_PER_STEP, process_pending
 from codestrata.plans.tables import DerivedTables
 from codestrata.schemas import VERSION
@@ -43,18 +43,37 @@ def version_files(spark: SparkSession, source_dir: str) -> DataFrame:
     return look_up(snapshots.java_files(tables.exports["source_files"]), waiting_versions(tables), VERSION)
 
 
+def type_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every Java type of every snapshot, nested ones too, with its supertypes, methods and public fields."""
+    return declarations.types(Exports(spark, source_dir).all_sources()).drop("imports")
+
+
+def method_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The length, complexity, parameters and empty catch clauses of every Java method, under its own type."""
+    return declarations.methods(Exports(spark, source_dir).all_sources())
+
+
+def type_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The parents, children, ancestors and depth of every Java type, with names resolved across its snapshot."""
+    return hierarchy.type_hierarchy(declarations.types(Exports(spark, source_dir).all_sources()))
+
+
 def walk_versions(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, versions_per_step: int = UNITS_PER_STEP
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    versions_per_step: int = UNITS_PER_STEP,
+    projects: Projects = None,
 ) -> DataFrame:
     """Measure the packages of every waiting version into ``snapshot_metrics``, resuming after a stop."""
-    tables = DerivedTables(spark, source_dir)
-    sources = tables.exports.documents("source_files")
+    tables = DerivedTables(spark, source_dir, projects)
+    versions, sources = waiting_versions(tables), tables.exports.documents("source_files")
 
-    def measure(versions: DataFrame) -> DataFrame:
-        return snapshots.package_metrics(snapshots.file_metrics(sources.join(versions, VERSION, "left_semi")))
+    def measure(files: DataFrame) -> DataFrame:
+        return snapshots.package_metrics(snapshots.file_metrics(files))
 
     warehouse = Warehouse(spark, warehouse_dir)
-    return process_pending(warehouse, "snapshot_metrics", waiting_versions(tables), measure, versions_per_step)
+    return process_pending(warehouse, "snapshot_metrics", versions, sources, measure, versions_per_step)
 
 
 def waiting_versions(tables: DerivedTables) -> DataFrame:
