@@ -1,7 +1,7 @@
-"""The outline of Java code: its statements, the methods they lie in, and the type that the file declares.
+"""The outline of Java code: its types, their statements, and the methods that those lie in.
 
-Input rows are ``(code_id, code)`` with bare code. All windows and groups lie within one ``code_id``, so input
-that is partitioned by it needs no further shuffle, and no group is larger than one file.
+Input rows are ``(code_id, code)`` with bare code. :func:`split_into_types` takes whole files, and the other functions
+take its result. All windows and groups lie within one ``code_id``, so no group is larger than one file.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from codestrata.functions import java
 from codestrata.functions.java import ANNOTATION, TYPE_ARGUMENTS, WORD, WORD_CHARACTER, WORD_END, WORD_START, keyword
+from codestrata.operators import declarations
 
 LONG_STATEMENT_CHARACTERS = 120
 LONG_IDENTIFIER_CHARACTERS = 30
@@ -37,6 +38,21 @@ def _mentions(word: str, text: Column | str = "text") -> Column:
     return F.contains(text, F.lit(word)) & _has(keyword(word), text)
 
 
+def split_into_types(files: DataFrame) -> DataFrame:
+    """One ``code`` for each type of each file, nested and local ones too, with the file's id as ``file_id``.
+
+    A type's code is its own text without the types inside it. It shares the file's package and imports.
+    """
+    owned = declarations.pieces(files, _TYPE_HEADER).where("owner IS NOT NULL")
+    types = owned.groupBy("code_id", "owner").agg(
+        F.expr("array_join(sort_array(collect_list(struct(position, text))).text, '') AS code")
+    )
+    shared = java.declared_package("code").alias("declared_package"), java.imports("code").alias("imports")
+    return types.join(files.select("code_id", *shared), "code_id").selectExpr(
+        "code_id AS file_id", "struct(code_id, owner.position) AS code_id", "code", "declared_package", "imports"
+    )
+
+
 def statements(codes: DataFrame) -> DataFrame:
     """The code cut after every ``{``, ``}`` and ``;``, each piece with its brace ``depth``.
 
@@ -69,7 +85,7 @@ def statements(codes: DataFrame) -> DataFrame:
 
 
 def members(codes: DataFrame) -> DataFrame:
-    """Figures for each method, and one row with a null ``method_name`` for the rest of the file.
+    """Figures for each method, and one row with a null ``method_name`` for the rest of its type.
 
     Methods with the same body have the same ``fingerprint``.
     """
@@ -121,17 +137,17 @@ def members(codes: DataFrame) -> DataFrame:
 
 
 def declared_types(codes: DataFrame) -> DataFrame:
-    """Each file's first type, with its supertypes, its imports and the capitalised names that it mentions."""
+    """Each type, with its supertypes, its imports and the capitalised names that it mentions."""
     clauses = F.regexp_replace(
         F.regexp_extract("code", _TYPE_HEADER, 3), rf"{TYPE_ARGUMENTS}|\([^()]*+\)|\spermits\s[^{{]*+", ""
     )
     return codes.select(
         "code_id",
-        java.declared_package("code").alias("declared_package"),
+        "declared_package",
         F.regexp_extract("code", _TYPE_HEADER, 1).alias("type_kind"),
         F.regexp_extract("code", _TYPE_HEADER, 2).alias("type_name"),
         F.regexp_extract_all(clauses, F.lit(_TYPE_NAME), 0).alias("supertypes"),
-        java.imports("code").alias("imports"),
+        "imports",
         F.array_distinct(F.regexp_extract_all("code", F.lit(_TYPE_NAME), 0)).alias("mentions"),
         java.code_lines("code").alias("n_type_lines"),
     )

@@ -2,13 +2,14 @@
 
 Renamed files tell what happened to classes. For members and variables, the declarations on removed lines are
 matched with those on added lines. A match counts only if it is the sole one on both sides, which keeps
-guesses out and makes matching an aggregation rather than a comparison of all pairs.
+guesses out and makes matching an aggregation rather than a comparison of all pairs. A method is renamed,
+moved, extracted or inlined only if all of its body that the diff shows is found on the other side.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from codestrata.detectors.rules import Rule, apply_rules
+from codestrata.detectors.rules import Rule, apply_rules, feature_names
 from codestrata.frames import compute_once, union_all
 from codestrata.functions import java, paths
 from codestrata.functions.java import ANNOTATION, TYPE_ARGUMENTS, WORD, WORD_END
@@ -21,13 +22,17 @@ _OTHER_MODIFIERS = ("static", "final", "abstract", "synchronized", "volatile", "
 _MODIFIER = f"(?:{'|'.join(_ACCESS_MODIFIERS + _OTHER_MODIFIERS)})"
 _NOT_A_TYPE = rf"(?:return|new|throw|else|import|package|assert|break|continue|yield|case|do|record){WORD_END}"
 
-# A declaration at the start of a line. A method's first statement is captured without being consumed.
+# Stands in for the unchanged lines between two changed ones. Java has no such token.
+_GAP = "#"
+
+# A declaration at the start of a line.
 _DECLARATION = (
     rf"(?m)^\s?((?:{ANNOTATION}\s?|{_MODIFIER}\s)*+)(?:{TYPE_ARGUMENTS}\s?)?"
     rf"(?!{_NOT_A_TYPE})({WORD}(?:\.{WORD})*+(?:{TYPE_ARGUMENTS})?(?:\[\])*+) ({WORD})\s?"
-    rf"(?:(\([^()]*+\))\s?(?:throws\s([^{{;]++))?(?:;|\{{(?=\s?([^;{{}}]*+)))|=\s?([^;]++);|;)"
+    rf"(?:(\([^()]*+\))\s?(?:throws\s([^{{;]++))?([;{{])|=\s?([^;]++);|;)"
 )
-_PARTS = ("prefix", "type", "name", "parameters", "thrown", "first_statement", "value")
+_PARTS = ("prefix", "type", "name", "parameters", "thrown", "opening", "value")
+_SUPERTYPES = r"(?:class|interface) [^{\n]*? (?:extends|implements) ([^{\n]*+)"
 _PARAMETER = rf"((?:{TYPE_ARGUMENTS}|[^\s,(<])++)\s({WORD})\s?[,)]"
 
 _HUNK = [*COMMIT, "path", "hunk_no"]
@@ -84,7 +89,23 @@ RENAME_RULES = tuple(
     Rule(f"Rename {kind}", f"kind = '{kind}'", "{before.name} to {after.name} in {before.path}") for kind in _KINDS
 )
 
-MOVE_RULES = tuple(Rule(f"Move {kind}", f"kind = '{kind}'", _MOVED) for kind in _KINDS[:2])
+_UPWARDS = "array_contains(before.supertypes, after.type_name)"
+_DOWNWARDS = "array_contains(after.supertypes, before.type_name)"
+_DIRECTIONS = {"Pull Up": _UPWARDS, "Push Down": _DOWNWARDS, "Move": f"NOT ({_UPWARDS} OR {_DOWNWARDS})"}
+
+MOVE_RULES = tuple(
+    Rule(f"{verb} {kind}", f"kind = '{kind}' AND {direction}", _MOVED)
+    for verb, direction in _DIRECTIONS.items()
+    for kind in _KINDS[:2]
+)
+
+RENAMING_MOVE_RULES = (Rule("Move And Rename Method", "before.name <> after.name", _MOVED),)
+
+# Members that move into a file which the commit creates.
+NEW_TYPE_RULES = tuple(
+    Rule(f"Extract {kind}", f"after.is_new_file AND {direction}", "{after.path} from {before.path}")
+    for kind, direction in zip(("Superclass", "Subclass", "Class"), _DIRECTIONS.values())
+)
 
 # A declaration on one side only, whose content stands on the other side and whose name is used on its own.
 EXTRACTION_RULES = tuple(
@@ -93,6 +114,10 @@ EXTRACTION_RULES = tuple(
     for kind in ("Method", "Variable")
 ) + (Rule("Extract Attribute", "kind = 'Attribute' AND added AND replaces_code", "{name} in {path}"),)
 
+DETECTED = feature_names(
+    FILE_RULES, EDIT_RULES, RENAME_RULES, MOVE_RULES, RENAMING_MOVE_RULES, NEW_TYPE_RULES, EXTRACTION_RULES
+)
+
 
 def detect_refactorings(changes: DataFrame) -> DataFrame:
     """The refactorings in the changes of Java files, as type, detail and path for each commit.
@@ -110,10 +135,13 @@ def detect_refactorings(changes: DataFrame) -> DataFrame:
     )
     lone = by_name.where("n_before + n_after = 1").selectExpr(*COMMIT, "inline(array(coalesce(before, after)))")
     shape = ["kind", "type", "parameter_types", "value"]
-    renamed = _sides(lone, [*_HUNK, *shape]).where("n_before = 1 AND n_after = 1")
-    moved = _sides(lone.where("kind <> 'Variable'"), [*COMMIT, "name", *shape]).where(
-        "n_before = 1 AND n_after = 1 AND before.path <> after.path"
-    )
+    # Under another name, only its body identifies a method, so an empty or abstract one is never renamed.
+    identifiable = lone.where("kind <> 'Method' OR value <> ''")
+    renamed = _sides(identifiable, [*_HUNK, *shape]).where("n_before = 1 AND n_after = 1")
+    elsewhere = "n_before = 1 AND n_after = 1 AND before.path <> after.path"
+    moved = materialize(_sides(lone.where("kind <> 'Variable'"), [*COMMIT, "name", *shape]).where(elsewhere))
+    whole_methods = identifiable.where(f"kind = 'Method' AND NOT endswith(value, '{_GAP}')")
+    moved_by_body = _sides(whole_methods, [*COMMIT, *shape]).where(elsewhere)
     renamed_names = renamed.selectExpr(*_HUNK, "explode(array(before.name, after.name)) AS name")
     unmatched = lone.where("replaces_code").join(renamed_names, [*_HUNK, "name"], "left_anti")
 
@@ -122,6 +150,8 @@ def detect_refactorings(changes: DataFrame) -> DataFrame:
         apply_rules(edited, EDIT_RULES, *COMMIT, "before.path"),
         apply_rules(renamed, RENAME_RULES, *COMMIT, "before.path"),
         apply_rules(moved, MOVE_RULES, *COMMIT, "before.path"),
+        apply_rules(moved, NEW_TYPE_RULES, *COMMIT, "before.path").distinct(),
+        apply_rules(moved_by_body, RENAMING_MOVE_RULES, *COMMIT, "before.path"),
         apply_rules(unmatched, EXTRACTION_RULES, *COMMIT, "path"),
     ]
     return union_all(found).selectExpr(
@@ -139,6 +169,7 @@ def _file_refactorings(changes: DataFrame) -> DataFrame:
     below = [paths.folder(F.expr(f"substr({age}_path, length({age}_root) + 1)")) for age in ("old", "new")]
     compared = (
         renamed.where("old_path <> new_path")
+        .where(~F.lower(paths.file_name("old_path")).isin("package-info.java", "module-info.java"))
         .withColumns(roots)
         .withColumns(
             {
@@ -156,15 +187,59 @@ def _diff_sides(changes: DataFrame) -> DataFrame:
     """Two rows per Java file, for its removed and its ``added`` lines, with the bare code of each of its ``hunks``."""
 
     def code_per_hunk(sign: str) -> Column:
-        marks_and_other_lines = rf"(?md)^(?:\{sign}(?!\{sign}\{sign})|[^\n]*\n?)"
-        hunks = F.split("diff", r"\n(?=@@)")
+        marks_and_other_lines = rf"(?md)^(?:\{sign}(?!\{sign}\{sign})|(?!{_GAP})[^\n]*\n?)"
+        hunks = F.split(F.regexp_replace("diff", r"(?md)^ [^\n]*+", _GAP), r"\n(?=@@)")
         return F.transform(hunks, lambda hunk: java.bare_code(F.regexp_replace(hunk, marks_and_other_lines, "")))
 
-    files = each_once(changes, "coalesce(old_path, new_path) AS path", "diff").where(paths.has_java_extension("path"))
-    both = compute_once(files, "sides", F.array(code_per_hunk("-"), code_per_hunk("+")))
+    files = each_once(changes, "coalesce(old_path, new_path) AS path", "old_path IS NULL AS is_new_file", "diff")
+    described = files.where(paths.has_java_extension("path")).withColumns(
+        {
+            "type_name": F.substring_index(paths.file_name("path"), ".", 1),
+            "supertypes": F.regexp_extract_all(F.regexp_extract("diff", _SUPERTYPES, 1), F.lit(WORD), 0),
+        }
+    )
+    both = compute_once(described, "sides", F.array(code_per_hunk("-"), code_per_hunk("+")))
     return both.selectExpr(
-        *COMMIT, "path", "stack(2, false, sides[0], sides[1], true, sides[1], sides[0]) AS (added, hunks, others)"
-    ).selectExpr("* EXCEPT (others)", "array_join(hunks, ' ') AS this_side", "array_join(others, ' ') AS other_side")
+        "* EXCEPT (diff, sides)",
+        "stack(2, false, sides[0], sides[1], true, sides[1], sides[0]) AS (added, hunks, others)",
+    ).selectExpr(
+        "* EXCEPT (others)",
+        "array_join(hunks, ' ') AS this_side",
+        "replace(array_join(others, ' '), '\\n', ' ') AS other_side",
+    )
+
+
+def _with_bodies(hunks: DataFrame) -> DataFrame:
+    """Add the ``signature`` and the whole ``body`` of each outermost method that begins in the changed ``code``.
+
+    A body that runs on into unchanged lines is given as far as it changed, followed by the mark of a gap.
+    """
+    pieces = F.regexp_extract_all(F.concat("code", F.lit(_GAP)), F.lit(f"[^{{}};{_GAP}]*+[{{}};{_GAP}]"), 0)
+
+    def advance(state: Column, piece: Column) -> Column:
+        inside, at = state.depth > 0, state.at + 1
+        opens = piece.endswith("{") & (inside | piece.rlike(java.METHOD_HEADER))
+        depth = state.depth + opens.cast("int") - (inside & piece.endswith("}")).cast("int")
+        depth = F.when(piece.endswith(_GAP), 0).otherwise(depth)
+        bounds = F.when(inside != (depth > 0), F.array_append(state.bounds, at)).otherwise(state.bounds)
+        return F.struct(at.alias("at"), depth.alias("depth"), bounds.alias("bounds"))
+
+    def method(first: Column, index: Column) -> Column:
+        header, last = F.element_at("pieces", first), F.col("bounds")[2 * index + 1]
+        name, parameters = (F.regexp_extract(header, java.METHOD_HEADER, group) for group in (1, 2))
+        text = F.translate(F.array_join(F.slice("pieces", first + 1, last - first), ""), "\n", " ")
+        return F.struct(
+            F.translate(F.concat(name, F.lit("("), parameters, F.lit(")")), " \n", "").alias("signature"),
+            F.trim(F.regexp_replace(text, r"\}\z", "")).alias("body"),
+        )
+
+    start = F.expr("struct(0 AS at, 0 AS depth, CAST(array() AS array<int>) AS bounds)")
+    return (
+        compute_once(hunks, "pieces", F.when(F.col("code").rlike(java.METHOD_HEADER), pieces))
+        .transform(compute_once, "bounds", F.aggregate("pieces", start, advance).bounds)
+        .transform(compute_once, "bodies", F.transform(F.expr("filter(bounds, (at, i) -> i % 2 = 0)"), method))
+        .drop("pieces", "bounds")
+    )
 
 
 def _declarations(changes: DataFrame) -> DataFrame:
@@ -178,6 +253,7 @@ def _declarations(changes: DataFrame) -> DataFrame:
     declared = (
         _diff_sides(changes)
         .selectExpr("* EXCEPT (hunks)", "posexplode(hunks) AS (hunk_no, code)")
+        .transform(_with_bodies)
         .withColumn("found", F.explode(F.split(F.regexp_replace("code", _DECLARATION, as_parts), "\r")))
         .where(F.col("found").contains("\t"))
         .withColumn("parts", F.split("found", "\t"))
@@ -185,17 +261,21 @@ def _declarations(changes: DataFrame) -> DataFrame:
         .withColumn("access", F.regexp_extract("prefix", java.keyword(*_ACCESS_MODIFIERS), 0))
     )
     kind = "CASE WHEN parameters <> '' THEN 'Method' WHEN access <> '' THEN 'Attribute' ELSE 'Variable' END"
-    content = "IF(parameters = '', value, regexp_replace(first_statement, '^return ', ''))"
+    signature = "translate(name || parameters, ' \\n', '')"
+    body = f"get(filter(bodies, method -> method.signature = {signature}), 0).body"
+    value = f"IF(opening = '{{', {body}, IF(opening = ';', '', translate(value, '\\n', ' ')))"
+    content = f"regexp_replace(value, '^return |;? ?{_GAP}?$', '')"
     content_on_other_side = f"length({content}) > 1 AND contains(other_side, {content})"
     name_used_again = "length(replace(this_side, name)) < length(this_side) - length(name)"
     # A local variable cannot leave its file, so one without a trace on the other side matches nothing.
     matchable = "kind <> 'Variable' OR contains(other_side, name) OR contains(other_side, value)"
     return (
         compute_once(declared, "kind", F.expr(kind))
+        .transform(compute_once, "value", F.expr(value))
         .where(matchable)
         .select(
             *_HUNK,
-            *("added", "kind", "name", "type", "value", "access"),
+            *("added", "kind", "name", "type", "value", "access", "type_name", "supertypes", "is_new_file"),
             listed("prefix", java.keyword(*_OTHER_MODIFIERS)).alias("modifiers"),
             listed("prefix", f"@{WORD}").alias("annotations"),
             listed("thrown", r"[^,\s]+").alias("thrown"),

@@ -23,6 +23,11 @@ class Rule(NamedTuple):
         return f"IF(int({self.times}) > 0, array_repeat({finding}, int({self.times})), array())"
 
 
+def feature_names(*rule_sets: Sequence[Rule]) -> set[str]:
+    """The labels of the rules, spelled as the vocabularies spell them."""
+    return {rule.label.lower().replace(" ", "_") for rules in rule_sets for rule in rules}
+
+
 def apply_rules(rows: DataFrame, rules: Sequence[Rule], *carried: str) -> DataFrame:
     """One row per finding, with its ``label``, its ``explanation`` and the ``carried`` SQL expressions."""
     return rows.selectExpr(*carried, f"inline(concat({', '.join(rule.findings() for rule in rules)}))")

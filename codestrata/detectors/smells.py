@@ -1,6 +1,6 @@
 """Implementation, design and architecture smells, after the catalogue of Suryanarayana et al. (2014).
 
-Each source root of each snapshot is analysed on its own, and each file as the first type it declares. Code that
+Each source root of each snapshot is analysed on its own, and so is every type, nested ones too. Code that
 is the same in several versions is outlined once. Thresholds are the customary ones and stand in the rules.
 """
 
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from codestrata.detectors import outline
-from codestrata.detectors.rules import Rule, apply_rules
+from codestrata.detectors.rules import Rule, apply_rules, feature_names
 from codestrata.frames import look_up, string_array, union_all, with_totals
 from codestrata.functions import paths
 from codestrata.operators import graphs, snapshots
@@ -85,6 +85,8 @@ ARCHITECTURE_RULES = (
     Rule("Unstable Dependency", "n_less_stable > 0", "The package depends on {n_less_stable} less stable ones"),
 )
 
+DETECTED = feature_names(IMPLEMENTATION_RULES, DESIGN_RULES, ARCHITECTURE_RULES)
+
 
 def detect_smells(files: DataFrame) -> DataFrame:
     """The findings in snapshot files, in the form that :func:`smell_reports.as_reports` takes.
@@ -93,10 +95,13 @@ def detect_smells(files: DataFrame) -> DataFrame:
     """
     rooted = snapshots.assign_source_roots(files.drop("content")).where("source_root IS NOT NULL")
     sources = materialize(snapshots.java_code(files).withColumn("code_id", F.sha2("code", 256)))
-    codes = sources.select("code_id", "code").dropDuplicates(["code_id"])
+    distinct_files = sources.select("code_id", "code").dropDuplicates(["code_id"])
     # Outlining costs far more than the size of the code suggests, so its tasks must not be merged by size.
-    codes = codes.repartition(task_count(files.sparkSession), "code_id")
-    placed = sources.drop("code").join(rooted, [*VERSION, "path"])
+    n_tasks = task_count(files.sparkSession)
+    split = materialize(outline.split_into_types(distinct_files.repartition(n_tasks, "code_id")))
+    codes = split.repartition(n_tasks, "code_id")
+    placed = sources.drop("code").withColumnRenamed("code_id", "file_id").join(rooted, [*VERSION, "path"])
+    placed = look_up(placed, split.select("file_id", "code_id"), ["file_id"], "left")
     placed, members, declared = materialize_all(placed, outline.members(codes), outline.declared_types(codes))
 
     types = materialize(_types(placed, members, declared))
@@ -133,7 +138,7 @@ def _types(placed: DataFrame, members: DataFrame, declared: DataFrame) -> DataFr
     )
     # Findings are filed under the folder, like all package figures, while names resolve as they are declared.
     return (
-        placed.join(declared.where("type_name <> ''").join(totals, "code_id"), "code_id")
+        look_up(placed, declared.join(totals, "code_id"), ["code_id"])
         .withColumn("java_package", F.translate(paths.folder("relative_path"), "/", "."))
         .withColumn("declared_package", F.coalesce("declared_package", "java_package"))
         .withColumn("node", F.concat_ws(".", "declared_package", "type_name"))

@@ -103,6 +103,16 @@ def detected(spark):
     return found
 
 
+def test_smells_are_filed_under_their_own_type(spark):
+    code = """package org.p; interface First {}
+        class Second { static class Nested { void m(A a, A b, A c, A d, A e) {} } public int open; void ok() {} }"""
+    found = smells.detect_smells(frame(spark, EXPORTS["source_files"], [("ab", "1", "s/java/org/p/A.java", code)]))
+    assert rows(found.where("smell IN ('Deficient Encapsulation', 'Long Parameter List')"), "type_name", "smell") == [
+        ("Nested", "Long Parameter List"),
+        ("Second", "Deficient Encapsulation"),
+    ]
+
+
 def test_every_label_has_a_feature_column():
     for detector, vocabulary in ((smells, SMELL_TYPES), (refactorings, REFACTORING_TYPES)):
         rules = [rule for name, listed in vars(detector).items() if name.endswith("_RULES") for rule in listed]
@@ -190,6 +200,13 @@ DIFFS = {
     "-out.flush();\n+finish();\n@@ -9 +9 @@\n+void finish() {\n+out.flush();\n+}": ["Extract Method"],
     "-int twice() {\n-return n * 2;\n-}\n-use(twice());\n+use(n * 2);": ["Inline Method"],
     "-void a() {\n-void b() {\n+void c() {": [],
+    "-void openSocket() {\n-log();\n-open();\n-}\n+void printReport() {\n+log();\n+print();\n+}": [],
+    "-void openSocket() {\n-open();\n+void printReport() {\n+print();\n }": [],
+    "-void openSocket() {}\n+void printReport() {}": [],
+    "-void a() {\n-if (x) { y(); }\n-z();\n-}\n+void b() {\n+if (x) {\n+y(); }\n+z();\n+}": ["Rename Method"],
+    "-void a() {\n+void b() {\n same();\n }\n-x = 1;\n+x = 2;": ["Rename Method"],
+    "-log();\n-open();\n+finish();\n@@ -9 +9 @@\n+void finish() {\n+log();\n+close();\n+}": [],
+    "-log();\n-open();\n+start();\n@@ -9 +9 @@\n+void start() {\n+log();\n+open();\n+}": ["Extract Method"],
 }
 RENAMES = {
     "s/java/p/B.java": "Rename Class",
@@ -206,10 +223,19 @@ def test_planted_refactorings_are_found_and_nothing_else(spark):
         change("t/java/p/A.java", 2, "s/java/q/B.java", "t/java/q/B.java"),
         change("move", 1, "A.java", "A.java", diff="-private int n;\n-void f(int a) {"),
         change("move", 2, None, "B.java", diff="+private int n;\n+void f(int a) {"),
+        change("no class", 1, "p/package-info.java", "q/package-info.java"),
+        change("no class", 2, "a/module-info.java", "b/module-info.java"),
+        change("up", 1, "A.java", "A.java", diff=" class A extends B {\n-void f() {\n-g();\n-}"),
+        change("up", 2, "B.java", "B.java", diff="+void f() {\n+g();\n+}"),
+        change("renaming", 1, "A.java", "A.java", diff="-void f() {\n-g();\n-}"),
+        change("renaming", 2, "B.java", "B.java", diff="+void h() {\n+g();\n+}"),
+        change("unrelated", 1, "A.java", "A.java", diff="-void f() {\n-g();\n-}"),
+        change("unrelated", 2, "B.java", "B.java", diff="+void f() {\n+other();\n+}"),
     ]
     found = refactorings.detect_refactorings(frame(spark, EXPORTS["modified_files"], changes))
     expected = [(diff, kind) for diff, kinds in DIFFS.items() for kind in kinds] + list(RENAMES.items())
-    expected += [("move", "Move Attribute"), ("move", "Move Method")]
+    expected += [("move", "Move Attribute"), ("move", "Move Method"), ("move", "Extract Class")]
+    expected += [("up", "Pull Up Method"), ("renaming", "Move And Rename Method")]
     assert rows(found, "commit_hash", "refactoring_type") == sorted(expected)
 
 
