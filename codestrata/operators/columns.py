@@ -10,12 +10,11 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from codestrata.frames import quoted, string_array
+from codestrata.frames import compute_once, quoted, string_array
 from codestrata.functions.text import label_name
 from codestrata.vocabulary import FEATURES, REFACTORING_TYPES, SMELL_TYPES
 
 COUNT_LISTS = {"refactoring_counts": REFACTORING_TYPES, "smell_counts": SMELL_TYPES}
-MAX_EXTRA_COLUMNS = 2_000
 
 
 def label_slot(label: str, vocabulary: Sequence[str]) -> Column:
@@ -23,17 +22,17 @@ def label_slot(label: str, vocabulary: Sequence[str]) -> Column:
     return F.coalesce(F.array_position(string_array(vocabulary), label_name(label)), F.lit(0))
 
 
-def count_list(name: str, weight: str | None = None) -> Column:
+def count_list(name: str, vocabulary: Sequence[str], weight: str | None = None) -> Column:
     """The aggregate that counts rows, or sums their ``weight``, by the column ``slot`` into a list of counts."""
     entry = f"sum(IF(slot = {{}}, double({weight}), 0D))" if weight else "count_if(slot = {})"
-    return _list_of(name, map(entry.format, range(1, len(COUNT_LISTS[name]) + 1)))
+    return _list_of(name, map(entry.format, range(1, len(vocabulary) + 1)))
 
 
-def feature_sum(name: str) -> Column:
-    """The aggregate that sums a feature column, or a list of counts entry by entry, taking null as zeros."""
-    if name not in COUNT_LISTS:
-        return F.expr(f"coalesce(sum(double({name})), 0D) AS {name}")
-    return _list_of(name, (f"sum(coalesce({name}[{index}], 0D))" for index in range(len(COUNT_LISTS[name]))))
+def feature_sum(name: str, weight: str, lists: Mapping[str, Sequence[str]] = COUNT_LISTS) -> Column:
+    """The aggregate that sums a feature times ``weight``, a list of counts entry by entry, taking null as zeros."""
+    if name not in lists:
+        return F.expr(f"coalesce(sum({weight} * double({name})), 0D) AS {name}")
+    return _list_of(name, (f"sum({weight} * coalesce({name}[{index}], 0D))" for index in range(len(lists[name]))))
 
 
 def _list_of(name: str, entries: Iterable[str]) -> Column:
@@ -111,12 +110,12 @@ def pivot_labels(rows: DataFrame, key: Sequence[str], label: str, vocabulary: Se
     in_vocabulary = F.array_contains(string_array(vocabulary), label_name(label))
     named = rows.withColumn("identity", F.when(in_vocabulary, label_name(label)).otherwise(F.lower(label)))
     outside = named.where(~in_vocabulary).where("identity <> ''").groupBy("identity").agg(F.min(label))
-    spelling = dict(sorted(outside.limit(MAX_EXTRA_COLUMNS + 1).collect(), key=lambda row: row[1]))
-    if len(spelling) > MAX_EXTRA_COLUMNS:
-        raise ValueError(f"over {MAX_EXTRA_COLUMNS} labels lie outside the vocabulary, too many for one table")
+    spelling = dict(sorted(outside.collect(), key=lambda row: row[1]))
 
     identities = [*spelling, *vocabulary]
     names = [f"{name}_count" if identity in key else name for identity, name in spelling.items()]
-    slots = named.withColumn("slot", F.array_position(string_array(identities), F.col("identity")))
-    counts = _list_of("counts", (f"count_if(slot = {slot})" for slot in range(1, len(identities) + 1)))
-    return widen(slots.groupBy(*key).agg(counts), {"counts": [*names, *vocabulary]})
+    slot = F.coalesce(F.array_position(string_array(identities), F.col("identity")), F.lit(0)).alias("slot")
+    counted = named.groupBy(*key, slot).agg(F.expr("double(count(*)) AS n"))
+    sparse = counted.groupBy(*key).agg(F.expr("map_from_entries(collect_list(struct(slot, n))) AS counts"))
+    dense = F.expr(f"transform(sequence(1L, {len(identities)}), slot -> coalesce(counts[slot], 0D))")
+    return widen(compute_once(sparse, "counts", dense), {"counts": [*names, *vocabulary]})

@@ -4,6 +4,8 @@ Which issues take part is up to the ``links`` passed in. A commit linked to seve
 each, so whatever belongs to a commit is summed before it meets the links.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,36 +56,44 @@ def issue_packages(released: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def sum_over_packages(packages: DataFrame, figures: DataFrame) -> DataFrame:
+def sum_over_packages(packages: DataFrame, figures: DataFrame, smell_types: Sequence[str] = SMELL_TYPES) -> DataFrame:
     """Per issue, every feature of a package version table, summed over its :func:`issue_packages`.
 
-    A package thus counts once per touched file, and as zeros if it no longer exists at the version.
+    A package thus counts once per touched file, and as zeros if it no longer exists at the version. Files are
+    counted first, so a package's figures are looked up once per issue.
     """
-    sums = (feature_sum(name) for name in figures.columns if name not in PACKAGE_VERSION)
-    return look_up(packages, figures, PACKAGE_VERSION, "left").groupBy(*ISSUE).agg(*sums)
+    touches = packages.groupBy(*PACKAGE_VERSION, "issue_key").agg(F.expr("count(*) AS n_touches"))
+    lists = COUNT_LISTS | {"smell_counts": smell_types}
+    sums = (feature_sum(name, "n_touches", lists) for name in figures.columns if name not in PACKAGE_VERSION)
+    return look_up(touches, figures, PACKAGE_VERSION, "left").groupBy(*ISSUE).agg(*sums)
 
 
-def package_smells(smells: DataFrame) -> DataFrame:
-    """The ``smell_counts`` of each package version."""
-    slots = smells.withColumn("slot", label_slot("smell", SMELL_TYPES))
-    return slots.groupBy(*VERSION, "package").agg(count_list("smell_counts"))
+def package_smells(smells: DataFrame, vocabulary: Sequence[str] = SMELL_TYPES) -> DataFrame:
+    """The ``smell_counts`` of each package version, in the order of the vocabulary."""
+    slots = smells.withColumn("slot", label_slot("smell", vocabulary))
+    return slots.groupBy(*VERSION, "package").agg(count_list("smell_counts", vocabulary))
 
 
-def issue_refactorings(links: DataFrame, refactorings: DataFrame, *issue_columns: str) -> DataFrame:
+def issue_refactorings(
+    links: DataFrame, refactorings: DataFrame, *issue_columns: str, vocabulary: Sequence[str] = REFACTORING_TYPES
+) -> DataFrame:
     """The ``refactoring_counts`` of each issue whose commits hold any. ``issue_columns`` come along."""
-    linked = links.join(_refactoring_slots(refactorings, COMMIT), COMMIT)
-    return linked.groupBy(*ISSUE, *issue_columns).agg(count_list("refactoring_counts", "n"))
+    linked = links.join(_refactoring_slots(refactorings, COMMIT, vocabulary), COMMIT)
+    return linked.groupBy(*ISSUE, *issue_columns).agg(count_list("refactoring_counts", vocabulary, "n"))
 
 
-def package_refactorings(released: DataFrame, refactorings: DataFrame) -> DataFrame:
+def package_refactorings(
+    released: DataFrame, refactorings: DataFrame, vocabulary: Sequence[str] = REFACTORING_TYPES
+) -> DataFrame:
     """The ``refactoring_counts`` of each package version, a refactoring counting once per linked issue."""
     weights = released.groupBy(*COMMIT, "version").agg(F.expr("count(*) AS n_issues"))
-    located = _refactoring_slots(refactorings.where("package IS NOT NULL"), [*COMMIT, "package"])
-    return located.join(weights, COMMIT).groupBy(*PACKAGE_VERSION).agg(count_list("refactoring_counts", "n * n_issues"))
+    located = _refactoring_slots(refactorings.where("package IS NOT NULL"), [*COMMIT, "package"], vocabulary)
+    counts = count_list("refactoring_counts", vocabulary, "n * n_issues")
+    return located.join(weights, COMMIT).groupBy(*PACKAGE_VERSION).agg(counts)
 
 
-def _refactoring_slots(refactorings: DataFrame, key: list[str]) -> DataFrame:
-    slot = label_slot("refactoring_type", REFACTORING_TYPES).alias("slot")
+def _refactoring_slots(refactorings: DataFrame, key: list[str], vocabulary: Sequence[str]) -> DataFrame:
+    slot = label_slot("refactoring_type", vocabulary).alias("slot")
     return refactorings.groupBy(*key, slot).agg(F.expr("count(*) AS n"))
 
 

@@ -1,4 +1,4 @@
-"""Run configurations: which action to take for which projects and tables."""
+"""Run configurations: which action to take for which projects and tables, and how to build features."""
 
 import json
 import tomllib
@@ -9,6 +9,7 @@ from pathlib import Path
 
 from codestrata.schemas import WAREHOUSE
 from codestrata.sources.extracts import KIND_OF_TABLE, KINDS, Kind
+from codestrata.vocabulary import ARCHITECTURAL_REFACTORINGS, REFACTORING_TYPES, SMELL_TYPES
 
 try:
     import yaml
@@ -16,6 +17,12 @@ except ImportError:
     yaml = None
 
 ACTIONS = ("generate", "load")
+VERSION_STYLES = ("tags", "intervals")
+_FEATURE_EXAMPLE = "architecture_by_interval.toml"
+_NAMED_VOCABULARIES = {
+    "refactorings": {"all": REFACTORING_TYPES, "architectural": ARCHITECTURAL_REFACTORINGS},
+    "smells": {"all": SMELL_TYPES},
+}
 _EXAMPLE = "master_branch_history.toml"
 _PARSERS = {".toml": tomllib.loads, ".json": json.loads}
 if yaml:
@@ -58,10 +65,7 @@ class RunConfig:
     @classmethod
     def from_file(cls, path: str) -> "RunConfig":
         """Read a configuration from a TOML or JSON file, or from YAML if PyYAML is installed."""
-        file = Path(path)
-        if file.suffix not in _PARSERS:
-            raise ValueError(f"cannot read {file.name}; a configuration ends in one of {', '.join(_PARSERS)}")
-        return cls.from_settings(_PARSERS[file.suffix](file.read_text(encoding="utf-8")))
+        return cls.from_settings(_read_settings(path))
 
     @classmethod
     def example(cls) -> "RunConfig":
@@ -72,3 +76,46 @@ class RunConfig:
     def kinds(self) -> list[Kind]:
         """The kinds of extract involved. Projects and versions are cheap to derive and have none."""
         return [KIND_OF_TABLE[table] for table in self.tables if table in KIND_OF_TABLE]
+
+
+@dataclass(frozen=True)
+class FeatureConfig:
+    """How history is cut into versions for all feature tables, and which labels they count."""
+
+    version_style: str = "tags"
+    interval_days: int = 60
+    refactorings: Sequence[str] = REFACTORING_TYPES
+    smells: Sequence[str] = SMELL_TYPES
+
+    def __post_init__(self):
+        if self.version_style not in VERSION_STYLES:
+            raise ValueError(f"unknown version style {self.version_style!r}; choose from {', '.join(VERSION_STYLES)}")
+        if self.interval_days < 0 or not self.refactorings:
+            raise ValueError("need an interval that is not negative, and at least one refactoring type")
+
+    @classmethod
+    def from_settings(cls, settings: dict) -> "FeatureConfig":
+        """Validate plain settings. A vocabulary is a name, or a list of labels such as ``Rename Package``."""
+        if unknown := settings.keys() - {field.name for field in fields(cls)}:
+            raise ValueError(f"unknown settings: {', '.join(sorted(unknown))}")
+        vocabularies = {}
+        for name, known in _NAMED_VOCABULARIES.items():
+            chosen = settings.get(name, "all")
+            if isinstance(chosen, str) and chosen not in known:
+                raise ValueError(f"{name} must be a list of labels or one of {', '.join(known)}")
+            labels = known[chosen] if isinstance(chosen, str) else chosen
+            vocabularies[name] = tuple(dict.fromkeys(label.lower().replace(" ", "_") for label in labels))
+        return cls(**settings | vocabularies)
+
+    @classmethod
+    def from_file(cls, path: str | None) -> "FeatureConfig":
+        """Read a configuration file, or for None the example that ships beside this module."""
+        example = resources.files(__package__).joinpath(_FEATURE_EXAMPLE)
+        return cls.from_settings(_read_settings(path) if path else tomllib.loads(example.read_text()))
+
+
+def _read_settings(path: str) -> dict:
+    file = Path(path)
+    if file.suffix not in _PARSERS:
+        raise ValueError(f"cannot read {file.name}; a configuration ends in one of {', '.join(_PARSERS)}")
+    return _PARSERS[file.suffix](file.read_text(encoding="utf-8"))

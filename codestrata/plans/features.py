@@ -4,11 +4,17 @@ A *timed* issue has a ``time_spent`` that is not null; 0 counts. With ``wide``,
 one named column per refactoring type or smell.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from codestrata.frames import Projects
 from codestrata.operators import columns, effort, features
+from codestrata.plans.configuration import FeatureConfig
 from codestrata.plans.tables import Tables, open_tables
+from codestrata.runtime import in_parallel, materialize, materialize_all
+from codestrata.schemas import COMMIT, PACKAGE_VERSION
 from codestrata.sources.warehouse import Warehouse
 
 
@@ -82,6 +88,48 @@ def package_effort(spark: SparkSession, source_dir: str, projects: Projects = No
     return effort.by_package(_issue_packages(tables), tables.designite_smells, tables.static_metrics)
 
 
+def features_by_config(
+    spark: SparkSession, source_dir: str, config_path: str | None = None, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Store the feature tables with the version style and the vocabularies that a configuration file names.
+
+    The default counts architectural refactorings over 60-day versions. Returns each package version with the
+    issues and files that touched it, and its refactoring counts.
+    """
+    config = FeatureConfig.from_file(config_path)
+    interval_days = config.interval_days if config.version_style == "intervals" else None
+    tables = open_tables(spark, source_dir, interval_days=interval_days)
+    links, releases, found = materialize_all(
+        tables.links_with_time,
+        tables.git_commit_release,
+        tables.refactoring_miner.select(*COMMIT, "refactoring_type", "package"),
+    )
+    timed = links.where("time_spent IS NOT NULL")
+    released, churn = features.released_links(timed, releases), features.java_churn(tables.change_rows)
+    packages = features.issue_packages(released, tables.change_rows)
+    built = {
+        "issue_packages": packages,
+        "issue_commit_metrics": features.issue_commit_metrics(features.released_links(links, releases), churn),
+        "issue_refactorings": features.issue_refactorings(timed, found, vocabulary=config.refactorings),
+        "package_refactorings": features.package_refactorings(released, found, config.refactorings),
+    }
+    if config.smells:
+        smells = materialize(features.package_smells(tables.designite_smells, config.smells))
+        built |= {"package_smells": smells, "issue_smells": features.sum_over_packages(packages, smells, config.smells)}
+    lists = {"refactoring_counts": config.refactorings, "smell_counts": config.smells}
+    warehouse = Warehouse(spark, warehouse_dir)
+    in_parallel(spark, *(partial(warehouse.publish, name, columns.widen(rows, lists)) for name, rows in built.items()))
+
+    touches = warehouse["issue_packages"].groupBy(*PACKAGE_VERSION)
+    touches = touches.agg(F.expr("count(DISTINCT issue_key) AS n_issues"), F.expr("count(*) AS n_touches"))
+    return touches.join(columns.pack(warehouse["package_refactorings"], lists), PACKAGE_VERSION, "full").selectExpr(
+        *PACKAGE_VERSION,
+        "coalesce(n_issues, 0) AS n_issues",
+        "coalesce(n_touches, 0) AS n_touches",
+        f"coalesce(refactoring_counts, array_repeat(0D, {len(config.refactorings)})) AS refactoring_counts",
+    )
+
+
 def _timed_links(tables: Tables) -> DataFrame:
     return tables.links_with_time.where("time_spent IS NOT NULL")
 

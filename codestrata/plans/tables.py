@@ -112,7 +112,18 @@ class StoredTables:
 Tables = DerivedTables | StoredTables
 
 
-def open_tables(spark: SparkSession, source_dir: str, projects: Projects = None) -> Tables:
-    """The tables of ``source_dir``, which is a warehouse or a folder of exports, for all or some projects."""
+def open_tables(
+    spark: SparkSession, source_dir: str, projects: Projects = None, interval_days: int | None = None
+) -> Tables:
+    """The tables of ``source_dir``, which is a warehouse or a folder of exports, for all or some projects.
+
+    With ``interval_days``, versions are cut from the commits at that interval, whatever is tagged or stored.
+    """
     warehouse = Warehouse(spark, source_dir)
-    return StoredTables(warehouse, projects) if warehouse.exists() else DerivedTables(spark, source_dir, projects)
+    if not warehouse.exists():
+        return DerivedTables(spark, source_dir, projects, interval_days)
+    tables = StoredTables(warehouse, projects)
+    if interval_days is not None:
+        tables.project_versions = versions.interval_versions(tables.commit_rows, interval_days)
+        tables.git_commit_release = versions.assign_in_history_order(tables.commit_rows, tables.project_versions)
+    return tables
