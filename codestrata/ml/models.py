@@ -4,6 +4,7 @@ A model is an ordinary MLlib pipeline from the dataset's feature columns to a pr
 application can load it. Keys and targets never reach it.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml import Estimator, PipelineModel, Transformer, classification, regression
@@ -13,45 +14,41 @@ from pyspark.sql import functions as F
 
 from codestrata.frames import string_array
 from codestrata.operators.columns import COUNT_LISTS, pack
+from codestrata.runtime import materialize
 from codestrata.vocabulary import (
     ARCHITECTURAL_REFACTORINGS,
     CLASS_LABELS,
     COMMIT_METRICS,
     NEUTRAL_CLASS,
     PACKAGE_METRICS,
-    REFACTORING_TYPES,
 )
 
 CLASSES = CLASS_LABELS[3]
 
-# Each kind of model with the options it gets unless the caller names others.
+# Each kind of model with the options it gets unless the caller names others. Most counts are nearly always
+# zero, so the linear models get an L1 penalty, which selects among them within each training set.
 CLASSIFIERS = {
     "decision_tree": (classification.DecisionTreeClassifier, {"maxDepth": 4, "minInstancesPerNode": 5, "seed": 0}),
     "random_forest": (classification.RandomForestClassifier, {"maxDepth": 5, "minInstancesPerNode": 3, "seed": 0}),
-    "logistic_regression": (classification.LogisticRegression, {"regParam": 0.01, "maxIter": 15}),
+    "logistic_regression": (
+        classification.LogisticRegression,
+        {"regParam": 0.04, "elasticNetParam": 0.8, "maxIter": 15},
+    ),
 }
 REGRESSORS = {
-    "linear_regression": (regression.LinearRegression, {"regParam": 0.01, "solver": "normal"}),
+    "linear_regression": (regression.LinearRegression, {"regParam": 0.05, "elasticNetParam": 1, "solver": "normal"}),
     "random_forest": (regression.RandomForestRegressor, {"maxDepth": 6, "minInstancesPerNode": 3, "seed": 0}),
     "gradient_boosting": (regression.GBTRegressor, {"maxDepth": 3, "maxIter": 30, "seed": 0}),
 }
 
-_SUMMARY = [
-    *COMMIT_METRICS,
-    *PACKAGE_METRICS,
-    *(f"aggregate({name}, 0D, (total, n) -> total + n)" for name in COUNT_LISTS),
-    " + ".join(
-        f"refactoring_counts[{index}]"
-        for index, name in enumerate(REFACTORING_TYPES)
-        if name in ARCHITECTURAL_REFACTORINGS
-    ),
-]
+_COUNTS = {entry: f"{name}[{at}]" for name, entries in COUNT_LISTS.items() for at, entry in enumerate(entries)}
 
-# What a model sees. Most single counts are nearly always zero and only help with very many issues, so by
-# default they enter as three totals: all refactorings, architectural refactorings and smells.
+# What every model sees, as SQL by name: each of the 124 features, and three totals of the counts.
 INPUTS = {
-    "summary": _SUMMARY,
-    "detailed": _SUMMARY + [f"{name}[{i}]" for name, entries in COUNT_LISTS.items() for i in range(len(entries))],
+    **{name: name for name in COMMIT_METRICS + PACKAGE_METRICS},
+    **_COUNTS,
+    **{f"all_{name}": f"aggregate({name}, 0D, (total, n) -> total + n)" for name in COUNT_LISTS},
+    "all_architectural": " + ".join(_COUNTS[name] for name in ARCHITECTURAL_REFACTORINGS if name in _COUNTS),
 }
 
 
@@ -77,30 +74,28 @@ class Learner:
         return kind(**defaults | (self.options or {}))
 
 
-def input_stages(inputs: str = "summary") -> list[Transformer]:
+def input_stages() -> list[Transformer]:
     """The stages that turn feature columns into the ``features`` vector, on a signed logarithmic scale.
 
     They learn nothing from the data, so they can run once ahead of cross-validation without leaking.
     """
-    if inputs not in INPUTS:
-        raise ValueError(f"unknown inputs {inputs!r}; choose from {', '.join(INPUTS)}")
-    names = [f"input_{index}" for index in range(len(INPUTS[inputs]))]
-    scaled = (f"signum({value}) * log1p(abs({value})) AS {name}" for value, name in zip(INPUTS[inputs], names))
+    names = [f"input_{name.replace('-', '_')}" for name in INPUTS]
+    scaled = (f"signum({value}) * log1p(abs({value})) AS {name}" for value, name in zip(INPUTS.values(), names))
     return [
         SQLTransformer(statement=f"SELECT *, {', '.join(scaled)} FROM __THIS__"),
         VectorAssembler(inputCols=names, outputCol="features"),
     ]
 
 
-def examples(dataset: DataFrame, carried: list[str], inputs: str = "summary") -> DataFrame:
+def examples(dataset: DataFrame, carried: list[str]) -> DataFrame:
     """The ``carried`` columns of a dataset beside its ``features`` vector."""
-    return PipelineModel(input_stages(inputs)).transform(dataset).select(*carried, "features")
+    return PipelineModel(input_stages()).transform(dataset).select(*carried, "features")
 
 
-def with_class_label(rows: DataFrame) -> DataFrame:
+def with_class_label(rows: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:
     """Add ``label``, the number of the row's ``class_value``."""
-    number = F.array_position(string_array(CLASSES), F.col("class_value")) - 1.0
-    return rows.select("*", number.alias("label", metadata={"ml_attr": {"type": "nominal", "vals": list(CLASSES)}}))
+    number = F.array_position(string_array(classes), F.col("class_value")) - 1.0
+    return rows.select("*", number.alias("label", metadata={"ml_attr": {"type": "nominal", "vals": list(classes)}}))
 
 
 def constant_model(prediction: float) -> Transformer:
@@ -115,20 +110,26 @@ def fit(learner: Learner, training: DataFrame, labels: set[float], fallback: flo
     return learner.estimator().fit(training)
 
 
-def class_namer() -> Transformer:
+def class_namer(classes: Sequence[str] = CLASSES) -> Transformer:
     """The stage that turns ``prediction`` into ``predicted_class``."""
-    return IndexToString(inputCol="prediction", outputCol="predicted_class", labels=list(CLASSES))
+    return IndexToString(inputCol="prediction", outputCol="predicted_class", labels=list(classes))
 
 
-def train_classifier(dataset: DataFrame, learner: Learner, inputs: str = "summary") -> PipelineModel:
+def train_classifier(dataset: DataFrame, learner: Learner, classes: Sequence[str] = CLASSES) -> PipelineModel:
     """A classifier of ``class_value`` trained on all of a dataset. Without rows it always says Medium."""
-    training = with_class_label(examples(pack(dataset), ["class_value"], inputs))
+    training = materialize(with_class_label(examples(pack(dataset), ["class_value"]), classes))
     labels = {row.label for row in training.select("label").distinct().collect()}
-    model = fit(learner, training, labels, CLASSES.index(NEUTRAL_CLASS))
-    return PipelineModel([*input_stages(inputs), model, class_namer()])
+    model = fit(learner, training, labels, classes.index(NEUTRAL_CLASS))
+    return PipelineModel([*input_stages(), model, class_namer(classes)])
 
 
 def classify(dataset: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add ``predicted_class`` to a dataset. A wide dataset comes back with its counts as lists."""
+    """Add ``predicted_class`` to a dataset. A wide dataset comes back with its counts as lists.
+
+    A model that was saved for other features is refused.
+    """
+    statements = [stage.getStatement() for stage in model.stages[:1] if isinstance(stage, SQLTransformer)]
+    if statements != [input_stages()[0].getStatement()]:
+        raise ValueError("the model was saved for other features")
     packed = pack(dataset)
     return model.transform(packed).select(*packed.columns, "predicted_class")

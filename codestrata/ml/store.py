@@ -17,10 +17,19 @@ def save_model(spark: SparkSession, model: PipelineModel, model_dir: str) -> str
     return path
 
 
+def has_model(spark: SparkSession, model_dir: str) -> bool:
+    """Whether any save under ``model_dir`` has completed."""
+    return _newest_complete(spark, model_dir) is not None
+
+
 def load_model(spark: SparkSession, model_dir: str) -> PipelineModel:
     """The newest completely saved model under ``model_dir``."""
-    for version in range(files.next_number(spark, model_dir, _PREFIX) - 1, 0, -1):
-        path = f"{model_dir}/{_PREFIX}{version}"
-        if files.exists(spark, f"{path}/{_COMPLETE}"):
-            return PipelineModel.load(path)
+    if path := _newest_complete(spark, model_dir):
+        return PipelineModel.load(path)
     raise FileNotFoundError(f"no model has been saved under {model_dir}")
+
+
+def _newest_complete(spark: SparkSession, model_dir: str) -> str | None:
+    versions = range(files.next_number(spark, model_dir, _PREFIX) - 1, 0, -1)
+    paths = (f"{model_dir}/{_PREFIX}{version}" for version in versions)
+    return next((path for path in paths if files.exists(spark, f"{path}/{_COMPLETE}")), None)

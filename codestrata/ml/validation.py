@@ -3,6 +3,7 @@
 MLlib's ``CrossValidator`` only reports one averaged score, which gives no confusion matrix.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -51,10 +52,12 @@ def held_out_predictions(examples: DataFrame, learner: Learner, fallback: float)
     return union_all(in_parallel(examples.sparkSession, *steps)).drop("features", "label")
 
 
-def held_out_classes(examples: DataFrame, learner: Learner, fallback: str = NEUTRAL_CLASS) -> DataFrame:
+def held_out_classes(
+    examples: DataFrame, learner: Learner, fallback: str = NEUTRAL_CLASS, classes: Sequence[str] = CLASSES
+) -> DataFrame:
     """Add the held-out ``predicted_class`` for ``class_value``."""
-    predicted = held_out_predictions(models.with_class_label(examples), learner, CLASSES.index(fallback))
-    return models.class_namer().transform(predicted).drop("prediction")
+    predicted = held_out_predictions(models.with_class_label(examples, classes), learner, classes.index(fallback))
+    return models.class_namer(classes).transform(predicted).drop("prediction")
 
 
 def held_out_times(examples: DataFrame, learner: Learner) -> DataFrame:
@@ -68,11 +71,11 @@ def held_out_times(examples: DataFrame, learner: Learner) -> DataFrame:
     return predicted.selectExpr("* EXCEPT (prediction)", seconds)
 
 
-def confusion_matrices(predictions: DataFrame, classifiers: list[str]) -> DataFrame:
+def confusion_matrices(predictions: DataFrame, classifiers: list[str], classes: Sequence[str] = CLASSES) -> DataFrame:
     """``n_issues`` for every ``classifier``, true class and predicted class, with the true class's size."""
     cell = ["classifier", "class_value", "predicted_class"]
     cells = predictions.sparkSession.range(1, numPartitions=1)
-    for name, values in zip(cell, (classifiers, CLASSES, CLASSES)):
+    for name, values in zip(cell, (classifiers, classes, classes)):
         cells = cells.withColumn(name, F.explode(string_array(values)))
     return (
         predictions.selectExpr(*cell, "1 AS n")

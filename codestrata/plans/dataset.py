@@ -1,22 +1,43 @@
 """The effort dataset, 124 features per issue with its time spent as the target, and its preparation."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from codestrata.frames import Projects
+from codestrata.frames import Projects, union_all
 from codestrata.ml import filters
 from codestrata.operators import columns, features, inventory, issues, statistics
 from codestrata.operators.discretize import discretize
 from codestrata.operators.outliers import remove_outliers
 from codestrata.plans.tables import Tables, open_tables
-from codestrata.runtime import in_parallel, materialize
+from codestrata.runtime import in_parallel, materialize, materialize_all
 from codestrata.schemas import COMMIT, ISSUE
 from codestrata.sources.warehouse import Warehouse
-from codestrata.vocabulary import ARCHITECTURAL_REFACTORINGS, FEATURES, SELECTED_FEATURES
+from codestrata.vocabulary import ARCHITECTURAL_REFACTORINGS, CLASS_LABELS, FEATURES, SELECTED_FEATURES
 
 _TARGET = [*ISSUE, "time_spent", "class_value"]
 
+OUTLIER_MODES = {"none": None, "near_max": "near_max", "p95": "p95"}
+DISCRETISERS = ("frequency", "width", "kmeans")
+
+
+@dataclass(frozen=True)
+class Preparation:
+    """How time spent becomes a class: which outliers go, and how and how finely the rest is cut."""
+
+    outliers: str = "p95"
+    method: str = "frequency"
+    n_classes: int = 3
+
+    def __post_init__(self):
+        for choice, known in zip(vars(self).values(), (OUTLIER_MODES, DISCRETISERS, CLASS_LABELS)):
+            if choice not in known:
+                raise ValueError(f"unknown choice {choice!r}; choose from {', '.join(map(str, known))}")
+
 
 def issue_dataset(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, projects: Projects = None
@@ -30,6 +51,39 @@ def issue_dataset(
     return columns.pack(Warehouse(spark, warehouse_dir).publish("issue_dataset", wide))
 
 
+def prepare_datasets(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    outlier_modes: Sequence[str] = tuple(OUTLIER_MODES),
+    methods: Sequence[str] = DISCRETISERS,
+    class_counts: Sequence[int] = tuple(CLASS_LABELS),
+) -> DataFrame:
+    """Classify the issues' time spent under every choice of outlier removal, discretiser and class count.
+
+    Features are built once, and stored beside the classes in ``prepared_datasets``. The result leaves them out.
+    """
+    outlier_modes, methods, class_counts = map(dict.fromkeys, (outlier_modes, methods, class_counts))
+    if not [Preparation(*choice) for choice in product(outlier_modes, methods, class_counts)]:
+        raise ValueError("choose at least one outlier mode, discretiser and class count")
+    logged = materialize(refactored_issues(open_tables(spark, source_dir)).where("time_spent <> 0"))
+    times = logged.select(*ISSUE, "time_spent")
+
+    def cut(kept: DataFrame, mode: str, n_classes: int) -> DataFrame:
+        for method in methods:
+            classes = discretize(kept, "time_spent", n_classes, method)
+            kept = materialize(classes.withColumnRenamed("class_value", f"class_{method}"))
+        return kept.select(F.lit(mode).alias("outlier_mode"), F.lit(n_classes).alias("n_classes"), "*")
+
+    def prepare(mode: str) -> DataFrame:
+        kept = materialize(remove_outliers(times, "time_spent", OUTLIER_MODES[mode]))
+        return union_all(in_parallel(spark, *(partial(cut, kept, mode, n_classes) for n_classes in class_counts)))
+
+    prepared = union_all(in_parallel(spark, *(partial(prepare, mode) for mode in outlier_modes)))
+    wide = columns.widen(prepared.join(logged.drop("time_spent"), ISSUE))
+    return Warehouse(spark, warehouse_dir).publish("prepared_datasets", wide).select(*prepared.columns)
+
+
 def architectural_features(spark: SparkSession, source_dir: str, mode: str = "keep") -> DataFrame:
     """The effort dataset with only the architectural refactorings as features, or with mode ``drop`` without."""
     tables = open_tables(spark, source_dir)
@@ -92,20 +146,20 @@ def dataset_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def effort_dataset(tables: Tables) -> DataFrame:
+def effort_dataset(tables: Tables, preparation: Preparation = Preparation()) -> DataFrame:
     """The rows of :func:`issue_dataset`, with the counts as lists."""
-    logged = _logged_links(tables)
-    return _with_all_features(tables, logged, lambda: classified(_refactored(tables, logged)))
+    return _with_all_features(tables, _logged_links(tables), lambda logged: classified(logged, preparation))
 
 
 def refactored_issues(tables: Tables) -> DataFrame:
     """``time_spent`` and all features of every issue that has a refactoring, whether or not time was logged."""
-    return _with_all_features(tables, tables.links_with_time, lambda: _refactored(tables, tables.links_with_time))
+    return _with_all_features(tables, tables.links_with_time, lambda refactored: refactored)
 
 
-def classified(logged: DataFrame) -> DataFrame:
+def classified(logged: DataFrame, preparation: Preparation = Preparation()) -> DataFrame:
     """Drop the outliers of ``time_spent``, all projects pooled, and add ``class_value`` after it."""
-    classes = discretize(remove_outliers(logged, "time_spent", "p95"), "time_spent", 3, "frequency")
+    kept = remove_outliers(logged, "time_spent", OUTLIER_MODES[preparation.outliers])
+    classes = discretize(kept, "time_spent", preparation.n_classes, preparation.method)
     return classes.select(*_TARGET, *(name for name in logged.columns if name not in _TARGET))
 
 
@@ -117,12 +171,18 @@ def _refactored(tables: Tables, links: DataFrame) -> DataFrame:
     return materialize(features.issue_refactorings(links, tables.refactoring_miner, "time_spent"))
 
 
-def _with_all_features(tables: Tables, links: DataFrame, find_issues: Callable[[], DataFrame]) -> DataFrame:
-    """Reduce the exports side by side to small tables, and join those to the issues that ``find_issues`` gives."""
+def _with_all_features(tables: Tables, links: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Reduce the exports side by side to small tables, and join those to what ``choose`` makes of the issues."""
 
-    def find_packages() -> tuple[DataFrame, DataFrame]:
-        released = materialize(features.released_links(links, tables.git_commit_release))
-        return released, materialize(features.issue_packages(released, tables.change_rows).drop("old_path"))
+    def follow_links() -> list:
+        linked, releases, refactorings = materialize_all(
+            links, tables.git_commit_release.drop("date"), tables.refactoring_miner.select(*COMMIT, "refactoring_type")
+        )
+        refactored = features.issue_refactorings(linked, refactorings, "time_spent")
+        released = features.released_links(linked, releases)
+        packages = features.issue_packages(released, tables.change_rows).drop("old_path")
+        steps = (lambda: choose(materialize(refactored)), lambda: materialize(packages))
+        return [released, *in_parallel(links.sparkSession, *steps)]
 
     def measure_commits() -> DataFrame:
         return materialize(features.java_churn(tables.change_rows))
@@ -131,8 +191,8 @@ def _with_all_features(tables: Tables, links: DataFrame, find_issues: Callable[[
         smells = features.package_smells(tables.designite_smells)
         return materialize(features.package_features(tables.static_metrics, smells))
 
-    steps = (find_issues, find_packages, measure_commits, measure_packages)
-    chosen, (released, packages), churn, package_figures = in_parallel(links.sparkSession, *steps)
+    steps = (follow_links, measure_commits, measure_packages)
+    (released, chosen, packages), churn, package_figures = in_parallel(links.sparkSession, *steps)
     return features.issue_features(
         chosen,
         features.issue_commit_metrics(released, churn),

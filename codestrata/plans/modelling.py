@@ -1,7 +1,7 @@
 """Learning how much effort an issue takes from the effort dataset.
 
-``classifier`` and ``regressor`` name a kind of model from :mod:`codestrata.ml.models`, ``options`` are its
-MLlib parameters, and ``inputs`` is ``summary`` or ``detailed``.
+``classifier`` and ``regressor`` name a kind of model from :mod:`codestrata.ml.models`, and ``options`` are its
+MLlib parameters. Every model sees all 124 features.
 """
 
 from datetime import date
@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from codestrata.frames import union_all
 from codestrata.ml import models, validation
 from codestrata.ml.models import CLASSIFIERS, REGRESSORS, Learner
-from codestrata.ml.store import load_model, save_model
-from codestrata.plans.dataset import classified, effort_dataset, refactored_issues
+from codestrata.ml.store import has_model, load_model, save_model
+from codestrata.plans.dataset import Preparation, classified, effort_dataset, refactored_issues
 from codestrata.plans.tables import open_tables
 from codestrata.runtime import in_parallel, materialize
 from codestrata.schemas import ISSUE, PROJECT
 from codestrata.sources.warehouse import Warehouse
-from codestrata.vocabulary import NEUTRAL_CLASS
+from codestrata.vocabulary import CLASS_LABELS, NEUTRAL_CLASS
 
 DEFAULT_CLASSIFIER = "decision_tree"
 _LABELLED = [*ISSUE, "class_value"]
@@ -32,34 +32,41 @@ def train_effort_classifier(
     model_dir: str | None = None,
     classifier: str = DEFAULT_CLASSIFIER,
     options: dict | None = None,
-    inputs: str = "summary",
     n_folds: int = 10,
+    outliers: str = "p95",
+    method: str = "frequency",
+    n_classes: int = 3,
 ) -> DataFrame:
     """Cross-validate a classifier, store its evaluation, and save a model trained on all issues.
 
     Returns each issue's held-out prediction. The evaluation is in the tables ``classifier_confusion``,
-    ``classifier_accuracy`` and ``classifier_class_scores``.
+    ``classifier_accuracy`` and ``classifier_class_scores``. The last three parameters choose among the datasets
+    of ``prepare_datasets``.
     """
+    preparation = Preparation(outliers, method, n_classes)
+    classes = CLASS_LABELS[n_classes]
     learner = Learner(CLASSIFIERS, classifier, options)
     warehouse = Warehouse(spark, warehouse_dir)
-    dataset = materialize(effort_dataset(open_tables(spark, source_dir)))
+    dataset = materialize(effort_dataset(open_tables(spark, source_dir), preparation))
 
     def evaluate() -> DataFrame:
         occurring = sorted(row.class_value for row in dataset.select("class_value").distinct().collect())
         fallback = occurring[0] if occurring and NEUTRAL_CLASS not in occurring else NEUTRAL_CLASS
-        examples = materialize(validation.with_issue_folds(models.examples(dataset, _LABELLED, inputs), n_folds))
-        predictions = warehouse.publish("classifier_held_out", validation.held_out_classes(examples, learner, fallback))
+        examples = materialize(validation.with_issue_folds(models.examples(dataset, _LABELLED), n_folds))
+        held_out = validation.held_out_classes(examples, learner, fallback, classes)
+        predictions = warehouse.publish("classifier_held_out", held_out)
         named = predictions.withColumn("classifier", F.lit(classifier))
+        confusion = validation.confusion_matrices(named, [classifier], classes)
         in_parallel(
             spark,
-            partial(warehouse.publish, "classifier_confusion", validation.confusion_matrices(named, [classifier])),
+            partial(warehouse.publish, "classifier_confusion", confusion),
             partial(warehouse.publish, "classifier_accuracy", validation.accuracy(predictions)),
             partial(warehouse.publish, "classifier_class_scores", validation.class_scores(predictions)),
         )
         return predictions
 
     def save() -> None:
-        save_model(spark, models.train_classifier(dataset, learner, inputs), model_dir or warehouse.model_path)
+        save_model(spark, models.train_classifier(dataset, learner, classes), model_dir or warehouse.model_path)
 
     return in_parallel(spark, evaluate, save)[0]
 
@@ -72,7 +79,6 @@ def predict_effort(
     created_before: str = "2021-01-01",
     classifier: str = DEFAULT_CLASSIFIER,
     options: dict | None = None,
-    inputs: str = "summary",
 ) -> DataFrame:
     """Train on the dataset's earlier issues, then let the saved model classify every other refactored issue.
 
@@ -92,17 +98,29 @@ def predict_effort(
         .drop("time_spent")
     )
     labelled = refactored.join(known, ISSUE, "left")
-    save_model(spark, models.train_classifier(labelled.where("trains"), learner, inputs), model_dir)
+    save_model(spark, models.train_classifier(labelled.where("trains"), learner), model_dir)
 
     predicted = models.classify(labelled.where("trains IS NULL"), load_model(spark, model_dir))
     return warehouse.publish("effort_predictions", predicted.select(*_LABELLED, "predicted_class"))
 
 
-def score_issues(spark: SparkSession, source_dir: str, model_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Classify every issue that has a refactoring with a saved model, into ``issue_scores``."""
-    model = load_model(spark, model_dir)
-    predicted = models.classify(refactored_issues(open_tables(spark, source_dir)), model)
-    return Warehouse(spark, warehouse_dir).publish("issue_scores", predicted.select(*ISSUE, "predicted_class"))
+def score_issues(
+    spark: SparkSession, source_dir: str, model_dir: str | None = None, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Classify every issue that has a refactoring with a saved model, into ``issue_scores``.
+
+    A ``model_dir`` must hold a model for the dataset's features. Without one, the warehouse's own model is used,
+    and ``train_effort_classifier`` runs first if there is none. ``class_value`` is the issue's class in the
+    effort dataset, if it is in it.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    if model_dir is None and not has_model(spark, warehouse.model_path):
+        train_effort_classifier(spark, source_dir, warehouse.path)
+    model = load_model(spark, model_dir or warehouse.model_path)
+    refactored = materialize(refactored_issues(open_tables(spark, source_dir)))
+    known = classified(refactored.where("time_spent <> 0").select(*ISSUE, "time_spent")).select(*_LABELLED)
+    predicted = models.classify(refactored, model).join(known, ISSUE, "left")
+    return warehouse.publish("issue_scores", predicted.select(*_LABELLED, "predicted_class"))
 
 
 def score_dataset(spark: SparkSession, dataset_path: str, model_dir: str) -> DataFrame:
@@ -110,10 +128,10 @@ def score_dataset(spark: SparkSession, dataset_path: str, model_dir: str) -> Dat
     return models.classify(spark.read.parquet(dataset_path), load_model(spark, model_dir))
 
 
-def compare_classifiers(spark: SparkSession, source_dir: str, inputs: str = "summary", n_folds: int = 10) -> DataFrame:
+def compare_classifiers(spark: SparkSession, source_dir: str, n_folds: int = 10) -> DataFrame:
     """The confusion matrices of all kinds of classifier under the same cross-validation."""
     dataset = effort_dataset(open_tables(spark, source_dir))
-    examples = materialize(validation.with_issue_folds(models.examples(dataset, _LABELLED, inputs), n_folds))
+    examples = materialize(validation.with_issue_folds(models.examples(dataset, _LABELLED), n_folds))
 
     def predictions(name: str) -> DataFrame:
         return validation.held_out_classes(examples, Learner(CLASSIFIERS, name)).withColumn("classifier", F.lit(name))
@@ -128,13 +146,12 @@ def cross_project_classifier(
     warehouse_dir: str | None = None,
     classifier: str = DEFAULT_CLASSIFIER,
     options: dict | None = None,
-    inputs: str = "summary",
     n_folds: int = 5,
 ) -> DataFrame:
     """Classify each issue with a model that saw nothing of its project, and store ``cross_project_accuracy``."""
     learner = Learner(CLASSIFIERS, classifier, options)
     warehouse = Warehouse(spark, warehouse_dir)
-    examples = materialize(models.examples(effort_dataset(open_tables(spark, source_dir)), _LABELLED, inputs))
+    examples = materialize(models.examples(effort_dataset(open_tables(spark, source_dir)), _LABELLED))
     folded = materialize(validation.with_project_folds(examples, n_folds))
     predictions = warehouse.publish("cross_project_held_out", validation.held_out_classes(folded, learner))
     warehouse.publish("cross_project_accuracy", validation.accuracy(predictions, *PROJECT))
@@ -147,13 +164,12 @@ def effort_regression(
     warehouse_dir: str | None = None,
     regressor: str = "linear_regression",
     options: dict | None = None,
-    inputs: str = "summary",
     n_folds: int = 10,
 ) -> DataFrame:
     """Estimate each issue's seconds by cross-validation, and store the errors as ``regression_errors``."""
     learner = Learner(REGRESSORS, regressor, options)
     warehouse = Warehouse(spark, warehouse_dir)
-    examples = models.examples(effort_dataset(open_tables(spark, source_dir)), [*ISSUE, "time_spent"], inputs)
+    examples = models.examples(effort_dataset(open_tables(spark, source_dir)), [*ISSUE, "time_spent"])
     folded = materialize(validation.with_issue_folds(examples, n_folds))
     predictions = warehouse.publish("regression_held_out", validation.held_out_times(folded, learner))
     warehouse.publish("regression_errors", validation.time_errors(predictions))

@@ -5,15 +5,17 @@ from functools import partial
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 
 from codestrata.ml import models, validation
 from codestrata.ml.models import CLASSIFIERS, REGRESSORS, Learner
-from codestrata.ml.store import save_model
+from codestrata.ml.store import load_model, save_model
 from codestrata.operators.columns import widen
 from codestrata.plans import modelling
 from codestrata.runtime import in_parallel
 from codestrata.sources.warehouse import Warehouse
+from codestrata.vocabulary import FEATURES
 from tests.building import frame, rows, stopping_before
 from tests.comparing import assert_same_rows, stated_result
 
@@ -45,7 +47,7 @@ def gain_over_majority(pairs: Counter) -> float:
     return (right - majority) / pairs.total()
 
 
-def test_cross_validation_beats_the_majority_and_stores_its_evaluation(spark, outcomes, dataset, small_dir):
+def test_cross_validation_beats_the_majority_and_stores_its_evaluation(outcomes, dataset):
     result, warehouse = outcomes[modelling.train_effort_classifier]
     assert_same_rows(result.select(*LABELLED), dataset.select(LABELLED))
     folds = Counter(rows(result, "fold"))
@@ -60,7 +62,27 @@ def test_cross_validation_beats_the_majority_and_stores_its_evaluation(spark, ou
     for name, precision, recall in rows(warehouse["classifier_class_scores"], "class_value", "precision", "recall"):
         assert precision == pytest.approx(pairs[name, name] / sum(pairs[other, name] for other in models.CLASSES))
         assert recall == pytest.approx(pairs[name, name] / sum(pairs[name, other] for other in models.CLASSES))
-    assert modelling.score_issues(spark, small_dir, warehouse.model_path).count() > dataset.num_rows
+
+
+def test_scoring_needs_a_model_for_all_the_features(spark, outcomes, dataset, small_dir, tmp_path):
+    model_dir = outcomes[modelling.train_effort_classifier][1].model_path
+    scored = modelling.score_issues(spark, small_dir, model_dir)
+    assert scored.count() > dataset.num_rows
+    assert_same_rows(scored.dropna().select(*LABELLED), dataset.select(LABELLED))
+    assert gain_over_majority(Counter(rows(scored.dropna(), "class_value", "predicted_class"))) >= 0.05
+
+    stages = load_model(spark, model_dir).stages
+    assert set(FEATURES) < set(models.INPUTS) and stages[-2].numFeatures == len(models.INPUTS)
+    with pytest.raises(ValueError, match="other features"):
+        models.classify(spark.createDataFrame(dataset), PipelineModel(stages[1:]))
+    with pytest.raises(FileNotFoundError):
+        modelling.score_issues(spark, small_dir, str(tmp_path))
+
+
+def test_five_classes_can_be_learned(spark, small_dir, warehouse_dir):
+    result = modelling.train_effort_classifier(spark, small_dir, warehouse_dir, n_folds=3, outliers="none", n_classes=5)
+    assert gain_over_majority(Counter(rows(result, "class_value", "predicted_class"))) >= 0.05
+    assert Warehouse(spark, warehouse_dir)["classifier_confusion"].count() == 25
 
 
 def test_prediction_covers_exactly_the_refactored_issues_outside_the_training_set(spark, outcomes, dataset, small_dir):
@@ -104,7 +126,7 @@ def test_comparison_has_a_full_matrix_for_each_classifier(spark, small_dir, data
 
 def test_the_last_complete_save_predicts_like_the_trained_model(spark, dataset, tmp_path):
     issues = spark.createDataFrame(dataset)
-    model = models.train_classifier(issues, Learner(CLASSIFIERS, "decision_tree", {"maxDepth": 3}), "detailed")
+    model = models.train_classifier(issues, Learner(CLASSIFIERS, "decision_tree", {"maxDepth": 3}))
     untrained = models.train_classifier(issues.limit(0), Learner(CLASSIFIERS, "decision_tree"))
     save_model(spark, model, str(tmp_path))
     with stopping_before("version=2"):
