@@ -5,7 +5,7 @@ import inspect
 import json
 from collections.abc import Callable, Sequence
 from types import ModuleType
-from typing import get_args
+from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
 
@@ -14,6 +14,7 @@ from codestrata.plans import (
     dataset,
     detecting,
     features,
+    generating,
     history,
     issues,
     loading,
@@ -29,7 +30,7 @@ from codestrata.runtime import build_session
 from codestrata.streaming import jobs as streams
 from codestrata.streaming.runner import Pace
 
-_BUILDING = (maintenance, loading, populating, restoring, refreshing, detecting, streams, auditing)
+_BUILDING = (maintenance, loading, populating, restoring, refreshing, detecting, generating, streams, auditing)
 _ANALYSING = (history, issues, snapshots, quality, features, dataset, modelling)
 _JOB_MODULES = (*_BUILDING, *_ANALYSING)
 
@@ -73,6 +74,8 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         command.add_argument(flag, action="store_true")
     elif DataFrame in types:
         command.add_argument(flag, nargs="+", metavar="NAME")
+    elif get_origin(parameter.annotation) is Sequence:
+        command.add_argument(flag, nargs="+", type=types[0], default=parameter.default)
     elif dict in types:
         command.add_argument(flag, type=json.loads, metavar="JSON")
     else:
