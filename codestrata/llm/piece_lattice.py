@@ -14,15 +14,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from codestrata.llm.tokens import Splitter, as_bytes, bounds_of, bytes_of, owners, pick_lists
+from codestrata.llm.tokens import Splitter, Tokens, as_bytes, bounds_of, bytes_of, owners, pick_lists
 
 WORD_START = "▁"
 UNKNOWN_SURFACE = " ⁇ "
 UNKNOWN_PENALTY = 10.0
 
 _MATCHED = ""
-_REMEMBERED = 2**19
-_LONGEST_REMEMBERED = 64
+_REMEMBERED_STEPS = 2**18
+_REMEMBERED_BYTES = 16 * 2**20
 
 
 class State(NamedTuple):
@@ -32,19 +32,56 @@ class State(NamedTuple):
     piece: str = ""
 
 
-class _Memo(dict):
-    """A cache of bounded size, for short keys, that starts afresh when it is full."""
+class _Weights(dict):
+    """The weight of each ``(previous, piece)`` step, None if it is impossible, worked out when first needed."""
 
-    def __init__(self, compute: Callable):
-        self._compute = compute
+    def __init__(self, scores: dict[str, float], is_bpe: bool):
+        self._scores, self._is_bpe = scores, is_bpe
+        self._unknown_score = min(scores.values()) - UNKNOWN_PENALTY
 
-    def __missing__(self, key):
-        if len(self) >= _REMEMBERED:
+    def __missing__(self, neighbours: tuple[str, str]) -> float | None:
+        if not self._is_bpe:
+            return self._scores.get(neighbours[1], self._unknown_score)
+        if len(self) >= _REMEMBERED_STEPS:
             self.clear()
-        value = self._compute(key)
-        if len(key) <= _LONGEST_REMEMBERED:
-            self[key] = value
-        return value
+        self[neighbours] = 0.0 if self._merged("".join(neighbours)) == [*filter(None, neighbours)] else None
+        return self[neighbours]
+
+    def _merged(self, text: str) -> list[str]:
+        parts = list(text)
+        while len(parts) > 1:
+            gains = [self._scores.get(left + right, -np.inf) for left, right in zip(parts, parts[1:])]
+            at = gains.index(max(gains))
+            if gains[at] == -np.inf:
+                break
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        return parts
+
+
+class _KnownSegments:
+    """The ids of the segments searched so far, in flat arrays of bounded size. Those met first are kept longest."""
+
+    def __init__(self):
+        self._segments, self._ids, self._bounds = pa.array([], pa.large_string()), np.zeros(0, np.int32), bounds_of([])
+
+    def encode(self, tokens: Tokens, search: Callable[[bytes], bytes]) -> pa.Array:
+        """The ids of texts that are cut into segments, with ``search`` giving the packed ids of a new one."""
+        if self._segments.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            n_kept = len(self._segments) // 2
+            self._segments, self._bounds = self._segments[:n_kept], self._bounds[: n_kept + 1]
+        matches = pc.index_in(self._segments, value_set=tokens.vocabulary)
+        places = np.full(len(tokens.vocabulary), -1)
+        places[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid()).to_numpy()
+        new = tokens.vocabulary.filter(pa.array(places < 0))
+        places[places < 0] = len(self._segments) + np.arange(len(new))
+
+        found = [search(segment) for segment in as_bytes(new)]
+        end = self._bounds[-1]
+        self._segments = pa.concat_arrays([self._segments, new])
+        self._ids = np.concatenate([self._ids[:end], np.frombuffer(b"".join(found), np.int32)])
+        self._bounds = np.concatenate([self._bounds[:-1], end + bounds_of([len(ids) // 4 for ids in found])])
+        positions, bounds = pick_lists(self._bounds, places.take(tokens.ids))
+        return pa.ListArray.from_arrays(bounds[tokens.bounds].astype(np.int32), self._ids.take(positions))
 
 
 class Lattice:
@@ -60,13 +97,12 @@ class Lattice:
         ordinary = ~self._is_control & ~np.array(processor.is_unused(everything))
         ordinary[[processor.unk_id(), *self._byte_ids]] = False
         self._ids = {pieces[index]: index for index in np.flatnonzero(ordinary).tolist()}
-        self._scores = {piece: scores[index] for piece, index in self._ids.items()}
-        self._unknown_score = min(self._scores.values()) - UNKNOWN_PENALTY
         self._packed_ids = {piece: struct.pack("=i", index) for piece, index in self._ids.items()}
         self._trie = _trie_of(self._ids)
         self._is_bpe = _is_bpe(processor)
         self._splitter = _splitter_between(self._ids)
-        self._weights, self._segment_ids = _Memo(self._weight), _Memo(self._backtrace)
+        self._weights = _Weights({piece: scores[index] for piece, index in self._ids.items()}, self._is_bpe)
+        self._known = _KnownSegments()
         self.longest_piece = max(map(len, self._ids))
         # Without byte fallback, a run of unknown characters is a single token.
         self.collapsing_id = None if self._byte_ids else processor.unk_id()
@@ -92,11 +128,7 @@ class Lattice:
         Every path passes through the places that no piece spans, so each distinct segment between such places
         is searched on its own, and once.
         """
-        segments = self._splitter(normalised)
-        found = [self._segment_ids[segment] for segment in as_bytes(segments.vocabulary)]
-        positions, bounds = pick_lists(bounds_of([len(ids) // 4 for ids in found]), segments.ids)
-        ids = np.frombuffer(b"".join(found), np.int32).take(positions)
-        return pa.ListArray.from_arrays(bounds[segments.bounds].astype(np.int32), ids)
+        return self._known.encode(self._splitter(normalised), self._backtrace)
 
     def decode(self, token_ids: pa.Array) -> pa.Array:
         """The bytes that each list of ids stands for; null for a null list or one with a null or foreign id."""
@@ -187,19 +219,6 @@ class Lattice:
             node = node[character]
         return node[_MATCHED] or (text[start],)
 
-    def _weight(self, neighbours: tuple[str, str]) -> float | None:
-        previous, piece = neighbours
-        if not self._is_bpe:
-            return self._scores.get(piece, self._unknown_score)
-        parts = list(previous + piece)
-        while len(parts) > 1:
-            gains = [self._scores.get(left + right, -np.inf) for left, right in zip(parts, parts[1:])]
-            at = gains.index(max(gains))
-            if gains[at] == -np.inf:
-                break
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return 0.0 if parts == [part for part in neighbours if part] else None
-
     def _is_unspanned(self, text: str, place: int) -> bool:
         return place == 0 or self._splitter.cuts[text[place - 1].encode()[-1], text[place].encode()[0]]
 

@@ -31,7 +31,11 @@ def map_texts(function: Callable[[pa.Array], pa.Array], text: Column | str, resu
     """The column that ``function`` computes from slices of :func:`readable` texts, one value per text."""
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (function(part) for texts in batches for part in slices(texts))
+        for texts in batches:
+            for part in slices(texts):
+                yield function(part)
+                # Python workers outlive their tasks, and Arrow's allocator would keep its peak for good.
+                pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(over_slices, result_type)(readable(text))
 

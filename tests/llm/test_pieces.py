@@ -14,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from codestrata.llm import jobs, max_plus
+from codestrata.llm import jobs, max_plus, piece_lattice
 from codestrata.llm.piece_lattice import Lattice
 from codestrata.llm.pieces import DEFAULT_MODEL, PieceCodec
 from tests.building import rows
@@ -68,6 +68,13 @@ def test_best_path_is_the_merge_encoding(library, lattice, text):
     assert lattice.encode(lattice.normalise(pa.array([text]))).to_pylist() == [library.encode(text)]
 
 
+def test_forgetting_known_segments_changes_no_ids(library, lattice, monkeypatch):
+    monkeypatch.setattr(piece_lattice, "_REMEMBERED_BYTES", 2000)
+    for seed in [1, 2, 1, 3, 2, 1]:
+        text = prose(200, seed)
+        assert lattice.encode(lattice.normalise(pa.array([text]))).to_pylist() == [library.encode(text)]
+
+
 @pytest.mark.parametrize("chunk_chars", [1, 37])
 def test_chunks_may_end_anywhere(spark, library, chunk_chars):
     docs = [*enumerate(AWKWARD), *enumerate(AWKWARD), (None, AWKWARD[-1])]
