@@ -16,6 +16,7 @@ from codestrata.llm.tokens import (
     hash_family,
     hash_strings,
     ngrams,
+    owners,
     pick_lists,
     scramble,
     split_at_whitespace,
@@ -53,6 +54,11 @@ class MinHash:
         safe = (n for n in lengths if (1 - self.threshold**n) ** (self.n_hashes // n) <= self.miss_chance)
         return max(safe, default=1)
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        """The threshold as a ratio of integers, so that a pair just at it is not lost to rounding."""
+        return Fraction(self.threshold).limit_denominator()
+
     def sketches(self, texts: pa.Array) -> pa.Array:
         """For each text, as ``SKETCH_TYPE``: the size and the digest of its set, and its bucket in each band."""
         sets = self._sets(texts)
@@ -77,7 +83,7 @@ class MinHash:
         numbered = pa.array(np.concatenate(sets)).dictionary_encode()
         shingles, bounds = numbered.indices.to_numpy(), bounds_of(sizes)
         in_probe = np.zeros(len(numbered.dictionary), bool)
-        needed = Fraction(self.threshold).limit_denominator()
+        needed = self.exact_threshold
         deviation = np.sqrt(self.n_hashes * self.threshold * (1 - self.threshold))
         least_agreeing = self.n_hashes * self.threshold - _SIGNATURE_SLACK_DEVIATIONS * deviation
 
@@ -101,6 +107,13 @@ class MinHash:
             component[np.isin(component, joined)] = component[probe]
         return found
 
+    def sole_holders(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """The distinct shingles of some texts, and for each the index of the text that holds it; null if several do."""
+        sets = self._sets(texts)
+        shingles, first, counts = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
+        holders = owners(bounds_of([len(each) for each in sets]))[first]
+        return pa.array(shingles.view(np.int64)), pa.array(holders, mask=counts > 1)
+
     def _sets(self, texts: pa.Array) -> list[np.ndarray]:
         sets = []
         for part in slices(texts):

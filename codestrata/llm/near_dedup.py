@@ -5,15 +5,17 @@ No step lists the pairs of a bucket, since one bucket may hold a large share of
 1. Texts with equal shingle sets become one node.
 2. Buckets that overlap are merged into a neighbourhood around their most central node, the hub.
 3. Every member is compared with its hub, which settles most of them at a linear cost.
-4. Only the members that are not linked to the hub are compared with the whole neighbourhood, tile by tile.
+4. Where many are left, as with pages from one template, counting the shingles that no other member holds proves
+   most of their pairs to be too far apart.
+5. Only the members that are still open are compared with the whole neighbourhood, tile by tile.
 
-Every pair that shares a bucket is thus either compared or already connected. Only texts that share a bucket
-take part in the last two steps.
+Every pair that shares a bucket is thus compared, already connected, or surely below the threshold. Only texts that
+share a bucket take part in the last three steps.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from codestrata.frames import look_up, with_totals
@@ -55,10 +57,10 @@ def _keepers(docs: DataFrame, minhash: MinHash, tile_bytes: int) -> DataFrame:
     nodes = materialize(
         sketches.where("n_shingles > 0")
         .groupBy("set_digest")
-        .agg(F.min(F.struct("document", "weight", "buckets")).alias("first"))
+        .agg(F.min(F.struct("document", "weight", "n_shingles", "buckets")).alias("first"))
         .select("set_digest", "first.*", F.monotonically_increasing_id().alias("node"))
     )
-    members = materialize(_neighbourhoods(nodes).join(nodes.select("node", "document", "weight"), "node"))
+    members = materialize(_neighbourhoods(nodes).join(nodes.select("node", "document", "weight", "n_shingles"), "node"))
     wanted = members.select("document", "node").distinct().hint("shuffle_hash")
     candidates = texts.where(maybe_among(members, ["document"])).join(wanted, "document")
     candidates = materialize(candidates.dropDuplicates(["document"]).select("node", "text"))
@@ -68,7 +70,8 @@ def _keepers(docs: DataFrame, minhash: MinHash, tile_bytes: int) -> DataFrame:
 
     to_hubs = links_of(members.withColumn("probe", F.expr("node = hub")))
     settled = to_hubs.selectExpr("node AS hub", "other AS node", "false AS probe")
-    among_rest = links_of(members.where("node <> hub").join(settled, ["hub", "node"], "left").fillna({"probe": True}))
+    rest = members.drop("document").where("node <> hub").join(settled, ["hub", "node"], "left").fillna({"probe": True})
+    among_rest = links_of(_with_fewer_probes(materialize(rest), candidates, minhash, tile_bytes))
 
     labelled = nodes.join(star_components(to_hubs.union(among_rest)), "node", "left")
     labelled = labelled.selectExpr("set_digest", "document", "coalesce(component, node) AS component")
@@ -101,6 +104,54 @@ def _neighbourhoods(nodes: DataFrame) -> DataFrame:
     return best_of_buckets(led).selectExpr("best.node AS hub", "explode(array(node, best.node)) AS node").distinct()
 
 
+def _with_fewer_probes(members: DataFrame, candidates: DataFrame, minhash: MinHash, tile_bytes: int) -> DataFrame:
+    """The members that can be linked to another, such that each link that ends in a ``probe`` still does.
+
+    A private shingle adds to the union of a pair but not to its intersection. A member with too many is linked to
+    nothing. And of two linked members, the one with fewer is *plain*: it could afford a partner with as many as its
+    own. Every link thus ends in a plain member, so these become a hub's probes if they weigh less.
+    """
+    needed = minhash.exact_threshold
+
+    def could_reach(union: str) -> Column:
+        return F.expr(f"(n_shingles - n_private) * {needed.denominator} >= ({union}) * {needed.numerator}")
+
+    counted = members.join(_private_shingles(members, candidates, minhash, tile_bytes), ["hub", "node"], "left")
+    linkable = counted.fillna({"n_private": 0}).where(could_reach("n_shingles"))
+    linkable = materialize(linkable.withColumn("plain", could_reach("n_shingles + n_private")))
+    lighter = "sum(IF(plain, weight, 0)) < sum(IF(probe, weight, 0)) AS plain_is_lighter"
+    return with_totals(linkable, ["hub"], lighter).selectExpr(
+        "hub", "node", "weight", "IF(plain_is_lighter, plain, probe) AS probe"
+    )
+
+
+def _private_shingles(members: DataFrame, candidates: DataFrame, minhash: MinHash, tile_bytes: int) -> DataFrame:
+    """Per ``hub`` and ``node``, as ``n_private``, how many of its shingles no other member holds.
+
+    A tile sends each of its distinct shingles once. Hubs whose probes fit one tile are left out, since comparing
+    their members costs no more than counting would.
+    """
+
+    def holders(tile: pa.Table) -> pa.Table:
+        shingles, sole = minhash.sole_holders(tile["text"].combine_chunks())
+        hubs = pa.repeat(tile["hub"][0], len(shingles))
+        return pa.table({"hub": hubs, "shingle": shingles, "node": tile["node"].take(sole)})
+
+    sized = with_totals(members, ["hub"], "sum(IF(probe, weight, 0)) AS probe_bytes", "sum(weight) AS all_bytes")
+    return (
+        sized.where(F.col("probe_bytes") > tile_bytes)
+        .selectExpr("hub", "node", f"pmod(xxhash64(node), ceil(all_bytes / {tile_bytes:d})) AS tile")
+        .join(candidates.withColumn("text", readable("text")), "node")
+        .groupBy("hub", "tile")
+        .applyInArrow(holders, "hub bigint, shingle bigint, node bigint")
+        .groupBy("hub", "shingle")
+        .agg(F.expr("IF(count(*) = 1, max(node), NULL) AS node"))
+        .where("node IS NOT NULL")
+        .groupBy("hub", "node")
+        .agg(F.count("*").alias("n_private"))
+    )
+
+
 def _tile_pairs(members: DataFrame, tile_bytes: int) -> DataFrame:
     """Deal out each hub's members so that every ``probe`` meets every other member in some ``meeting``.
 

@@ -21,6 +21,13 @@ def smallest_reachable(nodes, links) -> dict:
     return {node: min(group) for node, group in groups.items()}
 
 
+def components_by_all_pairs(texts: list[list[str]]) -> dict:
+    sets = [set(zip(text, text[1:], text[2:])) for text in texts]
+    pairs = combinations(range(len(sets)), 2)
+    links = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    return smallest_reachable(range(len(texts)), links)
+
+
 def test_job_matches_its_statement(spark, small_dir):
     assert_same_rows(jobs.find_near_duplicates(spark, small_dir), stated_result("near_duplicates", small_dir))
 
@@ -35,10 +42,7 @@ def test_no_link_is_lost_in_a_crowd_of_texts_around_the_threshold(spark, tile_by
             edited[rng.randrange(150)] = f"edit{rng.random()}"
         texts.append(edited)
     rng.shuffle(texts)
-    sets = [set(zip(text, text[1:], text[2:])) for text in texts]
-    pairs = combinations(range(len(sets)), 2)
-    links = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
-    expected = smallest_reachable(range(len(texts)), links)
+    expected = components_by_all_pairs(texts)
     assert 20 < len(set(expected.values())) < 150
 
     docs = documents(spark, list(enumerate(map(" ".join, texts))))
@@ -46,6 +50,29 @@ def test_no_link_is_lost_in_a_crowd_of_texts_around_the_threshold(spark, tile_by
     assert dict(rows(found, "doc_id", "component_id")) == expected
 
 
+def test_pages_from_one_template_are_not_compared_pair_by_pair(spark, monkeypatch):
+    def page(name: str, n_own_words: int) -> list[str]:
+        return [f"common{number}" for number in range(172)] + [f"{name}-{number}" for number in range(n_own_words)]
+
+    # Two pages are linked if they have at most 30 own words between them.
+    texts = [page(f"page{number}", 17 + number % 20) for number in range(400)]
+    texts += [page("fewer", 14), page("more", 16), [*texts[19], "again"]]
+    expected = components_by_all_pairs(texts)
+    assert {node: first for node, first in expected.items() if node != first} == {401: 400, 402: 19}
+
+    n_seats, verified_links = [], near_dedup._verified_links
+
+    def counting(seats, *arguments):
+        n_seats.append(seats.count())
+        return verified_links(seats, *arguments)
+
+    monkeypatch.setattr(near_dedup, "_verified_links", counting)
+    docs = documents(spark, list(enumerate(map(" ".join, texts))))
+    found = near_dedup.near_duplicates(docs, MinHash(3, 0.85), tile_bytes=30_000)
+    assert dict(rows(found, "doc_id", "component_id")) == expected
+    assert sum(n_seats) < 3 * len(texts)
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     long, twenty = prose(50_000, 3), [f"w{number}" for number in range(22)]
     cases = [
