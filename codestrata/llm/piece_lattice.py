@@ -21,6 +21,9 @@ UNKNOWN_SURFACE = " ⁇ "
 UNKNOWN_PENALTY = 10.0
 
 _MATCHED = ""
+# In a model file, the tag that opens a piece's entry, and the field that ends the entry of a user-defined symbol.
+_PIECE_TAG = b"\x0a"
+_USER_DEFINED_TYPE = b"\x18\x04"
 _REMEMBERED_STEPS = 2**18
 _REMEMBERED_BYTES = 16 * 2**20
 
@@ -90,6 +93,8 @@ class Lattice:
     def __init__(self, model: bytes):
         self._model = model
         self._processor = processor = SentencePieceProcessor(model_proto=model)
+        if _has_user_defined_symbols(model):
+            raise ValueError("models with user-defined symbols are not supported")
         everything = list(range(processor.vocab_size()))
         pieces, scores = processor.id_to_piece(everything), processor.get_score(everything)
         self._byte_ids = np.flatnonzero(processor.is_byte(everything)).tolist()
@@ -239,6 +244,17 @@ def _trie_of(pieces: dict[str, int]) -> dict:
     return root
 
 
+def _has_user_defined_symbols(model: bytes) -> bool:
+    """The library does not tell. The file opens with one entry per piece, each led by a length of one or two bytes."""
+    end = 0
+    while model.startswith(_PIECE_TAG, end):
+        low, high = model[end + 1 : end + 3]
+        end += 2 + low if low < 128 else 3 + (low - 128) + 128 * high
+        if model.endswith(_USER_DEFINED_TYPE, 0, end):
+            return True
+    return False
+
+
 def _is_bpe(processor: SentencePieceProcessor) -> bool:
     """Only a unigram model can list alternative encodings."""
     try:

@@ -32,7 +32,7 @@ class PieceCodec:
     """The model in a local file; by default ``DEFAULT_MODEL`` in the folder that ``TOKENIZER_DIR`` names.
 
     Ids equal those of the SentencePiece library, whatever ``chunk_chars`` is. Only where a unigram model has several
-    equally good encodings may another of them be chosen.
+    equally good encodings may another of them be chosen. A model with user-defined symbols raises ``ValueError``.
     """
 
     def __init__(self, spark: SparkSession, model_path: str | None = None, chunk_chars: int = CHUNK_CHARS):

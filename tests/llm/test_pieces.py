@@ -46,14 +46,15 @@ def lattice(library):
     return Lattice(library.serialized_model_proto())
 
 
-def unigram_model(scores: dict[str, float]) -> bytes:
+def unigram_model(scores: dict[str, float], user_defined: str | None = None) -> bytes:
     """A model file with made-up pieces, written field by field in the protocol buffer format."""
 
     def entry(piece: str, score: float, kind: int) -> bytes:
         body = bytes([10, len(piece.encode())]) + piece.encode() + struct.pack("<BfBB", 21, score, 24, kind)
         return bytes([10, len(body)]) + body
 
-    return entry("<unk>", 0, 2) + b"".join(entry(piece, score, 1) for piece, score in scores.items())
+    entries = (entry(piece, score, 4 if piece == user_defined else 1) for piece, score in scores.items())
+    return entry("<unk>", 0, 2) + b"".join(entries)
 
 
 def test_job_gives_the_ids_of_the_library(spark, small_dir, library):
@@ -105,6 +106,13 @@ def test_unigram_model_gets_its_most_likely_pieces(spark, tmp_path):
         assert sum(library.get_score(ids)) == sum(library.get_score(expected))
 
 
+def test_user_defined_symbols_are_refused():
+    scores = {"a": -1, "b": -1, "<tag>": 0}
+    assert Lattice(unigram_model(scores)).longest_piece == 5
+    with pytest.raises(ValueError, match="user-defined"):
+        Lattice(unigram_model(scores, user_defined="<tag>"))
+
+
 def test_decoding(spark, library):
     valid = [[], [1], [0], [1, *library.encode(" a 😀"), 2], [3 + 0xFF, 264], *library.encode(AWKWARD[1:])]
     invalid = [None, [None], [264, 32_000], [-1]]
