@@ -6,7 +6,7 @@ only one total per block passes through a window over the whole group. Results d
 block. Group columns must not be null.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -24,18 +24,24 @@ def magnitude_block(column: str) -> Column:
 
 def sum_before(rows: DataFrame, value: str, by: Sequence[str], block: Column, order: Sequence[str]) -> DataFrame:
     """Add ``sum_before``, the sum of ``value`` over the group's earlier rows, and ``sum_all``, over all."""
-    return _scan(rows, F.sum, value, by, block, order).selectExpr(
-        "* EXCEPT (_in_block, _in_earlier_blocks, _in_group)",
-        "coalesce(_in_block, 0) + coalesce(_in_earlier_blocks, 0) AS sum_before",
-        "_in_group AS sum_all",
+    blocked, block_key = rows.withColumn("_block", block), [*by, "_block"]
+    carried = (
+        blocked.groupBy(*block_key)
+        .agg(F.sum(value).alias("_total"))
+        .select(
+            *block_key,
+            F.sum("_total").over(_earlier_rows(by, ["_block"])).alias("_in_earlier_blocks"),
+            F.sum("_total").over(Window.partitionBy(*by)).alias("_in_group"),
+        )
     )
-
-
-def max_before(rows: DataFrame, value: str, by: Sequence[str], block: Column, order: Sequence[str]) -> DataFrame:
-    """Add ``max_before``, the greatest ``value`` of the group's earlier rows; null for its first row."""
-    return _scan(rows, F.max, value, by, block, order).selectExpr(
-        "* EXCEPT (_in_block, _in_earlier_blocks, _in_group)",
-        "greatest(_in_block, _in_earlier_blocks) AS max_before",
+    return (
+        blocked.withColumn("_in_block", F.sum(value).over(_earlier_rows(block_key, order)))
+        .join(carried, block_key)
+        .selectExpr(
+            "* EXCEPT (_block, _in_block, _in_earlier_blocks, _in_group)",
+            "coalesce(_in_block, 0) + coalesce(_in_earlier_blocks, 0) AS sum_before",
+            "_in_group AS sum_all",
+        )
     )
 
 
@@ -57,26 +63,3 @@ def overall_sum_before(rows: DataFrame, count: str, order: Sequence[str]) -> Dat
 
 def _earlier_rows(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _scan(
-    rows: DataFrame,
-    aggregate: Callable[[str], Column],
-    value: str,
-    by: Sequence[str],
-    block: Column,
-    order: Sequence[str],
-) -> DataFrame:
-    blocked = rows.withColumn("_block", block)
-    block_key = [*by, "_block"]
-    carried = (
-        blocked.groupBy(*block_key)
-        .agg(aggregate(value).alias("_total"))
-        .select(
-            *block_key,
-            aggregate("_total").over(_earlier_rows(by, ["_block"])).alias("_in_earlier_blocks"),
-            aggregate("_total").over(Window.partitionBy(*by)).alias("_in_group"),
-        )
-    )
-    in_block = aggregate(value).over(_earlier_rows(block_key, order))
-    return blocked.withColumn("_in_block", in_block).join(carried, block_key).drop("_block")

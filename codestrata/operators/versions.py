@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from codestrata.functions.times import local_date
-from codestrata.operators.running import max_before
 from codestrata.schemas import COMMIT, PROJECT, VERSION
 
-_SEQUENCE_NUMBERS_PER_BLOCK = 2**16
+_SEQUENCE_NUMBERS_PER_PERIOD = 2**10
 _MICROS_PER_PERIOD = 30 * 24 * 3600 * 10**6
-_BEFORE_ANY_DATE = -(2**63) + 1
+_RELEASE = "struct(version_seq, version, author_date) AS release"
+_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 def assign_in_history_order(commits: DataFrame, versions: DataFrame) -> DataFrame:
@@ -18,54 +18,58 @@ def assign_in_history_order(commits: DataFrame, versions: DataFrame) -> DataFram
     That is the first version dated at or after every *earlier* commit, so the first commit past a tag still
     gets that tag, and versions never go backwards even where author dates do. Commits beyond the last version
     give no row. Repeated commits count once.
+
+    A period is a run of sequence numbers. Commits are ordered and given their versions within their period, so
+    only one row per period and per version passes through a window over the whole project.
     """
-    dated = commits.selectExpr(*COMMIT, "commit_seq", "author_date").distinct()
-    block = F.expr(f"commit_seq DIV {_SEQUENCE_NUMBERS_PER_BLOCK}")
-    reached = max_before(dated, "author_date", PROJECT, block, ["commit_seq", "commit_hash"])
-    moment = f"coalesce(unix_micros(max_before), {_BEFORE_ANY_DATE})"
-    return _first_version_from(reached, moment, _calendar(commits, versions))
+    dated = commits.selectExpr(
+        *COMMIT, "commit_seq", "author_date", f"commit_seq DIV {_SEQUENCE_NUMBERS_PER_PERIOD} AS period"
+    )
+    # A period opens at the latest date before it, and a version belongs to the last period that has opened.
+    opens = f"max(latest) OVER (PARTITION BY project_name ORDER BY period {_EARLIER_ROWS}) AS opens"
+    last_opened = "max(period) OVER (PARTITION BY project_name ORDER BY coalesce(release.author_date, opens))"
+    entries = (
+        dated.groupBy(*PROJECT, "period")
+        .agg(F.max("author_date").alias("latest"))
+        .unionByName(versions.selectExpr(*PROJECT, _RELEASE), allowMissingColumns=True)
+        .selectExpr("*", opens)
+        .withColumn("period", F.expr(f"coalesce(period, {last_opened})"))
+    )
+    in_period = f"PARTITION BY project_name, period ORDER BY commit_seq, commit_hash {_EARLIER_ROWS}"
+    reached = dated.distinct().withColumn("reached", F.expr(f"max(author_date) OVER ({in_period})"))
+    return _first_version_from(reached, "greatest(reached, opens)", _calendar(entries, "max(opens) AS opens"))
 
 
 def assign_to_next_release(commits: DataFrame, versions: DataFrame) -> DataFrame:
     """Give each commit the first version dated at or after its own date. Repeated commits count once."""
-    dated = commits.select(*COMMIT, "author_date").distinct()
-    return _first_version_from(dated, "unix_micros(author_date)", _calendar(commits, versions))
+    period = f"unix_micros(author_date) DIV {_MICROS_PER_PERIOD} AS period"
+    dated = commits.selectExpr(*COMMIT, "author_date", period)
+    entries = versions.selectExpr(*PROJECT, period, _RELEASE).unionByName(
+        dated.select(*PROJECT, "period").distinct(), allowMissingColumns=True
+    )
+    return _first_version_from(dated.distinct(), "author_date", _calendar(entries.repartition(*PROJECT)))
 
 
-def _calendar(commits: DataFrame, versions: DataFrame) -> DataFrame:
-    """For each 30-day period with commits, the only versions that can be next for a moment in it.
+def _calendar(entries: DataFrame, *totals: str) -> DataFrame:
+    """For each ``period`` of the entries, the only versions that can be next for a moment in it, and SQL ``totals``.
 
     They are the period's own versions and the first of all later ones. This turns the as-of join into an
     equi-join with one match per commit, instead of a comparison of every commit with every version.
     """
-    period = f"unix_micros(author_date) DIV {_MICROS_PER_PERIOD} AS period"
-    periods = (
-        versions.selectExpr(*PROJECT, period, "struct(version_seq, version, author_date) AS release")
-        .unionByName(commits.selectExpr(*PROJECT, period).distinct(), allowMissingColumns=True)
-        .repartition(*PROJECT)
-        .groupBy(*PROJECT, "period")
-        .agg(F.expr("collect_list(release) AS releases"))
-    )
-    forwards = "PARTITION BY project_name ORDER BY period"
-    backwards = f"{forwards} DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    listed = periods.selectExpr(
-        *PROJECT,
-        "period",
-        f"row_number() OVER ({forwards}) = 1 AS earliest",
-        f"sort_array(array_append(releases, min(array_min(releases)) OVER ({backwards}))) AS candidates",
+    first_later = f"min(array_min(own)) OVER (PARTITION BY project_name ORDER BY period DESC {_EARLIER_ROWS})"
+    return (
+        entries.groupBy(*PROJECT, "period")
+        .agg(F.expr("collect_list(release) AS own"), *map(F.expr, totals))
+        .selectExpr("* EXCEPT (own)", f"sort_array(array_append(own, {first_later})) AS candidates")
     )
-    # The earliest period also answers for the moment before any date.
-    served = f"IF(earliest, array(period, {_BEFORE_ANY_DATE} DIV {_MICROS_PER_PERIOD}), array(period))"
-    return listed.selectExpr(*PROJECT, f"explode({served}) AS period", "candidates")
 
 
 def _first_version_from(commits: DataFrame, moment: str, calendar: DataFrame) -> DataFrame:
-    first = "get(filter(candidates, release -> unix_micros(release.author_date) >= moment), 0).version"
+    """Each commit's first candidate that is dated at or after the SQL ``moment``; any date will do if that is null."""
+    first = f"get(filter(candidates, each -> each.author_date >= coalesce({moment}, each.author_date)), 0).version"
     return (
-        commits.selectExpr(*COMMIT, "author_date AS date", f"{moment} AS moment")
-        .withColumn("period", F.expr(f"moment DIV {_MICROS_PER_PERIOD}"))
-        .join(calendar, [*PROJECT, "period"])
-        .selectExpr(*COMMIT, "date", f"explode(array({first})) AS version")
+        commits.join(calendar, [*PROJECT, "period"])
+        .selectExpr(*COMMIT, "author_date AS date", f"explode(array({first})) AS version")
         .where("version IS NOT NULL")
     )
 

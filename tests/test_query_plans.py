@@ -6,6 +6,7 @@ import pytest
 
 from codestrata.cli import jobs
 from codestrata.frames import with_totals
+from codestrata.plans.tables import DerivedTables
 
 WITHOUT_INTERMEDIATES = """
     assign_source_roots commit_interval_versions commit_next_release discretize_quantile discretize_width
@@ -50,6 +51,14 @@ def test_measuring_files_needs_no_grouping(plan):
     assert "hashpartitioning" not in plan("file_metrics")
 
 
+def test_commits_get_their_versions_where_they_are_put_in_order(spark, tiny_dir, plan, capsys):
+    DerivedTables(spark, tiny_dir).git_commit_release.explain("formatted")
+    text = capsys.readouterr().out
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", text)
+    assert text.count("commit_records.parquet") == 2
+    assert sum("commit_hash#" in columns for columns in shuffled) == 2 and len(shuffled) <= 7
+
+
 def test_a_choice_of_projects_reaches_every_scan(plan):
     text = plan("issue_smells", projects=["ab", "cd"])
     assert text.count("In(project_name, [ab,cd])") == text.count("ReadSchema") > 0
