@@ -14,15 +14,20 @@ from codestrata.operators import declarations
 LONG_STATEMENT_CHARACTERS = 120
 LONG_IDENTIFIER_CHARACTERS = 30
 COMPLEX_CONDITION_OPERATORS = 3
+TYPE_SWITCH_CASES = 3
 
 _TYPE_HEADER = rf"(?<![.@])({keyword('class', 'interface', 'enum', 'record')})\s({WORD})([^{{}};=]*+)\{{"
 _TYPE_NAME = rf"(?=\p{{Lu}}){WORD_START}{WORD}"
 _END_OF_TYPE = r"[\p{L}\p{N}>\]]"
-_FIELD = rf"\A[^(=]*{_END_OF_TYPE}\s{WORD}\s?[=;,]"
+_FIELD = rf"\A[^(=]*{_END_OF_TYPE}\s({WORD})\s?[=;,]"
 _LONG_NAME = rf"{WORD_CHARACTER}{{{LONG_IDENTIFIER_CHARACTERS + 1},}}+"
 _LONG_DECLARED_NAME = rf"\s(?<={_END_OF_TYPE}\s)(?<!return\s){_LONG_NAME}\s?[=;,:)]"
 _MAGIC_NUMBER = rf"(?=[0-9]){WORD_START}(?<![0-9]\.)(?![01](?:\.0)?[lLfFdD]?{WORD_END}(?!\.))[0-9]"
-_OWN_CALL = rf"{WORD_START}(?:this\s?\.\s?|(?<!\.))({WORD})\s?\("
+_OWN_NAME = rf"{WORD_START}(?:this\s?\.\s?|(?<!\.))({WORD})"
+_OWN_CALL = rf"{_OWN_NAME}\s?\("
+_MEMBER_ACCESS = rf"{WORD_START}(?<!\.){WORD}\.{WORD}"
+_PARAMETER_NAME = rf"{WORD_START}({WORD})\s?(?:,|\z)"
+_SWITCH_ON_TYPE_CODE = rf"{keyword('switch')}\s?\([^()]*(?i:type|kind)(?:\(\))?\s?\)"
 
 
 def _count(pattern: str, text: Column | str = "text") -> Column:
@@ -56,8 +61,8 @@ def split_into_types(files: DataFrame) -> DataFrame:
 def statements(codes: DataFrame) -> DataFrame:
     """The code cut after every ``{``, ``}`` and ``;``, each piece with its brace ``depth``.
 
-    The first piece of a block has the block's ``header``, and ``has_default`` tells whether the block itself
-    holds a default label. ``method`` is the outermost method around the piece, null outside any.
+    The first piece of a block has the block's ``header``. ``has_default`` and ``n_cases`` tell of the labels that the
+    block itself holds. ``method`` is the outermost method around the piece, null outside any.
     """
     in_file = "OVER (PARTITION BY code_id ORDER BY position ROWS UNBOUNDED PRECEDING)"
     at_depth = "OVER (PARTITION BY code_id, depth ORDER BY position ROWS UNBOUNDED PRECEDING)"
@@ -75,19 +80,26 @@ def statements(codes: DataFrame) -> DataFrame:
             "block": F.expr(f"max(nvl2(header, position, NULL)) {at_depth}"),
             "name": F.regexp_extract("header", java.METHOD_HEADER, 1),
             "is_default": _mentions("default") & _has(r"default\s?(?::|->)"),
+            "n_labels": _count(keyword("case")),
         }
-    ).selectExpr("*", f"max(position) {in_block} AS block_end", f"bool_or(is_default) {in_block} AS has_default")
+    ).selectExpr(
+        "*",
+        f"max(position) {in_block} AS block_end",
+        f"bool_or(is_default) {in_block} AS has_default",
+        f"sum(n_labels) {in_block} AS n_cases",
+    )
 
     # Of all methods begun so far, the one that ends last is the outermost that can still be open.
     begun = blocks.withColumn("last", F.expr(f"max(IF(name <> '', struct(block_end, block, name), NULL)) {in_file}"))
     method = "IF(last.block_end >= position, last, NULL) AS method"
-    return begun.selectExpr("code_id", "position", "text", "depth", "header", "has_default", method)
+    return begun.selectExpr("code_id", "position", "text", "depth", "header", "has_default", "n_cases", method)
 
 
 def members(codes: DataFrame) -> DataFrame:
     """Figures for each method, and one row with a null ``method_name`` for the rest of its type.
 
-    Methods with the same body have the same ``fingerprint``.
+    Methods with the same body have the same ``fingerprint``. ``n_used_fields`` counts the fields of its own type that
+    a method names, and ``n_foreign_members`` the members that it uses of its most used parameter.
     """
     plain = F.regexp_replace("text", ANNOTATION, "")
     declares = F.expr("method IS NULL AND depth = 1 AND endswith(text, ';')")
@@ -109,18 +121,29 @@ def members(codes: DataFrame) -> DataFrame:
         "n_complex_conditions": is_condition & (_count(r"&&|\|\|") >= COMPLEX_CONDITION_OPERATORS),
         "n_empty_catches": (F.col("text") == "}") & _mentions("catch", "header"),
         "n_switches_without_default": ~F.col("has_default") & _mentions("switch", "header"),
+        "n_type_switches": (F.col("n_cases") >= TYPE_SWITCH_CASES) & _has(_SWITCH_ON_TYPE_CODE, "header"),
         "n_type_tests": is_condition & _mentions("instanceof"),
         "n_refusals": _mentions("UnsupportedOperationException") & _mentions("throw"),
     }
     abstract_method = F.when(declares & ~is_field, F.nullif(F.regexp_extract(plain, _OWN_CALL, 1), F.lit("")))
     # By convention only constructors are capitalised, and only their calls matter.
     constructor_calls = F.when(_has(r"\A\p{Lu}", "method.name"), F.regexp_extract_all("text", F.lit(_OWN_CALL)))
+    body = F.expr("nvl2(method, text, NULL)")
+    names = {
+        "fields": F.when(is_field, F.array(F.regexp_extract(plain, _FIELD, 1))),
+        "parameters": F.regexp_extract_all(parameters, F.lit(_PARAMETER_NAME)),
+        "own_names": F.regexp_extract_all(body, F.lit(_OWN_NAME)),
+        "accesses": F.regexp_extract_all(body, F.lit(_MEMBER_ACCESS), 0),
+    }
+    used_fields = "array_intersect(own_names, max(fields) OVER (PARTITION BY code_id))"
+    uses_per_parameter = "transform(parameters, name -> size(filter(accesses, used -> startswith(used, name || '.'))))"
     return (
         statements(codes)
         .select(
             "code_id",
             "method",
             *(count.cast("int").alias(name) for name, count in counts.items()),
+            *(listed.alias(name) for name, listed in names.items()),
             abstract_method.alias("abstract_method"),
             constructor_calls.alias("calls"),
             F.expr("xxhash64(position - method.block, text) AS fingerprint"),
@@ -128,11 +151,17 @@ def members(codes: DataFrame) -> DataFrame:
         .groupBy("code_id", "method")
         .agg(
             *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts),
+            *(F.expr(f"array_distinct(flatten(collect_list({name}))) AS {name}") for name in names),
             F.expr("collect_list(abstract_method) AS abstract_methods"),
             F.expr("flatten(collect_list(calls)) AS calls"),
             F.expr("bit_xor(fingerprint) AS fingerprint"),
         )
-        .selectExpr("* EXCEPT (method)", "method.name AS method_name")
+        .selectExpr(
+            f"* EXCEPT (method, {', '.join(names)})",
+            "method.name AS method_name",
+            f"size({used_fields}) AS n_used_fields",
+            f"coalesce(array_max({uses_per_parameter}), 0) AS n_foreign_members",
+        )
     )
 
 

@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from codestrata.detectors.rules import Rule, apply_rules, feature_names
-from codestrata.frames import compute_once, union_all
+from codestrata.frames import compute_once, look_up, union_all
 from codestrata.functions import java, paths
-from codestrata.functions.java import ANNOTATION, TYPE_ARGUMENTS, WORD, WORD_END
-from codestrata.operators.changes import each_once
+from codestrata.functions.java import ANNOTATION, TYPE_ARGUMENTS, WORD, WORD_END, WORD_START
+from codestrata.keyfilter import maybe_among
+from codestrata.operators.changes import each_once, java_changes
 from codestrata.runtime import materialize
 from codestrata.schemas import COMMIT
 
@@ -34,6 +35,9 @@ _DECLARATION = (
 _PARTS = ("prefix", "type", "name", "parameters", "thrown", "opening", "value")
 _SUPERTYPES = r"(?:class|interface) [^{\n]*? (?:extends|implements) ([^{\n]*+)"
 _PARAMETER = rf"((?:{TYPE_ARGUMENTS}|[^\s,(<])++)\s({WORD})\s?[,)]"
+_CALL = rf"{WORD_START}({WORD})\s?\("
+# What must stand elsewhere if a declaration's value was extracted from there or inlined there.
+_CONTENT = f"regexp_replace(value, '^return |;? ?{_GAP}?$', '')"
 
 _HUNK = [*COMMIT, "path", "hunk_no"]
 _CHANGED = "{before.name} in {before.path}"
@@ -114,8 +118,18 @@ EXTRACTION_RULES = tuple(
     for kind in ("Method", "Variable")
 ) + (Rule("Extract Attribute", "kind = 'Attribute' AND added AND replaces_code", "{name} in {path}"),)
 
+# The same for a method whose content and call stand in another file.
+DISTANT_EXTRACTION_RULES = (
+    Rule("Extract And Move Method", "added", "{name} from {caller} to {path}"),
+    Rule("Move And Inline Method", "NOT added", "{name} from {path} to {caller}"),
+)
+
+# An interface that the commit both creates and gives to an existing type.
+INTERFACE_RULES = (Rule("Extract Interface", "created IS NOT NULL AND path IS NOT NULL", "{created} from {path}"),)
+
 DETECTED = feature_names(
-    FILE_RULES, EDIT_RULES, RENAME_RULES, MOVE_RULES, RENAMING_MOVE_RULES, NEW_TYPE_RULES, EXTRACTION_RULES
+    *(FILE_RULES, EDIT_RULES, RENAME_RULES, MOVE_RULES, RENAMING_MOVE_RULES, NEW_TYPE_RULES),
+    *(EXTRACTION_RULES, DISTANT_EXTRACTION_RULES, INTERFACE_RULES),
 )
 
 
@@ -153,6 +167,8 @@ def detect_refactorings(changes: DataFrame) -> DataFrame:
         apply_rules(moved, NEW_TYPE_RULES, *COMMIT, "before.path").distinct(),
         apply_rules(moved_by_body, RENAMING_MOVE_RULES, *COMMIT, "before.path"),
         apply_rules(unmatched, EXTRACTION_RULES, *COMMIT, "path"),
+        _distant_extractions(whole_methods, changes),
+        _extracted_interfaces(changes),
     ]
     return union_all(found).selectExpr(
         *COMMIT,
@@ -183,6 +199,42 @@ def _file_refactorings(changes: DataFrame) -> DataFrame:
     return found.groupBy(*COMMIT, "label", "explanation").agg(F.expr("min(old_path) AS path"))
 
 
+def _distant_extractions(methods: DataFrame, changes: DataFrame) -> DataFrame:
+    """Added methods whose body another file gave up for a call, and removed ones whose body replaced a call.
+
+    Only the commits that hold such ``methods`` are taken apart again, and only the files that call them are joined.
+    """
+    key, sole = [*COMMIT, "added", "name"], "inline(array(coalesce(before, after)))"
+    for identity in ([*COMMIT, "value"], key):
+        methods = _sides(methods, identity).where("n_before + n_after = 1").selectExpr(*COMMIT, sole)
+    wanted = methods.where("NOT replaces_code").selectExpr(*key, "path", f"{_CONTENT} AS content")
+    wanted = materialize(wanted.where("length(content) > 1"))
+    called = F.array_except(F.regexp_extract_all("this_side", F.lit(_CALL)), java.method_names("this_side"))
+    calls = _diff_sides(changes.where(maybe_among(wanted, COMMIT))).withColumn("name", F.explode(called))
+    calls = calls.where(maybe_among(wanted, key)).selectExpr(*key, "path AS caller", "other_side")
+    found = look_up(calls, wanted, key).where("caller <> path AND contains(other_side, content)")
+    return apply_rules(found, DISTANT_EXTRACTION_RULES, *COMMIT, "IF(added, caller, path) AS path")
+
+
+def _extracted_interfaces(changes: DataFrame) -> DataFrame:
+    """Each new interface that existing types gain as a supertype, reported at the first of their files."""
+
+    def supertypes(sign: str) -> Column:
+        clauses = F.regexp_extract_all("diff", F.lit(rf"(?md)^\{sign}[\w \t]*?{_SUPERTYPES}"))
+        return F.regexp_extract_all(F.regexp_replace(F.array_join(clauses, " "), TYPE_ARGUMENTS, ""), F.lit(WORD), 0)
+
+    declared = F.regexp_extract_all("diff", F.lit(rf"(?md)^\+(?:public )?interface ({WORD})"))
+    names = F.when(F.col("old_path").isNull(), declared).otherwise(F.array_except(supertypes("+"), supertypes("-")))
+    named = (
+        java_changes(changes)
+        .where("contains(diff, 'interface ') OR contains(diff, ' implements ')")
+        .withColumn("name", F.explode(names))
+        .groupBy(*COMMIT, "name")
+        .agg(F.expr("min(new_path) FILTER (WHERE old_path IS NULL) AS created"), F.expr("min(old_path) AS path"))
+    )
+    return apply_rules(named, INTERFACE_RULES, *COMMIT, "path")
+
+
 def _diff_sides(changes: DataFrame) -> DataFrame:
     """Two rows per Java file, for its removed and its ``added`` lines, with the bare code of each of its ``hunks``."""
 
@@ -264,8 +316,7 @@ def _declarations(changes: DataFrame) -> DataFrame:
     signature = "translate(name || parameters, ' \\n', '')"
     body = f"get(filter(bodies, method -> method.signature = {signature}), 0).body"
     value = f"IF(opening = '{{', {body}, IF(opening = ';', '', translate(value, '\\n', ' ')))"
-    content = f"regexp_replace(value, '^return |;? ?{_GAP}?$', '')"
-    content_on_other_side = f"length({content}) > 1 AND contains(other_side, {content})"
+    content_on_other_side = f"length({_CONTENT}) > 1 AND contains(other_side, {_CONTENT})"
     name_used_again = "length(replace(this_side, name)) < length(this_side) - length(name)"
     # A local variable cannot leave its file, so one without a trace on the other side matches nothing.
     matchable = "kind <> 'Variable' OR contains(other_side, name) OR contains(other_side, value)"

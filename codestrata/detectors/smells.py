@@ -51,6 +51,7 @@ DESIGN_RULES = (
     Rule("Deep Hierarchy", "n_distant_ancestors > 0", f"The type has {DEEP_HIERARCHY_LEVELS} or more levels above it"),
     Rule("Deficient Encapsulation", "n_open_fields > 0", "The type has {n_open_fields} public variable fields"),
     Rule("Duplicate Abstraction", "n_namesakes > 1", "{n_namesakes} types have this name"),
+    Rule("Feature Envy", "n_envious_methods", "A method uses far more of a parameter than of its own type"),
     Rule(
         "Hub-like Modularization", "fan_in >= 20 AND fan_out >= 20", "The type uses {fan_out} and is used by {fan_in}"
     ),
@@ -64,9 +65,16 @@ DESIGN_RULES = (
         "n_public_methods >= 20 OR n_methods >= 30 OR complexity >= 100",
         "The type has {n_methods} methods with a total complexity of {complexity}",
     ),
+    Rule("Missing Hierarchy", "n_type_switches > 0", "{n_type_switches} switches branch on a type code"),
+    Rule(
+        "Multifaceted Abstraction",
+        "n_fields >= 7 AND n_bodies >= 7 AND n_bodies - try_divide(n_field_uses, n_fields) >= 0.8 * (n_bodies - 1)",
+        "{n_bodies} methods make only {n_field_uses} uses of {n_fields} fields",
+    ),
     Rule("Multipath Hierarchy", "n_redundant_supertypes > 0", "A supertype is also inherited through another"),
     Rule("Rebellious Hierarchy", "size(supertypes) > 0 AND n_refusals > 0", "The subtype refuses an operation"),
     Rule("Unexploited Encapsulation", "most_type_tests >= 3", "A method tests for {most_type_tests} types in turn"),
+    Rule("Unfactored Hierarchy", "n_repeated_below > 0", "{n_repeated_below} methods are the same in several subtypes"),
     Rule(
         "Unnecessary Abstraction",
         "type_kind = 'class' AND n_methods = 0 AND n_fields < 5 AND size(supertypes) = 0",
@@ -82,6 +90,11 @@ ARCHITECTURE_RULES = (
     Rule("Dense Structure", "root_degree > 5", "A package of this root has {root_degree} dependencies on average"),
     Rule("Feature Concentration", "n_clusters > 1", "The types form {n_clusters} unrelated clusters"),
     Rule("God Component", "n_types > 30 OR n_lines > 27000", "The package has {n_types} types and {n_lines} lines"),
+    Rule(
+        "Scattered Functionality",
+        "n_clients >= 5 AND n_companions > 0",
+        "Just the same {n_clients} types use this package and {n_companions} others",
+    ),
     Rule("Unstable Dependency", "n_less_stable > 0", "The package depends on {n_less_stable} less stable ones"),
 )
 
@@ -109,7 +122,7 @@ def detect_smells(files: DataFrame) -> DataFrame:
     method_figures, type_figures, package_figures = in_parallel(
         files.sparkSession,
         lambda: _method_figures(types, members),
-        lambda: _type_figures(types, uses),
+        lambda: _type_figures(types, members, uses),
         lambda: _package_figures(types, uses),
     )
     in_type = [*ROOT, "java_package", "type_name"]
@@ -132,7 +145,11 @@ def _types(placed: DataFrame, members: DataFrame, declared: DataFrame) -> DataFr
         F.expr("sum(n_public_headers * n_lines) AS n_public_lines"),
         F.expr("sum(nvl2(method_name, n_decisions + 1, 0)) AS complexity"),
         F.expr("max(n_type_tests) AS most_type_tests"),
+        F.expr("sum(n_type_switches) AS n_type_switches"),
         F.expr("sum(n_refusals) AS n_refusals"),
+        F.expr("count(method_name) AS n_bodies"),
+        F.expr("count_if(n_foreign_members >= 5 AND n_foreign_members > 2 * n_used_fields) AS n_envious_methods"),
+        F.expr("sum(n_used_fields) AS n_field_uses"),
         F.expr("sum(n_fields) AS n_fields"),
         F.expr("sum(n_open_fields) AS n_open_fields"),
     )
@@ -196,7 +213,19 @@ def _method_figures(types: DataFrame, members: DataFrame) -> DataFrame:
     return with_totals(methods, [*ROOT, "fingerprint"], "count(*) AS n_copies")
 
 
-def _type_figures(types: DataFrame, uses: DataFrame) -> DataFrame:
+def _repeated_in_subtypes(types: DataFrame, members: DataFrame, parents: DataFrame) -> DataFrame:
+    """One row per supertype, as ``target``, and method of three or more lines that several direct subtypes hold."""
+    subtypes = types.selectExpr(*ROOT, "node AS source", "code_id").join(parents, [*ROOT, "source"])
+    bodies = members.where("method_name IS NOT NULL AND n_lines >= 3").select("code_id", "method_name", "fingerprint")
+    return (
+        look_up(subtypes, bodies, ["code_id"])
+        .groupBy(*ROOT, "target", "method_name", "fingerprint")
+        .agg(F.expr("min(source) <> max(source) AS is_repeated"))
+        .where("is_repeated")
+    )
+
+
+def _type_figures(types: DataFrame, members: DataFrame, uses: DataFrame) -> DataFrame:
     """One row per type, with its place in the hierarchy and among its users, for the design rules."""
     edge = [*ROOT, "source", "target"]
     parents = uses.where("inherits").select(*edge)
@@ -211,6 +240,7 @@ def _type_figures(types: DataFrame, uses: DataFrame) -> DataFrame:
         _figure(uses, "source", "fan_out"),
         _figure(parents, "target", "n_subtypes"),
         _figure(used_by_parent, "target", "n_used_subtypes"),
+        _figure(_repeated_in_subtypes(types, members, parents), "target", "n_repeated_below"),
         _figure(parents.join(grandparents, edge), "source", "n_redundant_supertypes"),
         _figure(distant, "source", "n_distant_ancestors"),
         _figure(compared, "source", "n_unrelated_supertypes", "NOT arrays_overlap(source_methods, target_methods)"),
@@ -219,6 +249,15 @@ def _type_figures(types: DataFrame, uses: DataFrame) -> DataFrame:
     return with_totals(types, [*ROOT, "type_name"], "count(*) AS n_namesakes").join(_summed(figures), [*ROOT, "node"])
 
 
+def _clienteles(crossing: DataFrame) -> DataFrame:
+    """Per package, how many outside types use it, and how many other packages just those types use."""
+    clients = crossing.selectExpr(*ROOT, "target_package AS node", "source").distinct()
+    digests = clients.groupBy(*ROOT, "node").agg(
+        F.expr("count(*) AS n_clients"), F.expr("bit_xor(xxhash64(source)) AS clientele")
+    )
+    return with_totals(digests, [*ROOT, "clientele"], "count(*) - 1 AS n_companions").drop("clientele")
+
+
 def _package_figures(types: DataFrame, uses: DataFrame) -> DataFrame:
     """One row per package, with its size, cohesion and dependencies, for the architecture rules."""
     crossing = uses.where("source_package <> target_package")
@@ -253,5 +292,6 @@ def _package_figures(types: DataFrame, uses: DataFrame) -> DataFrame:
             _figure(density, "node", "root_degree", "degree"),
             _figure(clusters.where("node = component"), "source_package", "n_clusters"),
             cycle_sizes,
+            _clienteles(crossing),
         ]
     )

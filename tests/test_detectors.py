@@ -49,6 +49,35 @@ SMELLY_ROOTS = {
     ),
     "Deep Hierarchy": ("T6", "p class T0 {}\n" + many("p class T+1 extends T# {}", 6)),
     "Deficient Encapsulation": ("A", "p class A { public int a; }\np class B { public static final int B = 1; }"),
+    "Feature Envy": (
+        "A",
+        "p class A { int n; void f(M<K, V> m, O o) { n = o.a() + o.b() + o.c() + o.d + o.e(); } }"
+        "\np class B { int k; int m; int n; void f(O o) { k = o.a() + o.b(); m = o.c() + o.d; this.n = o.e(); } }"
+        "\np class C { void f(O o, O q) { g(o.a(), o.a(), o.b(), o.c(), q.d(), q.e(), x.o.f(), x.o.g()); } }",
+    ),
+    "Missing Hierarchy": (
+        "A",
+        "p class A { void f() { switch (x.getType()) { case P: p(); case Q: case R: q(); } } }"
+        "\np class B { void f() { switch (day) { case P: p(); case Q: case R: q(); } } }"
+        "\np class C { void f() { switch (kind) { case P: switch (day) { case Q: case R: q(); } } } }",
+    ),
+    "Multifaceted Abstraction": (
+        "A",
+        "\n".join(
+            f"p class {name} {{ " + many(f"int x#; void f#() {{ g({used}); }}", 7).replace("\n", "") + " }"
+            for name, used in [("A", "x#, other.x0, other.x1, other.x2"), ("B", "x#, x0, this.x1, x2")]
+        ),
+    ),
+    "Unfactored Hierarchy": (
+        "A",
+        many("p class T# extends A { void f() { a(); b(); } }\np class U# extends B { void f() { a(); b#(); } }", 2)
+        + "\np class A {}\np class B {}",
+    ),
+    "Scattered Functionality": (
+        "org.p org.q",
+        many("u import org.p.A; import org.q.B; import org.r.C; class T# {}", 5)
+        + "\np class A {}\nq class B {}\nr class C {}\nv import org.r.C; class V {}",
+    ),
     "Hub-like Modularization": (
         "A",
         many("p class T# { A a; }", 20) + "\np class A { " + many("T# t#;", 20).replace("\n", "") + " }",
@@ -120,6 +149,10 @@ def test_every_label_has_a_feature_column():
         assert {rule.label.lower().replace(" ", "_") for rule in rules} <= set(vocabulary)
 
 
+def test_every_smell_of_the_vocabulary_has_a_rule():
+    assert smells.DETECTED == set(SMELL_TYPES)
+
+
 def test_every_smell_rule_has_an_example():
     rules = (*smells.IMPLEMENTATION_RULES, *smells.DESIGN_RULES, *smells.ARCHITECTURE_RULES)
     assert {None, *(rule.label for rule in rules)} == {*SMELLY_BODIES, *SMELLY_ROOTS}
@@ -239,6 +272,36 @@ def test_planted_refactorings_are_found_and_nothing_else(spark):
     assert rows(found, "commit_hash", "refactoring_type") == sorted(expected)
 
 
+def test_extractions_are_followed_into_other_files(spark):
+    method, interface = "+void tidy() {\n+flush();\n+close();\n+}", "+public interface B {\n+void f();\n+}"
+    edits = {
+        "extracted": ("-flush();\n-close();\n+B.tidy();", method),
+        "inlined": ("+flush();\n+close();\n-B.tidy();", method.replace("+", "-")),
+        "never called": ("-flush();\n-close();", method),
+        "other body": ("-flush();\n-open();\n+B.tidy();", method),
+        "moved": (method.replace("+", "-") + "\n+B.tidy();", method),
+    }
+    adoptions = {
+        "adopted": "-public class A extends C {\n+public class A extends C implements D, B {",
+        "had it before": "-class A implements B {\n+final class A implements B {",
+        "type argument": "-class A {\n+class A implements List<B> {",
+    }
+    changes = [
+        change(name, number, path, path, diff=diff)
+        for name, diffs in edits.items()
+        for number, (path, diff) in enumerate(zip(["A.java", "B.java"], diffs))
+    ]
+    for name, diff in adoptions.items():
+        changes += [change(name, 1, "A.java", "A.java", diff=diff), change(name, 2, None, "B.java", diff=interface)]
+    found = refactorings.detect_refactorings(frame(spark, EXPORTS["modified_files"], changes * 2))
+    assert rows(found, "commit_hash", "refactoring_type", "refactoring_path") == [
+        ("adopted", "Extract Interface", "A.java"),
+        ("extracted", "Extract And Move Method", "A.java"),
+        ("inlined", "Move And Inline Method", "B.java"),
+        ("moved", "Move Method", "A.java"),
+    ]
+
+
 def test_refactoring_reports_cover_the_main_branch_of_declared_projects(spark, tmp_path, warehouse_dir):
     commits = [commit(str(i), i) for i in range(1200)] + [
         commit("side", 1, in_main_branch=False),
