@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from codestrata.functions.paths import has_java_extension
 from codestrata.schemas import COMMIT
 
+LINE_TOTALS = ("sum(lines_added) AS lines_added", "sum(lines_removed) AS lines_removed", "count(*) AS n_changes")
+
 
 def java_changes(changes: DataFrame) -> DataFrame:
     """The changes that leave a ``.java`` file behind: additions count and deletions do not."""
@@ -29,12 +31,4 @@ def each_once(changes: DataFrame, *values: str) -> DataFrame:
 
 def lines_per_commit(changes: DataFrame) -> DataFrame:
     """Each commit's total ``lines_added`` and ``lines_removed``, and its ``n_changes``."""
-    return (
-        each_once(changes, "lines_added", "lines_removed")
-        .groupBy(*COMMIT)
-        .agg(
-            F.expr("sum(lines_added) AS lines_added"),
-            F.expr("sum(lines_removed) AS lines_removed"),
-            F.expr("count(*) AS n_changes"),
-        )
-    )
+    return each_once(changes, "lines_added", "lines_removed").groupBy(*COMMIT).agg(*map(F.expr, LINE_TOTALS))

@@ -28,7 +28,7 @@ def java_churn(changes: DataFrame) -> DataFrame:
 
 
 def issue_commit_metrics(released: DataFrame, churn: DataFrame) -> DataFrame:
-    """How much Java code the released commits of each issue changed, from :func:`java_churn` or a stream of it.
+    """How much Java code the released commits of each issue changed, from :func:`java_churn`.
 
     Churn is the net growth, added minus removed, and ``n_commits`` counts file changes rather than commits.
     """

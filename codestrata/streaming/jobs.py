@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from codestrata.frames import look_up
 from codestrata.operators import features
 from codestrata.plans.refreshing import QUARANTINE
 from codestrata.plans.restoring import load_extracts, load_report
@@ -56,11 +57,26 @@ def stream_issue_links(
 def stream_issue_commit_metrics(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep each issue's changed-line totals current as file changes arrive; links are taken as at the start."""
-    tables = DerivedTables(spark, source_dir)
+    """Keep each issue's changed-line totals current as file changes arrive; links are taken as at the start.
+
+    The stream sums per commit, so a huge commit meets the links as one row. Each batch then totals anew the issues
+    whose commits it changed.
+    """
+    tables, warehouse = DerivedTables(spark, source_dir), Warehouse(spark, warehouse_dir)
     released = materialize(features.released_links(tables.git_commit_jira, tables.git_commit_release))
-    totals = state.issue_commit_metrics(tables.exports.stream("modified_files", pace.files_per_batch), released)
-    return _maintain(totals, warehouse_dir, "live_issue_commit_metrics", ISSUE, pace)
+    updates = state.commit_churn(tables.exports.stream("modified_files", pace.files_per_batch))
+    churn = warehouse.table("live_commit_churn", dict(updates.dtypes))
+    totals = warehouse.table("live_issue_commit_metrics", dict(features.issue_commit_metrics(released, updates).dtypes))
+
+    def store(changed: DataFrame) -> None:
+        changed = materialize(changed)
+        churn.upsert(changed, COMMIT)
+        affected = look_up(released, changed, COMMIT, "left_semi").select(*ISSUE).distinct()
+        their_links = look_up(released, affected, ISSUE, "left_semi")
+        totals.upsert(features.issue_commit_metrics(their_links, churn.read()), ISSUE)
+
+    run_stream(updates, warehouse, "live_commit_churn", store, pace)
+    return totals.read()
 
 
 def stream_issue_state(

@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from codestrata.functions.times import week_start
-from codestrata.operators import features, links
-from codestrata.operators.changes import java_changes
+from codestrata.operators import links
+from codestrata.operators.changes import LINE_TOTALS, java_changes
 from codestrata.schemas import CHANGE, COMMIT, ISSUE, LINK, PROJECT
 from codestrata.sources import records
 
 WEEK = [*PROJECT, "week_start"]
 
 # Adaptive execution cannot split a streaming join, so each issue's citations are spread over this many keys.
-_CITATION_SALTS = 4
+_CITATION_SALTS = 1024
 
 
 def latest_lines(delivered: DataFrame) -> DataFrame:
@@ -27,20 +27,26 @@ def latest_lines(delivered: DataFrame) -> DataFrame:
 
 
 def new_links(commits: DataFrame, issues: DataFrame) -> DataFrame:
-    """Each link between two streams, once, as soon as both its commit and its issue have arrived."""
-    cited = links.citations(commits).distinct()
+    """Each link between two streams, once, as soon as both its commit and its issue have arrived.
+
+    An issue is first joined to the salts that its citations use, so only a much-cited one is kept under many keys.
+    """
+    cited = links.citations(commits).withColumn("salt", F.expr(f"pmod(hash(commit_hash), {_CITATION_SALTS})"))
     known = links.citable_issues(issues.select(*ISSUE)).distinct()
-    under_one_salt = cited.withColumn("salt", F.expr(f"pmod(hash(commit_hash), {_CITATION_SALTS})"))
-    under_every_salt = known.withColumn("salt", F.expr(f"explode(sequence(0, {_CITATION_SALTS - 1}))"))
-    return under_one_salt.join(under_every_salt, [*links.CITATION, "salt"]).select(*LINK)
+    salted = [*links.CITATION, "salt"]
+    under_used_salts = cited.select(*salted).distinct().join(known, links.CITATION)
+    return cited.distinct().join(under_used_salts, salted).select(*LINK)
 
 
-def issue_commit_metrics(modified_files: DataFrame, released: DataFrame) -> DataFrame:
-    """Running commit metrics per issue, from a stream of modified files and the released links at rest."""
-    counted = java_changes(records.as_changes(modified_files)).selectExpr(
-        *CHANGE, "lines_added", "lines_removed", "1L AS n_changes"
+def commit_churn(modified_files: DataFrame) -> DataFrame:
+    """Each commit's running ``lines_added``, ``lines_removed`` and ``n_changes`` in Java files."""
+    return (
+        java_changes(records.as_changes(modified_files))
+        .select(*CHANGE, "lines_added", "lines_removed")
+        .dropDuplicates(CHANGE)
+        .groupBy(*COMMIT)
+        .agg(*map(F.expr, LINE_TOTALS))
     )
-    return features.issue_commit_metrics(released, counted.dropDuplicates(CHANGE))
 
 
 def issue_states(sightings: DataFrame) -> DataFrame:

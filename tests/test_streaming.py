@@ -11,7 +11,7 @@ from codestrata.plans.refreshing import QUARANTINE
 from codestrata.sources.warehouse import Warehouse
 from codestrata.streaming import jobs
 from codestrata.streaming.runner import Pace
-from tests.building import commit, day, feed_line, page, rows, stopping_before, write_exports
+from tests.building import commit, day, feed_line, issue, page, rows, stopping_before, write_exports
 from tests.comparing import assert_same_rows, stated_result
 
 ONE_FILE_AT_A_TIME = Pace(files_per_batch=1)
@@ -50,6 +50,15 @@ def test_shuffled_batches_and_a_crash_give_the_batch_result(spark, small_dir, tm
     assert_same_rows(job(spark, source, warehouse_dir, ONE_FILE_AT_A_TIME), stated_result(job.__name__, small_dir))
 
 
+def test_a_much_cited_issue_is_linked_to_commits_from_before_and_after_it(spark, tmp_path, warehouse_dir):
+    commits = [commit(f"{i:04}", i, "AB-1, and ab-1 again") for i in range(3000)]
+    source = write_exports(tmp_path, commit_records=commits[:2000], tracker_issues=[issue("AB-2")])
+    assert jobs.stream_issue_links(spark, source, warehouse_dir).count() == 0
+    write_exports(tmp_path, commit_records=commits[1000:], tracker_issues=[issue("AB-1")] * 2)
+    linked = jobs.stream_issue_links(spark, source, warehouse_dir)
+    assert rows(linked, "issue_key", "commit_hash") == [("AB-1", each["commit_hash"]) for each in commits]
+
+
 def test_a_late_page_moves_the_first_sighting_but_not_the_last(spark, tmp_path, warehouse_dir):
     def land(page_id, fetched, **cells):
         source = write_exports(
