@@ -27,12 +27,12 @@ _PARAGRAPH_BREAK = r"\n[ \t\r]*+\n"
 
 
 def default_templates(spark: SparkSession) -> DataFrame:
-    """The ``license`` and ``text`` of common headers, short licences and one-line notices."""
+    """The ``license`` and ``text`` of common headers, titles, short licences and one-line notices."""
     known = tomllib.loads(resources.files(__package__).joinpath("license_templates.toml").read_text("utf-8"))
     pairs = [(RIGHTS_RESERVED, "All rights reserved"), (RIGHTS_RESERVED, "Copyright (c), all rights reserved")]
     for identifier, entry in known.items():
         notices = [lead + name for name in entry["names"] for lead in ("", "This work is licensed under the ")]
-        texts = [f"SPDX-License-Identifier: {identifier}", *notices, *entry.get("texts", [])]
+        texts = [f"SPDX-License-Identifier: {identifier}", *notices, *entry.get("titles", []), *entry.get("texts", [])]
         pairs += [(identifier, text) for text in texts]
     identifiers, texts = map(string_array, zip(*pairs))
     return spark.range(1).select(F.inline(F.arrays_zip(identifiers, texts))).toDF("license", "text")
@@ -43,11 +43,13 @@ def scan_licenses(
 ) -> DataFrame:
     """Every row of ``repository``, ``path`` and ``text``, with its licence in place of the text.
 
-    Notices are the comment blocks and lines, anywhere in a file, that speak of licences or copyright; in a file
-    named like ``LICENSE`` or ``COPYING`` also the whole text and its paragraphs. The first notice that comes within
-    ``min_similarity`` of a template decides, except that any grant beats a bare "all rights reserved". A file
-    without a verdict of its own inherits from the licence file in the nearest folder at or above its own. A licence
-    file that matches nothing is ``NOASSERTION``, and hides those further up.
+    Notices are the comment blocks and lines, anywhere in a file, that speak of licences or copyright. The first
+    notice that comes within ``min_similarity`` of a template decides, except that any grant beats a bare "all rights
+    reserved". A file named like ``LICENSE`` or ``COPYING`` is first judged by its best-matching opening, up to the
+    whole text, so that its own licence wins over those bundled after it, and then by its paragraphs.
+
+    A file without a verdict of its own inherits from the licence file in the nearest folder at or above its own. A
+    licence file that matches nothing is ``NOASSERTION``, and hides those further up.
 
     The added columns, which replace any of the same names, are ``license``, ``similarity``, ``license_path`` (the
     file that decided) and ``inherited``; all are null where nothing applies. Ties go to the first licence or path
@@ -64,11 +66,12 @@ def scan_licenses(
             "path",
             F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0))).alias("folder"),
             is_license_file.alias("is_license_file"),
-            _notices(F.lower("text"), is_license_file).alias("notices"),
-        ).withColumn("notices_id", F.expr("unhex(md5(to_json(notices)))"))
+            F.when(is_license_file, F.lower("text")).alias("whole"),
+            _notices(F.lower("text")).alias("notices"),
+        ).withColumn("notices_id", F.expr("unhex(md5(to_json(struct(whole, notices))))"))
     )
     verdicts = _verdicts(described, templates or default_templates(files.sparkSession), min_similarity)
-    own = look_up(described.drop("notices"), materialize(verdicts), ["notices_id"], "left").withColumn(
+    own = look_up(described.drop("whole", "notices"), materialize(verdicts), ["notices_id"], "left").withColumn(
         "own",
         F.expr(
             f"""IF(license IS NOT NULL OR is_license_file, struct(
@@ -107,17 +110,36 @@ def template_similarities(notices: DataFrame, templates: DataFrame) -> DataFrame
     )
 
 
-def _notices(text: Column, is_license_file: Column) -> Column:
-    """The distinct passages of a lower-case text that may state its licence, the most telling first."""
+def _has_cue(passage: Column) -> Column:
+    return reduce(or_, map(passage.contains, _CUES))
+
 
-    def has_cue(passage: Column) -> Column:
-        return reduce(or_, map(passage.contains, _CUES))
+def _notices(text: Column) -> Column:
+    """The distinct passages of a lower-case text that may state its licence, in order."""
 
     def passages(whole: Column) -> Column:
-        larger = F.when(is_license_file, F.array_prepend(F.split(whole, _PARAGRAPH_BREAK), whole)).otherwise(F.array())
-        return F.filter(F.concat(larger, F.regexp_extract_all(whole, F.lit(_PASSAGE), 0)), has_cue)
+        return F.filter(F.regexp_extract_all(whole, F.lit(_PASSAGE), 0), _has_cue)
+
+    return F.array_distinct(F.flatten(F.transform(F.filter(F.array(text), _has_cue), passages)))
+
 
-    return F.array_distinct(F.flatten(F.transform(F.filter(F.array(text), has_cue), passages)))
+def _ranked_notices(described: DataFrame) -> DataFrame:
+    """Per ``notices_id``, each ``text`` to match, with a ``position`` that is lower the more it tells.
+
+    The openings of a licence file all come first. They double in paragraphs, so there are few of them. A licence
+    file that many repositories share is taken apart once.
+    """
+    doublings = "sequence(0, int(ceil(log2(size(paragraphs)))))"
+    openings = f"transform({doublings}, n -> array_join(slice(paragraphs, 1, shiftleft(1, n)), ' '))"
+    ranked = f"concat(array({openings}), transform(concat(paragraphs, notices), passage -> array(passage)))"
+    return (
+        described.select("notices_id", "whole", "notices")
+        .distinct()
+        .transform(compute_once, "paragraphs", F.split(F.coalesce("whole", F.lit("")), _PARAGRAPH_BREAK))
+        .selectExpr("notices_id", f"posexplode({ranked}) AS (position, texts)")
+        .selectExpr("notices_id", "position", "explode(texts) AS text")
+        .where(_has_cue(F.col("text")))
+    )
 
 
 def _term_counts(texts: DataFrame, *key: str) -> DataFrame:
@@ -131,8 +153,7 @@ def _term_counts(texts: DataFrame, *key: str) -> DataFrame:
 
 def _verdicts(described: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
     """The ``license`` and ``similarity`` of each list of notices. A notice that many files share is scored once."""
-    listed = described.selectExpr("notices_id", "posexplode(notices) AS (position, text)")
-    listed = listed.withColumn("notice", F.expr("unhex(md5(text))"))
+    listed = _ranked_notices(described).withColumn("notice", F.expr("unhex(md5(text))"))
     similar = template_similarities(listed.select("notice", "text").distinct(), templates.select("license", "text"))
     closest = (
         similar.where(F.col("similarity") >= min_similarity)

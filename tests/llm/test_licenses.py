@@ -52,6 +52,22 @@ def test_own_notices_win_and_the_rest_inherit_from_the_nearest_folder(spark):
     ]
 
 
+def test_a_licence_file_is_judged_by_its_opening(spark):
+    terms = dict(sorted(rows(licenses.default_templates(spark)), key=lambda pair: len(pair[1])))
+    openings = {
+        "Apache-2.0": "\n    Apache License\n  Version 2.0, January 2004\n http://www.apache.org/licenses/",
+        "MIT": "Copyright (c) 2031 Ondine Vask\n\n" + terms["MIT"].replace(".\n", ".\n\n"),
+        "BSD-2-Clause": "All rights reserved.\n\n" + terms["BSD-2-Clause"],
+        "GPL-1.0": "GNU GENERAL PUBLIC LICENSE\nVersion 1, February 1989",
+        "LGPL-2.0": "GNU LIBRARY GENERAL PUBLIC LICENSE\nVersion 2, June 1991",
+        "MPL-1.1": "MOZILLA PUBLIC LICENSE\r\nVersion 1.1\r",
+        "EPL-1.0": "Eclipse Public License - v 1.0",
+    }
+    bundled = "\n\nThis product bundles other works.\n\n" + terms["BSD-3-Clause"] * 3
+    files = frame(spark, FILES, [(0, name, "LICENSE", opening + bundled) for name, opening in openings.items()])
+    assert dict(rows(licenses.scan_licenses(files), "repository", "license")) == {name: name for name in openings}
+
+
 def test_similarity_is_the_cosine_of_dense_vectors(spark):
     templates = {"x": "red green blue green", "y": "blue sky", "z": "other words"}
     notices = {"first": "green green blue sea", "second": "blue sky"}
