@@ -5,6 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from codestrata.frames import with_totals
+from codestrata.keyfilter import maybe_among
+from codestrata.operators.running import overall_sum_before
+from codestrata.runtime import materialize
+
 _SIDES = ("chosen", "rejected")
 
 
@@ -54,30 +59,33 @@ def format_preferences(
     longest run of first turns that agree in number, role and text. ``chosen`` and ``rejected`` are what follows
     on each side, and ``chosen_mask`` and ``rejected_mask`` the spans of them that count towards the loss.
 
-    A pair gives one row, a ``part``, for every ``turns_per_part`` turn numbers that it uses; the parts of an
-    endless conversation are made by different tasks and add up to its whole prompt and completions. ``trainable``
-    says whether both completions of the pair hold a trained turn. It is false for identical conversations, whose
-    completions are empty, and where one side is missing.
+    A pair gives one row for every ``turns_per_part`` turn numbers that it uses, and more if those hold over twice as
+    many different turns. The rows are numbered from 0 in ``part``, may be made by different tasks, and add up to the
+    whole prompt and completions. ``trainable`` says whether both completions of the pair hold a trained turn. It is
+    false for identical conversations, whose completions are empty, and where one side is missing.
 
     Repeated rows count once, and turns with one number follow each other by role and text. A null number comes
     just before turn 0, a null role is ``unknown``, a null text is empty, and a null id is an id like any other.
     """
     turn = F.expr("struct(turn, coalesce(role, 'unknown') AS role, coalesce(text, '') AS text)")
-    block = F.expr(f"struct(conv_id, floor(coalesce(turn, 0) / {turns_per_part:d}) AS part) AS block")
-    both = chosen.select(block, turn.alias("chosen")).unionByName(
-        rejected.select(block, turn.alias("rejected")), allowMissingColumns=True
+    block = F.expr(f"struct(conv_id, floor(coalesce(turn, 0) / {turns_per_part:d}) AS numbers, 0L AS run) AS block")
+    ours, theirs = (
+        turns.select(block, turn.alias("turn"), *(F.lit(side == own).alias(side) for side in _SIDES))
+        for own, turns in zip(_SIDES, (chosen, rejected))
     )
     agreement = "concat(zip_with(chosen, rejected, (ours, theirs) -> ours <=> theirs), array(false))"
     blocks = (
-        both.groupBy("block")
-        .agg(*(F.sort_array(F.collect_set(side)).alias(side) for side in _SIDES))
+        _in_bounded_blocks(ours.union(theirs), 2 * turns_per_part)
+        .groupBy("block")
+        .agg(*(F.sort_array(F.collect_set(F.when(F.col(side), F.col("turn")))).alias(side) for side in _SIDES))
         .withColumn("n_agreeing", F.expr(f"int(array_position({agreement}, false)) - 1"))
     )
     placed = blocks.join(_across_parts(blocks, template), "block")
     placed = placed.withColumn("n_prompt_turns", F.expr("IF(forked_earlier, 0, n_agreeing)"))
     remainders = {side: _after(side, F.col("n_prompt_turns")) for side in _SIDES}
     return placed.select(
-        "block.*",
+        "block.conv_id",
+        "part",
         "n_prompt_turns",
         template.render(F.slice("chosen", 1, F.col("n_prompt_turns"))).alias("prompt"),
         *(template.render(turns).alias(side) for side, turns in remainders.items()),
@@ -86,6 +94,20 @@ def format_preferences(
     )
 
 
+def _in_bounded_blocks(turns: DataFrame, most: int) -> DataFrame:
+    """Cut each ``block`` into runs of no more than ``most`` different turns, at the same places on both sides.
+
+    Very many turns have one number where conversations share an id or lack one. Such blocks are found without
+    reading texts, and only their turns are ranked, by a sort over all tasks.
+    """
+    is_suspect = maybe_among(materialize(turns.groupBy("block").count().where(F.col("count") > most)), ["block"])
+    different = turns.where(is_suspect).groupBy("block", "turn").agg(*(F.max(side).alias(side) for side in _SIDES))
+    ranked = overall_sum_before(different.withColumn("n", F.lit(1)), "n", ["block", "turn"])
+    run = F.expr(f"(sum_before - first_rank) div {most:d}")
+    cut = with_totals(ranked, ["block"], "min(sum_before) AS first_rank")
+    return turns.where(~is_suspect).union(cut.select(F.col("block").withField("run", run), "turn", *_SIDES))
+
+
 def _after(side: str, n_turns: Column) -> Column:
     return F.slice(side, n_turns + 1, F.size(side))
 
@@ -97,7 +119,8 @@ def _across_parts(blocks: DataFrame, template: ChatTemplate) -> DataFrame:
         return F.exists(turns, lambda turn: turn.role.isin(*template.trained_roles))
 
     pair = Window.partitionBy("block.conv_id")
-    earlier = pair.orderBy("block.part").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = pair.orderBy("block")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     flags = blocks.select(
         "block",
         F.expr("chosen <> rejected AS differs"),
@@ -105,4 +128,5 @@ def _across_parts(blocks: DataFrame, template: ChatTemplate) -> DataFrame:
         *(holds_trained(_after(side, F.col("n_agreeing"))).alias(f"{side}_after") for side in _SIDES),
     ).withColumn("forked_earlier", F.coalesce(F.max("differs").over(earlier), F.lit(False)))
     ours, theirs = (F.max(F.expr(f"IF(forked_earlier, {side}_anywhere, {side}_after)")).over(pair) for side in _SIDES)
-    return flags.select("block", "forked_earlier", (ours & theirs).alias("trainable"))
+    part = (F.row_number().over(in_order) - 1).cast("bigint")
+    return flags.select("block", part.alias("part"), "forked_earlier", (ours & theirs).alias("trainable"))

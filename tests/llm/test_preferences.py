@@ -70,6 +70,23 @@ def test_pairs_split_where_they_first_differ(spark, turns_per_part):
     }
 
 
+@pytest.mark.parametrize(("conv_id", "turn"), [(7, 3), (None, None)])
+def test_very_many_turns_with_one_number_are_shared_among_parts(spark, conv_id, turn):
+    texts = [f"{number:04d}" for number in range(3000)]
+    sides = (
+        documents(spark, [*((conv_id, turn, "bot", text) for text in side), *talk(1, "hi", "yes") * 200], TURNS)
+        for side in (texts * 2, texts[:1234] + texts[1235:])
+    )
+    found = format_preferences(*sides, TEMPLATE, turns_per_part=50).orderBy("part").collect()
+    assert [(part.part, part.prompt) for part in found if part.conv_id == 1] == [(0, "<me>hi.|<bot>yes.|")]
+
+    parts = [part for part in found if part.conv_id == conv_id]
+    sizes = [(part.part, part.n_prompt_turns + len(part.chosen_mask), part.trainable) for part in parts]
+    assert sizes == [(number, 100, True) for number in range(30)]
+    for name, expected in {"prompt": texts[:1234], "chosen": texts[1234:], "rejected": texts[1235:]}.items():
+        assert "".join(part[name] for part in parts) == "".join(f"<bot>{text}.|" for text in expected)
+
+
 def test_default_template_trains_on_the_answer_and_its_end_marker(spark):
     chosen, rejected = (documents(spark, [(1, 0, "user", "q"), (1, 1, "assistant", a)], TURNS) for a in "ab")
     [(prompt, completion, mask)] = rows(format_preferences(chosen, rejected), "prompt", "chosen", "chosen_mask")
