@@ -3,10 +3,14 @@
 For a unigram model a piece weighs its score. For a BPE model a piece weighs 0 if merging it with the piece before
 it gives just those two back, and is impossible otherwise. A sequence is the BPE encoding exactly if all its
 neighbours pass that test (Berglund and van der Merwe, 2023), so the best path is the model's own encoding.
+
+A user-defined symbol earns a small bonus in a unigram model. BPE never merges it, and must take the longest one
+wherever one begins, so the lattice holds no other piece over that place.
 """
 
+import re
 import struct
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +23,8 @@ from codestrata.llm.tokens import Splitter, Tokens, as_bytes, bounds_of, bytes_o
 WORD_START = "▁"
 UNKNOWN_SURFACE = " ⁇ "
 UNKNOWN_PENALTY = 10.0
+# What a user-defined symbol of a unigram model scores for each byte after its first.
+SYMBOL_BONUS = 0.1
 
 _MATCHED = ""
 # In a model file, the tag that opens a piece's entry, and the field that ends the entry of a user-defined symbol.
@@ -38,13 +44,19 @@ class State(NamedTuple):
 class _Weights(dict):
     """The weight of each ``(previous, piece)`` step, None if it is impossible, worked out when first needed."""
 
-    def __init__(self, scores: dict[str, float], is_bpe: bool):
-        self._scores, self._is_bpe = scores, is_bpe
-        self._unknown_score = min(scores.values()) - UNKNOWN_PENALTY
+    def __init__(self, scores: dict[str, float], symbols: set[str], is_bpe: bool):
+        self._scores = {piece: score for piece, score in scores.items() if piece not in symbols}
+        self._symbols, self._is_bpe = symbols, is_bpe
+        self._unknown_score = min(self._scores.values()) - UNKNOWN_PENALTY
 
     def __missing__(self, neighbours: tuple[str, str]) -> float | None:
+        previous, piece = neighbours
+        if piece in self._symbols:
+            return 0.0 if self._is_bpe else SYMBOL_BONUS * (len(piece.encode()) - 1)
         if not self._is_bpe:
-            return self._scores.get(neighbours[1], self._unknown_score)
+            return self._scores.get(piece, self._unknown_score)
+        if previous in self._symbols:
+            return self["", piece]
         if len(self) >= _REMEMBERED_STEPS:
             self.clear()
         self[neighbours] = 0.0 if self._merged("".join(neighbours)) == [*filter(None, neighbours)] else None
@@ -88,13 +100,11 @@ class _KnownSegments:
 
 
 class Lattice:
-    """A unigram or BPE model without user-defined symbols. The library supplies its vocabulary and normaliser."""
+    """A unigram or BPE model. The library supplies its vocabulary and normaliser."""
 
     def __init__(self, model: bytes):
         self._model = model
         self._processor = processor = SentencePieceProcessor(model_proto=model)
-        if _has_user_defined_symbols(model):
-            raise ValueError("models with user-defined symbols are not supported")
         everything = list(range(processor.vocab_size()))
         pieces, scores = processor.id_to_piece(everything), processor.get_score(everything)
         self._byte_ids = np.flatnonzero(processor.is_byte(everything)).tolist()
@@ -106,9 +116,13 @@ class Lattice:
         self._trie = _trie_of(self._ids)
         self._is_bpe = _is_bpe(processor)
         self._splitter = _splitter_between(self._ids)
-        self._weights = _Weights({piece: scores[index] for piece, index in self._ids.items()}, self._is_bpe)
+        symbols = {pieces[index] for index in _user_defined_ids(model)}
+        self._forced = _longest_of(symbols) if symbols and self._is_bpe else None
+        self._weights = _Weights({piece: scores[index] for piece, index in self._ids.items()}, symbols, self._is_bpe)
         self._known = _KnownSegments()
         self.longest_piece = max(map(len, self._ids))
+        # Whether a piece may be taken depends on its own characters and on any symbol that begins among them.
+        self.context = self.longest_piece + max(map(len, symbols), default=0)
         # Without byte fallback, a run of unknown characters is a single token.
         self.collapsing_id = None if self._byte_ids else processor.unk_id()
 
@@ -153,7 +167,7 @@ class Lattice:
     def transfer(self, text: str, begin: int, end: int) -> dict[tuple[int, int], float]:
         """The weight of the best path from each state at ``begin`` to each at ``end``, up to one constant.
 
-        ``text`` must reach ``longest_piece`` beyond both boundaries, or to the ends of the document. States are
+        ``text`` must reach ``context`` beyond both boundaries, or to the ends of the document. States are
         numbered so that the remainder by ``longest_piece`` is their overhang.
         """
 
@@ -216,13 +230,16 @@ class Lattice:
         } or {State()}
 
     def _pieces_at(self, text: str, start: int) -> tuple[str, ...]:
-        """The character at ``start``, known or not, and every longer piece that begins there."""
+        """The character at ``start``, known or not, and every longer piece there, as far as forced symbols allow."""
         node = self._trie
         for character in text[start : start + self.longest_piece]:
             if character not in node:
                 break
             node = node[character]
-        return node[_MATCHED] or (text[start],)
+        pieces = node[_MATCHED] or (text[start],)
+        if not self._forced or not (symbol := self._forced.search(text, start, start + self.context)):
+            return pieces
+        return tuple(piece for piece in pieces if start + len(piece) <= symbol.start()) or (symbol[0],)
 
     def _is_unspanned(self, text: str, place: int) -> bool:
         return place == 0 or self._splitter.cuts[text[place - 1].encode()[-1], text[place].encode()[0]]
@@ -244,15 +261,19 @@ def _trie_of(pieces: dict[str, int]) -> dict:
     return root
 
 
-def _has_user_defined_symbols(model: bytes) -> bool:
+def _user_defined_ids(model: bytes) -> Iterator[int]:
     """The library does not tell. The file opens with one entry per piece, each led by a length of one or two bytes."""
-    end = 0
+    index = end = 0
     while model.startswith(_PIECE_TAG, end):
         low, high = model[end + 1 : end + 3]
         end += 2 + low if low < 128 else 3 + (low - 128) + 128 * high
         if model.endswith(_USER_DEFINED_TYPE, 0, end):
-            return True
-    return False
+            yield index
+        index += 1
+
+
+def _longest_of(symbols: set[str]) -> re.Pattern:
+    return re.compile("|".join(map(re.escape, sorted(symbols, key=len, reverse=True))))
 
 
 def _is_bpe(processor: SentencePieceProcessor) -> bool:

@@ -32,7 +32,7 @@ class PieceCodec:
     """The model in a local file; by default ``DEFAULT_MODEL`` in the folder that ``TOKENIZER_DIR`` names.
 
     Ids equal those of the SentencePiece library, whatever ``chunk_chars`` is. Only where a unigram model has several
-    equally good encodings may another of them be chosen. A model with user-defined symbols raises ``ValueError``.
+    equally good encodings may another of them be chosen.
     """
 
     def __init__(self, spark: SparkSession, model_path: str | None = None, chunk_chars: int = CHUNK_CHARS):
@@ -101,8 +101,8 @@ class PieceCodec:
         )
 
     def _chunks(self) -> Column:
-        """The normalised text in chunks from ``begin`` to ``end``, each with a piece's length of its neighbours."""
-        shared, size, margin = self._shared, self._chunk_chars, self._lattice.longest_piece
+        """The normalised text in chunks from ``begin`` to ``end``, each with the context that its pieces need."""
+        shared, size, margin = self._shared, self._chunk_chars, self._lattice.context
 
         def chunk(text: str, begin: int) -> tuple[str, int, int]:
             offset, end = max(begin - margin, 0), min(begin + size, len(text))

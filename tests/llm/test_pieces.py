@@ -3,6 +3,7 @@
 import os
 import random
 import struct
+from collections.abc import Sequence
 from functools import reduce
 from itertools import pairwise, product
 from pathlib import Path
@@ -46,15 +47,16 @@ def lattice(library):
     return Lattice(library.serialized_model_proto())
 
 
-def unigram_model(scores: dict[str, float], user_defined: str | None = None) -> bytes:
+def made_up_model(scores: dict[str, float], symbols: Sequence[str] = (), is_bpe: bool = False) -> bytes:
     """A model file with made-up pieces, written field by field in the protocol buffer format."""
 
     def entry(piece: str, score: float, kind: int) -> bytes:
         body = bytes([10, len(piece.encode())]) + piece.encode() + struct.pack("<BfBB", 21, score, 24, kind)
         return bytes([10, len(body)]) + body
 
-    entries = (entry(piece, score, 4 if piece == user_defined else 1) for piece, score in scores.items())
-    return entry("<unk>", 0, 2) + b"".join(entries)
+    entries = [entry(piece, score, 1) for piece, score in scores.items()] + [entry(text, 0, 4) for text in symbols]
+    model_type = bytes([18, 2, 24, 2 if is_bpe else 1])
+    return entry("<unk>", 0, 2) + b"".join(entries) + model_type
 
 
 def test_job_gives_the_ids_of_the_library(spark, small_dir, library):
@@ -95,7 +97,7 @@ def test_unigram_model_gets_its_most_likely_pieces(spark, tmp_path):
     rng = random.Random(3)
     pieces = ["".join(letters) for size in (1, 2, 3) for letters in product("abcdef", repeat=size)] + ["▁", "▁a"]
     scores = {piece: -rng.randrange(64, 640) / 64 for piece in pieces}
-    (tmp_path / "made_up.model").write_bytes(unigram_model(scores))
+    (tmp_path / "made_up.model").write_bytes(made_up_model(scores))
     library = SentencePieceProcessor(model_file=str(tmp_path / "made_up.model"))
     texts = ["".join(rng.choices(letters, k=300)) for letters in ("abcdef", "abc ", "abcdef?", "a??")]
 
@@ -106,11 +108,22 @@ def test_unigram_model_gets_its_most_likely_pieces(spark, tmp_path):
         assert sum(library.get_score(ids)) == sum(library.get_score(expected))
 
 
-def test_user_defined_symbols_are_refused():
-    scores = {"a": -1, "b": -1, "<tag>": 0}
-    assert Lattice(unigram_model(scores)).longest_piece == 5
-    with pytest.raises(ValueError, match="user-defined"):
-        Lattice(unigram_model(scores, user_defined="<tag>"))
+@pytest.mark.parametrize("is_bpe", [True, False])
+def test_user_defined_symbols_that_overlap_pieces_and_each_other(spark, tmp_path, is_bpe):
+    rng = random.Random(4)
+    symbols = ["<a>", "<a>b", "b<", "abca", "cccc", ">"]
+    pieces = ["".join(letters) for size in (1, 2, 3) for letters in product("abc<>", repeat=size)] + ["▁"]
+    scores = {piece: -rng.randrange(64, 640) / 64 for piece in pieces if piece not in symbols}
+    (tmp_path / "made_up.model").write_bytes(made_up_model(scores, symbols, is_bpe))
+    library = SentencePieceProcessor(model_file=str(tmp_path / "made_up.model"))
+    texts = ["".join(rng.choices([*"aabbcc< ?", *symbols], k=length)) for length in range(80)]
+
+    codec = PieceCodec(spark, str(tmp_path / "made_up.model"), chunk_chars=7)
+    found = rows(codec.encode(documents(spark, list(enumerate(texts)))), "doc_id", "token_ids")
+    assert {library.id_to_piece(index) for _, ids in found for index in ids} >= set(symbols)
+    for (_, ids), expected in zip(found, library.encode(texts), strict=True):
+        assert library.decode(ids) == library.decode(expected)
+        assert ids == expected if is_bpe else sorted(ids) == sorted(expected)
 
 
 def test_decoding(spark, library):
