@@ -9,6 +9,7 @@ moved, extracted or inlined only if all of its body that the diff shows is found
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from codestrata.detectors.packages import PACKAGE_RULES, package_refactorings
 from codestrata.detectors.rules import Rule, apply_rules, feature_names
 from codestrata.frames import compute_once, look_up, union_all
 from codestrata.functions import java, paths
@@ -129,14 +130,14 @@ INTERFACE_RULES = (Rule("Extract Interface", "created IS NOT NULL AND path IS NO
 
 DETECTED = feature_names(
     *(FILE_RULES, EDIT_RULES, RENAME_RULES, MOVE_RULES, RENAMING_MOVE_RULES, NEW_TYPE_RULES),
-    *(EXTRACTION_RULES, DISTANT_EXTRACTION_RULES, INTERFACE_RULES),
+    *(EXTRACTION_RULES, DISTANT_EXTRACTION_RULES, INTERFACE_RULES, PACKAGE_RULES),
 )
 
 
-def detect_refactorings(changes: DataFrame) -> DataFrame:
+def detect_refactorings(changes: DataFrame, commits: DataFrame | None = None) -> DataFrame:
     """The refactorings in the changes of Java files, as type, detail and path for each commit.
 
-    Repeated changes count once.
+    Repeated changes count once. Whole packages are judged only if ``commits`` gives each commit's ``commit_seq``.
     """
     declared = materialize(_declarations(changes))
     by_name = materialize(_sides(declared, [*_HUNK, "kind", "name"]))
@@ -170,6 +171,8 @@ def detect_refactorings(changes: DataFrame) -> DataFrame:
         _distant_extractions(whole_methods, changes),
         _extracted_interfaces(changes),
     ]
+    if commits is not None:
+        found.append(package_refactorings(changes, commits))
     return union_all(found).selectExpr(
         *COMMIT,
         "label AS refactoring_type",
@@ -180,20 +183,15 @@ def detect_refactorings(changes: DataFrame) -> DataFrame:
 
 def _file_refactorings(changes: DataFrame) -> DataFrame:
     """What renamed files show. A source folder that moved is reported once, however many files it held."""
-    renamed = changes.where(paths.has_java_extension("old_path") & paths.has_java_extension("new_path"))
-    roots = {f"{age}_root": F.regexp_extract(f"{age}_path", r"(?s)\A(.*/java)/", 1) for age in ("old", "new")}
-    below = [paths.folder(F.expr(f"substr({age}_path, length({age}_root) + 1)")) for age in ("old", "new")]
-    compared = (
-        renamed.where("old_path <> new_path")
-        .where(~F.lower(paths.file_name("old_path")).isin("package-info.java", "module-info.java"))
-        .withColumns(roots)
-        .withColumns(
-            {
-                "same_name": paths.file_name("old_path") == paths.file_name("new_path"),
-                "same_folder": paths.folder("old_path") == paths.folder("new_path"),
-                "same_package": below[0] == below[1],
-            }
-        )
+    renamed = changes.where(paths.names_a_class("old_path") & paths.has_java_extension("new_path"))
+    compared = renamed.where("old_path <> new_path").withColumns(
+        {
+            "old_root": paths.source_root("old_path"),
+            "new_root": paths.source_root("new_path"),
+            "same_name": paths.file_name("old_path") == paths.file_name("new_path"),
+            "same_folder": paths.folder("old_path") == paths.folder("new_path"),
+            "same_package": paths.folder_below_root("old_path") == paths.folder_below_root("new_path"),
+        }
     )
     found = apply_rules(compared, FILE_RULES, *COMMIT, "old_path")
     return found.groupBy(*COMMIT, "label", "explanation").agg(F.expr("min(old_path) AS path"))

@@ -19,11 +19,26 @@ def folder(path: Column | str) -> Column:
     return F.left(path, F.length(path) - F.length(file_name(path)) - 1)
 
 
+def source_root(path: Column | str) -> Column:
+    """The path up to its last folder named ``java``; empty if it has none."""
+    return F.regexp_extract(path, r"(?s)\A(.*/java)/", 1)
+
+
+def folder_below_root(path: Column | str) -> Column:
+    """The part of a file's folder that follows its :func:`source_root`."""
+    return folder(F.substr(path, F.length(source_root(path)) + 1))
+
+
 def has_java_extension(path: Column | str) -> Column:
     """Whether the path ends in ``.java``, in any case."""
     return F.ilike(path, F.lit("%.java"))
 
 
+def names_a_class(path: Column | str) -> Column:
+    """Whether the path is that of a ``.java`` file which does not just describe a package or a module."""
+    return has_java_extension(path) & ~F.lower(file_name(path)).isin("package-info.java", "module-info.java")
+
+
 def is_named_java(path: Column | str) -> Column:
     """Whether the path ends in ``java``, in any case and with or without a dot.
 

@@ -7,6 +7,7 @@ returns what the ordinary loaders read back from them.
 import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from codestrata.detectors.refactorings import detect_refactorings
 from codestrata.detectors.smells import detect_smells
@@ -56,9 +57,10 @@ def generate_refactoring_reports(
     """
     tables = open_tables(spark, source_dir, projects)
     declared = tables.projects.select(*PROJECT)
-    commits = materialize(for_projects(tables.commit_rows.where("in_main_branch"), declared).select(*COMMIT).distinct())
-    found = detect_refactorings(look_up(tables.change_rows, commits, COMMIT, "left_semi"))
-    analysed = materialize(found.unionByName(commits, allowMissingColumns=True))
+    main_branch = for_projects(tables.commit_rows.where("in_main_branch"), declared)
+    commits = materialize(main_branch.groupBy(*COMMIT).agg(F.min("commit_seq").alias("commit_seq")))
+    found = detect_refactorings(look_up(tables.change_rows, commits, COMMIT, "left_semi"), commits)
+    analysed = materialize(found.unionByName(commits.select(*COMMIT), allowMissingColumns=True))
 
     table = Warehouse(spark, warehouse_dir).table("generated_refactoring_reports")
     table.replace(refactoring_reports.as_reports(analysed, report_id or time.time_ns() // 10**6), declared)

@@ -4,12 +4,12 @@ from collections import defaultdict
 
 import pytest
 
-from codestrata.detectors import refactorings, smells
+from codestrata.detectors import packages, refactorings, smells
 from codestrata.plans import detecting, snapshots
 from codestrata.schemas import EXPORTS
 from codestrata.sources import refactoring_reports
 from codestrata.sources.warehouse import Warehouse
-from codestrata.vocabulary import REFACTORING_TYPES, SMELL_TYPES
+from codestrata.vocabulary import ARCHITECTURAL_REFACTORINGS, REFACTORING_TYPES, SMELL_TYPES
 from tests.building import change, commit, frame, rows, stopping_before, tag_log, write_exports
 
 
@@ -302,6 +302,41 @@ def test_extractions_are_followed_into_other_files(spark):
     ]
 
 
+# Histories of a project whose folder p/q starts with the classes A and B, as the (old, new) paths of each commit.
+PACKAGE_HISTORIES = {
+    "renamed": [[("p/q/A", "p/r/A"), ("p/q/B", "p/r/B")], [(None, "p/q/Later")]],
+    "moved": [[("p/q/A", "x/y/A"), ("p/q/B", "x/y/B"), (None, "p/q/package-info")]],
+    "split": [[("p/q/A", "p/r/A"), ("p/q/B", "p/s/B")]],
+    "in two steps": [[("p/q/A", "p/r/A")], [("p/q/B", "p/r/B")]],
+    "one stays for now": [[("p/q/A", "p/r/A")], [("p/q/B", None)]],
+    "an older one stays": [[("p/q/A", "p/r/A"), ("p/q/B", "p/r/B")], [("p/q/Old", "p/q/Old")]],
+    "refilled at once": [[("p/q/A", "p/r/A"), ("p/q/B", "p/r/B"), (None, "p/q/C")]],
+    "other source root": [[("p/q/A", "t/java/p/q/A"), ("p/q/B", "t/java/p/q/B")]],
+    "deleted": [[("p/q/A", None), ("p/q/B", None), (None, None)]],
+}
+
+
+def test_a_package_is_refactored_by_the_commit_that_empties_it(spark):
+    changes = [
+        change(str(seq), number, *(path and f"s/java/{path}.java" for path in move), project)
+        for project, history in PACKAGE_HISTORIES.items()
+        for seq, moves in enumerate([[(None, "p/q/A"), (None, "p/q/B")], *history])
+        for number, move in enumerate(moves)
+    ]
+    order = [(project, str(seq), seq) for project in PACKAGE_HISTORIES for seq in range(3)]
+    found = packages.package_refactorings(
+        frame(spark, EXPORTS["modified_files"], changes * 2),
+        frame(spark, "project_name string, commit_hash string, commit_seq bigint", order),
+    )
+    assert rows(found, "project_name", "commit_hash", "label", "explanation") == [
+        ("in two steps", "2", "Change Package", "s/java/p/q renamed to s/java/p/r"),
+        ("moved", "1", "Change Package", "s/java/p/q moved to s/java/x/y"),
+        ("renamed", "1", "Change Package", "s/java/p/q renamed to s/java/p/r"),
+        ("split", "1", "Change Package", "s/java/p/q split into s/java/p/r and others"),
+    ]
+    assert refactorings.DETECTED >= set(ARCHITECTURAL_REFACTORINGS) & set(REFACTORING_TYPES)
+
+
 def test_refactoring_reports_cover_the_main_branch_of_declared_projects(spark, tmp_path, warehouse_dir):
     commits = [commit(str(i), i) for i in range(1200)] + [
         commit("side", 1, in_main_branch=False),
