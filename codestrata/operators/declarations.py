@@ -3,7 +3,7 @@
 Equal files are taken apart once. Every window and group lies within one file.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from codestrata.frames import look_up
 from codestrata.functions import java, paths
 from codestrata.functions.java import WORD, keyword
 from codestrata.runtime import task_count
-from codestrata.schemas import FILE
+from codestrata.schemas import CHANGE, FILE
 
 _KIND = keyword("class", "interface", "enum")
 _TYPE_HEADER = rf"(?=[cie])(?<!\.)(?<!\.\s)({_KIND})\s({WORD})((?:(?!{_KIND})[^{{}};])*+)\{{"
@@ -68,13 +68,41 @@ def methods(files: DataFrame) -> DataFrame:
     return _per_distinct_code(files, _methods)
 
 
-def _per_distinct_code(files: DataFrame, describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def method_changes(revisions: DataFrame) -> DataFrame:
+    """The methods that each revision of a ``.java`` file adds or removes, or whose length or complexity it changes.
+
+    A method is known by its type, its name and its number of parameters, and overloads that share these are added
+    up. One that is renamed, or whose type is, counts as removed and added. Repeated revisions count once.
+    """
+    sides = "stack(2, false, old_path, text_before, true, new_path, text_after) AS (is_after, path, content)"
+    texts = revisions.selectExpr(*CHANGE, "coalesce(new_path, old_path) AS file", sides)
+    measured = _per_distinct_code(texts, _methods, [*CHANGE, "file", "is_after"])
+    method = [*CHANGE, "file", "type_name", "method_name", "n_parameters"]
+    figures = (
+        F.expr(f"sum({figure}) FILTER (WHERE is_after = {is_after}) AS {figure}_{side}")
+        for figure in ("nloc", "ccn")
+        for side, is_after in (("before", False), ("after", True))
+    )
+    status = "CASE WHEN nloc_before IS NULL THEN 'added' WHEN nloc_after IS NULL THEN 'removed' ELSE 'changed' END"
+    return (
+        measured.distinct()
+        .groupBy(*method)
+        .agg(*figures)
+        .where("NOT (nloc_before <=> nloc_after AND ccn_before <=> ccn_after)")
+        .withColumns({"file": paths.forward_slashes("file"), "status": F.expr(status)})
+        .withColumnRenamed("file", "path")
+    )
+
+
+def _per_distinct_code(
+    files: DataFrame, describe: Callable[[DataFrame], DataFrame], key: Sequence[str] = FILE
+) -> DataFrame:
     sources = files.where(paths.has_java_extension("path")).withColumn("code_id", F.unhex(F.sha2("content", 256)))
     distinct = sources.select("code_id", "content").dropDuplicates(["code_id"])
     # Taking code apart costs far more than its size suggests, so the tasks must not be merged by size.
     dealt = distinct.repartition(task_count(files.sparkSession), "code_id")
     codes = dealt.select("code_id", F.btrim(java.bare_code("content"), F.lit(" \n")).alias("code"))
-    return look_up(sources.select(*FILE, "code_id"), describe(codes), ["code_id"]).drop("code_id")
+    return look_up(sources.select(*key, "code_id"), describe(codes), ["code_id"]).drop("code_id")
 
 
 def _marked_pieces(codes: DataFrame) -> DataFrame:

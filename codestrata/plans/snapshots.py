@@ -53,6 +53,11 @@ def method_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     return declarations.methods(Exports(spark, source_dir).all_sources())
 
 
+def method_changes(spark: SparkSession, source_dir: str, projects: Projects = None) -> DataFrame:
+    """The methods that each commit adds, removes, or changes in length or complexity: where smells come and go."""
+    return declarations.method_changes(Exports(spark, source_dir, projects)["file_revisions"])
+
+
 def type_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
     """The parents, children, ancestors and depth of every Java type, with names resolved across its snapshot."""
     return hierarchy.type_hierarchy(declarations.types(Exports(spark, source_dir).all_sources()))

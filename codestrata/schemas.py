@@ -46,6 +46,7 @@ EXPORTS: dict[str, Schema] = {
     ),
     "commit_records": COMMIT_FIELDS | declare("parents array<string>, commit_seq bigint"),
     "modified_files": _CHANGE_KEY | FILE_EDIT_FIELDS | FILE_FIGURES,
+    "file_revisions": _CHANGE_KEY | declare("old_path string, new_path string, text_before string, text_after string"),
     "commit_feed": declare("feed_id bigint, received_at timestamp, line string"),
     "tag_logs": declare("project_name string, log string"),
     "tracker_issues": declare("project_name string") | ISSUE_FIELDS,

@@ -9,7 +9,7 @@ from codestrata.operators import declarations, hierarchy
 from codestrata.plans import snapshots
 from codestrata.schemas import EXPORTS, FILE
 from codestrata.sources.exports import Exports
-from tests.building import frame, rows
+from tests.building import frame, rows, write_exports
 
 CODE = """package a . b;
 public class Outer<T extends Map<K, List<L<M<N>>>>> extends base . Base<T, U> implements I, J {
@@ -100,3 +100,26 @@ def test_methods_match_a_walk_over_the_tokens(spark, small_dir):
 def test_hierarchy(spark, contents, expected):
     found = hierarchy.type_hierarchy(declarations.types(files(spark, *contents)))
     assert rows(found.drop(*FILE, "type_no")) == expected
+
+
+def test_method_changes_compare_the_whole_texts_around_a_commit(spark, tmp_path):
+    before = "class A { void same() { a(); }\nvoid grows(int n) { a(); }\nvoid goes() { } }"
+    after = "class A { void grows(int n) {\nif (n > 0) { a(); }\n}\n// void no() { }\nvoid same() { b(); } }"
+    overloads = "class B { void f(int n) { }\nvoid f(long n) { }\nclass C { void f() { } } }"
+    revisions = [
+        ("ab", "1", 1, "p/A.java", "q\\A.java", before, after),
+        ("ab", "1", 2, None, "B.java", None, overloads),
+        ("ab", "2", 1, "D.java", None, "class D { D() { } }", None),
+        ("ab", "2", 2, "A.java", "A.java", after, after),
+        ("ab", "2", 3, "notes.txt", "notes.txt", before, after),
+        ("ab", "2", 4, "E.java", "E.java", None, ""),
+        ("cd", "1", 1, None, "B.java", None, overloads),
+    ]
+    found = snapshots.method_changes(spark, write_exports(tmp_path, file_revisions=revisions * 2), ["ab"])
+    assert rows(found.drop("project_name")) == [
+        ("1", 1, "q/A.java", "A", "goes", 0, 1, None, 1, None, "removed"),
+        ("1", 1, "q/A.java", "A", "grows", 1, 1, 3, 1, 2, "changed"),
+        ("1", 2, "B.java", "B", "f", 1, None, 2, None, 2, "added"),
+        ("1", 2, "B.java", "C", "f", 0, None, 1, None, 1, "added"),
+        ("2", 1, "D.java", "D", "D", 0, 1, None, 1, None, "removed"),
+    ]
