@@ -1,14 +1,12 @@
 """Which licence covers each file: its own notice, matched to templates by TF-IDF cosine, or its folder's."""
 
 import tomllib
-from functools import reduce
 from importlib import resources
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from codestrata.frames import compute_once, look_up, string_array, with_totals
+from codestrata.frames import compute_once, look_up, string_array, union_all, with_totals
 from codestrata.llm.documents import carried
 from codestrata.runtime import materialize
 
@@ -17,13 +15,13 @@ RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 UNRECOGNISED = "NOASSERTION"
 
 _LICENSE_FILE = r"(?i)^(?:(?:un)?licen[cs]e|copying)(?:[-_][\w.-]+|\.(?:txt|md|rst|lesser|lib))?$"
-# A passage in lower case that holds none of these is no notice.
-_CUES = ("licen", "copyright", "rights reserved", "public domain", "creative commons", "cc by", "cc-by", "cc0", "gpl")
 # A comment block, a run of comment lines, or any other single line.
 _PASSAGE = (
     r"(?dm)^[ \t]*+(?:/\*(?s:.*?)(?:\*/|\z)|<!--(?s:.*?)(?:-->|\z))|(?:^[ \t]*+(?:#|//|--|;|%).*+\n?+)++|.++"
 )
 _PARAGRAPH_BREAK = r"\n[ \t\r]*+\n"
+_LINE_BREAK = r"\R"
+_TERMS = "concat(words, transform(slice(words, 2, size(words)), (word, i) -> concat(words[i], ' ', word)))"
 
 
 def default_templates(spark: SparkSession) -> DataFrame:
@@ -43,10 +41,11 @@ def scan_licenses(
 ) -> DataFrame:
     """Every row of ``repository``, ``path`` and ``text``, with its licence in place of the text.
 
-    Notices are the comment blocks and lines, anywhere in a file, that speak of licences or copyright. The first
-    notice that comes within ``min_similarity`` of a template decides, except that any grant beats a bare "all rights
-    reserved". A file named like ``LICENSE`` or ``COPYING`` is first judged by its best-matching opening, up to the
-    whole text, so that its own licence wins over those bundled after it, and then by its paragraphs.
+    Notices are sought anywhere in a file: in its comment blocks, its paragraphs, and all runs of adjacent lines up to
+    the length of the longest template. The first notice that comes within ``min_similarity`` of a template decides,
+    or the best match that overlaps it, except that any grant beats a bare "all rights reserved". A file named like
+    ``LICENSE`` or ``COPYING`` is first judged by its best-matching opening, up to the whole text, so that its own
+    licence wins over those bundled after it.
 
     A file without a verdict of its own inherits from the licence file in the nearest folder at or above its own. A
     licence file that matches nothing is ``NOASSERTION``, and hides those further up.
@@ -56,22 +55,25 @@ def scan_licenses(
     by name. Repeated rows stay, a null text is empty, and a null repository is a repository like any other. A
     null path neither inherits nor passes anything on. Backslashes separate folders as slashes do.
     """
+    templates = (templates or default_templates(files.sparkSession)).select("license", "text")
+    has_cue = _cue_test(templates, min_similarity)
     parts = F.expr(r"filter(split(path, '[/\\\\]'), part -> part NOT IN ('', '.'))")
     is_license_file = F.coalesce(F.try_element_at(parts, F.lit(-1)).rlike(_LICENSE_FILE), F.lit(False))
     hidden, restored = carried(files.drop("text", "license", "similarity", "license_path", "inherited"))
     described = materialize(
-        files.select(
-            *hidden,
-            "repository",
-            "path",
-            F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0))).alias("folder"),
-            is_license_file.alias("is_license_file"),
-            F.when(is_license_file, F.lower("text")).alias("whole"),
-            _notices(F.lower("text")).alias("notices"),
-        ).withColumn("notices_id", F.expr("unhex(md5(to_json(struct(whole, notices))))"))
+        _with_words(files.select(*hidden, "repository", "path", "text"))
+        .withColumns(
+            {
+                "folder": F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0))),
+                "is_license_file": is_license_file,
+                "text": F.when(has_cue, F.lower("text")),
+            }
+        )
+        .drop("words")
+        .withColumn("notices_id", F.expr("unhex(md5(to_json(struct(is_license_file, text))))"))
     )
-    verdicts = _verdicts(described, templates or default_templates(files.sparkSession), min_similarity)
-    own = look_up(described.drop("whole", "notices"), materialize(verdicts), ["notices_id"], "left").withColumn(
+    verdicts = _verdicts(_notices(described, templates, has_cue), templates, min_similarity)
+    own = look_up(described.drop("text"), materialize(verdicts), ["notices_id"], "left").withColumn(
         "own",
         F.expr(
             f"""IF(license IS NOT NULL OR is_license_file, struct(
@@ -90,80 +92,139 @@ def template_similarities(notices: DataFrame, templates: DataFrame) -> DataFrame
     their rarity among the templates. A term of no template weighs as little as one that all of them hold. So the
     result depends on no other file, and only terms that a notice shares with a template are ever joined.
     """
-    template_terms = _term_counts(templates.withColumn("template", F.md5("text")).distinct(), "license", "template")
-    rarity = f"1 + ln({templates.distinct().count() + 1} / (count(*) + 1)) AS rarity"
-    weighted = with_totals(materialize(template_terms), ["term"], rarity)
-    normed = with_totals(weighted, ["license", "template"], "sqrt(sum(pow(frequency * rarity, 2))) AS norm")
-    holders = F.expr("collect_list(struct(license, template, frequency * rarity / norm AS weight)) AS holders")
-    index = materialize(normed.groupBy("term", "rarity").agg(holders))
+    holders = F.expr("collect_list(struct(license, template, weight)) AS holders")
+    index = materialize(_template_weights(templates).groupBy("term", "rarity").agg(holders))
 
-    terms = look_up(materialize(_term_counts(notices, "notice")), index, ["term"], "left")
-    terms = terms.withColumn("own_weight", F.expr("frequency * coalesce(rarity, 1)"))
-    norms = terms.groupBy("notice").agg(F.expr("sqrt(sum(pow(own_weight, 2))) AS norm"))
+    # The texts are shuffled by notice once; their far more numerous terms then stay where they are.
+    terms = _term_counts(notices.dropDuplicates(["notice"]), "notice").join(F.broadcast(index), "term", "left")
+    itself = "array(struct(string(NULL) AS license, string(NULL) AS template, own_weight AS weight))"
     return (
-        terms.selectExpr("notice", "own_weight", "inline(holders)")
+        terms.withColumn("own_weight", F.expr("frequency * coalesce(rarity, 1)"))
+        .selectExpr("notice", "own_weight", f"inline(concat({itself}, coalesce(holders, array())))")
         .groupBy("notice", "license", "template")
         .agg(F.expr("sum(own_weight * weight) AS product"))
-        .join(norms, "notice")
+        .withColumn("norm", F.expr("sqrt(max(IF(template IS NULL, product, NULL)) OVER (PARTITION BY notice))"))
+        .where("template IS NOT NULL")
         .groupBy("notice", "license")
         .agg(F.expr("round(max(product / norm), 6) AS similarity"))
     )
 
 
-def _has_cue(passage: Column) -> Column:
-    return reduce(or_, map(passage.contains, _CUES))
-
+def _template_weights(templates: DataFrame) -> DataFrame:
+    """Per ``license`` and ``template``, the ``rarity`` of each ``term`` and its ``weight`` in a unit vector."""
+    template_terms = _term_counts(templates.withColumn("template", F.md5("text")).distinct(), "license", "template")
+    rarity = f"1 + ln({templates.distinct().count() + 1} / (count(*) + 1)) AS rarity"
+    weighted = with_totals(materialize(template_terms), ["term"], rarity)
+    normed = with_totals(weighted, ["license", "template"], "sqrt(sum(pow(frequency * rarity, 2))) AS norm")
+    return normed.withColumn("weight", F.expr("frequency * rarity / norm"))
 
-def _notices(text: Column) -> Column:
-    """The distinct passages of a lower-case text that may state its licence, in order."""
 
-    def passages(whole: Column) -> Column:
-        return F.filter(F.regexp_extract_all(whole, F.lit(_PASSAGE), 0), _has_cue)
+def _cue_test(templates: DataFrame, min_similarity: float) -> Column:
+    """Whether ``words`` hold a cue, as every text does that comes within ``min_similarity`` of a template.
 
-    return F.array_distinct(F.flatten(F.transform(F.filter(F.array(text), _has_cue), passages)))
+    A cosine is at most the norm of the template's weights on the shared terms. So a template's shortest terms, the
+    likeliest in other text, are set aside while their norm stays below the threshold. All its others are cues.
+    """
+    so_far = "sum(weight * weight) OVER (PARTITION BY license, template ORDER BY length(term), term)"
+    bounded = _template_weights(templates).withColumn("bound", F.expr(f"round(sqrt({so_far}), 6)"))
+    cues = bounded.where(F.col("bound") >= min_similarity).agg(F.collect_set("term")).first()[0]
+    listed = "', '".join(sorted(cues))
+    return F.expr(f"exists({_TERMS}, term -> term IN ('{listed}'))")
+
+
+def _notices(described: DataFrame, templates: DataFrame, has_cue: Column) -> DataFrame:
+    """Per ``notices_id``, each ``text`` to match. A file that many repositories share is taken apart once."""
+    texts = described.where("text IS NOT NULL").select("notices_id", "is_license_file", "text")
+    texts = texts.dropDuplicates(["notices_id"])
+    pieces = materialize(_pieces(texts, has_cue).where("kind = 'line' OR has_cue"))
+    longest = _with_words(templates).agg(F.max(F.array_size("words"))).first()[0] or 0
+    runs = _runs(pieces.where("kind = 'line'"), longest)
+    others = pieces.where("kind != 'line'").select(*runs.columns)
+    anywhere = union_all([runs, others]).withColumn("is_opening", F.lit(False))
+    return union_all([anywhere, _openings(texts.where("is_license_file"))])
+
+
+def _openings(texts: DataFrame) -> DataFrame:
+    """The first paragraphs of each text, all placed at its first word. They double in number, so there are few."""
+    doublings = "sequence(0, int(ceil(log2(size(paragraphs)))))"
+    openings = f"transform({doublings}, n -> array_join(slice(paragraphs, 1, shiftleft(1, n)), ' '))"
+    return compute_once(texts, "paragraphs", F.split("text", _PARAGRAPH_BREAK)).selectExpr(
+        "notices_id", "true AS is_opening", "0 AS start", "1 AS stop", f"explode({openings}) AS text"
+    )
 
 
-def _ranked_notices(described: DataFrame) -> DataFrame:
-    """Per ``notices_id``, each ``text`` to match, with a ``position`` that is lower the more it tells.
+def _pieces(texts: DataFrame, has_cue: Column) -> DataFrame:
+    """Each text cut into pieces of every ``kind``, with their ``start`` and ``stop`` counted in words.
 
-    The openings of a licence file all come first. They double in paragraphs, so there are few of them. A licence
-    file that many repositories share is taken apart once.
+    A cue of two words that a cut divides counts for the later piece.
     """
-    doublings = "sequence(0, int(ceil(log2(size(paragraphs)))))"
-    openings = f"transform({doublings}, n -> array_join(slice(paragraphs, 1, shiftleft(1, n)), ' '))"
-    ranked = f"concat(array({openings}), transform(concat(paragraphs, notices), passage -> array(passage)))"
+    cuts = {
+        "line": F.split("text", _LINE_BREAK),
+        "passage": F.regexp_extract_all("text", F.lit(_PASSAGE), 0),
+        "paragraph": F.split("text", _PARAGRAPH_BREAK),
+    }
+    kinds = F.array(*(F.struct(F.lit(kind).alias("kind"), cut.alias("pieces")) for kind, cut in cuts.items()))
+    in_order = "OVER (PARTITION BY notices_id, kind ORDER BY position)"
     return (
-        described.select("notices_id", "whole", "notices")
-        .distinct()
-        .transform(compute_once, "paragraphs", F.split(F.coalesce("whole", F.lit("")), _PARAGRAPH_BREAK))
-        .selectExpr("notices_id", f"posexplode({ranked}) AS (position, texts)")
-        .selectExpr("notices_id", "position", "explode(texts) AS text")
-        .where(_has_cue(F.col("text")))
+        texts.select("notices_id", F.inline(kinds))
+        .selectExpr("notices_id", "kind", "posexplode(pieces) AS (position, text)")
+        .transform(_with_words)
+        .where("size(words) > 0")
+        .selectExpr("*", f"sum(size(words)) {in_order} AS stop", f"lag(slice(words, -1, 1)) {in_order} AS previous")
+        .withColumn("start", F.expr("stop - size(words)"))
+        .transform(compute_once, "words", F.expr("concat(coalesce(previous, array()), words)"))
+        .select("notices_id", "kind", "start", "stop", "text", has_cue.alias("has_cue"))
     )
 
 
-def _term_counts(texts: DataFrame, *key: str) -> DataFrame:
-    """The damped ``frequency`` of each word, version number and pair of these. Version 2.0 is version 2."""
+def _runs(lines: DataFrame, longest: int) -> DataFrame:
+    """Every run of one or more adjacent lines that holds a cue, up to the line that takes it past ``longest`` words."""
+    in_reach = f"PARTITION BY notices_id ORDER BY start RANGE BETWEEN CURRENT ROW AND {longest:d} FOLLOWING"
+    return (
+        lines.withColumn("ahead", F.expr(f"collect_list(struct(stop, text, has_cue)) OVER ({in_reach})"))
+        .where("array_contains(ahead.has_cue, true)")
+        .withColumn("n", F.expr("explode(sequence(int(array_position(ahead.has_cue, true)), size(ahead)))"))
+        .withColumn("text", F.expr("array_join(slice(ahead.text, 1, n), ' ')"))
+        .selectExpr("notices_id", "start", "ahead[n - 1].stop AS stop", "text")
+    )
+
+
+def _with_words(texts: DataFrame) -> DataFrame:
+    """Add the ``words`` and version numbers of ``text``. Version 2.0 is version 2."""
     spelled = F.regexp_replace(F.replace(F.lower("text"), F.lit("licence"), F.lit("license")), r"(?<=\d)\.0\b", "")
-    words = compute_once(texts, "words", F.regexp_extract_all(spelled, F.lit(r"\p{L}+|\d+(?:\.\d+)?"), 0))
-    pairs = "transform(slice(words, 2, size(words)), (word, i) -> concat(words[i], ' ', word))"
-    terms = words.selectExpr(*key, f"explode(concat(words, {pairs})) AS term")
-    return terms.groupBy(*key, "term").agg(F.expr("1 + ln(count(*)) AS frequency"))
-
-
-def _verdicts(described: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
-    """The ``license`` and ``similarity`` of each list of notices. A notice that many files share is scored once."""
-    listed = _ranked_notices(described).withColumn("notice", F.expr("unhex(md5(text))"))
-    similar = template_similarities(listed.select("notice", "text").distinct(), templates.select("license", "text"))
-    closest = (
-        similar.where(F.col("similarity") >= min_similarity)
-        .groupBy("notice")
-        .agg(F.expr("min(struct(-similarity, license, similarity)) AS match"))
+    return compute_once(texts, "words", F.regexp_extract_all(spelled, F.lit(r"\p{L}+|\d+(?:\.\d+)?"), 0))
+
+
+def _term_counts(texts: DataFrame, *key: str) -> DataFrame:
+    """The damped ``frequency`` of each word and pair of words, counted within its row by sorting."""
+    ends = "filter(transform(terms, (term, i) -> i + 1), n -> terms[n - 1] IS DISTINCT FROM get(terms, n))"
+    counted = "struct(terms[n - 1] AS term, 1 + ln(n - coalesce(get(ends, i - 1), 0)) AS frequency)"
+    return (
+        _with_words(texts)
+        .transform(compute_once, "terms", F.expr(f"sort_array({_TERMS})"))
+        .transform(compute_once, "ends", F.expr(ends))
+        .selectExpr(*key, f"inline(transform(ends, (n, i) -> {counted}))")
     )
+
+
+def _verdicts(notices: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
+    """The ``license`` and ``similarity`` of each list of notices. A notice that many files share is scored once.
+
+    A match counts only if no other start or stop suits its licence better. Otherwise a long header, padded with the
+    lines before it, would overlap an earlier notice and take its place.
+    """
+    listed = notices.withColumn("notice", F.expr("unhex(md5(text))"))
+    similar = template_similarities(listed.select("notice", "text"), templates)
+    matches = look_up(listed.drop("text"), similar.where(F.col("similarity") >= min_similarity), ["notice"])
+    best = [f"max(similarity) OVER (PARTITION BY notices_id, is_opening, license, {end})" for end in ("start", "stop")]
+    standing = f"license = '{RIGHTS_RESERVED}', NOT is_opening"
     return (
-        look_up(listed.drop("text").distinct(), closest, ["notice"])
+        matches.repartition("notices_id")
+        .withColumn("best", F.greatest(*map(F.expr, best)))
+        .where("similarity = best")
+        .withColumn("is_later", F.expr(f"start >= min(stop) OVER (PARTITION BY notices_id, {standing})"))
         .groupBy("notices_id")
-        .agg(F.expr(f"min(struct(match.license = '{RIGHTS_RESERVED}', position, match)).match AS match"))
+        .agg(F.expr(f"min(struct({standing}, is_later, -similarity, start, -stop, license, similarity)) AS match"))
         .select("notices_id", "match.license", "match.similarity")
     )
 

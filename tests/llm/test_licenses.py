@@ -3,7 +3,7 @@
 import math
 from collections import Counter
 from itertools import pairwise
-from textwrap import indent
+from textwrap import fill, indent
 
 import pytest
 
@@ -14,6 +14,12 @@ from tests.llm.corpus import documents, prose, runs_python
 FILES = "number int, repository string, path string, text string"
 
 
+def scanned(spark, texts, templates=None):
+    """The licence and similarity of each text, by its path."""
+    files = frame(spark, FILES, [(0, "a", path, text) for path, text in texts.items()])
+    return {row[0]: row[1:] for row in rows(licenses.scan_licenses(files, templates), "path", "license", "similarity")}
+
+
 def test_own_notices_win_and_the_rest_inherit_from_the_nearest_folder(spark):
     terms = dict(sorted(rows(licenses.default_templates(spark)), key=lambda pair: len(pair[1])))
     holder = "Copyright (c) 2031 Ondine Vask\nAll rights reserved.\n\n"
@@ -68,6 +74,35 @@ def test_a_licence_file_is_judged_by_its_opening(spark):
     assert dict(rows(licenses.scan_licenses(files), "repository", "license")) == {name: name for name in openings}
 
 
+def test_wrapped_headers_are_found_in_plain_text_and_docstrings(spark):
+    terms = dict(sorted(rows(licenses.default_templates(spark)), key=lambda pair: len(pair[1])))
+    around = fill(prose(300, 3), 72)
+    texts, expected = {}, {}
+    for name in ("MIT", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "Apache-2.0", "MPL-2.0"):
+        paragraphs = "\n\n".join(fill(part, 50) for part in terms[name].split(".\n"))
+        layouts = {
+            f"{name}.txt": f"{around}\n{fill(terms[name], 72)}\n{around}",
+            f"{name}.md": f"# Notes\n\n{paragraphs}\n\n{around}".replace("\n", "\r\n"),
+            f"{name}.py": f'"""Sorts parcels.\n{fill(terms[name], 72)}\n"""\nimport os',
+        }
+        texts |= layouts
+        expected |= dict.fromkeys(layouts, (name, 1.0))
+    texts["two.txt"] = "Released under the MIT License.\n" + fill(terms["BSD-3-Clause"], 72)
+    found = scanned(spark, texts)
+    assert found.pop("two.txt")[0] == "MIT"
+    assert found == expected
+
+
+def test_cues_and_the_length_of_runs_follow_the_templates(spark):
+    # These terms are made up for the test.
+    terms = {"Short": "Share freely with friends", "Long": prose(900, 4)}
+    around = prose(900, 5)
+    texts = {name: f"{around}\n{fill(text, len(text) // 9 + 6)}\n{around}" for name, text in terms.items()}
+    templates = frame(spark, "license string, text string", terms.items())
+    found = scanned(spark, texts | {"other": "Friends share cake."}, templates)
+    assert found == {"Short": ("Short", 1.0), "Long": ("Long", 1.0), "other": (None, None)}
+
+
 def test_similarity_is_the_cosine_of_dense_vectors(spark):
     templates = {"x": "red green blue green", "y": "blue sky", "z": "other words"}
     notices = {"first": "green green blue sea", "second": "blue sky"}
