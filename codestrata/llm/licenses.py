@@ -2,6 +2,8 @@
 
 import tomllib
 from importlib import resources
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +23,9 @@ _PASSAGE = (
 )
 _PARAGRAPH_BREAK = r"\n[ \t\r]*+\n"
 _LINE_BREAK = r"\R"
-_TERMS = "concat(words, transform(slice(words, 2, size(words)), (word, i) -> concat(words[i], ' ', word)))"
+# The full stop in "v. 2.0" ends no sentence.
+_SENTENCE_BREAK = r"(?<=[.!?])(?<!\bv\.)\s"
+_WORD_EDGE = r"(?:(?<!\p{L})|(?!\p{L}))"
 
 
 def default_templates(spark: SparkSession) -> DataFrame:
@@ -41,11 +45,11 @@ def scan_licenses(
 ) -> DataFrame:
     """Every row of ``repository``, ``path`` and ``text``, with its licence in place of the text.
 
-    Notices are sought anywhere in a file: in its comment blocks, its paragraphs, and all runs of adjacent lines up to
-    the length of the longest template. The first notice that comes within ``min_similarity`` of a template decides,
-    or the best match that overlaps it, except that any grant beats a bare "all rights reserved". A file named like
-    ``LICENSE`` or ``COPYING`` is first judged by its best-matching opening, up to the whole text, so that its own
-    licence wins over those bundled after it.
+    Notices are sought anywhere in a file: in its comment blocks, paragraphs and lines, in the sentences of these, and
+    in all runs of adjacent lines up to the length of the longest template. The first notice that comes within
+    ``min_similarity`` of a template decides, or the best match that overlaps it or shares its line or comment block,
+    except that any grant beats a bare "all rights reserved". A file named like ``LICENSE`` or ``COPYING`` is first
+    judged by its best-matching opening, up to the whole text, so that its own licence wins over those bundled after it.
 
     A file without a verdict of its own inherits from the licence file in the nearest folder at or above its own. A
     licence file that matches nothing is ``NOASSERTION``, and hides those further up.
@@ -56,23 +60,21 @@ def scan_licenses(
     null path neither inherits nor passes anything on. Backslashes separate folders as slashes do.
     """
     templates = (templates or default_templates(files.sparkSession)).select("license", "text")
-    has_cue = _cue_test(templates, min_similarity)
+    cue = _cue_pattern(templates, min_similarity)
     parts = F.expr(r"filter(split(path, '[/\\\\]'), part -> part NOT IN ('', '.'))")
     is_license_file = F.coalesce(F.try_element_at(parts, F.lit(-1)).rlike(_LICENSE_FILE), F.lit(False))
     hidden, restored = carried(files.drop("text", "license", "similarity", "license_path", "inherited"))
     described = materialize(
-        _with_words(files.select(*hidden, "repository", "path", "text"))
-        .withColumns(
-            {
-                "folder": F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0))),
-                "is_license_file": is_license_file,
-                "text": F.when(has_cue, F.lower("text")),
-            }
-        )
-        .drop("words")
-        .withColumn("notices_id", F.expr("unhex(md5(to_json(struct(is_license_file, text))))"))
+        files.select(
+            *hidden,
+            "repository",
+            "path",
+            F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0))).alias("folder"),
+            is_license_file.alias("is_license_file"),
+            F.when(_spelled(F.col("text")).rlike(cue), F.lower("text")).alias("text"),
+        ).withColumn("notices_id", F.expr("unhex(md5(to_json(struct(is_license_file, text))))"))
     )
-    verdicts = _verdicts(_notices(described, templates, has_cue), templates, min_similarity)
+    verdicts = _verdicts(_notices(described, templates, cue), templates, min_similarity)
     own = look_up(described.drop("text"), materialize(verdicts), ["notices_id"], "left").withColumn(
         "own",
         F.expr(
@@ -119,24 +121,30 @@ def _template_weights(templates: DataFrame) -> DataFrame:
     return normed.withColumn("weight", F.expr("frequency * rarity / norm"))
 
 
-def _cue_test(templates: DataFrame, min_similarity: float) -> Column:
-    """Whether ``words`` hold a cue, as every text does that comes within ``min_similarity`` of a template.
+def _cue_pattern(templates: DataFrame, min_similarity: float) -> str:
+    """A regular expression for the cues, of which a text holds one if it comes within ``min_similarity`` of a template.
 
-    A cosine is at most the norm of the template's weights on the shared terms. So a template's shortest terms, the
-    likeliest in other text, are set aside while their norm stays below the threshold. All its others are cues.
+    A cosine is at most the norm of the template's weights on the shared terms. So the terms likeliest in other text
+    are set aside while their norm stays below the threshold: words of up to five letters, pairs of these, then ever
+    longer words with their pairs. All other terms are cues. Any order would find the same matches.
     """
-    so_far = "sum(weight * weight) OVER (PARTITION BY license, template ORDER BY length(term), term)"
+    longest_word = "array_max(transform(split(term, ' '), word -> length(word)))"
+    common_first = f"greatest({longest_word}, 5), contains(term, ' '), length(term), term"
+    so_far = f"sum(weight * weight) OVER (PARTITION BY license, template ORDER BY {common_first})"
     bounded = _template_weights(templates).withColumn("bound", F.expr(f"round(sqrt({so_far}), 6)"))
-    cues = bounded.where(F.col("bound") >= min_similarity).agg(F.collect_set("term")).first()[0]
-    listed = "', '".join(sorted(cues))
-    return F.expr(f"exists({_TERMS}, term -> term IN ('{listed}'))")
+    cues = set(bounded.where(F.col("bound") >= min_similarity).agg(F.collect_set("term")).first()[0])
+    needed = sorted(cue for cue in cues if " " not in cue or cues.isdisjoint(cue.split()))
+    # Branching on the first letter saves trying every cue at every word.
+    branches = (f"{first}(?:{'|'.join(cue[1:] for cue in group)})" for first, group in groupby(needed, itemgetter(0)))
+    any_cue = "|".join(branches).replace(".", r"\.").replace(" ", r"[^\p{L}\d]*+")
+    return f"{_WORD_EDGE}(?:{any_cue}){_WORD_EDGE}"
 
 
-def _notices(described: DataFrame, templates: DataFrame, has_cue: Column) -> DataFrame:
+def _notices(described: DataFrame, templates: DataFrame, cue: str) -> DataFrame:
     """Per ``notices_id``, each ``text`` to match. A file that many repositories share is taken apart once."""
     texts = described.where("text IS NOT NULL").select("notices_id", "is_license_file", "text")
     texts = texts.dropDuplicates(["notices_id"])
-    pieces = materialize(_pieces(texts, has_cue).where("kind = 'line' OR has_cue"))
+    pieces = materialize(_pieces(texts, cue).where("kind = 'line' OR has_cue"))
     longest = _with_words(templates).agg(F.max(F.array_size("words"))).first()[0] or 0
     runs = _runs(pieces.where("kind = 'line'"), longest)
     others = pieces.where("kind != 'line'").select(*runs.columns)
@@ -148,32 +156,39 @@ def _openings(texts: DataFrame) -> DataFrame:
     """The first paragraphs of each text, all placed at its first word. They double in number, so there are few."""
     doublings = "sequence(0, int(ceil(log2(size(paragraphs)))))"
     openings = f"transform({doublings}, n -> array_join(slice(paragraphs, 1, shiftleft(1, n)), ' '))"
-    return compute_once(texts, "paragraphs", F.split("text", _PARAGRAPH_BREAK)).selectExpr(
-        "notices_id", "true AS is_opening", "0 AS start", "1 AS stop", f"explode({openings}) AS text"
-    )
+    place = ("true AS is_opening", "0 AS start", "1 AS stop", "1 AS passage_stop")
+    divided = compute_once(texts, "paragraphs", F.split("text", _PARAGRAPH_BREAK))
+    return divided.selectExpr("notices_id", *place, f"explode({openings}) AS text")
 
 
-def _pieces(texts: DataFrame, has_cue: Column) -> DataFrame:
+def _pieces(texts: DataFrame, cue: str) -> DataFrame:
     """Each text cut into pieces of every ``kind``, with their ``start`` and ``stop`` counted in words.
 
-    A cue of two words that a cut divides counts for the later piece.
+    ``passage_stop`` is the end of the comment block, or else the line, in which a piece ends. A cue of two words that
+    a cut divides counts for the later piece.
     """
     cuts = {
         "line": F.split("text", _LINE_BREAK),
         "passage": F.regexp_extract_all("text", F.lit(_PASSAGE), 0),
         "paragraph": F.split("text", _PARAGRAPH_BREAK),
     }
+    cuts |= {
+        f"sentence of a {kind}": F.flatten(F.transform(cut, lambda piece: F.split(piece, _SENTENCE_BREAK)))
+        for kind, cut in cuts.items()
+    }
     kinds = F.array(*(F.struct(F.lit(kind).alias("kind"), cut.alias("pieces")) for kind, cut in cuts.items()))
     in_order = "OVER (PARTITION BY notices_id, kind ORDER BY position)"
+    passage_stop = "min(IF(kind = 'passage', stop, NULL)) OVER (PARTITION BY notices_id ORDER BY stop DESC)"
     return (
         texts.select("notices_id", F.inline(kinds))
         .selectExpr("notices_id", "kind", "posexplode(pieces) AS (position, text)")
         .transform(_with_words)
         .where("size(words) > 0")
-        .selectExpr("*", f"sum(size(words)) {in_order} AS stop", f"lag(slice(words, -1, 1)) {in_order} AS previous")
-        .withColumn("start", F.expr("stop - size(words)"))
-        .transform(compute_once, "words", F.expr("concat(coalesce(previous, array()), words)"))
-        .select("notices_id", "kind", "start", "stop", "text", has_cue.alias("has_cue"))
+        .selectExpr("notices_id", "kind", "position", "text", "size(words) AS n_words", "element_at(words, -1) AS word")
+        .selectExpr("*", f"sum(n_words) {in_order} AS stop", f"lag(word) {in_order} AS previous")
+        .transform(compute_once, "has_cue", _spelled(F.concat_ws(" ", "previous", "text")).rlike(cue))
+        .selectExpr("notices_id", "kind", "stop - n_words AS start", "stop", "text", "has_cue")
+        .withColumn("passage_stop", F.expr(passage_stop))
     )
 
 
@@ -181,27 +196,34 @@ def _runs(lines: DataFrame, longest: int) -> DataFrame:
     """Every run of one or more adjacent lines that holds a cue, up to the line that takes it past ``longest`` words."""
     in_reach = f"PARTITION BY notices_id ORDER BY start RANGE BETWEEN CURRENT ROW AND {longest:d} FOLLOWING"
     return (
-        lines.withColumn("ahead", F.expr(f"collect_list(struct(stop, text, has_cue)) OVER ({in_reach})"))
+        lines.withColumn("ahead", F.expr(f"collect_list(struct(stop, passage_stop, text, has_cue)) OVER ({in_reach})"))
         .where("array_contains(ahead.has_cue, true)")
         .withColumn("n", F.expr("explode(sequence(int(array_position(ahead.has_cue, true)), size(ahead)))"))
+        .withColumn("passage_stop", F.expr("ahead[n - 1].passage_stop"))
         .withColumn("text", F.expr("array_join(slice(ahead.text, 1, n), ' ')"))
-        .selectExpr("notices_id", "start", "ahead[n - 1].stop AS stop", "text")
+        .selectExpr("notices_id", "start", "ahead[n - 1].stop AS stop", "passage_stop", "text")
     )
 
 
+def _spelled(text: Column) -> Column:
+    """The text in lower case and in one spelling. Version 2.0 is version 2."""
+    return F.regexp_replace(F.replace(F.lower(text), F.lit("licence"), F.lit("license")), r"\.(?<=\d\.)0\b", "")
+
+
 def _with_words(texts: DataFrame) -> DataFrame:
-    """Add the ``words`` and version numbers of ``text``. Version 2.0 is version 2."""
-    spelled = F.regexp_replace(F.replace(F.lower("text"), F.lit("licence"), F.lit("license")), r"(?<=\d)\.0\b", "")
-    return compute_once(texts, "words", F.regexp_extract_all(spelled, F.lit(r"\p{L}+|\d+(?:\.\d+)?"), 0))
+    """Add the ``words`` and version numbers of ``text``."""
+    words = F.regexp_extract_all(_spelled(F.col("text")), F.lit(r"\p{L}+|\d+(?:\.\d+)?"), 0)
+    return compute_once(texts, "words", words)
 
 
 def _term_counts(texts: DataFrame, *key: str) -> DataFrame:
     """The damped ``frequency`` of each word and pair of words, counted within its row by sorting."""
+    pairs = "transform(slice(words, 2, size(words)), (word, i) -> concat(words[i], ' ', word))"
     ends = "filter(transform(terms, (term, i) -> i + 1), n -> terms[n - 1] IS DISTINCT FROM get(terms, n))"
     counted = "struct(terms[n - 1] AS term, 1 + ln(n - coalesce(get(ends, i - 1), 0)) AS frequency)"
     return (
         _with_words(texts)
-        .transform(compute_once, "terms", F.expr(f"sort_array({_TERMS})"))
+        .transform(compute_once, "terms", F.expr(f"sort_array(concat(words, {pairs}))"))
         .transform(compute_once, "ends", F.expr(ends))
         .selectExpr(*key, f"inline(transform(ends, (n, i) -> {counted}))")
     )
@@ -222,7 +244,7 @@ def _verdicts(notices: DataFrame, templates: DataFrame, min_similarity: float) -
         matches.repartition("notices_id")
         .withColumn("best", F.greatest(*map(F.expr, best)))
         .where("similarity = best")
-        .withColumn("is_later", F.expr(f"start >= min(stop) OVER (PARTITION BY notices_id, {standing})"))
+        .withColumn("is_later", F.expr(f"start >= min(passage_stop) OVER (PARTITION BY notices_id, {standing})"))
         .groupBy("notices_id")
         .agg(F.expr(f"min(struct({standing}, is_later, -similarity, start, -stop, license, similarity)) AS match"))
         .select("notices_id", "match.license", "match.similarity")

@@ -103,6 +103,27 @@ def test_cues_and_the_length_of_runs_follow_the_templates(spark):
     assert found == {"Short": ("Short", 1.0), "Long": ("Long", 1.0), "other": (None, None)}
 
 
+def test_the_best_grant_among_the_lines_and_sentences_of_a_comment_decides(spark):
+    # The holder and the description are made up for the test.
+    reserved = "Copyright (c) Example Corporation. All rights reserved."
+    about = "Sorts the parcels of a depot by weight and by the distance that is left to travel"
+    cases = {
+        "a.c": (f"// SPDX-License-Identifier: GPL-2.0\n// Copyright (c) 2020 Example Inc.\n// {about}", "GPL-2.0"),
+        "b.py": ("# Copyright (c) 2020 Example Inc.\n# Released under the MIT License.", "MIT"),
+        "c.cs": (f"// {reserved}\n// Licensed under the MIT License.", "MIT"),
+        "one_line.js": (f"/* {reserved} Licensed under the MIT License. {about}. */ sort();", "MIT"),
+        "wrapped.py": (f"# {about}. Released under the MIT\n# License. {about}.", "MIT"),
+        "no_stop.py": (f"# {about}. Released under the ISC License\n# {about}", "ISC"),
+        "version.c": (f"// {about}. Eclipse Public License v. 2.0. {about}.", "EPL-2.0"),
+        "best.sh": (f"# Released under the MIT License.\n# {about}\n# SPDX-License-Identifier: Zlib", "Zlib"),
+        "first.sh": ("# Released under the MIT License.\nsort\n# SPDX-License-Identifier: Zlib", "MIT"),
+        "reserved.c": (f"// {reserved}\n// {about}", licenses.RIGHTS_RESERVED),
+        "none.c": (f"// {about}.\n// You need a license to fish here.", None),
+    }
+    found = scanned(spark, {path: text for path, (text, _) in cases.items()})
+    assert {path: name for path, (name, _) in found.items()} == {path: name for path, (_, name) in cases.items()}
+
+
 def test_similarity_is_the_cosine_of_dense_vectors(spark):
     templates = {"x": "red green blue green", "y": "blue sky", "z": "other words"}
     notices = {"first": "green green blue sea", "second": "blue sky"}
