@@ -2,6 +2,7 @@
 
 import random
 import re
+from contextlib import contextmanager
 
 import duckdb
 import pyarrow as pa
@@ -12,7 +13,8 @@ from codestrata.llm import specifications
 from tests.building import frame
 
 # Names that the operators use for columns of their own.
-CLASHING = "document fields kept copies copy_no node chain block spans own weight rank _rank odd.name".split()
+CLASHING = """document fields kept copies copy_no node chain block spans own weight rank _rank odd.name token_ids round_trip
+    removed_spans n_removed_lines shuffle_key groups position bucket path step key part place size shard slot""".split()
 
 
 def documents(spark: SparkSession, values, schema: str = "doc_id bigint, text string") -> DataFrame:
@@ -37,3 +39,15 @@ def stated_result(name: str, source_dir: str) -> pa.Table:
 
 def runs_python(result: DataFrame) -> bool:
     return bool(re.search("Python|InArrow|Pandas", result._jdf.queryExecution().executedPlan().toString()))
+
+
+@contextmanager
+def settings(spark: SparkSession, changed: dict):
+    before = {key: spark.conf.get(key) for key in changed}
+    try:
+        for key, value in changed.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
