@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codestrata.llm import (
+    alignment,
     exact_dedup,
     fingerprints,
     licenses,
@@ -12,11 +13,14 @@ from codestrata.llm import (
     near_dedup,
     preferences,
     quality,
+    sharding,
     toxicity,
 )
 from codestrata.llm.minhash import MinHash
 from codestrata.llm.pieces import PieceCodec
+from codestrata.llm.prefix_trie import prefix_trie
 from codestrata.llm.tables import read_documents, read_table, training_examples
+from codestrata.llm.token_groups import TokenizerPair
 from codestrata.llm.training import held_out, load_model, save_model
 
 
@@ -94,6 +98,44 @@ def encode_pieces(spark: SparkSession, source_dir: str, model_path: str | None =
     return encoded.select("doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"), "token_ids", "round_trip")
 
 
+def align_tokens(
+    spark: SparkSession, source_dir: str, byte_level_path: str | None = None, piece_path: str | None = None
+) -> DataFrame:
+    """Measure for each document how two tokenizers line up, with a checksum of its groups of tokens."""
+    checksum = F.expr("IF(groups = '', '', sha2(groups, 256)) AS groups_sha256")
+    tokenizer_pair = TokenizerPair.read(byte_level_path, piece_path)
+    return alignment.align_tokenizers(read_documents(spark, source_dir), tokenizer_pair, checksum).documents
+
+
+def map_vocabularies(
+    spark: SparkSession, source_dir: str, byte_level_path: str | None = None, piece_path: str | None = None
+) -> DataFrame:
+    """Count the documents in which each id of one tokenizer lines up with each id of another, and mark the best."""
+    docs, tokenizer_pair = read_documents(spark, source_dir), TokenizerPair.read(byte_level_path, piece_path)
+    return alignment.align_tokenizers(docs, tokenizer_pair, F.lit("").alias("groups")).pairs
+
+
+def find_shared_prefixes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List the sequences of first turns in the table ``conversations``, with how many start with each."""
+    return prefix_trie(read_table(spark, source_dir, "conversations")).nodes
+
+
+def shard_documents(
+    spark: SparkSession, source_dir: str, n_shards: int = sharding.N_SHARDS, shards_dir: str | None = None
+) -> DataFrame:
+    """Deal the documents into shards of nearly equal bytes, written to ``shards_dir`` if given, and list their places.
+
+    ``law`` names what the shards keep equal. Under it another number of shards moves rows between the existing ones,
+    so the list offers no ``grown_shard``.
+    """
+    sharded = sharding.shard_documents(read_table(spark, source_dir, "documents"), n_shards)
+    if shards_dir:
+        sharding.write_shards(sharded, shards_dir)
+        sharded = spark.read.schema(sharded.schema).parquet(shards_dir)
+    checksum, law = "crc32(coalesce(text, '')) AS text_crc32", "'bytes' AS law"
+    return sharded.selectExpr("doc_id", "size", checksum, law, "shard", "slot", "CAST(NULL AS int) AS grown_shard")
+
+
 def _scored(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
     scored = docs.select("doc_id", held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
