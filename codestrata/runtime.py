@@ -5,7 +5,7 @@ import sys
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -154,6 +154,22 @@ def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], unfinished
         previous = folder
 
 
+def in_stages(rows: DataFrame, stages: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply each stage to the materialised result of the one before.
+
+    Once a result is written, its input and whatever its stage materialised on the way are removed.
+    """
+    spark, previous = rows.sparkSession, None
+    for stage in stages:
+        folder = files.TemporaryFolder(spark, _short_lived_root.get() or _scratch_root(spark))
+        with short_lived_scratch(spark):
+            rows = _stored(stage(rows), f"{folder.path}/rows")
+        if previous:
+            previous.remove()
+        previous = folder
+    return rows
+
+
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """:func:`materialize` several independent frames at once."""
     return in_parallel(frames[0].sparkSession, *(partial(materialize, rows) for rows in frames))

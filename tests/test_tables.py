@@ -1,5 +1,6 @@
 """Updating tables, the warehouse around them, and shared scratch space."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -77,3 +78,12 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=runtime.CHECKPOINT_DIR):
         runtime.scratch_path(session, "stage")
+
+
+def test_a_chain_of_stages_keeps_only_its_last_result(spark):
+    def doubled(numbers):
+        return runtime.materialize(numbers).selectExpr("2 * id AS id")
+
+    with runtime.short_lived_scratch(spark):
+        assert rows(runtime.in_stages(spark.range(3), [doubled] * 3)) == [(0,), (8,), (16,)]
+        assert len(list(Path(runtime.scratch_path(spark, "probe")).parent.rglob("_SUCCESS"))) == 1
