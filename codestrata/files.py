@@ -38,6 +38,13 @@ def children(spark: SparkSession, path: str, hidden: bool = False) -> list[str]:
     return [name for name in names if hidden or not name.startswith(".")]
 
 
+def file_sizes(spark: SparkSession, path: str) -> dict[str, int]:
+    """The size of each file directly inside a folder, hidden ones too; none if the folder is missing."""
+    system, folder = _locate(spark, path)
+    listed = system.listStatus(folder) if system.exists(folder) else ()
+    return {status.getPath().getName(): status.getLen() for status in listed if status.isFile()}
+
+
 def has_folders(spark: SparkSession, path: str) -> bool:
     """Whether a folder holds any other folder."""
     system, folder = _locate(spark, path)

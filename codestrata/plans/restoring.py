@@ -2,7 +2,7 @@
 
 Extracts are read from the ``staged_extracts`` export, or from a staging folder if ``staging_dir`` is given.
 Only the newest extract of a project and kind is ever loaded, even if it is empty. An extract is restored as
-it was archived, so records that it repeats stay repeated.
+it was archived, so records that it repeats stay repeated. Many tasks share an extract of more than ``part_bytes``.
 """
 
 from collections.abc import Sequence
@@ -15,10 +15,10 @@ from codestrata.operators.inventory import count_rows
 from codestrata.plans.tables import open_tables
 from codestrata.runtime import in_parallel, materialize, scratch_path
 from codestrata.schemas import PROJECT, declare
-from codestrata.sources import extracts
+from codestrata.sources import extracts, splitting
 from codestrata.sources.exports import Exports
 from codestrata.sources.extracts import EXTRACT, KIND_OF_TABLE, KINDS, Kind
-from codestrata.sources.staging import StagingArea
+from codestrata.sources.staging import BYTES_PER_PART, StagingArea
 from codestrata.sources.table import Table
 from codestrata.sources.warehouse import LOADED_FOR, Warehouse
 
@@ -58,34 +58,50 @@ def stage_extracts(
 
 
 def restore_warehouse(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, staging_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    staging_dir: str | None = None,
+    part_bytes: int = BYTES_PER_PART,
 ) -> DataFrame:
     """Load all eight extract-backed tables, and report the rows loaded and records rejected per extract."""
     warehouse = Warehouse(spark, warehouse_dir)
-    newest = _newest(spark, source_dir, staging_dir, KINDS)
+    newest = _newest(spark, source_dir, staging_dir, part_bytes, KINDS)
     load_extracts(warehouse, newest, KINDS)
     return load_report(warehouse, newest)
 
 
 def restore_commits(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, staging_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    staging_dir: str | None = None,
+    part_bytes: int = BYTES_PER_PART,
 ) -> DataFrame:
     """Load ``git_commits`` from the newest commit extracts, turning local times back into instants."""
-    return _restore(spark, source_dir, warehouse_dir, staging_dir, "git_commits")
+    return _restore(spark, source_dir, warehouse_dir, staging_dir, part_bytes, "git_commits")
 
 
 def restore_commit_changes(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, staging_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    staging_dir: str | None = None,
+    part_bytes: int = BYTES_PER_PART,
 ) -> DataFrame:
     """Load ``git_commits_changes`` from the newest change extracts, which do not record a file's position."""
-    return _restore(spark, source_dir, warehouse_dir, staging_dir, "git_commits_changes").drop("file_no")
+    return _restore(spark, source_dir, warehouse_dir, staging_dir, part_bytes, "git_commits_changes").drop("file_no")
 
 
 def restore_issues(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, staging_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    staging_dir: str | None = None,
+    part_bytes: int = BYTES_PER_PART,
 ) -> DataFrame:
     """Load ``jira_issues`` from the newest issue extracts, taking the project from the file name."""
-    return _restore(spark, source_dir, warehouse_dir, staging_dir, "jira_issues")
+    return _restore(spark, source_dir, warehouse_dir, staging_dir, part_bytes, "jira_issues")
 
 
 def load_extracts(warehouse: Warehouse, chosen: DataFrame, kinds: Sequence[Kind]) -> None:
@@ -123,17 +139,26 @@ def _rejects(warehouse: Warehouse) -> Table:
     return warehouse.table("rejected_extract_records", columns)
 
 
-def _newest(spark: SparkSession, source_dir: str, staging_dir: str | None, kinds: Sequence[Kind]) -> DataFrame:
+def _newest(
+    spark: SparkSession, source_dir: str, staging_dir: str | None, part_bytes: int, kinds: Sequence[Kind]
+) -> DataFrame:
     if staging_dir:
-        return StagingArea(spark, staging_dir).read_newest(kinds)
-    listing = extracts.identify(Exports(spark, source_dir)["staged_extracts"])
-    return extracts.newest(listing.where(F.col("kind").isin([kind.name for kind in kinds])))
+        return StagingArea(spark, staging_dir, part_bytes).read_newest(kinds)
+    staged = Exports(spark, source_dir)["staged_extracts"]
+    listing = extracts.identify(staged.select("file_name")).where(F.col("kind").isin([kind.name for kind in kinds]))
+    chosen = staged.join(materialize(extracts.newest(listing).select("file_name")), "file_name", "left_semi")
+    return extracts.identify(splitting.pieces_of_values(chosen, part_bytes))
 
 
 def _restore(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None, staging_dir: str | None, table: str
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None,
+    staging_dir: str | None,
+    part_bytes: int,
+    table: str,
 ) -> DataFrame:
     warehouse = Warehouse(spark, warehouse_dir)
     kinds = [KIND_OF_TABLE[table]]
-    load_extracts(warehouse, _newest(spark, source_dir, staging_dir, kinds), kinds)
+    load_extracts(warehouse, _newest(spark, source_dir, staging_dir, part_bytes, kinds), kinds)
     return warehouse[table]

@@ -11,6 +11,7 @@ Below one folder, each export is either JSON lines or a tree of documents::
 
 A version's folder has ``-`` for each ``/`` in its name. Pages and reports are dated by their modification
 time. Every file of a snapshot counts, empty or hidden; elsewhere, files whose names start with a dot do not.
+A large refactoring report is cut between its commits, into rows that share its id.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +19,9 @@ from pyspark.sql import functions as F
 
 from codestrata import files
 from codestrata.functions import paths
+from codestrata.runtime import materialize
 from codestrata.schemas import EXPORTS, PROJECT, ddl
-from codestrata.sources import trees
+from codestrata.sources import splitting, trees
 from codestrata.sources.tag_logs import tag_versions
 
 # For each tree, its columns in terms of a file's "steps" below the export's folder and its "content".
@@ -48,21 +50,32 @@ def available(spark: SparkSession, raw_dir: str) -> list[str]:
     return [name for name in EXPORTS if f"{name}.jsonl" in names or name in names & _TREES.keys()]
 
 
-def read_raw(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
+def read_raw(spark: SparkSession, raw_dir: str, name: str, range_bytes: int = splitting.RANGE_BYTES) -> DataFrame:
     """One export from its files. A JSON line that does not fit the export's columns is an error."""
     if files.exists(spark, f"{raw_dir}/{name}.jsonl"):
         return spark.read.json(f"{raw_dir}/{name}.jsonl", schema=ddl(EXPORTS[name]), mode="FAILFAST")
-    root = spark.range(1).select(F.lit(files.qualified(spark, f"{raw_dir}/{name}")).alias("folder"))
+    folder = files.qualified(spark, f"{raw_dir}/{name}")
+    root = spark.range(1).select(F.lit(folder).alias("folder"))
     listed = trees.list_files(root, shared_levels=2).where("contains(path, '/')")
     if name != "source_files":
         listed = listed.where(~paths.file_name("path").startswith("."))
-    rows = trees.with_content(listed).withColumn("steps", F.split("path", "/"))
-    rows = rows.selectExpr("steps[0] AS project_name", *_TREES[name])
+    rows = _reports(listed, folder, range_bytes) if name == "refactoring_reports" else trees.with_content(listed)
+    rows = rows.withColumn("steps", F.split("path", "/")).selectExpr("steps[0] AS project_name", *_TREES[name])
     if "version_path" in rows.columns:
         rows = _with_version(rows, read_raw(spark, raw_dir, "tag_logs"))
     return rows.select(*EXPORTS[name])
 
 
+def _reports(listed: DataFrame, folder: str, range_bytes: int) -> DataFrame:
+    listed, is_large = materialize(listed), F.col("n_bytes") > range_bytes
+    whole = trees.with_content(listed.where(~is_large))
+    if listed.where(is_large).isEmpty():
+        return whole
+    large = listed.where(is_large).selectExpr("path AS file_name", "n_bytes", "true AS is_json")
+    pieces = splitting.pieces_of_files(large, folder, range_bytes).withColumnRenamed("file_name", "path")
+    return whole.unionByName(pieces.join(listed.where(is_large), "path"))
+
+
 def _with_version(rows: DataFrame, tag_logs: DataFrame) -> DataFrame:
     """Name each version as its tag does; a folder without a tag keeps its own name."""
     folder = [*PROJECT, "version_path"]

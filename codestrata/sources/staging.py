@@ -1,7 +1,7 @@
 """The staging folder, where extracts wait to be loaded.
 
 An extract is either a single file at the top of the folder, as other tools deliver it, or a folder of parts
-written by Spark, so that a large project is written and read by many tasks::
+written by Spark. Either way, many tasks read a large project::
 
     ab_JIRA_ISSUES_2022-03-07_16-27-25.csv
     kind=GIT_COMMITS/run=1/file_name=ab_GIT_COMMITS_2024-06-01_12-00-00.csv/part-...
@@ -20,14 +20,14 @@ from codestrata.frames import Projects, empty, for_projects, look_up, union_all
 from codestrata.functions.times import parse_extract_stamp
 from codestrata.runtime import materialize, session_defaults, spread, task_count
 from codestrata.schemas import ddl, declare
-from codestrata.sources import extracts, trees
+from codestrata.sources import extracts, splitting, trees
 from codestrata.sources.extracts import STAMP_FORMAT, Kind
 
 BYTES_PER_PART = 8 * 2**20
 _RECORDS_PER_PART = 20_000
 _COMPLETE = "_complete"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_PARTS = declare("file_name string, run int, part string, content string")
+_PARTS = declare("file_name string, run int, part string, content string, n_bytes bigint")
 
 
 def checked_stamp(stamp: str | None) -> str:
@@ -37,7 +37,7 @@ def checked_stamp(stamp: str | None) -> str:
 
 
 class StagingArea:
-    """The extracts under ``path``."""
+    """The extracts under ``path``. They are written and read in parts of about ``bytes_per_part``."""
 
     def __init__(self, spark: SparkSession, path: str, bytes_per_part: int = BYTES_PER_PART):
         self.spark = spark
@@ -78,18 +78,24 @@ class StagingArea:
         """
         runs_by_kind = [self._complete_runs(kind) for kind in kinds]
         runs = [run for of_kind in runs_by_kind for run in of_kind]
-        listed = files.children(self.spark, self.path, hidden=True)
-        delivered = [name for name in listed if name.endswith((".csv", ".json"))]
+        listed = files.file_sizes(self.spark, self.path)
+        delivered = {name: size for name, size in listed.items() if name.endswith((".csv", ".json"))}
         parts = extracts.identify(self._written_parts(runs).unionByName(self._delivered_files(delivered)))
         parts = parts.where(F.col("kind").isin([kind.name for kind in kinds]))
         if stamp is not None:
             parts = parts.where(F.col("staged_at") == parse_extract_stamp(F.lit(checked_stamp(stamp))))
         contested = delivered or any(len(of_kind) > 1 for of_kind in runs_by_kind)
         parts = _in_force(parts, projects) if contested else for_projects(parts, projects)
+        large = parts.where(F.col("n_bytes") > self.bytes_per_part)
         parts = spread(parts, sum(files.size_in_bytes(self.spark, run) for run in runs))
         # A part of a JSON extract holds one small report per line.
         documents = r"IF(run > 0 AND endswith(file_name, '.json'), split(content, '\r\n'), array(content))"
-        return parts.withColumn("content", F.expr(f"explode({documents})")).drop("run", "part")
+        parts = parts.withColumn("content", F.expr(f"explode({documents})")).drop("run", "part", "n_bytes")
+        if max(delivered.values(), default=0) <= self.bytes_per_part:
+            return parts
+        large = large.selectExpr("file_name", "n_bytes", "endswith(file_name, '.json') AS is_json")
+        pieces = splitting.pieces_of_files(large, files.qualified(self.spark, self.path), self.bytes_per_part)
+        return parts.unionByName(extracts.identify(pieces))
 
     def _complete_runs(self, kind: Kind) -> list[str]:
         folder = f"{self.path}/kind={kind.name}"
@@ -103,26 +109,28 @@ class StagingArea:
         # Left alone, Spark starts one listing task per project.
         with session_defaults(self.spark, {_LISTING_TASKS: str(task_count(self.spark))}):
             parts = reader.option("basePath", self.path).text(runs, wholetext=True)
-        return parts.selectExpr("file_name", "run", "_metadata.file_name AS part", "content")
+        return parts.selectExpr("file_name", "run", "_metadata.file_name AS part", "content", "0L AS n_bytes")
 
-    def _delivered_files(self, names: list[str]) -> DataFrame:
-        """Single-file extracts, as run 0.
+    def _delivered_files(self, sizes: dict[str, int]) -> DataFrame:
+        """Single-file extracts, as run 0: an empty part with the ``n_bytes`` of each, and the content of small ones.
 
         Spark's scan passes over empty files, so the names are added apart. It also passes over names that start
         with ``_`` or ``.``, so those files are read one by one.
         """
-        if not names:
+        if not sizes:
             return empty(self.spark, _PARTS)
-        named = self.spark.createDataFrame([(name, 0, "", "") for name in names], ddl(_PARTS))
+        named = self.spark.createDataFrame([(name, 0, "", "", size) for name, size in sizes.items()], ddl(_PARTS))
         is_hidden, folder = F.col("file_name").rlike(r"\A[_.]"), F.lit(files.qualified(self.spark, self.path))
         found = [named]
-        if not all(name.startswith(("_", ".")) for name in names):
+        if not all(name.startswith(("_", ".")) for name in sizes):
             scanned = self.spark.read.format("binaryFile").load(f"{self.path}/*.{{csv,json}}")
-            texts = scanned.selectExpr("substring_index(path, '/', -1)", "0", "''", "string(content)")
+            small = scanned.where(F.col("length") <= self.bytes_per_part)
+            texts = small.selectExpr("substring_index(path, '/', -1)", "0", "''", "string(content)", "0L")
             found.append(texts.toDF(*_PARTS).where(~is_hidden))
-        if any(name.startswith(("_", ".")) for name in names):
-            hidden = named.where(is_hidden).drop("content").withColumns({"folder": folder, "path": F.col("file_name")})
-            found.append(trees.with_content(hidden).select(*_PARTS))
+        if any(name.startswith(("_", ".")) for name in sizes):
+            hidden = named.where(is_hidden & (F.col("n_bytes") <= self.bytes_per_part)).drop("content")
+            located = hidden.withColumns({"folder": folder, "path": F.col("file_name")})
+            found.append(trees.with_content(located).select(*_PARTS))
         return union_all(found)
 
 

@@ -3,15 +3,18 @@
 Spark's file sources pass over empty files and over names that start with ``_`` or ``.``, all of which are ordinary
 in a checkout. Tasks here use Arrow's file systems instead, which reach shared disks, HDFS and the common object
 stores. A missing folder, or a store that Arrow cannot reach, is an error.
+
+A checkout is third-party content. Links to folders are never followed, and a link to a file only within the tree.
 """
 
+import os
 import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from codestrata.runtime import task_count
@@ -49,17 +52,43 @@ def with_content(files: DataFrame) -> DataFrame:
     return dealt.withColumn("content", F.arrow_udf(_contents, "binary")("folder", "path").cast("string"))
 
 
+def read_range(folder: Column | str, path: Column | str, start: Column | str, stop: Column | str) -> Column:
+    """The bytes of a file from ``start`` up to ``stop``."""
+    return F.arrow_udf(_ranges, "binary")(folder, path, start, stop)
+
+
 def _entries(folders: pa.Array, paths: pa.Array, recursive: pa.Array) -> pa.Array:
     """What lies in each subfolder; a file stands for itself. Folders have no size."""
     listed = []
     for folder, path, deep in zip(folders.to_pylist(), paths.to_pylist(), recursive.to_pylist()):
         system, root = locate(folder)
         own = system.get_file_info(f"{root}/{path}".rstrip("/"))
-        inside = [own] if own.is_file else system.get_file_info(fs.FileSelector(own.path, recursive=deep))
+        inside = [own] if own.is_file else _walk(system, root, own.path, deep)
         listed.append([(entry.path[len(root) + 1 :], entry.size, entry.mtime) for entry in inside])
     return pa.array(listed, pa.list_(_ENTRY))
 
 
+def _walk(system: fs.FileSystem, root: str, folder: str, deep: bool) -> Iterator[fs.FileInfo]:
+    if not isinstance(system, fs.LocalFileSystem):
+        yield from system.get_file_info(fs.FileSelector(folder, recursive=deep))
+        return
+    inside, waiting = os.path.join(os.path.realpath(root), ""), [folder]
+    while waiting:
+        for entry in list(os.scandir(waiting.pop())):
+            if not entry.is_symlink() or os.path.isfile(entry) and os.path.realpath(entry).startswith(inside):
+                yield system.get_file_info(entry.path)
+            if deep and entry.is_dir(follow_symlinks=False):
+                waiting.append(entry.path)
+
+
+def _ranges(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    for columns in batches:
+        for folder, path, start, stop in zip(*(column.to_pylist() for column in columns)):
+            system, root = locate(folder)
+            with system.open_input_file(f"{root}/{path}") as file:
+                yield pa.array([file.read_at(stop - start, start)], pa.binary())
+
+
 def _contents(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     for folders, paths in batches:
         located = {folder: locate(folder) for folder in folders.unique().to_pylist()}

@@ -32,3 +32,21 @@ def test_importing_again_replaces_only_the_listed_snapshots(spark, tmp_path, war
     imported("first", "1", "2")
     expected = [("1", path, text, len(text.encode()), path.endswith("java")) for path, text in sorted(FILES.items())]
     assert rows(imported("second", "2").drop("project_name")) == [*expected, ("2", "New.JAVA", "n", 1, True)]
+
+
+def test_links_lead_neither_in_circles_nor_out_of_the_checkout(spark, tmp_path, warehouse_dir):
+    check_out(tmp_path, {"checkout/src/deep/A.java": "a", "checkout-private/Secret.java": "made-up secret"})
+    links = {
+        "self": ".",
+        "src/deep/up": "..",
+        "outside": "../checkout-private",
+        "src/Stolen.java": "../../checkout-private/Secret.java",
+        "src/Broken.java": "missing",
+        "src/Alias.java": "deep/A.java",
+    }
+    for link, target in links.items():
+        (tmp_path / "checkout" / link).symlink_to(target)
+    listed = {"project_name": "ab", "version": "1", "folder": str(tmp_path / "checkout")}
+    (tmp_path / "manifest.jsonl").write_text(json.dumps(listed))
+    imported = maintenance.import_snapshot_folders(spark, str(tmp_path / "manifest.jsonl"), warehouse_dir)
+    assert rows(imported, "path", "content") == [("src/Alias.java", "a"), ("src/deep/A.java", "a")]
