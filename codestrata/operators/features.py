@@ -44,13 +44,15 @@ def issue_commit_metrics(released: DataFrame, churn: DataFrame) -> DataFrame:
     )
 
 
-def issue_packages(released: DataFrame, changes: DataFrame) -> DataFrame:
+def issue_packages(released: DataFrame, changes: DataFrame, is_colocated: bool = False) -> DataFrame:
     """One row per issue, existing Java file it changed and version, with the package the file ended up in.
 
-    If the issue's commits moved the file to several places, the smallest path decides.
+    If the issue's commits moved the file to several places, the smallest path decides. Changes that are stored by
+    commit are joined where they lie; others in a way that can split a sweeping commit.
     """
+    edits = java_edits(changes)
     return (
-        look_up(java_edits(changes), released, COMMIT)
+        (edits.join(released, COMMIT) if is_colocated else look_up(edits, released, COMMIT))
         .groupBy(*ISSUE, "old_path", "version", "time_spent")
         .agg(folder(F.min("new_path")).alias("package"))
     )

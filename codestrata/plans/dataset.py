@@ -38,6 +38,17 @@ class Preparation:
             if choice not in known:
                 raise ValueError(f"unknown choice {choice!r}; choose from {', '.join(map(str, known))}")
 
+    @property
+    def label(self) -> str:
+        """The three choices as one name, such as ``p95.frequency.3``."""
+        return f"{self.outliers}.{self.method}.{self.n_classes}"
+
+    @classmethod
+    def from_label(cls, label: str) -> "Preparation":
+        """The preparation whose :attr:`label` a name starts with."""
+        outliers, method, n_classes, *_ = label.split(".")
+        return cls(outliers, method, int(n_classes))
+
 
 def issue_dataset(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, projects: Projects = None
@@ -180,7 +191,7 @@ def _with_all_features(tables: Tables, links: DataFrame, choose: Callable[[DataF
         )
         refactored = features.issue_refactorings(linked, refactorings, "time_spent")
         released = features.released_links(linked, releases)
-        packages = features.issue_packages(released, tables.change_rows).drop("old_path")
+        packages = features.issue_packages(released, tables.change_rows, tables.is_colocated).drop("old_path")
         steps = (lambda: choose(materialize(refactored)), lambda: materialize(packages))
         return [released, *in_parallel(links.sparkSession, *steps)]
 

@@ -106,7 +106,7 @@ def features_by_config(
     )
     timed = links.where("time_spent IS NOT NULL")
     released, churn = features.released_links(timed, releases), features.java_churn(tables.change_rows)
-    packages = features.issue_packages(released, tables.change_rows)
+    packages = features.issue_packages(released, tables.change_rows, tables.is_colocated)
     built = {
         "issue_packages": packages,
         "issue_commit_metrics": features.issue_commit_metrics(features.released_links(links, releases), churn),
@@ -139,7 +139,7 @@ def _released_timed_links(tables: Tables) -> DataFrame:
 
 
 def _issue_packages(tables: Tables) -> DataFrame:
-    return features.issue_packages(_released_timed_links(tables), tables.change_rows)
+    return features.issue_packages(_released_timed_links(tables), tables.change_rows, tables.is_colocated)
 
 
 def _shaped(counts: DataFrame, wide: bool) -> DataFrame:

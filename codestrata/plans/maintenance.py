@@ -5,11 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from codestrata.functions import paths
-from codestrata.runtime import in_parallel
+from codestrata.runtime import in_parallel, task_count
 from codestrata.schemas import FILE, VERSION
 from codestrata.sources import folders, trees
 from codestrata.sources.exports import Exports
-from codestrata.sources.warehouse import Warehouse
+from codestrata.sources.warehouse import COMMIT_TABLES, Warehouse
 
 
 def import_exports(spark: SparkSession, raw_dir: str, source_dir: str) -> DataFrame:
@@ -57,6 +57,22 @@ def query_warehouse(spark: SparkSession, warehouse_dir: str, sql: str) -> DataFr
     return spark.sql(sql)
 
 
+def colocate_warehouse(spark: SparkSession, warehouse_dir: str, n_buckets: int | None = None) -> DataFrame:
+    """Store the five tables of commits in equal buckets, so that joining them by commit needs no shuffle.
+
+    One task reads each bucket; by default there are as many as shuffle partitions. Buckets hash the commit as well as
+    the project, so a huge project fills all of them evenly. Later loads keep the layout.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    if not warehouse.exists():
+        raise FileNotFoundError(f"there is no warehouse at {warehouse_dir}")
+    tables = {name: warehouse.history(name) for name in COMMIT_TABLES}
+    wanted = task_count(spark) if n_buckets is None else n_buckets
+    in_parallel(spark, *(partial(table.bucket, wanted) for table in tables.values()))
+    layout = [(name, table.n_buckets) for name, table in tables.items()]
+    return spark.createDataFrame(layout, "table_name string, n_buckets int")
+
+
 def compact_warehouse(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Rewrite every updated table as one batch, and list the folders that can now be deleted."""
     warehouse = Warehouse(spark, warehouse_dir)

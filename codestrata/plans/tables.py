@@ -23,6 +23,8 @@ class DerivedTables:
     repeats themselves, which then need not shuffle messages, diffs and descriptions first.
     """
 
+    is_colocated = False
+
     def __init__(
         self, spark: SparkSession, source_dir: str, projects: Projects = None, interval_days: int | None = None
     ):
@@ -103,6 +105,11 @@ class StoredTables:
             raise AttributeError(name)
         return for_projects(self._warehouse[table], self._projects)
 
+    @property
+    def is_colocated(self) -> bool:
+        """Whether the changes are read in buckets by commit."""
+        return self._warehouse.history("git_commits_changes").n_buckets is not None
+
     @property
     def links_with_time(self) -> DataFrame:
         """The links, each with its issue's ``time_spent``."""

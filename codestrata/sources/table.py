@@ -116,9 +116,12 @@ class Table:
         else:
             self._stored_as = rows.schema
         number = files.next_number(self.spark, f"{self.path}/rows", f"{_BATCH}=")
-        rows.write.parquet(self._folder("rows", number))
+        self._write_files(rows, number)
         return number
 
+    def _write_files(self, rows: DataFrame, number: int) -> None:
+        rows.write.parquet(self._folder("rows", number))
+
     def _commit_replacing(self, number: int, scope: DataFrame) -> None:
         key = tuple(scope.columns) if self.is_written() else ()
         if key:

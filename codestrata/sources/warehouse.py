@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from codestrata import files
 from codestrata.runtime import scratch_path
-from codestrata.schemas import WAREHOUSE, Schema
+from codestrata.schemas import COMMIT, WAREHOUSE, Schema
+from codestrata.sources import buckets
 from codestrata.sources.table import Table
 
 LOADED_FOR = "loaded_for"
+COMMIT_TABLES = ("git_commits", "git_commits_changes", "git_commit_release", "git_commit_jira", "refactoring_miner")
 
 
 class HistoryTable(Table):
@@ -43,7 +45,51 @@ class HistoryTable(Table):
     def _write_rows(self, rows: DataFrame) -> int:
         if LOADED_FOR not in rows.columns:
             rows = rows.withColumn(LOADED_FOR, F.col("project_name"))
-        return super()._write_rows(rows.sortWithinPartitions("project_name"))
+        return super()._write_rows(rows)
+
+    def _write_files(self, rows: DataFrame, number: int) -> None:
+        super()._write_files(rows.sortWithinPartitions("project_name"), number)
+
+
+class CommitTable(HistoryTable):
+    """A table whose rows belong to commits, and which can be stored in buckets by project and commit.
+
+    Tables with equally many buckets are joined by commit without a shuffle. Once bucketed, a table stays so through
+    every load of all its projects. After a smaller update it is read the plain way until it is compacted.
+    """
+
+    _wanted_buckets: int | None = None
+
+    @property
+    def n_buckets(self) -> int | None:
+        """The number of buckets with which the table is read at present."""
+        batches = self._live_batches()
+        return self._bucketed_batches().get(batches[0].number) if len(batches) == 1 else None
+
+    def bucket(self, n_buckets: int) -> None:
+        """Rewrite the table in buckets, as all later writes will."""
+        if n_buckets < 1:
+            raise ValueError(f"a table needs at least one bucket, got {n_buckets}")
+        if self.n_buckets != n_buckets:
+            self._wanted_buckets = n_buckets
+            self.overwrite(self._current_rows())
+
+    def _bucketed_batches(self) -> dict[int, int]:
+        markers = (name.split(".") for name in files.children(self.spark, f"{self.path}/_buckets"))
+        return {int(number): int(n_buckets) for number, n_buckets in markers}
+
+    def _rows_of(self, number: int) -> DataFrame:
+        if n_buckets := self._bucketed_batches().get(number):
+            return buckets.read(self.spark, self._folder("rows", number), self.schema, COMMIT, n_buckets)
+        return super()._rows_of(number)
+
+    def _write_files(self, rows: DataFrame, number: int) -> None:
+        earlier = self._bucketed_batches()
+        if n_buckets := self._wanted_buckets or earlier.get(max(earlier, default=None)):
+            buckets.write(rows, self._folder("rows", number), COMMIT, n_buckets)
+            files.create_marker(self.spark, f"{self.path}/_buckets/{number}.{n_buckets}")
+        else:
+            super()._write_files(rows, number)
 
 
 class Warehouse:
@@ -81,7 +127,8 @@ class Warehouse:
 
     def history(self, name: str) -> HistoryTable:
         """One of the ten tables."""
-        return HistoryTable(self.spark, f"{self.path}/{name}", WAREHOUSE[name])
+        kind = CommitTable if name in COMMIT_TABLES else HistoryTable
+        return kind(self.spark, f"{self.path}/{name}", WAREHOUSE[name])
 
     def table(self, name: str, schema: Schema | None = None) -> Table:
         """Any table by name. The ten tables bring their own schema."""
