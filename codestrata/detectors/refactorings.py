@@ -34,6 +34,11 @@ _DECLARATION = (
     rf"(?:(\([^()]*+\))\s?(?:throws\s([^{{;]++))?([;{{])|=\s?([^;]++);|;)"
 )
 _PARTS = ("prefix", "type", "name", "parameters", "thrown", "opening", "value")
+_TYPE_HEADER = rf"(?<!\.){java.keyword('class', 'interface', 'enum')}\s{WORD}[^(]*\{{"
+_MEMBER = rf"{java.keyword(*_ACCESS_MODIFIERS)}|{java.METHOD_HEADER}"
+_CHANGED_NAME = rf"{_GAP}[^={_GAP}]*?{WORD_START}({WORD})\s?[=;]"
+# A line that may declare something without an access modifier.
+_WITHOUT_ACCESS = rf"[ \t]*+(?!{'|'.join(_ACCESS_MODIFIERS)}|{_NOT_A_TYPE})[^=;\n]*?[^\s=;] {WORD}\s?[=;]"
 _SUPERTYPES = r"(?:class|interface) [^{\n]*? (?:extends|implements) ([^{\n]*+)"
 _PARAMETER = rf"((?:{TYPE_ARGUMENTS}|[^\s,(<])++)\s({WORD})\s?[,)]"
 _CALL = rf"{WORD_START}({WORD})\s?\("
@@ -249,16 +254,51 @@ def _diff_sides(changes: DataFrame) -> DataFrame:
         }
     )
     both = compute_once(described, "sides", F.array(code_per_hunk("-"), code_per_hunk("+")))
+    both = compute_once(both, "fields", F.array(_fields_per_hunk("-"), _fields_per_hunk("+")))
     return both.selectExpr(
         "* EXCEPT (diff, sides)",
         "stack(2, false, sides[0], sides[1], true, sides[1], sides[0]) AS (added, hunks, others)",
     ).selectExpr(
-        "* EXCEPT (others)",
+        "* EXCEPT (others, fields)",
+        "fields[int(added)] AS fields",
         "array_join(hunks, ' ') AS this_side",
         "replace(array_join(others, ' '), '\\n', ' ') AS other_side",
     )
 
 
+def _fields_per_hunk(sign: str) -> Column:
+    """For each hunk, the names that its changed lines of one sign declare directly in a type.
+
+    Braces are followed through the context lines as well. A block is a type's body if a type's header opens it, or if
+    it directly holds a method or a member with an access modifier.
+    """
+
+    def advance(state: Column, piece: Column) -> Column:
+        block, at = state.blocks[0], state.at + 1
+        # A hunk can close more blocks than it opens. The one around them is then a new one.
+        closed = F.when(F.size(state.blocks) > 1, F.slice(state.blocks, 2, F.size(state.blocks))).otherwise(F.array(at))
+        blocks = F.when(piece.endswith("{"), F.array_prepend(state.blocks, at)).when(piece.endswith("}"), closed)
+        holds_member = F.when(piece.rlike(_MEMBER), block)
+        types = F.array_union(state.types, F.array(holds_member, F.when(piece.rlike(_TYPE_HEADER), at)))
+        name = F.regexp_extract(piece, _CHANGED_NAME, 1)
+        found = F.when(name != "", F.array_append(state.found, F.struct(block.alias("block"), name.alias("name"))))
+        blocks, found = blocks.otherwise(state.blocks), found.otherwise(state.found)
+        return F.struct(at.alias("at"), blocks.alias("blocks"), types.alias("types"), found.alias("found"))
+
+    def in_types(state: Column) -> Column:
+        return F.filter(state.found, lambda each: F.array_contains(state.types, each.block))["name"]
+
+    def fields(hunk: Column) -> Column:
+        own_lines = F.regexp_replace(hunk, rf"(?md)^(?![ \{sign}](?!\{sign}\{sign}))[^\n]*+", "")
+        code = java.bare_code(F.regexp_replace(own_lines, rf"(?md)^\{sign}", f"{_GAP} "))
+        pieces = F.regexp_extract_all(code, F.lit("[^{};]*+[{};]"), 0)
+        return F.when(hunk.rlike(rf"(?md)^\{sign}{_WITHOUT_ACCESS}"), F.aggregate(pieces, start, advance, in_types))
+
+    layout = "struct<at: int, blocks: array<int>, types: array<int>, found: array<struct<block: int, name: string>>>"
+    start = F.expr(f"CAST(struct(0, array(0), array(), array()) AS {layout})")
+    return F.transform(F.split("diff", r"\n(?=@@)"), fields)
+
+
 def _with_bodies(hunks: DataFrame) -> DataFrame:
     """Add the ``signature`` and the whole ``body`` of each outermost method that begins in the changed ``code``.
 
@@ -310,7 +350,8 @@ def _declarations(changes: DataFrame) -> DataFrame:
         .selectExpr("*", *(f"parts[{index}] AS {name}" for index, name in enumerate(_PARTS)))
         .withColumn("access", F.regexp_extract("prefix", java.keyword(*_ACCESS_MODIFIERS), 0))
     )
-    kind = "CASE WHEN parameters <> '' THEN 'Method' WHEN access <> '' THEN 'Attribute' ELSE 'Variable' END"
+    is_field = "access <> '' OR array_contains(fields[hunk_no], name)"
+    kind = f"CASE WHEN parameters <> '' THEN 'Method' WHEN {is_field} THEN 'Attribute' ELSE 'Variable' END"
     signature = "translate(name || parameters, ' \\n', '')"
     body = f"get(filter(bodies, method -> method.signature = {signature}), 0).body"
     value = f"IF(opening = '{{', {body}, IF(opening = ';', '', translate(value, '\\n', ' ')))"

@@ -228,6 +228,10 @@ DIFFS = {
     ],
     "-int a = f();\n-use(a);\n+int total = f();\n+use(total);": ["Rename Variable"],
     "-int a = f();\n+long a = f();": ["Change Variable Type"],
+    " class A {\n-  int count;\n+  long count;": ["Change Attribute Type"],
+    " }\n-static int a = 1;\n+static long a = 1;\n void f() {": ["Change Attribute Type"],
+    " class A {\n int a;\n void f() {\n-int a;\n+long a;\n }": ["Change Variable Type"],
+    "-int a;\n+long a;\n }\n private int b;": ["Change Variable Type"],
     "-use(a + b);\n+int sum = a + b;\n+use(sum);": ["Extract Variable"],
     "-int sum = a + b;\n-use(sum);\n+use(a + b);": ["Inline Variable"],
     "-out.flush();\n+finish();\n@@ -9 +9 @@\n+void finish() {\n+out.flush();\n+}": ["Extract Method"],
@@ -256,6 +260,8 @@ def test_planted_refactorings_are_found_and_nothing_else(spark):
         change("t/java/p/A.java", 2, "s/java/q/B.java", "t/java/q/B.java"),
         change("move", 1, "A.java", "A.java", diff="-private int n;\n-void f(int a) {"),
         change("move", 2, None, "B.java", diff="+private int n;\n+void f(int a) {"),
+        change("plain field", 1, "A.java", "A.java", diff=" class A {\n-int n;"),
+        change("plain field", 2, "B.java", "B.java", diff="+int n;\n public int m;"),
         change("no class", 1, "p/package-info.java", "q/package-info.java"),
         change("no class", 2, "a/module-info.java", "b/module-info.java"),
         change("up", 1, "A.java", "A.java", diff=" class A extends B {\n-void f() {\n-g();\n-}"),
@@ -268,7 +274,7 @@ def test_planted_refactorings_are_found_and_nothing_else(spark):
     found = refactorings.detect_refactorings(frame(spark, EXPORTS["modified_files"], changes))
     expected = [(diff, kind) for diff, kinds in DIFFS.items() for kind in kinds] + list(RENAMES.items())
     expected += [("move", "Move Attribute"), ("move", "Move Method"), ("move", "Extract Class")]
-    expected += [("up", "Pull Up Method"), ("renaming", "Move And Rename Method")]
+    expected += [("up", "Pull Up Method"), ("renaming", "Move And Rename Method"), ("plain field", "Move Attribute")]
     assert rows(found, "commit_hash", "refactoring_type") == sorted(expected)
 
 
