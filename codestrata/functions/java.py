@@ -1,6 +1,6 @@
 """Lexical measures of Java source text.
 
-:func:`bare_code` removes what is not code; the other expressions take its result. A token is a literal closed
+:func:`bare_code` removes what is not code; the expressions over ``code`` take its result. A token is a literal closed
 on its line, a word (Unicode letters, digits, ``_`` and ``$``), ``&&``, ``||`` or any other single character
 that is not white space. Several patterns open with a lookahead for their first character, which only saves time.
 """
@@ -20,6 +20,8 @@ _STRING = r'(")(?:[^"\\\n]++|\\[^\n])*+"'
 _CHARACTER = r"(')(?:[^'\\\n]++|\\[^\n])*+'"
 _LINE_COMMENT = r"//[^\n]*+"
 _BLOCK_COMMENT = r"/\*(?:[^*\n]++|\*(?!/))*+(\n)?(?:[^*]++|\*(?!/))*+(?:\*/)?"
+# Group 2 is the token, or empty at the end of the file.
+_GAP_AND_TOKEN = rf"(?U)(?:\s++|{_LINE_COMMENT}|{_BLOCK_COMMENT})*+({WORD}|{_STRING}|{_CHARACTER}|&&|\|\||\S|\z)"
 _DOTTED_NAME = rf"{WORD}(?:\s?\.\s?{WORD})*+"
 
 
@@ -50,6 +52,22 @@ def bare_code(content: Column | str) -> Column:
     return F.regexp_replace(F.regexp_replace(code, r"(?U)[\s&&[^\n]]+", " "), r" ?\n[ \n]*", "\n")
 
 
+def tokens(content: Column | str) -> Column:
+    """The tokens of the source itself, literals with their text."""
+    return F.array_remove(F.regexp_extract_all(content, F.lit(_GAP_AND_TOKEN), 2), "")
+
+
+def token_lines(content: Column | str) -> Column:
+    """The line from 1 of each of :func:`tokens`, followed by that of the end of the file."""
+
+    def breaks_and_dot(found: Column) -> Column:
+        n_breaks = F.octet_length(found) - F.octet_length(F.replace(found, F.lit("\n")))
+        return F.concat(F.repeat(F.lit("\n"), n_breaks), F.lit("."))
+
+    dots = F.array_join(F.transform(F.regexp_extract_all(content, F.lit(_GAP_AND_TOKEN), 0), breaks_and_dot), "")
+    return F.flatten(F.transform(F.split(dots, "\n"), lambda line, index: F.array_repeat(index + 1, F.length(line))))
+
+
 def token_count(code: Column | str) -> Column:
     """The number of tokens."""
     return F.regexp_count(code, F.lit(rf"{WORD}|&&|\|\||[^ \n]")).cast("bigint")

@@ -94,6 +94,12 @@ def method_changes(revisions: DataFrame) -> DataFrame:
     )
 
 
+def supertypes(clauses: Column) -> Column:
+    """The plain or dotted names that a type extends or implements, from the code between its name and its body."""
+    names = F.regexp_extract_all(_outside_angle_brackets(clauses), F.lit(_SUPERTYPE))
+    return F.transform(names, lambda name: F.regexp_replace(name, r"\s", ""))
+
+
 def _per_distinct_code(
     files: DataFrame, describe: Callable[[DataFrame], DataFrame], key: Sequence[str] = FILE
 ) -> DataFrame:
@@ -142,13 +148,12 @@ def _types(codes: DataFrame) -> DataFrame:
         .withColumn("type_no", F.expr("row_number() OVER (PARTITION BY code_id ORDER BY owner)"))
     )
     kind, name, clauses = (F.regexp_extract("header", _TYPE_HEADER, group) for group in (1, 2, 3))
-    supertypes = F.regexp_extract_all(_outside_angle_brackets(clauses), F.lit(_SUPERTYPE))
     package = F.coalesce(java.declared_package("code"), F.lit("")).alias("java_package")
     return found.join(codes.select("code_id", package, java.imports("code").alias("imports")), "code_id").select(
         *("code_id", "type_no", "java_package"),
         name.alias("type_name"),
         kind.alias("kind"),
-        F.transform(supertypes, lambda supertype: F.regexp_replace(supertype, r"\s", "")).alias("supertypes"),
+        supertypes(clauses).alias("supertypes"),
         *("n_methods", "n_public_fields", "imports"),
     )
 

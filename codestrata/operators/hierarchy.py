@@ -17,9 +17,8 @@ def type_hierarchy(types: DataFrame) -> DataFrame:
     The depth is the longest of the shortest routes to its ancestors. Unknown supertypes lead nowhere, a name that
     several types share means them all, and no type is its own ancestor even in a cycle.
     """
-    full_name = f"{_IN_OWN_PACKAGE.format('type_name')} AS full_name"
-    named = materialize(types.selectExpr("*", "struct(path, type_no) AS node", full_name))
-    parents = materialize(_parent_edges(named))
+    named = named_types(types)
+    parents = materialize(resolve(named, "supertypes", named))
     figures = [
         named.select(*VERSION, "node", "full_name"),
         parents.selectExpr(*VERSION, "target AS node", "true AS has_child"),
@@ -39,8 +38,14 @@ def type_hierarchy(types: DataFrame) -> DataFrame:
     )
 
 
-def _parent_edges(named: DataFrame) -> DataFrame:
-    """From each type to the other types that its supertypes name.
+def named_types(types: DataFrame) -> DataFrame:
+    """The declared types, materialised, with their ``full_name`` and the ``node`` that stands for them in edges."""
+    full_name = f"{_IN_OWN_PACKAGE.format('type_name')} AS full_name"
+    return materialize(types.selectExpr("*", "struct(path, type_no) AS node", full_name))
+
+
+def resolve(users: DataFrame, names: str, named: DataFrame) -> DataFrame:
+    """Edges from each type of ``users`` to the other ``named`` types that the entries of its list ``names`` mean.
 
     A dotted name stands as it is. A plain one means the first import of that name, else a declared type of the own
     package, else one of the first wholly imported package that declares it.
@@ -51,7 +56,7 @@ def _parent_edges(named: DataFrame) -> DataFrame:
         ELSE array_prepend(
             transform(filter(imports, each -> endswith(each, '*')), each -> replace(each, '*', name)),
             {_IN_OWN_PACKAGE.format("name")}) END"""
-    candidates = named.selectExpr("*", "explode(supertypes) AS name").selectExpr(
+    candidates = users.selectExpr("*", f"explode({names}) AS name").selectExpr(
         *VERSION, "node AS source", "name", f"posexplode({meanings}) AS (preference, full_name)"
     )
     declared = look_up(candidates, named.selectExpr(*VERSION, "full_name", "node AS target"), [*VERSION, "full_name"])

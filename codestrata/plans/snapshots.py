@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from codestrata.detectors import statements
 from codestrata.frames import Projects, look_up
-from codestrata.operators import declarations, hierarchy, lineage, snapshots
+from codestrata.operators import clones, declarations, dependencies, hierarchy, lineage, snapshots
 from codestrata.plans.resuming import UNITS_PER_STEP, process_pending
 from codestrata.plans.tables import DerivedTables
 from codestrata.schemas import VERSION
@@ -63,6 +64,21 @@ def type_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
     return hierarchy.type_hierarchy(declarations.types(Exports(spark, source_dir).all_sources()))
 
 
+def type_dependencies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fan-in, fan-out and cycle size of every Java type, with names resolved across its snapshot."""
+    return dependencies.type_dependencies(Exports(spark, source_dir).all_sources())
+
+
+def statement_smells(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The lines with magic numbers, long names or statements, complex conditions, or a switch without a default."""
+    return statements.statement_smells(Exports(spark, source_dir).all_sources())
+
+
+def code_clones(spark: SparkSession, source_dir: str, window_tokens: int = clones.WINDOW_TOKENS) -> DataFrame:
+    """Every stretch of method code that is duplicated elsewhere in its snapshot."""
+    return clones.code_clones(Exports(spark, source_dir).all_sources(), window_tokens)
+
+
 def walk_versions(
     spark: SparkSession,
     source_dir: str,
