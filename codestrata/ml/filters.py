@@ -1,79 +1,128 @@
 """Named preprocessing filters over a wide dataset. Keys and targets pass through unchanged.
 
-A filter is fitted by one aggregation that yields a row per feature, and is then a plain projection.
+Fitting a filter gives *formulas*: for each feature that it keeps, SQL over that feature's value ``{0}``. They are a
+plain projection that also suits rows which the fit never saw. A resampling filter changes the training rows instead.
 """
 
 import inspect
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from codestrata.frames import quoted
-from codestrata.operators.columns import feature_columns, restrict_features
-from codestrata.operators.statistics import anova_ranking, stacked
+from codestrata.ml import entropy, oversampling, subsets
+from codestrata.operators.columns import feature_columns, widen
+from codestrata.operators.statistics import anova_ranking, value_profile
+from codestrata.runtime import materialize
 
+Formulas = dict[str, str]
 
-def _profile(wide: DataFrame) -> dict[str, Row]:
-    """The ``low``, ``high``, ``mean`` and ``deviation`` of each feature that is not constant."""
-    features = feature_columns(wide)
-    figures = ("min(value) AS low", "max(value) AS high", "avg(value) AS mean", "stddev(value) AS deviation")
-    rows = stacked(wide, features).groupBy("position").agg(*map(F.expr, figures)).where("low < high").collect()
-    return {features[row.position]: row for row in rows}
+_UNCHANGED = "{0}"
 
 
-def _rewrite(wide: DataFrame, formulas: dict[str, str], otherwise: float = 0.0) -> DataFrame:
-    features = feature_columns(wide)
-    return wide.selectExpr(
-        *(
-            f"{formulas.get(name, f'{float(otherwise)!r}D')} AS {quoted(name)}" if name in features else quoted(name)
-            for name in wide.columns
-        )
-    )
-
-
-def min_max(wide: DataFrame, low: float = 0.0, high: float = 1.0) -> DataFrame:
+def min_max(wide: DataFrame, low: float = 0.0, high: float = 1.0) -> Formulas:
     """Scale every feature to the range ``low`` to ``high``. A constant feature becomes ``low``."""
-    formulas = {
-        name: f"({quoted(name)} - {seen.low!r}D) / {seen.high - seen.low!r}D * {float(high - low)!r}D + {float(low)!r}D"
-        for name, seen in _profile(wide).items()
+    return dict.fromkeys(feature_columns(wide), f"{float(low)!r}D") | {
+        name: f"({{0}} - {seen.low!r}D) / {seen.high - seen.low!r}D * {float(high - low)!r}D + {float(low)!r}D"
+        for name, seen in value_profile(wide, feature_columns(wide)).items()
     }
-    return _rewrite(wide, formulas, low)
 
 
-def z_score(wide: DataFrame) -> DataFrame:
+def z_score(wide: DataFrame) -> Formulas:
     """Give every feature mean 0 and standard deviation 1. A constant feature becomes 0."""
-    profile = _profile(wide).items()
-    return _rewrite(wide, {name: f"({quoted(name)} - {seen.mean!r}D) / {seen.deviation!r}D" for name, seen in profile})
+    profile = value_profile(wide, feature_columns(wide))
+    scaled = {name: f"({{0}} - {seen.mean!r}D) / {seen.deviation!r}D" for name, seen in profile.items()}
+    return dict.fromkeys(feature_columns(wide), "0D") | scaled
 
 
-def logarithm(wide: DataFrame) -> DataFrame:
+def logarithm(wide: DataFrame) -> Formulas:
     """Replace every feature x with ``sign(x) * ln(1 + |x|)``, which tames long tails."""
-    return _rewrite(
-        wide, {name: f"signum({quoted(name)}) * log1p(abs({quoted(name)}))" for name in feature_columns(wide)}
-    )
+    return dict.fromkeys(feature_columns(wide), "signum({0}) * log1p(abs({0}))")
 
 
-def drop_constant(wide: DataFrame) -> DataFrame:
+def drop_constant(wide: DataFrame) -> Formulas:
     """Remove the features that have one value throughout."""
-    return restrict_features(wide, list(_profile(wide)))
+    return dict.fromkeys(value_profile(wide, feature_columns(wide)), _UNCHANGED)
 
 
-def select_best(wide: DataFrame, n_features: int = 20) -> DataFrame:
-    """Keep the ``n_features`` features that best separate the classes in ``class_value``."""
+def select_best(wide: DataFrame, n_features: int = 20) -> Formulas:
+    """Keep the ``n_features`` features that each best separate the classes in ``class_value``."""
     ranking = anova_ranking(wide, feature_columns(wide), "class_value")
-    return restrict_features(wide, [row.feature for row in ranking.where(f"feature_rank <= {n_features:d}").collect()])
+    return {row.feature: _UNCHANGED for row in ranking.where(f"feature_rank <= {n_features:d}").collect()}
+
+
+def discretize(wide: DataFrame) -> Formulas:
+    """Replace every feature with the number of its bin, among the intervals that best separate the classes."""
+    return binned(feature_columns(wide), _entropy_cuts(wide))
+
+
+def select_subset(wide: DataFrame) -> Formulas:
+    """Keep a set of features that together tell the classes apart, with little redundancy."""
+    return dict.fromkeys(subsets.select_subset(wide, _entropy_cuts(wide)).picks, _UNCHANGED)
+
+
+def rebalance(wide: DataFrame, n_neighbours: int = oversampling.N_NEIGHBOURS, seed: int = 0) -> DataFrame:
+    """Even out the classes with synthetic rows that lie between similar issues."""
+    balanced = materialize(oversampling.oversample(wide, n_neighbours, seed))
+    return widen(balanced, {"features": feature_columns(wide)}).select(*map(quoted, wide.columns))
+
+
+_RESAMPLING = (rebalance,)
+FILTERS = {
+    each.__name__: each
+    for each in (min_max, z_score, logarithm, drop_constant, select_best, discretize, select_subset, *_RESAMPLING)
+}
+
 
+@dataclass(frozen=True)
+class Filter:
+    """One of :data:`FILTERS` with its options. Calling it fits it to a dataset and gives that dataset filtered."""
 
-FILTERS = {each.__name__: each for each in (min_max, z_score, logarithm, drop_constant, select_best)}
+    name: str
+    options: dict
 
+    def __call__(self, wide: DataFrame) -> DataFrame:
+        return self.fit(wide)[0]
 
-def named_filter(name: str, options: dict | None = None) -> Callable[[DataFrame], DataFrame]:
-    """One of :data:`FILTERS` with its options filled in. An unknown name or option fails before any work."""
+    def fit(self, training: DataFrame) -> tuple[DataFrame, Formulas]:
+        """The filtered training rows, and the formulas for any other rows."""
+        function = FILTERS[self.name]
+        if function in _RESAMPLING:
+            return function(training, **self.options), dict.fromkeys(feature_columns(training), _UNCHANGED)
+        formulas = function(training, **self.options) if feature_columns(training) else {}
+        return rewrite(training, formulas), formulas
+
+
+def named_filter(name: str, options: dict | None = None) -> Filter:
+    """A filter by name. An unknown name or option fails before any work."""
     if name not in FILTERS:
         raise ValueError(f"unknown filter {name!r}; choose from {', '.join(FILTERS)}")
     unknown = (options or {}).keys() - list(inspect.signature(FILTERS[name]).parameters)[1:]
     if unknown:
         raise ValueError(f"the filter {name!r} has no options {sorted(unknown)}")
-    return partial(FILTERS[name], **(options or {}))
+    return Filter(name, options or {})
+
+
+def named_filters(names: Sequence[str], options: dict[str, dict] | None = None) -> list[Filter]:
+    """Filters to apply in turn, with the ``options`` of each under its name."""
+    if unused := (options or {}).keys() - set(names):
+        raise ValueError(f"options were given for filters that are not applied: {sorted(unused)}")
+    return [named_filter(name, (options or {}).get(name)) for name in names]
+
+
+def binned(features: Sequence[str], cuts: dict[str, list[float]]) -> Formulas:
+    """The formulas that give each feature its bin from 1."""
+    return {name: entropy.bin_formula(cuts.get(name, ())) for name in features}
+
+
+def rewrite(wide: DataFrame, formulas: Formulas) -> DataFrame:
+    """Apply formulas to a wide dataset, dropping the features that have none."""
+    dropped = set(feature_columns(wide)) - formulas.keys()
+    kept = {quoted(name): formulas.get(name, _UNCHANGED) for name in wide.columns if name not in dropped}
+    return wide.selectExpr(*(f"{formula.format(column)} AS {column}" for column, formula in kept.items()))
+
+
+def _entropy_cuts(wide: DataFrame) -> dict[str, list[float]]:
+    classes = sorted(name for (name,) in wide.select("class_value").dropna().distinct().collect())
+    return entropy.cuts_of(entropy.entropy_bins(wide, feature_columns(wide), classes)) if classes else {}

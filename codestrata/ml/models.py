@@ -1,7 +1,7 @@
 """Training, saving and applying effort models.
 
 A model is an ordinary MLlib pipeline from the dataset's feature columns to a prediction, so any Spark
-application can load it. Keys and targets never reach it.
+application can load it. Keys and targets never reach it. Fitted filters are its first stages.
 """
 
 from collections.abc import Sequence
@@ -9,16 +9,19 @@ from dataclasses import dataclass, field
 
 from pyspark.ml import Estimator, PipelineModel, Transformer, classification, regression
 from pyspark.ml.feature import IndexToString, SQLTransformer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from codestrata.frames import string_array
-from codestrata.operators.columns import COUNT_LISTS, pack
+from codestrata.frames import quoted, string_array
+from codestrata.ml.filters import Filter, Formulas
+from codestrata.operators.columns import COUNT_LISTS, pack, standardize, widen
 from codestrata.runtime import materialize
 from codestrata.vocabulary import (
     ARCHITECTURAL_REFACTORINGS,
     CLASS_LABELS,
     COMMIT_METRICS,
+    FEATURES,
     NEUTRAL_CLASS,
     PACKAGE_METRICS,
 )
@@ -98,15 +101,24 @@ def with_class_label(rows: DataFrame, classes: Sequence[str] = CLASSES) -> DataF
     return rows.select("*", number.alias("label", metadata={"ml_attr": {"type": "nominal", "vals": list(classes)}}))
 
 
-def constant_model(prediction: float) -> Transformer:
-    """What stands in for a model where there is nothing to learn."""
-    return SQLTransformer(statement=f"SELECT *, {float(prediction)!r}D AS prediction FROM __THIS__")
+def constant_model(prediction: float, is_certain: bool) -> Transformer:
+    """What stands in for a model where there is nothing to learn. It is certain if all examples had that label."""
+    columns = f"{float(prediction)!r}D AS prediction, {is_certain} AS is_certain"
+    return SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")
+
+
+def class_probabilities(predicted: DataFrame, n_classes: int) -> Column:
+    """``probabilities``, a list in the order of the classes. A model without examples holds all equally likely."""
+    if "probability" in predicted.columns:
+        return vector_to_array(F.col("probability")).alias("probabilities")
+    each = f"IF(is_certain, double(label = prediction), 1 / {n_classes:d})"
+    return F.expr(f"transform(sequence(0, {n_classes - 1:d}), label -> {each}) AS probabilities")
 
 
 def fit(learner: Learner, training: DataFrame, labels: set[float], fallback: float) -> Transformer:
     """Fit on examples whose lowest and highest labels are ``labels``; without examples, predict ``fallback``."""
     if len(labels) < 2:
-        return constant_model(min(labels, default=fallback))
+        return constant_model(min(labels, default=fallback), bool(labels))
     return learner.estimator().fit(training)
 
 
@@ -115,21 +127,59 @@ def class_namer(classes: Sequence[str] = CLASSES) -> Transformer:
     return IndexToString(inputCol="prediction", outputCol="predicted_class", labels=list(classes))
 
 
-def train_classifier(dataset: DataFrame, learner: Learner, classes: Sequence[str] = CLASSES) -> PipelineModel:
-    """A classifier of ``class_value`` trained on all of a dataset. Without rows it always says Medium."""
-    training = materialize(with_class_label(examples(pack(dataset), ["class_value"]), classes))
+def filter_stage(formulas: Formulas) -> Transformer:
+    """The stage that applies a fitted filter. A feature that it drops becomes 0, from which no model can learn."""
+
+    def filtered(name: str) -> str:
+        return formulas.get(name, "0D").format(INPUTS[name])
+
+    columns = {name: filtered(name) for name in COMMIT_METRICS + PACKAGE_METRICS}
+    columns |= {name: f"array({', '.join(map(filtered, entries))})" for name, entries in COUNT_LISTS.items()}
+    replaced = ", ".join(f"{value} AS {name}" for name, value in columns.items())
+    return SQLTransformer(statement=f"SELECT * EXCEPT ({', '.join(columns)}), {replaced} FROM __THIS__")
+
+
+def train_classifier(
+    dataset: DataFrame,
+    learner: Learner,
+    classes: Sequence[str] = CLASSES,
+    filters: Sequence[Filter] = (),
+    fallback: str = NEUTRAL_CLASS,
+) -> PipelineModel:
+    """A classifier of ``class_value`` trained on all of a dataset, after fitting and applying each of the filters.
+
+    Without rows it always says ``fallback``.
+    """
+    filter_stages = []
+    for each in filters:
+        filtered, formulas = each.fit(widen(dataset))
+        dataset = materialize(filtered)
+        filter_stages.append(filter_stage(formulas))
+    packed = pack(standardize(dataset, [FEATURES]) if filters else dataset)
+    training = materialize(with_class_label(examples(packed, ["class_value"]), classes))
     labels = {row.label for row in training.select("label").distinct().collect()}
-    model = fit(learner, training, labels, classes.index(NEUTRAL_CLASS))
-    return PipelineModel([*input_stages(), model, class_namer(classes)])
+    model = fit(learner, training, labels, classes.index(fallback))
+    return PipelineModel([*filter_stages, *input_stages(), model, class_namer(classes)])
+
+
+def classes_of(model: PipelineModel) -> list[str]:
+    """The classes that a model of :func:`train_classifier` tells apart."""
+    return model.stages[-1].getLabels()
 
 
-def classify(dataset: DataFrame, model: PipelineModel) -> DataFrame:
+def classify(dataset: DataFrame, model: PipelineModel, with_probabilities: bool = False) -> DataFrame:
     """Add ``predicted_class`` to a dataset. A wide dataset comes back with its counts as lists.
 
-    A model that was saved for other features is refused.
+    ``with_probabilities`` also adds that class's ``probability``, and the ``probabilities`` of all classes in rising
+    order of effort. A model that was saved for other features is refused.
     """
-    statements = [stage.getStatement() for stage in model.stages[:1] if isinstance(stage, SQLTransformer)]
-    if statements != [input_stages()[0].getStatement()]:
+    statements = [stage.getStatement() for stage in model.stages if isinstance(stage, SQLTransformer)]
+    if input_stages()[0].getStatement() not in statements:
         raise ValueError("the model was saved for other features")
     packed = pack(dataset)
-    return model.transform(packed).select(*packed.columns, "predicted_class")
+    inputs = [*COMMIT_METRICS, *PACKAGE_METRICS, *COUNT_LISTS]
+    predicted = model.transform(packed.select(F.struct(*map(quoted, packed.columns)).alias("given"), *inputs))
+    if not with_probabilities:
+        return predicted.select("given.*", "predicted_class")
+    listed = predicted.select("given", "predicted_class", class_probabilities(predicted, len(classes_of(model))))
+    return listed.selectExpr("given.*", "predicted_class", "array_max(probabilities) AS probability", "probabilities")

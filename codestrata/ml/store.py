@@ -1,4 +1,7 @@
-"""A folder of saved models. Saving adds a version, so a failed save never harms the model in use."""
+"""A folder of saved models. Saving adds a version, so a failed save never harms the model in use.
+
+Each version records its *purpose*, a short label for what it was trained on, so that a job can ask for the right one.
+"""
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
@@ -6,30 +9,47 @@ from pyspark.sql import SparkSession
 from codestrata import files
 
 _PREFIX = "version="
+_PURPOSE = "_purpose."
 _COMPLETE = "_complete"
 
 
-def save_model(spark: SparkSession, model: PipelineModel, model_dir: str) -> str:
+def save_model(spark: SparkSession, model: PipelineModel, model_dir: str, purpose: str = "") -> str:
     """Save ``model`` as the newest version under ``model_dir``, and return that version's path."""
     path = f"{model_dir}/{_PREFIX}{files.next_number(spark, model_dir, _PREFIX)}"
     model.save(path)
+    if purpose:
+        files.create_marker(spark, f"{path}/{_PURPOSE}{purpose}")
     files.create_marker(spark, f"{path}/{_COMPLETE}")
     return path
 
 
-def has_model(spark: SparkSession, model_dir: str) -> bool:
-    """Whether any save under ``model_dir`` has completed."""
-    return _newest_complete(spark, model_dir) is not None
+def has_model(spark: SparkSession, model_dir: str, purpose: str | None = None) -> bool:
+    """Whether any save under ``model_dir`` has completed, or one for the given purpose."""
+    return _newest_complete(spark, model_dir, purpose) is not None
+
+
+def load_model(spark: SparkSession, model_dir: str, purpose: str | None = None) -> PipelineModel:
+    """The newest completely saved model under ``model_dir``, or the newest for the given purpose."""
+    return PipelineModel.load(_required(spark, model_dir, purpose))
+
 
+def newest_purpose(spark: SparkSession, model_dir: str) -> str:
+    """The purpose of the newest completely saved model; empty if it was saved without one."""
+    return _purpose_of(spark, _required(spark, model_dir, None))
 
-def load_model(spark: SparkSession, model_dir: str) -> PipelineModel:
-    """The newest completely saved model under ``model_dir``."""
-    if path := _newest_complete(spark, model_dir):
-        return PipelineModel.load(path)
-    raise FileNotFoundError(f"no model has been saved under {model_dir}")
 
+def _required(spark: SparkSession, model_dir: str, purpose: str | None) -> str:
+    if path := _newest_complete(spark, model_dir, purpose):
+        return path
+    raise FileNotFoundError(f"no model has been saved under {model_dir}" + (f" for {purpose}" if purpose else ""))
 
-def _newest_complete(spark: SparkSession, model_dir: str) -> str | None:
+
+def _newest_complete(spark: SparkSession, model_dir: str, purpose: str | None) -> str | None:
     versions = range(files.next_number(spark, model_dir, _PREFIX) - 1, 0, -1)
     paths = (f"{model_dir}/{_PREFIX}{version}" for version in versions)
-    return next((path for path in paths if files.exists(spark, f"{path}/{_COMPLETE}")), None)
+    complete = (path for path in paths if files.exists(spark, f"{path}/{_COMPLETE}"))
+    return next((path for path in complete if purpose in (None, _purpose_of(spark, path))), None)
+
+
+def _purpose_of(spark: SparkSession, path: str) -> str:
+    return next((name.removeprefix(_PURPOSE) for name in files.children(spark, path) if name.startswith(_PURPOSE)), "")

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from codestrata.frames import string_array, union_all
 from codestrata.ml import models
+from codestrata.ml.filters import Filter
 from codestrata.ml.models import CLASSES, Learner
 from codestrata.operators.running import overall_sum_before
-from codestrata.runtime import in_parallel
+from codestrata.runtime import in_parallel, materialize
 from codestrata.schemas import ISSUE, PROJECT
 from codestrata.vocabulary import NEUTRAL_CLASS
 
@@ -36,17 +37,20 @@ def with_project_folds(rows: DataFrame, n_folds: int = 5) -> DataFrame:
     return rows.join(numbered.selectExpr(*PROJECT, f"int(sum_before % {_checked(n_folds):d}) AS fold"), PROJECT)
 
 
-def held_out_predictions(examples: DataFrame, learner: Learner, fallback: float) -> DataFrame:
+def held_out_predictions(examples: DataFrame, learner: Learner, fallback: float, n_classes: int = 0) -> DataFrame:
     """Add to each example the ``prediction`` of a model trained on all other folds, or ``fallback`` if none.
 
-    ``examples`` has ``features``, ``label`` and ``fold`` and should be materialised. Folds are fitted at once.
+    ``examples`` has ``features``, ``label`` and ``fold`` and should be materialised. Folds are fitted at once. With
+    ``n_classes``, their ``probabilities`` are added too.
     """
     folds = examples.groupBy("fold").agg(F.expr("array(min(label), max(label)) AS labels")).collect()
 
     def predict(fold: int) -> DataFrame:
         labels = {label for other in folds if other.fold != fold for label in other.labels}
         model = models.fit(learner, examples.where(f"fold <> {fold}"), labels, fallback)
-        return model.transform(examples.where(f"fold = {fold}")).select(*examples.columns, "prediction")
+        predicted = model.transform(examples.where(f"fold = {fold}"))
+        chances = [models.class_probabilities(predicted, n_classes)] if n_classes else []
+        return predicted.select(*examples.columns, "prediction", *chances)
 
     steps = [partial(predict, row.fold) for row in folds] or [partial(predict, 0)]
     return union_all(in_parallel(examples.sparkSession, *steps)).drop("features", "label")
@@ -60,6 +64,30 @@ def held_out_classes(
     return models.class_namer(classes).transform(predicted).drop("prediction")
 
 
+def cross_validate(
+    dataset: DataFrame, learner: Learner, classes: Sequence[str] = CLASSES, filters: Sequence[Filter] = ()
+) -> DataFrame:
+    """Each issue's ``class_value`` and ``fold``, with its held-out ``predicted_class`` and class ``probabilities``.
+
+    ``dataset`` has its folds and should be materialised. Filters are fitted anew on each training set, so they learn
+    nothing from the held-out rows, and those are never resampled.
+    """
+    carried = [*ISSUE, "class_value", "fold"]
+    folds, occurring = dataset.agg(F.collect_set("fold"), F.collect_set("class_value")).first()
+    fallback = NEUTRAL_CLASS if NEUTRAL_CLASS in occurring else min(occurring, default=NEUTRAL_CLASS)
+    if not filters or not folds:
+        examples = models.with_class_label(materialize(models.examples(dataset, carried)), classes)
+        predicted = held_out_predictions(examples, learner, classes.index(fallback), len(classes))
+        return models.class_namer(classes).transform(predicted).select(*carried, "predicted_class", "probabilities")
+
+    def predict(fold: int) -> DataFrame:
+        model = models.train_classifier(dataset.where(f"fold <> {fold}"), learner, classes, filters, fallback)
+        predicted = models.classify(dataset.where(f"fold = {fold}"), model, with_probabilities=True)
+        return materialize(predicted.select(*carried, "predicted_class", "probabilities"))
+
+    return union_all(in_parallel(dataset.sparkSession, *(partial(predict, fold) for fold in folds)))
+
+
 def held_out_times(examples: DataFrame, learner: Learner) -> DataFrame:
     """Add the held-out ``predicted_time`` for ``time_spent``, finite and not negative.
 

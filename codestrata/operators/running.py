@@ -61,5 +61,29 @@ def overall_sum_before(rows: DataFrame, count: str, order: Sequence[str]) -> Dat
     )
 
 
+def running_totals(
+    rows: DataFrame, counts: Sequence[str], by: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
+    """For each of the integer columns ``counts``, add ``{name}_so_far``, this row included, and ``{name}_in_all``.
+
+    The blocks are the partitions of a range sort, which are even however the values lie. This runs at once.
+    """
+    ranged = materialize(rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
+    block = [*by, "_range"]
+    totals = ranged.groupBy(*block).agg(*(F.sum(name).alias(name) for name in counts))
+    carried = totals.select(
+        *block,
+        *(F.sum(name).over(_earlier_rows(by, ["_range"])).alias(f"_before_{name}") for name in counts),
+        *(F.sum(name).over(Window.partitionBy(*by)).alias(f"{name}_in_all") for name in counts),
+    )
+    so_far = Window.partitionBy(*block).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        ranged.withColumns({f"{name}_so_far": F.sum(name).over(so_far) for name in counts})
+        .join(carried, block)
+        .withColumns({f"{name}_so_far": F.expr(f"{name}_so_far + coalesce(_before_{name}, 0)") for name in counts})
+        .drop("_range", *(f"_before_{name}" for name in counts))
+    )
+
+
 def _earlier_rows(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -6,7 +6,7 @@ of a plan with several expressions per column.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from codestrata.frames import quoted, string_array
@@ -19,7 +19,14 @@ _CENTRED_RANK = "(sum_before + (n - sum_all) / 2)"
 def stacked(rows: DataFrame, columns: Sequence[str], *carried: str) -> DataFrame:
     """One row per input row and column, with the column's ``position`` in ``columns`` and its ``value``."""
     values = ", ".join(f"double({quoted(name)})" for name in columns)
-    return rows.selectExpr(*carried, f"posexplode(array({values})) AS (position, value)")
+    return rows.selectExpr(*carried, f"posexplode(CAST(array({values}) AS array<double>)) AS (position, value)")
+
+
+def value_profile(rows: DataFrame, columns: Sequence[str]) -> dict[str, Row]:
+    """The ``low``, ``high``, ``mean`` and ``deviation`` of each of the columns that is not constant, in their order."""
+    figures = ("min(value) AS low", "max(value) AS high", "avg(value) AS mean", "stddev(value) AS deviation")
+    varying = stacked(rows, columns).groupBy("position").agg(*map(F.expr, figures)).where("low < high")
+    return {columns[row.position]: row for row in sorted(varying.collect())}
 
 
 def named_positions(figures: DataFrame, columns: Sequence[str], into: str = "feature") -> DataFrame:

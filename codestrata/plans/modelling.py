@@ -1,25 +1,28 @@
 """Learning how much effort an issue takes from the effort dataset.
 
 ``classifier`` and ``regressor`` name a kind of model from :mod:`codestrata.ml.models`, and ``options`` are its
-MLlib parameters. Every model sees all 124 features.
+MLlib parameters. Every model sees all 124 features, unless ``filters`` from :mod:`codestrata.ml.filters` come first;
+``filter_options`` holds the options of each under its name.
 """
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from codestrata.frames import union_all
-from codestrata.ml import models, validation
+from codestrata.frames import look_up, string_array, union_all
+from codestrata.ml import curves, models, validation
+from codestrata.ml.filters import named_filters
 from codestrata.ml.models import CLASSIFIERS, REGRESSORS, Learner
-from codestrata.ml.store import has_model, load_model, save_model
+from codestrata.ml.store import has_model, load_model, newest_purpose, save_model
 from codestrata.plans.dataset import Preparation, classified, effort_dataset, refactored_issues
 from codestrata.plans.tables import open_tables
 from codestrata.runtime import in_parallel, materialize
 from codestrata.schemas import ISSUE, PROJECT
 from codestrata.sources.warehouse import Warehouse
-from codestrata.vocabulary import CLASS_LABELS, NEUTRAL_CLASS
+from codestrata.vocabulary import CLASS_LABELS
 
 DEFAULT_CLASSIFIER = "decision_tree"
 _LABELLED = [*ISSUE, "class_value"]
@@ -36,25 +39,24 @@ def train_effort_classifier(
     outliers: str = "p95",
     method: str = "frequency",
     n_classes: int = 3,
+    filters: Sequence[str] = (),
+    filter_options: dict | None = None,
 ) -> DataFrame:
     """Cross-validate a classifier, store its evaluation, and save a model trained on all issues.
 
     Returns each issue's held-out prediction. The evaluation is in the tables ``classifier_confusion``,
-    ``classifier_accuracy`` and ``classifier_class_scores``. The last three parameters choose among the datasets
-    of ``prepare_datasets``.
+    ``classifier_accuracy`` and ``classifier_class_scores``. ``outliers``, ``method`` and ``n_classes`` choose among
+    the datasets of ``prepare_datasets``. Filters are fitted on the training folds only, and saved with the model.
     """
     preparation = Preparation(outliers, method, n_classes)
     classes = CLASS_LABELS[n_classes]
-    learner = Learner(CLASSIFIERS, classifier, options)
+    learner, chain = Learner(CLASSIFIERS, classifier, options), named_filters(filters, filter_options)
     warehouse = Warehouse(spark, warehouse_dir)
     dataset = materialize(effort_dataset(open_tables(spark, source_dir), preparation))
 
     def evaluate() -> DataFrame:
-        occurring = sorted(row.class_value for row in dataset.select("class_value").distinct().collect())
-        fallback = occurring[0] if occurring and NEUTRAL_CLASS not in occurring else NEUTRAL_CLASS
-        examples = materialize(validation.with_issue_folds(models.examples(dataset, _LABELLED), n_folds))
-        held_out = validation.held_out_classes(examples, learner, fallback, classes)
-        predictions = warehouse.publish("classifier_held_out", held_out)
+        held_out = validation.cross_validate(validation.with_issue_folds(dataset, n_folds), learner, classes, chain)
+        predictions = warehouse.publish("classifier_held_out", held_out.drop("probabilities"))
         named = predictions.withColumn("classifier", F.lit(classifier))
         confusion = validation.confusion_matrices(named, [classifier], classes)
         in_parallel(
@@ -66,11 +68,41 @@ def train_effort_classifier(
         return predictions
 
     def save() -> None:
-        save_model(spark, models.train_classifier(dataset, learner, classes), model_dir or warehouse.model_path)
+        model = models.train_classifier(dataset, learner, classes, chain)
+        save_model(spark, model, model_dir or warehouse.model_path, preparation.label)
 
     return in_parallel(spark, evaluate, save)[0]
 
 
+def evaluate_probabilities(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    classifier: str = "logistic_regression",
+    options: dict | None = None,
+    n_folds: int = 10,
+    filters: Sequence[str] = (),
+    filter_options: dict | None = None,
+) -> DataFrame:
+    """Give each issue a cross-validated probability of each effort class, and judge how well these rank the issues.
+
+    ``n_true`` and ``n_false`` count the issues in and outside ``target_class`` whose probability is at least the row's.
+    The points of the ROC and precision-recall curves are stored as ``classifier_curves``, and their exact areas as
+    ``classifier_curve_areas``. Filters are fitted on the training folds only.
+    """
+    learner, chain = Learner(CLASSIFIERS, classifier, options), named_filters(filters, filter_options)
+    warehouse = Warehouse(spark, warehouse_dir)
+    dataset = materialize(validation.with_issue_folds(effort_dataset(open_tables(spark, source_dir)), n_folds))
+    by_class = F.explode(F.map_from_arrays(string_array(models.CLASSES), "probabilities")).alias(*curves.THRESHOLD)
+    held_out = validation.cross_validate(dataset, learner, filters=chain)
+    scored = materialize(held_out.select(*_LABELLED, "fold", by_class))
+    points = warehouse.publish("classifier_curves", curves.threshold_curves(scored))
+    areas = warehouse.publish("classifier_curve_areas", curves.curve_areas(points))
+    return look_up(look_up(scored, points, curves.THRESHOLD), areas, ["target_class"]).select(
+        *ISSUE, "target_class", "class_value", "fold", "probability", "n_true", "n_false", "roc_area", "pr_area"
+    )
+
+
 def predict_effort(
     spark: SparkSession,
     source_dir: str,
@@ -83,13 +115,15 @@ def predict_effort(
     """Train on the dataset's earlier issues, then let the saved model classify every other refactored issue.
 
     These are later issues, outliers and issues without logged time. ``class_value`` is the true class of those
-    that are in the dataset. The result is stored as ``effort_predictions``.
+    that are in the dataset. The result is stored as ``effort_predictions``. The model has a folder of its own in the
+    warehouse, so it never takes the place of one that was trained on all issues.
     """
     learner = Learner(CLASSIFIERS, classifier, options)
     warehouse = Warehouse(spark, warehouse_dir)
-    model_dir = model_dir or warehouse.model_path
+    model_dir, cutoff = model_dir or f"{warehouse.model_path}_early", date.fromisoformat(created_before)
+    purpose = f"{Preparation().label}.before-{cutoff}"
     tables = open_tables(spark, source_dir)
-    early = tables.issue_rows.where(f"creation_date < TIMESTAMP_NTZ '{date.fromisoformat(created_before)}'")
+    early = tables.issue_rows.where(f"creation_date < TIMESTAMP_NTZ '{cutoff}'")
 
     refactored = materialize(refactored_issues(tables))
     known = materialize(
@@ -98,34 +132,45 @@ def predict_effort(
         .drop("time_spent")
     )
     labelled = refactored.join(known, ISSUE, "left")
-    save_model(spark, models.train_classifier(labelled.where("trains"), learner), model_dir)
+    save_model(spark, models.train_classifier(labelled.where("trains"), learner), model_dir, purpose)
 
-    predicted = models.classify(labelled.where("trains IS NULL"), load_model(spark, model_dir))
+    predicted = models.classify(labelled.where("trains IS NULL"), load_model(spark, model_dir, purpose))
     return warehouse.publish("effort_predictions", predicted.select(*_LABELLED, "predicted_class"))
 
 
 def score_issues(
-    spark: SparkSession, source_dir: str, model_dir: str | None = None, warehouse_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    model_dir: str | None = None,
+    warehouse_dir: str | None = None,
+    with_probabilities: bool = False,
 ) -> DataFrame:
     """Classify every issue that has a refactoring with a saved model, into ``issue_scores``.
 
-    A ``model_dir`` must hold a model for the dataset's features. Without one, the warehouse's own model is used,
-    and ``train_effort_classifier`` runs first if there is none. ``class_value`` is the issue's class in the
-    effort dataset, if it is in it.
+    A ``model_dir`` must hold a model for the dataset's features, and its newest is used. Without one, it is the
+    warehouse's newest model of the whole standard dataset; ``train_effort_classifier`` runs first if there is none.
+    ``class_value`` is the issue's class in the dataset that the model was saved for, if it is in it.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    if model_dir is None and not has_model(spark, warehouse.model_path):
+    purpose = newest_purpose(spark, model_dir) if model_dir else Preparation().label
+    if model_dir is None and not has_model(spark, warehouse.model_path, purpose):
         train_effort_classifier(spark, source_dir, warehouse.path)
-    model = load_model(spark, model_dir or warehouse.model_path)
+    model = load_model(spark, model_dir or warehouse.model_path, purpose)
     refactored = materialize(refactored_issues(open_tables(spark, source_dir)))
-    known = classified(refactored.where("time_spent <> 0").select(*ISSUE, "time_spent")).select(*_LABELLED)
-    predicted = models.classify(refactored, model).join(known, ISSUE, "left")
-    return warehouse.publish("issue_scores", predicted.select(*_LABELLED, "predicted_class"))
+    predicted = models.classify(refactored, model, with_probabilities)
 
+    preparation = Preparation.from_label(purpose) if purpose else Preparation(n_classes=len(models.classes_of(model)))
+    known = classified(refactored.where("time_spent <> 0").select(*ISSUE, "time_spent"), preparation)
+    added = predicted.drop(*refactored.columns).columns
+    labelled = predicted.join(known.select(*_LABELLED), ISSUE, "left")
+    return warehouse.publish("issue_scores", labelled.select(*_LABELLED, *added))
 
-def score_dataset(spark: SparkSession, dataset_path: str, model_dir: str) -> DataFrame:
+
+def score_dataset(
+    spark: SparkSession, dataset_path: str, model_dir: str, with_probabilities: bool = False
+) -> DataFrame:
     """Add ``predicted_class`` to any Parquet dataset that has the 124 features, wide or with count lists."""
-    return models.classify(spark.read.parquet(dataset_path), load_model(spark, model_dir))
+    return models.classify(spark.read.parquet(dataset_path), load_model(spark, model_dir), with_probabilities)
 
 
 def compare_classifiers(spark: SparkSession, source_dir: str, n_folds: int = 10) -> DataFrame:

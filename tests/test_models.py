@@ -1,5 +1,6 @@
 """Effort models: held-out accuracy, freedom from leaks, saving, and data too scarce to learn from."""
 
+import shutil
 from collections import Counter
 from functools import partial
 
@@ -79,10 +80,21 @@ def test_scoring_needs_a_model_for_all_the_features(spark, outcomes, dataset, sm
         modelling.score_issues(spark, small_dir, str(tmp_path))
 
 
-def test_five_classes_can_be_learned(spark, small_dir, warehouse_dir):
-    result = modelling.train_effort_classifier(spark, small_dir, warehouse_dir, n_folds=3, outliers="none", n_classes=5)
+def test_five_classes_can_be_learned_and_never_displace_the_standard_model(spark, small_dir, warehouse_dir, outcomes):
+    warehouse, trained = Warehouse(spark, warehouse_dir), outcomes[modelling.train_effort_classifier][1]
+    shutil.copytree(trained.model_path, warehouse.model_path)
+    score = partial(modelling.score_issues, spark, small_dir)
+    train = partial(modelling.train_effort_classifier, n_folds=3, outliers="none", n_classes=5)
+    others = (partial(job, spark, small_dir, warehouse_dir) for job in (train, modelling.predict_effort))
+    before, result, _ = in_parallel(spark, partial(score, trained.model_path), *others)
     assert gain_over_majority(Counter(rows(result, "class_value", "predicted_class"))) >= 0.05
-    assert Warehouse(spark, warehouse_dir)["classifier_confusion"].count() == 25
+    assert warehouse["classifier_confusion"].count() == 25
+
+    steps = partial(score, warehouse_dir=warehouse_dir), partial(score, warehouse.model_path, with_probabilities=True)
+    after, with_five = in_parallel(spark, *steps)
+    assert_same_rows(after, before)
+    assert rows(with_five.dropna(), *LABELLED) == rows(result, *LABELLED)
+    assert all(len(each) == 5 and own == max(each) for own, each in rows(with_five, "probability", "probabilities"))
 
 
 def test_prediction_covers_exactly_the_refactored_issues_outside_the_training_set(spark, outcomes, dataset, small_dir):
