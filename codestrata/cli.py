@@ -14,6 +14,7 @@ from codestrata.plans import (
     dataset,
     detecting,
     features,
+    filtering,
     generating,
     history,
     issues,
@@ -24,6 +25,7 @@ from codestrata.plans import (
     quality,
     refreshing,
     restoring,
+    revisions,
     snapshots,
 )
 from codestrata.runtime import build_session
@@ -31,7 +33,7 @@ from codestrata.streaming import jobs as streams
 from codestrata.streaming.runner import Pace
 
 _BUILDING = (maintenance, loading, populating, restoring, refreshing, detecting, generating, streams, auditing)
-_ANALYSING = (history, issues, snapshots, quality, features, dataset, modelling)
+_ANALYSING = (history, revisions, issues, snapshots, quality, features, dataset, filtering, modelling)
 _JOB_MODULES = (*_BUILDING, *_ANALYSING)
 
 

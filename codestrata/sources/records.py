@@ -49,13 +49,8 @@ def commits(commit_records: DataFrame) -> DataFrame:
 
 def as_changes(modified_files: DataFrame) -> DataFrame:
     """Give modified files normal paths and the number of lines their diff adds and removes."""
-    derived = {
-        "old_path": null_if_empty(forward_slashes("old_path")),
-        "new_path": null_if_empty(forward_slashes("new_path")),
-        "lines_added": count_diff_lines("lines", "+"),
-        "lines_removed": count_diff_lines("lines", "-"),
-    }
-    split = modified_files.withColumn("lines", F.split("diff", "\n"))
+    derived = {"lines_added": count_diff_lines("lines", "+"), "lines_removed": count_diff_lines("lines", "-")}
+    split = _with_normal_paths(modified_files).withColumn("lines", F.split("diff", "\n"))
     return split.withColumns(derived).selectExpr(*WAREHOUSE["git_commits_changes"])
 
 
@@ -64,6 +59,15 @@ def changes(modified_files: DataFrame) -> DataFrame:
     return as_changes(drop_rare_repeats(modified_files, CHANGE))
 
 
+def revisions(file_revisions: DataFrame) -> DataFrame:
+    """Every revision of a file once, with normal paths. The texts of unrepeated revisions are not shuffled."""
+    return _with_normal_paths(drop_rare_repeats(file_revisions, CHANGE))
+
+
+def _with_normal_paths(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({name: null_if_empty(forward_slashes(name)) for name in ("old_path", "new_path")})
+
+
 def issues(tracker_issues: DataFrame) -> DataFrame:
     """Every issue once."""
     return tracker_issues.dropDuplicates(ISSUE)

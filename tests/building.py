@@ -89,6 +89,11 @@ def change(commit_hash: str, file_no: int, old_path, new_path, project: str = "a
     return key | {"old_path": old_path, "new_path": new_path, "change_type": "ModificationType.MODIFY"} | fields
 
 
+def revision(commit_hash: str, file_no: int, old_path, new_path, before, after, project: str = "ab") -> dict:
+    """A row of ``file_revisions``."""
+    return dict(zip(EXPORTS["file_revisions"], (project, commit_hash, file_no, old_path, new_path, before, after)))
+
+
 def issue(key: str, time_spent: int | None = None, project: str = "ab", **fields) -> dict:
     return {"project_name": project, "issue_key": key, "time_spent": time_spent} | fields
 
