@@ -2,22 +2,31 @@
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from codestrata.runtime import materialize
+from codestrata.frames import look_up
+from codestrata.runtime import materialize_measuring
 
 MAX_WORDS = 2**21
+MAX_BROADCAST_BYTES = 16 * 2**20
 _KEYS_PER_WORD = 4
+_BYTES_BESIDE_KEY = 64
 
 
-def maybe_among(keys: DataFrame, columns: Sequence[str], max_words: int = MAX_WORDS) -> Column:
+def maybe_among(
+    keys: DataFrame, columns: Sequence[str], n_keys: int | None = None, max_words: int = MAX_WORDS
+) -> Column:
     """A condition on ``columns`` that holds for every row of the stored frame ``keys`` and about 1% of all others.
 
-    The filter never exceeds ``max_words`` of 64 bits, 16 MB. With more keys than that suits it lets more of the
-    others pass, so an exact join must follow in any case.
+    The keys are counted unless ``n_keys`` is given. The filter never exceeds ``max_words`` of 64 bits, 16 MB. With
+    more keys than that suits it lets more of the others pass, so an exact join must follow in any case.
     """
-    n_words = min(keys.count() // _KEYS_PER_WORD + 1, max_words)
+    n_keys = keys.count() if n_keys is None else n_keys
+    if not n_keys:
+        return F.lit(False)
+    n_words = min(n_keys // _KEYS_PER_WORD + 1, max_words)
     hashed = f"xxhash64({', '.join(columns)})"
     word = F.expr(f"int(pmod(shiftright({hashed}, 24), {n_words}))")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12, 18)))
@@ -27,8 +36,28 @@ def maybe_among(keys: DataFrame, columns: Sequence[str], max_words: int = MAX_WO
     return F.get(in_order, word).bitwiseAND(bits) == bits
 
 
-def drop_rare_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``dropDuplicates`` for wide rows. Repeats are found from the keys alone, and only suspect rows are shuffled."""
-    repeated = materialize(rows.groupBy(*key).count().where("count > 1"))
-    is_suspect = maybe_among(repeated, key)
+def drop_rare_repeats(rows: DataFrame, key: Sequence[str], max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """``dropDuplicates`` for wide rows. Repeats are found from the keys alone.
+
+    If the rows come from Parquet files and the repeated keys fit ``max_broadcast_bytes``, one scan keeps the row at a
+    chosen place for each. Otherwise a second scan picks out the suspect rows, and only these are shuffled.
+    """
+    place = _place_in_files(rows)
+    counted = rows.groupBy(*key).agg(F.count("*").alias("_n"), F.min(F.lit(place)).alias("_kept_place"))
+    size = f"coalesce(sum(octet_length(concat_ws('', {', '.join(key)})) + {_BYTES_BESIDE_KEY}), 0)"
+    repeated, n_keys, n_bytes = materialize_measuring(counted.where("_n > 1").drop("_n"), "count(*)", size)
+    if place is not None and n_keys and n_bytes <= max_broadcast_bytes:
+        placed = look_up(rows.withColumn("_place", place), F.broadcast(repeated), key, "left")
+        return placed.where("_kept_place IS NULL OR _kept_place = _place").drop("_place", "_kept_place")
+    is_suspect = maybe_among(repeated, key, n_keys)
     return rows.where(~is_suspect).unionByName(rows.where(is_suspect).dropDuplicates(list(key)))
+
+
+def _place_in_files(rows: DataFrame) -> Column | None:
+    """A hash of each row's file and its number there, which a retried task finds again; None without such files."""
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    try:
+        rows.select(place)
+    except AnalysisException:
+        return None
+    return place

@@ -133,6 +133,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _stored(rows, scratch_path(rows.sparkSession, "stage"))
 
 
+def materialize_measuring(rows: DataFrame, *totals: str) -> tuple[DataFrame, *tuple[Any, ...]]:
+    """:func:`materialize`, followed by the values of SQL aggregates over the rows, which cost no job of their own."""
+    measured = Observation()
+    stored = materialize(rows.observe(measured, *map(F.expr, totals)))
+    return stored, *measured.get.values()
+
+
 def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

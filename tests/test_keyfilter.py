@@ -1,6 +1,9 @@
 """The bounded key filter."""
 
+import pytest
+
 from codestrata.keyfilter import drop_rare_repeats, maybe_among
+from codestrata.runtime import materialize, materialize_measuring
 
 
 def test_all_keys_pass_and_few_others(spark):
@@ -19,16 +22,33 @@ def test_nothing_passes_an_empty_filter(spark):
     assert spark.range(100).where(maybe_among(spark.range(0), ["id"])).count() == 0
 
 
-def test_unrepeated_rows_cross_no_exchange(spark):
-    wide = spark.range(10_100).selectExpr("id % 10000 AS key", "string(id % 10000) AS diff")
-    distinct = drop_rare_repeats(wide, ["key"])
-    assert sorted(row.key for row in distinct.collect()) == list(range(10_000))
-
-    waiting, shuffled = [distinct._jdf.queryExecution().executedPlan().executedPlan()], []
+def executed_nodes(result) -> list:
+    waiting, nodes = [result._jdf.queryExecution().executedPlan().executedPlan()], []
     while waiting:
-        node = waiting.pop()
-        if node.nodeName() == "Exchange":
-            shuffled.append(node.longMetric("shuffleRecordsWritten").value())
+        nodes.append(node := waiting.pop())
         children = [node.children().apply(index) for index in range(node.children().size())]
         waiting += [node.plan()] if node.nodeName().endswith("QueryStage") else children
-    assert 100 <= sum(shuffled) < 400
+    return nodes
+
+
+@pytest.mark.parametrize(
+    ("is_stored", "max_broadcast_bytes", "n_scans", "n_shuffled"),
+    [(False, 2**20, 0, range(100, 400)), (True, 100, 2, range(100, 400)), (True, 2**20, 1, [0])],
+    ids=["not_from_files", "too_many_to_broadcast", "one_scan"],
+)
+def test_unrepeated_rows_cross_no_exchange(spark, is_stored, max_broadcast_bytes, n_scans, n_shuffled):
+    wide = spark.range(10_100).selectExpr("nullif(id % 10000, 0) AS key", "string(id % 10000) AS diff")
+    distinct = drop_rare_repeats(materialize(wide) if is_stored else wide, ["key"], max_broadcast_bytes)
+    assert distinct.columns == wide.columns
+    assert sorted(row.key or 0 for row in distinct.collect()) == list(range(10_000))
+
+    nodes = executed_nodes(distinct)
+    exchanges = [node for node in nodes if node.nodeName() == "Exchange"]
+    assert sum(node.longMetric("shuffleRecordsWritten").value() for node in exchanges) in n_shuffled
+    assert sum("Scan parquet" in node.nodeName() and "diff" in node.schemaString() for node in nodes) == n_scans
+
+
+def test_totals_are_measured_while_rows_are_stored(spark):
+    stored, n_rows, highest = materialize_measuring(spark.range(7), "count(*)", "max(id)")
+    assert (stored.count(), n_rows, highest) == (7, 7, 6)
+    assert materialize_measuring(spark.range(7).where("false"), "count(*)", "max(id)")[1:] == (0, None)
