@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from codestrata.frames import look_up, with_totals
+from codestrata.frames import look_up
 from codestrata.runtime import iterate
 
 
@@ -20,8 +20,8 @@ def star_components(links: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Tie every node's larger neighbours to the smallest of the node and its neighbours."""
-    lowest = edges.groupBy("high").agg(F.min("low").alias("lowest")).withColumnRenamed("high", "low")
-    return look_up(edges, lowest, ["low"], "left").selectExpr(
+    lowest = _lowest_neighbours(edges).withColumnRenamed("high", "low")
+    return look_up(edges, lowest.hint("merge"), ["low"], "left").selectExpr(
         "high", "coalesce(lowest, low) AS low", "lowest IS NOT NULL AS changed"
     )
 
@@ -29,8 +29,12 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie every node and its smaller neighbours to the smallest of them."""
     return (
-        with_totals(edges, ["high"], "min(low) AS lowest")
+        look_up(edges, _lowest_neighbours(edges).hint("merge"), ["high"])
         .selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low", "changed OR low <> lowest AS changed")
         .groupBy("high", "low")
         .agg(F.max("changed").alias("changed"))
     )
+
+
+def _lowest_neighbours(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("high").agg(F.min("low").alias("lowest"))

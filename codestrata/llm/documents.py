@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from codestrata.frames import first_by, quoted
 from codestrata.keyfilter import maybe_among
-from codestrata.runtime import materialize
+from codestrata.runtime import materialize_measuring
 
 WHITESPACE = " \t\n\x0b\x0c\r"
 COPIES_PER_BATCH = 1024
@@ -34,10 +34,10 @@ def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     shuffled; the others go straight through.
     """
     per_document = verdicts.groupBy("document").agg(F.max("kept").alias("kept"), F.count("*").alias("n_rows"))
-    affected = materialize(per_document.where("n_rows > 1 OR NOT kept"))
+    affected, n_affected = materialize_measuring(per_document.where("n_rows > 1 OR NOT kept"), "count(*)")
     hidden, restored = carried(docs)
     metadata = F.to_json(F.struct(*map(quoted, docs.drop("text").columns))).alias("metadata")
-    rows, is_suspect = docs.select(document_key(), metadata, *hidden), maybe_among(affected, ["document"])
+    rows, is_suspect = docs.select(document_key(), metadata, *hidden), maybe_among(affected, ["document"], n_affected)
     survivors = rows.where(is_suspect).join(affected.where("NOT kept").hint("shuffle_hash"), "document", "left_anti")
     return rows.where(~is_suspect).unionByName(first_by(survivors, ["document"], "metadata")).select(*restored)
 

@@ -70,11 +70,11 @@ class MinHash:
         }
         return pa.StructArray.from_arrays(fields.values(), fields.keys())
 
-    def links(self, texts: pa.Array, probes: np.ndarray, targets: np.ndarray) -> list[tuple[int, int]]:
-        """Links that connect just what all links between the ``probes`` and the ``targets`` among the texts would.
+    def groups(self, texts: pa.Array, probes: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """For each text, the first one that the links between the ``probes`` and the ``targets`` connect it to.
 
         A pair must share a bucket, then agree in enough minima, and then reach the threshold on its full sets.
-        Pairs that are already connected are skipped, so there are always fewer links than texts.
+        Pairs that are already connected are skipped.
         """
         sets = self._sets(texts)
         signatures = self._signatures(sets)
@@ -87,7 +87,7 @@ class MinHash:
         deviation = np.sqrt(self.n_hashes * self.threshold * (1 - self.threshold))
         least_agreeing = self.n_hashes * self.threshold - _SIGNATURE_SLACK_DEVIATIONS * deviation
 
-        component, found = np.arange(len(sets)), []
+        component = np.arange(len(sets))
         for probe in probes:
             others = targets[component[targets] != component[probe]]
             others = others[(buckets[others] == buckets[probe]).any(axis=1)]
@@ -102,10 +102,9 @@ class MinHash:
             in_probe[own] = False
             union = sizes[probe] + sizes[others] - shared
             linked = others[shared * needed.denominator >= union * needed.numerator]
-            joined, first = np.unique(component[linked], return_index=True)
-            found += [(probe, other) for other in linked[first]]
-            component[np.isin(component, joined)] = component[probe]
-        return found
+            joined = component[np.append(linked, probe)]
+            component[np.isin(component, joined)] = joined.min()
+        return component
 
     def sole_holders(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
         """The distinct shingles of some texts, and for each the index of the text that holds it; null if several do."""

@@ -4,27 +4,30 @@ No step lists the pairs of a bucket, since one bucket may hold a large share of
 
 1. Texts with equal shingle sets become one node.
 2. Buckets that overlap are merged into a neighbourhood around their most central node, the hub.
-3. Every member is compared with its hub, which settles most of them at a linear cost.
+3. A neighbourhood that fits one tile is settled there. In a larger one every member is compared with the hub, which
+   settles most of them at a linear cost.
 4. Where many are left, as with pages from one template, counting the shingles that no other member holds proves
    most of their pairs to be too far apart.
 5. Only the members that are still open are compared with the whole neighbourhood, tile by tile.
 
 Every pair that shares a bucket is thus compared, already connected, or surely below the threshold. Only texts that
-share a bucket take part in the last three steps.
+share a bucket take part in the last three steps, and a step with nothing to do starts no job. Both sides of every join
+grow with the corpus, so none is ever broadcast.
 """
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from codestrata.frames import look_up, with_totals
+from codestrata.frames import look_up
 from codestrata.keyfilter import maybe_among
 from codestrata.llm.components import star_components
 from codestrata.llm.documents import document_key, keep_documents
 from codestrata.llm.minhash import SKETCH_TYPE, MinHash
 from codestrata.llm.tasks import map_texts, readable
-from codestrata.runtime import materialize
+from codestrata.runtime import materialize, materialize_measuring
 
 TILE_BYTES = 2 * 2**20
 _BYTES_BESIDE_TEXT = 1024
@@ -35,8 +38,8 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), tile_bytes: i
 
     ``component_id`` is the smallest id, null last, that chains of links reach, and ``kept`` marks that document.
     Null texts and texts without words are linked to nothing. Rows with equal id and text are one document and
-    get equal results. Other columns are ignored. A task compares about twice ``tile_bytes`` of text at a time;
-    the result does not depend on it.
+    get equal results. Other columns are ignored, and an empty table gives no rows. A task compares about twice
+    ``tile_bytes`` of text at a time, or two very long texts; the result does not depend on it.
     """
     return _keepers(docs, minhash, tile_bytes).selectExpr(
         "document.doc_id", "n_shingles", "keeper.doc_id AS component_id", "document = keeper AS kept"
@@ -60,48 +63,86 @@ def _keepers(docs: DataFrame, minhash: MinHash, tile_bytes: int) -> DataFrame:
         .agg(F.min(F.struct("document", "weight", "n_shingles", "buckets")).alias("first"))
         .select("set_digest", "first.*", F.monotonically_increasing_id().alias("node"))
     )
-    members = materialize(_neighbourhoods(nodes).join(nodes.select("node", "document", "weight", "n_shingles"), "node"))
-    wanted = members.select("document", "node").distinct().hint("shuffle_hash")
-    candidates = texts.where(maybe_among(members, ["document"])).join(wanted, "document")
-    candidates = materialize(candidates.dropDuplicates(["document"]).select("node", "text"))
-
-    def links_of(probed: DataFrame) -> DataFrame:
-        return materialize(_verified_links(_tile_pairs(probed, tile_bytes), candidates, minhash))
-
-    to_hubs = links_of(members.withColumn("probe", F.expr("node = hub")))
-    settled = to_hubs.selectExpr("node AS hub", "other AS node", "false AS probe")
-    rest = members.drop("document").where("node <> hub").join(settled, ["hub", "node"], "left").fillna({"probe": True})
-    among_rest = links_of(_with_fewer_probes(materialize(rest), candidates, minhash, tile_bytes))
-
-    labelled = nodes.join(star_components(to_hubs.union(among_rest)), "node", "left")
-    labelled = labelled.selectExpr("set_digest", "document", "coalesce(component, node) AS component")
-    keepers = with_totals(labelled, ["component"], "min(document) AS keeper").select("set_digest", "keeper")
-    return look_up(sketches, keepers, ["set_digest"], "left").selectExpr(
+    components = star_components(_links(nodes, texts, minhash, tile_bytes)).withColumnRenamed("node", "document")
+    keepers = nodes.join(components.hint("merge"), "document", "left")
+    keepers = keepers.selectExpr("set_digest", "coalesce(component, document) AS keeper")
+    return look_up(sketches, keepers.hint("merge"), ["set_digest"], "left").selectExpr(
         "document", "n_shingles", "coalesce(keeper, document) AS keeper"
     )
 
 
-def _neighbourhoods(nodes: DataFrame) -> DataFrame:
-    """Pairs of a ``hub`` and a ``node``, itself included, such that all nodes of a bucket have a hub in common.
+def _links(nodes: DataFrame, texts: DataFrame, minhash: MinHash, tile_bytes: int) -> DataFrame:
+    """Pairs of documents, ``node`` and ``other``, that connect just what all verified links would."""
+    ranked, n_ranked = materialize_measuring(_ranked(nodes), "count(*)")
+    wanted = ranked.select("document", "node", "n_shingles").hint("shuffle_hash")
+    candidates = texts.where(maybe_among(ranked, ["document"], n_ranked)).join(wanted, "document")
+    candidates = materialize(candidates.dropDuplicates(["document"]).withColumn("text", readable("text")))
 
-    A node is the more central the fuller its buckets are. A bucket's hub is the most central node that shares a
-    bucket with one of its members, so the many buckets of one group of copies agree on one hub.
-    """
+    met = _met_with_hubs(materialize(_neighbourhoods(ranked)), candidates, minhash, tile_bytes)
+    met, open_bytes = materialize_measuring(met, "sum(IF(probe, weight, 0))")
+    links = met.select("document", "first")
+    if open_bytes:
+        rest = met.where("probe IS NOT NULL").select("hub", "node", "weight", "n_shingles", "probe")
+        if open_bytes > tile_bytes:
+            rest = materialize(_with_fewer_probes(rest, candidates, minhash, tile_bytes))
+        links = links.union(materialize(_met_in_pairs(_tile_pairs(rest, tile_bytes), candidates, minhash)))
+    return links.toDF("node", "other")
+
+
+def _ranked(nodes: DataFrame) -> DataFrame:
+    """The nodes that share ``buckets``, with those. The fuller they are, the higher is a node's ``rank``."""
     postings = nodes.select("node", F.explode("buckets").alias("bucket"))
     sizes = postings.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    ranked = materialize(
-        look_up(postings, sizes, ["bucket"])
+    return (
+        look_up(postings, sizes.hint("merge"), ["bucket"])
         .groupBy("node")
-        .agg(F.struct(F.sum("size"), "node").alias("rank"), F.collect_list("bucket").alias("buckets"))
+        .agg(F.sum("size").alias("fullness"), F.collect_list("bucket").alias("buckets"))
+        .join(nodes.select("node", "document", "weight", "n_shingles").hint("merge"), "node")
+        .withColumn("rank", F.struct("fullness", "node", "weight"))
     )
 
+
+def _neighbourhoods(ranked: DataFrame) -> DataFrame:
+    """Each ``hub`` with the ``node`` and ``weight`` of its members, itself included. A bucket's nodes share a hub.
+
+    That is the highest-ranked node that shares a bucket with one of them, so the many buckets of one group of copies
+    agree on one hub.
+    """
+
     def best_of_buckets(by_node: DataFrame) -> DataFrame:
-        in_buckets = by_node.select("node", "rank", F.explode("buckets").alias("bucket"))
-        return with_totals(in_buckets, ["bucket"], "max(rank) AS best")
+        in_buckets = by_node.select("node", "weight", "rank", F.explode("buckets").alias("bucket"))
+        return _with_totals(in_buckets, "bucket", "max(rank) AS best")
 
-    led = best_of_buckets(ranked).groupBy("node")
+    led = best_of_buckets(ranked).groupBy("node", "weight")
     led = materialize(led.agg(F.max("best").alias("rank"), F.collect_list("bucket").alias("buckets")))
-    return best_of_buckets(led).selectExpr("best.node AS hub", "explode(array(node, best.node)) AS node").distinct()
+    with_hub = "inline(array(struct(node, weight), struct(best.node, best.weight)))"
+    return best_of_buckets(led).selectExpr("best.node AS hub", with_hub).distinct()
+
+
+def _with_totals(rows: DataFrame, group: str, *totals: str) -> DataFrame:
+    return look_up(rows, rows.groupBy(group).agg(*map(F.expr, totals)).hint("merge"), [group])
+
+
+def _met_with_hubs(members: DataFrame, candidates: DataFrame, minhash: MinHash, tile_bytes: int) -> DataFrame:
+    """Each member with the ``first`` document that its tile, which the hub joins, connects it to.
+
+    Where a hub has several tiles, ``probe`` tells whether a member is still apart from the hub. Otherwise it is null.
+    """
+    described = ["hub", "node", "weight", "n_shingles", "document"]
+
+    def compare(tile: pa.Table) -> pa.Table:
+        tile = _by_id(tile)
+        is_hub, is_whole = pc.equal(tile["node"], tile["hub"]).to_numpy(), tile["n_tiles"][0].as_py() == 1
+        hub_first = np.argsort(~is_hub)
+        first = minhash.groups(tile["text"].combine_chunks(), hub_first if is_whole else hub_first[:1], hub_first)
+        probe = pa.array(first != first[hub_first[0]], mask=is_hub | is_whole)
+        return tile.select(described).append_column("first", tile["document"].take(first)).append_column("probe", probe)
+
+    sized = _with_totals(members, "hub", f"least(count(*) - 1, ceil(sum(weight) / {tile_bytes:d})) AS n_tiles")
+    tiles = F.expr("explode(IF(node = hub, sequence(0, n_tiles - 1), array(pmod(xxhash64(node), n_tiles))))")
+    seated = sized.withColumn("tile", tiles).join(candidates.hint("merge"), "node")
+    layout = seated.selectExpr(*described, "document AS first", "boolean(NULL) AS probe").schema
+    return seated.groupBy("hub", "tile").applyInArrow(compare, layout)
 
 
 def _with_fewer_probes(members: DataFrame, candidates: DataFrame, minhash: MinHash, tile_bytes: int) -> DataFrame:
@@ -116,11 +157,11 @@ def _with_fewer_probes(members: DataFrame, candidates: DataFrame, minhash: MinHa
     def could_reach(union: str) -> Column:
         return F.expr(f"(n_shingles - n_private) * {needed.denominator} >= ({union}) * {needed.numerator}")
 
-    counted = members.join(_private_shingles(members, candidates, minhash, tile_bytes), ["hub", "node"], "left")
-    linkable = counted.fillna({"n_private": 0}).where(could_reach("n_shingles"))
+    private = _private_shingles(members, candidates, minhash, tile_bytes).hint("merge")
+    linkable = members.join(private, ["hub", "node"], "left").fillna({"n_private": 0}).where(could_reach("n_shingles"))
     linkable = materialize(linkable.withColumn("plain", could_reach("n_shingles + n_private")))
     lighter = "sum(IF(plain, weight, 0)) < sum(IF(probe, weight, 0)) AS plain_is_lighter"
-    return with_totals(linkable, ["hub"], lighter).selectExpr(
+    return _with_totals(linkable, "hub", lighter).selectExpr(
         "hub", "node", "weight", "IF(plain_is_lighter, plain, probe) AS probe"
     )
 
@@ -137,11 +178,11 @@ def _private_shingles(members: DataFrame, candidates: DataFrame, minhash: MinHas
         hubs = pa.repeat(tile["hub"][0], len(shingles))
         return pa.table({"hub": hubs, "shingle": shingles, "node": tile["node"].take(sole)})
 
-    sized = with_totals(members, ["hub"], "sum(IF(probe, weight, 0)) AS probe_bytes", "sum(weight) AS all_bytes")
+    sized = _with_totals(members, "hub", "sum(IF(probe, weight, 0)) AS probe_bytes", "sum(weight) AS all_bytes")
     return (
         sized.where(F.col("probe_bytes") > tile_bytes)
         .selectExpr("hub", "node", f"pmod(xxhash64(node), ceil(all_bytes / {tile_bytes:d})) AS tile")
-        .join(candidates.withColumn("text", readable("text")), "node")
+        .join(candidates.select("node", "text").hint("merge"), "node")
         .groupBy("hub", "tile")
         .applyInArrow(holders, "hub bigint, shingle bigint, node bigint")
         .groupBy("hub", "shingle")
@@ -158,9 +199,9 @@ def _tile_pairs(members: DataFrame, tile_bytes: int) -> DataFrame:
     Probes fill the first tiles of a hub and the other members the later ones. A meeting is a pair of tiles of
     which the first holds probes.
     """
-    sized = with_totals(
+    sized = _with_totals(
         members,
-        ["hub"],
+        "hub",
         "count_if(probe) AS n_probes",
         f"least(count_if(probe), ceil(sum(IF(probe, weight, 0)) / {tile_bytes:d})) AS probe_tiles",
         f"least(count_if(NOT probe), ceil(sum(IF(probe, 0, weight)) / {tile_bytes:d})) AS other_tiles",
@@ -180,13 +221,20 @@ def _tile_pairs(members: DataFrame, tile_bytes: int) -> DataFrame:
     )
 
 
-def _verified_links(seats: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
-    """Links from a ``node`` in the first tile of a meeting to an ``other`` in the second."""
+def _met_in_pairs(seats: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
+    """Each ``document`` with an earlier one, ``first``, that the links between a meeting's two tiles connect it to."""
 
     def compare(meeting: pa.Table) -> pa.Table:
+        meeting = _by_id(meeting)
         probes, targets = (np.flatnonzero(meeting[name].to_numpy()) for name in ("in_first", "in_second"))
-        links = np.array(minhash.links(meeting["text"].combine_chunks(), probes, targets), np.int64).reshape(-1, 2)
-        return pa.table({"node": meeting["node"].take(links[:, 0]), "other": meeting["node"].take(links[:, 1])})
+        first = minhash.groups(meeting["text"].combine_chunks(), probes, targets)
+        linked = pa.table({"document": meeting["document"], "first": meeting["document"].take(first)})
+        return linked.filter(first != np.arange(len(first)))
+
+    layout = candidates.selectExpr("document", "document AS first").schema
+    return seats.join(candidates.hint("merge"), "node").groupBy("meeting").applyInArrow(compare, layout)
+
 
-    seated = seats.join(candidates, "node").withColumn("text", readable("text"))
-    return seated.groupBy("meeting").applyInArrow(compare, "node bigint, other bigint")
+def _by_id(seated: pa.Table) -> pa.Table:
+    """In this order a group's links form a star around its smallest id, which spares the components a step."""
+    return seated.take(pc.sort_indices(pc.struct_field(seated["document"], "doc_id")))

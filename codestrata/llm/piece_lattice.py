@@ -11,6 +11,8 @@ wherever one begins, so the lattice holds no other piece over that place.
 import re
 import struct
 from collections.abc import Callable, Iterator
+from functools import cached_property
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -100,43 +102,65 @@ class _KnownSegments:
 
 
 class Lattice:
-    """A unigram or BPE model. The library supplies its vocabulary and normaliser."""
+    """A unigram or BPE model. The library supplies its vocabulary and normaliser.
+
+    The tables of the search are built where they are first used, so the process that plans a job never holds them.
+    """
 
     def __init__(self, model: bytes):
         self._model = model
         self._processor = processor = SentencePieceProcessor(model_proto=model)
         everything = list(range(processor.vocab_size()))
-        pieces, scores = processor.id_to_piece(everything), processor.get_score(everything)
+        self._pieces = processor.id_to_piece(everything)
         self._byte_ids = np.flatnonzero(processor.is_byte(everything)).tolist()
         self._is_control = np.array(processor.is_control(everything))
-        ordinary = ~self._is_control & ~np.array(processor.is_unused(everything))
-        ordinary[[processor.unk_id(), *self._byte_ids]] = False
-        self._ids = {pieces[index]: index for index in np.flatnonzero(ordinary).tolist()}
-        self._packed_ids = {piece: struct.pack("=i", index) for piece, index in self._ids.items()}
-        self._trie = _trie_of(self._ids)
+        self._is_ordinary = ~self._is_control & ~np.array(processor.is_unused(everything))
+        self._is_ordinary[[processor.unk_id(), *self._byte_ids]] = False
         self._is_bpe = _is_bpe(processor)
-        self._splitter = _splitter_between(self._ids)
-        symbols = {pieces[index] for index in _user_defined_ids(model)}
-        self._forced = _longest_of(symbols) if symbols and self._is_bpe else None
-        self._weights = _Weights({piece: scores[index] for piece, index in self._ids.items()}, symbols, self._is_bpe)
+        self._symbols = {self._pieces[index] for index in _user_defined_ids(model)}
+        self._forced = _longest_of(self._symbols) if self._symbols and self._is_bpe else None
         self._known = _KnownSegments()
-        self.longest_piece = max(map(len, self._ids))
+        self.longest_piece = max(map(len, compress(self._pieces, self._is_ordinary)))
         # Whether a piece may be taken depends on its own characters and on any symbol that begins among them.
-        self.context = self.longest_piece + max(map(len, symbols), default=0)
+        self.context = self.longest_piece + max(map(len, self._symbols), default=0)
         # Without byte fallback, a run of unknown characters is a single token.
         self.collapsing_id = None if self._byte_ids else processor.unk_id()
 
-        surfaces = [piece.replace(WORD_START, " ").encode() for piece in pieces]
-        surfaces[processor.unk_id()] = UNKNOWN_SURFACE.encode()
-        for value, index in enumerate(self._byte_ids):
-            surfaces[index] = bytes([value])
-        added_space = b" " if processor.normalize("a").startswith(WORD_START) else b""
-        opening = [text.removeprefix(added_space) if usual else text for text, usual in zip(surfaces, ordinary)]
-        self._surfaces = pa.array(surfaces + opening, pa.large_binary())
-
     def __reduce__(self):
         return Lattice, (self._model,)
 
+    @cached_property
+    def _ids(self) -> dict[str, int]:
+        return {self._pieces[index]: index for index in np.flatnonzero(self._is_ordinary).tolist()}
+
+    @cached_property
+    def _packed_ids(self) -> dict[str, bytes]:
+        return {piece: struct.pack("=i", index) for piece, index in self._ids.items()}
+
+    @cached_property
+    def _trie(self) -> dict:
+        return _trie_of(self._ids)
+
+    @cached_property
+    def _splitter(self) -> Splitter:
+        return _splitter_between(self._ids)
+
+    @cached_property
+    def _weights(self) -> _Weights:
+        scores = dict(zip(self._ids, self._processor.get_score(list(self._ids.values()))))
+        return _Weights(scores, self._symbols, self._is_bpe)
+
+    @cached_property
+    def _surfaces(self) -> pa.Array:
+        """The bytes of each id, followed by those that it has at the start of a text."""
+        surfaces = [piece.replace(WORD_START, " ").encode() for piece in self._pieces]
+        surfaces[self._processor.unk_id()] = UNKNOWN_SURFACE.encode()
+        for value, index in enumerate(self._byte_ids):
+            surfaces[index] = bytes([value])
+        added_space = b" " if self._processor.normalize("a").startswith(WORD_START) else b""
+        opening = [text.removeprefix(added_space) if usual else text for text, usual in zip(surfaces, self._is_ordinary)]
+        return pa.array(surfaces + opening, pa.large_binary())
+
     def normalise(self, texts: pa.Array) -> pa.Array:
         """Texts as the model's pieces spell them."""
         return pa.array(map(self._processor.normalize, texts.to_pylist()), pa.large_string())

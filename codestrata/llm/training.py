@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codestrata.llm.tasks import readable
-from codestrata.runtime import materialize
+from codestrata.runtime import materialize, materialize_measuring
 
 Model = dict[str, np.ndarray]
 
@@ -37,8 +37,8 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, label: str) -> DataFra
     Other values and null ids mark nothing, and where the labels of one id disagree, 1 wins. Null texts are empty.
     """
     marked = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("label IN (0, 1)")
-    known = materialize(marked.groupBy("doc_id").agg(F.max("label").alias("label")))
-    if known.count() <= MAX_BROADCAST_LABELS:
+    known, n_known = materialize_measuring(marked.groupBy("doc_id").agg(F.max("label").alias("label")), "count(*)")
+    if n_known <= MAX_BROADCAST_LABELS:
         known = F.broadcast(known)
     return docs.select("doc_id", "text").join(known, "doc_id").select(readable("text").alias("text"), "label")
 
@@ -89,7 +89,7 @@ def load_model(spark: SparkSession, path: str) -> Model:
 
 def _packed(model: Model) -> bytes:
     packed = io.BytesIO()
-    np.savez(packed, **model)
+    np.savez_compressed(packed, **model)
     return packed.getvalue()
 
 

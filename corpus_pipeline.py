@@ -1,16 +1,19 @@
 """From raw documents to token ids: drop toxic texts, exact copies and near copies, mix the sources, and encode.
 
 Every stage takes the session, all documents that the stage before it kept, and the folder of tables. All but the
-last return the columns that they were given. Null and empty texts are not toxic, are copies of each other, and have
-no tokens. Repeated rows leave the second stage once, and an empty table stays empty.
+last return the columns that they were given, whatever their names; the last replaces ``text``, ``token_ids`` and
+``round_trip``. Null and empty texts are not toxic, are copies of each other, and have no tokens. A very long text is
+judged, compared, repeated and encoded whole. Repeated rows leave the second stage once, and an empty table stays empty.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from codestrata.llm import exact_dedup, mixing, near_dedup, toxicity
 from codestrata.llm.pieces import PieceCodec
 from codestrata.llm.tables import read_documents, training_examples
-from codestrata.runtime import materialize
+from codestrata.runtime import in_stages
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,8 +51,5 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to shared storage and read back."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the folder's documents. Each result lies in shared storage until the next is written."""
+    return in_stages(read_documents(spark, sf_dir), [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES])

@@ -2,7 +2,9 @@
 
 import random
 import re
+import uuid
 from contextlib import contextmanager
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
@@ -19,7 +21,9 @@ CLASHING = """document fields kept copies copy_no node chain block spans own wei
 
 def documents(spark: SparkSession, values, schema: str = "doc_id bigint, text string") -> DataFrame:
     """Rows in several partitions, with further columns whose names clash with the operators' own."""
-    return frame(spark, schema, values).select("*", *(F.lit(name).alias(name) for name in CLASHING)).repartition(3)
+    given = frame(spark, schema, values)
+    further = (F.lit(name).alias(name) for name in CLASHING if name not in given.columns)
+    return given.select("*", *further).repartition(3)
 
 
 def words(count: int, seed: int) -> list[str]:
@@ -51,3 +55,23 @@ def settings(spark: SparkSession, changed: dict):
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+@contextmanager
+def work_of(spark: SparkSession):
+    """After the block, the number of Spark jobs that it started, their shuffled bytes and their plans."""
+    work, name, context = SimpleNamespace(), uuid.uuid4().hex, spark.sparkContext
+    context.setJobGroup(name, name)
+    try:
+        yield work
+    finally:
+        context._jsc.clearJobGroup()
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    listed = spark._jsparkSession.sharedState().statusStore().executionsList()
+    executions = (listed.apply(index) for index in range(listed.size()))
+    work.plans = [each.physicalPlanDescription() for each in executions if each.description() == name]
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = tracker.getJobIdsForGroup(name)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds if tracker.getStageInfo(stage)}
+    work.n_jobs = len(jobs)
+    work.shuffled_bytes = sum(store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)

@@ -8,9 +8,10 @@ import pytest
 from codestrata.llm import jobs, near_dedup
 from codestrata.llm.components import star_components
 from codestrata.llm.minhash import MinHash
+from codestrata.llm.tables import read_table
 from tests.building import frame, rows
 from tests.comparing import assert_same_rows
-from tests.llm.corpus import documents, prose, stated_result, words
+from tests.llm.corpus import documents, prose, stated_result, words, work_of
 
 
 def smallest_reachable(nodes, links) -> dict:
@@ -60,17 +61,25 @@ def test_pages_from_one_template_are_not_compared_pair_by_pair(spark, monkeypatc
     expected = components_by_all_pairs(texts)
     assert {node: first for node, first in expected.items() if node != first} == {401: 400, 402: 19}
 
-    n_seats, verified_links = [], near_dedup._verified_links
+    n_seats, met_in_pairs = [], near_dedup._met_in_pairs
 
     def counting(seats, *arguments):
         n_seats.append(seats.count())
-        return verified_links(seats, *arguments)
+        return met_in_pairs(seats, *arguments)
 
-    monkeypatch.setattr(near_dedup, "_verified_links", counting)
+    monkeypatch.setattr(near_dedup, "_met_in_pairs", counting)
     docs = documents(spark, list(enumerate(map(" ".join, texts))))
     found = near_dedup.near_duplicates(docs, MinHash(3, 0.85), tile_bytes=30_000)
     assert dict(rows(found, "doc_id", "component_id")) == expected
-    assert sum(n_seats) < 3 * len(texts)
+    assert 0 < sum(n_seats) < 2 * len(texts)
+
+
+def test_a_corpus_without_crowds_takes_few_jobs_and_no_broadcast(spark, small_dir):
+    docs = read_table(spark, small_dir, "documents")
+    with work_of(spark) as work:
+        assert 0 < near_dedup.drop_near_duplicates(docs).count() < 1000
+    assert work.n_jobs <= 60
+    assert work.plans and not any("BroadcastExchange" in plan for plan in work.plans)
 
 
 def test_odd_rows_and_the_exact_threshold(spark):
