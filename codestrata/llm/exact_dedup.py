@@ -1,7 +1,8 @@
 """Exact copies, found by comparing recipes: the ordered identifiers of a text's content-defined chunks.
 
-Text crosses the network once, as distinct chunks of at most 4 KB, to prove that equal identifiers mean equal
-bytes. Everything after that moves about ten bytes per chunk. No result rests on a hash being free of collisions.
+A digest that occurs once needs no proof. Only the chunks whose digest is repeated cross the network, at most 4 KB
+each, to prove that equal identifiers mean equal bytes. Everything else moves about ten bytes per chunk. No result rests
+on a hash being free of collisions.
 """
 
 import hashlib
@@ -9,9 +10,10 @@ import hashlib
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from codestrata.frames import look_up, with_totals
-from codestrata.llm.documents import WHITESPACE, document_key, keep_documents, repeat_rows
-from codestrata.runtime import materialize
+from codestrata.frames import look_up
+from codestrata.keyfilter import maybe_among
+from codestrata.llm.documents import WHITESPACE, document_key, keep_documents
+from codestrata.runtime import materialize, materialize_measuring
 
 MIN_CHUNK_BYTES = 512
 MAX_CHUNK_BYTES = 4096
@@ -23,7 +25,8 @@ def exact_duplicates(docs: DataFrame, digest_bits: int = 64) -> DataFrame:
 
     Texts are equal if they are identical without ASCII whitespace; ``text_sha256`` is the digest of that form.
     Null counts as empty. Of equal texts, the one with the most code points stays, and of those the smallest id,
-    null last. Exactly one row of a group is ``kept``, even if rows or ids repeat. Other columns are ignored.
+    null last. Exactly one row of a group is ``kept``, even if rows or ids repeat. A very long text only has a
+    longer recipe. Other columns are ignored, and an empty table gives no rows.
 
     ``digest_bits`` sets the width of a chunk's digest. The result is the same for any width.
     """
@@ -38,38 +41,44 @@ def drop_exact_duplicates(docs: DataFrame, digest_bits: int = 64) -> DataFrame:
 
 
 def chunk_recipes(docs: DataFrame, digest_bits: int = 64) -> DataFrame:
-    """Each ``document`` with its ``recipe``, ``n_chars``, ``text_sha256`` and its number of rows, ``copies``.
+    """Each row's ``document``, ``n_chars``, ``text_sha256`` and ``recipe``, with a ``row_no`` of its own.
 
-    A chunk's identifier is its digest, once no other chunk of the corpus has been found to share that digest.
-    The rare chunk whose digest is shared also carries its own bytes.
+    A chunk's identifier is its digest, once no other chunk of the corpus has been found to share that digest. So a
+    recipe lists the ``digests`` in order, and then the bytes of the rare chunks whose digests are ``ambiguous``.
     """
-    text = F.coalesce("text", F.lit(""))
+
+    def digest(chunk: Column) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(chunk), 64 - digest_bits)
+
+    def repeated(rows: DataFrame) -> tuple[DataFrame, int]:
+        return materialize_measuring(rows.groupBy("digest").count().where("count > 1").drop("count"), "count(*)")
+
+    text, key = F.coalesce("text", F.lit("")), ["document", "text_sha256"]
     normalised = F.regexp_replace(F.replace(text, F.lit(" ")), f"[{WHITESPACE}]+", "")
-    chunks = (
-        docs.select(document_key(), F.length(text).alias("n_chars"), normalised.alias("text"))
-        .withColumn("text_sha256", F.sha2("text", 256))
-        .select("*", F.posexplode_outer(_chunks_as_latin1(F.col("text"))).alias("position", "chunk"))
-        .withColumn("chunk", F.encode("chunk", "ISO-8859-1"))
-        .withColumn("digest", F.shiftrightunsigned(F.xxhash64("chunk"), 64 - digest_bits))
-    )
-    variants = chunks.select("digest", "chunk").distinct().groupBy("digest").agg(F.expr("count(*) AS n_variants"))
-    shared_digests = materialize(variants.where("n_variants > 1"))
-    identifier = "struct(digest, IF(n_variants > 1, chunk, NULL) AS bytes)"
-    return (
-        look_up(chunks, shared_digests, ["digest"], "left")
-        .groupBy("document", "n_chars", "text_sha256")
-        .agg(
-            F.expr(f"sort_array(collect_set(struct(position, {identifier} AS id))).id AS recipe"),
-            F.expr("count_if(coalesce(position, 0) = 0) AS copies"),
-        )
-    )
+    chunked = docs.select(document_key(), F.length(text).alias("n_chars"), normalised.alias("text"))
+    chunked = chunked.withColumns({"text_sha256": F.sha2("text", 256), "chunks": _chunks_as_latin1(F.col("text"))})
+    numbered = chunked.withColumn("digests", F.transform("chunks", digest)).select(*key, "n_chars", "digests")
+    listed = materialize(numbered.withColumn("row_no", F.monotonically_increasing_id()))
+
+    chunks = chunked.select(*key, F.posexplode("chunks").alias("position", "chunk"))
+    chunks = chunks.withColumns({"digest": digest(F.col("chunk")), "chunk": F.encode("chunk", "ISO-8859-1")})
+    suspects, n_suspects = repeated(listed.select(F.explode("digests").alias("digest")))
+    variants = chunks.where(maybe_among(suspects, ["digest"], n_suspects)).select("digest", "chunk").distinct()
+    ambiguous, n_ambiguous = repeated(variants)
+    if n_ambiguous:
+        in_order = F.expr("sort_array(collect_set(struct(position, chunk))).chunk AS ambiguous")
+        listed = look_up(listed, look_up(chunks, ambiguous, ["digest"]).groupBy(*key).agg(in_order), key, "left")
+    else:
+        listed = listed.withColumn("ambiguous", F.lit(None).cast("array<binary>"))
+    return listed.select(*key, "n_chars", "row_no", F.struct("digests", "ambiguous").alias("recipe"))
 
 
 def _verdicts(docs: DataFrame, digest_bits: int) -> DataFrame:
-    recipes = materialize(chunk_recipes(docs, digest_bits))
-    keeper = "min(struct(-n_chars, document)).document AS keeper"
-    grouped = with_totals(recipes, ["recipe"], "sum(copies) AS group_size", keeper)
-    return repeat_rows(grouped).withColumn("kept", F.expr("document = keeper AND copy_no = 0"))
+    recipes = chunk_recipes(docs, digest_bits)
+    first = F.expr("min(struct(-n_chars, document, row_no)) AS first")
+    groups = recipes.groupBy("recipe").agg(F.count("*").alias("group_size"), first)
+    verdict = {"keeper": F.col("first.document"), "kept": F.expr("row_no = first.row_no")}
+    return look_up(recipes, groups.hint("merge"), ["recipe"]).withColumns(verdict)
 
 
 def _chunks_as_latin1(text: Column) -> Column:

@@ -5,9 +5,10 @@ import hashlib
 import pytest
 
 from codestrata.llm import exact_dedup, jobs
+from codestrata.runtime import materialize
 from tests.building import rows
 from tests.comparing import assert_same_rows
-from tests.llm.corpus import documents, prose, runs_python, stated_result
+from tests.llm.corpus import documents, prose, runs_python, stated_result, work_of
 
 LONG = prose(60_000, 1)
 ODD = [
@@ -64,10 +65,18 @@ def test_dropping_keeps_one_whole_row_of_each_group(spark):
 def test_an_insertion_changes_only_the_chunks_near_it(spark):
     recipes = exact_dedup.chunk_recipes(documents(spark, [(1, LONG), (2, "inserted" + LONG)]))
     assert not runs_python(recipes)
-    first, second = (set(digests) for (digests,) in rows(recipes, "recipe.digest"))
+    first, second = (set(digests) for (digests,) in rows(recipes, "recipe.digests"))
     assert len(first) > 70
     assert len(first - second) <= 5
 
 
+def test_only_repeated_chunks_are_shuffled(spark):
+    texts = [prose(4000, seed) for seed in range(60)]
+    docs = materialize(documents(spark, list(enumerate(texts + texts[:2]))))
+    with work_of(spark) as work:
+        assert exact_dedup.exact_duplicates(docs).where("NOT kept").count() == 2
+    assert 2 * len(texts[0]) / 3 < work.shuffled_bytes < sum(map(len, texts)) / 5
+
+
 def test_empty_table(spark):
     assert exact_dedup.exact_duplicates(documents(spark, [])).count() == 0
