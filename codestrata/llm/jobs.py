@@ -79,9 +79,10 @@ def scan_licenses(spark: SparkSession, source_dir: str, table: str = "files") ->
     return licenses.scan_licenses(read_table(spark, source_dir, table))
 
 
-def format_preferences(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Turn the conversations of the tables ``chosen`` and ``rejected`` into prompts and masked completions."""
-    return preferences.format_preferences(*(read_table(spark, source_dir, side) for side in ("chosen", "rejected")))
+def format_preferences(spark: SparkSession, source_dir: str, by_turn: bool = False) -> DataFrame:
+    """Turn the tables ``chosen`` and ``rejected`` into prompts and masked completions, a row per pair or per turn."""
+    formatted = preferences.preference_turns if by_turn else preferences.format_preferences
+    return formatted(*(read_table(spark, source_dir, side) for side in ("chosen", "rejected")))
 
 
 def mix_sources(

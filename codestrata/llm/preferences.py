@@ -2,13 +2,15 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from codestrata.frames import with_totals
 from codestrata.keyfilter import maybe_among
 from codestrata.operators.running import overall_sum_before
-from codestrata.runtime import materialize
+from codestrata.runtime import materialize_measuring
+
+TURNS_PER_PART = 1024
 
 _SIDES = ("chosen", "rejected")
 
@@ -51,22 +53,60 @@ class ChatTemplate:
 
 
 def format_preferences(
-    chosen: DataFrame, rejected: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = 1024
+    chosen: DataFrame, rejected: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
-    """Pair conversations by ``conv_id``, and write their common opening once and each side's remainder.
+    """One row per ``conv_id``, which writes the two sides' common opening once and then each side's remainder.
 
     Both inputs hold ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. The ``prompt`` is the
     longest run of first turns that agree in number, role and text. ``chosen`` and ``rejected`` are what follows
     on each side, and ``chosen_mask`` and ``rejected_mask`` the spans of them that count towards the loss.
-
-    A pair gives one row for every ``turns_per_part`` turn numbers that it uses, and more if those hold over twice as
-    many different turns. The rows are numbered from 0 in ``part``, may be made by different tasks, and add up to the
-    whole prompt and completions. ``trainable`` says whether both completions of the pair hold a trained turn. It is
-    false for identical conversations, whose completions are empty, and where one side is missing.
+    ``trainable`` says whether both hold a trained turn. It is false for identical conversations, whose completions are
+    empty, and where one side is missing.
 
     Repeated rows count once, and turns with one number follow each other by role and text. A null number comes
-    just before turn 0, a null role is ``unknown``, a null text is empty, and a null id is an id like any other.
+    just before turn 0, a null role is ``unknown``, a null text is empty, and a null id is an id like any other. Empty
+    tables give no rows.
+
+    Different tasks compare and write parts of about ``turns_per_part`` turns, on which no result depends, and one
+    joins a pair's finished parts. For conversations too long to be one value, see :func:`preference_turns`.
+    """
+    written = _parts(chosen, rejected, turns_per_part).select(
+        "block",
+        F.size("prompt").alias("n_prompt_turns"),
+        *(template.render(F.col(segment)).alias(segment) for segment in ("prompt", *_SIDES)),
+        *(template.mask(F.col(side)).alias(f"{side}_mask") for side in _SIDES),
+    )
+    pairs = written.groupBy("block.conv_id").agg(F.sort_array(F.collect_list(F.struct("*"))).alias("parts"))
+    return pairs.selectExpr(
+        "conv_id",
+        "aggregate(parts.n_prompt_turns, 0, (total, n) -> total + n) AS n_prompt_turns",
+        *(f"array_join(parts.{segment}, '') AS {segment}" for segment in ("prompt", *_SIDES)),
+        *map(_joined_mask, _SIDES),
+    ).withColumn("trainable", F.expr("size(chosen_mask) > 0 AND size(rejected_mask) > 0"))
+
+
+def preference_turns(
+    chosen: DataFrame, rejected: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
+    """The result of :func:`format_preferences` with one row per turn, so that no task ever holds a conversation.
+
+    ``segment`` is ``prompt``, ``chosen`` or ``rejected``. In the order of ``turn``, ``role`` and ``text``, the
+    ``rendered`` turns of a segment add up to it. ``mask`` holds the span of the turn that the loss covers, if any.
     """
+    segments = ", ".join(f"'{segment}', {segment}" for segment in ("prompt", *_SIDES))
+    turns = _parts(chosen, rejected, turns_per_part).selectExpr("block.conv_id", f"explode(map({segments}))")
+    alone = F.array("each")
+    return turns.selectExpr("conv_id", "key AS segment", "explode(value) AS each").select(
+        "conv_id",
+        "segment",
+        "each.*",
+        template.render(alone).alias("rendered"),
+        F.when(F.col("segment") == "prompt", F.array()).otherwise(template.mask(alone)).alias("mask"),
+    )
+
+
+def _parts(chosen: DataFrame, rejected: DataFrame, turns_per_part: int) -> DataFrame:
+    """Per ``block`` of a pair's turns, those that belong to the ``prompt``, to ``chosen`` and to ``rejected``."""
     turn = F.expr("struct(turn, coalesce(role, 'unknown') AS role, coalesce(text, '') AS text)")
     block = F.expr(f"struct(conv_id, floor(coalesce(turn, 0) / {turns_per_part:d}) AS numbers, 0L AS run) AS block")
     ours, theirs = (
@@ -80,17 +120,13 @@ def format_preferences(
         .agg(*(F.sort_array(F.collect_set(F.when(F.col(side), F.col("turn")))).alias(side) for side in _SIDES))
         .withColumn("n_agreeing", F.expr(f"int(array_position({agreement}, false)) - 1"))
     )
-    placed = blocks.join(_across_parts(blocks, template), "block")
-    placed = placed.withColumn("n_prompt_turns", F.expr("IF(forked_earlier, 0, n_agreeing)"))
-    remainders = {side: _after(side, F.col("n_prompt_turns")) for side in _SIDES}
-    return placed.select(
-        "block.conv_id",
-        "part",
-        "n_prompt_turns",
-        template.render(F.slice("chosen", 1, F.col("n_prompt_turns"))).alias("prompt"),
-        *(template.render(turns).alias(side) for side, turns in remainders.items()),
-        *(template.mask(turns).alias(f"{side}_mask") for side, turns in remainders.items()),
-        "trainable",
+    flags = blocks.selectExpr("block.conv_id", "block", "chosen <> rejected AS differs")
+    forks = with_totals(flags, ["conv_id"], "min(IF(differs, block, NULL)) AS fork").select("block", "fork")
+    n_shared = "IF(block > fork, 0, n_agreeing)"
+    return blocks.join(forks, "block").selectExpr(
+        "block",
+        f"slice(chosen, 1, {n_shared}) AS prompt",
+        *(f"slice({side}, {n_shared} + 1, size({side})) AS {side}" for side in _SIDES),
     )
 
 
@@ -100,7 +136,10 @@ def _in_bounded_blocks(turns: DataFrame, most: int) -> DataFrame:
     Very many turns have one number where conversations share an id or lack one. Such blocks are found without
     reading texts, and only their turns are ranked, by a sort over all tasks.
     """
-    is_suspect = maybe_among(materialize(turns.groupBy("block").count().where(F.col("count") > most)), ["block"])
+    crowded, n_crowded = materialize_measuring(turns.groupBy("block").count().where(F.col("count") > most), "count(*)")
+    if not n_crowded:
+        return turns
+    is_suspect = maybe_among(crowded, ["block"], n_crowded)
     different = turns.where(is_suspect).groupBy("block", "turn").agg(*(F.max(side).alias(side) for side in _SIDES))
     ranked = overall_sum_before(different.withColumn("n", F.lit(1)), "n", ["block", "turn"])
     run = F.expr(f"(sum_before - first_rank) div {most:d}")
@@ -108,25 +147,14 @@ def _in_bounded_blocks(turns: DataFrame, most: int) -> DataFrame:
     return turns.where(~is_suspect).union(cut.select(F.col("block").withField("run", run), "turn", *_SIDES))
 
 
-def _after(side: str, n_turns: Column) -> Column:
-    return F.slice(side, n_turns + 1, F.size(side))
-
-
-def _across_parts(blocks: DataFrame, template: ChatTemplate) -> DataFrame:
-    """What a block needs to know of the other parts of its pair. Only flags meet in one task, never texts."""
-
-    def holds_trained(turns: Column) -> Column:
-        return F.exists(turns, lambda turn: turn.role.isin(*template.trained_roles))
-
-    pair = Window.partitionBy("block.conv_id")
-    in_order = pair.orderBy("block")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    flags = blocks.select(
-        "block",
-        F.expr("chosen <> rejected AS differs"),
-        *(holds_trained(F.col(side)).alias(f"{side}_anywhere") for side in _SIDES),
-        *(holds_trained(_after(side, F.col("n_agreeing"))).alias(f"{side}_after") for side in _SIDES),
-    ).withColumn("forked_earlier", F.coalesce(F.max("differs").over(earlier), F.lit(False)))
-    ours, theirs = (F.max(F.expr(f"IF(forked_earlier, {side}_anywhere, {side}_after)")).over(pair) for side in _SIDES)
-    part = (F.row_number().over(in_order) - 1).cast("bigint")
-    return flags.select("block", part.alias("part"), "forked_earlier", (ours & theirs).alias("trainable"))
+def _joined_mask(side: str) -> str:
+    """SQL for the spans of all ``parts``, each moved by the length of the parts before its own."""
+    moved = "span -> struct(span.start + so_far.length AS start, span.stop + so_far.length AS stop)"
+    return f"""aggregate(
+        parts,
+        struct(0 AS length, CAST(array() AS array<struct<start: int, stop: int>>) AS spans),
+        (so_far, part) -> struct(
+            so_far.length + length(part.{side}) AS length,
+            concat(so_far.spans, transform(part.{side}_mask, {moved})) AS spans),
+        so_far -> so_far.spans
+    ) AS {side}_mask"""

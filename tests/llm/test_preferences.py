@@ -1,10 +1,13 @@
 """Prompts and masked completions. The chat turns are made up for the tests."""
 
-from itertools import groupby
+import random
+from collections import defaultdict
+from os.path import commonprefix
 
 import pytest
 
-from codestrata.llm.preferences import ChatTemplate, format_preferences
+from codestrata.llm import preferences
+from codestrata.llm.preferences import ChatTemplate, format_preferences, preference_turns
 from tests.building import rows
 from tests.llm.corpus import documents, runs_python
 
@@ -44,15 +47,10 @@ def test_pairs_split_where_they_first_differ(spark, turns_per_part):
     sides = (documents(spark, side, TURNS) for side in (chosen, rejected))
     pairs = format_preferences(*sides, TEMPLATE, turns_per_part)
     assert not runs_python(pairs)
-    found = {}
-    for conv_id, parts in groupby(pairs.orderBy("conv_id", "part").collect(), lambda row: row.conv_id):
-        parts = list(parts)
-        texts = ["".join(part[name] for part in parts) for name in ("prompt", "chosen", "rejected")]
-        masks = [
-            [text for part in parts for text in covered(part[side], part[f"{side}_mask"])]
-            for side in ("chosen", "rejected")
-        ]
-        found[conv_id] = (*texts, *masks, *{part.trainable for part in parts})
+    found = {
+        row.conv_id: (*row[2:5], covered(row.chosen, row[5]), covered(row.rejected, row[6]), row.trainable)
+        for row in pairs.collect()
+    }
     assert found == {
         None: ("<unknown>.|<me>y.|<me>z.|", "<bot>.|", "<bot>no.|", ["."], ["no."], True),
         1: (
@@ -73,18 +71,62 @@ def test_pairs_split_where_they_first_differ(spark, turns_per_part):
 @pytest.mark.parametrize(("conv_id", "turn"), [(7, 3), (None, None)])
 def test_very_many_turns_with_one_number_are_shared_among_parts(spark, conv_id, turn):
     texts = [f"{number:04d}" for number in range(3000)]
-    sides = (
+    sides = [
         documents(spark, [*((conv_id, turn, "bot", text) for text in side), *talk(1, "hi", "yes") * 200], TURNS)
         for side in (texts * 2, texts[:1234] + texts[1235:])
-    )
-    found = format_preferences(*sides, TEMPLATE, turns_per_part=50).orderBy("part").collect()
-    assert [(part.part, part.prompt) for part in found if part.conv_id == 1] == [(0, "<me>hi.|<bot>yes.|")]
-
-    parts = [part for part in found if part.conv_id == conv_id]
-    sizes = [(part.part, part.n_prompt_turns + len(part.chosen_mask), part.trainable) for part in parts]
-    assert sizes == [(number, 100, True) for number in range(30)]
+    ]
+    short, long = format_preferences(*sides, TEMPLATE, turns_per_part=50).orderBy("n_prompt_turns").collect()
+    assert (short.conv_id, short.prompt) == (1, "<me>hi.|<bot>yes.|")
+    assert (long.conv_id, long.n_prompt_turns, long.trainable) == (conv_id, 1234, True)
     for name, expected in {"prompt": texts[:1234], "chosen": texts[1234:], "rejected": texts[1235:]}.items():
-        assert "".join(part[name] for part in parts) == "".join(f"<bot>{text}.|" for text in expected)
+        assert long[name] == "".join(f"<bot>{text}.|" for text in expected)
+    assert covered(long.rejected, long.rejected_mask) == [f"{text}." for text in texts[1235:]]
+
+    parts = preferences._parts(*sides, 50).selectExpr("size(prompt) + size(chosen)")
+    assert rows(parts) == [(2,), *[(100,)] * 30]
+
+
+def written_plainly(turns):
+    text, spans = "", []
+    for _, role, said in turns:
+        text += f"<{role}>"
+        spans += [(len(text), len(text) + len(said) + 1)] * (role == "bot")
+        text += f"{said}.|"
+    return text, spans
+
+
+@pytest.mark.parametrize("turns_per_part", [1024, 3])
+def test_every_pair_is_one_whole_row_and_equals_its_turns(spark, turns_per_part):
+    rng = random.Random(5)
+
+    def turn(number):
+        return number, rng.choice(["me", "bot"]), "".join(rng.choices("aé😀 ", k=rng.randrange(4)))
+
+    def forked(numbers, at):
+        ours = [turn(number) for number in numbers]
+        return ours, [*ours[:at], *map(turn, numbers[at : rng.randint(at, len(numbers))])]
+
+    pairs = [forked(range(n), rng.randint(0, n)) for n in rng.choices(range(1, 15), k=60)]
+    for numbers in (range(1026), [0, 2000, 4000]):
+        opening = [turn(number) for number in numbers[:-1]]
+        pairs.append(tuple([*opening, (numbers[-1], "bot", answer)] for answer in ("good", "bad")))
+    expected = []
+    for conv_id, pair in enumerate(pairs):
+        prompt = commonprefix(pair)
+        (ours, our_mask), (theirs, their_mask) = (written_plainly(side[len(prompt) :]) for side in pair)
+        texts = written_plainly(prompt)[0], ours, theirs
+        expected.append((conv_id, len(prompt), *texts, our_mask, their_mask, bool(our_mask and their_mask)))
+
+    sides = [documents(spark, [(n, *each) for n, turns in enumerate(side) for each in turns], TURNS) for side in zip(*pairs)]
+    assert format_preferences(*sides, TEMPLATE, turns_per_part).orderBy("conv_id").collect() == expected
+
+    texts, masks = defaultdict(str), defaultdict(list)
+    for row in preference_turns(*sides, TEMPLATE, turns_per_part).orderBy("turn").collect():
+        masks[row[:2]] += [tuple(len(texts[row[:2]]) + end for end in span) for span in row.mask]
+        texts[row[:2]] += row.rendered
+    for conv_id, _, *whole, _ in expected:
+        keys = [(conv_id, segment) for segment in ("prompt", "chosen", "rejected")]
+        assert [*(texts[key] for key in keys), *(masks[key] for key in keys)] == [*whole[:3], [], *whole[3:]]
 
 
 def test_default_template_trains_on_the_answer_and_its_end_marker(spark):
