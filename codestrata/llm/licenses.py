@@ -1,21 +1,20 @@
 """Which licence covers each file: its own notice, matched to templates by TF-IDF cosine, or its folder's."""
 
-import tomllib
-from importlib import resources
-from itertools import groupby
-from operator import itemgetter
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from codestrata.frames import compute_once, look_up, string_array, union_all, with_totals
+from codestrata.frames import compute_once, look_up, union_all
+from codestrata.llm import license_statements as statements
 from codestrata.llm.documents import carried
+from codestrata.llm.license_index import RIGHTS_RESERVED, TemplateIndex, default_templates, spelled, words_of
+from codestrata.llm.license_runs import run_matches
 from codestrata.runtime import materialize
 
 MIN_SIMILARITY = 0.7
-RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 UNRECOGNISED = "NOASSERTION"
 
+_ADDED = ("license", "similarity", "license_path", "inherited", "licenses")
+_PLACE = ["notices_id", "start", "stop", "passage_stop"]
 _LICENSE_FILE = r"(?i)^(?:(?:un)?licen[cs]e|copying)(?:[-_][\w.-]+|\.(?:txt|md|rst|lesser|lib))?$"
 # A comment block, a run of comment lines, or any other single line.
 _PASSAGE = (
@@ -25,19 +24,6 @@ _PARAGRAPH_BREAK = r"\n[ \t\r]*+\n"
 _LINE_BREAK = r"\R"
 # The full stop in "v. 2.0" ends no sentence.
 _SENTENCE_BREAK = r"(?<=[.!?])(?<!\bv\.)\s"
-_WORD_EDGE = r"(?:(?<!\p{L})|(?!\p{L}))"
-
-
-def default_templates(spark: SparkSession) -> DataFrame:
-    """The ``license`` and ``text`` of common headers, titles, short licences and one-line notices."""
-    known = tomllib.loads(resources.files(__package__).joinpath("license_templates.toml").read_text("utf-8"))
-    pairs = [(RIGHTS_RESERVED, "All rights reserved"), (RIGHTS_RESERVED, "Copyright (c), all rights reserved")]
-    for identifier, entry in known.items():
-        notices = [lead + name for name in entry["names"] for lead in ("", "This work is licensed under the ")]
-        texts = [f"SPDX-License-Identifier: {identifier}", *notices, *entry.get("titles", []), *entry.get("texts", [])]
-        pairs += [(identifier, text) for text in texts]
-    identifiers, texts = map(string_array, zip(*pairs))
-    return spark.range(1).select(F.inline(F.arrays_zip(identifiers, texts))).toDF("license", "text")
 
 
 def scan_licenses(
@@ -45,25 +31,34 @@ def scan_licenses(
 ) -> DataFrame:
     """Every row of ``repository``, ``path`` and ``text``, with its licence in place of the text.
 
-    Notices are sought anywhere in a file: in its comment blocks, paragraphs and lines, in the sentences of these, and
-    in all runs of adjacent lines up to the length of the longest template. The first notice that comes within
-    ``min_similarity`` of a template decides, or the best match that overlaps it or shares its line or comment block,
-    except that any grant beats a bare "all rights reserved". A file named like ``LICENSE`` or ``COPYING`` is first
+    Notices are sought anywhere in a file, however long: in its comment blocks, paragraphs and lines, in the sentences
+    of these, and in all runs of adjacent lines up to the length of the longest template. The first notice that comes
+    within ``min_similarity`` of a template decides, or the best match that overlaps it or shares its line or comment
+    block, except that any grant beats a bare "all rights reserved". A file named like ``LICENSE`` or ``COPYING`` is first
     judged by its best-matching opening, up to the whole text, so that its own licence wins over those bundled after it.
 
+    What a file states in so many words wins over the matches beside it, and is never bent to the nearest template:
+
+    - An SPDX tag gives its whole expression. Each identifier must match its template ``License: {identifier}`` fully,
+      apart from ``-only`` and ``-or-later``, and is ``NOASSERTION`` otherwise.
+    - A grant that no match overlaps, such as "licensed under" an unknown licence, is ``NOASSERTION``.
+    - A denied grant matches nothing. Without another notice, its file is ``NOASSERTION``.
+
     A file without a verdict of its own inherits from the licence file in the nearest folder at or above its own. A
     licence file that matches nothing is ``NOASSERTION``, and hides those further up.
 
     The added columns, which replace any of the same names, are ``license``, ``similarity``, ``license_path`` (the
-    file that decided) and ``inherited``; all are null where nothing applies. Ties go to the first licence or path
-    by name. Repeated rows stay, a null text is empty, and a null repository is a repository like any other. A
-    null path neither inherits nor passes anything on. Backslashes separate folders as slashes do.
+    file that decided), ``inherited``, and ``licenses``: all that the file's notices name, or the licence files of the
+    deciding folder. Filter on that list to be safe. All are null where nothing applies. Ties go to the first licence
+    or path by name. Repeated rows stay, a null text is empty, and a null repository is a repository like any other. A
+    null path neither inherits nor passes anything on. Backslashes separate folders as slashes do. An empty table stays
+    empty.
     """
-    templates = (templates or default_templates(files.sparkSession)).select("license", "text")
-    cue = _cue_pattern(templates, min_similarity)
+    index = TemplateIndex(templates or default_templates(files.sparkSession))
+    cue = index.cue_pattern(min_similarity, statements.CUES)
     parts = F.expr(r"filter(split(path, '[/\\\\]'), part -> part NOT IN ('', '.'))")
     is_license_file = F.coalesce(F.try_element_at(parts, F.lit(-1)).rlike(_LICENSE_FILE), F.lit(False))
-    hidden, restored = carried(files.drop("text", "license", "similarity", "license_path", "inherited"))
+    hidden, restored = carried(files.drop("text", *_ADDED))
     described = materialize(
         files.select(
             *hidden,
@@ -71,15 +66,21 @@ def scan_licenses(
             "path",
             F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0))).alias("folder"),
             is_license_file.alias("is_license_file"),
-            F.when(_spelled(F.col("text")).rlike(cue), F.lower("text")).alias("text"),
-        ).withColumn("notices_id", F.expr("unhex(md5(to_json(struct(is_license_file, text))))"))
+            F.when(spelled(F.col("text")).rlike(cue), F.lower("text")).alias("text"),
+        ).withColumns(
+            {
+                "notices_id": F.expr("unhex(md5(to_json(struct(is_license_file, text))))"),
+                "denies": F.col("text").rlike(statements.DENIAL),
+            }
+        )
     )
-    verdicts = _verdicts(_notices(described, templates, cue), templates, min_similarity)
-    own = look_up(described.drop("text"), materialize(verdicts), ["notices_id"], "left").withColumn(
+    verdicts = materialize(_verdicts(_notices(described, index, cue, min_similarity)))
+    own = look_up(described.drop("text"), verdicts, ["notices_id"], "left").withColumn(
         "own",
         F.expr(
-            f"""IF(license IS NOT NULL OR is_license_file, struct(
-                coalesce(license, '{UNRECOGNISED}') AS license, similarity, path AS license_path, false AS inherited
+            f"""IF(license IS NOT NULL OR is_license_file OR denies, struct(
+                coalesce(license, '{UNRECOGNISED}') AS license, similarity, path AS license_path, false AS inherited,
+                coalesce(licenses, array('{UNRECOGNISED}')) AS licenses
             ), NULL)"""
         ),
     )
@@ -87,85 +88,44 @@ def scan_licenses(
     return covered.withColumn("verdict", F.coalesce("own", "from_above")).select(*restored, "verdict.*")
 
 
-def template_similarities(notices: DataFrame, templates: DataFrame) -> DataFrame:
-    """The ``similarity`` of each ``notice`` (an id, with ``text``) to the closest template of each ``license``.
+def _notices(described: DataFrame, index: TemplateIndex, cue: str, min_similarity: float) -> DataFrame:
+    """Per ``notices_id``, each place that speaks of a ``license``, as an opening, a match, a tag or an unknown grant.
 
-    It is the cosine of sparse vectors of words and word pairs, weighted by the logarithm of their count and by
-    their rarity among the templates. A term of no template weighs as little as one that all of them hold. So the
-    result depends on no other file, and only terms that a notice shares with a template are ever joined.
+    A file that many repositories share is taken apart once, and a piece that many files share is scored once.
     """
-    holders = F.expr("collect_list(struct(license, template, weight)) AS holders")
-    index = materialize(_template_weights(templates).groupBy("term", "rarity").agg(holders))
+    texts = described.where("text IS NOT NULL").select("notices_id", "is_license_file", "denies", "text")
+    affirmed = F.when(F.col("denies"), F.regexp_replace("text", statements.DENIAL, " not ")).otherwise(F.col("text"))
+    texts = compute_once(texts.dropDuplicates(["notices_id"]), "text", affirmed)
+    pieces = materialize(_pieces(texts, cue, index.longest))
+    lines = pieces.where("kind = 'line'")
 
-    # The texts are shuffled by notice once; their far more numerous terms then stay where they are.
-    terms = _term_counts(notices.dropDuplicates(["notice"]), "notice").join(F.broadcast(index), "term", "left")
-    itself = "array(struct(string(NULL) AS license, string(NULL) AS template, own_weight AS weight))"
-    return (
-        terms.withColumn("own_weight", F.expr("frequency * coalesce(rarity, 1)"))
-        .selectExpr("notice", "own_weight", f"inline(concat({itself}, coalesce(holders, array())))")
-        .groupBy("notice", "license", "template")
-        .agg(F.expr("sum(own_weight * weight) AS product"))
-        .withColumn("norm", F.expr("sqrt(max(IF(template IS NULL, product, NULL)) OVER (PARTITION BY notice))"))
-        .where("template IS NOT NULL")
-        .groupBy("notice", "license")
-        .agg(F.expr("round(max(product / norm), 6) AS similarity"))
-    )
-
-
-def _template_weights(templates: DataFrame) -> DataFrame:
-    """Per ``license`` and ``template``, the ``rarity`` of each ``term`` and its ``weight`` in a unit vector."""
-    template_terms = _term_counts(templates.withColumn("template", F.md5("text")).distinct(), "license", "template")
-    rarity = f"1 + ln({templates.distinct().count() + 1} / (count(*) + 1)) AS rarity"
-    weighted = with_totals(materialize(template_terms), ["term"], rarity)
-    normed = with_totals(weighted, ["license", "template"], "sqrt(sum(pow(frequency * rarity, 2))) AS norm")
-    return normed.withColumn("weight", F.expr("frequency * rarity / norm"))
+    whole = pieces.where("kind != 'line'").selectExpr(*_PLACE, "'match' AS form", "text")
+    whole, operands = whole.unionByName(_openings(texts.where("is_license_file"))), _tag_operands(lines)
+    whole, operands = (each.withColumn("notice", F.expr("unhex(md5(text))")) for each in (whole, operands))
+    similar = index.similarities(union_all(each.select("notice", "text") for each in (whole, operands)))
+    similar = materialize(similar.where(F.col("similarity") >= min_similarity))
 
-
-def _cue_pattern(templates: DataFrame, min_similarity: float) -> str:
-    """A regular expression for the cues, of which a text holds one if it comes within ``min_similarity`` of a template.
-
-    A cosine is at most the norm of the template's weights on the shared terms. So the terms likeliest in other text
-    are set aside while their norm stays below the threshold: words of up to five letters, pairs of these, then ever
-    longer words with their pairs. All other terms are cues. Any order would find the same matches.
-    """
-    longest_word = "array_max(transform(split(term, ' '), word -> length(word)))"
-    common_first = f"greatest({longest_word}, 5), contains(term, ' '), length(term), term"
-    so_far = f"sum(weight * weight) OVER (PARTITION BY license, template ORDER BY {common_first})"
-    bounded = _template_weights(templates).withColumn("bound", F.expr(f"round(sqrt({so_far}), 6)"))
-    cues = set(bounded.where(F.col("bound") >= min_similarity).agg(F.collect_set("term")).first()[0])
-    needed = sorted(cue for cue in cues if " " not in cue or cues.isdisjoint(cue.split()))
-    # Branching on the first letter saves trying every cue at every word.
-    branches = (f"{first}(?:{'|'.join(cue[1:] for cue in group)})" for first, group in groupby(needed, itemgetter(0)))
-    any_cue = "|".join(branches).replace(".", r"\.").replace(" ", r"[^\p{L}\d]*+")
-    return f"{_WORD_EDGE}(?:{any_cue}){_WORD_EDGE}"
-
-
-def _notices(described: DataFrame, templates: DataFrame, cue: str) -> DataFrame:
-    """Per ``notices_id``, each ``text`` to match. A file that many repositories share is taken apart once."""
-    texts = described.where("text IS NOT NULL").select("notices_id", "is_license_file", "text")
-    texts = texts.dropDuplicates(["notices_id"])
-    pieces = materialize(_pieces(texts, cue).where("kind = 'line' OR has_cue"))
-    longest = _with_words(templates).agg(F.max(F.array_size("words"))).first()[0] or 0
-    runs = _runs(pieces.where("kind = 'line'"), longest)
-    others = pieces.where("kind != 'line'").select(*runs.columns)
-    anywhere = union_all([runs, others]).withColumn("is_opening", F.lit(False))
-    return union_all([anywhere, _openings(texts.where("is_license_file"))])
+    runs = run_matches(lines, index, min_similarity).withColumn("form", F.lit("match"))
+    matches = look_up(whole.drop("text"), similar, ["notice"]).drop("notice").unionByName(materialize(runs))
+    grants = pieces.where((F.col("kind") == "sentence of a paragraph") & F.col("text").rlike(statements.GRANT))
+    grants = grants.selectExpr(*_PLACE, "'grant' AS form", f"'{UNRECOGNISED}' AS license")
+    return union_all([matches, grants]).withColumn("licenses", F.array("license")).unionByName(_tags(operands, similar))
 
 
 def _openings(texts: DataFrame) -> DataFrame:
     """The first paragraphs of each text, all placed at its first word. They double in number, so there are few."""
     doublings = "sequence(0, int(ceil(log2(size(paragraphs)))))"
-    openings = f"transform({doublings}, n -> array_join(slice(paragraphs, 1, shiftleft(1, n)), ' '))"
-    place = ("true AS is_opening", "0 AS start", "1 AS stop", "1 AS passage_stop")
+    openings = f"transform({doublings}, n -> array_join(slice(paragraphs, 1, shiftleft(1, n)), '\n'))"
+    place = ("0L AS start", "1L AS stop", "1L AS passage_stop", "'opening' AS form")
     divided = compute_once(texts, "paragraphs", F.split("text", _PARAGRAPH_BREAK))
     return divided.selectExpr("notices_id", *place, f"explode({openings}) AS text")
 
 
-def _pieces(texts: DataFrame, cue: str) -> DataFrame:
-    """Each text cut into pieces of every ``kind``, with their ``start`` and ``stop`` counted in words.
+def _pieces(texts: DataFrame, cue: str, reach: int) -> DataFrame:
+    """The pieces of every ``kind`` that hold a cue, and the lines that start within ``reach`` words of such a line.
 
-    ``passage_stop`` is the end of the comment block, or else the line, in which a piece ends. A cue of two words that
-    a cut divides counts for the later piece.
+    ``start`` and ``stop`` count words. ``passage_stop`` is the end of the comment block, or else the line, in which a
+    piece ends. A cue of two words that a cut divides counts for the later piece, which knows the ``previous`` word.
     """
     cuts = {
         "line": F.split("text", _LINE_BREAK),
@@ -178,86 +138,100 @@ def _pieces(texts: DataFrame, cue: str) -> DataFrame:
     }
     kinds = F.array(*(F.struct(F.lit(kind).alias("kind"), cut.alias("pieces")) for kind, cut in cuts.items()))
     in_order = "OVER (PARTITION BY notices_id, kind ORDER BY position)"
+    nearby = f"OVER (PARTITION BY notices_id, kind ORDER BY start RANGE BETWEEN {reach} PRECEDING AND {reach} FOLLOWING)"
     passage_stop = "min(IF(kind = 'passage', stop, NULL)) OVER (PARTITION BY notices_id ORDER BY stop DESC)"
     return (
         texts.select("notices_id", F.inline(kinds))
         .selectExpr("notices_id", "kind", "posexplode(pieces) AS (position, text)")
-        .transform(_with_words)
+        .transform(compute_once, "words", words_of("text"))
         .where("size(words) > 0")
         .selectExpr("notices_id", "kind", "position", "text", "size(words) AS n_words", "element_at(words, -1) AS word")
         .selectExpr("*", f"sum(n_words) {in_order} AS stop", f"lag(word) {in_order} AS previous")
-        .transform(compute_once, "has_cue", _spelled(F.concat_ws(" ", "previous", "text")).rlike(cue))
-        .selectExpr("notices_id", "kind", "stop - n_words AS start", "stop", "text", "has_cue")
-        .withColumn("passage_stop", F.expr(passage_stop))
+        .transform(compute_once, "has_cue", spelled(F.concat_ws(" ", "previous", "text")).rlike(cue))
+        .selectExpr("notices_id", "kind", "stop - n_words AS start", "stop", "previous", "text", "has_cue")
+        .selectExpr("*", f"coalesce({passage_stop}, stop) AS passage_stop", f"max(has_cue) {nearby} AS is_near_cue")
+        .where("has_cue OR kind = 'line' AND is_near_cue")
+        .select(*_PLACE, "kind", "previous", "text")
     )
 
 
-def _runs(lines: DataFrame, longest: int) -> DataFrame:
-    """Every run of one or more adjacent lines that holds a cue, up to the line that takes it past ``longest`` words."""
-    in_reach = f"PARTITION BY notices_id ORDER BY start RANGE BETWEEN CURRENT ROW AND {longest:d} FOLLOWING"
+def _tag_operands(lines: DataFrame) -> DataFrame:
+    """Each ``token`` of each SPDX expression. An identifier comes with the ``text`` that it is scored as."""
+    identifier = "regexp_replace(token, '(-only|-or-later|[+])$', '')"
     return (
-        lines.withColumn("ahead", F.expr(f"collect_list(struct(stop, passage_stop, text, has_cue)) OVER ({in_reach})"))
-        .where("array_contains(ahead.has_cue, true)")
-        .withColumn("n", F.expr("explode(sequence(int(array_position(ahead.has_cue, true)), size(ahead)))"))
-        .withColumn("passage_stop", F.expr("ahead[n - 1].passage_stop"))
-        .withColumn("text", F.expr("array_join(slice(ahead.text, 1, n), ' ')"))
-        .selectExpr("notices_id", "start", "ahead[n - 1].stop AS stop", "passage_stop", "text")
+        lines.select(*_PLACE, F.posexplode(F.regexp_extract_all("text", F.lit(statements.TAG))).alias("tag_no", "tag"))
+        .selectExpr(*_PLACE, "tag_no", "posexplode(regexp_extract_all(tag, '[()]|[^() \t]+', 0)) AS (position, token)")
+        .withColumn("text", F.expr(f"IF(token IN ('(', ')', 'and', 'or', 'with'), NULL, 'license ' || {identifier})"))
     )
 
 
-def _spelled(text: Column) -> Column:
-    """The text in lower case and in one spelling. Version 2.0 is version 2."""
-    return F.regexp_replace(F.replace(F.lower(text), F.lit("licence"), F.lit("license")), r"\.(?<=\d\.)0\b", "")
-
-
-def _with_words(texts: DataFrame) -> DataFrame:
-    """Add the ``words`` and version numbers of ``text``."""
-    words = F.regexp_extract_all(_spelled(F.col("text")), F.lit(r"\p{L}+|\d+(?:\.\d+)?"), 0)
-    return compute_once(texts, "words", words)
-
-
-def _term_counts(texts: DataFrame, *key: str) -> DataFrame:
-    """The damped ``frequency`` of each word and pair of words, counted within its row by sorting."""
-    pairs = "transform(slice(words, 2, size(words)), (word, i) -> concat(words[i], ' ', word))"
-    ends = "filter(transform(terms, (term, i) -> i + 1), n -> terms[n - 1] IS DISTINCT FROM get(terms, n))"
-    counted = "struct(terms[n - 1] AS term, 1 + ln(n - coalesce(get(ends, i - 1), 0)) AS frequency)"
+def _tags(operands: DataFrame, similar: DataFrame) -> DataFrame:
+    """Each SPDX expression as a ``license``, with its identifiers spelled as the templates do or unrecognised."""
+    exact = similar.where("similarity = 1").groupBy("notice").agg(F.min("license").alias("license"))
+    expression = "array_join(sort_array(collect_list(struct(position, coalesce(license, upper(token)) AS word))).word, ' ')"
     return (
-        _with_words(texts)
-        .transform(compute_once, "terms", F.expr(f"sort_array(concat(words, {pairs}))"))
-        .transform(compute_once, "ends", F.expr(ends))
-        .selectExpr(*key, f"inline(transform(ends, (n, i) -> {counted}))")
+        look_up(operands, exact, ["notice"], "left")
+        .withColumn("license", F.expr(f"IF(text IS NULL, NULL, coalesce(license, '{UNRECOGNISED}'))"))
+        .groupBy(*_PLACE, "tag_no", F.lit("tag").alias("form"))
+        .agg(
+            F.expr(f"replace(replace({expression}, '( ', '('), ' )', ')') AS license"),
+            F.expr(f"IF(bool_or(license = '{UNRECOGNISED}'), NULL, 1D) AS similarity"),
+            F.collect_set("license").alias("licenses"),
+        )
+        .drop("tag_no")
     )
 
 
-def _verdicts(notices: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
-    """The ``license`` and ``similarity`` of each list of notices. A notice that many files share is scored once.
+def _verdicts(notices: DataFrame) -> DataFrame:
+    """The deciding ``license`` of each file with its ``similarity``, and all of the file's ``licenses``.
 
     A match counts only if no other start or stop suits its licence better. Otherwise a long header, padded with the
-    lines before it, would overlap an earlier notice and take its place.
+    lines before it, would overlap an earlier notice and take its place. Of overlapping matches the best one is listed.
     """
-    listed = notices.withColumn("notice", F.expr("unhex(md5(text))"))
-    similar = template_similarities(listed.select("notice", "text"), templates)
-    matches = look_up(listed.drop("text"), similar.where(F.col("similarity") >= min_similarity), ["notice"])
-    best = [f"max(similarity) OVER (PARTITION BY notices_id, is_opening, license, {end})" for end in ("start", "stop")]
-    standing = f"license = '{RIGHTS_RESERVED}', NOT is_opening"
-    return (
-        matches.repartition("notices_id")
+    is_reserved = f"license = '{RIGHTS_RESERVED}'"
+    peers = f"PARTITION BY notices_id, {is_reserved}, form = 'opening'"
+    best = [f"max(similarity) OVER (PARTITION BY notices_id, form, license, {end})" for end in ("start", "stop")]
+    before = "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    placed = (
+        notices.repartition("notices_id")
         .withColumn("best", F.greatest(*map(F.expr, best)))
-        .where("similarity = best")
-        .withColumn("is_later", F.expr(f"start >= min(passage_stop) OVER (PARTITION BY notices_id, {standing})"))
+        .where("similarity <=> best")
+        .selectExpr(
+            "*",
+            f"coalesce(max(IF(form = 'grant', NULL, stop)) OVER ({peers} ORDER BY start {before}), 0) AS known_until",
+            f"min(IF(form = 'grant', NULL, start)) OVER ({peers} ORDER BY start DESC) AS known_from",
+            f"bool_or(form = 'opening' AND NOT {is_reserved}) OVER (PARTITION BY notices_id) AS is_license_text",
+        )
+        .where("form != 'grant' OR known_until <= start AND stop <= coalesce(known_from, stop)")
+        .withColumn("is_later", F.expr(f"start >= min(passage_stop) OVER ({peers})"))
+        # The full text of a licence speaks of grants throughout.
+        .where("NOT (form = 'grant' AND is_later AND is_license_text)")
+        .withColumn("overlap", F.expr(f"max(IF(known_until <= start, start, NULL)) OVER ({peers} ORDER BY start)"))
+    )
+    standing = "CASE form WHEN 'match' THEN 2 WHEN 'opening' THEN 1 ELSE 0 END"
+    merit = f"{standing}, -coalesce(similarity, 1), start, -stop, license"
+    is_listed = f"form = 'tag' OR row_number() OVER ({peers}, overlap ORDER BY {merit}) = 1 AND NOT {is_reserved}"
+    return (
+        placed.withColumn("is_listed", F.expr(is_listed))
         .groupBy("notices_id")
-        .agg(F.expr(f"min(struct({standing}, is_later, -similarity, start, -stop, license, similarity)) AS match"))
-        .select("notices_id", "match.license", "match.similarity")
+        .agg(
+            F.expr(f"min(struct({is_reserved}, is_later, {merit}, similarity, licenses)) AS first"),
+            F.expr("flatten(collect_set(IF(is_listed, licenses, NULL))) AS listed"),
+        )
+        .selectExpr("notices_id", "first.license", "first.similarity", "array_union(first.licenses, listed) AS licenses")
+        .withColumn("licenses", F.sort_array("licenses"))
     )
 
 
 def _inherited_by_folder(own: DataFrame) -> DataFrame:
-    """Per ``repository`` and ``folder``, as ``from_above``, the verdict on the nearest licence file."""
+    """Per ``repository`` and ``folder``, as ``from_above``, the verdict on the nearest licence files."""
     best_first = f"own.license = '{UNRECOGNISED}', own.license = '{RIGHTS_RESERVED}', -similarity, path"
+    best = F.expr(f"min(struct({best_first}, own)).own").withField("inherited", F.lit(True))
     declared = (
         own.where("is_license_file")
+        .withColumn("named", F.explode("own.licenses"))
         .groupBy("repository", F.col("folder").alias("ancestor"))
-        .agg(F.expr(f"min(struct({best_first}, own)).own").withField("inherited", F.lit(True)).alias("verdict"))
+        .agg(best.withField("licenses", F.sort_array(F.collect_set("named"))).alias("verdict"))
     )
     ancestors = "explode(transform(sequence(0, size(folder)), depth -> slice(folder, 1, depth))) AS ancestor"
     folders = own.where("folder IS NOT NULL").select("repository", "folder").distinct()

@@ -1,13 +1,16 @@
 """Licence matching and inheritance. The files and their copyright holders are made up for the tests."""
 
 import math
+import random
+import re
 from collections import Counter
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from textwrap import fill, indent
 
 import pytest
 
-from codestrata.llm import licenses
+from codestrata.llm import license_runs, licenses
+from codestrata.llm.license_index import TemplateIndex
 from tests.building import frame, rows
 from tests.llm.corpus import documents, prose, runs_python
 
@@ -52,7 +55,8 @@ def test_own_notices_win_and_the_rest_inherit_from_the_nearest_folder(spark):
     files = documents(spark, [(number, *case[:3]) for number, case in enumerate(cases)], FILES)
     found = licenses.scan_licenses(files.withColumn("license", files.path))
     assert not runs_python(found)
-    assert found.columns == [*files.drop("text").columns, "license", "similarity", "license_path", "inherited"]
+    added = ["license", "similarity", "license_path", "inherited", "licenses"]
+    assert found.columns == [*files.drop("text").columns, *added]
     assert rows(found, "number", "license", "license_path", "inherited") == [
         (number, *case[3:]) for number, case in enumerate(cases)
     ]
@@ -124,6 +128,157 @@ def test_the_best_grant_among_the_lines_and_sentences_of_a_comment_decides(spark
     assert {path: name for path, (name, _) in found.items()} == {path: name for path, (_, name) in cases.items()}
 
 
+def test_what_a_file_states_is_never_bent_to_a_permissive_licence(spark):
+    tag, unknown = "// SPDX-License-Identifier: ", licenses.UNRECOGNISED
+    cases = {
+        tag + "Proprietary": (unknown, [unknown]),
+        tag + "BUSL-1.1": (unknown, [unknown]),
+        tag + "BSD-4-Clause": (unknown, [unknown]),
+        tag + "MIT AND GPL-3.0": ("MIT AND GPL-3.0", ["GPL-3.0", "MIT"]),
+        tag + "MIT OR LicenseRef-Own": (f"MIT OR {unknown}", ["MIT", unknown]),
+        "/* SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR LGPL-2.1+ */": (
+            "(GPL-2.0 WITH Linux-syscall-note) OR LGPL-2.1",
+            ["GPL-2.0", "LGPL-2.1", "Linux-syscall-note"],
+        ),
+        "Licensed under CC BY-NC 3.0.": (unknown, [unknown]),
+        "Licensed under the BSD 4-Clause License.": (unknown, [unknown]),
+        "# Released\n# under the Parcel Depot Licence.\nsort\nReleased under the ISC License.": (unknown, ["ISC", unknown]),
+        "# License: Proprietary": (unknown, [unknown]),
+        "# License: Zlib": ("Zlib", ["Zlib"]),
+        "All rights reserved. Proprietary and confidential.": (unknown, [unknown]),
+        "This work is not licensed under the MIT License.": (unknown, [unknown]),
+        "It isn't covered by the\nMIT License": (unknown, [unknown]),
+        "This is no longer released under the MIT License. It is licensed under the ISC License.": ("ISC", ["ISC"]),
+        "Released under the ISC License.\nsort\nLicensed under CC BY-NC 4.0.": ("ISC", ["CC-BY-NC-4.0", "ISC"]),
+    }
+    inheriting = [
+        "The parcel was released under the bridge.",
+        "class Permit:\n    license: str",
+        "This code is licensed under the terms found in the\nLICENSE file at the top of the tree.",
+    ]
+    files = [(0, "a", "LICENSE", "MIT License"), (0, "a", "LICENSE-2", tag + "BSD-4-Clause")]
+    files += [(number, "a", f"src/{number}", text) for number, text in enumerate([*cases, *inheriting], 1)]
+    found = licenses.scan_licenses(frame(spark, FILES, files)).where("number > 0").orderBy("number").collect()
+    assert dict(zip([*cases, *inheriting], ((row.license, row.licenses, row.inherited) for row in found))) == {
+        **{text: (*verdict, False) for text, verdict in cases.items()},
+        **dict.fromkeys(inheriting, ("MIT", ["MIT", unknown], True)),
+    }
+
+
+class PlainScan:
+    """Scores every window of a text against every template, with no cues, blocks or bounds."""
+
+    def __init__(self, templates):
+        templates = {(name, tuple(self.words(text))) for name, text in templates}
+        held = Counter(term for _, words in templates for term in {*words, *pairwise(words)})
+        self.rarity = {term: 1 + math.log((len(templates) + 1) / (count + 1)) for term, count in held.items()}
+        self.templates = [(name, self.vector(words), self.version(name, words)) for name, words in templates]
+        self.longest = max(len(words) for _, words in templates)
+
+    @staticmethod
+    def words(text):
+        return re.findall(r"[^\W\d_]+|\d+(?:\.\d+)?", re.sub(r"(?<=\d)\.0\b", "", text.lower()))
+
+    def version(self, name, words):
+        numbers = [word for word in self.words(name) if word[0].isdigit()]
+        return set(numbers[-1:]) & set(words) if len(words) <= 20 else set()
+
+    def vector(self, words):
+        counts = Counter([*words, *pairwise(words)])
+        weights = {term: (1 + math.log(count)) * self.rarity.get(term, 1) for term, count in counts.items()}
+        norm = math.hypot(*weights.values())
+        return {term: weight / norm for term, weight in weights.items()}
+
+    def spans(self, pieces):
+        return list(pairwise(accumulate(filter(None, (len(self.words(piece)) for piece in pieces)), initial=0)))
+
+    def matches(self, text):
+        words, lines, paragraphs = self.words(text), text.split("\n"), text.split("\n\n")
+        by_line = self.spans(lines)
+        windows = {(start, stop) for start, _ in by_line for last, stop in by_line if 0 <= last - start <= self.longest}
+        windows.update(self.spans(paragraphs))
+        for cut in (lines, paragraphs):
+            windows.update(self.spans(part for piece in cut for part in re.split(r"(?<=[.!?])(?<!\bv\.)\s", piece)))
+        found = {}
+        for start, stop in windows:
+            vector = self.vector(words[start:stop])
+            for name, template, version in self.templates:
+                cosine = round(sum(vector[term] * template[term] for term in vector.keys() & template.keys()), 6)
+                if cosine >= max(0.7, found.get((name, start, stop), 0)) and version <= vector.keys():
+                    found[name, start, stop] = cosine
+        return found
+
+    def verdict(self, text):
+        found, line_stops = self.matches(text), [stop for _, stop in self.spans(text.split("\n"))]
+        best = Counter()
+        for (name, start, stop), cosine in found.items():
+            best |= Counter({(name, "start", start): cosine, (name, "stop", stop): cosine})
+        kept = [
+            (-cosine, start, -stop, name)
+            for (name, start, stop), cosine in found.items()
+            if cosine == best[name, "start", start] == best[name, "stop", stop]
+        ]
+        if not (kept := [match for match in kept if match[3] != licenses.RIGHTS_RESERVED] or kept):
+            return None, None
+        first_line_stop = min(end for _, _, stop, _ in kept for end in line_stops if end >= -stop)
+        cosine, _, _, name = min(match for match in kept if match[1] < first_line_stop)
+        return name, pytest.approx(-cosine, abs=2e-6)
+
+
+def damaged_notices(templates, count):
+    """Templates that are cut short, edited, wrapped and set among other words. None grants in so many words."""
+    rng = random.Random(6)
+    long, short = ([text for _, text in templates if (len(text) > 200) == is_long] for is_long in (True, False))
+
+    def damaged(seed):
+        words = rng.choice(rng.choice([long, short])).replace("under", "by").replace(":", "").split()
+        words = words[: rng.choice([len(words), len(words) * 2 // 3 + 1])]
+        return " ".join(word if rng.random() > 0.08 else prose(2, seed) for word in words)
+
+    def text(seed):
+        parts = [prose(rng.choice([0, 5, 200]), seed), damaged(seed), prose(rng.choice([0, 20]), -seed), damaged(seed)]
+        return "".join(fill(part, rng.choice([60, 120])) + rng.choice([" ", "\n", "\n\n"]) for part in parts if part)
+
+    return {f"{seed}.txt": text(seed) for seed in range(count)}
+
+
+@pytest.mark.parametrize(("max_broadcast_bytes", "count"), [(2**24, 60), (0, 12)], ids=["with_cues", "index_too_large"])
+def test_the_scan_equals_scoring_every_window(spark, monkeypatch, max_broadcast_bytes, count):
+    templates = rows(licenses.default_templates(spark))
+    texts, plain = damaged_notices(templates, count), PlainScan(templates)
+    expected = {path: plain.verdict(text) for path, text in texts.items()}
+    assert len({name for name, _ in expected.values()}) > count / 5
+
+    index = TemplateIndex(licenses.default_templates(spark), max_broadcast_bytes)
+    assert ("broadcast" in index.terms._jdf.queryExecution().analyzed().toString()) == bool(max_broadcast_bytes)
+    monkeypatch.setattr(licenses, "TemplateIndex", lambda _: index)
+    assert scanned(spark, texts) == expected
+
+
+def test_the_scored_text_is_a_small_multiple_of_a_long_legal_text(spark, monkeypatch):
+    # The terms are made up for the test, from the words of real ones.
+    terms = dict(sorted(rows(licenses.default_templates(spark)), key=lambda pair: len(pair[1])))
+    legal_words = " ".join([*terms.values(), prose(1500, 7)]).split()
+    text = fill(" ".join(random.Random(7).choices(legal_words, k=6000)), 72) + "\n" + fill(terms["GPL-3.0"], 72)
+    sizes, similarities, steps = {}, TemplateIndex.similarities, license_runs._steps
+
+    def counting_bytes(index, notices):
+        sizes["bytes"] = notices.selectExpr("sum(length(text))").first()[0]
+        return similarities(index, notices)
+
+    def counting_terms(counts, index):
+        sizes["terms"] = counts.count()
+        return steps(counts, index)
+
+    monkeypatch.setattr(TemplateIndex, "similarities", counting_bytes)
+    monkeypatch.setattr(license_runs, "_steps", counting_terms)
+    files = frame(spark, FILES, [(0, "a", "COPYING", text)])
+    assert "GPL-3.0" in licenses.scan_licenses(files).first().licenses
+    assert sizes["bytes"] < 7 * len(text)
+    # A word and the pair that it ends are counted in two blocks, however many runs hold them.
+    assert sizes["terms"] < 4 * len(PlainScan.words(text)) + 2 * text.count("\n")
+
+
 def test_similarity_is_the_cosine_of_dense_vectors(spark):
     templates = {"x": "red green blue green", "y": "blue sky", "z": "other words"}
     notices = {"first": "green green blue sea", "second": "blue sky"}
@@ -142,10 +297,8 @@ def test_similarity_is_the_cosine_of_dense_vectors(spark):
         for notice, text in notices.items()
         for name in "xy"
     }
-    found = licenses.template_similarities(
-        frame(spark, "notice string, text string", notices.items()),
-        frame(spark, "license string, text string", templates.items()),
-    )
+    index = TemplateIndex(frame(spark, "license string, text string", templates.items()))
+    found = index.similarities(frame(spark, "notice string, text string", notices.items()))
     assert {row[:2]: row[2] for row in rows(found)} == pytest.approx(expected, abs=1e-6)
 
 
