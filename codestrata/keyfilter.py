@@ -7,10 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from codestrata.frames import look_up
-from codestrata.runtime import materialize_measuring
+from codestrata.runtime import broadcast_threshold, materialize_measuring
 
 MAX_WORDS = 2**21
-MAX_BROADCAST_BYTES = 16 * 2**20
 _KEYS_PER_WORD = 4
 _BYTES_BESIDE_KEY = 64
 
@@ -36,17 +35,17 @@ def maybe_among(
     return F.get(in_order, word).bitwiseAND(bits) == bits
 
 
-def drop_rare_repeats(rows: DataFrame, key: Sequence[str], max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+def drop_rare_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """``dropDuplicates`` for wide rows. Repeats are found from the keys alone.
 
-    If the rows come from Parquet files and the repeated keys fit ``max_broadcast_bytes``, one scan keeps the row at a
-    chosen place for each. Otherwise a second scan picks out the suspect rows, and only these are shuffled.
+    If the rows come from Parquet files and the repeated keys fit the session's broadcast threshold, one scan keeps the
+    row at a chosen place for each. Otherwise a second scan picks out the suspect rows, and only these are shuffled.
     """
     place = _place_in_files(rows)
     counted = rows.groupBy(*key).agg(F.count("*").alias("_n"), F.min(F.lit(place)).alias("_kept_place"))
     size = f"coalesce(sum(octet_length(concat_ws('', {', '.join(key)})) + {_BYTES_BESIDE_KEY}), 0)"
     repeated, n_keys, n_bytes = materialize_measuring(counted.where("_n > 1").drop("_n"), "count(*)", size)
-    if place is not None and n_keys and n_bytes <= max_broadcast_bytes:
+    if place is not None and n_keys and n_bytes <= broadcast_threshold(rows.sparkSession):
         placed = look_up(rows.withColumn("_place", place), F.broadcast(repeated), key, "left")
         return placed.where("_kept_place IS NULL OR _kept_place = _place").drop("_place", "_kept_place")
     is_suspect = maybe_among(repeated, key, n_keys)

@@ -80,6 +80,11 @@ def task_count(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The most bytes that the session lets a join broadcast; negative if it allows none."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 @contextmanager
 def session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
     """Within the block, fill in the settings that the session leaves open. Concurrent blocks take turns."""

@@ -32,13 +32,15 @@ def executed_nodes(result) -> list:
 
 
 @pytest.mark.parametrize(
-    ("is_stored", "max_broadcast_bytes", "n_scans", "n_shuffled"),
+    ("is_stored", "threshold", "n_scans", "n_shuffled"),
     [(False, 2**20, 0, range(100, 400)), (True, 100, 2, range(100, 400)), (True, 2**20, 1, [0])],
     ids=["not_from_files", "too_many_to_broadcast", "one_scan"],
 )
-def test_unrepeated_rows_cross_no_exchange(spark, is_stored, max_broadcast_bytes, n_scans, n_shuffled):
-    wide = spark.range(10_100).selectExpr("nullif(id % 10000, 0) AS key", "string(id % 10000) AS diff")
-    distinct = drop_rare_repeats(materialize(wide) if is_stored else wide, ["key"], max_broadcast_bytes)
+def test_unrepeated_rows_cross_no_exchange(spark, is_stored, threshold, n_scans, n_shuffled):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    wide = session.range(10_100).selectExpr("nullif(id % 10000, 0) AS key", "string(id % 10000) AS diff")
+    distinct = drop_rare_repeats(materialize(wide) if is_stored else wide, ["key"])
     assert distinct.columns == wide.columns
     assert sorted(row.key or 0 for row in distinct.collect()) == list(range(10_000))
 
