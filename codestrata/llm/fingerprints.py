@@ -101,7 +101,10 @@ class OrderMinHash:
 
 
 def fingerprint_documents(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
-    """Every row, repeats included, with the binary ``fingerprint`` of its text, which replaces any such column."""
+    """Every row, repeats included, with the binary ``fingerprint`` of its text, which replaces any such column.
+
+    A null text counts as empty, a very long one is read whole, and an empty table stays empty.
+    """
     return docs.withColumn("fingerprint", method.of_columns("text")[0])
 
 

@@ -15,8 +15,8 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) ->
     """Every row, with the lines of its :func:`repeated_spans` taken out of ``text``.
 
     ``removed_spans`` and ``n_removed_lines`` are added, or replace columns of those names; all other columns pass
-    unchanged. A null text stays null, and a text that loses all its lines becomes empty. Texts that
-    surely lose nothing are not shuffled.
+    unchanged. A null text stays null, and a text that loses all its lines becomes empty. A very long text is cleaned
+    to its end, and an empty table stays empty. Texts that surely lose nothing are not shuffled.
     """
     hidden, restored = carried(docs.drop("doc_id", "text", "removed_spans", "n_removed_lines"))
     spans = materialize(repeated_spans(docs, window_lines))

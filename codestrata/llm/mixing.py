@@ -48,7 +48,8 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0, annotate: bool
 
     Draws and order follow from the seed and ``doc_id``, or the text where the id is null, so a retried task makes
     the same rows. Repeated rows draw alike, and a source without a rate gives no rows. ``annotate`` adds, or
-    replaces, ``copy_no``, which numbers a row's copies from 0, and ``shuffle_key``, which gives the order.
+    replaces, ``copy_no``, which numbers a row's copies from 0, and ``shuffle_key``, which gives the order. Null, empty
+    and very long texts and all other columns are copied whole, and an empty table stays empty.
     """
     identity = F.concat_ws(":", F.lit(seed), F.coalesce(F.col("doc_id").cast("string"), F.md5("text")))
     added = ["copy_no", "shuffle_key"] if annotate else []

@@ -31,8 +31,9 @@ _CHUNK = pa.struct({"text": pa.string(), "begin": pa.int32(), "end": pa.int32()}
 class PieceCodec:
     """The model in a local file; by default ``DEFAULT_MODEL`` in the folder that ``TOKENIZER_DIR`` names.
 
-    Ids equal those of the SentencePiece library, whatever ``chunk_chars`` is. Only where a unigram model has several
-    equally good encodings may another of them be chosen.
+    Ids equal those of the SentencePiece library, whatever ``chunk_chars`` is, except for ties. Of a unigram model's
+    equally good encodings, the one with the longest pieces from the end wins, as in the library; but at the boundary of
+    a chunk, the piece that reaches furthest past it does.
     """
 
     def __init__(self, spark: SparkSession, model_path: str | None = None, chunk_chars: int = CHUNK_CHARS):
@@ -45,7 +46,7 @@ class PieceCodec:
 
         ``round_trip`` tells whether the ids decode to exactly the text; the model's normalisation, its unknown
         characters or a literal word-start mark can prevent that. A null text has no tokens, like an empty one.
-        No control tokens are added. The new columns replace any of the same names.
+        No control tokens are added. The new columns replace any of the same names, and an empty table stays empty.
         """
         hidden, restored = carried(docs.drop("text", "token_ids", "round_trip"))
         packed = docs.select(*hidden, readable("text").alias("text"))

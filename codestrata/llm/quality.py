@@ -42,7 +42,11 @@ def fit_quality(examples: DataFrame, sample: SampleBound = SAMPLE, cost: float =
 
 
 def quality_score(spark: SparkSession, model: Model, text: Column | str = "text") -> Column:
-    """The probability that a whole text is good. Null texts score as empty ones, which have only the bias."""
+    """The probability that a whole text, however long, is good.
+
+    Null texts score as empty ones, which have only the bias. Equal texts score alike, no other column is read, and an
+    empty table stays empty.
+    """
     shared = share(spark, model)
     return map_texts(lambda texts: pa.array(_scores(shared.value, texts)), text, "double")
 

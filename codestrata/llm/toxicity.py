@@ -49,8 +49,9 @@ _LABEL_NOISE = 0.1
 def fit_toxicity(examples: DataFrame, sample: SampleBound = SAMPLE, steps: int = 200) -> Model:
     """Train the network for at most ``steps`` on a bounded ``sample`` of ``text`` and ``label`` (1 is toxic).
 
-    Labels are per document, so each step finds the worst window of each text and learns from that one. Without
-    examples of both classes there is nothing to learn, and the model scores every text 0.
+    Labels are per document, so each step finds the worst window of each text and learns from that one. A step
+    draws 12 texts of each class, and the embeddings start from counts over the whole sample. Without examples of both
+    classes, as with an empty table, there is nothing to learn, and the model scores every text 0.
     """
     return fit_on_sample(examples, sample, partial(_train, steps=steps))
 
@@ -62,7 +63,7 @@ def toxicity_score(spark: SparkSession, model: Model, text: Column | str = "text
 
 
 def drop_toxic(docs: DataFrame, model: Model, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows, unchanged and repeats included, whose text scores below the threshold."""
+    """The rows, unchanged and repeats included, whose text scores below the threshold. An empty table stays empty."""
     return docs.where(toxicity_score(docs.sparkSession, model) < threshold)
 
 

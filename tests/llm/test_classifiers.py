@@ -1,16 +1,20 @@
 """The quality and toxicity classifiers: their mathematics, their sample, and their accuracy on held-out labels."""
 
+import random
+import re
 import zlib
 from pathlib import Path
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from codestrata.llm import jobs, quality, recurrent, toxicity, training
 from codestrata.llm.tables import read_table, training_examples
+from codestrata.llm.tokens import ngrams
 from tests.building import frame, rows
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import documents, prose, words
 
 EXAMPLES = "text string, label int"
 ODD = [
@@ -120,3 +124,87 @@ def test_network_gradients_match_finite_differences_and_padding_is_ignored():
         moved = recurrent.forward(weights, inputs, padding)[0] - logits
         value -= nudge
         assert moved @ importance == pytest.approx((gradient * nudge).sum(), rel=1e-3)
+
+
+def plain_features(text: str) -> set:
+    """The words and word pairs of a text, and the runs of two and of four shapes of its tokens."""
+    tokens = re.findall(r"\w+|[!?]+", text)
+    lowered, kinds = [token.lower() for token in tokens], (str.islower, str.istitle, str.isupper, str.isnumeric)
+    shapes = [
+        (next((kind.__name__ for kind in kinds if kind(token)), token[0]), token.lower() == before)
+        for token, before in zip(tokens, [None, *lowered])
+    ]
+    runs = [(lowered, 1), (lowered, 2), (shapes, 2), (shapes, 4)]
+    return {tuple(items[start : start + n]) for items, n in runs for start in range(len(items) - n + 1)}
+
+
+def test_quality_scores_equal_those_of_a_dense_machine_on_unhashed_features(spark):
+    # No two features of these texts share a hash.
+    rng, usual = random.Random(4), words(25, 4)
+    vocabularies = [[*usual[:15], "BUY", "NOW", "!!!", "?", "4711"], [*usual, *map(str.title, usual[:5])]]
+    labels = np.array([rng.random() < 0.6 for _ in range(100)], int)
+    texts = [" ".join(rng.choices(vocabularies[label], k=rng.randint(4, 12))) for label in labels]
+    features = list(map(plain_features, texts))
+    present = np.array([[feature in own for own in features] for feature in set().union(*features)]).T
+
+    counts = np.stack([present[:80][labels[:80] == label].sum(axis=0) for label in (0, 1)])
+    totals = counts.sum(axis=1) + 1
+    ratios = np.log((counts[1] / totals[1] + 2 / totals.sum()) / (counts[0] / totals[0] + 2 / totals.sum()))
+    ratios[counts.sum(axis=0) < 2] = 0
+    inputs = present * ratios
+    inputs = np.hstack([inputs / np.sqrt((inputs**2).sum(axis=1, keepdims=True) + 1), np.ones((100, 1))])
+    signed, duals = (2 * labels[:80, None] - 1) * inputs[:80], np.zeros(80)
+    products = signed @ signed.T
+    for _ in range(20_000):
+        duals = np.clip(duals - (products @ duals - 1) / 100, 0, 1)
+
+    model = quality.fit_quality(frame(spark, EXAMPLES, list(zip(texts[:80], labels.tolist()))))
+    assert np.sort(model["squares"])[-len(ratios) :] == pytest.approx(np.sort(ratios**2), abs=1e-4)
+    scored = documents(spark, list(enumerate(texts))).select("doc_id", quality.quality_score(spark, model))
+    scores, (slope, intercept) = np.array([score for _, score in rows(scored)]), model["calibration"]
+    assert (np.log(scores / (1 - scores)) - intercept) / slope == pytest.approx(inputs @ (duals @ signed), abs=0.06)
+
+
+def plain_toxicity(model: dict, text: str) -> float:
+    """One word, one direction and one window at a time."""
+
+    def logistic(value):
+        return 1 / (1 + np.exp(-value))
+
+    def embedded(word: str) -> np.ndarray:
+        marked = np.array(list(f"<{word}>".encode()), np.uint64)
+        runs = [(marked[start : start + n], n) for n in (4, 5) for start in range(max(len(marked) - n + 1, 1))]
+        chosen = [int(ngrams(run, np.array([0, len(run)]), n)[0][0]) % len(model["characters"]) for run, n in runs]
+        own = model["words"][xxhash.xxh3_64_intdigest(word.encode()) % len(model["words"])]
+        return np.concatenate([own, model["characters"][chosen].sum(axis=0) / len(chosen) ** 0.5])
+
+    def states(side: int, vectors: list[np.ndarray]) -> list[np.ndarray]:
+        found = [np.zeros(model["recurrent"].shape[2])]
+        for vector in vectors:
+            fed = np.split(model["input"][side] @ vector + model["gate_bias"][side, :, 0], 3)
+            kept = np.split(model["recurrent"][side] @ found[-1], 3)
+            update, reset = logistic(fed[0] + kept[0]), logistic(fed[1] + kept[1])
+            found.append(update * found[-1] + (1 - update) * np.tanh(fed[2] + reset * kept[2]))
+        return found[1:]
+
+    vectors, scores = [embedded(word) for word in re.findall(r"[^ ,!]+", text.lower())], [0.0]
+    for start in range(0, len(vectors), toxicity.WINDOW_STRIDE):
+        window = vectors[start : start + toxicity.WINDOW_WORDS]
+        both = np.hstack([states(0, window), states(1, window[::-1])[::-1]])
+        attention = np.exp(both @ model["attention"])
+        scores.append(logistic(attention @ both @ model["output"] / attention.sum() + model["output_bias"][0]))
+        if start + toxicity.WINDOW_WORDS >= len(vectors):
+            break
+    return max(scores)
+
+
+def test_toxicity_scores_equal_those_of_a_plain_network_over_every_window(spark):
+    rng = np.random.default_rng(4)
+    shapes = {name: value.shape for name, value in recurrent.initial_weights(16, 5, rng).items()}
+    shapes |= dict.fromkeys(("words", "characters"), (2**18, 8))
+    model = {name: rng.standard_normal(shape, np.float32) / 2 for name, shape in shapes.items()}
+    texts = [" ,!", "A 😀, É!", *(prose(count, count) for count in (1, 31, 32, 33, 56, 57, 700))]
+    scored = documents(spark, list(enumerate(texts))).select("doc_id", toxicity.toxicity_score(spark, model))
+    expected = [plain_toxicity(model, text) for text in texts]
+    assert np.std(expected) > 0.05
+    assert [score for _, score in rows(scored)] == pytest.approx(expected, abs=1e-4)

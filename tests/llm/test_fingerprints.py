@@ -1,13 +1,16 @@
 """Order MinHash against the chance, counted by brute force, that two texts select the same ordered k-mers."""
 
 from collections import Counter
+from functools import reduce
 from itertools import permutations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from codestrata.llm import fingerprints
 from codestrata.llm.fingerprints import OrderMinHash, fingerprint_documents
+from codestrata.llm.tokens import hash_family, scramble
 from tests.building import frame, rows
 from tests.llm.corpus import documents, prose
 
@@ -38,6 +41,34 @@ def test_likeness_estimates_the_share_of_orders_in_which_both_pick_alike(left, r
     assert likeness(OrderMinHash(k=3, n_entries=8192), left, right) == pytest.approx(chance, abs=0.04)
 
 
+def plain_fingerprint(text: str, method: OrderMinHash) -> bytes:
+    """For each entry, sort all numbered k-mers of the text by its hash function."""
+
+    def mixed(value: int) -> int:
+        return int(scramble(np.array([value], np.uint64))[0])
+
+    padding = [fingerprints._BEYOND_TEXT] * (method.k - 1)
+    points, seen, kmers, items = [*padding, *map(ord, text), *padding], Counter(), [], []
+    for start in range(len(points) - method.k + 1):
+        own = points[start : start + method.k]
+        kmers.append(kmer := reduce(lambda value, point: (value * int(fingerprints._ROLLING_BASE) + point) % 2**32, own))
+        items.append(mixed(kmer << 32 | seen[kmer]) % 2**32)
+        seen[kmer] += 1
+    entries = []
+    for number, (factor, offset) in enumerate(zip(*(part.ravel().tolist() for part in hash_family(method.n_entries)))):
+        ranked = sorted(((factor * item + offset) % 2**32, position) for position, item in enumerate(items))
+        in_text_order = sorted(position for _, position in ranked[: method.tuple_size])
+        entries.append(reduce(lambda value, position: mixed(value ^ kmers[position]), in_text_order, number << 32))
+    return b"".join((entry % 2**32).to_bytes(4) for entry in entries)
+
+
+@pytest.mark.parametrize("method", [OrderMinHash(), OrderMinHash(k=5, tuple_size=4, n_entries=16)])
+def test_fingerprints_equal_those_from_sorting_all_kmers(method):
+    one_pass = fingerprints._KMERS_PER_PASS - method.k + 1
+    for text in ["", "😀", "ab" * 3000, prose(1500, 5), *(prose(600, 6)[: one_pass + more] for more in (0, 1))]:
+        assert method.of_text(text) == plain_fingerprint(text, method)
+
+
 def test_order_counts_where_the_kmers_are_nearly_the_same():
     first, second = prose(900, 1), prose(900, 2)
     ordered, unordered = OrderMinHash(n_entries=1024), OrderMinHash(tuple_size=1, n_entries=1024)

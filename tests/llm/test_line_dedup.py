@@ -30,7 +30,8 @@ def test_later_windows_go_and_the_first_stays(spark):
     ]
     docs = documents(spark, [case[:2] for case in cases])
     found = remove_repeated_lines(docs)
-    assert found.columns == [*docs.columns, "removed_spans", "n_removed_lines"]
+    added = ["removed_spans", "n_removed_lines"]
+    assert found.columns == [*docs.drop(*added).columns, *added]
     assert [
         (doc_id, text, [tuple(span.values()) for span in spans])
         for doc_id, text, spans in rows(found, "doc_id", "text", "removed_spans")

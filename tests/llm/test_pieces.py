@@ -82,7 +82,8 @@ def test_forgetting_known_segments_changes_no_ids(library, lattice, monkeypatch)
 def test_chunks_may_end_anywhere(spark, library, chunk_chars):
     docs = [*enumerate(AWKWARD), *enumerate(AWKWARD), (None, AWKWARD[-1])]
     found = PieceCodec(spark, chunk_chars=chunk_chars).encode(documents(spark, docs))
-    assert found.columns == ["doc_id", *CLASHING, "token_ids", "round_trip"]
+    added = ["token_ids", "round_trip"]
+    assert found.columns == ["doc_id", *(name for name in CLASHING if name not in added), *added]
     expected = [(doc_id, library.encode(text or ""), text != "a▁mark") for doc_id, text in docs]
     assert rows(found, "doc_id", "token_ids", "round_trip") == [expected[-1], *sorted(expected[:-1])]
 
@@ -108,6 +109,15 @@ def test_unigram_model_gets_its_most_likely_pieces(spark, tmp_path):
         assert sum(library.get_score(ids)) == sum(library.get_score(expected))
 
 
+@pytest.mark.parametrize(("chunk_chars", "expected"), [(100, "▁ a aa aa"), (4, "▁ aa aa a")])
+def test_ties_go_to_the_longest_last_piece_and_to_the_one_that_crosses_a_boundary(spark, tmp_path, chunk_chars, expected):
+    (tmp_path / "made_up.model").write_bytes(made_up_model({"▁": -1, "a": -1, "aa": -2}))
+    library = SentencePieceProcessor(model_file=str(tmp_path / "made_up.model"))
+    assert library.encode("aaaaa", out_type=str) == ["▁", "a", "aa", "aa"]
+    found = PieceCodec(spark, str(tmp_path / "made_up.model"), chunk_chars).encode(documents(spark, [(1, "aaaaa")]))
+    assert library.id_to_piece(found.first().token_ids) == expected.split()
+
+
 @pytest.mark.parametrize("is_bpe", [True, False])
 def test_user_defined_symbols_that_overlap_pieces_and_each_other(spark, tmp_path, is_bpe):
     rng = random.Random(4)
