@@ -6,7 +6,7 @@ a template are ever joined.
 """
 
 import tomllib
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from importlib import resources
 from itertools import groupby
 from operator import itemgetter
@@ -24,7 +24,6 @@ MAX_BROADCAST_BYTES = 16 * 2**20
 NAMING_WORDS = 20
 WORD_PAIRS = "transform(slice(words, 2, size(words)), (word, i) -> concat(words[i], ' ', word))"
 
-_WORD_EDGE = r"(?:(?<!\p{L})|(?!\p{L}))"
 _BYTES_BESIDE_TERM = 96
 
 
@@ -55,8 +54,9 @@ class TemplateIndex:
     """An inverted index of some rows of ``license`` and ``text``.
 
     ``terms`` gives each ``term`` its ``rarity`` and its ``holders``: the ``license`` and ``template``, the term's
-    ``weight`` in that unit vector, and whether it ``confirms`` the licence's version. It is broadcast only if it takes
-    at most ``max_broadcast_bytes``. ``longest`` is the most words of a template.
+    ``weight`` in that unit vector, and whether it ``confirms`` the licence's version. Every template holds the empty
+    term, which weighs nothing. The table is broadcast only if it takes at most ``max_broadcast_bytes``. ``longest`` is
+    the most words of a template.
     """
 
     def __init__(self, templates: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
@@ -64,8 +64,10 @@ class TemplateIndex:
         measures = size, "coalesce(max(n_words), 1)"
         self._weights, n_bytes, self.longest = materialize_measuring(_template_weights(templates), *measures)
         self._is_small = n_bytes <= max_broadcast_bytes
-        holders = F.expr("collect_list(struct(license, template, weight, confirms)) AS holders")
-        terms = materialize(self._weights.groupBy("term", "rarity").agg(holders))
+        holders = F.expr("collect_set(struct(license, template, weight, confirms)) AS holders")
+        nothing = "'' AS term", "0D AS rarity", "0D AS weight", "false AS confirms"
+        empty = self._weights.selectExpr("license", "template", *nothing)
+        terms = materialize(self._weights.select(*empty.columns).union(empty).groupBy("term", "rarity").agg(holders))
         self.terms = terms.hint("broadcast" if self._is_small else "merge")
 
     def similarities(self, notices: DataFrame) -> DataFrame:
@@ -89,26 +91,36 @@ class TemplateIndex:
             .agg(F.expr("round(max(product / norm), 6) AS similarity"))
         )
 
-    def cue_pattern(self, min_similarity: float, further_cues: Iterable[str]) -> str:
-        """A regular expression for the cues, one of which a text holds if it is within ``min_similarity`` of a template.
+    def cue_test(self, min_similarity: float, further_cues: Iterable[str]) -> Callable[[Column], Column]:
+        """Whether a :func:`spelled` text holds a cue, as it must to come within ``min_similarity`` of a template.
 
         A cosine is at most the norm of the template's weights on the shared terms. So the terms likeliest in other text
         are set aside while their norm stays below the threshold: words of up to five letters, pairs of these, then ever
         longer words with their pairs. All other terms are cues. Any order would find the same matches. For an index
-        too large to broadcast, the expression matches every text.
+        too large to broadcast, every text passes.
         """
         if not self._is_small:
-            return ""
+            return F.isnotnull
         longest_word = "array_max(transform(split(term, ' '), word -> length(word)))"
         common_first = f"greatest({longest_word}, 5), contains(term, ' '), length(term), term"
         so_far = f"sum(weight * weight) OVER (PARTITION BY template ORDER BY {common_first})"
         bounded = self._weights.withColumn("bound", F.expr(f"round(sqrt({so_far}), 6)"))
         cues = {*further_cues, *bounded.where(F.col("bound") >= min_similarity).agg(F.collect_set("term")).first()[0]}
         needed = sorted(cue for cue in cues if " " not in cue or cues.isdisjoint(cue.split()))
-        # Branching on the first letter saves trying every cue at every word.
-        by_letter = groupby(needed, itemgetter(0))
-        any_cue = "|".join(f"{first}(?:{'|'.join(cue[1:] for cue in group)})" for first, group in by_letter)
-        return f"{_WORD_EDGE}(?:{any_cue.replace('.', r'\.').replace(' ', r'[^\p{L}\d]*+')}){_WORD_EDGE}"
+        in_words, in_numbers = ([cue for cue in needed if cue[0].isalpha() == wanted] for wanted in (True, False))
+        # Letters fail the first class at once, so the cues are tried only where a word can begin or a digit stands.
+        pattern = rf"[^a-z](?:{_any_of(in_words)}|(?<=\d)(?<=(?={_any_of(in_numbers)})\d))"
+        return lambda text: F.concat(F.lit(" "), text).rlike(pattern)
+
+
+def _any_of(cues: list[str]) -> str:
+    """A regular expression for sorted cues that branches letter by letter, and ends where a word or number can."""
+    spellings = {".": r"\.", " ": r"[^\p{L}\d]*+"}
+    branches = [
+        spellings.get(first, first) + _any_of([cue[1:] for cue in group]) if first else r"(?:(?![a-z])|(?<=\d))"
+        for first, group in groupby(cues, itemgetter(slice(1)))
+    ]
+    return branches[0] if len(branches) == 1 else f"(?:{'|'.join(branches) or '(?!)'})"
 
 
 def _template_weights(templates: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from codestrata.frames import compute_once
 from codestrata.llm.license_index import WORD_PAIRS, TemplateIndex, words_of
 
+_REACHES_PER_BLOCK = 3
 _BLOCK = ["notices_id", "block"]
 _RUN = [*_BLOCK, "start", "stop", "passage_stop"]
 
@@ -21,17 +22,16 @@ def run_matches(lines: DataFrame, index: TemplateIndex, min_similarity: float) -
     ``lines`` holds a file's ``notices_id``, each line's ``text``, its ``start``, ``stop`` and ``passage_stop`` counted
     in words, and the ``previous`` word. A run may extend to the line that takes it past the longest template's length.
     """
-    reach = index.longest
-    blocks = F.expr(f"explode(sequence(greatest(start div {reach} - 1, 0), start div {reach}))")
+    size = _REACHES_PER_BLOCK * index.longest
+    blocks = F.expr(f"explode(sequence(greatest(start - {index.longest}, 0) div {size}, start div {size}))")
     in_blocks = lines.withColumn("block", blocks).repartition(*_BLOCK)
-    starts = in_blocks.groupBy(*_BLOCK).agg(F.expr(f"collect_list(IF(start div {reach} = block, start, NULL)) AS starts"))
-    counts = _counts_by_line(in_blocks)
-    promising = counts.join(_viable_templates(counts, index, min_similarity).join(starts, _BLOCK).hint("merge"), _BLOCK)
+    starts = in_blocks.groupBy(*_BLOCK).agg(F.expr(f"collect_list(IF(start div {size} = block, start, NULL)) AS starts"))
+    promising = _viable_templates(_terms(in_blocks), index, min_similarity).join(starts, _BLOCK)
 
     so_far = "OVER (PARTITION BY notices_id, block, start, template ORDER BY stop)"
     norm = "sqrt(max(IF(license IS NULL, product, NULL)) OVER (PARTITION BY notices_id, block, start, stop))"
     return (
-        _steps(promising, index)
+        _steps(_terms(in_blocks), promising, index)
         .selectExpr(*_RUN, "license", f"sum(step) {so_far} AS product", f"max(confirms) {so_far} AS is_confirmed")
         .withColumn("similarity", F.expr(f"round(product / {norm}, 6)"))
         .where(F.col("is_confirmed") & (F.col("similarity") >= min_similarity))
@@ -41,47 +41,49 @@ def run_matches(lines: DataFrame, index: TemplateIndex, min_similarity: float) -
     )
 
 
-def _counts_by_line(lines: DataFrame) -> DataFrame:
-    """How often each ``term`` ends in each line. It counts for the runs that start no later than ``since``.
+def _terms(lines: DataFrame) -> DataFrame:
+    """Each ``term`` that ends in each line. It counts for the runs that start no later than ``since``.
 
-    The pair that bridges two lines needs both of them. The empty term stands for the line itself.
+    The pair that bridges two lines needs both of them. The empty term gives every line a step for every template.
     """
     terms = f"concat(array(concat(previous, ' ', words[0]), ''), words, {WORD_PAIRS})"
     return (
         compute_once(lines, "words", words_of("text"))
         .selectExpr(*_RUN, f"posexplode({terms}) AS (position, term)")
         .where("term IS NOT NULL")
-        .groupBy(*_RUN, "term", F.expr("IF(position = 0, start - 1, start) AS since"))
-        .agg(F.count("*").alias("n"))
+        .selectExpr(*_RUN, "term", "IF(position = 0, start - 1, start) AS since")
     )
 
 
-def _viable_templates(counts: DataFrame, index: TemplateIndex, min_similarity: float) -> DataFrame:
-    """Per block, the templates that some run in it could match, as holders without weight."""
+def _viable_templates(terms: DataFrame, index: TemplateIndex, min_similarity: float) -> DataFrame:
+    """The blocks in which some run could match a template, with those templates as ``viable``."""
     return (
-        counts.select(*_BLOCK, "term")
+        terms.join(index.terms, "term", "left_semi")
+        .select(*_BLOCK, "term")
         .distinct()
         .join(index.terms, "term")
         .select(*_BLOCK, F.inline("holders"))
-        .groupBy(*_BLOCK, "license", "template")
+        .groupBy(*_BLOCK, "template")
         .agg(F.expr("round(sqrt(sum(weight * weight)), 6) AS bound"))
         .where(F.col("bound") >= min_similarity)
         .groupBy(*_BLOCK)
-        .agg(F.expr("collect_list(struct(license, template, 0D AS weight, false AS confirms)) AS viable"))
+        .agg(F.collect_list("template").alias("viable"))
     )
 
 
-def _steps(counts: DataFrame, index: TemplateIndex) -> DataFrame:
+def _steps(terms: DataFrame, blocks: DataFrame, index: TemplateIndex) -> DataFrame:
     """What its last line adds to a run's product with each viable template, and under no licence to its squared norm."""
     earlier = """collect_list(struct(since, n)) OVER (
         PARTITION BY notices_id, block, term ORDER BY since ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
-    viable_holders = "coalesce(filter(holders, holder -> array_contains(viable.template, holder.template)), array())"
+    viable_holders = "coalesce(filter(holders, holder -> array_contains(viable, holder.template)), array())"
     itself = "struct(string(NULL) AS license, 0L AS template, after + before AS weight, false AS confirms)"
     return (
-        counts.withColumn("earlier", F.expr(earlier))
+        terms.groupBy(*_RUN, "term", "since")
+        .agg(F.count("*").alias("n"))
+        .withColumn("earlier", F.expr(earlier))
+        .join(blocks.hint("merge"), _BLOCK)
         .join(index.terms, "term", "left")
-        .withColumn("rarity", F.expr("IF(term = '', 0, coalesce(rarity, 1))"))
-        .withColumn("holders", F.expr(f"IF(term = '', viable, {viable_holders})"))
+        .withColumns({"rarity": F.expr("coalesce(rarity, 1)"), "holders": F.expr(viable_holders)})
         .withColumn("start", F.expr(f"explode(filter(starts, s -> s BETWEEN start - {index.longest} AND since))"))
         .withColumn("n_before", F.expr("aggregate(earlier, 0L, (total, e) -> total + IF(e.since >= start, e.n, 0))"))
         .withColumn("before", F.expr("IF(n_before = 0, 0, rarity * (1 + ln(n_before)))"))

@@ -1,6 +1,8 @@
 """Which licence covers each file: its own notice, matched to templates by TF-IDF cosine, or its folder's."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from codestrata.frames import compute_once, look_up, union_all
@@ -20,6 +22,7 @@ _LICENSE_FILE = r"(?i)^(?:(?:un)?licen[cs]e|copying)(?:[-_][\w.-]+|\.(?:txt|md|r
 _PASSAGE = (
     r"(?dm)^[ \t]*+(?:/\*(?s:.*?)(?:\*/|\z)|<!--(?s:.*?)(?:-->|\z))|(?:^[ \t]*+(?:#|//|--|;|%).*+\n?+)++|.++"
 )
+_COMMENT_START = r"(?dm)^[ \t]*+(?:/[*/]|<!--|--|[#;%])"
 _PARAGRAPH_BREAK = r"\n[ \t\r]*+\n"
 _LINE_BREAK = r"\R"
 # The full stop in "v. 2.0" ends no sentence.
@@ -55,7 +58,7 @@ def scan_licenses(
     empty.
     """
     index = TemplateIndex(templates or default_templates(files.sparkSession))
-    cue = index.cue_pattern(min_similarity, statements.CUES)
+    has_cue = index.cue_test(min_similarity, statements.CUES)
     parts = F.expr(r"filter(split(path, '[/\\\\]'), part -> part NOT IN ('', '.'))")
     is_license_file = F.coalesce(F.try_element_at(parts, F.lit(-1)).rlike(_LICENSE_FILE), F.lit(False))
     hidden, restored = carried(files.drop("text", *_ADDED))
@@ -66,7 +69,7 @@ def scan_licenses(
             "path",
             F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0))).alias("folder"),
             is_license_file.alias("is_license_file"),
-            F.when(spelled(F.col("text")).rlike(cue), F.lower("text")).alias("text"),
+            F.when(has_cue(spelled(F.col("text"))), F.lower("text")).alias("text"),
         ).withColumns(
             {
                 "notices_id": F.expr("unhex(md5(to_json(struct(is_license_file, text))))"),
@@ -74,7 +77,7 @@ def scan_licenses(
             }
         )
     )
-    verdicts = materialize(_verdicts(_notices(described, index, cue, min_similarity)))
+    verdicts = materialize(_verdicts(_notices(described, index, has_cue, min_similarity)))
     own = look_up(described.drop("text"), verdicts, ["notices_id"], "left").withColumn(
         "own",
         F.expr(
@@ -88,7 +91,9 @@ def scan_licenses(
     return covered.withColumn("verdict", F.coalesce("own", "from_above")).select(*restored, "verdict.*")
 
 
-def _notices(described: DataFrame, index: TemplateIndex, cue: str, min_similarity: float) -> DataFrame:
+def _notices(
+    described: DataFrame, index: TemplateIndex, has_cue: Callable[[Column], Column], min_similarity: float
+) -> DataFrame:
     """Per ``notices_id``, each place that speaks of a ``license``, as an opening, a match, a tag or an unknown grant.
 
     A file that many repositories share is taken apart once, and a piece that many files share is scored once.
@@ -96,7 +101,7 @@ def _notices(described: DataFrame, index: TemplateIndex, cue: str, min_similarit
     texts = described.where("text IS NOT NULL").select("notices_id", "is_license_file", "denies", "text")
     affirmed = F.when(F.col("denies"), F.regexp_replace("text", statements.DENIAL, " not ")).otherwise(F.col("text"))
     texts = compute_once(texts.dropDuplicates(["notices_id"]), "text", affirmed)
-    pieces = materialize(_pieces(texts, cue, index.longest))
+    pieces = materialize(_pieces(texts, has_cue, index.longest))
     lines = pieces.where("kind = 'line'")
 
     whole = pieces.where("kind != 'line'").selectExpr(*_PLACE, "'match' AS form", "text")
@@ -121,17 +126,15 @@ def _openings(texts: DataFrame) -> DataFrame:
     return divided.selectExpr("notices_id", *place, f"explode({openings}) AS text")
 
 
-def _pieces(texts: DataFrame, cue: str, reach: int) -> DataFrame:
+def _pieces(texts: DataFrame, has_cue: Callable[[Column], Column], reach: int) -> DataFrame:
     """The pieces of every ``kind`` that hold a cue, and the lines that start within ``reach`` words of such a line.
 
     ``start`` and ``stop`` count words. ``passage_stop`` is the end of the comment block, or else the line, in which a
     piece ends. A cue of two words that a cut divides counts for the later piece, which knows the ``previous`` word.
     """
-    cuts = {
-        "line": F.split("text", _LINE_BREAK),
-        "passage": F.regexp_extract_all("text", F.lit(_PASSAGE), 0),
-        "paragraph": F.split("text", _PARAGRAPH_BREAK),
-    }
+    # Without a comment block, the passages would only repeat the lines.
+    passages = F.when(F.col("text").rlike(_COMMENT_START), F.regexp_extract_all("text", F.lit(_PASSAGE), 0))
+    cuts = {"line": F.split("text", _LINE_BREAK), "passage": passages, "paragraph": F.split("text", _PARAGRAPH_BREAK)}
     cuts |= {
         f"sentence of a {kind}": F.flatten(F.transform(cut, lambda piece: F.split(piece, _SENTENCE_BREAK)))
         for kind, cut in cuts.items()
@@ -139,17 +142,19 @@ def _pieces(texts: DataFrame, cue: str, reach: int) -> DataFrame:
     kinds = F.array(*(F.struct(F.lit(kind).alias("kind"), cut.alias("pieces")) for kind, cut in cuts.items()))
     in_order = "OVER (PARTITION BY notices_id, kind ORDER BY position)"
     nearby = f"OVER (PARTITION BY notices_id, kind ORDER BY start RANGE BETWEEN {reach} PRECEDING AND {reach} FOLLOWING)"
-    passage_stop = "min(IF(kind = 'passage', stop, NULL)) OVER (PARTITION BY notices_id ORDER BY stop DESC)"
+    next_stop = "min(IF(kind = '{}', stop, NULL)) OVER (PARTITION BY notices_id ORDER BY stop DESC)".format
+    passage_stop = f"coalesce({next_stop('passage')}, {next_stop('line')}, stop) AS passage_stop"
     return (
         texts.select("notices_id", F.inline(kinds))
         .selectExpr("notices_id", "kind", "posexplode(pieces) AS (position, text)")
         .transform(compute_once, "words", words_of("text"))
         .where("size(words) > 0")
-        .selectExpr("notices_id", "kind", "position", "text", "size(words) AS n_words", "element_at(words, -1) AS word")
-        .selectExpr("*", f"sum(n_words) {in_order} AS stop", f"lag(word) {in_order} AS previous")
-        .transform(compute_once, "has_cue", spelled(F.concat_ws(" ", "previous", "text")).rlike(cue))
+        .selectExpr("notices_id", "kind", "position", "text", "size(words) AS n_words", "concat_ws(' ', words) AS plain")
+        .selectExpr("*", f"sum(n_words) {in_order} AS stop", f"lag(substring_index(plain, ' ', -1)) {in_order} previous")
+        .transform(compute_once, "has_cue", has_cue(F.concat_ws(" ", "previous", "plain")))
         .selectExpr("notices_id", "kind", "stop - n_words AS start", "stop", "previous", "text", "has_cue")
-        .selectExpr("*", f"coalesce({passage_stop}, stop) AS passage_stop", f"max(has_cue) {nearby} AS is_near_cue")
+        .where("has_cue OR kind IN ('line', 'passage')")
+        .selectExpr("*", passage_stop, f"max(has_cue) {nearby} AS is_near_cue")
         .where("has_cue OR kind = 'line' AND is_near_cue")
         .select(*_PLACE, "kind", "previous", "text")
     )

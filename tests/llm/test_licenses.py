@@ -266,17 +266,17 @@ def test_the_scored_text_is_a_small_multiple_of_a_long_legal_text(spark, monkeyp
         sizes["bytes"] = notices.selectExpr("sum(length(text))").first()[0]
         return similarities(index, notices)
 
-    def counting_terms(counts, index):
-        sizes["terms"] = counts.count()
-        return steps(counts, index)
+    def counting_terms(terms, *arguments):
+        sizes["terms"] = terms.count()
+        return steps(terms, *arguments)
 
     monkeypatch.setattr(TemplateIndex, "similarities", counting_bytes)
     monkeypatch.setattr(license_runs, "_steps", counting_terms)
     files = frame(spark, FILES, [(0, "a", "COPYING", text)])
     assert "GPL-3.0" in licenses.scan_licenses(files).first().licenses
     assert sizes["bytes"] < 7 * len(text)
-    # A word and the pair that it ends are counted in two blocks, however many runs hold them.
-    assert sizes["terms"] < 4 * len(PlainScan.words(text)) + 2 * text.count("\n")
+    # A word and the pair that it ends are counted in one or two blocks, however many runs hold them.
+    assert sizes["terms"] < 3 * len(PlainScan.words(text))
 
 
 def test_similarity_is_the_cosine_of_dense_vectors(spark):
