@@ -21,7 +21,11 @@ def document_key() -> Column:
 
 
 def carried(rows: DataFrame) -> tuple[list[Column], list[Column]]:
-    """All columns under neutral names, which cannot clash with an operator's own, and the way back to theirs."""
+    """All columns under neutral names, which cannot clash with an operator's own, and the way back to theirs.
+
+    Select them before any expression over many columns. Spark's optimizer restates an earlier expression for every
+    later alias of its inputs, which doubles its work with each column.
+    """
     names = {f"carried_{index}": name for index, name in enumerate(rows.columns)}
     hidden = [F.col(quoted(name)).alias(neutral) for neutral, name in names.items()]
     return hidden, [F.col(neutral).alias(name) for neutral, name in names.items()]
@@ -37,7 +41,7 @@ def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     affected, n_affected = materialize_measuring(per_document.where("n_rows > 1 OR NOT kept"), "count(*)")
     hidden, restored = carried(docs)
     metadata = F.to_json(F.struct(*map(quoted, docs.drop("text").columns))).alias("metadata")
-    rows, is_suspect = docs.select(document_key(), metadata, *hidden), maybe_among(affected, ["document"], n_affected)
+    rows, is_suspect = docs.select(*hidden, document_key(), metadata), maybe_among(affected, ["document"], n_affected)
     survivors = rows.where(is_suspect).join(affected.where("NOT kept").hint("shuffle_hash"), "document", "left_anti")
     return rows.where(~is_suspect).unionByName(first_by(survivors, ["document"], "metadata")).select(*restored)
 

@@ -60,7 +60,7 @@ def shard_documents(
     starts = _part_starts(materialize(docs.select(key, size)), n_shards, tolerance, part_bytes)
     slot = F.expr("first_slot + row_number() OVER (PARTITION BY part ORDER BY key, row_hash) - 1 AS slot")
     return (
-        docs.select(key, row_hash.alias("row_hash"), size, *hidden)
+        docs.select(*hidden, key, row_hash.alias("row_hash"), size)
         .withColumn("place", _place(starts))
         .select("*", "place.*")
         .drop("place")
