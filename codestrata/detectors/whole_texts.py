@@ -4,25 +4,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from codestrata.detectors.declared import declaration_changes
+from codestrata.detectors.extractions import extractions
+from codestrata.detectors.packages import package_refactorings
 from codestrata.detectors.signatures import signature_changes
+from codestrata.detectors.structure import structure_changes
 from codestrata.detectors.variables import replaced_attributes, variable_changes
 from codestrata.frames import union_all
 from codestrata.functions import paths
 from codestrata.operators.method_pairs import PAIR, MethodPairs
+from codestrata.operators.type_pairs import type_pairs
 from codestrata.runtime import in_parallel, materialize
 from codestrata.schemas import CHANGE, COMMIT, WAREHOUSE
 
 
-def whole_text_refactorings(revisions: DataFrame) -> DataFrame:
-    """The findings of method matching and of the detectors that build on it, each once and under its old file."""
-    pairs = MethodPairs(revisions)
-    edited, declarations = in_parallel(
-        revisions.sparkSession, lambda: pairs.edited, lambda: materialize(declaration_changes(revisions))
+def whole_text_refactorings(revisions: DataFrame, commits: DataFrame) -> DataFrame:
+    """The findings of all detectors that build on pairs of methods and types, each once and under its old file.
+
+    ``commits`` gives each commit's ``commit_seq``, by which it is told when a package is left empty.
+    """
+    spark, methods = revisions.sparkSession, MethodPairs(revisions)
+    declared_types = methods.types()
+    edited, types, declarations, packages = in_parallel(
+        spark,
+        lambda: methods.edited,
+        lambda: type_pairs(declared_types),
+        lambda: materialize(declaration_changes(revisions)),
+        lambda: materialize(package_refactorings(revisions, commits)),
+    )
+    variables, structure, extracted = in_parallel(
+        spark,
+        lambda: materialize(variable_changes(edited)),
+        lambda: materialize(structure_changes(types, methods.pairs)),
+        lambda: materialize(extractions(edited, methods.unpaired)),
     )
-    variables = materialize(variable_changes(edited))
     signatures = _reconciled(signature_changes(edited, variables), declarations)
     details = [
-        (pairs.matches().where("refactoring_type IS NOT NULL"), "concat(old_name, ' to ', new_name)"),
+        (structure, "concat(old_name, ' to ', new_name)"),
+        (extracted, "concat(name, ' in method ', method_name)"),
         (variables.union(replaced_attributes(edited)), "concat(old_names, ' to ', new_names)"),
         (signatures, "ltrim(concat(subject, ' in method ', old_method_no))"),
         (declarations.withColumnRenamed("file_no", "old_file_no"), "ltrim(concat(subject, ' for ', name))"),
@@ -33,6 +51,8 @@ def whole_text_refactorings(revisions: DataFrame) -> DataFrame:
         for rows, detail in details
     )
     located = found.join(revisions.selectExpr(*CHANGE, "old_path AS refactoring_path"), CHANGE)
+    named = {"path": "refactoring_path", "label": "refactoring_type", "explanation": "refactoring_detail"}
+    located = union_all([located, packages.withColumnsRenamed(named)])
     return located.withColumn("package", paths.folder("refactoring_path")).select(*WAREHOUSE["refactoring_miner"])
 
 

@@ -72,6 +72,19 @@ def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def look_up_nearest(rows: DataFrame, offers: DataFrame, key: Sequence[str], value: str) -> DataFrame:
+    """Give ``rows`` the ``value`` offered for their key in the first of their ``scopes`` that offers just one.
+
+    Both frames list their scopes, as a name is looked up in a file, then a folder, then anywhere. Rows that find no
+    such scope are left out. Rows and offers with one key are never paired, however many there are.
+    """
+    scoped = offers.selectExpr(*key, value, "explode(scopes) AS scope").groupBy(*key, "scope")
+    sole = scoped.agg(F.expr(f"IF(min({value}) = max({value}), min({value}), NULL) AS {value}")).dropna(subset=value)
+    asked = rows.select(*key, "scopes").distinct().selectExpr("*", "posexplode(scopes) AS (distance, scope)")
+    answered = look_up(asked, sole, [*key, "scope"]).groupBy(*key, "scopes")
+    return look_up(rows, answered.agg(F.min_by(value, "distance").alias(value)), [*key, "scopes"]).drop("scopes")
+
+
 def with_totals(rows: DataFrame, group: Sequence[str], *totals: str) -> DataFrame:
     """Give each row SQL aggregates over its group, or over all rows. Unlike a window, this suits any size."""
     if not group:

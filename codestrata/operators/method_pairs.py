@@ -17,10 +17,10 @@ PAIR = [*COMMIT, "old_file_no", "old_method_no"]
 MOVED = matching.Similarity(matching.SHARE_OF_UNION, 0.5, strictly=True)
 
 _SAME_HOME = "(old.file_no = new.file_no AND (old.type_name = new.type_name OR old.in_main_type AND new.in_main_type))"
-_SAME_NAME = "(old.name = new.name OR old.is_constructor AND new.is_constructor)"
+SAME_NAME = "(old.name = new.name OR old.is_constructor AND new.is_constructor)"
 _REFACTORING = f"""CASE
-    WHEN {_SAME_HOME} THEN IF({_SAME_NAME}, NULL, 'rename_method')
-    WHEN NOT {_SAME_NAME} THEN 'move_and_rename_method'
+    WHEN {_SAME_HOME} THEN IF({SAME_NAME}, NULL, 'rename_method')
+    WHEN NOT {SAME_NAME} THEN 'move_and_rename_method'
     WHEN array_contains(old.supertypes, new.type_name) THEN 'pull_up_method'
     WHEN array_contains(new.supertypes, old.type_name) THEN 'push_down_method'
     ELSE 'move_method' END"""
@@ -40,6 +40,7 @@ _DETAILS = f"""struct(
     array_distinct(filter(
         {between("tokens", "method.open", "method.close")}, (token, j) -> marks[method.open + 1 + j] = 'D'
     )) AS variables)"""
+_BEFORE_FIELD_TYPE = r"(?dm)^(?:[;{})]|public|protected|private|static|final|transient|volatile|@\n.++)$\n?"
 
 
 class MethodPairs:
@@ -58,7 +59,7 @@ class MethodPairs:
         """Each pair with both names, its ``similarity``, and the ``refactoring_type`` of a rename or a move."""
         places = (f"{side}.{part} AS {side}_{part}" for side in SIDES for part in ("file_no", "method_no"))
         names = (f"{side}.name AS {side}_name" for side in SIDES)
-        return self._pairs.selectExpr(*COMMIT, *places, *names, "similarity", f"{_REFACTORING} AS refactoring_type")
+        return self.pairs.selectExpr(*COMMIT, *places, *names, "similarity", f"{_REFACTORING} AS refactoring_type")
 
     @cached_property
     def edited(self) -> DataFrame:
@@ -66,9 +67,9 @@ class MethodPairs:
 
         Most methods of a changed file are untouched. Only the code of the others is fetched.
         """
-        pairs = self._pairs.where("old.digest <> new.digest").selectExpr(
+        pairs = self.pairs.where("old.digest <> new.digest").selectExpr(
             *COMMIT,
-            "old.file_no AS old_file_no",
+            *(f"{side}.file_no AS {side}_file_no" for side in SIDES),
             *(f"{side}.{part} AS {side}_{part}" for side in SIDES for part in ("code_id", "method_no", "type_no")),
         )
         methods = self._outlines.selectExpr("code_id", "explode(methods) AS method")
@@ -76,11 +77,29 @@ class MethodPairs:
         for side in SIDES:
             code, method_no, type_no = (f"{side}_{part}" for part in ("code_id", "method_no", "type_no"))
             own_method = methods.select("code_id", "method.method_no", "method").toDF(code, method_no, side)
-            own_type = types.select("code_id", "type_no", "attributes").toDF(code, type_no, "attributes")
+            own_type = types.selectExpr(f"code_id AS {code}", f"type_no AS {type_no}", "attributes", "fields")
             pairs = look_up(look_up(pairs, own_method, [code, method_no]), own_type, [code, type_no])
-            pairs = pairs.withColumn(side, F.col(side).withField("attributes", F.col("attributes"))).drop("attributes")
+            whole = F.expr(f"struct({side}.*, {side}_file_no AS file_no, attributes, fields)")
+            pairs = pairs.withColumn(side, whole).drop("attributes", "fields")
         return materialize(pairs.select(*PAIR, *SIDES))
 
+    @cached_property
+    def unpaired(self) -> DataFrame:
+        """The methods that exist on one side only, with their code."""
+        ends = self.pairs.selectExpr(*COMMIT, *(f"({side}.file_no, {side}.method_no) AS {side}" for side in SIDES))
+        alone = matching.unpaired(self._methods, ends, COMMIT)
+        alone = alone.select(*CHANGE, "is_new", "method.code_id", "method.method_no", "method.type_name")
+        details = self._outlines.selectExpr("code_id", "inline(methods)")
+        return materialize(look_up(alone, details, ["code_id", "method_no"]))
+
+    def types(self) -> DataFrame:
+        """Each ``type`` of each side of each revision, with its methods' ``method_names`` and hashed ``statements``."""
+        listed = self._outlines.selectExpr("code_id", "methods", "explode(types) AS type")
+        own = compute_once(listed, "own", F.expr("filter(methods, method -> method.type_no = type.type_no)"))
+        hashed = "transform(flatten(own.statements), statement -> xxhash64(statement)) AS statements"
+        described = own.selectExpr("code_id", "type", "own.name AS method_names", hashed)
+        return look_up(self._texts.select(*CHANGE, "is_new", "path", _stem(), "code_id"), described, ["code_id"])
+
     @cached_property
     def _outlines(self) -> DataFrame:
         """Per distinct text, its ``types`` and the details of their ``methods``."""
@@ -99,21 +118,49 @@ class MethodPairs:
             "xxhash64(before_name, '', after_name, body_hash, types[type_no - 1].attributes) AS digest",
             "transform(statements, statement -> xxhash64(statement)) AS elements",
         )
-        stem = F.regexp_replace(paths.file_name("path"), r"\.[^.]*\z", "").alias("stem")
         method = """struct(file_no, method_no, code_id, type_no, name, type_name, supertypes, parameters_hash, digest,
             type_name <=> stem AS in_main_type, name = type_name AS is_constructor) AS method"""
-        placed = look_up(self._texts.select(*CHANGE, "is_new", "code_id", stem), members, ["code_id"])
+        placed = look_up(self._texts.select(*CHANGE, "is_new", "code_id", _stem()), members, ["code_id"])
         return materialize(placed.selectExpr(*CHANGE, "is_new", "struct(file_no, method_no) AS id", "elements", method))
 
     @cached_property
-    def _pairs(self) -> DataFrame:
+    def pairs(self) -> DataFrame:
+        """Each pair's ``similarity``, and the places and names of its ``old`` and ``new`` method."""
         stayed = materialize(_pair_by_name(self._methods))
         moved = matching.pair_by_similarity(matching.unpaired(self._methods, stayed, COMMIT), COMMIT, MOVED)
         pairs = union_all([stayed, moved])
         for side, own in SIDES.items():
             described = self._methods.where(own).selectExpr(*COMMIT, f"id AS {side}", "method")
             pairs = pairs.join(described, [*COMMIT, side]).drop(side).withColumnRenamed("method", side)
-        return pairs
+        return materialize(pairs)
+
+
+def _stem() -> Column:
+    return F.regexp_replace(paths.file_name("path"), r"\.[^.]*\z", "").alias("stem")
+
+
+def _tokens_between(before: Column, after: Column) -> Column:
+    return F.array_join(F.slice("tokens", before + 2, F.greatest(after - before - 1, F.lit(0))), "\n")
+
+
+def _fields(span: Column) -> Column:
+    """The ``name``, ``type`` and initial ``value`` of each attribute. Without one, the value is empty."""
+    places = F.sort_array(span["declared"])
+    neighbours = F.arrays_zip(
+        F.array_prepend(places, span["open"]).alias("previous"),
+        places.alias("at"),
+        F.slice(F.array_append(places, span["close"]), 2, F.size(places)).alias("following"),
+    )
+
+    def described(place: Column) -> Column:
+        head, tail = _tokens_between(place["previous"], place["at"]), _tokens_between(place["at"], place["following"])
+        return F.struct(
+            F.col("tokens")[place["at"]].alias("name"),
+            F.element_at(F.split(head, _BEFORE_FIELD_TYPE), -1).alias("type"),
+            F.regexp_extract(tail, r"(?dms)\A=\n(.*?)\n;$", 1).alias("value"),
+        )
+
+    return F.transform(F.slice(neighbours, 1, F.size(places)), described)
 
 
 def _described_type(span: Column) -> Column:
@@ -123,11 +170,16 @@ def _described_type(span: Column) -> Column:
     header = F.slice("tokens", span["kind_at"] + 3, span["open"] - span["kind_at"] - 2)
     clauses = F.regexp_replace(F.array_join(header, "\n"), r"""(?dm)^["'].*""", '"')
     last_words = F.transform(declarations.supertypes(clauses), lambda name: F.substring_index(name, ".", -1))
+    around = F.filter("types", lambda other: (other["open"] < span["open"]) & (span["open"] < other["close"]))
+    interface = F.when(token(span["kind_at"]) == "interface", _tokens_between(span["open"], span["close"]))
     return F.struct(
         span["type_no"].alias("type_no"),
+        F.array_max(around["type_no"]).alias("outer_no"),
         token(span["kind_at"] + 1).alias("type_name"),
         last_words.alias("supertypes"),
         F.sort_array(F.array_distinct(F.transform(span["declared"], token))).alias("attributes"),
+        _fields(span).alias("fields"),
+        F.regexp_extract_all(interface, F.lit(rf"(?dm)(?<!^[.@]\n)^({java.WORD})\n\($")).alias("interface_methods"),
     )
 
 

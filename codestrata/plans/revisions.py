@@ -2,13 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from codestrata.detectors.extractions import extractions
 from codestrata.detectors.signatures import signature_changes
+from codestrata.detectors.structure import structure_changes
 from codestrata.detectors.variables import variable_changes
 from codestrata.detectors.whole_texts import whole_text_refactorings
 from codestrata.frames import Projects
 from codestrata.operators import diffs, renames
 from codestrata.operators.method_pairs import MethodPairs
-from codestrata.schemas import WAREHOUSE
+from codestrata.operators.type_pairs import type_pairs
+from codestrata.runtime import in_parallel
+from codestrata.schemas import COMMIT, WAREHOUSE
 from codestrata.sources import records
 from codestrata.sources.exports import Exports
 from codestrata.sources.warehouse import Warehouse
@@ -38,13 +42,14 @@ def derive_refactorings(
     projects: Projects = None,
     as_history: bool = False,
 ) -> DataFrame:
-    """Build refactoring rows from whole texts: what happens to methods, parameters, variables and attributes.
+    """Build refactoring rows of all 75 types from whole texts, from renamed variables up to moved packages.
 
     They replace their projects' rows in ``derived_refactorings``, or with ``as_history`` in ``refactoring_miner``,
     from where all feature jobs take them.
     """
     exports = Exports(spark, source_dir, projects)
-    found = whole_text_refactorings(_revisions(spark, source_dir, projects))
+    commits = exports["commit_records"].select(*COMMIT, "commit_seq").distinct()
+    found = whole_text_refactorings(_revisions(spark, source_dir, projects), commits)
     return _stored(found, exports, warehouse_dir, "refactoring_miner" if as_history else "derived_refactorings")
 
 
@@ -71,6 +76,19 @@ def variable_refactorings(spark: SparkSession, source_dir: str, projects: Projec
     return variable_changes(MethodPairs(_revisions(spark, source_dir, projects)).edited)
 
 
+def extraction_refactorings(spark: SparkSession, source_dir: str, projects: Projects = None) -> DataFrame:
+    """The methods, variables and attributes that each commit extracts from a method or inlines into it."""
+    methods = MethodPairs(_revisions(spark, source_dir, projects))
+    return extractions(methods.edited, methods.unpaired)
+
+
+def type_refactorings(spark: SparkSession, source_dir: str, projects: Projects = None) -> DataFrame:
+    """The types that each commit renames, moves or extracts, and the members that it renames or passes between them."""
+    methods = MethodPairs(_revisions(spark, source_dir, projects))
+    declared = methods.types()
+    return structure_changes(*in_parallel(spark, lambda: type_pairs(declared), lambda: methods.pairs))
+
+
 def _revisions(spark: SparkSession, source_dir: str, projects: Projects) -> DataFrame:
     return records.revisions(Exports(spark, source_dir, projects)["file_revisions"])
 

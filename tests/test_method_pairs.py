@@ -5,7 +5,6 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
-from codestrata.detectors import refactorings
 from codestrata.detectors.signatures import signature_changes
 from codestrata.detectors.variables import variable_changes
 from codestrata.operators.method_pairs import MethodPairs
@@ -19,6 +18,7 @@ from codestrata.vocabulary import REFACTORING_TYPES
 from tests.building import commit as commit_record
 from tests.building import frame, issue, revision, rows, write_exports
 from tests.plain_java import method_pairs, move_or_rename, signature_findings, similarity, variable_findings
+from tests.planted_java import EXTRACTED, REARRANGED, as_file_revisions
 
 WORK = "{ open(); read(); close(); }"
 
@@ -80,6 +80,12 @@ PLANTED = {
     "modifiers": ([("A", "@Test(a = 1) void f() { }", "@Test(a = 2) static final void f() { }")], set()),
 }
 
+BARE, ADORNED = "T a; T f() { T v = 0; }", "@X static T a; final T f() throws E { @X final T v = 0; }"
+ADORNMENTS = [
+    *(f"{kind}_{what}" for kind in ("attribute", "variable") for what in ("annotation", "modifier")),
+    *("method_modifier", "thrown_exception_type"),
+]
+
 # The same for the refactoring table, which also compares declarations.
 DECLARED = {
     "modifiers": (PLANTED["modifiers"][0], ["add_method_modifier", "add_method_modifier", "modify_method_annotation"]),
@@ -108,6 +114,12 @@ DECLARED = {
         [("A", "Map<K, V> a; void f() { int v; }", "Map<K, W> a; void f() { long v; }")],
         {"change_attribute_type", "change_variable_type"},
     ),
+    "adorned": ([("A", BARE, ADORNED)], {f"add_{each}" for each in ADORNMENTS}),
+    "stripped": ([("A", ADORNED, BARE)], {f"remove_{each}" for each in ADORNMENTS}),
+    "names": (
+        [("A", "void f(T p) { T v = 0; g(p); h(v); }", "void f(T q) { T w = 0; g(q); h(w); }")],
+        {"rename_parameter", "rename_variable"},
+    ),
     "layout": ([("A", '@X(a = "b") final int n = 1;', '@X( a="b" )\n/* @Y */ final int n = 2;')], set()),
 }
 
@@ -184,11 +196,14 @@ def test_signature_refactorings_equal_the_plain_reading(found, all_pairs):
     assert found["signatures"] == sorted(expected)
 
 
-def test_whole_texts_give_the_issue_features_every_type_that_diffs_cannot(spark, tmp_path, warehouse_dir):
-    cases = PLANTED | DECLARED
+def test_whole_texts_give_the_issue_features_every_type(spark, tmp_path, warehouse_dir):
+    restructured = {f"whole {name}": case for name, case in (EXTRACTED | REARRANGED).items()}
+    # That class is the last of its folder.
+    restructured["whole class moved"] = (REARRANGED["class moved"][0], ["move_class", "change_package"])
+    cases = PLANTED | DECLARED | restructured
     source_dir = write_exports(
         tmp_path / "exports",
-        file_revisions=as_revisions(cases),
+        file_revisions=as_revisions(PLANTED | DECLARED) + as_file_revisions(restructured),
         commit_records=[commit_record(name, number, f"AB-{number}") for number, name in enumerate(cases)],
         tracker_issues=[issue(f"AB-{number}", 600) for number in range(len(cases))],
     )
@@ -200,4 +215,4 @@ def test_whole_texts_give_the_issue_features_every_type_that_diffs_cannot(spark,
     counts = dict(rows(features.issue_refactorings(spark, warehouse_dir), "issue_key", "refactoring_counts"))
     found = {name: +Counter(dict(zip(REFACTORING_TYPES, counts.get(f"AB-{n}", ())))) for n, name in enumerate(cases)}
     assert found == {name: Counter(label.split()[0] for label in labels) for name, (_, labels) in cases.items()}
-    assert {*sum(found.values(), Counter()), *refactorings.DETECTED} == set(REFACTORING_TYPES)
+    assert set(sum(found.values(), Counter())) == set(REFACTORING_TYPES)
