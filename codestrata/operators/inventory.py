@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from codestrata.frames import string_array, union_all
-from codestrata.schemas import PROJECT
+from codestrata.operators.changes import LINE_TOTALS
+from codestrata.schemas import COMMIT, PROJECT
 
 
 def count_rows(tables: Mapping[str, DataFrame], into: str) -> DataFrame:
@@ -25,3 +26,22 @@ def counts_side_by_side(tables: Mapping[str, DataFrame]) -> DataFrame:
     """:func:`count_rows` with one row per project and one column per table."""
     columns = (F.expr(f"sum(IF(table_name = '{name}', n, 0)) AS {name}") for name in tables)
     return count_rows(tables, "n").groupBy(*PROJECT).agg(*columns)
+
+
+def rows_per_commit(
+    commits: DataFrame, changes: DataFrame, releases: DataFrame, links: DataFrame, refactorings: DataFrame
+) -> DataFrame:
+    """Each stored commit with its ``version``, if any, and its numbers of issues, changes, lines and refactorings.
+
+    Every step is keyed by the commit alone, so tables in equal buckets are never shuffled.
+    """
+    totals = (
+        (links, ["count(*) AS n_issues"]),
+        (changes, LINE_TOTALS),
+        (refactorings, ["count(*) AS n_refactorings"]),
+    )
+    facts = commits.select(*COMMIT, "commit_seq").join(releases.select(*COMMIT, "version"), COMMIT, "left")
+    described = facts.columns
+    for rows, figures in totals:
+        facts = facts.join(rows.groupBy(*COMMIT).agg(*map(F.expr, figures)), COMMIT, "left")
+    return facts.fillna(0, facts.drop(*described).columns)

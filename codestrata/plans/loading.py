@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from codestrata.frames import AllProjectsBut, Projects
 from codestrata.operators import links
-from codestrata.operators.inventory import rows_per_project
+from codestrata.operators.inventory import rows_per_commit, rows_per_project
 from codestrata.plans.tables import DerivedTables, StoredTables
-from codestrata.runtime import in_parallel, materialize
+from codestrata.runtime import in_parallel, materialize, task_count
 from codestrata.schemas import PROJECT, WAREHOUSE
 from codestrata.sources import issue_pages, records, refactoring_reports, smell_reports
 from codestrata.sources.exports import Exports
-from codestrata.sources.warehouse import Warehouse
+from codestrata.sources.warehouse import COMMIT_TABLES, Warehouse
 
 # The exports that each table is derived from.
 _EXPORTS_OF_TABLE = {
@@ -117,6 +117,32 @@ def load_issue_pages(
     return table.read()
 
 
+def load_colocated(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    projects: Projects = None,
+    n_buckets: int | None = None,
+) -> DataFrame:
+    """Load the five tables of commits straight into equal buckets, and show what they hold on each commit.
+
+    The result joins and sums all five without a shuffle, as later feature jobs can. By default the warehouse keeps its
+    number of buckets, and a new one gets as many as there are shuffle partitions.
+    """
+    tables, warehouse = DerivedTables(spark, source_dir, projects), Warehouse(spark, warehouse_dir)
+    if n_buckets is None:
+        n_buckets = warehouse.history("git_commits").n_buckets or task_count(spark)
+
+    def load(name: str) -> DataFrame:
+        table = warehouse.history(name)
+        table.bucket(n_buckets)
+        _replace_projects(tables, warehouse, name, tables.exports.projects_in(*_EXPORTS_OF_TABLE[name]))
+        table.compact()
+        return table.read()
+
+    return rows_per_commit(*in_parallel(spark, *(partial(load, name) for name in COMMIT_TABLES)))
+
+
 def autopopulate_warehouse(
     spark: SparkSession,
     source_dir: str,

@@ -8,7 +8,7 @@ from codestrata.plans import features, loading, maintenance, refreshing
 from codestrata.schemas import COMMIT
 from codestrata.sources.warehouse import COMMIT_TABLES, Warehouse
 from tests.building import rows, stopping_before
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, stated_result
 
 # Per job, its shuffles by commit. The one that is left brings the links back from being joined to their issues' times.
 SHUFFLES = {"issue_commit_metrics": 0, "issue_packages": 1, "issue_refactorings": 1, "package_refactorings": 1}
@@ -70,6 +70,18 @@ def test_buckets_outlast_loads_updates_and_a_failed_rewrite(spark, tiny_dir, tmp
     assert (table.n_buckets, table.read().count()) == (3, refreshed)
 
 
+def test_a_load_into_buckets_is_summed_without_a_shuffle_also_after_one_project_is_reloaded(
+    session, tiny_dir, warehouse_dir
+):
+    expected = stated_result("load_colocated", tiny_dir)
+    whole = loading.load_colocated(session, tiny_dir, warehouse_dir, n_buckets=3)
+    again = loading.load_colocated(session, tiny_dir, warehouse_dir, [expected["project_name"][0].as_py()])
+    for result in (whole, again):
+        assert shuffles(result) == []
+        assert_same_rows(result, expected)
+    assert {Warehouse(session, warehouse_dir).history(name).n_buckets for name in COMMIT_TABLES} == {3}
+
+
 def test_a_missing_warehouse_is_refused(spark, warehouse_dir):
     with pytest.raises(FileNotFoundError):
         maintenance.colocate_warehouse(spark, warehouse_dir)
