@@ -41,6 +41,8 @@ _DETAILS = f"""struct(
         {between("tokens", "method.open", "method.close")}, (token, j) -> marks[method.open + 1 + j] = 'D'
     )) AS variables)"""
 _BEFORE_FIELD_TYPE = r"(?dm)^(?:[;{})]|public|protected|private|static|final|transient|volatile|@\n.++)$\n?"
+# The last name of "throws E;" or "= a > b;" is marked as declared too, but no type stands before it.
+_FIELD_TYPE = rf"\A(?!{java.keyword('throws', 'default', 'instanceof')}){java.WORD_CHARACTER}"
 
 
 class MethodPairs:
@@ -93,7 +95,7 @@ class MethodPairs:
         return materialize(look_up(alone, details, ["code_id", "method_no"]))
 
     def types(self) -> DataFrame:
-        """Each ``type`` of each side of each revision, with its methods' ``method_names`` and hashed ``statements``."""
+        """Each ``type`` of each side of each revision, with its ``method_names`` and hashed ``statements``."""
         listed = self._outlines.selectExpr("code_id", "methods", "explode(types) AS type")
         own = compute_once(listed, "own", F.expr("filter(methods, method -> method.type_no = type.type_no)"))
         hashed = "transform(flatten(own.statements), statement -> xxhash64(statement)) AS statements"
@@ -160,7 +162,8 @@ def _fields(span: Column) -> Column:
             F.regexp_extract(tail, r"(?dms)\A=\n(.*?)\n;$", 1).alias("value"),
         )
 
-    return F.transform(F.slice(neighbours, 1, F.size(places)), described)
+    listed = F.transform(F.slice(neighbours, 1, F.size(places)), described)
+    return F.filter(listed, lambda field: field["type"].rlike(_FIELD_TYPE))
 
 
 def _described_type(span: Column) -> Column:

@@ -45,7 +45,7 @@ def derive_refactorings(
     """Build refactoring rows of all 75 types from whole texts, from renamed variables up to moved packages.
 
     They replace their projects' rows in ``derived_refactorings``, or with ``as_history`` in ``refactoring_miner``,
-    from where all feature jobs take them.
+    from where all feature jobs take them. The commit records give the order in which packages are filled and emptied.
     """
     exports = Exports(spark, source_dir, projects)
     commits = exports["commit_records"].select(*COMMIT, "commit_seq").distinct()

@@ -86,6 +86,10 @@ REARRANGED = {
     ),
     "attribute": ([edit("A", "Map<K, V> n;", ""), edit("B", "", "Map<K, V> n;")], ["move_attribute A.n B.n"]),
     "other attribute": ([edit("A", "Map<K, V> n; T m = 1;", ""), edit("B", "", "Map<V, V> n; T m = 2;")], []),
+    "no attributes": (
+        [edit("A", "abstract T f() throws E; T a = x > y;", ""), edit("B", "", "T g() throws E; T b = z > y;")],
+        [],
+    ),
     "attributes up": (PULLED_UP, ["pull_up_attribute A.n S.n", "pull_up_attribute B.n S.n"]),
     "attributes down": (undone(PULLED_UP), ["push_down_attribute S.n A.n", "push_down_attribute S.n B.n"]),
     "new class": (

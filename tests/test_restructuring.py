@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from itertools import product
+from pathlib import PureWindowsPath
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,10 +13,10 @@ from codestrata.frames import look_up_nearest
 from codestrata.operators.method_pairs import MethodPairs
 from codestrata.operators.type_pairs import type_pairs
 from codestrata.runtime import in_parallel
-from codestrata.schemas import EXPORTS
+from codestrata.schemas import COMMIT, EXPORTS
 from codestrata.sources import records
 from tests.building import frame, rows
-from tests.plain_java import Member, by_commit, members, method_pairs
+from tests.plain_java import Member, Source, by_commit, members, method_pairs
 from tests.planted_java import CROWD, EXTRACTED, REARRANGED, SWEEPING, as_file_revisions
 
 
@@ -26,17 +27,19 @@ def revisions(small_dir) -> list[dict]:
 
 
 @pytest.fixture(scope="module")
-def found(spark, revisions) -> dict[str, list[dict]]:
+def found(spark, revisions) -> dict[str, list]:
     every = revisions + as_file_revisions({"sweeping": (SWEEPING, None)})
     methods = MethodPairs(records.revisions(frame(spark, EXPORTS["file_revisions"], every)))
     declared = methods.types()
     types, edited = in_parallel(spark, lambda: type_pairs(declared), lambda: methods.edited)
+    ids = [f"{side}.id.{part} AS {side}_{part}" for side in ("old", "new") for part in ("file_no", "type_no")]
     results = in_parallel(
         spark,
         lambda: extractions(edited, methods.unpaired).toArrow().to_pylist(),
         lambda: structure_changes(types, methods.pairs).toArrow().to_pylist(),
+        lambda: rows(types.dropna().selectExpr(*COMMIT, *ids)),
     )
-    return dict(zip(("extractions", "structure"), results))
+    return dict(zip(("extractions", "structure", "type_pairs"), results))
 
 
 def of_commit(findings: list[dict], commit: str, *columns: str) -> list[tuple]:
@@ -113,6 +116,40 @@ def test_extracted_and_inlined_methods_equal_those_from_all_pairs(found, revisio
     assert sum(project != "ab" for project, *_ in expected) >= 10
 
 
+def declared_types(files: list[dict], path: str, text: str) -> dict[tuple, tuple[str, bool, set]]:
+    """By file and number, each type's name, whether its file is named after it, and its names and statements."""
+    types = {}
+    for row in files:
+        source = Source(row[text])
+        methods = {each.id[1]: each for each in members(row["file_no"], None, row[text])}
+        for type_ in source.types:
+            elements = {type_.name} | {source[at] for at in source.declared(type_) if source.block[at] == type_.open}
+            for each in (methods[span.number] for span in source.methods if source.block[span.open] == type_.open):
+                elements |= {each.name, *each.statements}
+            is_main = PureWindowsPath(row[path] or "").stem == type_.name
+            types[row["file_no"], type_.number] = (type_.name, is_main, elements)
+    return types
+
+
+def test_type_pairs_equal_those_from_all_pairs(found, revisions):
+    expected = []
+    for commit, files in by_commit(revisions).items():
+        olds, news = declared_types(files, "old_path", "text_before"), declared_types(files, "new_path", "text_after")
+        candidates = []
+        for old, new in product(olds, news):
+            (old_name, was_main, before), (new_name, is_main, after) = olds[old], news[new]
+            similarity = len(before & after) / max(len(before), len(after))
+            if old[0] == new[0] and (old_name == new_name or was_main and is_main):
+                candidates.append((-3 if old_name == new_name else -2, old, new))
+            elif similarity > 0.5:
+                candidates.append((-similarity, old, new))
+        for _, old, new in sorted(candidates):
+            if old in olds and new in news:
+                del olds[old], news[new]
+                expected.append((*commit, *old, *new))
+    assert found["type_pairs"] == sorted(expected + [("ab", "sweeping", n, 1, n, 1) for n in range(2 * CROWD)])
+
+
 def test_a_name_is_taken_from_the_nearest_scope_that_is_not_ambiguous(spark):
     offers = [("k", 1, ["a", "all"]), ("k", 1, ["a"]), ("k", 2, ["b", "all"]), ("m", 3, ["b", "all"])]
     asking = [("k", ["b", "a"]), ("k", ["all", "a"]), ("k", ["c", "all"]), ("m", ["a", "all"]), ("m", []), ("n", ["a"])]
