@@ -10,6 +10,8 @@ A checkout is third-party content. Links to folders are never followed, and a li
 import os
 import sys
 from collections.abc import Iterator
+from functools import partial
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
@@ -21,7 +23,8 @@ from codestrata.runtime import task_count
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_ENTRY = pa.struct({"path": pa.string(), "n_bytes": pa.int64(), "modified": pa.timestamp("us", "UTC")})
+_ENTRY = {"path": pa.string(), "n_bytes": pa.int64(), "modified": pa.timestamp("us", "UTC")}
+_ENTRIES_PER_BATCH = 4096
 _FILES_PER_BATCH = 64
 
 
@@ -36,13 +39,13 @@ def locate(folder: str) -> tuple[fs.FileSystem, str]:
 def list_files(folders: DataFrame, shared_levels: int = 1) -> DataFrame:
     """A row for each file below each ``folder``, with its relative ``path``, ``n_bytes`` and ``modified`` time.
 
-    The subfolders of the first ``shared_levels`` are dealt out anew, so that many tasks walk one large tree.
+    The subfolders of the first ``shared_levels`` are dealt out anew, so that many tasks walk one large tree. Entries
+    leave a task in small batches as it walks, so no value holds a listing.
     """
-    entries = folders.withColumn("path", F.lit(""))
+    entries = folders.selectExpr("*", "'' AS path", "bigint(NULL) AS n_bytes", "NULL::timestamp_ltz AS modified")
     for level in range(shared_levels + 1):
         dealt = entries.repartition(task_count(folders.sparkSession), "folder", "path")
-        found = F.arrow_udf(_entries, "array<struct<path: string, n_bytes: bigint, modified: timestamp>>")
-        entries = dealt.select(*folders.columns, F.inline(found("folder", "path", F.lit(level == shared_levels))))
+        entries = dealt.mapInArrow(partial(_entries, level == shared_levels), entries.schema)
     return entries.where("n_bytes IS NOT NULL")
 
 
@@ -57,15 +60,21 @@ def read_range(folder: Column | str, path: Column | str, start: Column | str, st
     return F.arrow_udf(_ranges, "binary")(folder, path, start, stop)
 
 
-def _entries(folders: pa.Array, paths: pa.Array, recursive: pa.Array) -> pa.Array:
-    """What lies in each subfolder; a file stands for itself. Folders have no size."""
-    listed = []
-    for folder, path, deep in zip(folders.to_pylist(), paths.to_pylist(), recursive.to_pylist()):
+def _entries(deep: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for found in batched(_inside(batch, deep), _ENTRIES_PER_BATCH):
+            owners, *columns = zip(*found)
+            carried = batch.drop_columns(list(_ENTRY)).take(pa.array(owners))
+            yield pa.record_batch([*carried.columns, *map(pa.array, columns, _ENTRY.values())], batch.column_names)
+
+
+def _inside(subfolders: pa.RecordBatch, deep: bool) -> Iterator[tuple]:
+    """What lies in each subfolder, after that one's row number; a file stands for itself. Folders have no size."""
+    for row, (folder, path) in enumerate(zip(subfolders["folder"].to_pylist(), subfolders["path"].to_pylist())):
         system, root = locate(folder)
         own = system.get_file_info(f"{root}/{path}".rstrip("/"))
         inside = [own] if own.is_file else _walk(system, root, own.path, deep)
-        listed.append([(entry.path[len(root) + 1 :], entry.size, entry.mtime) for entry in inside])
-    return pa.array(listed, pa.list_(_ENTRY))
+        yield from ((row, entry.path[len(root) + 1 :], entry.size, entry.mtime) for entry in inside)
 
 
 def _walk(system: fs.FileSystem, root: str, folder: str, deep: bool) -> Iterator[fs.FileInfo]:
@@ -74,7 +83,7 @@ def _walk(system: fs.FileSystem, root: str, folder: str, deep: bool) -> Iterator
         return
     inside, waiting = os.path.join(os.path.realpath(root), ""), [folder]
     while waiting:
-        for entry in list(os.scandir(waiting.pop())):
+        for entry in os.scandir(waiting.pop()):
             if not entry.is_symlink() or os.path.isfile(entry) and os.path.realpath(entry).startswith(inside):
                 yield system.get_file_info(entry.path)
             if deep and entry.is_dir(follow_symlinks=False):

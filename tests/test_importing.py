@@ -3,8 +3,8 @@
 import json
 
 from codestrata.plans import maintenance
-from codestrata.sources import folders
-from tests.building import rows
+from codestrata.sources import folders, trees
+from tests.building import frame, rows
 
 FILES = {"A.java": "größe", "Empty.java": "", "_B.java": "b", "_gen/deep/C.java": "c", ".hidden/[1] 50%.gz": "d\r\n"}
 
@@ -50,3 +50,10 @@ def test_links_lead_neither_in_circles_nor_out_of_the_checkout(spark, tmp_path,
     (tmp_path / "manifest.jsonl").write_text(json.dumps(listed))
     imported = maintenance.import_snapshot_folders(spark, str(tmp_path / "manifest.jsonl"), warehouse_dir)
     assert rows(imported, "path", "content") == [("src/Alias.java", "a"), ("src/deep/A.java", "a")]
+
+
+def test_a_subtree_of_many_batches_is_listed_whole(spark, tmp_path):
+    contents = {f"a/b/{number % 3}/{number}": "x" * (number % 5) for number in range(9000)} | {"top": "top"}
+    check_out(tmp_path, contents)
+    listed = trees.list_files(frame(spark, "folder string, label int", [(str(tmp_path), 7)]))
+    assert rows(listed, "label", "path", "n_bytes") == sorted((7, path, len(text)) for path, text in contents.items())
