@@ -7,13 +7,13 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
 from functools import partial
 from typing import Any
 
 import pyarrow as pa
-from pyspark import SparkConf, SparkContext, cloudpickle, inheritable_thread_target
+from pyspark import Broadcast, SparkConf, SparkContext, cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +44,7 @@ _SESSION_DEFAULTS = {
 _settings_lock = threading.RLock()
 _scratch_roots: dict[tuple[str, str], str] = {}
 _short_lived_root: ContextVar[str | None] = ContextVar("short_lived_root", default=None)
+_short_lived_values: ContextVar[ExitStack | None] = ContextVar("short_lived_values", default=None)
 
 
 def build_session(app_name: str = "codestrata", settings: dict[str, str] | None = None) -> SparkSession:
@@ -119,14 +120,21 @@ def _scratch_root(spark: SparkSession) -> str:
 
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
-    """Remove what the block materialises as soon as it ends, so that an endless job does not fill the disk."""
+    """Free what the block materialises or broadcasts as soon as it ends, so that a long job does not pile it up."""
     folder = files.TemporaryFolder(spark, _scratch_root(spark))
-    entered = _short_lived_root.set(folder.path)
-    try:
+    with ExitStack() as at_end:
+        at_end.callback(folder.remove)
+        at_end.callback(_short_lived_root.reset, _short_lived_root.set(folder.path))
+        at_end.callback(_short_lived_values.reset, _short_lived_values.set(at_end))
         yield
-    finally:
-        _short_lived_root.reset(entered)
-        folder.remove()
+
+
+def broadcast_value(spark: SparkSession, value: Any) -> Broadcast:
+    """Broadcast a value of fixed size. Within :func:`short_lived_scratch` it lasts until the block ends."""
+    shared = spark.sparkContext.broadcast(value)
+    if at_end := _short_lived_values.get():
+        at_end.callback(shared.destroy)
+    return shared
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -169,7 +177,7 @@ def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], unfinished
 def in_stages(rows: DataFrame, stages: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
     """Apply each stage to the materialised result of the one before.
 
-    Once a result is written, its input and whatever its stage materialised on the way are removed.
+    Once a result is written, its input and whatever its stage materialised or broadcast on the way are removed.
     """
     spark, previous = rows.sparkSession, None
     for stage in stages:
