@@ -27,6 +27,14 @@ def edits(old: list[int], new: list[int]) -> list[tuple[int, int, int, int]]:
     return found
 
 
+def sources(old: list[int], new: list[int]) -> list[int | None]:
+    """For each line of ``new`` its place in ``old``, or None if it lies in one of the :func:`edits`."""
+    if old == new:
+        return list(range(len(new)))
+    places = {new_at: old_at for old_at, new_at in _common(list(enumerate(old)), list(enumerate(new)))}
+    return [places.get(new_at) for new_at in range(len(new))]
+
+
 def _common(old: _Lines, new: _Lines) -> list[tuple[int, int]]:
     head = _equal_start(old, new)
     old, new = old[len(head) :], new[len(head) :]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from codestrata.frames import compute_once
 from codestrata.functions import java, paths, subsequence
-from codestrata.functions.subsequence import edits
+from codestrata.functions.subsequence import edits, sources
 from codestrata.schemas import WAREHOUSE
 
 cloudpickle.register_pickle_by_value(subsequence)
@@ -15,6 +15,7 @@ cloudpickle.register_pickle_by_value(subsequence)
 CONTEXT_LINES = 3
 
 _EDIT = ("old_start", "old_stop", "new_start", "new_stop")
+_LINE = r"[^\n]*+\n|[^\n]++"
 _NO_LAST_LINE_END = "\n\\ No newline at end of file\n"
 _CHANGE_TYPE = """'ModificationType.' || CASE
     WHEN old_path IS NULL THEN 'ADD' WHEN new_path IS NULL THEN 'DELETE'
@@ -55,9 +56,25 @@ def with_diff(revisions: DataFrame, context: int = CONTEXT_LINES) -> DataFrame:
     )
 
 
+def trimmed_line_hashes(text: Column) -> Column:
+    """A hash of each line without its end and the blanks around it. A null text has no lines."""
+    lines = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_LINE), 0)
+    return F.transform(lines, lambda line: _hash(F.btrim(line, F.lit(" \t\r\n"))))
+
+
+def line_sources(old: str, new: str) -> Column:
+    """For each line hash in the list ``new``, its place in ``old`` from 0, or null if a shortest diff adds it."""
+
+    def align(olds: pa.Array, news: pa.Array) -> pa.Array:
+        hashes = ([side.values.to_numpy().tolist() for side in pair] for pair in zip(olds, news))
+        return pa.array([sources(*pair) for pair in hashes], pa.list_(pa.int32()))
+
+    return F.arrow_udf(align, "array<int>")(F.coalesce(old, F.array()), new)
+
+
 def _lines(text: str) -> Column:
     """The lines as a diff shows them: each with its LF, or else with the remark that it has none."""
-    lines = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"[^\n]*+\n|[^\n]++"), 0)
+    lines = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_LINE), 0)
     marked = F.lit(_NO_LAST_LINE_END)
     return F.transform(lines, lambda line: F.when(line.endswith("\n"), line).otherwise(F.concat(line, marked)))
 

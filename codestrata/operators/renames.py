@@ -1,9 +1,11 @@
 """Renamed and moved files, found from their content."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from codestrata.operators.matching import SHARE_OF_LARGER, Effort, Similarity, pair_by_similarity
-from codestrata.schemas import COMMIT
+from codestrata.runtime import materialize
+from codestrata.schemas import CHANGE, COMMIT
 
 MIN_SIMILARITY = 0.5
 
@@ -25,3 +27,19 @@ def renamed_files(revisions: DataFrame, min_similarity: float = MIN_SIMILARITY,
     gone = ends.where("NOT is_new").selectExpr(*COMMIT, "id AS old")
     named = (f"{side}.{part} AS {side}_{part}" for side in ("old", "new") for part in ("file_no", "path"))
     return gone.join(pairs, [*COMMIT, "old"], "left").selectExpr(*COMMIT, *named, "similarity")
+
+
+def with_found_renames(revisions: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+    """The revisions, with each deletion and addition that :func:`renamed_files` pairs made into one rename.
+
+    The rename takes the ``file_no`` of the addition. Revisions that have both paths stay as and where they are.
+    """
+    is_one_sided = F.col("old_path").isNull() != F.col("new_path").isNull()
+    ends = revisions.where(is_one_sided)
+    found = renamed_files(ends, min_similarity).where("new_file_no IS NOT NULL")
+    pairs = materialize(found.selectExpr(*COMMIT, "old_file_no AS file_no", "new_file_no"))
+    deletions = ends.join(pairs, CHANGE)
+    gone = deletions.selectExpr(*COMMIT, "new_file_no AS file_no", "struct(old_path, text_before) AS gone")
+    former = {name: F.expr(f"IF(gone IS NULL, {name}, gone.{name})") for name in ("old_path", "text_before")}
+    folded = ends.join(pairs, CHANGE, "left_anti").join(gone, CHANGE, "left").withColumns(former)
+    return revisions.where(~is_one_sided).unionByName(folded.drop("gone"))

@@ -45,6 +45,19 @@ def sum_before(rows: DataFrame, value: str, by: Sequence[str], block: Column, or
     )
 
 
+def max_before(rows: DataFrame, value: str, by: Sequence[str], block: Column, order: Sequence[str]) -> DataFrame:
+    """Add ``max_before``, the highest ``value`` among the group's earlier rows, or null if they have none."""
+    blocked, block_key = rows.withColumn("_block", block), [*by, "_block"]
+    highest = blocked.groupBy(*block_key).agg(F.max(value).alias(value))
+    carried = highest.select(*block_key, F.max(value).over(_earlier_rows(by, ["_block"])).alias("_in_earlier_blocks"))
+    return (
+        blocked.withColumn("_in_block", F.max(value).over(_earlier_rows(block_key, order)))
+        .join(carried, block_key)
+        .withColumn("max_before", F.greatest("_in_block", "_in_earlier_blocks"))
+        .drop("_block", "_in_block", "_in_earlier_blocks")
+    )
+
+
 def overall_sum_before(rows: DataFrame, count: str, order: Sequence[str]) -> DataFrame:
     """:func:`sum_before` of an integer column over all rows, which runs at once.
 

@@ -1,14 +1,18 @@
 """What each commit did, worked out from the whole texts of its files instead of an exporter's findings."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from codestrata.detectors.extractions import extractions
 from codestrata.detectors.signatures import signature_changes
 from codestrata.detectors.structure import structure_changes
 from codestrata.detectors.variables import variable_changes
 from codestrata.detectors.whole_texts import whole_text_refactorings
-from codestrata.frames import Projects
-from codestrata.operators import diffs, renames
+from codestrata.frames import Projects, look_up
+from codestrata.operators import diffs, links, renames, rework
+from codestrata.operators.line_history import LineHistory
 from codestrata.operators.method_pairs import MethodPairs
 from codestrata.operators.type_pairs import type_pairs
 from codestrata.runtime import in_parallel
@@ -24,14 +28,16 @@ def derive_commit_changes(
     warehouse_dir: str | None = None,
     projects: Projects = None,
     as_history: bool = False,
+    find_renames: bool = False,
 ) -> DataFrame:
     """Build change rows from whole texts: the type of change, a shortest diff, line counts and code figures.
 
     They replace their projects' rows in ``derived_commit_changes``, or with ``as_history`` in ``git_commits_changes``,
-    from where all feature jobs take them.
+    from where all feature jobs take them. With ``find_renames``, a deleted and an added file of similar content become
+    one rename, so that moving a file does not count all its lines as changed.
     """
-    exports = Exports(spark, source_dir, projects)
-    changes = diffs.derived_changes(records.revisions(exports["file_revisions"]))
+    exports, revisions = Exports(spark, source_dir, projects), _revisions(spark, source_dir, projects)
+    changes = diffs.derived_changes(renames.with_found_renames(revisions) if find_renames else revisions)
     return _stored(changes, exports, warehouse_dir, "git_commits_changes" if as_history else "derived_commit_changes")
 
 
@@ -89,6 +95,39 @@ def type_refactorings(spark: SparkSession, source_dir: str, projects: Projects =
     return structure_changes(*in_parallel(spark, lambda: type_pairs(declared), lambda: methods.pairs))
 
 
+def line_origins(spark: SparkSession, source_dir: str, projects: Projects = None) -> DataFrame:
+    """Each stretch of lines of every file on the main branch, with the commit and author that last wrote it.
+
+    Lines are followed through renames, also those that were exported as a deletion and an addition. A stretch that is
+    older than the known revisions has no commit.
+    """
+    exports = Exports(spark, source_dir, projects)
+    authors = exports["commit_records"].select(*COMMIT, "author", "author_date").distinct()
+    return look_up(_line_history(exports).current(), authors, COMMIT, "left")
+
+
+def fault_inducing_commits(
+    spark: SparkSession, source_dir: str, issue_types: Sequence[str] = ("Bug",), projects: Projects = None
+) -> DataFrame:
+    """For each commit that cites a bug, the earlier commits that wrote the lines of code that it had to replace."""
+    exports = Exports(spark, source_dir, projects)
+    commits, bugs = exports["commit_records"], exports["tracker_issues"].where(F.col("type").isin(*issue_types))
+    fixes = links.issue_links(commits, bugs, "creation_date")
+    return rework.fault_inducing_commits(_line_history(exports).replaced(), fixes, commits)
+
+
+def issue_rework(spark: SparkSession, source_dir: str, projects: Projects = None) -> DataFrame:
+    """Beside each issue's time spent, how much existing code its commits replaced, how old it was and whose."""
+    exports = Exports(spark, source_dir, projects)
+    linked = links.issue_links(exports["commit_records"], exports["tracker_issues"], "time_spent")
+    return rework.issue_rework(_line_history(exports).replaced(), linked, exports["commit_records"])
+
+
+def _line_history(exports: Exports) -> LineHistory:
+    revisions = renames.with_found_renames(records.revisions(exports["file_revisions"]))
+    return LineHistory(revisions, exports["commit_records"])
+
+
 def _revisions(spark: SparkSession, source_dir: str, projects: Projects) -> DataFrame:
     return records.revisions(Exports(spark, source_dir, projects)["file_revisions"])
 

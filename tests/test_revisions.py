@@ -193,3 +193,22 @@ def test_a_sweeping_commit_of_similar_files_is_not_compared_pair_by_pair(spark,
     found = rows(renamed_files(revisions_of(spark, values)), "old_file_no", "new_file_no")
     assert found == [(number, number) for number in range(n_files) for _ in range(2)]
     assert n_pairs and max(n_pairs) <= n_files
+
+
+def test_a_deletion_and_a_similar_addition_can_be_stored_as_one_rename(spark, tmp_path):
+    values = [
+        *[revision("c", 0, "a\\A.txt", None, "1\n2\n3\n", None)] * 2,
+        revision("c", 1, None, "b/A.txt", None, "1\n2\n3\n4\n"),
+        revision("c", 2, None, "b/Copy.txt", None, "1\n2\n5\n"),
+        revision("c", 3, "Gone.txt", None, "6\n", None),
+        revision("c", 4, "Kept.txt", "Kept.txt", "7\n", "6\n"),
+        revision("d", 0, None, "Later.txt", None, "6\n"),
+    ]
+    changes = jobs.derive_commit_changes(spark, write_exports(tmp_path, file_revisions=values), find_renames=True)
+    assert rows(changes, "commit_hash", "file_no", "old_path", "change_type", "lines_added", "lines_removed") == [
+        ("c", 1, "a/A.txt", "ModificationType.RENAME", 1, 0),
+        ("c", 2, None, "ModificationType.ADD", 3, 0),
+        ("c", 3, "Gone.txt", "ModificationType.DELETE", 0, 1),
+        ("c", 4, "Kept.txt", "ModificationType.MODIFY", 1, 1),
+        ("d", 0, None, "ModificationType.ADD", 1, 0),
+    ]
