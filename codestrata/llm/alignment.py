@@ -91,6 +91,37 @@ def align_tokenizers(
     return Alignment(documents.fillna(0, ["n_best", "count_sum"]), _listed(totals))
 
 
+def aligned_spans(docs: DataFrame, tokenizer_pair: TokenizerPair) -> DataFrame:
+    """The groups of :func:`align_tokenizers` as rows, by which labels or logits pass from one encoding to the other.
+
+    A group has its ``doc_id``, its ``group_no`` from 0, its ``a_ids`` and ``b_ids``, and the bytes from ``start`` up to
+    ``stop`` that it covers in the UTF-8 text. The space before the text is not counted, so a first group can be empty.
+    A text without tokens has no rows, a repeated one has its rows twice, and a very long one is aligned whole. Other
+    columns are ignored, an empty table gives no rows, and nothing is shuffled.
+    """
+    shared, texts = share(docs.sparkSession, tokenizer_pair), docs.select("doc_id", readable("text").alias("text"))
+
+    def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        aligner = TextAligner(shared.value)
+        for block in (block for batch in batches for block in _blocks(batch, Spill.block_bytes)):
+            found = shared.value.spans(aligner.align(block["text"].cast(pa.string()))[0]["groups"])
+            yield found.set_column(0, "doc_id", block["doc_id"].take(found["text"]))
+
+    fields = "group_no bigint, start bigint, stop bigint, a_ids array<int>, b_ids array<int>"
+    return texts.mapInArrow(spans, f"doc_id {dict(texts.dtypes)['doc_id']}, {fields}")
+
+
+def with_tokens(pairs: DataFrame, tokenizer_pair: TokenizerPair) -> DataFrame:
+    """Add to :attr:`Alignment.pairs` the bytes of both ids, ``a_token`` and ``b_token``, which may cut a character."""
+    shared = share(pairs.sparkSession, tokenizer_pair)
+
+    def tokens(a_ids: pa.Array, b_ids: pa.Array) -> pa.Array:
+        return shared.value.tokens(a_ids, b_ids)
+
+    spelled = F.arrow_udf(tokens, "struct<a_token: binary, b_token: binary>")("a_id", "b_id")
+    return pairs.withColumn("tokens", spelled).select(*pairs.columns, "tokens.*")
+
+
 def _spill(texts: DataFrame, tokenizer_pair: TokenizerPair, spill: Spill) -> DataFrame:
     """A row for each document at its ``position`` in a ``block``, and one for each run of a block."""
     shared = share(texts.sparkSession, tokenizer_pair)

@@ -13,12 +13,13 @@ from codestrata.llm import (
     near_dedup,
     preferences,
     quality,
+    shard_manifest,
     sharding,
     toxicity,
 )
 from codestrata.llm.minhash import MinHash
 from codestrata.llm.pieces import PieceCodec
-from codestrata.llm.prefix_trie import prefix_trie
+from codestrata.llm.prefix_trie import prefix_trie, with_last_turns
 from codestrata.llm.tables import read_documents, read_table, training_examples
 from codestrata.llm.token_groups import TokenizerPair
 from codestrata.llm.training import held_out, load_model, save_model
@@ -113,12 +114,21 @@ def map_vocabularies(
 ) -> DataFrame:
     """Count the documents in which each id of one tokenizer lines up with each id of another, and mark the best."""
     docs, tokenizer_pair = read_documents(spark, source_dir), TokenizerPair.read(byte_level_path, piece_path)
-    return alignment.align_tokenizers(docs, tokenizer_pair, F.lit("").alias("groups")).pairs
+    pairs = alignment.align_tokenizers(docs, tokenizer_pair, F.lit("").alias("groups")).pairs
+    return alignment.with_tokens(pairs, tokenizer_pair)
+
+
+def list_token_spans(
+    spark: SparkSession, source_dir: str, byte_level_path: str | None = None, piece_path: str | None = None
+) -> DataFrame:
+    """List the byte ranges of each document at whose ends two tokenizers agree, with the ids of both."""
+    return alignment.aligned_spans(read_documents(spark, source_dir), TokenizerPair.read(byte_level_path, piece_path))
 
 
 def find_shared_prefixes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List the sequences of first turns in the table ``conversations``, with how many start with each."""
-    return prefix_trie(read_table(spark, source_dir, "conversations")).nodes
+    """List each sequence of first turns in the table ``conversations``, with its last turn and how many share it."""
+    turns = read_table(spark, source_dir, "conversations")
+    return with_last_turns(prefix_trie(turns).nodes, turns)
 
 
 def shard_documents(
@@ -132,11 +142,17 @@ def shard_documents(
     sharded = sharding.shard_documents(read_table(spark, source_dir, "documents"), n_shards)
     if shards_dir:
         sharding.write_shards(sharded, shards_dir)
+        shard_manifest.write_manifest(spark, shards_dir, n_shards)
         sharded = spark.read.schema(sharded.schema).parquet(shards_dir)
     checksum, law = "crc32(coalesce(text, '')) AS text_crc32", "'bytes' AS law"
     return sharded.selectExpr("doc_id", "size", checksum, law, "shard", "slot", "CAST(NULL AS int) AS grown_shard")
 
 
+def verify_shards(spark: SparkSession, shards_dir: str) -> DataFrame:
+    """Tell for each shard that ``shard_documents`` wrote whether it still holds the same texts in the same slots."""
+    return shard_manifest.verify_shards(spark, shards_dir)
+
+
 def _scored(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
     scored = docs.select("doc_id", held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

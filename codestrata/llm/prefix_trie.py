@@ -14,7 +14,7 @@ from math import ceil
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -100,11 +100,27 @@ def with_ending_digests(trie: PrefixTrie) -> DataFrame:
     return joined.selectExpr("* EXCEPT (digest)", "coalesce(digest, sha2('', 256)) AS ends_sha256")
 
 
+def with_last_turns(nodes: DataFrame, turns: DataFrame) -> DataFrame:
+    """Add to the nodes of the trie of ``turns`` the ``role`` and ``text`` that lead to each; nulls at the root.
+
+    A node takes them from its smallest member, so a turn that many conversations share is stored once and is no hot
+    key. Together with the endings, these rows give back every conversation, with nulls as empty texts.
+    """
+    filled = turns.selectExpr("bigint(conv_id) AS conv_id", "turn", "role", "text").fillna("", ["role", "text"])
+    depth = "bigint(row_number() OVER (PARTITION BY conv_id ORDER BY turn, digest)) AS depth"
+    digested = filled.where("conv_id IS NOT NULL").withColumn("digest", _digest(F.col("role"), F.col("text")))
+    numbered = digested.selectExpr("conv_id", depth, "role", "text")
+    return nodes.join(numbered.hint("merge"), ["conv_id", "depth"], "left")
+
+
+def _digest(role: Column, text: Column) -> Column:
+    return F.unhex(F.sha2(F.concat_ws(":", F.octet_length(role), role, text), 256).substr(1, 2 * TURN_BYTES))
+
+
 def _paths(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
     """Each ``conv_id`` with the digests of its turns as one ``path``, and with their numbers of ``words``."""
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
-    digest = F.unhex(F.sha2(F.concat_ws(":", F.octet_length(role), role, text), 256).substr(1, 2 * TURN_BYTES))
-    n_words = F.regexp_count(text, F.lit(f"[^{WHITESPACE}]+"))
+    digest, n_words = _digest(role, text), F.regexp_count(text, F.lit(f"[^{WHITESPACE}]+"))
     steps = turns.select("conv_id", F.struct("turn", digest.alias("digest"), n_words.alias("n_words")).alias("step"))
     if conversations is not None:
         steps = union_all([steps, conversations.select("conv_id")])

@@ -96,6 +96,23 @@ class TokenizerPair:
             }
         )
 
+    def spans(self, groups: pa.Array) -> pa.RecordBatch:
+        """A row for each group in the written ``groups`` of some texts: its ``text``, number, byte range and ids."""
+        listed = pc.split_pattern(pc.if_else(pc.equal(groups, ""), None, groups), ";")
+        halves = pc.split_pattern(listed.flatten(), "|")
+        a_ids, b_ids = (pc.split_pattern(pc.list_element(halves, at), ",").cast(pa.list_(pa.int32())) for at in (0, 1))
+        a, text = _Side(a_ids, self._token_bytes[0]), pc.list_parent_indices(listed).to_numpy()
+        cuts, first = np.append(0, a.ends)[a.bounds], np.searchsorted(text, text)
+        after_space = cuts[first] + 1
+        extent = {"start": np.maximum(cuts[:-1] - after_space, 0), "stop": cuts[1:] - after_space}
+        numbers = {"text": text, "group_no": np.arange(len(text)) - first}
+        return pa.record_batch(numbers | extent | {"a_ids": a_ids, "b_ids": b_ids})
+
+    def tokens(self, a_ids: pa.Array, b_ids: pa.Array) -> pa.StructArray:
+        """The bytes that each pair of ids stands for, as ``a_token`` and ``b_token``."""
+        a, b = self._token_bytes
+        return pa.StructArray.from_arrays([a.take(a_ids), b.take(b_ids)], ["a_token", "b_token"])
+
     @cached_property
     def _byte_level(self) -> "tokenizers.Tokenizer":
         # Spark gives each task its core; the library would otherwise start a thread for every core of the machine.

@@ -5,7 +5,7 @@ import json
 import os
 import random
 from collections import Counter
-from itertools import accumulate, product
+from itertools import accumulate, groupby, product
 from pathlib import Path
 
 import numpy as np
@@ -16,9 +16,9 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from codestrata.llm import jobs, pair_runs, token_groups
-from codestrata.llm.alignment import Spill, align_tokenizers
+from codestrata.llm.alignment import Spill, align_tokenizers, aligned_spans, with_tokens
 from codestrata.llm.token_groups import DEFAULT_FILES, TextAligner, TokenizerPair
-from tests.building import rows
+from tests.building import frame, rows
 from tests.llm.corpus import documents, prose
 
 ODD_TEXTS = [
@@ -115,6 +115,29 @@ def test_a_corpus_without_tokens(spark, tokenizer_pair, values):
     assert rows(aligned.pairs) == []
 
 
+def test_spans_tile_each_text_with_the_bytes_of_their_tokens(spark, tokenizer_pair):
+    texts = [*ODD_TEXTS, prose(20_000, 1)]
+    entry = Tokenizer.from_str(tokenizer_pair.byte_level_json).id_to_token
+    found = rows(aligned_spans(documents(spark, list(enumerate(texts))), tokenizer_pair))
+    by_text = {doc_id: list(own) for doc_id, own in groupby(found, lambda row: row[0])}
+    for doc_id, groups in enumerate(plain_groups(tokenizer_pair, texts)):
+        ends = [end - 1 for end in accumulate(sum(len(entry(id_)) for id_ in a_ids) for a_ids, _ in groups)]
+        placed = enumerate(zip([0, *ends], ends, groups))
+        assert by_text.get(doc_id, []) == [(doc_id, number, start, stop, *ids) for number, (start, stop, ids) in placed]
+        assert not groups or ends[-1] == len(texts[doc_id].encode())
+
+
+@pytest.mark.parametrize("values, n_spans", [([], 0), ([(1, None), (2, "")], 0), ([(None, "it is")] * 2, 4)])
+def test_spans_of_no_tokens_and_of_repeated_rows(spark, tokenizer_pair, values, n_spans):
+    assert len(rows(aligned_spans(documents(spark, values), tokenizer_pair))) == n_spans
+
+
+def test_pairs_are_spelled_out(spark, tokenizer_pair):
+    ids = [(a_id, b_id) for [a_id], [b_id] in plain_groups(tokenizer_pair, ["the\n"])[0]]
+    spelled = with_tokens(frame(spark, "a_id int, b_id int", ids), tokenizer_pair)
+    assert rows(spelled, "a_token", "b_token") == [(b"\n", b"\n"), (b" the", b" the")]
+
+
 @pytest.mark.parametrize("use_regex", [True, False])
 def test_cutting_into_words_and_forgetting_them_changes_nothing(monkeypatch, use_regex):
     monkeypatch.setattr(token_groups, "_CACHE_BYTES", 20_000)

@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pytest
 
-from codestrata.llm.prefix_trie import MEMBERS_PER_ROW, prefix_trie, with_ending_digests
+from codestrata.llm.prefix_trie import MEMBERS_PER_ROW, prefix_trie, with_ending_digests, with_last_turns
 from codestrata.llm.trie_forest import TURN_BYTES, Forest, Node
 from tests.building import frame, rows
 from tests.llm.corpus import documents, settings
@@ -81,6 +81,27 @@ def test_the_smallest_tries(spark, conversations):
     assert rows(with_ending_digests(trie_of(spark, conversations))) == brute_force(conversations)
 
 
+def test_nodes_with_their_last_turns_give_back_every_conversation(spark):
+    rng = random.Random(0)
+    choices = [("user", "hi"), ("assistant", "hi"), (None, None), ("", ""), ("user", "long " * 20_000)]
+    conversations = {conv_id: rng.choices(choices, k=rng.randint(1, 4)) for conv_id in range(60)}
+    values = [(id_, index or None, *turn) for id_, own in conversations.items() for index, turn in enumerate(own)]
+    tied = [(id_, 1, "user", text) for id_, texts in ((100, "aabc"), (101, "caba")) for text in texts]
+    turns = documents(spark, [*values, *tied, (None, 0, "user", "no id")], TURNS)
+    trie = prefix_trie(turns)
+    spelled = rows(with_last_turns(trie.nodes, turns), "conv_id", "depth", "parent_conv_id", "role", "text")
+    nodes = {row[:2]: row[2:] for row in spelled}
+
+    def path(conv_id: int, depth: int) -> list[tuple]:
+        parent, *turn = nodes[conv_id, depth]
+        return [*path(parent, depth - 1), tuple(turn)] if depth else []
+
+    rebuilt = {member: path(*node) for *node, members in rows(trie.endings) for member in members}
+    assert rebuilt.pop(100) == rebuilt[101] and sorted(text for _, text in rebuilt.pop(101)) == list("aabc")
+    assert rebuilt == {id_: [(role or "", text or "") for role, text in own] for id_, own in conversations.items()}
+    assert len(spelled) == len(nodes) < len(values) and nodes[0, 0] == (None, None, None)
+
+
 def test_a_range_passes_on_only_the_nodes_at_its_ends():
     paths = [b"".join(digit.encode() * TURN_BYTES for digit in f"{number:03}") for number in range(1000)]
     nodes = [Node(path, [1, 1, 1], 3, conv_id, 1) for conv_id, path in enumerate(paths)]

@@ -5,6 +5,7 @@ import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
@@ -84,6 +85,27 @@ def test_written_shards_hold_their_texts_in_slot_order(spark, tiny_dir, tmp_path
     assert [zlib.crc32(text.encode()) for text in texts] == [checksum for *_, checksum in listed]
 
 
+def test_the_manifest_shows_lost_and_altered_files(spark, tmp_path):
+    documents(spark, [*corpus(5), (5, None), (6, "")]).write.parquet(str(tmp_path / "documents.parquet"))
+    folder = tmp_path / "shards"
+    counts = Counter(shard for (shard,) in rows(jobs.shard_documents(spark, str(tmp_path), 9, str(folder)), "shard"))
+    verified = rows(jobs.verify_shards(spark, str(folder)), "shard", "n_rows", "intact")
+    assert verified == [(shard, counts[shard], True) for shard in range(9)]
+
+    # The copy is damaged on purpose: one file is left out, and the texts of another keep only their lengths.
+    parts = {file: pq.ParquetFile(file).read() for file in folder.rglob("*.parquet")}
+    lost, *_, altered = sorted(file for file, part in parts.items() if any(part.to_pydict().get("text", ())))
+    parts[altered] = parts[altered].set_column(1, "text", pc.utf8_reverse(parts[altered]["text"]))
+    for file in parts.keys() - {lost}:
+        copy = tmp_path / "copy" / file.relative_to(folder)
+        copy.parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(parts[file], copy)
+    damaged = rows(jobs.verify_shards(spark, str(tmp_path / "copy")).where("NOT intact"), "shard")
+    assert {f"shard={shard}" for (shard,) in damaged} == {lost.parent.name, altered.parent.name}
+    with pytest.raises(FileNotFoundError, match="manifest"):
+        jobs.verify_shards(spark, str(tmp_path / "documents.parquet"))
+
+
 def test_impossible_settings_are_refused(spark):
     with pytest.raises(ValueError, match="shards"):
         shard_documents(documents(spark, []), 0)
