@@ -12,6 +12,8 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from codestrata.runtime import broadcast_value
+
 SLICE_LENGTH = 2**20
 
 
@@ -42,7 +44,7 @@ def map_texts(function: Callable[[pa.Array], pa.Array], text: Column | str, resu
 
 def share(spark: SparkSession, value: Any) -> Broadcast:
     """Broadcast a model of fixed size together with its code. Each Python worker unpacks it once."""
-    return spark.sparkContext.broadcast(_WithCode(value))
+    return broadcast_value(spark, _WithCode(value))
 
 
 class _WithCode:
