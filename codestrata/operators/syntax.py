@@ -19,9 +19,12 @@ from pyspark.sql import functions as F
 
 from codestrata.frames import compute_once
 from codestrata.functions import java
-from codestrata.runtime import task_count
+from codestrata.runtime import deal_by_size
 from codestrata.schemas import CHANGE
 
+# As rows that windows sort, code takes some fifty times the memory of its text.
+CODE_BYTES_PER_TASK = 4 * 2**20
+
 SO_FAR = "OVER (PARTITION BY code_id ORDER BY at ROWS UNBOUNDED PRECEDING)"
 OPENS, CLOSES = "mark IN ('{', 'T', 'B', 'X')", "mark = '}'"
 OPENS_METHOD, OPENS_TYPE = "mark IN ('B', 'X')", "mark IN ('T', 'X')"
@@ -53,15 +56,18 @@ def revision_texts(revisions: DataFrame) -> DataFrame:
     return with_code_id(revisions.selectExpr(*CHANGE, sides))
 
 
+def distinct_codes(files: DataFrame) -> DataFrame:
+    """Each ``code_id`` once with its ``content``, in tasks small enough to take their code apart in memory."""
+    distinct = files.select("code_id", "content").dropDuplicates(["code_id"])
+    return deal_by_size(distinct, ["code_id"], "octet_length(content)", CODE_BYTES_PER_TASK)
+
+
 def tokenized(files: DataFrame) -> DataFrame:
     """Each distinct ``code_id`` with three parallel lists: its ``tokens``, their ``marks`` and their ``lines``."""
-    distinct = files.select("code_id", "content").dropDuplicates(["code_id"])
-    # Taking code apart costs far more than its size suggests, so the tasks must not be merged by size.
-    dealt = distinct.repartition(task_count(files.sparkSession), "code_id")
     marks = F.array_join(F.transform("tokens", _plain_mark), "")
     for pattern, marked in _STRUCTURE.items():
         marks = F.regexp_replace(marks, pattern, marked)
-    listed = compute_once(dealt, "tokens", java.tokens("content")).where("size(tokens) > 0")
+    listed = compute_once(distinct_codes(files), "tokens", java.tokens("content")).where("size(tokens) > 0")
     marked = compute_once(listed, "marks", F.split(marks, ""))
     return marked.select("code_id", "tokens", "marks", java.token_lines("content").alias("lines"))
 

@@ -1,11 +1,12 @@
 """Sessions, shared scratch space and side-by-side Spark jobs."""
 
+import math
 import os
 import sys
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
@@ -22,6 +23,7 @@ from codestrata import files
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MAX_CONCURRENT_JOBS = 12
+ROWS_PER_TASK = 2**17
 _BYTES_THAT_FILL_A_CORE = 32 * 2**20
 
 _SESSION_DEFAULTS = {
@@ -205,6 +207,21 @@ def spread(rows: DataFrame, stored_bytes: int) -> DataFrame:
     return rows.repartition(cores) if stored_bytes < cores * _BYTES_THAT_FILL_A_CORE else rows
 
 
+def tasks_for(spark: SparkSession, amount: int | None, per_task: int) -> int:
+    """:func:`task_count`, or as many more as leave each task about ``per_task`` of the ``amount``."""
+    return max(task_count(spark), math.ceil((amount or 0) / per_task))
+
+
+def deal_by_size(rows: DataFrame, key: Sequence[str], size: str = "1", per_task: int | None = None) -> DataFrame:
+    """Materialise ``rows`` and deal them out by ``key``, with about ``per_task`` of their SQL ``size`` to a task.
+
+    More input then means more tasks instead of larger ones, and windows and groups within the key need no further
+    shuffle. By default a task gets :data:`ROWS_PER_TASK` rows.
+    """
+    stored, total = materialize_measuring(rows, f"sum({size})")
+    return stored.repartition(tasks_for(rows.sparkSession, total, per_task or ROWS_PER_TASK), *key)
+
+
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once, so that their Spark jobs share the cluster, and return their results."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
