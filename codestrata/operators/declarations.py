@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from codestrata.frames import look_up
 from codestrata.functions import java, paths
 from codestrata.functions.java import WORD, keyword
-from codestrata.runtime import task_count
+from codestrata.operators import syntax
 from codestrata.schemas import CHANGE, FILE
 
 _KIND = keyword("class", "interface", "enum")
@@ -103,10 +103,8 @@ def supertypes(clauses: Column) -> Column:
 def _per_distinct_code(
     files: DataFrame, describe: Callable[[DataFrame], DataFrame], key: Sequence[str] = FILE
 ) -> DataFrame:
-    sources = files.where(paths.has_java_extension("path")).withColumn("code_id", F.unhex(F.sha2("content", 256)))
-    distinct = sources.select("code_id", "content").dropDuplicates(["code_id"])
-    # Taking code apart costs far more than its size suggests, so the tasks must not be merged by size.
-    dealt = distinct.repartition(task_count(files.sparkSession), "code_id")
+    sources = syntax.with_code_id(files.where(paths.has_java_extension("path")))
+    dealt = syntax.distinct_codes(sources)
     codes = dealt.select("code_id", F.btrim(java.bare_code("content"), F.lit(" \n")).alias("code"))
     return look_up(sources.select(*key, "code_id"), describe(codes), ["code_id"]).drop("code_id")
 

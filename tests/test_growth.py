@@ -5,7 +5,7 @@ import uuid
 import pytest
 
 from codestrata.detectors.statements import statement_smells
-from codestrata.operators import syntax
+from codestrata.operators import dependencies, syntax
 from codestrata.schemas import EXPORTS
 from tests.building import frame, revision, rows
 
@@ -55,3 +55,8 @@ def in_small_tasks(spark, monkeypatch):
 
 def test_statement_smells_take_more_tasks_for_more_code(files, in_small_tasks):
     assert in_small_tasks(statement_smells, files, "method_name", "smell") == [("f", "magic_number")] * N_FILES
+
+
+def test_dependencies_take_more_tasks_for_more_code(files, in_small_tasks):
+    found = in_small_tasks(dependencies.type_dependencies, files, "fan_in", "fan_out")
+    assert found == [(0, 1)] * (N_FILES - 1) + [(N_FILES - 1, 0)]
