@@ -12,6 +12,7 @@ from codestrata.frames import look_up
 from codestrata.functions import java, paths
 from codestrata.functions.java import WORD, keyword
 from codestrata.operators import syntax
+from codestrata.runtime import deal_by_size
 from codestrata.schemas import CHANGE, FILE
 
 _KIND = keyword("class", "interface", "enum")
@@ -85,7 +86,8 @@ def method_changes(revisions: DataFrame) -> DataFrame:
     )
     status = "CASE WHEN nloc_before IS NULL THEN 'added' WHEN nloc_after IS NULL THEN 'removed' ELSE 'changed' END"
     return (
-        measured.distinct()
+        deal_by_size(measured, CHANGE)
+        .distinct()
         .groupBy(*method)
         .agg(*figures)
         .where("NOT (nloc_before <=> nloc_after AND ccn_before <=> ccn_after)")

@@ -5,7 +5,7 @@ import uuid
 import pytest
 
 from codestrata.detectors.statements import statement_smells
-from codestrata.operators import dependencies, syntax
+from codestrata.operators import declarations, dependencies, syntax
 from codestrata.schemas import EXPORTS
 from tests.building import frame, revision, rows
 
@@ -60,3 +60,8 @@ def test_statement_smells_take_more_tasks_for_more_code(files, in_small_tasks):
 def test_dependencies_take_more_tasks_for_more_code(files, in_small_tasks):
     found = in_small_tasks(dependencies.type_dependencies, files, "fan_in", "fan_out")
     assert found == [(0, 1)] * (N_FILES - 1) + [(N_FILES - 1, 0)]
+
+
+def test_method_changes_take_more_tasks_for_more_code(revised, in_small_tasks):
+    found = in_small_tasks(declarations.method_changes, revised("run", "if (p) run"), "ccn_before", "ccn_after")
+    assert found == [(1, 2)] * N_FILES
