@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from codestrata.frames import look_up, with_totals
 from codestrata.functions import java
-from codestrata.operators import graphs
+from codestrata.operators import graph_blocks, graphs
 from codestrata.operators.changes import each_once
 from codestrata.operators.snapshots import java_code
 from codestrata.runtime import materialize
@@ -20,10 +20,11 @@ def _with_component(nodes: DataFrame, node: str, components: DataFrame, group: l
 
 def release_by_ancestry(commits: DataFrame, versions: DataFrame) -> DataFrame:
     """Each commit with the earliest version that has it as an ancestor, or nulls. Repeats count once."""
-    edges = commits.selectExpr(*PROJECT, "commit_hash AS source", "explode(array_compact(parents)) AS target")
+    order = ["commit_seq"] if "commit_seq" in commits.columns else []
+    edges = commits.selectExpr(*PROJECT, *order, "commit_hash AS source", "explode(array_compact(parents)) AS target")
     tags = versions.selectExpr(*PROJECT, "commit_hash AS node", "version_seq AS label")
     contained = (
-        graphs.lowest_reaching(edges, tags, PROJECT)
+        graph_blocks.lowest_reaching(edges, tags, PROJECT, order)
         .withColumnsRenamed({"node": "commit_hash", "label": "version_seq"})
         .join(versions.select(*VERSION, "version_seq"), [*PROJECT, "version_seq"])
     )

@@ -1,11 +1,13 @@
 """More input must mean more tasks, not larger ones, and no work may be done twice. All code and history is made up."""
 
+import random
 import uuid
+from unittest import mock
 
 import pytest
 
 from codestrata.detectors.statements import statement_smells
-from codestrata.operators import declarations, dependencies, syntax
+from codestrata.operators import declarations, dependencies, graph_blocks, graphs, syntax
 from codestrata.schemas import EXPORTS
 from tests.building import frame, revision, rows
 
@@ -65,3 +67,32 @@ def test_dependencies_take_more_tasks_for_more_code(files, in_small_tasks):
 def test_method_changes_take_more_tasks_for_more_code(revised, in_small_tasks):
     found = in_small_tasks(declarations.method_changes, revised("run", "if (p) run"), "ccn_before", "ccn_after")
     assert found == [(1, 2)] * N_FILES
+
+
+def test_only_the_borders_of_a_long_history_are_joined_repeatedly(spark, monkeypatch):
+    monkeypatch.setattr(graph_blocks, "EDGES_PER_BLOCK", 500)
+    links = [("ab", n, n, n - back) for n in range(2, 2000) for back in (1, 2)]
+    edges = frame(spark, "graph string, seq int, source int, target int", links)
+    seeds = frame(spark, "graph string, node int, label int", [("ab", 700, 1), ("ab", 1900, 2)])
+    with mock.patch.object(graphs, "lowest_reaching", wraps=graphs.lowest_reaching) as search:
+        found = rows(graph_blocks.lowest_reaching(edges, seeds, ["graph"], ["seq"]))
+    assert found == [("ab", n, 1 if n <= 700 else 2) for n in range(1901)]
+    assert search.call_args.args[0].count() < len(links) / 10
+
+
+def test_labels_do_not_depend_on_how_the_blocks_fall(spark, monkeypatch):
+    monkeypatch.setattr(graph_blocks, "EDGES_PER_BLOCK", 40)
+    rng = random.Random(1)
+    links = [(graph, rng.randrange(9), rng.randrange(80), rng.randrange(80)) for graph in "ab" for _ in range(120)]
+    starts = [(graph, rng.randrange(90), label) for graph in "abc" for label in range(12)]
+    expected = {}
+    for graph, node, label in starts:
+        waiting = [node]
+        while waiting:
+            if (graph, node := waiting.pop()) not in expected:
+                expected[graph, node] = label
+                waiting += [target for name, _, source, target in links if (name, source) == (graph, node)]
+    edges = frame(spark, "graph string, seq int, source int, target int", links)
+    seeds = frame(spark, "graph string, node int, label int", starts)
+    found = rows(graph_blocks.lowest_reaching(edges, seeds, ["graph"], ["seq"]))
+    assert found == sorted((*node, label) for node, label in expected.items())
