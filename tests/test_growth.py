@@ -96,3 +96,8 @@ def test_labels_do_not_depend_on_how_the_blocks_fall(spark, monkeypatch):
     seeds = frame(spark, "graph string, node int, label int", starts)
     found = rows(graph_blocks.lowest_reaching(edges, seeds, ["graph"], ["seq"]))
     assert found == sorted((*node, label) for node, label in expected.items())
+
+
+def test_method_metrics_take_more_tasks_for_more_code(files, in_small_tasks):
+    found = in_small_tasks(declarations.methods, files, "method_name", "n_parameters")
+    assert found == [("f", 1)] * N_FILES + [("g", 0)] * N_FILES
