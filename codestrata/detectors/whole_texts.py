@@ -11,6 +11,7 @@ from codestrata.detectors.structure import structure_changes
 from codestrata.detectors.variables import replaced_attributes, variable_changes
 from codestrata.frames import union_all
 from codestrata.functions import paths
+from codestrata.operators import syntax
 from codestrata.operators.method_pairs import PAIR, MethodPairs
 from codestrata.operators.type_pairs import type_pairs
 from codestrata.runtime import in_parallel, materialize
@@ -22,13 +23,14 @@ def whole_text_refactorings(revisions: DataFrame, commits: DataFrame) -> DataFra
 
     ``commits`` gives each commit's ``commit_seq``, by which it is told when a package is left empty.
     """
-    spark, methods = revisions.sparkSession, MethodPairs(revisions)
+    spans = materialize(syntax.revision_spans(revisions))
+    spark, methods = revisions.sparkSession, MethodPairs(revisions, spans)
     declared_types = methods.types()
     edited, types, declarations, packages = in_parallel(
         spark,
         lambda: methods.edited,
         lambda: type_pairs(declared_types),
-        lambda: materialize(declaration_changes(revisions)),
+        lambda: materialize(declaration_changes(revisions, spans)),
         lambda: materialize(package_refactorings(revisions, commits)),
     )
     variables, structure, extracted = in_parallel(

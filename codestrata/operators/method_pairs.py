@@ -52,10 +52,13 @@ class MethodPairs:
     semicolons. Methods are paired first by home, name and parameters, then by home and name, and last by having more
     than half of their statements in common. Each time, the most similar go first. A type that is named like its file
     stays the same home when both are renamed, and its constructors keep their name.
+
+    ``spans`` are the revisions' :func:`syntax.revision_spans`, if the caller already has them.
     """
 
-    def __init__(self, revisions: DataFrame):
+    def __init__(self, revisions: DataFrame, spans: DataFrame | None = None):
         self._texts = syntax.revision_texts(revisions)
+        self._spans = syntax.revision_spans(revisions) if spans is None else spans
 
     def matches(self) -> DataFrame:
         """Each pair with both names, its ``similarity``, and the ``refactoring_type`` of a rename or a move."""
@@ -105,8 +108,7 @@ class MethodPairs:
     @cached_property
     def _outlines(self) -> DataFrame:
         """Per distinct text, its ``types`` and the details of their ``methods``."""
-        spans = syntax.with_spans(syntax.tokenized(self._texts))
-        members = compute_once(spans, "members", F.expr("filter(methods, method -> method.type_no IS NOT NULL)"))
+        members = compute_once(self._spans, "members", F.expr("filter(methods, method -> method.type_no IS NOT NULL)"))
         methods = F.expr(f"transform(members, (method, i) -> {_DETAILS}) AS methods")
         return materialize(members.select("code_id", methods, F.transform("types", _described_type).alias("types")))
 

@@ -139,6 +139,11 @@ def with_spans(codes: DataFrame) -> DataFrame:
     return compute_once(joined, "types", F.transform("types", closed))
 
 
+def revision_spans(revisions: DataFrame) -> DataFrame:
+    """The distinct :func:`revision_texts` :func:`with_spans`, without their lines."""
+    return with_spans(tokenized(revision_texts(revisions))).drop("lines")
+
+
 def between(values: str, before: str, after: str) -> str:
     """SQL for the part of one of a file's lists that lies strictly between two positions."""
     return f"slice({values}, {before} + 2, greatest({after} - ({before}) - 1, 0))"

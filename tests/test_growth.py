@@ -7,6 +7,7 @@ from unittest import mock
 import pytest
 
 from codestrata.detectors.statements import statement_smells
+from codestrata.detectors.whole_texts import whole_text_refactorings
 from codestrata.operators import declarations, dependencies, graph_blocks, graphs, syntax
 from codestrata.schemas import EXPORTS
 from tests.building import frame, revision, rows
@@ -101,3 +102,11 @@ def test_labels_do_not_depend_on_how_the_blocks_fall(spark, monkeypatch):
 def test_method_metrics_take_more_tasks_for_more_code(files, in_small_tasks):
     found = in_small_tasks(declarations.methods, files, "method_name", "n_parameters")
     assert found == [("f", 1)] * N_FILES + [("g", 0)] * N_FILES
+
+
+def test_all_detectors_share_one_reading_of_the_code(spark, revised):
+    commits = frame(spark, "project_name string, commit_hash string, commit_seq bigint", [("ab", "h", 1)])
+    with mock.patch.object(syntax, "tokenized", wraps=syntax.tokenized) as reading:
+        found = whole_text_refactorings(revised("void g()", "static void g(int q)"), commits)
+    assert rows(found.groupBy("refactoring_type").count()) == [("Add Method Modifier", 24), ("Add Parameter", 24)]
+    assert reading.call_count == 1
