@@ -8,7 +8,7 @@ import pytest
 
 from codestrata.detectors.statements import statement_smells
 from codestrata.detectors.whole_texts import whole_text_refactorings
-from codestrata.operators import declarations, dependencies, graph_blocks, graphs, syntax
+from codestrata.operators import declarations, dependencies, graph_blocks, graphs, hierarchy, syntax
 from codestrata.schemas import EXPORTS
 from tests.building import frame, revision, rows
 
@@ -110,3 +110,8 @@ def test_all_detectors_share_one_reading_of_the_code(spark, revised):
         found = whole_text_refactorings(revised("void g()", "static void g(int q)"), commits)
     assert rows(found.groupBy("refactoring_type").count()) == [("Add Method Modifier", 24), ("Add Parameter", 24)]
     assert reading.call_count == 1
+
+
+def test_the_hierarchy_takes_more_tasks_for_more_code(files, in_small_tasks):
+    found = in_small_tasks(lambda given: hierarchy.type_hierarchy(declarations.types(given)), files, "depth")
+    assert found == [(0,)] + [(1,)] * (N_FILES - 1)
