@@ -115,3 +115,7 @@ def test_all_detectors_share_one_reading_of_the_code(spark, revised):
 def test_the_hierarchy_takes_more_tasks_for_more_code(files, in_small_tasks):
     found = in_small_tasks(lambda given: hierarchy.type_hierarchy(declarations.types(given)), files, "depth")
     assert found == [(0,)] + [(1,)] * (N_FILES - 1)
+
+
+def test_type_metrics_take_more_tasks_for_more_code(files, in_small_tasks):
+    assert in_small_tasks(declarations.types, files, "supertypes", "n_methods") == [(["T0"], 2)] * N_FILES
