@@ -10,7 +10,7 @@ from codestrata.functions import java, paths
 from codestrata.operators import declarations, matching, syntax
 from codestrata.operators.matching import SIDES
 from codestrata.operators.syntax import between
-from codestrata.runtime import materialize
+from codestrata.runtime import deal_by_size, materialize
 from codestrata.schemas import CHANGE, COMMIT
 
 PAIR = [*COMMIT, "old_file_no", "old_method_no"]
@@ -25,6 +25,12 @@ _REFACTORING = f"""CASE
     WHEN array_contains(new.supertypes, old.type_name) THEN 'push_down_method'
     ELSE 'move_method' END"""
 
+# Of one revision's methods with one name: no overload, other type or renamed constructor competes for either.
+_WITHOUT_RIVALS = """size(olds) = 1 AND size(news) = 1
+    AND get(olds, 0).method.type_name <=> get(news, 0).method.type_name
+    AND get(olds, 0).method.in_main_type <=> get(news, 0).method.in_main_type"""
+_SIMILARITY = "coalesce(try_divide(size(array_intersect({0}, {1})), size(array_union({0}, {1}))), 0) AS similarity"
+
 # No token holds a line feed, so runs of tokens are written one to a line.
 _BODY = rf"array_join({between('tokens', 'method.open', 'method.close')}, '\n')"
 _STATEMENTS = rf"""array_distinct(filter(
@@ -91,8 +97,7 @@ class MethodPairs:
     @cached_property
     def unpaired(self) -> DataFrame:
         """The methods that exist on one side only, with their code."""
-        ends = self.pairs.selectExpr(*COMMIT, *(f"({side}.file_no, {side}.method_no) AS {side}" for side in SIDES))
-        alone = matching.unpaired(self._methods, ends, COMMIT)
+        alone = matching.unpaired(self._undecided, self._chosen, COMMIT)
         alone = alone.select(*CHANGE, "is_new", "method.code_id", "method.method_no", "method.type_name")
         details = self._outlines.selectExpr("code_id", "inline(methods)")
         return materialize(look_up(alone, details, ["code_id", "method_no"]))
@@ -113,8 +118,8 @@ class MethodPairs:
         return materialize(members.select("code_id", methods, F.transform("types", _described_type).alias("types")))
 
     @cached_property
-    def _methods(self) -> DataFrame:
-        """Each ``method`` of each side of each revision, with hashes in place of its code."""
+    def _namesakes(self) -> DataFrame:
+        """Per revision and name, the lists ``olds`` and ``news`` of each ``method``, with hashes for its code."""
         members = self._outlines.selectExpr("code_id", "types", "inline(methods)").selectExpr(
             *("code_id", "method_no", "type_no", "name"),
             *(f"types[type_no - 1].{name} AS {name}" for name in ("type_name", "supertypes")),
@@ -125,18 +130,41 @@ class MethodPairs:
         method = """struct(file_no, method_no, code_id, type_no, name, type_name, supertypes, parameters_hash, digest,
             type_name <=> stem AS in_main_type, name = type_name AS is_constructor) AS method"""
         placed = look_up(self._texts.select(*CHANGE, "is_new", "code_id", _stem()), members, ["code_id"])
-        return materialize(placed.selectExpr(*CHANGE, "is_new", "struct(file_no, method_no) AS id", "elements", method))
+        dealt = deal_by_size(placed.selectExpr(*CHANGE, "is_new", "elements", method), CHANGE)
+        sides = (f"collect_list(IF({own}, struct(elements, method), NULL)) AS {side}s" for side, own in SIDES.items())
+        return materialize(dealt.groupBy(*CHANGE, "method.name").agg(*map(F.expr, sides)).drop("name"))
+
+    @cached_property
+    def _undecided(self) -> DataFrame:
+        """Each ``method`` whose name alone does not give it a partner."""
+        groups = self._namesakes.where(f"NOT ({_WITHOUT_RIVALS})")
+        sides = groups.selectExpr(*CHANGE, "stack(2, false, olds, true, news) AS (is_new, methods)")
+        methods = sides.selectExpr(*CHANGE, "is_new", "inline(methods)")
+        return materialize(methods.selectExpr("*", "struct(file_no, method.method_no) AS id"))
+
+    @cached_property
+    def _chosen(self) -> DataFrame:
+        """The pairs among the undecided methods, as the ids ``old`` and ``new`` with their ``similarity``."""
+        stayed = materialize(_pair_by_name(self._undecided))
+        moved = matching.pair_by_similarity(matching.unpaired(self._undecided, stayed, COMMIT), COMMIT, MOVED)
+        return materialize(union_all([stayed, moved]))
 
     @cached_property
     def pairs(self) -> DataFrame:
-        """Each pair's ``similarity``, and the places and names of its ``old`` and ``new`` method."""
-        stayed = materialize(_pair_by_name(self._methods))
-        moved = matching.pair_by_similarity(matching.unpaired(self._methods, stayed, COMMIT), COMMIT, MOVED)
-        pairs = union_all([stayed, moved])
+        """Each pair's ``similarity``, and the places and names of its ``old`` and ``new`` method.
+
+        Most methods have just one namesake in their revision. Only the others take part in any join.
+        """
+        pairs = self._chosen
         for side, own in SIDES.items():
-            described = self._methods.where(own).selectExpr(*COMMIT, f"id AS {side}", "method")
+            described = self._undecided.where(own).selectExpr(*COMMIT, f"id AS {side}", "method")
             pairs = pairs.join(described, [*COMMIT, side]).drop(side).withColumnRenamed("method", side)
-        return materialize(pairs)
+        certain = self._namesakes.where(_WITHOUT_RIVALS).selectExpr(
+            *COMMIT,
+            _SIMILARITY.format(*(f"get({side}s, 0).elements" for side in SIDES)),
+            *(f"get({side}s, 0).method AS {side}" for side in SIDES),
+        )
+        return materialize(pairs).unionByName(certain)
 
 
 def _stem() -> Column:
@@ -197,7 +225,6 @@ def _pair_by_name(methods: DataFrame) -> DataFrame:
         keyed.where(own).selectExpr(*CHANGE, "key", f"method AS {side}", f"elements AS {side}_elements")
         for side, own in SIDES.items()
     )
-    n_shared, n_in_all = (f"size(array_{kind}(old_elements, new_elements))" for kind in ("intersect", "union"))
     candidates = (
         old.join(new, [*CHANGE, "key"])
         .where(f"{_SAME_HOME} AND (key <> '' OR old.name <> new.name)")
@@ -205,7 +232,7 @@ def _pair_by_name(methods: DataFrame) -> DataFrame:
             *CHANGE,
             *(f"struct({side}.file_no, {side}.method_no) AS {side}" for side in SIDES),
             "old.parameters_hash <> new.parameters_hash AS has_other_parameters",
-            f"coalesce(try_divide({n_shared}, {n_in_all}), 0) AS similarity",
+            _SIMILARITY.format("old_elements", "new_elements"),
         )
     )
     pairs = matching.greedy_pairs(candidates, CHANGE, ["has_other_parameters", "-similarity", *SIDES])

@@ -8,7 +8,8 @@ import pytest
 
 from codestrata.detectors.statements import statement_smells
 from codestrata.detectors.whole_texts import whole_text_refactorings
-from codestrata.operators import declarations, dependencies, graph_blocks, graphs, hierarchy, syntax
+from codestrata.operators import declarations, dependencies, graph_blocks, graphs, hierarchy, matching, syntax
+from codestrata.operators.method_pairs import MethodPairs
 from codestrata.schemas import EXPORTS
 from tests.building import frame, revision, rows
 
@@ -119,3 +120,10 @@ def test_the_hierarchy_takes_more_tasks_for_more_code(files, in_small_tasks):
 
 def test_type_metrics_take_more_tasks_for_more_code(files, in_small_tasks):
     assert in_small_tasks(declarations.types, files, "supertypes", "n_methods") == [(["T0"], 2)] * N_FILES
+
+
+def test_only_methods_with_rivals_compete_for_partners(revised):
+    with mock.patch.object(matching, "greedy_pairs", wraps=matching.greedy_pairs) as walk:
+        found = MethodPairs(revised("void g() { }", "void g(int q) { } void g() { }")).matches()
+    assert rows(found, "old_method_no", "new_method_no") == [(1, 1)] * N_FILES + [(2, 3)] * N_FILES
+    assert sum(call.args[0].count() for call in walk.call_args_list) == 2 * N_FILES
