@@ -78,29 +78,16 @@ class MethodPairs:
 
         Most methods of a changed file are untouched. Only the code of the others is fetched.
         """
-        pairs = self.pairs.where("old.digest <> new.digest").selectExpr(
-            *COMMIT,
-            *(f"{side}.file_no AS {side}_file_no" for side in SIDES),
-            *(f"{side}.{part} AS {side}_{part}" for side in SIDES for part in ("code_id", "method_no", "type_no")),
+        ends = self._fetched.where("pair IS NOT NULL").selectExpr(
+            *COMMIT, "pair.*", "is_new", "struct(method.*, file_no, attributes, fields) AS method"
         )
-        methods = self._outlines.selectExpr("code_id", "explode(methods) AS method")
-        types = self._outlines.selectExpr("code_id", "inline(types)")
-        for side in SIDES:
-            code, method_no, type_no = (f"{side}_{part}" for part in ("code_id", "method_no", "type_no"))
-            own_method = methods.select("code_id", "method.method_no", "method").toDF(code, method_no, side)
-            own_type = types.selectExpr(f"code_id AS {code}", f"type_no AS {type_no}", "attributes", "fields")
-            pairs = look_up(look_up(pairs, own_method, [code, method_no]), own_type, [code, type_no])
-            whole = F.expr(f"struct({side}.*, {side}_file_no AS file_no, attributes, fields)")
-            pairs = pairs.withColumn(side, whole).drop("attributes", "fields")
-        return materialize(pairs.select(*PAIR, *SIDES))
+        old, new = (ends.where(own).selectExpr(*PAIR, f"method AS {side}") for side, own in SIDES.items())
+        return materialize(old.join(new, PAIR))
 
     @cached_property
     def unpaired(self) -> DataFrame:
         """The methods that exist on one side only, with their code."""
-        alone = matching.unpaired(self._undecided, self._chosen, COMMIT)
-        alone = alone.select(*CHANGE, "is_new", "method.code_id", "method.method_no", "method.type_name")
-        details = self._outlines.selectExpr("code_id", "inline(methods)")
-        return materialize(look_up(alone, details, ["code_id", "method_no"]))
+        return self._fetched.where("pair IS NULL").select(*CHANGE, "is_new", "code_id", "type_name", "method.*")
 
     def types(self) -> DataFrame:
         """Each ``type`` of each side of each revision, with its ``method_names`` and hashed ``statements``."""
@@ -110,6 +97,29 @@ class MethodPairs:
         described = own.selectExpr("code_id", "type", "own.name AS method_names", hashed)
         return look_up(self._texts.select(*CHANGE, "is_new", "path", _stem(), "code_id"), described, ["code_id"])
 
+    @cached_property
+    def _fetched(self) -> DataFrame:
+        """The code of each ``method`` that is unpaired or in an edited ``pair``, from one shuffle of the outlines."""
+        ends = self.pairs.where("old.digest <> new.digest").selectExpr(
+            *COMMIT,
+            "struct(old.file_no AS old_file_no, old.method_no AS old_method_no) AS pair",
+            "stack(2, false, old, true, new) AS (is_new, method)",
+        )
+        alone = matching.unpaired(self._undecided, self._chosen, COMMIT).select(*COMMIT, "is_new", "method")
+        wanted = (
+            union_all([ends, alone])
+            .groupBy(*COMMIT, "method.file_no", "is_new", "method.code_id")
+            .agg(F.expr("collect_list(struct(method.method_no, method.type_no, pair)) AS wanted"))
+        )
+        described = """struct(
+            each.pair, methods[int(array_position(methods.method_no, each.method_no)) - 1] AS method,
+            types[each.type_no - 1].type_name AS type_name,
+            types[each.type_no - 1].attributes AS attributes,
+            types[each.type_no - 1].fields AS fields)"""
+        listed = f"inline(transform(wanted, each -> {described}))"
+        outlined = look_up(wanted, self._outlines, ["code_id"])
+        return materialize(outlined.selectExpr(*CHANGE, "is_new", "code_id", listed))
+
     @cached_property
     def _outlines(self) -> DataFrame:
         """Per distinct text, its ``types`` and the details of their ``methods``."""

@@ -6,6 +6,7 @@ from unittest import mock
 
 import pytest
 
+from codestrata.detectors.extractions import extractions
 from codestrata.detectors.statements import statement_smells
 from codestrata.detectors.whole_texts import whole_text_refactorings
 from codestrata.operators import declarations, dependencies, graph_blocks, graphs, hierarchy, matching, syntax
@@ -122,6 +123,15 @@ def test_type_metrics_take_more_tasks_for_more_code(files, in_small_tasks):
     assert in_small_tasks(declarations.types, files, "supertypes", "n_methods") == [(["T0"], 2)] * N_FILES
 
 
+def test_extractions_take_more_tasks_for_more_code(revised, in_small_tasks):
+    def extracted(revisions):
+        methods = MethodPairs(revisions)
+        return extractions(methods.edited, methods.unpaired)
+
+    revisions = revised("run(a, 7); }", "h(a); } void h(int b) { run(b, 7); }")
+    assert in_small_tasks(extracted, revisions, "refactoring_type", "name") == [("extract_method", "h")] * N_FILES
+
+
 def test_only_methods_with_rivals_compete_for_partners(revised):
     with mock.patch.object(matching, "greedy_pairs", wraps=matching.greedy_pairs) as walk:
         found = MethodPairs(revised("void g() { }", "void g(int q) { } void g() { }")).matches()
