@@ -132,6 +132,11 @@ def test_extractions_take_more_tasks_for_more_code(revised, in_small_tasks):
     assert in_small_tasks(extracted, revisions, "refactoring_type", "name") == [("extract_method", "h")] * N_FILES
 
 
+def test_the_types_of_revisions_take_more_tasks_for_more_code(revised, in_small_tasks):
+    found = in_small_tasks(lambda given: MethodPairs(given).types(), revised("g()", "h()"), "is_new", "method_names")
+    assert found == [(False, ["f", "g"])] * N_FILES + [(True, ["f", "h"])] * N_FILES
+
+
 def test_only_methods_with_rivals_compete_for_partners(revised):
     with mock.patch.object(matching, "greedy_pairs", wraps=matching.greedy_pairs) as walk:
         found = MethodPairs(revised("void g() { }", "void g(int q) { } void g() { }")).matches()
