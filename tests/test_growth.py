@@ -7,7 +7,9 @@ from unittest import mock
 import pytest
 
 from codestrata.detectors.extractions import extractions
+from codestrata.detectors.signatures import signature_changes
 from codestrata.detectors.statements import statement_smells
+from codestrata.detectors.variables import variable_changes
 from codestrata.detectors.whole_texts import whole_text_refactorings
 from codestrata.operators import declarations, dependencies, graph_blocks, graphs, hierarchy, matching, syntax
 from codestrata.operators.method_pairs import MethodPairs
@@ -137,6 +139,15 @@ def test_the_types_of_revisions_take_more_tasks_for_more_code(revised, in_small_
     assert found == [(False, ["f", "g"])] * N_FILES + [(True, ["f", "h"])] * N_FILES
 
 
+def test_signatures_take_more_tasks_for_more_code(revised, in_small_tasks):
+    def changes(revisions):
+        edited = MethodPairs(revisions).edited
+        return signature_changes(edited, variable_changes(edited))
+
+    found = in_small_tasks(changes, revised("int p", "long p"), "refactoring_type", "subject")
+    assert found == [("change_parameter_type", "p")] * N_FILES
+
+
 def test_only_methods_with_rivals_compete_for_partners(revised):
     with mock.patch.object(matching, "greedy_pairs", wraps=matching.greedy_pairs) as walk:
         found = MethodPairs(revised("void g() { }", "void g(int q) { } void g() { }")).matches()
