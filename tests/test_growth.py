@@ -148,6 +148,12 @@ def test_signatures_take_more_tasks_for_more_code(revised, in_small_tasks):
     assert found == [("change_parameter_type", "p")] * N_FILES
 
 
+def test_variables_take_more_tasks_for_more_code(revised, in_small_tasks):
+    revisions = revised("a = 1; run(a", "b = 1; run(b")
+    found = in_small_tasks(lambda given: variable_changes(MethodPairs(given).edited), revisions, "refactoring_type")
+    assert found == [("rename_variable",)] * N_FILES
+
+
 def test_only_methods_with_rivals_compete_for_partners(revised):
     with mock.patch.object(matching, "greedy_pairs", wraps=matching.greedy_pairs) as walk:
         found = MethodPairs(revised("void g() { }", "void g(int q) { } void g() { }")).matches()
