@@ -7,14 +7,14 @@ MLlib parameters. Every model sees all 124 features, unless ``filters`` from :mo
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codestrata.frames import look_up, string_array, union_all
 from codestrata.ml import curves, models, validation
-from codestrata.ml.filters import named_filters
+from codestrata.ml.filters import Filter, named_filters
 from codestrata.ml.models import CLASSIFIERS, REGRESSORS, Learner
 from codestrata.ml.store import has_model, load_model, newest_purpose, save_model
 from codestrata.plans.dataset import Preparation, classified, effort_dataset, refactored_issues
@@ -25,6 +25,7 @@ from codestrata.sources.warehouse import Warehouse
 from codestrata.vocabulary import CLASS_LABELS
 
 DEFAULT_CLASSIFIER = "decision_tree"
+DEFAULT_FOLDS = 10
 _LABELLED = [*ISSUE, "class_value"]
 
 
@@ -35,7 +36,7 @@ def train_effort_classifier(
     model_dir: str | None = None,
     classifier: str = DEFAULT_CLASSIFIER,
     options: dict | None = None,
-    n_folds: int = 10,
+    n_folds: int = DEFAULT_FOLDS,
     outliers: str = "p95",
     method: str = "frequency",
     n_classes: int = 3,
@@ -49,16 +50,29 @@ def train_effort_classifier(
     the datasets of ``prepare_datasets``. Filters are fitted on the training folds only, and saved with the model.
     """
     preparation = Preparation(outliers, method, n_classes)
-    classes = CLASS_LABELS[n_classes]
     learner, chain = Learner(CLASSIFIERS, classifier, options), named_filters(filters, filter_options)
     warehouse = Warehouse(spark, warehouse_dir)
     dataset = materialize(effort_dataset(open_tables(spark, source_dir), preparation))
+    return _evaluate_and_save(dataset, warehouse, learner, preparation, n_folds, chain, model_dir)
+
+
+def _evaluate_and_save(
+    dataset: DataFrame,
+    warehouse: Warehouse,
+    learner: Learner,
+    preparation: Preparation = Preparation(),
+    n_folds: int = DEFAULT_FOLDS,
+    chain: Sequence[Filter] = (),
+    model_dir: str | None = None,
+) -> DataFrame:
+    """The run of :func:`train_effort_classifier` on its materialised dataset."""
+    spark, classes = dataset.sparkSession, CLASS_LABELS[preparation.n_classes]
 
     def evaluate() -> DataFrame:
         held_out = validation.cross_validate(validation.with_issue_folds(dataset, n_folds), learner, classes, chain)
         predictions = warehouse.publish("classifier_held_out", held_out.drop("probabilities"))
-        named = predictions.withColumn("classifier", F.lit(classifier))
-        confusion = validation.confusion_matrices(named, [classifier], classes)
+        named = predictions.withColumn("classifier", F.lit(learner.name))
+        confusion = validation.confusion_matrices(named, [learner.name], classes)
         in_parallel(
             spark,
             partial(warehouse.publish, "classifier_confusion", confusion),
@@ -153,10 +167,13 @@ def score_issues(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     purpose = newest_purpose(spark, model_dir) if model_dir else Preparation().label
+    # Training and scoring need the same features, and deriving those is most of the work of either.
+    with_features = cache(lambda: materialize(refactored_issues(open_tables(spark, source_dir))))
     if model_dir is None and not has_model(spark, warehouse.model_path, purpose):
-        train_effort_classifier(spark, source_dir, warehouse.path)
+        dataset = materialize(classified(with_features().where("time_spent <> 0")))
+        _evaluate_and_save(dataset, warehouse, Learner(CLASSIFIERS, DEFAULT_CLASSIFIER))
     model = load_model(spark, model_dir or warehouse.model_path, purpose)
-    refactored = materialize(refactored_issues(open_tables(spark, source_dir)))
+    refactored = with_features()
     predicted = models.classify(refactored, model, with_probabilities)
 
     preparation = Preparation.from_label(purpose) if purpose else Preparation(n_classes=len(models.classes_of(model)))

@@ -13,7 +13,9 @@ from codestrata.detectors.variables import variable_changes
 from codestrata.detectors.whole_texts import whole_text_refactorings
 from codestrata.operators import declarations, dependencies, graph_blocks, graphs, hierarchy, matching, syntax
 from codestrata.operators.method_pairs import MethodPairs
+from codestrata.plans import dataset, modelling
 from codestrata.schemas import EXPORTS
+from codestrata.sources.warehouse import Warehouse
 from tests.building import frame, revision, rows
 
 N_FILES = 24
@@ -159,3 +161,12 @@ def test_only_methods_with_rivals_compete_for_partners(revised):
         found = MethodPairs(revised("void g() { }", "void g(int q) { } void g() { }")).matches()
     assert rows(found, "old_method_no", "new_method_no") == [(1, 1)] * N_FILES + [(2, 3)] * N_FILES
     assert sum(call.args[0].count() for call in walk.call_args_list) == 2 * N_FILES
+
+
+def test_training_before_scoring_derives_the_features_once(spark, tiny_dir, warehouse_dir):
+    with mock.patch.object(dataset, "_with_all_features", wraps=dataset._with_all_features) as derive:
+        scores = modelling.score_issues(spark, tiny_dir, warehouse_dir=warehouse_dir)
+    assert derive.call_count == 1
+    labelled = ("project_name", "issue_key", "class_value")
+    held_out = rows(Warehouse(spark, warehouse_dir).table("classifier_held_out").read(), *labelled)
+    assert held_out and held_out == rows(scores.where("class_value IS NOT NULL"), *labelled)
