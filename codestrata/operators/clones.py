@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from codestrata.frames import compute_once, look_up
 from codestrata.functions import paths
 from codestrata.operators import syntax
-from codestrata.runtime import materialize
+from codestrata.runtime import materialize, materialize_measuring, session_defaults, tasks_for
 from codestrata.schemas import FILE, VERSION
 
 WINDOW_TOKENS = 30
+WINDOWS_PER_TASK = 2**20
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
 def code_clones(files: DataFrame, window_tokens: int = WINDOW_TOKENS) -> DataFrame:
@@ -25,9 +27,12 @@ def code_clones(files: DataFrame, window_tokens: int = WINDOW_TOKENS) -> DataFra
         raise ValueError(f"a window needs at least one token, got {window_tokens}")
     sources = syntax.with_code_id(files.where(paths.has_java_extension("path")))
     placed = look_up(sources.select(*FILE, "code_id"), _bodies(sources, window_tokens), ["code_id"])
-    bodies = materialize(placed.drop("code_id").withColumn("body", F.monotonically_increasing_id()))
+    numbered = placed.drop("code_id").withColumn("body", F.monotonically_increasing_id())
+    bodies, n_windows = materialize_measuring(numbered, "sum(size(windows))")
+    n_tasks = tasks_for(files.sparkSession, n_windows, WINDOWS_PER_TASK)
 
-    windows = bodies.selectExpr(*VERSION, "body", "posexplode(windows) AS (start, window)").selectExpr(
+    dealt = bodies.repartition(n_tasks, "body")
+    windows = dealt.selectExpr(*VERSION, "body", "posexplode(windows) AS (start, window)").selectExpr(
         "body", "start", "xxhash64(project_name, version, window.wide) AS wide", "window.narrow"
     )
     repeated = windows.groupBy("wide", "narrow").agg(F.expr("count(*) AS n_places")).where("n_places > 1")
@@ -41,6 +46,9 @@ def code_clones(files: DataFrame, window_tokens: int = WINDOW_TOKENS) -> DataFra
         .groupBy("body")
         .agg(F.collect_list("span").alias("runs"))
     )
+    # Unlike a repartition, the setting keeps partial counts and the splitting of hot windows.
+    with session_defaults(files.sparkSession, {_INITIAL_PARTITIONS: str(n_tasks)}):
+        runs = materialize(runs)
     described = """struct(run.start + 1 AS first_token, method_name, run.stop - run.start AS n_tokens,
         lines[run.start] AS first_line, lines[run.stop - 1] AS last_line, run.n AS n_places)"""
     return bodies.join(runs, "body").selectExpr(*FILE, "method_no", f"inline(transform(runs, run -> {described}))")

@@ -11,7 +11,7 @@ from codestrata.detectors.signatures import signature_changes
 from codestrata.detectors.statements import statement_smells
 from codestrata.detectors.variables import variable_changes
 from codestrata.detectors.whole_texts import whole_text_refactorings
-from codestrata.operators import declarations, dependencies, graph_blocks, graphs, hierarchy, matching, syntax
+from codestrata.operators import clones, declarations, dependencies, graph_blocks, graphs, hierarchy, matching, syntax
 from codestrata.operators.method_pairs import MethodPairs
 from codestrata.plans import dataset, modelling
 from codestrata.schemas import EXPORTS
@@ -170,3 +170,11 @@ def test_training_before_scoring_derives_the_features_once(spark, tiny_dir, ware
     labelled = ("project_name", "issue_key", "class_value")
     held_out = rows(Warehouse(spark, warehouse_dir).table("classifier_held_out").read(), *labelled)
     assert held_out and held_out == rows(scores.where("class_value IS NOT NULL"), *labelled)
+
+
+def test_more_windows_are_counted_by_more_tasks(files, in_small_tasks, monkeypatch):
+    monkeypatch.setattr(clones, "WINDOWS_PER_TASK", 6)
+    with mock.patch.object(clones, "session_defaults", wraps=clones.session_defaults) as sized:
+        found = in_small_tasks(lambda given: clones.code_clones(given, 10), files, "n_tokens", "n_places")
+    assert found == [(12, N_FILES)] * N_FILES
+    assert list(sized.call_args.args[1].values()) == ["12"]
