@@ -1,9 +1,10 @@
 """Small DataFrame idioms that sources and operators share."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,6 +61,24 @@ def first_by(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     return rows.withColumn("_rank", F.expr(rank)).where("_rank = 1").drop("_rank")
 
 
+def thin_out(rows: DataFrame, key: str, max_keys: int = 2**18) -> DataFrame:
+    """Drop the wide rows whose ``key`` their task has seen lately. An exact ``dropDuplicates`` must follow.
+
+    On its own that would sort each whole input partition. Here the rows stream, and about ``max_keys`` keys are held.
+    """
+
+    def first_sights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
+        for batch in batches:
+            if len(seen) > max_keys:
+                seen.clear()
+            fresh = {value: index for index, value in enumerate(batch[key].to_pylist()) if value not in seen}
+            seen.update(fresh)
+            yield batch.take(pa.array(fresh.values(), pa.int64()))
+
+    return rows.mapInArrow(first_sights, rows.schema)
+
+
 def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, very many of which may share one key, to a ``table`` with few rows per key.
 

@@ -8,10 +8,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from codestrata.frames import look_up
+from codestrata.frames import compute_once, look_up
 from codestrata.functions import java, paths
 from codestrata.functions.java import WORD, keyword
 from codestrata.operators import syntax
+from codestrata.operators.blocks import with_blocks
 from codestrata.runtime import deal_by_size
 from codestrata.schemas import CHANGE, FILE
 
@@ -53,6 +54,17 @@ def pieces(codes: DataFrame, type_header: str = _TYPE_HEADER) -> DataFrame:
     )
 
 
+def with_pieces(codes: DataFrame, code: Column, type_header: str = _TYPE_HEADER) -> DataFrame:
+    """Add the ``code`` cut after every brace and semicolon as the list ``texts``, :func:`with_blocks`.
+
+    ``opens_type`` tells of each piece whether it opens a type, and ``types`` lists the blocks of those that do.
+    """
+    cut = compute_once(codes, "texts", F.regexp_extract_all(code, F.lit(r"[^{};]*+[{};]|[^{};]++"), 0))
+    opens_type = F.transform("texts", lambda text: text.endswith("{") & text.rlike(type_header))
+    nested = compute_once(with_blocks(cut, "texts"), "opens_type", opens_type)
+    return compute_once(nested, "types", F.expr("filter(blocks, block -> opens_type[block.open])"))
+
+
 def types(files: DataFrame) -> DataFrame:
     """Each class, interface and enum of the ``.java`` files, numbered in text order, with its file's ``imports``.
 
@@ -111,11 +123,15 @@ def _per_distinct_code(
     return look_up(sources.select(*key, "code_id"), describe(codes), ["code_id"]).drop("code_id")
 
 
-def _marked_pieces(codes: DataFrame) -> DataFrame:
+def _marked_code() -> Column:
     code = F.col("code")
     for mark, pattern in _MARKS.items():
         code = F.regexp_replace(code, pattern, f"$0{mark}")
-    return pieces(codes.withColumn("code", code)).withColumn("opens_method", F.col("text").endswith("\t{"))
+    return code
+
+
+def _marked_pieces(codes: DataFrame) -> DataFrame:
+    return pieces(codes.withColumn("code", _marked_code())).withColumn("opens_method", F.col("text").endswith("\t{"))
 
 
 def _count(character: str, text: Column | str = "text") -> Column:
@@ -159,35 +175,25 @@ def _types(codes: DataFrame) -> DataFrame:
 
 
 def _methods(codes: DataFrame) -> DataFrame:
-    counts = {"n_breaks": _count("\n"), "n_decisions": java.decision_count("text"), "n_empty_catches": _count("\r")}
-    type_name = F.when(F.expr("position = owner.position"), F.regexp_extract("text", _TYPE_HEADER, 2))
-    running = _marked_pieces(codes).withColumns(counts | {"type_name": type_name})
-    running = running.selectExpr(
-        "*",
-        *(f"sum({name}) OVER (PARTITION BY code_id {_SO_FAR}) AS {name}_so_far" for name in counts),
-        *(f"sum({name}) OVER (PARTITION BY code_id) AS {name}_in_all" for name in counts),
-        f"int(count(type_name) OVER (PARTITION BY code_id {_SO_FAR})) AS type_no",
-        f"int(count_if(opens_method) OVER (PARTITION BY code_id {_SO_FAR})) AS method_no",
-    )
-    named = "max(nvl2(type_name, struct(type_no, type_name), NULL)) OVER (PARTITION BY code_id, owner) AS type"
-    in_body = "IF(bool_or(closes), max({0}_so_far), max({0}_in_all)) - min({0}_so_far) AS {0}"
+    def named(block: Column, index: Column) -> Column:
+        name = F.regexp_extract(F.col("texts")[block["open"]], _TYPE_HEADER, 2)
+        return block.withField("type", F.struct((index + 1).alias("type_no"), name.alias("type_name")))
+
+    listed = r"""inline(transform(filter(blocks, block -> endswith(texts[block.open], '\t{')), (block, i) -> struct(
+        i + 1 AS method_no, headers[i] AS header,
+        array_max(filter(types, around -> around.open <= block.open AND block.open < around.close).type) AS type,
+        array_join(slice(texts, block.open + 2, block.close - block.open), '') AS body)))"""
     bodies = (
-        running.selectExpr("*", named)
-        .groupBy("code_id", "block")
-        .agg(
-            F.expr("min(IF(opens_method, method_no, NULL)) AS method_no"),
-            F.min_by("type", "position").alias("type"),
-            *(F.expr(in_body.format(name)) for name in counts),
-        )
+        compute_once(with_pieces(codes, _marked_code()), "types", F.transform("types", named))
+        .transform(compute_once, "headers", F.regexp_extract_all("code", F.lit(java.METHOD_HEADER), 0))
+        .selectExpr("code_id", listed)
     )
-    listed = F.posexplode(F.regexp_extract_all("code", F.lit(java.METHOD_HEADER), 0)).alias("index", "header")
-    headers = codes.select("code_id", listed).withColumn("method_no", F.col("index") + 1)
     name, parameters = (F.regexp_extract("header", java.METHOD_HEADER, group) for group in (1, 2))
     n_parameters = F.when(parameters.rlike(r"\S"), _count(",", _outside_angle_brackets(parameters)) + 1).otherwise(0)
-    return bodies.join(headers, ["code_id", "method_no"]).select(
+    return bodies.select(
         *("code_id", "method_no", name.alias("method_name"), "type.*"),
         n_parameters.cast("int").alias("n_parameters"),
-        (_count("\n", "header") + F.col("n_breaks") + 1).alias("nloc"),
-        (F.col("n_decisions") + 1).alias("ccn"),
-        "n_empty_catches",
+        (_count("\n", "header") + _count("\n", "body") + 1).alias("nloc"),
+        (java.decision_count("body") + 1).alias("ccn"),
+        _count("\r", "body").alias("n_empty_catches"),
     )

@@ -17,9 +17,9 @@ Positions count a file's tokens from 0. Equal files are taken apart once, and ev
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from codestrata.frames import compute_once
+from codestrata.frames import compute_once, thin_out
 from codestrata.functions import java
-from codestrata.runtime import deal_by_size
+from codestrata.runtime import tasks_for
 from codestrata.schemas import CHANGE
 
 # As rows that windows sort, code takes some fifty times the memory of its text.
@@ -58,8 +58,10 @@ def revision_texts(revisions: DataFrame) -> DataFrame:
 
 def distinct_codes(files: DataFrame) -> DataFrame:
     """Each ``code_id`` once with its ``content``, in tasks small enough to take their code apart in memory."""
-    distinct = files.select("code_id", "content").dropDuplicates(["code_id"])
-    return deal_by_size(distinct, ["code_id"], "octet_length(content)", CODE_BYTES_PER_TASK)
+    sizes = files.selectExpr("xxhash64(content)", "octet_length(content) AS size").distinct()
+    n_tasks = tasks_for(files.sparkSession, sizes.agg(F.sum("size")).first()[0], CODE_BYTES_PER_TASK)
+    texts = thin_out(files.select("code_id", "content"), "code_id")
+    return texts.repartition(n_tasks, "code_id").dropDuplicates(["code_id"])
 
 
 def tokenized(files: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """More input must mean more tasks, not larger ones, and no work may be done twice. All code and history is made up."""
 
 import random
+import re
 import uuid
 from unittest import mock
 
@@ -62,6 +63,17 @@ def in_small_tasks(spark, monkeypatch):
     return run
 
 
+@pytest.fixture
+def steps(capsys):
+    """The names of the steps in the physical plan of a frame, last first."""
+
+    def listed(result) -> list[str]:
+        result.explain()
+        return re.findall(r"(?m)^[ :]*[+:]- (?:\*\(\d+\) )?!?(\w+)", capsys.readouterr().out)
+
+    return listed
+
+
 def test_statement_smells_take_more_tasks_for_more_code(files, in_small_tasks):
     assert in_small_tasks(statement_smells, files, "method_name", "smell") == [("f", "magic_number")] * N_FILES
 
@@ -178,3 +190,18 @@ def test_more_windows_are_counted_by_more_tasks(files, in_small_tasks, monkeypat
         found = in_small_tasks(lambda given: clones.code_clones(given, 10), files, "n_tokens", "n_places")
     assert found == [(12, N_FILES)] * N_FILES
     assert list(sized.call_args.args[1].values()) == ["12"]
+
+
+def test_methods_are_measured_without_sorting_their_statements(files, steps):
+    found = declarations.methods(files)
+    assert "Generate" in steps(found) and "Window" not in steps(found)
+    assert rows(found, "method_no", "type_no", "nloc", "ccn") == [(1, 1, 1, 1)] * N_FILES + [(2, 1, 1, 1)] * N_FILES
+
+
+def test_texts_are_sorted_only_after_they_are_dealt_out(spark, steps):
+    copies = frame(spark, "content string", [(code(n % 3),) for n in range(300)])
+    distinct = syntax.distinct_codes(syntax.with_code_id(copies))
+    planned = steps(distinct)
+    assert planned.count("Exchange") == 1
+    assert "Sort" in planned and "Sort" not in planned[planned.index("Exchange") :]
+    assert rows(distinct, "content") == [(code(n),) for n in range(3)]
