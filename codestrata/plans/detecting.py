@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from codestrata.detectors.refactorings import detect_refactorings
 from codestrata.detectors.smells import detect_smells
 from codestrata.frames import Projects, for_projects, look_up
-from codestrata.plans.resuming import UNITS_PER_STEP, process_pending
+from codestrata.plans.resuming import process_pending
 from codestrata.plans.snapshots import waiting_versions
 from codestrata.plans.tables import DerivedTables, open_tables
 from codestrata.runtime import materialize
@@ -25,7 +25,7 @@ def generate_smell_reports(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
-    versions_per_step: int = UNITS_PER_STEP,
+    versions_per_step: int | None = None,
     projects: Projects = None,
 ) -> DataFrame:
     """Detect smells in every source root of every waiting snapshot, into ``generated_smell_reports``.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from codestrata.frames import look_up
 from codestrata.operators.running import overall_sum_before
-from codestrata.runtime import materialize
+from codestrata.runtime import materialize, short_lived_scratch
 from codestrata.sources.warehouse import Warehouse
 
 UNITS_PER_STEP = 5_000
@@ -19,7 +19,7 @@ def process_pending(
     units: DataFrame,
     inputs: DataFrame,
     analyse: Callable[[DataFrame], DataFrame],
-    units_per_step: int = UNITS_PER_STEP,
+    units_per_step: int | None = None,
 ) -> DataFrame:
     """Add ``analyse(the inputs of some units)`` to the table ``name`` until all are done, and return that table.
 
@@ -29,18 +29,25 @@ def process_pending(
 
     Units are taken in order, so a step covers a range of the first key column. That range reaches the scan of
     ``inputs``, which skips the files and row groups outside it.
+
+    Every step has a fixed cost, and scans all inputs if they are not stored in that order. So unless ``units_per_step``
+    is given, the first step takes :data:`UNITS_PER_STEP` and each further one twice as many as the one before. Steps
+    are then logarithmically few, and a stop loses about as much work at most as is already stored.
     """
-    if units_per_step < 1:
+    if units_per_step is not None and units_per_step < 1:
         raise ValueError(f"a step needs at least one unit, got {units_per_step}")
     key = units.columns
     results, finished = warehouse.table(name), warehouse.table(f"{name}_finished", dict(units.dtypes))
     pending = materialize(units.join(finished.read(), key, "left_anti").withColumn("one", F.lit(1)))
     numbered = overall_sum_before(pending, "one", key)
-    planned = materialize(numbered.selectExpr(*key, f"sum_before DIV {units_per_step:d} AS step"))
+    doubling = f"length(bin(sum_before DIV {UNITS_PER_STEP:d} + 1)) - 1"
+    step_no = doubling if units_per_step is None else f"sum_before DIV {units_per_step:d}"
+    planned = materialize(numbered.selectExpr(*key, f"{step_no} AS step"))
     steps = planned.groupBy("step").agg(F.min(key[0]), F.max(key[0])).collect()
     for step, first, last in sorted(steps) or ([] if results.is_written() else [(0, "", "")]):
         chosen = planned.where(F.col("step") == step).drop("step")
         in_range = inputs.where(F.col(key[0]).between(first, last))
-        results.replace(analyse(look_up(in_range, chosen, key, "left_semi")), chosen)
+        with short_lived_scratch(warehouse.spark):
+            results.replace(analyse(look_up(in_range, chosen, key, "left_semi")), chosen)
         finished.upsert(chosen, key)
     return results.read()

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from codestrata.detectors import statements
 from codestrata.frames import Projects, look_up
 from codestrata.operators import clones, declarations, dependencies, hierarchy, lineage, snapshots
-from codestrata.plans.resuming import UNITS_PER_STEP, process_pending
+from codestrata.plans.resuming import process_pending
 from codestrata.plans.tables import DerivedTables
 from codestrata.schemas import VERSION
 from codestrata.sources import records
@@ -83,7 +83,7 @@ def walk_versions(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
-    versions_per_step: int = UNITS_PER_STEP,
+    versions_per_step: int | None = None,
     projects: Projects = None,
 ) -> DataFrame:
     """Measure the packages of every waiting version into ``snapshot_metrics``, resuming after a stop."""

@@ -14,7 +14,7 @@ from codestrata.detectors.variables import variable_changes
 from codestrata.detectors.whole_texts import whole_text_refactorings
 from codestrata.operators import clones, declarations, dependencies, graph_blocks, graphs, hierarchy, matching, syntax
 from codestrata.operators.method_pairs import MethodPairs
-from codestrata.plans import dataset, modelling
+from codestrata.plans import dataset, modelling, resuming
 from codestrata.schemas import EXPORTS
 from codestrata.sources.warehouse import Warehouse
 from tests.building import frame, revision, rows
@@ -205,3 +205,15 @@ def test_texts_are_sorted_only_after_they_are_dealt_out(spark, steps):
     assert planned.count("Exchange") == 1
     assert "Sort" in planned and "Sort" not in planned[planned.index("Exchange") :]
     assert rows(distinct, "content") == [(code(n),) for n in range(3)]
+
+
+def test_a_long_analysis_takes_logarithmically_many_steps(spark, monkeypatch):
+    monkeypatch.setattr(resuming, "UNITS_PER_STEP", 2)
+    units, sizes = frame(spark, "project_name string, version string", [(f"p{n:02}", "1") for n in range(13)]), []
+
+    def analyse(inputs):
+        sizes.append(inputs.count())
+        return inputs
+
+    assert rows(resuming.process_pending(Warehouse(spark), "copied", units, units, analyse)) == rows(units)
+    assert sizes == [2, 4, 7]
