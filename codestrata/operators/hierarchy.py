@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from codestrata.frames import look_up, union_all
 from codestrata.operators import graphs
-from codestrata.runtime import materialize
+from codestrata.runtime import deal_by_size, materialize
 from codestrata.schemas import FILE, VERSION
 
 _IN_OWN_PACKAGE = "concat_ws('.', nullif(java_package, ''), {})"
@@ -21,17 +21,16 @@ def type_hierarchy(types: DataFrame) -> DataFrame:
     parents = materialize(resolve(named, "supertypes", named))
     figures = [
         named.select(*VERSION, "node", "full_name"),
-        parents.selectExpr(*VERSION, "target AS node", "true AS has_child"),
+        parents.groupBy(*VERSION, F.col("target").alias("node")).agg(F.expr("count(*) AS n_children")),
         graphs.shortest_routes(parents, VERSION).selectExpr(*VERSION, "source AS node", "steps"),
     ]
     return (
-        union_all(figures)
-        .select("*", "node.*")
+        deal_by_size(union_all(figures).select("*", "node.*").drop("node"), [*FILE, "type_no"])
         .groupBy(*FILE, "type_no")
         .agg(
             F.expr("max(full_name) AS full_name"),
             F.expr("count_if(steps = 1) AS n_parents"),
-            F.expr("count(has_child) AS n_children"),
+            F.expr("coalesce(sum(n_children), 0) AS n_children"),
             F.expr("count(steps) AS n_ancestors"),
             F.expr("coalesce(max(steps), 0) AS depth"),
         )

@@ -7,6 +7,7 @@ from unittest import mock
 
 import pytest
 
+from codestrata import runtime
 from codestrata.detectors.extractions import extractions
 from codestrata.detectors.signatures import signature_changes
 from codestrata.detectors.statements import statement_smells
@@ -217,3 +218,10 @@ def test_a_long_analysis_takes_logarithmically_many_steps(spark, monkeypatch):
 
     assert rows(resuming.process_pending(Warehouse(spark), "copied", units, units, analyse)) == rows(units)
     assert sizes == [2, 4, 7]
+
+
+def test_more_ancestors_are_counted_by_more_tasks(files, monkeypatch):
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", 4)
+    found = hierarchy.type_hierarchy(declarations.types(files))
+    assert found.rdd.getNumPartitions() == 12
+    assert rows(found, "n_children", "n_ancestors") == [(0, 1)] * (N_FILES - 1) + [(N_FILES - 1, 0)]
