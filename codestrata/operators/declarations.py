@@ -130,11 +130,7 @@ def _marked_code() -> Column:
     return code
 
 
-def _marked_pieces(codes: DataFrame) -> DataFrame:
-    return pieces(codes.withColumn("code", _marked_code())).withColumn("opens_method", F.col("text").endswith("\t{"))
-
-
-def _count(character: str, text: Column | str = "text") -> Column:
+def _count(character: str, text: Column | str) -> Column:
     return (F.length(text) - F.length(F.replace(text, F.lit(character)))).cast("bigint")
 
 
@@ -151,26 +147,23 @@ def _outside_angle_brackets(text: Column) -> Column:
 
 
 def _types(codes: DataFrame) -> DataFrame:
-    directly = F.expr("depth = owner.depth + 1")
-    found = (
-        _marked_pieces(codes)
-        .where("owner IS NOT NULL")
-        .groupBy("code_id", "owner")
-        .agg(
-            F.min_by("text", "position").alias("header"),
-            F.count_if(directly & F.col("opens_method")).alias("n_methods"),
-            F.sum(F.when(directly, _count("\f")).otherwise(0)).alias("n_public_fields"),
-        )
-        .withColumn("type_no", F.expr("row_number() OVER (PARTITION BY code_id ORDER BY owner)"))
-    )
+    listed = """inline(transform(types, (block, i) -> struct(
+        i + 1 AS type_no, texts[block.open] AS header,
+        filter(
+            slice(texts, block.open + 2, block.close - block.open),
+            (text, j) -> depths[block.open + 1 + j] = block.level AND NOT opens_type[block.open + 1 + j]) AS own)))"""
+    package = F.coalesce(java.declared_package("code"), F.lit(""))
+    described = codes.withColumns({"java_package": package, "imports": java.imports("code")})
+    found = with_pieces(described, _marked_code()).selectExpr("code_id", "java_package", "imports", listed)
     kind, name, clauses = (F.regexp_extract("header", _TYPE_HEADER, group) for group in (1, 2, 3))
-    package = F.coalesce(java.declared_package("code"), F.lit("")).alias("java_package")
-    return found.join(codes.select("code_id", package, java.imports("code").alias("imports")), "code_id").select(
+    return found.select(
         *("code_id", "type_no", "java_package"),
         name.alias("type_name"),
         kind.alias("kind"),
         supertypes(clauses).alias("supertypes"),
-        *("n_methods", "n_public_fields", "imports"),
+        F.expr(r"bigint(size(filter(own, text -> endswith(text, '\t{')))) AS n_methods"),
+        _count("\f", F.array_join("own", "")).alias("n_public_fields"),
+        "imports",
     )
 
 

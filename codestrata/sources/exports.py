@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from codestrata import files
 from codestrata.frames import Projects, for_projects, union_all
-from codestrata.runtime import spread
+from codestrata.runtime import spread, tasks_for
 from codestrata.schemas import EXPORTS, FILE, ddl
 
+# Source text takes some ten times its stored size in memory.
+STORED_BYTES_PER_TASK = 4 * 2**20
+
 
 @dataclass(frozen=True)
 class Exports:
@@ -37,8 +40,9 @@ class Exports:
         """The files of ``source_files``, overlaid with those of ``full_sources`` if that export exists."""
         if not files.exists(self.spark, f"{self.path}/full_sources.parquet"):
             return self["source_files"]
-        others = self["source_files"].join(self["full_sources"].select(*FILE), FILE, "left_anti")
-        return self["full_sources"].unionByName(others)
+        n_tasks = tasks_for(self.spark, self.size_in_bytes("source_files"), STORED_BYTES_PER_TASK)
+        dealt = self["source_files"].repartition(n_tasks, *FILE)
+        return self["full_sources"].unionByName(dealt.join(self["full_sources"].select(*FILE), FILE, "left_anti"))
 
     def size_in_bytes(self, name: str) -> int:
         """The stored size of an export."""

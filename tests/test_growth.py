@@ -17,8 +17,9 @@ from codestrata.operators import clones, declarations, dependencies, graph_block
 from codestrata.operators.method_pairs import MethodPairs
 from codestrata.plans import dataset, modelling, resuming
 from codestrata.schemas import EXPORTS
+from codestrata.sources import exports
 from codestrata.sources.warehouse import Warehouse
-from tests.building import frame, revision, rows
+from tests.building import frame, revision, rows, write_exports
 
 N_FILES = 24
 
@@ -225,3 +226,16 @@ def test_more_ancestors_are_counted_by_more_tasks(files, monkeypatch):
     found = hierarchy.type_hierarchy(declarations.types(files))
     assert found.rdd.getNumPartitions() == 12
     assert rows(found, "n_children", "n_ancestors") == [(0, 1)] * (N_FILES - 1) + [(N_FILES - 1, 0)]
+
+
+def test_types_are_measured_without_sorting_their_statements(files, steps):
+    planned = steps(declarations.types(files))
+    assert "Window" not in planned and sum(step.endswith("Join") for step in planned) == 1
+
+
+def test_more_sources_are_overlaid_by_more_tasks(spark, tmp_path, monkeypatch):
+    short = [("ab", "1", f"T{n}.java", "short") for n in range(3)]
+    given = exports.Exports(spark, write_exports(tmp_path, source_files=short, full_sources=[(*short[0][:3], "full")]))
+    monkeypatch.setattr(exports, "STORED_BYTES_PER_TASK", given.size_in_bytes("source_files") // 23, raising=False)
+    assert given.all_sources().rdd.getNumPartitions() >= 23
+    assert rows(given.all_sources(), "content") == [("full",), ("short",), ("short",)]
