@@ -1,15 +1,19 @@
 """The outline of Java code: its types, their statements, and the methods that those lie in.
 
 Input rows are ``(code_id, code)`` with bare code. :func:`split_into_types` takes whole files, and the other functions
-take its result. All windows and groups lie within one ``code_id``, so no group is larger than one file.
+take its result. Each row is taken apart on its own, without a shuffle or a sort.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from codestrata.frames import compute_once
 from codestrata.functions import java
 from codestrata.functions.java import ANNOTATION, TYPE_ARGUMENTS, WORD, WORD_CHARACTER, WORD_END, WORD_START, keyword
 from codestrata.operators import declarations
+from codestrata.operators.blocks import outside, with_blocks
 
 LONG_STATEMENT_CHARACTERS = 120
 LONG_IDENTIFIER_CHARACTERS = 30
@@ -30,15 +34,15 @@ _PARAMETER_NAME = rf"{WORD_START}({WORD})\s?(?:,|\z)"
 _SWITCH_ON_TYPE_CODE = rf"{keyword('switch')}\s?\([^()]*(?i:type|kind)(?:\(\))?\s?\)"
 
 
-def _count(pattern: str, text: Column | str = "text") -> Column:
+def _count(pattern: str, text: Column | str) -> Column:
     return F.regexp_count(text, F.lit(pattern))
 
 
-def _has(pattern: str, text: Column | str = "text") -> Column:
+def _has(pattern: str, text: Column | str) -> Column:
     return F.rlike(text, F.lit(pattern))
 
 
-def _mentions(word: str, text: Column | str = "text") -> Column:
+def _mentions(word: str, text: Column | str) -> Column:
     """Whether ``word`` is a token of the text. The plain search spares most statements the pattern."""
     return F.contains(text, F.lit(word)) & _has(keyword(word), text)
 
@@ -48,123 +52,151 @@ def split_into_types(files: DataFrame) -> DataFrame:
 
     A type's code is its own text without the types inside it. It shares the file's package and imports.
     """
-    owned = declarations.pieces(files, _TYPE_HEADER).where("owner IS NOT NULL")
-    types = owned.groupBy("code_id", "owner").agg(
-        F.expr("array_join(sort_array(collect_list(struct(position, text))).text, '') AS code")
-    )
-    shared = java.declared_package("code").alias("declared_package"), java.imports("code").alias("imports")
-    return types.join(files.select("code_id", *shared), "code_id").selectExpr(
-        "code_id AS file_id", "struct(code_id, owner.position) AS code_id", "code", "declared_package", "imports"
+    shared = {"declared_package": java.declared_package("code"), "imports": java.imports("code")}
+    inner = "filter(types, other -> block.open < other.open AND other.open < block.close)"
+    own = outside("texts", "block.open - 1", "block.close + 1", f"{inner}.open", f"{inner}.close")
+    listed = f"inline(transform(types, block -> struct(block.open AS position, array_join({own}, '') AS code)))"
+    return (
+        declarations.with_pieces(files.withColumns(shared), F.col("code"), _TYPE_HEADER)
+        .selectExpr("code_id", *shared, listed)
+        .selectExpr("code_id AS file_id", "struct(code_id, position) AS code_id", "code", *shared)
     )
 
 
-def statements(codes: DataFrame) -> DataFrame:
-    """The code cut after every ``{``, ``}`` and ``;``, each piece with its brace ``depth``.
+def members(codes: DataFrame) -> DataFrame:
+    """Figures for each method, and one row with a null ``method_name`` for the rest of its type.
 
-    The first piece of a block has the block's ``header``. ``has_default`` and ``n_cases`` tell of the labels that the
-    block itself holds. ``method`` is the outermost method around the piece, null outside any.
+    Methods with the same body have the same ``fingerprint``. ``n_used_fields`` counts the fields of its own type that
+    a method names, and ``n_foreign_members`` the members that it uses of its most used parameter.
     """
-    in_file = "OVER (PARTITION BY code_id ORDER BY position ROWS UNBOUNDED PRECEDING)"
-    at_depth = "OVER (PARTITION BY code_id, depth ORDER BY position ROWS UNBOUNDED PRECEDING)"
-    in_block = "OVER (PARTITION BY code_id, block)"
-    step = "int(endswith(text, '{')) - int(endswith(text, '}'))"
+    body, header, is_method = F.col("body"), F.col("texts")[0], F.col("method_name").isNotNull()
 
-    cut = F.regexp_extract_all("code", F.lit(r"\s?([^{};]*[{};]|[^{};]+)"))
-    pieces = codes.select("code_id", F.posexplode(cut).alias("position", "text")).selectExpr(
-        "*",
-        f"sum({step}) {in_file} - ({step}) AS depth",
-        "lag(IF(endswith(text, '{'), text, NULL)) OVER (PARTITION BY code_id ORDER BY position) AS header",
-    )
-    blocks = pieces.withColumns(
-        {
-            "block": F.expr(f"max(nvl2(header, position, NULL)) {at_depth}"),
-            "name": F.regexp_extract("header", java.METHOD_HEADER, 1),
-            "is_default": _mentions("default") & _has(r"default\s?(?::|->)"),
-            "n_labels": _count(keyword("case")),
-        }
-    ).selectExpr(
-        "*",
-        f"max(position) {in_block} AS block_end",
-        f"bool_or(is_default) {in_block} AS has_default",
-        f"sum(n_labels) {in_block} AS n_cases",
-    )
+    def n_statements(is_possible: Column, condition: Callable[[Column], Column]) -> Column:
+        return F.when(is_possible, F.size(F.filter("statements", condition)))
 
-    # Of all methods begun so far, the one that ends last is the outermost that can still be open.
-    begun = blocks.withColumn("last", F.expr(f"max(IF(name <> '', struct(block_end, block, name), NULL)) {in_file}"))
-    method = "IF(last.block_end >= position, last, NULL) AS method"
-    return begun.selectExpr("code_id", "position", "text", "depth", "header", "has_default", "n_cases", method)
+    def is_condition(text: Column) -> Column:
+        return _mentions("if", text) | _mentions("while", text)
 
+    def is_complex(text: Column) -> Column:
+        return is_condition(text) & (_count(r"&&|\|\|", text) >= COMPLEX_CONDITION_OPERATORS)
 
-def members(codes: DataFrame) -> DataFrame:
-    """Figures for each method, and one row with a null ``method_name`` for the rest of its type.
+    def ends_empty_catch(text: Column, at: Column) -> Column:
+        is_first = F.col("depths")[at + 1] == F.col("depths")[at] + 1
+        return (text == "}") & is_first & _mentions("catch", F.col("texts")[at])
 
-    Methods with the same body have the same ``fingerprint``. ``n_used_fields`` counts the fields of its own type that
-    a method names, and ``n_foreign_members`` the members that it uses of its most used parameter.
-    """
-    plain = F.regexp_replace("text", ANNOTATION, "")
-    declares = F.expr("method IS NULL AND depth = 1 AND endswith(text, ';')")
-    is_field = declares & _has(_FIELD, plain)
-    own_header = F.expr("IF(position = method.block, header, NULL)")
-    with_header = F.concat_ws(" ", own_header, "text")
-    parameters = F.regexp_replace(F.regexp_extract(own_header, java.METHOD_HEADER, 2), TYPE_ARGUMENTS, "")
-    is_condition = _mentions("if") | _mentions("while")
+    def lacks_default(switch: Column) -> Column:
+        return ~F.exists(switch["own"], lambda text: _mentions("default", text) & _has(r"default\s?(?::|->)", text))
+
+    def is_on_type_code(switch: Column) -> Column:
+        n_cases = _count(keyword("case"), F.array_join(switch["own"], "\n"))
+        return _has(_SWITCH_ON_TYPE_CODE, switch["header"]) & (n_cases >= TYPE_SWITCH_CASES)
+
+    parameters = F.regexp_replace(F.regexp_extract(header, java.METHOD_HEADER, 2), TYPE_ARGUMENTS, "")
+    uses_parameter = F.expr("exists(parameter_names, name -> contains(body, name || '.'))")
+    accesses = F.when(uses_parameter, F.array_distinct(F.regexp_extract_all(body, F.lit(_MEMBER_ACCESS), 0)))
+    uses_per_parameter = "transform(parameter_names, name -> size(filter(accesses, a -> startswith(a, name || '.'))))"
+    names_field = is_method & F.expr("exists(declared, each -> each.field <> '' AND contains(body, each.field))")
+    used_fields = F.array_intersect(F.regexp_extract_all(body, F.lit(_OWN_NAME)), "declared.field")
+    not_final = F.array_join(F.filter("statements", lambda text: ~_mentions("final", text)), "\n")
+    refusal = "UnsupportedOperationException"
     counts = {
-        "n_parameters": _count(r"[^,\s][^,]*", parameters),
-        "n_public_headers": _mentions("public", own_header),
-        "n_lines": java.code_lines("text"),
-        "n_decisions": java.decision_count("text"),
-        "n_fields": is_field,
-        "n_open_fields": is_field & _mentions("public") & ~_mentions("final"),
-        "n_long_statements": F.length("text") > LONG_STATEMENT_CHARACTERS,
-        "n_long_identifiers": _count(_LONG_DECLARED_NAME, with_header),
-        "n_magic_numbers": F.when(~_mentions("final"), _count(_MAGIC_NUMBER)),
-        "n_complex_conditions": is_condition & (_count(r"&&|\|\|") >= COMPLEX_CONDITION_OPERATORS),
-        "n_empty_catches": (F.col("text") == "}") & _mentions("catch", "header"),
-        "n_switches_without_default": ~F.col("has_default") & _mentions("switch", "header"),
-        "n_type_switches": (F.col("n_cases") >= TYPE_SWITCH_CASES) & _has(_SWITCH_ON_TYPE_CODE, "header"),
-        "n_type_tests": is_condition & _mentions("instanceof"),
-        "n_refusals": _mentions("UnsupportedOperationException") & _mentions("throw"),
+        "n_parameters": _count(r"[^,\s][^,]*", "parameters"),
+        "n_public_headers": _mentions("public", header),
+        "n_lines": java.code_lines(body),
+        "n_decisions": java.decision_count(body),
+        "n_fields": F.when(~is_method, F.expr("size(array_remove(declared.field, ''))")),
+        "n_open_fields": F.when(~is_method, F.expr("size(filter(declared, each -> each.field <> '' AND each.open))")),
+        "n_long_statements": F.size(F.filter("statements", lambda text: F.length(text) > LONG_STATEMENT_CHARACTERS)),
+        "n_long_identifiers": _count(_LONG_DECLARED_NAME, F.concat_ws(" ", header, body)),
+        "n_magic_numbers": _count(_MAGIC_NUMBER, F.when(body.contains("final"), not_final).otherwise(body)),
+        "n_complex_conditions": n_statements(body.contains("&&") | body.contains("||"), is_complex),
+        "n_empty_catches": F.when(body.contains("catch"), F.size(F.filter("statements", ends_empty_catch))),
+        "n_switches_without_default": F.array_size(F.filter("switches", lacks_default)),
+        "n_type_switches": F.array_size(F.filter("switches", is_on_type_code)),
+        "n_type_tests": n_statements(
+            body.contains("instanceof"), lambda text: _mentions("instanceof", text) & is_condition(text)
+        ),
+        "n_refusals": n_statements(
+            body.contains(refusal), lambda text: _mentions(refusal, text) & _mentions("throw", text)
+        ),
+        "n_used_fields": F.when(names_field, F.size(used_fields)),
+        "n_foreign_members": F.when(F.col("accesses").isNotNull(), F.expr(f"array_max({uses_per_parameter})")),
     }
-    abstract_method = F.when(declares & ~is_field, F.nullif(F.regexp_extract(plain, _OWN_CALL, 1), F.lit("")))
     # By convention only constructors are capitalised, and only their calls matter.
-    constructor_calls = F.when(_has(r"\A\p{Lu}", "method.name"), F.regexp_extract_all("text", F.lit(_OWN_CALL)))
-    body = F.expr("nvl2(method, text, NULL)")
-    names = {
-        "fields": F.when(is_field, F.array(F.regexp_extract(plain, _FIELD, 1))),
-        "parameters": F.regexp_extract_all(parameters, F.lit(_PARAMETER_NAME)),
-        "own_names": F.regexp_extract_all(body, F.lit(_OWN_NAME)),
-        "accesses": F.regexp_extract_all(body, F.lit(_MEMBER_ACCESS), 0),
-    }
-    used_fields = "array_intersect(own_names, max(fields) OVER (PARTITION BY code_id))"
-    uses_per_parameter = "transform(parameters, name -> size(filter(accesses, used -> startswith(used, name || '.'))))"
+    calls = F.when(_has(r"\A\p{Lu}", "method_name"), F.regexp_extract_all(body, F.lit(_OWN_CALL))).otherwise(F.array())
     return (
-        statements(codes)
+        _member_texts(codes)
+        .withColumn("statements", F.expr("slice(texts, 2, size(texts))"))
+        .withColumns({"body": F.array_join("statements", "\n"), "parameters": parameters})
+        .withColumn("parameter_names", F.regexp_extract_all("parameters", F.lit(_PARAMETER_NAME)))
+        .withColumn("accesses", accesses)
+        .transform(compute_once, "switches", F.when(F.concat(header, body).contains("switch"), _switches()))
         .select(
             "code_id",
-            "method",
-            *(count.cast("int").alias(name) for name, count in counts.items()),
-            *(listed.alias(name) for name, listed in names.items()),
-            abstract_method.alias("abstract_method"),
-            constructor_calls.alias("calls"),
-            F.expr("xxhash64(position - method.block, text) AS fingerprint"),
-        )
-        .groupBy("code_id", "method")
-        .agg(
-            *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts),
-            *(F.expr(f"array_distinct(flatten(collect_list({name}))) AS {name}") for name in names),
-            F.expr("collect_list(abstract_method) AS abstract_methods"),
-            F.expr("flatten(collect_list(calls)) AS calls"),
-            F.expr("bit_xor(fingerprint) AS fingerprint"),
-        )
-        .selectExpr(
-            f"* EXCEPT (method, {', '.join(names)})",
-            "method.name AS method_name",
-            f"size({used_fields}) AS n_used_fields",
-            f"coalesce(array_max({uses_per_parameter}), 0) AS n_foreign_members",
+            "method_name",
+            *(F.coalesce(count.cast("bigint"), F.lit(0)).alias(name) for name, count in counts.items()),
+            F.expr("IF(method_name IS NULL, array_remove(declared.method, ''), array()) AS abstract_methods"),
+            calls.alias("calls"),
+            F.xxhash64(body).alias("fingerprint"),
         )
     )
 
 
+def _member_texts(codes: DataFrame) -> DataFrame:
+    """The ``texts`` of each outermost method and of the rest of its type, cut after every brace and semicolon.
+
+    The first text is the method's header, or empty for the rest. ``depths`` counts the braces open before each, and
+    ``declared`` lists the type's fields and its methods without a body.
+    """
+
+    def as_method(block: Column) -> Column:
+        # A method that is never closed ends where the next such block opens.
+        cut_off = F.coalesce(F.get("unclosed", block["level"]), F.size("texts") - 1)
+        last = F.when(block["close"] < F.size("texts"), block["close"]).otherwise(cut_off)
+        name = F.regexp_extract(F.col("texts")[block["open"]], java.METHOD_HEADER, 1)
+        return F.struct(name.alias("name"), (block["open"] + 1).alias("first"), last.alias("last"))
+
+    def declaration(text: Column, plain: Column) -> Column:
+        method = F.when(_has(_FIELD, plain), "").otherwise(F.regexp_extract(plain, _OWN_CALL, 1))
+        is_open = _mentions("public", text) & ~_mentions("final", text)
+        field = F.regexp_extract(plain, _FIELD, 1)
+        return F.struct(field.alias("field"), method.alias("method"), is_open.alias("open"))
+
+    cut = F.regexp_extract_all("code", F.lit(r"\s?([^{};]*[{};]|[^{};]+)"))
+    methods = F.filter(F.transform("blocks", as_method), lambda each: (each["name"] != "") & (each.first <= each.last))
+    bounds = ("-1", "size(texts)", "methods.first", "methods.last")
+    texts, depths = outside("texts", *bounds), outside("depths", *bounds)
+    rest = f"(string(NULL) AS method_name, array_prepend({texts}, '') AS texts, array_prepend({depths}, 0) AS depths)"
+    declaring = F.expr("filter(rest.texts, (text, at) -> rest.depths[at] = 1 AND endswith(text, ';'))")
+    plain = F.transform(declaring, lambda text: F.regexp_replace(text, ANNOTATION, ""))
+    outermost = """transform(filter(methods, (method, k) -> k = 0 OR ends[k - 1] < method.first), method -> struct(
+        method.name AS method_name,
+        slice(texts, method.first, method.last - method.first + 2) AS texts,
+        slice(depths, method.first, method.last - method.first + 2) AS depths))"""
+    return (
+        with_blocks(compute_once(codes, "texts", cut), "texts")
+        .transform(compute_once, "unclosed", F.expr("filter(blocks, block -> block.close = size(texts)).open"))
+        .transform(compute_once, "methods", methods)
+        .transform(compute_once, "ends", F.sort_array("methods.last"))
+        .transform(compute_once, "rest", F.expr(rest))
+        .transform(compute_once, "declared", F.zip_with(declaring, plain, declaration))
+        .selectExpr("code_id", "declared", f"inline(concat(array(rest), {outermost}))")
+    )
+
+
+def _switches() -> Column:
+    """The ``header`` of each switch among a member's ``texts``, with the statements that its ``own`` block holds."""
+
+    def switch(header: Column, at: Column) -> Column:
+        depths, depth = F.col("depths"), F.col("depths")[at]
+        n_inside = F.array_position(F.array_append(F.slice(depths, at + 2, F.size(depths)), depth), depth) - 1
+        own = F.filter(F.slice("texts", at + 2, n_inside.cast("int")), lambda _, i: depths[at + 1 + i] == depth + 1)
+        found = F.struct(header.alias("header"), own.alias("own"))
+        return F.when(header.endswith("{") & _mentions("switch", header), found)
+
+    return F.filter(F.transform("texts", switch), lambda each: F.array_size(each["own"]) > 0)
+
+
 def declared_types(codes: DataFrame) -> DataFrame:
     """Each type, with its supertypes, its imports and the capitalised names that it mentions."""
     clauses = F.regexp_replace(

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from codestrata.detectors import outline
 from codestrata.detectors.rules import Rule, apply_rules, feature_names
-from codestrata.frames import look_up, string_array, union_all, with_totals
-from codestrata.functions import paths
-from codestrata.operators import graphs, snapshots
-from codestrata.runtime import in_parallel, materialize, materialize_all, task_count
+from codestrata.frames import compute_once, look_up, string_array, union_all, with_totals
+from codestrata.functions import java, paths
+from codestrata.operators import graphs, snapshots, syntax
+from codestrata.runtime import in_parallel, materialize, materialize_all
 from codestrata.schemas import VERSION
 from codestrata.sources.smell_reports import LEVELS
 
@@ -107,15 +107,12 @@ def detect_smells(files: DataFrame) -> DataFrame:
     Files under no source root are not analysed.
     """
     rooted = snapshots.assign_source_roots(files.drop("content")).where("source_root IS NOT NULL")
-    sources = materialize(snapshots.java_code(files).withColumn("code_id", F.sha2("code", 256)))
-    distinct_files = sources.select("code_id", "code").dropDuplicates(["code_id"])
-    # Outlining costs far more than the size of the code suggests, so its tasks must not be merged by size.
-    n_tasks = task_count(files.sparkSession)
-    split = materialize(outline.split_into_types(distinct_files.repartition(n_tasks, "code_id")))
-    codes = split.repartition(n_tasks, "code_id")
-    placed = sources.drop("code").withColumnRenamed("code_id", "file_id").join(rooted, [*VERSION, "path"])
+    sources = materialize(syntax.with_code_id(files.where(paths.has_java_extension("path")).fillna({"content": ""})))
+    codes = compute_once(syntax.distinct_codes(sources), "code", java.bare_code("content")).drop("content")
+    split = materialize(outline.split_into_types(codes))
+    placed = sources.drop("content").withColumnRenamed("code_id", "file_id").join(rooted, [*VERSION, "path"])
     placed = look_up(placed, split.select("file_id", "code_id"), ["file_id"], "left")
-    placed, members, declared = materialize_all(placed, outline.members(codes), outline.declared_types(codes))
+    placed, members, declared = materialize_all(placed, outline.members(split), outline.declared_types(split))
 
     types = materialize(_types(placed, members, declared))
     uses = materialize(_uses(types))

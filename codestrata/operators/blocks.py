@@ -39,3 +39,17 @@ def with_blocks(
         .transform(compute_once, "braces", F.expr(matched))
         .selectExpr(*rows.columns, f"inline(array(struct({blocks} AS blocks, {depths} AS depths)))")
     )
+
+
+def between(values: str, before: str, after: str) -> str:
+    """SQL for the part of one of a file's lists that lies strictly between two positions."""
+    return f"slice({values}, {before} + 2, greatest({after} - ({before}) - 1, 0))"
+
+
+def outside(values: str, before: str, after: str, firsts: str, lasts: str) -> str:
+    """:func:`between`, without the stretches from each of the ascending ``firsts`` through its one of ``lasts``.
+
+    The stretches may lie in one another.
+    """
+    ends, starts = f"array_prepend(sort_array({lasts}), {before})", f"array_append({firsts}, {after})"
+    return f"flatten(zip_with({ends}, {starts}, (ended, begun) -> {between(values, 'ended', 'begun')}))"

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from codestrata.frames import compute_once, look_up
 from codestrata.functions import paths
-from codestrata.operators import syntax
+from codestrata.operators import blocks, syntax
 from codestrata.runtime import materialize, materialize_measuring, session_defaults, tasks_for
 from codestrata.schemas import FILE, VERSION
 
@@ -57,7 +57,7 @@ def code_clones(files: DataFrame, window_tokens: int = WINDOW_TOKENS) -> DataFra
 def _bodies(sources: DataFrame, window_tokens: int) -> DataFrame:
     """Per distinct code, each outermost method that is long enough, with its ``windows`` and its tokens' ``lines``."""
     wanted = f"filter(methods, method -> NOT method.is_nested AND method.close - method.open > {window_tokens:d})"
-    tokens, lines = (syntax.between(values, "method.open", "method.close") for values in ("tokens", "lines"))
+    tokens, lines = (blocks.between(values, "method.open", "method.close") for values in ("tokens", "lines"))
     body = f"""struct(method.method_no, tokens[method.name_at] AS method_name, {lines} AS lines,
         transform({tokens}, token -> xxhash64(token)) AS hashes)"""
     window = f"slice(hashes, start, {window_tokens:d})"

@@ -1,6 +1,6 @@
-"""The types and methods that Java files declare, found by matching braces with running sums.
+"""The types and methods that Java files declare, found by matching braces.
 
-Equal files are taken apart once. Every window and group lies within one file.
+Equal files are taken apart once, each within its own row.
 """
 
 from collections.abc import Callable, Sequence
@@ -26,32 +26,6 @@ _MARKS = {
     "\r": rf"{keyword('catch')}\s?\([^()]*+\)\s?(?=\{{\s?\}})",
     "\f": rf"{keyword('public')}(?=[^({{=;]*+[=;])",
 }
-_SO_FAR = "ORDER BY position ROWS UNBOUNDED PRECEDING"
-
-
-def pieces(codes: DataFrame, type_header: str = _TYPE_HEADER) -> DataFrame:
-    """Each ``code`` cut after every brace and semicolon, into pieces of ``text`` with their ``position``.
-
-    ``depth`` counts the braces open before a piece. ``block`` is the position of the piece that opens the innermost
-    braces, and ``owner`` the position and depth of the one that opens the innermost type; an opening piece belongs
-    to what it opens. Whatever is never closed runs to the end of the file.
-    """
-    step = "int(opens) - int(closes)"
-    cut = F.regexp_extract_all("code", F.lit(r"[^{};]*+[{};]|[^{};]++"), 0)
-    innermost = f"max(IF(opens, struct(position, opens_type), NULL)) OVER (PARTITION BY code_id, level {_SO_FAR})"
-    type_step = "int(opens_type) - int(closes_type)"
-    owner = f"max(IF(opens_type, struct(position, depth), NULL)) OVER (PARTITION BY code_id, type_level {_SO_FAR})"
-    return (
-        codes.select("code_id", F.posexplode(cut).alias("position", "text"))
-        .selectExpr("*", "endswith(text, '{') AS opens", "endswith(text, '}') AS closes")
-        .withColumn("opens_type", F.col("opens") & F.col("text").rlike(type_header))
-        .selectExpr("*", f"sum({step}) OVER (PARTITION BY code_id {_SO_FAR}) - ({step}) AS depth")
-        .selectExpr("*", "depth + int(opens) AS level")
-        .selectExpr("*", f"{innermost} AS opener")
-        .selectExpr("*", "closes AND opener.opens_type IS TRUE AS closes_type")
-        .selectExpr("*", f"sum({type_step}) OVER (PARTITION BY code_id {_SO_FAR}) + int(closes_type) AS type_level")
-        .selectExpr("code_id", "position", "text", "closes", "depth", "opener.position AS block", f"{owner} AS owner")
-    )
 
 
 def with_pieces(codes: DataFrame, code: Column, type_header: str = _TYPE_HEADER) -> DataFrame:

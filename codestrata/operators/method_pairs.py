@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from codestrata.frames import compute_once, look_up, union_all
 from codestrata.functions import java, paths
 from codestrata.operators import declarations, matching, syntax
+from codestrata.operators.blocks import between
 from codestrata.operators.matching import SIDES
-from codestrata.operators.syntax import between
 from codestrata.runtime import deal_by_size, materialize
 from codestrata.schemas import CHANGE, COMMIT
 

@@ -146,11 +146,6 @@ def revision_spans(revisions: DataFrame) -> DataFrame:
     return with_spans(tokenized(revision_texts(revisions))).drop("lines")
 
 
-def between(values: str, before: str, after: str) -> str:
-    """SQL for the part of one of a file's lists that lies strictly between two positions."""
-    return f"slice({values}, {before} + 2, greatest({after} - ({before}) - 1, 0))"
-
-
 def _plain_mark(token: Column) -> Column:
     word = F.coalesce(*(F.when(token.isin(*words), mark) for mark, words in _KEYWORDS.items()), F.lit("w"))
     return F.when(token.isin(*"(){};.,=>]"), token).when(token.rlike(rf"\A{java.WORD_CHARACTER}"), word).otherwise("?")

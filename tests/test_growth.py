@@ -8,6 +8,7 @@ from unittest import mock
 import pytest
 
 from codestrata import runtime
+from codestrata.detectors import outline
 from codestrata.detectors.extractions import extractions
 from codestrata.detectors.signatures import signature_changes
 from codestrata.detectors.statements import statement_smells
@@ -239,3 +240,18 @@ def test_more_sources_are_overlaid_by_more_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(exports, "STORED_BYTES_PER_TASK", given.size_in_bytes("source_files") // 23, raising=False)
     assert given.all_sources().rdd.getNumPartitions() >= 23
     assert rows(given.all_sources(), "content") == [("full",), ("short",), ("short",)]
+
+
+def test_members_are_outlined_within_the_row_of_their_file(spark, steps):
+    text = """class A { int n; class In { void g() { } } void f(int p) { switch (p) { case 2: switch (n) { default: } }
+try { run(new T() { void h() { } }); } catch (E e) { } } abstract void i(); void cut() { if (n) { n = 7;"""
+    found = outline.members(outline.split_into_types(frame(spark, "code_id string, code string", [("a", text)])))
+    assert "Generate" in steps(found) and not {"Exchange", "Sort", "Window"} & set(steps(found))
+    figures = ("n_switches_without_default", "n_empty_catches", "n_used_fields", "n_fields", "abstract_methods")
+    assert rows(found, "method_name", *figures) == [
+        (None, 0, 0, 0, 0, []),
+        (None, 0, 0, 0, 1, ["i"]),
+        ("cut", 0, 0, 1, 0, []),
+        ("f", 1, 1, 1, 0, []),
+        ("g", 0, 0, 0, 0, []),
+    ]
