@@ -60,10 +60,10 @@ def _relocations(kept: DataFrame) -> DataFrame:
         [part(f"{side}.path") for side in SIDES] for part in (paths.folder_below_root, paths.source_root)
     )
     outers = kept.selectExpr(*COMMIT, "old.id AS outer", "new.id AS outer_after")
-    placed = look_up(
-        kept.selectExpr("*", "(old.id.file_no, old.outer_no AS type_no) AS outer"), outers, [*COMMIT, "outer"], "left"
-    )
     is_top_level = F.expr("old.outer_no IS NULL AND new.outer_no IS NULL")
+    stays = is_top_level & F.expr("old.path <=> new.path AND old.type_name <=> new.type_name")
+    doubtful = kept.where(~stays).selectExpr("*", "(old.id.file_no, old.outer_no AS type_no) AS outer")
+    placed = look_up(doubtful, outers, [*COMMIT, "outer"], "left")
     leaves_package = F.ltrim(packages[0], F.lit("/")) != F.ltrim(packages[1], F.lit("/"))
     leaves_outer = F.expr("(outer_after.file_no = new.id.file_no AND outer_after.type_no = new.outer_no) IS NOT TRUE")
     judged = placed.withColumns(

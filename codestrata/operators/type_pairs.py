@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from codestrata.frames import union_all
 from codestrata.operators import matching
 from codestrata.operators.matching import SIDES
-from codestrata.runtime import materialize
+from codestrata.runtime import deal_by_size, materialize
 from codestrata.schemas import CHANGE, COMMIT
 
 ALIKE = matching.Similarity(matching.SHARE_OF_LARGER, 0.5, strictly=True)
+ELEMENTS_PER_TASK = 2**20
 
 _IN_FILE = f"PARTITION BY {', '.join(CHANGE)}"
 _ELEMENTS = """array_union(
@@ -23,30 +23,31 @@ def type_pairs(types: DataFrame) -> DataFrame:
     revision, types are paired by name in text order, and so are the two that are named like their file. The others are
     paired across the commit if more than half of their names and statements are the same, the most similar first.
     """
-    described = materialize(
-        types.selectExpr("*", "struct(file_no, type.type_no) AS id").selectExpr(
-            *(*CHANGE, "is_new", "id", "stem", f"{_ELEMENTS} AS elements"),
-            "struct(id, path, method_names, type.*) AS type",
-        )
+    described = types.selectExpr("*", "struct(file_no, type.type_no) AS id").selectExpr(
+        *CHANGE, "is_new", "stem", f"{_ELEMENTS} AS elements", "struct(id, path, method_names, type.*) AS type"
+    )
+    by_name = materialize(_pair_by_name(deal_by_size(described, CHANGE, "size(elements)", ELEMENTS_PER_TASK)))
+    alone = by_name.where("old IS NULL OR new IS NULL").selectExpr(
+        *COMMIT, "old IS NULL AS is_new", "coalesce(old.id, new.id) AS id", "coalesce(old, new) AS type", "elements"
     )
-    stayed = materialize(_pair_by_name(described))
-    moved = matching.pair_by_similarity(matching.unpaired(described, stayed, COMMIT), COMMIT, ALIKE)
-    pairs = union_all([stayed, moved.drop("similarity")])
+    pairs = matching.pair_by_similarity(alone, COMMIT, ALIKE).drop("similarity")
     for side, own in SIDES.items():
-        ends = described.where(own).selectExpr(*COMMIT, f"id AS {side}", "type")
+        ends = alone.where(own).selectExpr(*COMMIT, f"id AS {side}", "type")
         pairs = pairs.join(ends, [*COMMIT, side], "full").drop(side).withColumnRenamed("type", side)
-    return materialize(pairs)
+    return materialize(pairs).unionByName(by_name.where("old IS NOT NULL AND new IS NOT NULL").drop("elements"))
 
 
 def _pair_by_name(types: DataFrame) -> DataFrame:
+    """Each type as ``old`` or ``new``, beside its partner if it has one, and else with its ``elements``."""
     by_name = f"OVER ({_IN_FILE}, type.type_name)"
     is_renamed_with_file = f"type.type_name <=> stem AND min(is_new) {by_name} = max(is_new) {by_name}"
     return (
-        types.repartition(*CHANGE)
-        .selectExpr(*CHANGE, "is_new", "id", f"IF({is_renamed_with_file}, '', type.type_name) AS key")
-        .selectExpr("*", f"row_number() OVER ({_IN_FILE}, key, is_new ORDER BY id) AS rank")
+        types.selectExpr("*", f"IF({is_renamed_with_file}, '', type.type_name) AS key")
+        .selectExpr("*", f"row_number() OVER ({_IN_FILE}, key, is_new ORDER BY type.id) AS rank")
         .groupBy(*CHANGE, "key", "rank")
-        .agg(*(F.expr(f"min(IF({own}, id, NULL)) AS {side}") for side, own in SIDES.items()))
-        .where("old IS NOT NULL AND new IS NOT NULL")
-        .select(*COMMIT, *SIDES)
+        .agg(
+            *(F.expr(f"first(IF({own}, type, NULL), true) AS {side}") for side, own in SIDES.items()),
+            F.expr("IF(count(*) = 1, first(elements), NULL) AS elements"),
+        )
+        .select(*COMMIT, *SIDES, "elements")
     )

@@ -16,6 +16,7 @@ from codestrata.detectors.variables import variable_changes
 from codestrata.detectors.whole_texts import whole_text_refactorings
 from codestrata.operators import clones, declarations, dependencies, graph_blocks, graphs, hierarchy, matching, syntax
 from codestrata.operators.method_pairs import MethodPairs
+from codestrata.operators.type_pairs import type_pairs
 from codestrata.plans import dataset, modelling, resuming
 from codestrata.schemas import EXPORTS
 from codestrata.sources import exports
@@ -77,6 +78,14 @@ def steps(capsys):
     return listed
 
 
+@pytest.fixture
+def stored(monkeypatch):
+    """The intermediate results that are written during the test."""
+    results, store = [], runtime._stored
+    monkeypatch.setattr(runtime, "_stored", lambda *given: results.append(store(*given)) or results[-1])
+    return results
+
+
 def test_statement_smells_take_more_tasks_for_more_code(files, in_small_tasks):
     assert in_small_tasks(statement_smells, files, "method_name", "smell") == [("f", "magic_number")] * N_FILES
 
@@ -255,3 +264,10 @@ try { run(new T() { void h() { } }); } catch (E e) { } } abstract void i(); void
         ("f", 1, 1, 1, 0, []),
         ("g", 0, 0, 0, 0, []),
     ]
+
+
+def test_types_that_keep_their_name_take_part_in_no_join(revised, stored):
+    found = type_pairs(MethodPairs(revised("T0 extends T0 {", "T0 extends T0 { class Added { }")).types())
+    names = rows(found.selectExpr("old.type_name AS old", "new.type_name AS new"))
+    assert names == [(None, "Added"), *sorted((f"T{n}", f"T{n}") for n in range(N_FILES))]
+    assert rows(stored[-1], "new.type_name") == [("Added",)]
