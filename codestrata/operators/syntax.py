@@ -14,11 +14,14 @@ token has a one-character *mark*. All marks of a file form a short string, on wh
 Positions count a file's tokens from 0. Equal files are taken apart once, and every window lies within one file.
 """
 
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from codestrata.frames import compute_once, thin_out
 from codestrata.functions import java
+from codestrata.operators.blocks import between, with_blocks
 from codestrata.runtime import tasks_for
 from codestrata.schemas import CHANGE
 
@@ -99,46 +102,36 @@ def with_spans(codes: DataFrame) -> DataFrame:
     the last token. A method also has ``name_at``, ``is_nested`` in another, and the ``type_no`` in whose body it stands
     directly, if any. A type has ``kind_at``, and the positions of the names ``declared`` directly in its body.
     """
-    numbered = token_rows(codes).where(f"{OPENS} OR {CLOSES} OR mark IN ('M', 'C', 'D')").selectExpr(
-        *("code_id", "at", "mark", f"sum(int({OPENS}) - int({CLOSES})) {SO_FAR} + int({CLOSES}) AS depth"),
-        f"struct(int(count_if(mark = 'M') {SO_FAR}) AS no, max(IF(mark = 'M', at, NULL)) {SO_FAR} AS at) AS method",
-        f"struct(int(count_if(mark = 'C') {SO_FAR}) AS no, max(IF(mark = 'C', at, NULL)) {SO_FAR} AS at) AS type",
-    )
-    # A method's brace also visits the level around it, to learn which block it stands in.
-    visits = f"explode(IF({OPENS_METHOD}, array(false, true), array(false))) AS is_guest"
-    opener = f"IF({OPENS} AND NOT is_guest, struct(at, IF({OPENS_TYPE}, type.no, NULL) AS type_no), NULL)"
-    in_level = "OVER (PARTITION BY code_id, depth - int(is_guest) ORDER BY at ROWS UNBOUNDED PRECEDING)"
-    blocks = (
-        numbered.where("mark NOT IN ('M', 'C')")
-        .selectExpr("*", visits)
-        .selectExpr("*", f"last({opener}, true) {in_level} AS block")
-        .groupBy("code_id", F.expr("IF(is_guest, at, block.at) AS open"))
-        .agg(
-            F.expr(f"coalesce(max(IF({CLOSES}, at, NULL)), {2**31 - 1}) AS close"),
-            *(F.expr(f"max(IF({OPENS_METHOD}, method.{part}, NULL)) AS method_{part}") for part in ("no", "at")),
-            *(F.expr(f"max(IF({OPENS_TYPE}, type.{part}, NULL)) AS type_{part}") for part in ("no", "at")),
-            F.expr("max(IF(is_guest, block.type_no, NULL)) AS owner_no"),
-            F.expr("collect_list(IF(mark = 'D' AND block.type_no > 0, at, NULL)) AS declared"),
-        )
-        .where("method_no IS NOT NULL OR type_no IS NOT NULL")
-    )
-    earlier = "OVER (PARTITION BY code_id ORDER BY open ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    method = "struct(method_no, method_at AS name_at, open, close, is_nested, owner_no AS type_no)"
-    type_ = "struct(type_no, type_at AS kind_at, open, close, declared)"
-    spans = (
-        blocks.withColumn("is_nested", F.expr(f"(max(nvl2(method_no, close, NULL)) {earlier} > open) IS TRUE"))
-        .groupBy("code_id")
-        .agg(
-            F.expr(f"sort_array(collect_list(nvl2(method_no, {method}, NULL))) AS methods"),
-            F.expr(f"sort_array(collect_list(nvl2(type_no, {type_}, NULL))) AS types"),
-        )
-    )
 
-    def closed(span: Column) -> Column:
-        return span.withField("close", F.least(span["close"], F.size("tokens")))
-
-    joined = compute_once(codes.join(spans, "code_id"), "methods", F.transform("methods", closed))
-    return compute_once(joined, "types", F.transform("types", closed))
+    def spans(opens: str, announcing: str, *more: str) -> Column:
+        """Each block that such a brace opens, with the position ``at`` of the mark that announces it."""
+        close = "coalesce(get(landmarks, block.close).at, size(tokens)) AS close"
+        parts = ", ".join(["head.at AS at", "landmarks[block.open].at AS open", close, "block.level AS level", *more])
+        heads = f"filter(landmarks, each -> each.mark = '{announcing}')"
+        bodies = f"filter(blocks, block -> landmarks[block.open].{opens})"
+        return F.expr(f"zip_with({heads}, {bodies}, (head, block) -> struct({parts}))")
+
+    landmarks = "transform(marks, (mark, at) -> IF(contains('{}TBXMCD', mark), struct(at AS at, mark AS mark), NULL))"
+    declared = f"""filter({between("landmarks", "block.open", "block.close")},
+        (each, i) -> each.mark = 'D' AND depths[block.open + 1 + i] = block.level).at AS declared"""
+    # A method lies in no other if as many methods have ended before it as have begun.
+    methods = """transform(methods, (method, k) -> struct(
+        k + 1 AS method_no, method.at AS name_at, method.open AS open, method.close AS close,
+        k > 0 AND ends[k - 1] > method.open AS is_nested,
+        array_max(transform(types, (type, i) -> IF(
+            type.level = method.level - 1 AND type.open < method.open AND method.open < type.close, i + 1, NULL
+        ))) AS type_no))"""
+    types = """transform(types, (type, i) -> struct(
+        i + 1 AS type_no, type.at AS kind_at, type.open AS open, type.close AS close, type.declared AS declared))"""
+    return (
+        compute_once(codes, "landmarks", F.expr(f"array_compact({landmarks})"))
+        .transform(with_blocks, "landmarks", f"part.{OPENS}", f"part.{CLOSES}")
+        .transform(compute_once, "methods", spans(OPENS_METHOD, "M"))
+        .transform(compute_once, "types", spans(OPENS_TYPE, "C", declared))
+        .where("size(methods) + size(types) > 0")
+        .transform(compute_once, "ends", F.sort_array("methods.close"))
+        .selectExpr(*codes.columns, f"inline(array(struct({methods} AS methods, {types} AS types)))")
+    )
 
 
 def revision_spans(revisions: DataFrame) -> DataFrame:
@@ -147,5 +140,12 @@ def revision_spans(revisions: DataFrame) -> DataFrame:
 
 
 def _plain_mark(token: Column) -> Column:
-    word = F.coalesce(*(F.when(token.isin(*words), mark) for mark, words in _KEYWORDS.items()), F.lit("w"))
-    return F.when(token.isin(*"(){};.,=>]"), token).when(token.rlike(rf"\A{java.WORD_CHARACTER}"), word).otherwise("?")
+    """The cheap tests come first, so that few tokens meet the pattern."""
+    keyword = F.coalesce(*(F.when(token.isin(*words), mark) for mark, words in _KEYWORDS.items()))
+    is_plain_word = ((token >= "a") & (token < "{")) | ((token >= "A") & (token < "["))
+    return (
+        F.when(F.lit("(){};.,=>]").contains(token), token)
+        .when(token.isin(*chain(*_KEYWORDS.values())), keyword)
+        .when(is_plain_word | token.rlike(rf"\A{java.WORD_CHARACTER}"), "w")
+        .otherwise("?")
+    )

@@ -271,3 +271,12 @@ def test_types_that_keep_their_name_take_part_in_no_join(revised, stored):
     names = rows(found.selectExpr("old.type_name AS old", "new.type_name AS new"))
     assert names == [(None, "Added"), *sorted((f"T{n}", f"T{n}") for n in range(N_FILES))]
     assert rows(stored[-1], "new.type_name") == [("Added",)]
+
+
+def test_spans_are_found_in_one_pass_over_the_tokens(spark, steps):
+    text = "} class A { int n; void f() { new T() { void g() { int m; } }; } enum B { X; void h() {"
+    spans = syntax.with_spans(syntax.tokenized(syntax.with_code_id(frame(spark, "content string", [(text,)]))))
+    assert "Generate" in steps(spans) and not [step for step in steps(spans) if step.endswith(("Join", "Window"))]
+    methods = spans.selectExpr("tokens", "inline(methods)").selectExpr("tokens[name_at]", "is_nested", "type_no")
+    assert rows(methods) == [("f", False, 1), ("g", True, None), ("h", False, 2)]
+    assert rows(spans.selectExpr("inline(types)")) == [(1, 1, 3, 39, [5]), (2, 29, 31, 39, [])]
