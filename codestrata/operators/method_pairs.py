@@ -10,7 +10,7 @@ from codestrata.functions import java, paths
 from codestrata.operators import declarations, matching, syntax
 from codestrata.operators.blocks import between
 from codestrata.operators.matching import SIDES
-from codestrata.runtime import deal_by_size, materialize
+from codestrata.runtime import materialize
 from codestrata.schemas import CHANGE, COMMIT
 
 PAIR = [*COMMIT, "old_file_no", "old_method_no"]
@@ -25,10 +25,14 @@ _REFACTORING = f"""CASE
     WHEN array_contains(new.supertypes, old.type_name) THEN 'push_down_method'
     ELSE 'move_method' END"""
 
-# Of one revision's methods with one name: no overload, other type or renamed constructor competes for either.
-_WITHOUT_RIVALS = """size(olds) = 1 AND size(news) = 1
-    AND get(olds, 0).method.type_name <=> get(news, 0).method.type_name
-    AND get(olds, 0).method.in_main_type <=> get(news, 0).method.in_main_type"""
+# Of a revision's methods in order of name, this one and the next are the only two with theirs, one from each side. No
+# other type or renamed constructor competes for either.
+_WITHOUT_RIVALS = """NOT each.is_new AND get(methods, i + 1).is_new IS TRUE
+    AND methods[i + 1].method.name = each.method.name
+    AND get(methods, i - 1).method.name IS DISTINCT FROM each.method.name
+    AND get(methods, i + 2).method.name IS DISTINCT FROM each.method.name
+    AND methods[i + 1].method.type_name <=> each.method.type_name
+    AND methods[i + 1].method.in_main_type <=> each.method.in_main_type"""
 _SIMILARITY = "coalesce(try_divide(size(array_intersect({0}, {1})), size(array_union({0}, {1}))), 0) AS similarity"
 
 # No token holds a line feed, so runs of tokens are written one to a line.
@@ -63,7 +67,7 @@ class MethodPairs:
     """
 
     def __init__(self, revisions: DataFrame, spans: DataFrame | None = None):
-        self._texts = syntax.revision_texts(revisions)
+        self._revisions = revisions
         self._spans = syntax.revision_spans(revisions) if spans is None else spans
 
     def matches(self) -> DataFrame:
@@ -95,7 +99,8 @@ class MethodPairs:
         own = compute_once(listed, "own", F.expr("filter(methods, method -> method.type_no = type.type_no)"))
         hashed = "transform(flatten(own.statements), statement -> xxhash64(statement)) AS statements"
         described = own.selectExpr("code_id", "type", "own.name AS method_names", hashed)
-        return look_up(self._texts.select(*CHANGE, "is_new", "path", _stem(), "code_id"), described, ["code_id"])
+        texts = syntax.revision_texts(self._revisions).withColumn("stem", _stem("path"))
+        return look_up(texts.select(*CHANGE, "is_new", "path", "stem", "code_id"), described, ["code_id"])
 
     @cached_property
     def _fetched(self) -> DataFrame:
@@ -129,27 +134,43 @@ class MethodPairs:
 
     @cached_property
     def _namesakes(self) -> DataFrame:
-        """Per revision and name, the lists ``olds`` and ``news`` of each ``method``, with hashes for its code."""
-        members = self._outlines.selectExpr("code_id", "types", "inline(methods)").selectExpr(
-            *("code_id", "method_no", "type_no", "name"),
-            *(f"types[type_no - 1].{name} AS {name}" for name in ("type_name", "supertypes")),
-            "xxhash64(slice(after_name, 1, int(array_position(after_name, ')')))) AS parameters_hash",
-            "xxhash64(before_name, '', after_name, body_hash, types[type_no - 1].attributes) AS digest",
-            "transform(statements, statement -> xxhash64(statement)) AS elements",
+        """Per revision, the pairs that are ``certain`` by their names, and each other method as ``undecided``.
+
+        The methods of a text travel as one list, with hashes for their code, and meet in the row of their revision.
+        """
+        hashed = """transform(methods, each -> struct(
+            each.method_no AS method_no, each.type_no AS type_no, each.name AS name,
+            xxhash64(slice(each.after_name, 1, int(array_position(each.after_name, ')')))) AS parameters_hash,
+            xxhash64(
+                each.before_name, '', each.after_name, each.body_hash, types[each.type_no - 1].attributes) AS digest,
+            transform(each.statements, statement -> xxhash64(statement)) AS elements))"""
+        brief = f"struct({hashed} AS methods, types.type_name AS type_names, types.supertypes AS supertypes)"
+        briefs = self._outlines.selectExpr("code_id", brief)
+        met = self._revisions.select(
+            *CHANGE,
+            *(syntax.code_id(text).alias(f"{side}_id") for side, text in zip(SIDES, ("text_before", "text_after"))),
+            *(_stem(f"{side}_path").alias(f"{side}_stem") for side in SIDES),
+        )
+        for side in SIDES:
+            met = look_up(met, briefs.toDF(f"{side}_id", side), [f"{side}_id"], "left")
+        by_name = "sort_array(transform(methods, (each, i) -> struct(each.method.name AS name, i AS i)))"
+        similarity = _SIMILARITY.format("each.elements", "methods[i + 1].elements")
+        pair = f"struct({similarity}, each.method AS old, methods[i + 1].method AS new)"
+        return materialize(
+            compute_once(met, "methods", F.concat(*map(_placed_methods, SIDES)))
+            .transform(compute_once, "methods", F.expr(f"transform({by_name}, each -> methods[each.i])"))
+            .transform(compute_once, "leads", F.expr(f"transform(methods, (each, i) -> {_WITHOUT_RIVALS})"))
+            .selectExpr(
+                *CHANGE,
+                f"array_compact(transform(methods, (each, i) -> IF(leads[i], {pair}, NULL))) AS certain",
+                "filter(methods, (each, i) -> NOT leads[i] AND get(leads, i - 1) IS NOT TRUE) AS undecided",
+            )
         )
-        method = """struct(file_no, method_no, code_id, type_no, name, type_name, supertypes, parameters_hash, digest,
-            type_name <=> stem AS in_main_type, name = type_name AS is_constructor) AS method"""
-        placed = look_up(self._texts.select(*CHANGE, "is_new", "code_id", _stem()), members, ["code_id"])
-        dealt = deal_by_size(placed.selectExpr(*CHANGE, "is_new", "elements", method), CHANGE)
-        sides = (f"collect_list(IF({own}, struct(elements, method), NULL)) AS {side}s" for side, own in SIDES.items())
-        return materialize(dealt.groupBy(*CHANGE, "method.name").agg(*map(F.expr, sides)).drop("name"))
 
     @cached_property
     def _undecided(self) -> DataFrame:
         """Each ``method`` whose name alone does not give it a partner."""
-        groups = self._namesakes.where(f"NOT ({_WITHOUT_RIVALS})")
-        sides = groups.selectExpr(*CHANGE, "stack(2, false, olds, true, news) AS (is_new, methods)")
-        methods = sides.selectExpr(*CHANGE, "is_new", "inline(methods)")
+        methods = self._namesakes.selectExpr(*CHANGE, "inline(undecided)")
         return materialize(methods.selectExpr("*", "struct(file_no, method.method_no) AS id"))
 
     @cached_property
@@ -169,16 +190,23 @@ class MethodPairs:
         for side, own in SIDES.items():
             described = self._undecided.where(own).selectExpr(*COMMIT, f"id AS {side}", "method")
             pairs = pairs.join(described, [*COMMIT, side]).drop(side).withColumnRenamed("method", side)
-        certain = self._namesakes.where(_WITHOUT_RIVALS).selectExpr(
-            *COMMIT,
-            _SIMILARITY.format(*(f"get({side}s, 0).elements" for side in SIDES)),
-            *(f"get({side}s, 0).method AS {side}" for side in SIDES),
-        )
-        return materialize(pairs).unionByName(certain)
+        return materialize(pairs).unionByName(self._namesakes.selectExpr(*COMMIT, "inline(certain)"))
+
+
+def _placed_methods(side: str) -> Column:
+    """Each ``method`` of one side of a revision, with the hashes of its statements as ``elements``."""
+    type_name = f"{side}.type_names[each.type_no - 1]"
+    method = f"""struct(
+        file_no AS file_no, each.method_no AS method_no, {side}_id AS code_id, each.type_no AS type_no,
+        each.name AS name, {type_name} AS type_name, {side}.supertypes[each.type_no - 1] AS supertypes,
+        each.parameters_hash AS parameters_hash, each.digest AS digest,
+        {type_name} <=> {side}_stem AS in_main_type, each.name = {type_name} AS is_constructor)"""
+    placed = f"struct({side == 'new'} AS is_new, each.elements AS elements, {method} AS method)"
+    return F.expr(f"coalesce(transform({side}.methods, each -> {placed}), array())")
 
 
-def _stem() -> Column:
-    return F.regexp_replace(paths.file_name("path"), r"\.[^.]*\z", "").alias("stem")
+def _stem(path: str) -> Column:
+    return F.regexp_replace(paths.file_name(path), r"\.[^.]*\z", "")
 
 
 def _tokens_between(before: Column, after: Column) -> Column:

@@ -48,9 +48,14 @@ _STRUCTURE = {
 }
 
 
+def code_id(content: str) -> Column:
+    """What equal texts share, and no others."""
+    return F.unhex(F.sha2(content, 256))
+
+
 def with_code_id(files: DataFrame) -> DataFrame:
     """Add ``code_id``, which files with equal ``content`` share. Files without content are left out."""
-    return files.where("content IS NOT NULL").withColumn("code_id", F.unhex(F.sha2("content", 256)))
+    return files.where("content IS NOT NULL").withColumn("code_id", code_id("content"))
 
 
 def revision_texts(revisions: DataFrame) -> DataFrame:

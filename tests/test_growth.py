@@ -280,3 +280,11 @@ def test_spans_are_found_in_one_pass_over_the_tokens(spark, steps):
     methods = spans.selectExpr("tokens", "inline(methods)").selectExpr("tokens[name_at]", "is_nested", "type_no")
     assert rows(methods) == [("f", False, 1), ("g", True, None), ("h", False, 2)]
     assert rows(spans.selectExpr("inline(types)")) == [(1, 1, 3, 39, [5]), (2, 29, 31, 39, [])]
+
+
+def test_untouched_methods_are_never_stored_one_by_one(spark, stored):
+    before = code(0).replace("void g() { }", " ".join(f"void g{n}() {{ step{n}(); }}" for n in range(50)))
+    edit = revision("h", 0, "T0.java", "T0.java", before, before.replace("a = 1; run(a", "b = 1; run(b"))
+    found = variable_changes(MethodPairs(frame(spark, EXPORTS["file_revisions"], [edit])).edited)
+    assert rows(found, "refactoring_type", "old_names", "new_names") == [("rename_variable", "a", "b")]
+    assert max(result.count() for result in stored) == 2
