@@ -28,12 +28,14 @@ def code_clones(files: DataFrame, window_tokens: int = WINDOW_TOKENS) -> DataFra
     sources = syntax.with_code_id(files.where(paths.has_java_extension("path")))
     placed = look_up(sources.select(*FILE, "code_id"), _bodies(sources, window_tokens), ["code_id"])
     numbered = placed.drop("code_id").withColumn("body", F.monotonically_increasing_id())
-    bodies, n_windows = materialize_measuring(numbered, "sum(size(windows))")
+    n_starts = f"size(hashes) - {window_tokens:d} + 1"
+    bodies, n_windows = materialize_measuring(numbered, f"sum({n_starts})")
     n_tasks = tasks_for(files.sparkSession, n_windows, WINDOWS_PER_TASK)
 
-    dealt = bodies.repartition(n_tasks, "body")
-    windows = dealt.selectExpr(*VERSION, "body", "posexplode(windows) AS (start, window)").selectExpr(
-        "body", "start", "xxhash64(project_name, version, window.wide) AS wide", "window.narrow"
+    # Windows take several times the room of their tokens, so they only come into being in the tasks that count them.
+    dealt, window = bodies.repartition(n_tasks, "body"), f"slice(hashes, start + 1, {window_tokens:d})"
+    windows = dealt.selectExpr(*VERSION, "body", "hashes", f"explode(sequence(0, {n_starts} - 1)) AS start").selectExpr(
+        "body", "start", f"xxhash64(project_name, version, xxhash64({window})) AS wide", f"hash({window}) AS narrow"
     )
     repeated = windows.groupBy("wide", "narrow").agg(F.expr("count(*) AS n_places")).where("n_places > 1")
     in_order = "OVER (PARTITION BY body ORDER BY start)"
@@ -55,14 +57,10 @@ def code_clones(files: DataFrame, window_tokens: int = WINDOW_TOKENS) -> DataFra
 
 
 def _bodies(sources: DataFrame, window_tokens: int) -> DataFrame:
-    """Per distinct code, each outermost method that is long enough, with its ``windows`` and its tokens' ``lines``."""
+    """Per distinct code, each outermost method that is long enough, with its tokens' ``hashes`` and ``lines``."""
     wanted = f"filter(methods, method -> NOT method.is_nested AND method.close - method.open > {window_tokens:d})"
     tokens, lines = (blocks.between(values, "method.open", "method.close") for values in ("tokens", "lines"))
     body = f"""struct(method.method_no, tokens[method.name_at] AS method_name, {lines} AS lines,
         transform({tokens}, token -> xxhash64(token)) AS hashes)"""
-    window = f"slice(hashes, start, {window_tokens:d})"
-    starts = f"sequence(1, size(hashes) - {window_tokens:d} + 1)"
-    windows = f"transform({starts}, start -> struct(xxhash64({window}) AS wide, hash({window}) AS narrow))"
     spans = compute_once(syntax.with_spans(syntax.tokenized(sources)), "lines", F.col("lines"))
-    bodies = spans.selectExpr("code_id", f"inline(transform({wanted}, method -> {body}))")
-    return bodies.selectExpr("* EXCEPT (hashes)", f"{windows} AS windows")
+    return spans.selectExpr("code_id", f"inline(transform({wanted}, method -> {body}))")

@@ -288,3 +288,8 @@ def test_untouched_methods_are_never_stored_one_by_one(spark, stored):
     found = variable_changes(MethodPairs(frame(spark, EXPORTS["file_revisions"], [edit])).edited)
     assert rows(found, "refactoring_type", "old_names", "new_names") == [("rename_variable", "a", "b")]
     assert max(result.count() for result in stored) == 2
+
+
+def test_windows_are_neither_joined_to_their_files_nor_stored(files, stored):
+    assert rows(clones.code_clones(files, 10), "n_tokens", "n_places") == [(12, N_FILES)] * N_FILES
+    assert {kind for _, kind in stored[0].dtypes if kind.startswith("array")} == {"array<int>", "array<bigint>"}
