@@ -51,14 +51,18 @@ def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[...
 
 
 def build_parser(modules: Sequence[ModuleType] = _JOB_MODULES) -> argparse.ArgumentParser:
-    """A parser whose subcommands and help texts come from the jobs' signatures and docstrings."""
+    """A parser whose subcommands and help texts come from the jobs' signatures and docstrings.
+
+    Keyword-only parameters take what one job hands to another, and get no argument.
+    """
     parser = argparse.ArgumentParser(prog="codestrata", description="Run one job on a folder of tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs(modules).items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            _add_parameter(command, parameter)
+            if parameter.kind is not parameter.KEYWORD_ONLY:
+                _add_parameter(command, parameter)
         command.add_argument("--output", help="write the whole result to this new Parquet folder")
         command.add_argument("--show", type=int, default=20, help="rows to print without --output (default: 20)")
     return parser

@@ -33,7 +33,7 @@ def package_refactorings(changes: DataFrame, commits: DataFrame) -> DataFrame:
     """
     named = changes.withColumns({name: _if_class(name) for name in ("old_path", "new_path")})
     events = each_once(named.where("coalesce(old_path, new_path) IS NOT NULL"), "old_path", "new_path")
-    events = materialize(look_up(events, commits, COMMIT))
+    events = materialize(_without_later_edits(look_up(events, commits, COMMIT)))
     moves = (
         events.where(paths.folder_below_root("old_path") != paths.folder_below_root("new_path"))
         .withColumns({"folder": paths.folder("old_path"), "target": paths.folder("new_path")})
@@ -49,6 +49,16 @@ def _if_class(path: str) -> Column:
     return F.when(paths.names_a_class(path), F.col(path))
 
 
+def _without_later_edits(events: DataFrame) -> DataFrame:
+    """Of a class's edits in place keep only the first, which shows that it was there. They change no folder's size.
+
+    All other events tie for the first rank and stay. Spark applies the limit before the shuffle too.
+    """
+    order = "IF(old_path = new_path, commit_seq, NULL)"
+    rank = F.expr(f"rank() OVER (PARTITION BY project_name, old_path, new_path ORDER BY {order})")
+    return events.withColumn("rank", rank).where("rank = 1").drop("rank")
+
+
 def _folder_sizes(events: DataFrame) -> DataFrame:
     """The ``n_classes`` of each folder after each ``commit_seq`` that touches it.
 

@@ -17,7 +17,7 @@ from codestrata.functions.java import ANNOTATION, TYPE_ARGUMENTS, WORD, WORD_END
 from codestrata.keyfilter import maybe_among
 from codestrata.operators.changes import each_once, java_changes
 from codestrata.runtime import materialize
-from codestrata.schemas import COMMIT
+from codestrata.schemas import CHANGE, COMMIT
 
 _ACCESS_MODIFIERS = ("public", "protected", "private")
 _OTHER_MODIFIERS = ("static", "final", "abstract", "synchronized", "volatile", "transient", "default")
@@ -45,6 +45,8 @@ _CALL = rf"{WORD_START}({WORD})\s?\("
 # What must stand elsewhere if a declaration's value was extracted from there or inlined there.
 _CONTENT = f"regexp_replace(value, '^return |;? ?{_GAP}?$', '')"
 
+_MENTIONS_INTERFACE = "contains(diff, 'interface ') OR contains(diff, ' implements ')"
+
 _HUNK = [*COMMIT, "path", "hunk_no"]
 _CHANGED = "{before.name} in {before.path}"
 _MOVED = "{before.name} from {before.path} to {after.path}"
@@ -143,7 +145,11 @@ def detect_refactorings(changes: DataFrame, commits: DataFrame | None = None) ->
     """The refactorings in the changes of Java files, as type, detail and path for each commit.
 
     Repeated changes count once. Whole packages are judged only if ``commits`` gives each commit's ``commit_seq``.
+    ``changes`` is evaluated once, so it may be the result of a join.
     """
+    of_java = changes.where(paths.has_java_extension("old_path") | paths.has_java_extension("new_path"))
+    changes = materialize(of_java.select(*CHANGE, "old_path", "new_path", "diff"))
+    of_whole_types = materialize(changes.where(f"old_path <> new_path OR {_MENTIONS_INTERFACE}"))
     declared = materialize(_declarations(changes))
     by_name = materialize(_sides(declared, [*_HUNK, "kind", "name"]))
     edited = by_name.where("n_before = 1 AND n_after = 1").withColumn(
@@ -166,7 +172,7 @@ def detect_refactorings(changes: DataFrame, commits: DataFrame | None = None) ->
     unmatched = lone.where("replaces_code").join(renamed_names, [*_HUNK, "name"], "left_anti")
 
     found = [
-        _file_refactorings(changes),
+        _file_refactorings(of_whole_types),
         apply_rules(edited, EDIT_RULES, *COMMIT, "before.path"),
         apply_rules(renamed, RENAME_RULES, *COMMIT, "before.path"),
         apply_rules(moved, MOVE_RULES, *COMMIT, "before.path"),
@@ -174,7 +180,7 @@ def detect_refactorings(changes: DataFrame, commits: DataFrame | None = None) ->
         apply_rules(moved_by_body, RENAMING_MOVE_RULES, *COMMIT, "before.path"),
         apply_rules(unmatched, EXTRACTION_RULES, *COMMIT, "path"),
         _distant_extractions(whole_methods, changes),
-        _extracted_interfaces(changes),
+        _extracted_interfaces(of_whole_types),
     ]
     if commits is not None:
         found.append(package_refactorings(changes, commits))
@@ -230,7 +236,7 @@ def _extracted_interfaces(changes: DataFrame) -> DataFrame:
     names = F.when(F.col("old_path").isNull(), declared).otherwise(F.array_except(supertypes("+"), supertypes("-")))
     named = (
         java_changes(changes)
-        .where("contains(diff, 'interface ') OR contains(diff, ' implements ')")
+        .where(_MENTIONS_INTERFACE)
         .withColumn("name", F.explode(names))
         .groupBy(*COMMIT, "name")
         .agg(F.expr("min(new_path) FILTER (WHERE old_path IS NULL) AS created"), F.expr("min(old_path) AS path"))

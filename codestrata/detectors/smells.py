@@ -106,8 +106,9 @@ def detect_smells(files: DataFrame) -> DataFrame:
 
     Files under no source root are not analysed.
     """
-    rooted = snapshots.assign_source_roots(files.drop("content")).where("source_root IS NOT NULL")
-    sources = materialize(syntax.with_code_id(files.where(paths.has_java_extension("path")).fillna({"content": ""})))
+    named = materialize(syntax.with_code_id(files.where(paths.is_named_java("path")).fillna({"content": ""})))
+    rooted = snapshots.assign_source_roots(named.drop("content")).where("source_root IS NOT NULL")
+    sources = named.where(paths.has_java_extension("path"))
     codes = compute_once(syntax.distinct_codes(sources), "code", java.bare_code("content")).drop("content")
     split = materialize(outline.split_into_types(codes))
     placed = sources.drop("content").withColumnRenamed("code_id", "file_id").join(rooted, [*VERSION, "path"])

@@ -27,13 +27,16 @@ def generate_smell_reports(
     warehouse_dir: str | None = None,
     versions_per_step: int | None = None,
     projects: Projects = None,
+    *,
+    waiting: DataFrame | None = None,
 ) -> DataFrame:
     """Detect smells in every source root of every waiting snapshot, into ``generated_smell_reports``.
 
-    After a stop, versions that were finished are not analysed again.
+    After a stop, versions that were finished are not analysed again. A caller that already has the projects'
+    :func:`waiting_versions` can pass them as ``waiting``.
     """
     tables = DerivedTables(spark, source_dir, projects)
-    versions, sources = waiting_versions(tables), tables.exports.documents("source_files")
+    versions, sources = waiting or waiting_versions(tables), tables.exports.documents("source_files")
 
     def analyse(files: DataFrame) -> DataFrame:
         return smell_reports.as_reports(materialize(detect_smells(files)))

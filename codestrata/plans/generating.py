@@ -29,6 +29,7 @@ def generate_and_load(
     chosen = declared_projects(Exports(spark, source_dir), names)
     tables, warehouse = DerivedTables(spark, source_dir, names), Warehouse(spark, warehouse_dir)
     arguments = {"spark": spark, "source_dir": source_dir, "warehouse_dir": warehouse.path, "projects": names}
+    waiting = materialize(snapshots.waiting_versions(tables))
 
     def load(name: str, outside: DataFrame, generated: DataFrame, covered: DataFrame) -> None:
         rows = outside.unionByName(look_up(generated, covered.distinct(), covered.columns, "left_anti"))
@@ -36,11 +37,12 @@ def generate_and_load(
 
     def load_metrics() -> None:
         outside = materialize(tables.static_metrics)
-        load("static_metrics", outside, snapshots.walk_versions(**arguments), outside.select(*VERSION))
+        load("static_metrics", outside, snapshots.walk_versions(**arguments, waiting=waiting), outside.select(*VERSION))
 
     def load_smells() -> None:
         covered = tables.exports["smell_reports"].select(*VERSION)
-        load("designite_smells", tables.designite_smells, detecting.generate_smell_reports(**arguments), covered)
+        generated = detecting.generate_smell_reports(**arguments, waiting=waiting)
+        load("designite_smells", tables.designite_smells, generated, covered)
 
     def load_refactorings() -> None:
         counted = materialize(refactoring_reports.newest_entries(refactoring_reports.read(tables.exports)))

@@ -85,10 +85,15 @@ def walk_versions(
     warehouse_dir: str | None = None,
     versions_per_step: int | None = None,
     projects: Projects = None,
+    *,
+    waiting: DataFrame | None = None,
 ) -> DataFrame:
-    """Measure the packages of every waiting version into ``snapshot_metrics``, resuming after a stop."""
+    """Measure the packages of every waiting version into ``snapshot_metrics``, resuming after a stop.
+
+    A caller that already has the projects' :func:`waiting_versions` can pass them as ``waiting``.
+    """
     tables = DerivedTables(spark, source_dir, projects)
-    versions, sources = waiting_versions(tables), tables.exports.documents("source_files")
+    versions, sources = waiting or waiting_versions(tables), tables.exports.documents("source_files")
 
     def measure(files: DataFrame) -> DataFrame:
         return snapshots.package_metrics(snapshots.file_metrics(files))

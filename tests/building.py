@@ -1,8 +1,9 @@
 """Building small inputs and reading small results. All projects, people and code in the tests are made up."""
 
+import io
 import json
 import uuid
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from unittest import mock
@@ -10,7 +11,7 @@ from unittest import mock
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 
 from codestrata import files
 from codestrata.schemas import EXPORTS, Schema, ddl, declare
@@ -127,3 +128,20 @@ def stopping_before(fragment: str, after: int = 0):
 
     with mock.patch.object(files, "create_marker", create_or_stop), pytest.raises(Exception, match="stopped for"):
         yield
+
+
+@contextmanager
+def written_plans():
+    """A list that, once the block has ended, holds the physical plan of every frame written in it."""
+    plans = []
+    with mock.patch.object(DataFrameWriter, "__init__", autospec=True, side_effect=DataFrameWriter.__init__) as writer:
+        yield plans
+    for call in writer.call_args_list:
+        with redirect_stdout(io.StringIO()) as printed:
+            call.args[1].explain("formatted")
+        plans.append(printed.getvalue())
+
+
+def n_scans(plans: list[str], fragment: str) -> int:
+    """How often the plans scan a path with ``fragment`` in it."""
+    return sum(line.startswith("Location:") and fragment in line for plan in plans for line in plan.splitlines())

@@ -343,6 +343,34 @@ def test_a_package_is_refactored_by_the_commit_that_empties_it(spark):
     assert refactorings.DETECTED >= set(ARCHITECTURAL_REFACTORINGS) & set(REFACTORING_TYPES)
 
 
+def test_only_the_earliest_edit_tells_whether_a_class_was_there_before(spark):
+    a, b, moved = (f"s/java/{name}.java" for name in ("p/A", "p/B", "q/A"))
+    history = {"2": (None, b), "3": (b, b), "4": (b, None), "5": (a, moved), "6": (None, None)}
+    first_edits = {"no other edit": {}, "edit before": {"1": (b, b)}, "edit of unknown order": {"?": (b, b)}}
+    changes = [
+        change(sha, 1, *move, project)
+        for project, first_edit in first_edits.items()
+        for sha, move in (history | first_edit).items()
+    ]
+    order = [(project, sha, int(sha) if sha.isdigit() else None) for project in first_edits for sha in "?123456"]
+    found = refactorings.detect_refactorings(
+        frame(spark, EXPORTS["modified_files"], changes * 2),
+        frame(spark, "project_name string, commit_hash string, commit_seq bigint", order),
+    )
+    assert rows(found, "project_name", "commit_hash", "refactoring_type") == [
+        ("edit before", "5", "Move Class"),
+        ("edit of unknown order", "5", "Move Class"),
+        ("no other edit", "5", "Change Package"),
+        ("no other edit", "5", "Move Class"),
+    ]
+
+
+def test_a_file_that_only_ends_in_java_marks_a_source_root_but_is_not_analysed(spark):
+    texts = {"s/java/org/p/Notjava": "class N { }", "s/java/x/A.java": "class A { }", "s/java/x/B.java": None, None: ""}
+    found = smells.detect_smells(frame(spark, EXPORTS["source_files"], [("ab", "1", *file) for file in texts.items()]))
+    assert set(rows(found, "source_root", "type_name")) == {("s/java/", None), ("s/java/", "A")}
+
+
 def test_refactoring_reports_cover_the_main_branch_of_declared_projects(spark, tmp_path, warehouse_dir):
     commits = [commit(str(i), i) for i in range(1200)] + [
         commit("side", 1, in_main_branch=False),

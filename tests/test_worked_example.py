@@ -11,7 +11,7 @@ from codestrata.cli import jobs
 from codestrata.operators.columns import widen
 from codestrata.plans import dataset, features, generating
 from codestrata.sources.warehouse import Warehouse
-from tests.building import change, commit, issue, rows, tag_log, write_exports
+from tests.building import change, commit, issue, n_scans, rows, tag_log, write_exports, written_plans
 
 P, Q = "s/java/org/p", "s/java/org/q"
 A, B = f"{P}/A.java", f"{Q}/B.java"
@@ -160,3 +160,13 @@ def test_generated_results_fill_what_no_outside_report_covers(spark, tmp_path, w
             ("AB-4", 0, 0, 0, 0),
             ("AB-5", 0, 0, 0, 0),
         ]
+
+
+def test_each_analysis_scans_its_export_once(spark, tmp_path):
+    source = write_exports(tmp_path, **PROJECT | {"source_files": [("ab", "v1", A, "class A { }")]})
+    with written_plans() as plans:
+        generating.generate_and_load(spark, source)
+    # To detect refactorings, and to find the issues' packages.
+    assert n_scans(plans, "modified_files.parquet") == 2
+    # To list the snapshots, to measure them, and to detect smells.
+    assert n_scans(plans, "source_files.parquet") == 3
