populate_by_config: derive and parse once per action

Symptom: populate_by_config derived every table twice to stage it, and reopened the extracts to learn their project names and record counts.
Evidence: On the large input it read 3,447,002 rows in 106 stages, with commit_records scanned six times, file_measures twice, and each extract five times for two loads.
Fix: Reuse intermediate results: store each derived table before sizing and staging it, keep the parsed records apart by kind, and take the replaced projects and staged counts from them. Both loads still read the newest extracts.
Effect: at 1 GB of input CPU 1378 -> 961 s, shuffle 2.18 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 1.86 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 5543 -> 4885 s, shuffle 7.19 -> 4.46 GB, spill 0.00 -> 0.00 GB, read 21.18 -> 11.58 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 268 -> 403 MB; with hot keys, at 1 GB of input CPU 1291 -> 1164 s, shuffle 2.18 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 1.86 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -8,15 +8,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from codestrata.frames import union_all
 from codestrata.operators.inventory import rows_per_project
 from codestrata.plans.configuration import RunConfig
 from codestrata.plans.loading import current_rows, declared_projects
 from codestrata.plans.restoring import load_extracts
 from codestrata.plans.tables import DerivedTables
-from codestrata.runtime import in_parallel
+from codestrata.runtime import in_parallel, materialize
 from codestrata.schemas import PROJECT
 from codestrata.sources.exports import Exports
-from codestrata.sources.extracts import KIND_OF_TABLE, Kind, split, table_of
+from codestrata.sources.extracts import KIND_OF_TABLE, Kind, record_counts, split, table_of
 from codestrata.sources.staging import StagingArea, checked_stamp
 from codestrata.sources.warehouse import Warehouse
 
@@ -44,27 +45,37 @@ class Populator:
         stamp = checked_stamp(stamp)
 
         def stage(kind: Kind) -> None:
-            self.staging.write(kind, current_rows(self.tables, kind.table), stamp, self.projects)
+            self.staging.write(kind, materialize(current_rows(self.tables, kind.table)), stamp, self.projects)
 
         in_parallel(self.spark, *(partial(stage, kind) for kind in self.config.kinds))
 
-    def load(self) -> None:
-        """Replace the chosen projects' rows with those of their newest extracts."""
+    def load(self) -> DataFrame | None:
+        """Replace the chosen projects' rows with those of their newest extracts.
+
+        Returns the record counts of these extracts, or None if no configured table has extracts.
+        """
+        counts = None
         if self.config.kinds:
-            newest = self.staging.read_newest(self.config.kinds, self.projects)
-            load_extracts(self.warehouse, newest, self.config.kinds)
+            # Kinds that are read apart share no file once parsed, so each table skips the records of the others.
+            newest = union_all(self.staging.read_newest([kind], self.projects) for kind in self.config.kinds)
+            counts = load_extracts(self.warehouse, newest, self.config.kinds)
         for name in self.config.tables:
             if name not in KIND_OF_TABLE:
                 self.warehouse.history(name).replace_projects(getattr(self.tables, name), self.projects)
+        return counts
+
+    def progress(self, counts: DataFrame | None = None) -> DataFrame:
+        """Per chosen project and table, the records in its newest extract and its rows in the warehouse.
 
-    def progress(self) -> DataFrame:
-        """Per chosen project and table, the records in its newest extract and its rows in the warehouse."""
+        Given the ``counts`` that :meth:`load` has just returned, the extracts are not read again.
+        """
+        if counts is None:
+            counts = record_counts(split(self.staging.read_newest(self.config.kinds, self.projects)))
         stored = {name: self.warehouse[name] for name in self.config.tables}
         key = [*PROJECT, "table_name"]
-        records = split(self.staging.read_newest(self.config.kinds, self.projects))
-        staged = records.groupBy(*PROJECT, table_of("kind").alias("table_name")).count()
+        staged = counts.withColumn("table_name", table_of("kind"))
         loaded = rows_per_project(self.projects, stored, "n_loaded")
-        return loaded.join(staged, key, "left").selectExpr(*key, "coalesce(count, 0) AS n_staged", "n_loaded")
+        return loaded.join(staged, key, "left").selectExpr(*key, "coalesce(n_records, 0) AS n_staged", "n_loaded")
 
 
 def run_config(
@@ -78,10 +89,9 @@ def run_config(
     """Run the one action that a configuration file names, and report what is staged and loaded."""
     config = RunConfig.from_file(config_file)
     populator = Populator(spark, source_dir, config, warehouse_dir, staging_dir)
-    if config.action == "generate":
-        populator.generate(stamp)
-    else:
-        populator.load()
+    if config.action == "load":
+        return populator.progress(populator.load())
+    populator.generate(stamp)
     return populator.progress()
 
 
@@ -101,5 +111,5 @@ def populate_by_config(
     populator = Populator(spark, source_dir, config, warehouse_dir, staging_dir)
     populator.generate()
     populator.load()
-    populator.load()
-    return populator.progress()
+    counts = populator.load()
+    return populator.progress(counts)

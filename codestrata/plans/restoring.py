@@ -104,10 +104,17 @@ def restore_issues(
     return _restore(spark, source_dir, warehouse_dir, staging_dir, part_bytes, "jira_issues")
 
 
-def load_extracts(warehouse: Warehouse, chosen: DataFrame, kinds: Sequence[Kind]) -> None:
-    """Let each identified extract replace its project's rows, and its earlier rejected records."""
+def load_extracts(warehouse: Warehouse, chosen: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
+    """Let each identified extract replace its project's rows, and its earlier rejected records.
+
+    The extracts are read once. Returns their :func:`extracts.record_counts`.
+    """
     records = materialize(extracts.split(chosen.sortWithinPartitions("kind")))
-    scope = chosen.select(*EXTRACT).distinct()
+    counts = extracts.record_counts(records)
+    # Each table that has been written asks which projects are replaced; a new one does not.
+    if any(warehouse.history(kind.table).is_written() for kind in kinds):
+        counts = materialize(counts)
+    scope = counts.select(*EXTRACT)
 
     def store(kind: Kind) -> None:
         rows = extracts.table_rows(records, kind)
@@ -118,6 +125,7 @@ def load_extracts(warehouse: Warehouse, chosen: DataFrame, kinds: Sequence[Kind]
         lambda: _rejects(warehouse).replace(extracts.rejected(records), scope),
         *(partial(store, kind) for kind in kinds),
     )
+    return counts
 
 
 def load_report(warehouse: Warehouse, loaded: DataFrame) -> DataFrame:

@@ -124,15 +124,16 @@ def split(extracts: DataFrame) -> DataFrame:
     """One row per record of identified extracts of any kinds, with whether it is ``accepted``.
 
     A CSV record has its ``fields`` and is accepted if it has the right number of them. NUL characters are
-    dropped first, and every line end is read as LF. A JSON extract is one record with its ``commits``.
+    dropped first, and every line end is read as LF. A JSON extract is one record with its ``commits``. Content
+    without any record leaves one row whose ``accepted`` is null, so that the result names every extract.
     """
     widths = " ".join(f"WHEN '{kind.name}' THEN {len(kind.fields)}" for kind in KINDS)
-    accepted = f"commits IS NOT NULL OR array_size(fields) <=> CASE kind {widths} END"
+    accepted = f"nvl2(record, commits IS NOT NULL OR array_size(fields) <=> CASE kind {widths} END, NULL)"
     csv = r"IF(is_json, NULL, replace(replace(replace(content, chr(0)), '\r\n', '\n'), '\r', '\n'))"
+    listed = F.when(F.col("content") != "", F.coalesce(split_records(F.expr(csv)), F.array("content")))
     records = (
-        extracts.where("content <> ''")
-        .withColumn("is_json", F.expr("endswith(file_name, '.json')"))
-        .withColumn("record", F.explode(F.coalesce(split_records(F.expr(csv)), F.array("content"))))
+        extracts.withColumn("is_json", F.expr("endswith(file_name, '.json')"))
+        .withColumn("record", F.explode_outer(listed))
         .withColumn("report", F.expr("IF(is_json, record, NULL)"))
     )
     fields = split_fields(F.expr("IF(is_json, NULL, record)"))
@@ -141,9 +142,15 @@ def split(extracts: DataFrame) -> DataFrame:
     )
 
 
+def record_counts(records: DataFrame) -> DataFrame:
+    """Each project and kind of :func:`split` with its ``n_records``, accepted or not; 0 for an empty extract."""
+    return records.groupBy(*EXTRACT).agg(F.count("accepted").alias("n_records"))
+
+
 def rejected(records: DataFrame) -> DataFrame:
     """The records of :func:`split` that cannot be loaded, each with its file."""
-    return records.where("NOT accepted").select(*EXTRACT, "file_name", "record")
+    # Only these keep their text, so a scan of stored records skips the files without any.
+    return records.where("record IS NOT NULL").select(*EXTRACT, "file_name", "record")
 
 
 def table_rows(records: DataFrame, kind: Kind) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from codestrata import files
 from codestrata.frames import Projects, empty, for_projects, look_up, union_all
 from codestrata.functions.times import parse_extract_stamp
-from codestrata.runtime import materialize, session_defaults, spread, task_count
+from codestrata.runtime import materialize, materialize_measuring, session_defaults, spread, task_count
 from codestrata.schemas import ddl, declare
 from codestrata.sources import extracts, splitting, trees
 from codestrata.sources.extracts import STAMP_FORMAT, Kind
@@ -49,19 +49,19 @@ class StagingArea:
 
         Any of ``projects`` without rows gets an empty extract, so that a load does not fall back on an old one.
         A small project becomes one file, and a large one parts of about ``bytes_per_part`` that different tasks
-        write. The rows are read once for their sizes, and shuffled once.
+        write. The rows are read once for their sizes and once to be shuffled, so materialise costly ones first.
         """
         name = extracts.file_name("project_name", kind, checked_stamp(stamp)).alias("file_name")
         records = rows.select(name, extracts.format_record(kind).alias("record"))
         n_parts = F.expr(f"ceil(sum(octet_length(record)) / {self.bytes_per_part:d}) AS n_parts")
-        sizes = materialize(records.groupBy("file_name").agg(n_parts))
+        sizes, most_parts = materialize_measuring(records.groupBy("file_name").agg(n_parts), "max(n_parts)")
         large = materialize(sizes.where("n_parts > 1"))
         part = "pmod(xxhash64(record), n_parts) AS part"
         parts = look_up(records, large, ["file_name"], "left").selectExpr("file_name", "record", part)
         if projects is not None:
             parts = union_all([parts, projects.select(name).join(sizes, "file_name", "left_anti")])
         # Parts of one extract that meet in a task share a file, so there are more tasks than any extract has parts.
-        n_tasks = max(task_count(self.spark), 2 * (large.agg(F.max("n_parts")).first()[0] or 0))
+        n_tasks = max(task_count(self.spark), 2 * (most_parts or 0))
         runs = f"{self.path}/kind={kind.name}"
         run = f"{runs}/run={files.next_number(self.spark, runs, 'run=')}"
         clustered = parts.repartition(n_tasks, "file_name", "part").drop("part")
@@ -79,8 +79,9 @@ class StagingArea:
         runs_by_kind = [self._complete_runs(kind) for kind in kinds]
         runs = [run for of_kind in runs_by_kind for run in of_kind]
         listed = files.file_sizes(self.spark, self.path)
-        delivered = {name: size for name, size in listed.items() if name.endswith((".csv", ".json"))}
-        parts = extracts.identify(self._written_parts(runs).unionByName(self._delivered_files(delivered)))
+        of_kinds = (name for name in listed if any(f"_{kind.name}_" in name for kind in kinds))
+        delivered = {name: listed[name] for name in of_kinds if name.endswith((".csv", ".json"))}
+        parts = extracts.identify(self._written_parts(runs).unionByName(self._delivered_files(delivered, kinds)))
         parts = parts.where(F.col("kind").isin([kind.name for kind in kinds]))
         if stamp is not None:
             parts = parts.where(F.col("staged_at") == parse_extract_stamp(F.lit(checked_stamp(stamp))))
@@ -111,11 +112,11 @@ class StagingArea:
             parts = reader.option("basePath", self.path).text(runs, wholetext=True)
         return parts.selectExpr("file_name", "run", "_metadata.file_name AS part", "content", "0L AS n_bytes")
 
-    def _delivered_files(self, sizes: dict[str, int]) -> DataFrame:
+    def _delivered_files(self, sizes: dict[str, int], kinds: Sequence[Kind]) -> DataFrame:
         """Single-file extracts, as run 0: an empty part with the ``n_bytes`` of each, and the content of small ones.
 
         Spark's scan passes over empty files, so the names are added apart. It also passes over names that start
-        with ``_`` or ``.``, so those files are read one by one.
+        with ``_`` or ``.``, so those files are read one by one. Files of other ``kinds`` are not opened.
         """
         if not sizes:
             return empty(self.spark, _PARTS)
@@ -123,7 +124,8 @@ class StagingArea:
         is_hidden, folder = F.col("file_name").rlike(r"\A[_.]"), F.lit(files.qualified(self.spark, self.path))
         found = [named]
         if not all(name.startswith(("_", ".")) for name in sizes):
-            scanned = self.spark.read.format("binaryFile").load(f"{self.path}/*.{{csv,json}}")
+            any_kind = ",".join(kind.name for kind in kinds)
+            scanned = self.spark.read.format("binaryFile").load(f"{self.path}/*_{{{any_kind}}}_*.{{csv,json}}")
             small = scanned.where(F.col("length") <= self.bytes_per_part)
             texts = small.selectExpr("substring_index(path, '/', -1)", "0", "''", "string(content)", "0L")
             found.append(texts.toDF(*_PARTS).where(~is_hidden))

@@ -8,7 +8,18 @@ from codestrata.plans import loading, populating
 from codestrata.plans.configuration import RunConfig
 from codestrata.schemas import WAREHOUSE
 from codestrata.sources.warehouse import Warehouse
-from tests.building import commit, day, issue, page, rows, stopping_before, tag_log, write_exports
+from tests.building import (
+    commit,
+    day,
+    issue,
+    n_scans,
+    page,
+    rows,
+    stopping_before,
+    tag_log,
+    write_exports,
+    written_plans,
+)
 from tests.comparing import stated_result
 
 
@@ -126,3 +137,43 @@ def test_example_configuration_stages_and_loads_every_row(spark, tiny_dir):
     expected = [(project, table, *[owners[table].count(project)] * 2) for project in chosen for table in loads]
     assert expected
     assert rows(populating.populate_by_config(spark, tiny_dir)) == sorted(expected)
+
+
+def test_tables_are_derived_once_and_each_load_reads_its_extracts_once(spark, tmp_path):
+    source = two_projects(tmp_path, FIRST * 2 + [commit("nameless", 1, project=None)])
+    with written_plans() as plans:
+        progress = populating.populate_by_config(spark, source)
+    assert rows(progress) == [
+        ("ab", "git_commit_release", 2, 2),
+        ("ab", "git_commits", 2, 2),
+        ("ab", "static_metrics", 0, 0),
+        ("cd", "git_commit_release", 0, 0),
+        ("cd", "git_commits", 1, 1),
+        ("cd", "static_metrics", 0, 0),
+    ]
+    assert n_scans(plans, "file_measures.parquet") == n_scans(plans, "tag_logs.parquet") == 1
+    assert n_scans(plans, "kind=GIT_COMMITS/") == 2
+    assert not any("/staging/" in path for path in progress.inputFiles())
+
+
+def test_extracts_without_good_records_empty_their_projects_and_rejects_count_as_staged(spark, tmp_path, warehouse_dir):
+    source, staging = two_projects(tmp_path / "exports", []), tmp_path / "staging"
+    config = config_file(tmp_path, action="load", tables=["git_commit_jira", "git_commit_release"])
+    staging.mkdir()
+    (staging / "cd_GIT_COMMIT_VERSION_2020-01-01_00-00-00.csv").write_text("cd,c,,v1")
+
+    def load(year: int, **contents: str) -> list[tuple]:
+        for project, content in contents.items():
+            (staging / f"{project}_GIT_COMMIT_JIRA_{year}-01-01_00-00-00.csv").write_text(content)
+        return rows(populating.run_config(spark, source, config, warehouse_dir, str(staging)))
+
+    # The cut record and the blank extracts are made up for the test.
+    assert load(2021, ab="AB-1,a\nAB-1,a\ncut", cd="CD-1,c") == [
+        ("ab", "git_commit_jira", 3, 2),
+        ("ab", "git_commit_release", 0, 0),
+        ("cd", "git_commit_jira", 1, 1),
+        ("cd", "git_commit_release", 1, 1),
+    ]
+    assert rows(Warehouse(spark, warehouse_dir)["rejected_extract_records"], "record") == [("cut",)]
+    assert [row[2:] for row in load(2022, ab="", cd="\n\n")] == [(0, 0), (0, 0), (0, 0), (1, 1)]
+    assert Warehouse(spark, warehouse_dir)["rejected_extract_records"].isEmpty()
