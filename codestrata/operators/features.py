@@ -73,7 +73,9 @@ def sum_over_packages(packages: DataFrame, figures: DataFrame, smell_types: Sequ
 def package_smells(smells: DataFrame, vocabulary: Sequence[str] = SMELL_TYPES) -> DataFrame:
     """The ``smell_counts`` of each package version, in the order of the vocabulary."""
     slots = smells.withColumn("slot", label_slot("smell", vocabulary))
-    return slots.groupBy(*VERSION, "package").agg(count_list("smell_counts", vocabulary))
+    # With its keys in the order of the other package tables, this one is joined to them without a further shuffle.
+    counted = slots.groupBy(*PACKAGE_VERSION).agg(count_list("smell_counts", vocabulary))
+    return counted.select(*VERSION, "package", "smell_counts")
 
 
 def issue_refactorings(

@@ -8,14 +8,15 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from codestrata.frames import Projects, union_all
+from codestrata.frames import Projects, look_up, union_all
 from codestrata.ml import filters
 from codestrata.operators import columns, features, inventory, issues, statistics
+from codestrata.operators.changes import java_changes
 from codestrata.operators.discretize import discretize
 from codestrata.operators.outliers import remove_outliers
 from codestrata.plans.tables import Tables, open_tables
 from codestrata.runtime import in_parallel, materialize, materialize_all
-from codestrata.schemas import COMMIT, ISSUE
+from codestrata.schemas import CHANGE, COMMIT, ISSUE
 from codestrata.sources.warehouse import Warehouse
 from codestrata.vocabulary import ARCHITECTURAL_REFACTORINGS, CLASS_LABELS, FEATURES, SELECTED_FEATURES
 
@@ -183,29 +184,34 @@ def _refactored(tables: Tables, links: DataFrame) -> DataFrame:
 
 
 def _with_all_features(tables: Tables, links: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Reduce the exports side by side to small tables, and join those to what ``choose`` makes of the issues."""
+    """What ``choose`` makes of the refactored issues, with their other features.
 
-    def follow_links() -> list:
-        linked, releases, refactorings = materialize_all(
-            links, tables.git_commit_release.drop("date"), tables.refactoring_miner.select(*COMMIT, "refactoring_type")
-        )
-        refactored = features.issue_refactorings(linked, refactorings, "time_spent")
-        released = features.released_links(linked, releases)
-        packages = features.issue_packages(released, tables.change_rows, tables.is_colocated).drop("old_path")
-        steps = (lambda: choose(materialize(refactored)), lambda: materialize(packages))
-        return [released, *in_parallel(links.sparkSession, *steps)]
+    The issues are chosen first, so only their commits and files are summed up and followed to packages.
+    """
 
-    def measure_commits() -> DataFrame:
-        return materialize(features.java_churn(tables.change_rows))
+    def follow_links() -> tuple[DataFrame, DataFrame, DataFrame]:
+        linked, refactorings = materialize_all(links, tables.refactoring_miner.select(*COMMIT, "refactoring_type"))
+        chosen = choose(materialize(features.issue_refactorings(linked, refactorings, "time_spent")))
+        of_chosen = linked.join(chosen, ISSUE, "left_semi")
+        released = materialize(features.released_links(of_chosen, tables.git_commit_release))
+        return chosen, released, _changes_for(tables, released)
 
     def measure_packages() -> DataFrame:
         smells = features.package_smells(tables.designite_smells)
         return materialize(features.package_features(tables.static_metrics, smells))
 
-    steps = (follow_links, measure_commits, measure_packages)
-    (released, chosen, packages), churn, package_figures = in_parallel(links.sparkSession, *steps)
+    (chosen, released, changes), package_figures = in_parallel(links.sparkSession, follow_links, measure_packages)
     return features.issue_features(
         chosen,
-        features.issue_commit_metrics(released, churn),
-        features.sum_over_packages(packages, package_figures),
+        features.issue_commit_metrics(released, features.java_churn(changes)),
+        features.sum_over_packages(features.issue_packages(released, changes, tables.is_colocated), package_figures),
     )
+
+
+def _changes_for(tables: Tables, links: DataFrame) -> DataFrame:
+    """The Java changes of the linked commits, without diffs. Changes that are stored by commit stay where they lie."""
+    if tables.is_colocated:
+        return tables.change_rows
+    changes = java_changes(tables.change_rows).select(*CHANGE, "old_path", "new_path", "lines_added", "lines_removed")
+    # Spark would move a semi-join ahead of counting the lines, and so shuffle the diffs.
+    return materialize(look_up(changes, links.select(*COMMIT).distinct(), COMMIT))

@@ -6,6 +6,7 @@ import pytest
 
 from codestrata.cli import jobs
 from codestrata.frames import with_totals
+from codestrata.operators.features import package_features, package_smells
 from codestrata.plans.tables import DerivedTables
 
 WITHOUT_INTERMEDIATES = """
@@ -59,6 +60,13 @@ def test_commits_get_their_versions_where_they_are_put_in_order(spark, tiny_dir,
     assert sum("commit_hash#" in columns for columns in shuffled) == 2 and len(shuffled) <= 7
 
 
+def test_smell_counts_meet_the_metrics_where_they_are_summed(spark, tiny_dir, plan, capsys):
+    tables = DerivedTables(spark, tiny_dir)
+    package_features(tables.static_metrics, package_smells(tables.designite_smells)).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert shuffled and "smell_counts#" not in " ".join(shuffled)
+
+
 def test_a_choice_of_projects_reaches_every_scan(plan):
     text = plan("issue_smells", projects=["ab", "cd"])
     assert text.count("In(project_name, [ab,cd])") == text.count("ReadSchema") > 0

@@ -4,12 +4,14 @@ Commits 1 to 3 belong to v1, 4 and 5 to v2, and 6 to v3. AB-1 is cited by 1 and
 """
 
 import json
+import re
 
 import pytest
 
 from codestrata.cli import jobs
 from codestrata.operators.columns import widen
 from codestrata.plans import dataset, features, generating
+from codestrata.plans.tables import DerivedTables
 from codestrata.sources.warehouse import Warehouse
 from tests.building import change, commit, issue, n_scans, rows, tag_log, write_exports, written_plans
 
@@ -170,3 +172,28 @@ def test_each_analysis_scans_its_export_once(spark, tmp_path):
     assert n_scans(plans, "modified_files.parquet") == 2
     # To list the snapshots, to measure them, and to detect smells.
     assert n_scans(plans, "source_files.parquet") == 3
+
+
+def test_all_features_come_from_one_scan_of_the_changes_whatever_odd_rows_they_hold(spark, tmp_path):
+    odd = [
+        change("4", 3, None, "New.java", diff="+added"),
+        change("4", 4, "Old.java", None, diff="-deleted"),
+        change("4", 5, None, None),
+        change("2", 1, A, A, diff="+unlinked"),
+        change(None, 1, A, A, diff="+no commit"),
+        change("1", 1, A, A, project=None, diff="+no project"),
+    ]
+    source = write_exports(tmp_path, **PROJECT | {"modified_files": (PROJECT["modified_files"] + odd) * 2})
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    with written_plans() as plans:
+        found = dataset.refactored_issues(DerivedTables(session, source))
+    assert rows(found, "issue_key", "commits_loc_added", "commits_loc_removed", "n_commits", "pkg_loc") == [
+        ("AB-1", 4, 3, 4, 10 + 20 + 4),
+        ("AB-2", 2, 2, 3, 20 + 4),
+        ("AB-4", 0, 0, 1, 0),
+    ]
+    assert n_scans(plans, "modified_files.parquet") == 1
+    assert not any("modified_files.parquet" in path for path in found.inputFiles())
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", "".join(plans))
+    assert shuffled and "diff#" not in " ".join(shuffled)
